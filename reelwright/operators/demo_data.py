@@ -1,0 +1,115 @@
+"""Invented users, views and community calls for demonstrations and load tests.
+
+Chance comes from hashing a row's identity with a seed, so a retried task makes the same rows.
+"""
+
+import zlib
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelwright.clock import midnight, today
+from reelwright.functions.ids import derived_uuid
+from reelwright.operators.community import HIGHEST_SCORE
+from reelwright.operators.keyed import union_all
+from reelwright.operators.statistics import sample_ids
+
+GENDERS = ["female", "male"]
+AGE_RANGES = [(18, 24), (25, 34), (35, 44)]
+# The rows of each kind in a full-size load test.
+FULL_SIZE = {"film": 10_000, "user": 1_000_000, "rate": 10_000_000, "review": 500_000, "bookmark": 5_000_000, "vote": 2_500_000}
+
+
+def draw(low: Column | int, high: Column | int, *identity: Column | str) -> Column:
+    """A whole number from ``low`` to ``high`` that depends only on the identity columns."""
+    return F.lit(low) + F.pmod(F.xxhash64(*identity), F.lit(high) - F.lit(low) + 1)
+
+
+def demo_accounts(spark: SparkSession, count: int, as_of: datetime, country: str = "RU", seed: int = 0) -> DataFrame:
+    """Demo accounts spread evenly over the genders and age ranges."""
+    number = F.col("id")
+    ages = F.lit([list(limits) for limits in AGE_RANGES])[(F.floor(number / len(GENDERS)) % len(AGE_RANGES)).cast("int")]
+    login = F.concat(F.lit(f"demo_{seed}_"), number.cast("string"))
+    return spark.range(count).select(
+        derived_uuid(login).alias("user_id"),
+        login.alias("login"),
+        F.concat(login, F.lit("@demo.example")).alias("email"),
+        F.lit(GENDERS)[(number % len(GENDERS)).cast("int")].alias("gender"),
+        draw(ages[0], ages[1], login).cast("int").alias("age"),
+        F.lit(country).alias("country"),
+        F.lit(True).alias("is_demo"),
+        F.lit(as_of).alias("created_at"),
+    )
+
+
+def winback_views(users: DataFrame, films: DataFrame, as_of: datetime, seed: int = 0) -> DataFrame:
+    """10 to 15 views per user between 30 and 8 days ago, and silence since."""
+    start, end = as_of - timedelta(days=30), as_of - timedelta(days=8)
+    return _views(users, films, f"winback:{seed}", (10, 15), 30, start, end)
+
+
+def trend_views(users: DataFrame, films: DataFrame, as_of: datetime, seed: int = 0) -> DataFrame:
+    """One view per user, all of the same film, within the last 24 hours."""
+    return _views(users, films, f"trend:{seed}", (1, 1), 1, as_of - timedelta(hours=24), as_of)
+
+
+def weekend_views(users: DataFrame, films: DataFrame, as_of: datetime, seed: int = 0) -> DataFrame:
+    """3 to 6 views per user of a handful of films, on the last weekend that is over."""
+    monday = midnight(as_of) - timedelta(days=today(as_of).weekday())
+    return _views(users, films, f"weekend:{seed}", (3, 6), 5, monday - timedelta(days=2), monday)
+
+
+def community_calls(spark: SparkSession, as_of: datetime, scale: float = 1.0, seed: int = 0) -> DataFrame:
+    """Rating, bookmark, review and vote calls over the last year, ``scale`` times the full size."""
+    sizes = {kind: max(1, int(rows * scale)) for kind, rows in FULL_SIZE.items()}
+
+    def named(kind: str, number: Column) -> Column:
+        return derived_uuid(F.lit(kind), number.cast("string"))
+
+    def some(kind: str) -> Column:
+        return named(kind, draw(0, sizes[kind] - 1, F.lit(f"{kind}:{seed}"), "call_id"))
+
+    chance = F.lit(f"score:{seed}"), "call_id"
+    columns = {
+        "rate": {"film_id": some("film"), "score": draw(0, HIGHEST_SCORE, *chance).cast("int")},
+        "bookmark": {"film_id": some("film")},
+        "review": {
+            "film_id": some("film"),
+            "review_id": named("review", F.col("id")),
+            "title": F.expr("'Review ' || id"),
+            "review_text": F.expr("'The text of invented review ' || id"),
+        },
+        "vote": {"review_id": some("review"), "score": (2 * draw(0, 1, *chance) - 1).cast("int")},
+    }
+    calls = union_all(
+        spark.range(sizes[kind]).selectExpr("id", f"{len(columns)} * id + {index} AS call_id", f"'{kind}' AS kind").withColumns(own)
+        for index, (kind, own) in enumerate(columns.items())
+    )
+    called_at = _between(as_of - timedelta(days=365), as_of, F.lit(f"time:{seed}"), "call_id")
+    return calls.withColumns({"called_at": called_at, "user_id": some("user")}).drop("id")
+
+
+def _views(
+    users: DataFrame, films: DataFrame, label: str, per_user: tuple[int, int], film_count: int, start: datetime, end: datetime
+) -> DataFrame:
+    pool = [row.drawn_id for row in sorted(sample_ids(films, "film_id", film_count, zlib.crc32(label.encode())).collect())]
+    view_numbers = F.sequence(F.lit(1), draw(*per_user, F.lit(label), "user_id"))
+    film_no = draw(0, max(len(pool) - 1, 0), F.lit("film"), "request_id").cast("int")
+    return (
+        users.select("user_id", F.explode(view_numbers).alias("view_no"))
+        .select(derived_uuid(F.lit(label), "user_id", F.col("view_no").cast("string")).alias("request_id"), "user_id")
+        .withColumns(
+            {
+                "event_type": F.lit("view"),
+                **dict.fromkeys(["client_time", "server_time"], _between(start, end, "request_id")),
+                "film_id": F.get(F.lit(pool).cast("array<string>"), film_no),
+                "progress_seconds": draw(60, 7200, F.lit("progress"), "request_id").cast("int"),
+            }
+        )
+        .where("film_id IS NOT NULL")
+    )
+
+
+def _between(start: datetime, end: datetime, *identity: Column | str) -> Column:
+    return F.timestamp_seconds(draw(int(start.timestamp()) + 1, int(end.timestamp()) - 1, *identity))

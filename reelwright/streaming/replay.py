@@ -1,0 +1,48 @@
+"""Backfilling a streaming job from stored tables."""
+
+import uuid
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from reelwright.session import in_parallel
+from reelwright.sources.store import Store
+
+DELIVERIES = 3
+
+
+def replay(
+    store: Store, tables: Mapping[str, DataFrame], writer_for: Callable[..., DataStreamWriter], deliveries: int = DELIVERIES
+) -> None:
+    """Feed whole tables to ``writer_for(*streams)`` in several deliveries, in no particular order.
+
+    The query stops after each delivery and resumes from its checkpoint for the next. A backfill
+    that was interrupted therefore carries on where it was, and one that finished does nothing.
+    """
+    folder = store.folder
+
+    def split(name: str) -> None:
+        if store.mark(f"replay:{name}") is None:
+            held = f"replay/{name}/held-{uuid.uuid4().hex}"
+            delivery = F.pmod(F.xxhash64("*"), F.lit(deliveries))
+            tables[name].withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder.path(held))
+            folder.make(f"replay/{name}/landed")
+            store.commit(marks={f"replay:{name}": held})
+
+    in_parallel(store.spark, split, tables)
+    streams = [
+        store.spark.readStream.schema(rows.schema).parquet(folder.path(f"replay/{name}/landed"), recursiveFileLookup=True)
+        for name, rows in tables.items()
+    ]
+    writer = writer_for(*streams).trigger(availableNow=True)
+    waiting = {name: [part for part in folder.children(store.mark(f"replay:{name}")) if "=" in part] for name in tables}
+    while True:
+        for name, parts in waiting.items():
+            if parts:
+                part = parts.pop(0)
+                folder.move(f"{store.mark(f'replay:{name}')}/{part}", f"replay/{name}/landed/{part}")
+        writer.start().awaitTermination()
+        if not any(waiting.values()):
+            return
