@@ -33,7 +33,7 @@ COMPOUND_SUFFIXES = {
     "logi": "log",
 }
 SIMPLE_SUFFIXES = {"icate|iciti|ical": "ic", "alize": "al", "ative|ful|ness": ""}
-LAST_SUFFIXES = {"al|ance|ence|er|ic|able|ible|ant|ement|ment|ent|(?<=[st])ion|ou|ism|ate|iti|ous|ive|ize": ""}
+LAST_SUFFIXES = {"al|ance|ence|er|ic|able|ible|ant|ement|ment|ent|(?<=[st]#?)ion|ou|ism|ate|iti|ous|ive|ize": ""}
 
 
 def _longest_suffix(reductions: dict[str, str], stem: str) -> Rewrites:

@@ -65,8 +65,8 @@ def rule_delete_cascade(
     )
     tally = union_all(
         [
-            rules.selectExpr("rule_id", "rule_code", f"({condition}) AS deleted"),
-            runs.selectExpr("rule_id", "1 AS run"),
+            rules.selectExpr("rule_id", "rule_code", f"({condition}) AS deleted", "array_size(runs) AS runs"),
+            runs.where("entry_no = 0").selectExpr("rule_id", "1 AS runs"),
             history.selectExpr("rule_id", "1 AS before"),
             ledger.history().selectExpr("rule_id", "1 AS after"),
         ]
@@ -74,7 +74,7 @@ def rule_delete_cascade(
     return tally.groupBy("rule_id").agg(
         F.max("rule_code").alias("rule_code"),
         F.expr("max(deleted) IS TRUE AS deleted"),
-        F.expr("if(max(deleted), count(run), 0) AS runs_deleted"),
+        F.expr("if(max(deleted), coalesce(sum(runs), 0), 0) AS runs_deleted"),
         F.expr("count(before) - count(after) AS dispatches_deleted"),
         F.count("after").alias("dispatches_left"),
     )

@@ -36,20 +36,22 @@ def track_film_hours(records: DataFrame, store: Store) -> DataStreamWriter:
     """
     views = KeyedTable(store, "hourly_views", ["request_id"])
     mart = film_hours(store)
+    arrival = F.struct(*ARRIVAL_ORDER).alias("arrival")
 
     def writes_for(batch: DataFrame) -> list[Write]:
         arrived = events.latest_events(events.parse_records(batch.where("topic = 'views'")))
-        fresh = materialize(arrived.select("request_id", "user_id", marts.bucket_hour(), "film_id", *ARRIVAL_ORDER))
+        fresh = materialize(arrived.select("request_id", "user_id", marts.bucket_hour(), "film_id", arrival))
         if not mart.exists():
             return [views.create(fresh), mart.create(marts.views_and_viewers(fresh, "bucket_hour"))]
-        if fresh.isEmpty():
+        stored = views.lookup(fresh).select("request_id", F.struct("arrival", *FILM_HOUR).alias("old"))
+        newer = materialize(fresh.join(stored, "request_id", "left").where("old IS NULL OR arrival > old.arrival"))
+        if newer.isEmpty():
             return []
-        versions = materialize(fresh.unionByName(views.lookup(fresh)))
-        winners = latest(versions, views.keys, ARRIVAL_ORDER)
-        touched = versions.select(*FILM_HOUR).distinct()
-        bystanders = join_with_nulls(views.read(), touched.hint("rebalance"), FILM_HOUR, "left_semi")
-        members = bystanders.join(fresh, "request_id", "left_anti").unionByName(winners)
-        return [views.upsert(winners), mart.upsert(materialize(marts.views_and_viewers(members, "bucket_hour")), touched)]
+        touched = newer.select(*FILM_HOUR).union(newer.where("old IS NOT NULL").select("old.bucket_hour", "old.film_id"))
+        bystanders = join_with_nulls(views.read(), touched.distinct().hint("rebalance"), FILM_HOUR, "left_semi")
+        members = bystanders.join(newer, "request_id", "left_anti").unionByName(newer.drop("old"))
+        recounted = materialize(marts.views_and_viewers(members, "bucket_hour"))
+        return [views.upsert(newer.drop("old")), mart.upsert(recounted, touched.distinct())]
 
     return store_sink(records, store, "film_hours", writes_for, compacts=[views, mart])
 

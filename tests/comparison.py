@@ -6,6 +6,7 @@ from collections.abc import Collection
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from reelwright.sources.schemas import SCHEMAS
@@ -37,6 +38,16 @@ def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
+def values(result: DataFrame, *columns: str) -> list:
+    """Some columns of a result in sorted order: plain values for one column, else tuples."""
+    rows = [tuple(row.values()) for row in rows_of(result.select(*columns).orderBy(*columns))]
+    return [row[0] for row in rows] if len(columns) == 1 else rows
+
+
+def source_rows(source_dir: str, table: str) -> list[dict]:
+    return pq.read_table(Path(source_dir, f"{table}.parquet")).to_pylist()
+
+
 def assert_same_rows(actual: Collection[dict], expected: Collection[dict]) -> None:
     """The same rows in any order, floats to nine digits."""
     actual, expected = (sorted(map(_normalised, rows), key=_sort_key) for rows in (actual, expected))

@@ -1,0 +1,50 @@
+from datetime import date
+
+from pyspark.sql import functions as F
+
+from reelwright.operators import audiences, community, demo_data, dimensions, marts
+from reelwright.plans.demo import demo_scenario_views
+from tests.builders import NOW, ago, genre
+from tests.comparison import source_rows, values
+
+
+def test_demo_accounts_fill_the_segments_evenly(spark):
+    users = dimensions.user_dimension(demo_data.demo_accounts(spark, 60, NOW, country="PL"))
+    expected = [(f"{gender}_{band}_PL", 10) for gender in ("female", "male") for band in ("18-24", "25-34", "35-44")]
+    assert values(users.groupBy("segment_code").count(), "segment_code", "count") == expected
+
+
+def test_the_scenarios_set_off_their_rules(spark, table):
+    accounts = demo_data.demo_accounts(spark, 60, NOW)
+    films, users = table("films", 40 * [{}]), dimensions.user_dimension(accounts)
+    dim_films = dimensions.film_dimension(films, table("film_links", [genre(f"f{n}", "drama") for n in range(40)]), NOW)
+
+    views = demo_data.winback_views(accounts, films, NOW)
+    active = values(views.groupBy("user_id").count().where("count >= 12"), "user_id")
+    assert active and values(audiences.lapsed_viewers(views, dim_films, NOW), "user_id") == active
+
+    views = demo_data.trend_views(accounts.where("login != 'demo_0_0'"), films, NOW)
+    trend = audiences.segment_trend(marts.segment_film_activity(views, users, NOW), users, views, NOW, threshold=2)
+    assert values(trend, "user_id") == values(accounts.where("login = 'demo_0_0'"), "user_id")
+
+
+def test_every_demo_account_gets_every_scenario(spark, source_dir):
+    per_user = demo_scenario_views(spark, source_dir).groupBy("scenario", "user_id")
+    spans = per_user.agg(F.count_distinct("request_id").alias("views"), F.min("client_time"), F.max("client_time"))
+    found = values(spans, *spans.columns)
+    assert len(found) == 3 * sum(account["is_demo"] for account in source_rows(source_dir, "accounts"))
+    for scenario, _, views, first, last in found:
+        if scenario == "winback":
+            assert 10 <= views <= 15 and ago(days=30) < first and last < ago(days=8)
+        elif scenario == "segment_trend":
+            assert views == 1 and ago(days=1) < first < NOW
+        else:
+            assert 3 <= views <= 6 and date(2025, 3, 8) <= first.date() and last.date() <= date(2025, 3, 9)
+
+
+def test_invented_community_calls_are_valid(spark):
+    calls = demo_data.community_calls(spark, NOW, scale=0.0002)
+    counts = dict(values(calls.where(community.is_valid(*community.REQUIREMENTS)).groupBy("kind").count(), "kind", "count"))
+    assert counts == {"rate": 2000, "bookmark": 1000, "review": 100, "vote": 500}
+    assert calls.select("call_id").distinct().count() == 3600
+    assert dict(values(community.integrity_report(calls), "check_name", "violations"))["orphan_vote"] == 0
