@@ -17,7 +17,7 @@ ENGLISH_STOP_WORDS = (
 def terms(text: Column, stop_words: Sequence[str] = ENGLISH_STOP_WORDS) -> Column:
     """The text's runs of letters and digits, each in lower case, without the stop words."""
     words = F.transform(F.regexp_extract_all(text, F.lit(WORD), 0), F.lower)
-    return F.filter(words, lambda word: ~word.isin(*stop_words))
+    return F.filter(words, lambda word: ~word.isin(list(stop_words)))
 
 
 def without_possessives(text: Column) -> Column:

@@ -45,7 +45,8 @@ def shared_address_groups(accounts: DataFrame, gateway_users: int = 20) -> DataF
     An address with more than ``gateway_users`` accounts is a gateway and links nobody. At any
     other, each account is linked to the smallest one, which connects them all.
     """
-    uses = accounts.selectExpr("user_id", "explode(array_distinct(logins.ip_address)) AS address").where("address != ''")
+    addresses = accounts.selectExpr("user_id", "explode(array_distinct(logins.ip_address)) AS address")
+    uses = addresses.where("address != ''")
     homes = uses.groupBy("address").agg(F.count("*").alias("users"), F.min("user_id").alias("neighbour"))
     edges = attach(uses, homes.where(F.col("users").between(2, gateway_users)), "address")
     roots = connected_components(edges.selectExpr("user_id AS node", "neighbour"))

@@ -21,7 +21,8 @@ def attribute_clicks(events: DataFrame, dispatch_log: DataFrame) -> DataFrame:
     clicks = recommendation_clicks(events).selectExpr(
         *RECIPIENT, "server_time AS time", "true AS is_click", "request_id"
     )
-    timeline = running_in_groups(union_all([sends, clicks]), RECIPIENT, ["time", "is_click"], "max", "dispatch", "cause")
+    both = union_all([sends, clicks])
+    timeline = running_in_groups(both, RECIPIENT, ["time", "is_click"], "max", "dispatch", "cause")
     return timeline.where("is_click").selectExpr(
         "request_id",
         "user_id",

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from reelwright.clock import today
 from reelwright.operators.dimensions import is_new_release
 from reelwright.operators.marts import recent_views, user_activity, user_top_genres, views
-from reelwright.operators.skew import attach
+from reelwright.operators.skew import attach, measure
 
 
 def lapsed_viewers(events: DataFrame, dim_films: DataFrame, as_of: datetime, quiet_days: int = 7) -> DataFrame:
     """Users who were active last month and have since gone quiet, with their favourite genres."""
     silent = F.col("was_active_last_month") & (F.col("last_watch_at") < as_of - timedelta(days=quiet_days))
-    lapsed = user_activity(events, as_of).where(silent).select("user_id")
+    lapsed = measure(user_activity(events, as_of).where(silent).select("user_id"))
     # Few users lapse, so genres are counted for them alone.
-    favourites = user_top_genres(attach(events, lapsed, "user_id", "left_semi"), dim_films, as_of)
+    favourites = user_top_genres(events.join(lapsed.join_side, "user_id", "left_semi"), dim_films, as_of)
     return favourites.withColumn("context", F.to_json(F.struct("top_genres")))
 
 
@@ -24,12 +24,13 @@ def segment_trend(
     segment_film_activity: DataFrame, dim_users: DataFrame, events: DataFrame, as_of: datetime, threshold: int = 100
 ) -> DataFrame:
     """Users with each film that over ``threshold`` of their segment watch today and they have not lately."""
-    trending = segment_film_activity.where(
-        (F.col("bucket_date") == today(as_of)) & (F.col("viewer_count_24h") > threshold) & F.col("film_id").isNotNull()
-    ).selectExpr("segment", "film_id", "viewer_count_24h AS segment_viewers")
-    seen = attach(recent_views(events, as_of, 30), trending, "film_id", "left_semi").select("user_id", "film_id")
+    is_trend = (F.col("bucket_date") == today(as_of)) & (F.col("viewer_count_24h") > threshold)
+    trends = segment_film_activity.where(is_trend & F.col("film_id").isNotNull())
+    trending = measure(trends.selectExpr("segment", "film_id", "viewer_count_24h AS segment_viewers")).join_side
+    seen = recent_views(events, as_of, 30).join(trending, "film_id", "left_semi").select("user_id", "film_id")
     return (
-        attach(dim_users.selectExpr("user_id", "segment_code AS segment"), trending, "segment")
+        dim_users.selectExpr("user_id", "segment_code AS segment")
+        .join(trending, "segment")
         .join(seen.distinct(), ["user_id", "film_id"], "left_anti")
         .selectExpr("user_id", "film_id AS trending_film_id", "segment", "segment_viewers")
     )
@@ -56,14 +57,16 @@ def failed_release_viewers(
     events: DataFrame, films: DataFrame, as_of: datetime, early_seconds: int = 900, failing_share: float = 0.7
 ) -> DataFrame:
     """The viewers who gave up early on a new release that most of its viewers gave up on."""
+    new_releases = measure(films.where(is_new_release(as_of)).select("film_id"))
     progress = (
         views(events)
         .where("progress_seconds IS NOT NULL")
+        .join(new_releases.join_side, "film_id", "left_semi")
         .groupBy("film_id", "user_id")
         .agg(F.max("progress_seconds").alias("max_progress"))
-        .join(films.where(is_new_release(as_of)), "film_id", "left_semi")
     )
     gave_up = F.col("max_progress") < early_seconds
     shares = progress.groupBy("film_id").agg((F.count_if(gave_up) / F.count("*")).alias("dropoff_share"))
     failed = shares.where(F.col("dropoff_share") > failing_share)
-    return attach(progress.where(gave_up), failed, "film_id").select("user_id", "film_id", "max_progress", "dropoff_share")
+    quitters = attach(progress.where(gave_up), failed, "film_id")
+    return quitters.select("user_id", "film_id", "max_progress", "dropoff_share")

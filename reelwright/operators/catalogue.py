@@ -137,16 +137,25 @@ def genre_lists(films: DataFrame, links: DataFrame, page_size: int = PAGE_SIZE)
     )
 
 
-def document_page(
-    documents: DataFrame, sort: str = "-rating", page_no: int = 1, page_size: int = PAGE_SIZE, genre_id: str | None = None
+def film_page(
+    films: DataFrame,
+    links: DataFrame,
+    sort: str = "-rating",
+    page_no: int = 1,
+    page_size: int = PAGE_SIZE,
+    genre_id: str | None = None,
 ) -> DataFrame:
-    """One page of documents in short form, sorted by ``-field`` or ``+field`` with missing values last."""
+    """One page of films in short form, sorted by ``-column`` or ``+column`` with missing values last."""
     if genre_id is not None:
-        documents = documents.where(F.array_contains("genres.id", genre_id))
+        films = films.join(genre_links(links).where(F.col("target_id") == genre_id), "film_id", "left_semi")
     direction = F.desc_nulls_last if sort.startswith("-") else F.asc_nulls_last
-    page = documents.orderBy(direction(sort.lstrip("+-")), "film_id").offset((page_no - 1) * page_size).limit(page_size)
-    total = documents.agg(F.count("*")).scalar().alias("total_films")
-    return page.select("film_id", "title", "rating", total).withColumn("total_pages", page_of("total_films", page_size))
+    return (
+        films.orderBy(direction(sort.lstrip("+-")), "film_id")
+        .offset((page_no - 1) * page_size)
+        .limit(page_size)
+        .select("film_id", "title", "rating", films.agg(F.count("*")).scalar().alias("total_films"))
+        .withColumn("total_pages", page_of("total_films", page_size))
+    )
 
 
 def _with_role_lists(films: DataFrame, links: DataFrame, collect: str) -> DataFrame:

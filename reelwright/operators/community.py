@@ -16,6 +16,7 @@ from reelwright.operators.skew import attach
 
 USER_FILM = ["user_id", "film_id"]
 CALL_ORDER = "struct(called_at, call_id)"
+LAST_SCORE = f"max_by(if(kind = 'rate', score, NULL), {CALL_ORDER})"
 LOWEST_SCORE, HIGHEST_SCORE = 0, 10
 VALID_SCORE = f"score BETWEEN {LOWEST_SCORE} AND {HIGHEST_SCORE}"
 VALID_VOTE = "score IN (1, -1)"
@@ -58,6 +59,16 @@ def ratings(calls: DataFrame) -> DataFrame:
     return standing(calls.where(is_valid("rate")), calls.where(is_valid("unrate")), USER_FILM)
 
 
+def last_scores(calls: DataFrame) -> DataFrame:
+    """The current ratings without their ``created_at``, which takes a single pass."""
+    return (
+        calls.where(is_valid("rate", "unrate"))
+        .groupBy(*USER_FILM)
+        .agg(F.expr(f"{LAST_SCORE} AS score"), F.max("called_at").alias("updated_at"))
+        .where("score IS NOT NULL")
+    )
+
+
 def bookmarks(calls: DataFrame) -> DataFrame:
     """The current bookmarks: the first add wins."""
     added = standing(calls.where(is_valid("bookmark")), calls.where(is_valid("unbookmark")), USER_FILM)
@@ -92,16 +103,17 @@ def ratings_in_range(current: DataFrame, low: int, high: int) -> DataFrame:
 
 def rating_deltas(calls: DataFrame, since: datetime) -> DataFrame:
     """The films whose number of ratings or of likes was changed by the calls after a time."""
-    before = ratings(calls.where(F.col("called_at") <= since)).selectExpr("film_id", "score", "-1 AS sign")
-    after = ratings(calls).selectExpr("film_id", "score", "1 AS sign")
     return (
-        before.unionByName(after)
+        calls.where(is_valid("rate", "unrate"))
+        .withColumn("is_old", F.col("called_at") <= since)
+        .groupBy(*USER_FILM)
+        .agg(F.expr(f"{LAST_SCORE} FILTER (WHERE is_old) AS before"), F.expr(f"{LAST_SCORE} AS after"))
         .groupBy("film_id")
         .agg(
-            F.expr("count_if(sign < 0) AS ratings_before"),
-            F.expr(f"count_if(sign < 0 AND score = {HIGHEST_SCORE}) AS likes_before"),
-            F.expr("sum(sign) AS ratings_delta"),
-            F.expr(f"sum(if(score = {HIGHEST_SCORE}, sign, 0)) AS likes_delta"),
+            F.expr("count(before) AS ratings_before"),
+            F.expr(f"count_if(before = {HIGHEST_SCORE}) AS likes_before"),
+            F.expr("count(after) - count(before) AS ratings_delta"),
+            F.expr(f"count_if(after = {HIGHEST_SCORE}) - count_if(before = {HIGHEST_SCORE}) AS likes_delta"),
         )
         .where("ratings_delta != 0 OR likes_delta != 0")
     )

@@ -18,7 +18,14 @@ from reelwright.operators.statistics import sample_ids
 GENDERS = ["female", "male"]
 AGE_RANGES = [(18, 24), (25, 34), (35, 44)]
 # The rows of each kind in a full-size load test.
-FULL_SIZE = {"film": 10_000, "user": 1_000_000, "rate": 10_000_000, "review": 500_000, "bookmark": 5_000_000, "vote": 2_500_000}
+FULL_SIZE = {
+    "film": 10_000,
+    "user": 1_000_000,
+    "rate": 10_000_000,
+    "review": 500_000,
+    "bookmark": 5_000_000,
+    "vote": 2_500_000,
+}
 
 
 def draw(low: Column | int, high: Column | int, *identity: Column | str) -> Column:
@@ -29,7 +36,8 @@ def draw(low: Column | int, high: Column | int, *identity: Column | str) -> Colu
 def demo_accounts(spark: SparkSession, count: int, as_of: datetime, country: str = "RU", seed: int = 0) -> DataFrame:
     """Demo accounts spread evenly over the genders and age ranges."""
     number = F.col("id")
-    ages = F.lit([list(limits) for limits in AGE_RANGES])[(F.floor(number / len(GENDERS)) % len(AGE_RANGES)).cast("int")]
+    age_range = F.expr(f"int(id DIV {len(GENDERS)} % {len(AGE_RANGES)})")
+    ages = F.lit([list(limits) for limits in AGE_RANGES])[age_range]
     login = F.concat(F.lit(f"demo_{seed}_"), number.cast("string"))
     return spark.range(count).select(
         derived_uuid(login).alias("user_id"),
@@ -46,18 +54,18 @@ def demo_accounts(spark: SparkSession, count: int, as_of: datetime, country: str
 def winback_views(users: DataFrame, films: DataFrame, as_of: datetime, seed: int = 0) -> DataFrame:
     """10 to 15 views per user between 30 and 8 days ago, and silence since."""
     start, end = as_of - timedelta(days=30), as_of - timedelta(days=8)
-    return _views(users, films, f"winback:{seed}", (10, 15), 30, start, end)
+    return _views(users, films, f"winback:{seed}", start, end, per_user=(10, 15), film_count=30)
 
 
 def trend_views(users: DataFrame, films: DataFrame, as_of: datetime, seed: int = 0) -> DataFrame:
     """One view per user, all of the same film, within the last 24 hours."""
-    return _views(users, films, f"trend:{seed}", (1, 1), 1, as_of - timedelta(hours=24), as_of)
+    return _views(users, films, f"trend:{seed}", as_of - timedelta(hours=24), as_of, per_user=(1, 1), film_count=1)
 
 
 def weekend_views(users: DataFrame, films: DataFrame, as_of: datetime, seed: int = 0) -> DataFrame:
     """3 to 6 views per user of a handful of films, on the last weekend that is over."""
     monday = midnight(as_of) - timedelta(days=today(as_of).weekday())
-    return _views(users, films, f"weekend:{seed}", (3, 6), 5, monday - timedelta(days=2), monday)
+    return _views(users, films, f"weekend:{seed}", monday - timedelta(days=2), monday, per_user=(3, 6), film_count=5)
 
 
 def community_calls(spark: SparkSession, as_of: datetime, scale: float = 1.0, seed: int = 0) -> DataFrame:
@@ -83,7 +91,9 @@ def community_calls(spark: SparkSession, as_of: datetime, scale: float = 1.0, se
         "vote": {"review_id": some("review"), "score": (2 * draw(0, 1, *chance) - 1).cast("int")},
     }
     calls = union_all(
-        spark.range(sizes[kind]).selectExpr("id", f"{len(columns)} * id + {index} AS call_id", f"'{kind}' AS kind").withColumns(own)
+        spark.range(sizes[kind])
+        .selectExpr("id", f"{len(columns)} * id + {index} AS call_id", f"'{kind}' AS kind")
+        .withColumns(own)
         for index, (kind, own) in enumerate(columns.items())
     )
     called_at = _between(as_of - timedelta(days=365), as_of, F.lit(f"time:{seed}"), "call_id")
@@ -91,9 +101,16 @@ def community_calls(spark: SparkSession, as_of: datetime, scale: float = 1.0, se
 
 
 def _views(
-    users: DataFrame, films: DataFrame, label: str, per_user: tuple[int, int], film_count: int, start: datetime, end: datetime
+    users: DataFrame,
+    films: DataFrame,
+    label: str,
+    start: datetime,
+    end: datetime,
+    per_user: tuple[int, int],
+    film_count: int,
 ) -> DataFrame:
-    pool = [row.drawn_id for row in sorted(sample_ids(films, "film_id", film_count, zlib.crc32(label.encode())).collect())]
+    drawn = sample_ids(films, "film_id", film_count, seed=zlib.crc32(label.encode()))
+    pool = sorted(row.drawn_id for row in drawn.collect())
     view_numbers = F.sequence(F.lit(1), draw(*per_user, F.lit(label), "user_id"))
     film_no = draw(0, max(len(pool) - 1, 0), F.lit("film"), "request_id").cast("int")
     return (

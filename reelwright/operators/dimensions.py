@@ -64,6 +64,7 @@ def genre_dimension(links: DataFrame) -> DataFrame:
 def date_dimension(events: DataFrame, holidays: Collection[str] = DEFAULT_HOLIDAYS) -> DataFrame:
     """A calendar of the whole years that the events span by the server's clock. Weeks are ISO weeks."""
     day = F.col("calendar_date")
+    spellings = F.array(F.date_format(day, "MM-dd"), day.cast("string"))
     return (
         events.selectExpr("year(min(server_time)) AS first_year", "year(max(server_time)) AS last_year")
         .selectExpr("explode(sequence(first_year, last_year)) AS year")
@@ -77,7 +78,7 @@ def date_dimension(events: DataFrame, holidays: Collection[str] = DEFAULT_HOLIDA
             "weekofyear(calendar_date) AS week_of_year",
         )
         .withColumn("is_weekend", is_weekend(day))
-        .withColumn("is_holiday", F.date_format(day, "MM-dd").isin(list(holidays)) | day.cast("string").isin(list(holidays)))
+        .withColumn("is_holiday", F.arrays_overlap(spellings, F.lit(list(holidays)).cast("array<string>")))
     )
 
 

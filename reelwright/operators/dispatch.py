@@ -145,7 +145,7 @@ def allot(
     ids, users do not affect each other. Only a turn with more free users than its ceiling needs
     a pass of its own to find its last id; all others are settled together.
     """
-    wanted = screened.where("is_free")
+    wanted = screened.where(F.col("is_free") & F.col("turn").isin(list(turns)))
     for turn, rule in sorted(turns.items()):
         if rule.max_users < 1:
             wanted = wanted.where(f"turn != {turn}")
@@ -165,7 +165,7 @@ def _within_caps(wanted: DataFrame, daily_cap: int) -> DataFrame:
         .where("NOT is_repeat")
         .withColumn("sent_before", F.col("sent_today") + F.count_if("has_template").over(earlier))
         .where(_has_room("sent_before", daily_cap))
-        .selectExpr("turn", "user_id", "context", "has_template", "int(sent_before + 1) AS sends_today")
+        .selectExpr("turn", "user_id", "context", "int(sent_before + 1) AS sends_today")
     )
 
 

@@ -3,13 +3,40 @@
 Calls are ordered by ``call_no``. Each gets an ``outcome`` and the ``errors`` that refused it.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelwright.functions.common import failed_checks
 from reelwright.operators.skew import attach
 
+CHANNELS = ["email", "ws"]
+
+# By the name of a check: the column that it looks at, and what must hold.
+type Checks = dict[str, tuple[str, Column]]
+
+
+def delivery_checks() -> Checks:
+    """What rules and tasks alike need in order to send."""
+    return {
+        "channel": ("channel", F.col("channel").isin(CHANNELS)),
+        "template": ("msg_template", F.col("msg_template.is_active")),
+    }
+
+
+def broken_checks(checks: Checks, edited: Collection[str] | None = None) -> Column:
+    """The checks that a row fails; for an edit, only those on the ``edited`` columns that it sets."""
+    if edited is None:
+        return failed_checks({name: holds for name, (_, holds) in checks.items()})
+    return failed_checks(
+        {name: F.isnull(column) | holds for name, (column, holds) in checks.items() if column in edited}
+    )
+
 
-def judge_registrations(table: DataFrame, calls: DataFrame, idempotency_key: str, name: str, errors: Column) -> DataFrame:
+def judge_registrations(
+    table: DataFrame, calls: DataFrame, idempotency_key: str, name: str, errors: Column
+) -> DataFrame:
     """Decide which new rows go in: ``applied``, ``repeated`` or ``refused``.
 
     A valid call whose idempotency key is stored, or came earlier in the batch, is a repeat; a

@@ -109,7 +109,7 @@ def error_budget(records: DataFrame, batch_size: int = 200_000, max_errors: int
 
 
 def check_records(records: DataFrame) -> DataFrame:
-    """Give each record of an event topic the ``reasons`` for which the strict intake would refuse it."""
+    """Give each distinct record of an event topic the ``reasons`` for which the strict intake would refuse it."""
     fields, topic = F.col("fields"), F.col("topic")
 
     def is_text(name: str) -> Column:
@@ -143,8 +143,8 @@ def check_records(records: DataFrame) -> DataFrame:
         }
     )
     return (
-        _with_fields(records)
-        .withColumn("typed", once(F.try_parse_json("record_value")))
+        _with_fields(records.distinct())
+        .withColumn("typed", once(F.when(topic != "views", F.try_parse_json("record_value"))))
         .withColumn("reasons", once(F.when(fields.isNull(), F.array(F.lit("not_object"))).otherwise(reasons)))
         .withColumn("has_timestamp", fields["timestamp"].isNotNull())
         .drop("fields", "typed")
@@ -152,7 +152,7 @@ def check_records(records: DataFrame) -> DataFrame:
 
 
 def valid_records(checked: DataFrame) -> DataFrame:
-    """Each record that passed the intake once, a missing device time filled with the server's."""
+    """The records that passed the intake, a missing device time filled with the server's."""
     body = F.try_parse_json("record_value")
     stamped = F.map_concat(
         F.map_filter(members(body), lambda name, _: name != "timestamp"),
@@ -162,13 +162,12 @@ def valid_records(checked: DataFrame) -> DataFrame:
         checked.where("size(reasons) = 0")
         .withColumn("record_value", F.when(F.col("has_timestamp"), F.col("record_value")).otherwise(F.to_json(stamped)))
         .drop("reasons", "has_timestamp")
-        .distinct()
     )
 
 
 def invalid_records(checked: DataFrame) -> DataFrame:
-    """Each record that failed the intake once, with its raw value and reasons."""
-    return checked.where("size(reasons) > 0").select(*RECORD_KEY, "record_value", "reasons").distinct()
+    """The records that failed the intake, with their raw value and reasons."""
+    return checked.where("size(reasons) > 0").select(*RECORD_KEY, "record_value", "reasons")
 
 
 def sequence_events(events: DataFrame) -> DataFrame:

@@ -106,7 +106,8 @@ def link_hits(logs: DataFrame) -> DataFrame:
         "run_id": F.coalesce(url_parameter("uri", "run"), F.lit("")),
         "user_id": url_parameter("uri", "user"),
     }
-    return hits.select("line_id", "event_time", "uri").distinct().withColumns(parameters).withColumn("rejection", rejection)
+    each_once = hits.select("line_id", "event_time", "uri").distinct()
+    return each_once.withColumns(parameters).withColumn("rejection", rejection)
 
 
 def link_clicks(hits: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from reelwright.functions.common import once
 from reelwright.functions.json_text import STRICT_JSON, as_string, json_fields, json_object
 from reelwright.functions.templates import fill_template, parameter_values, split_template, text_value
 from reelwright.operators.keyed import latest
+from reelwright.operators.skew import measure, task_count
 
 LISTED, EVERYONE = "user_ids", "all_users"
 # The account column behind each name that a template may use.
@@ -17,8 +18,8 @@ USER_NAMES = {
     "user.first_name": "first_name",
     "user.last_name": "last_name",
 }
-# A task for all users is split into this many shares of the accounts.
-AUDIENCE_SHARES = 1024
+# A task's recipients are rendered in shares, one for about this much of its list of ids.
+LIST_CHARACTERS_PER_SHARE = 100_000
 
 
 def audience_type() -> Column:
@@ -31,72 +32,78 @@ def has_supported_audience() -> Column:
     return F.coalesce(audience_type().isin(LISTED, EVERYONE), F.lit(False))
 
 
-def listed_users(tasks: DataFrame) -> DataFrame:
+def with_shares(tasks: DataFrame) -> DataFrame:
+    """Add into how many ``shares`` each task's recipients are split, so that no task is one hot key.
+
+    A task for all users, or one whose recipients are kept elsewhere, gets the most.
+    """
+    most = _most_shares(tasks)
+    if "audience" not in tasks.columns:
+        return tasks.withColumn("shares", most)
+    by_length = F.least(most, F.expr(f"int(1 + length(audience) DIV {LIST_CHARACTERS_PER_SHARE})"))
+    return tasks.withColumn("shares", F.when(audience_type() == EVERYONE, most).otherwise(by_length))
+
+
+def listed_users(tasks: DataFrame, *kept: str) -> DataFrame:
     """The distinct lower-cased ids that each task lists, with or without an account."""
     values = F.from_json("audience", "values ARRAY<VARIANT>", STRICT_JSON)["values"]
-    listed = tasks.where(audience_type() == LISTED).select("task_id", F.explode(values).alias("value"))
-    return listed.select("task_id", F.lower(as_string(F.col("value"))).alias("user_id")).dropna().distinct()
+    listed = tasks.where(audience_type() == LISTED).select("task_id", *kept, F.explode(values).alias("user_id"))
+    return listed.withColumn("user_id", F.lower(as_string(F.col("user_id")))).dropna().distinct()
 
 
 def task_recipients(tasks: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each task's users with their account and ``personal`` parameters; ``login`` is null without an account."""
-    people = accounts.select(*USER_NAMES.values())
-    listed = listed_users(tasks).join(people, "user_id", "left")
-    shares = tasks.where(audience_type() == EVERYONE).selectExpr(
-        "task_id", f"explode(sequence(0, {AUDIENCE_SHARES - 1})) AS share"
-    )
-    everyone = people.selectExpr("*", f"int(pmod(xxhash64(user_id), {AUDIENCE_SHARES})) AS share").join(shares, "share")
-    recipients = listed.unionByName(everyone.drop("share"))
+    """Each task's users with ``share``, account and ``personal`` parameters; ``login`` is null without an account."""
+    tasks, people = with_shares(tasks), accounts.select(*USER_NAMES.values())
+    listed = listed_users(tasks, "shares").select("task_id", "user_id", _share(F.col("shares")))
+    for_all = tasks.where(audience_type() == EVERYONE).select("task_id", _every_share())
+    everyone = people.select("*", _share(_most_shares(tasks))).join(for_all, "share")
+    recipients = listed.join(people, "user_id", "left").unionByName(everyone)
     return recipients.join(_personal_parameters(tasks), ["task_id", "user_id"], "left")
 
 
 def rule_recipients(dispatches: DataFrame, accounts: DataFrame) -> DataFrame:
     """The same for the users that a rule run wrote to, whose contexts are their personal parameters."""
-    listed = dispatches.selectExpr("task_id", "user_id", "context AS personal")
+    listed = dispatches.select("task_id", "user_id", _share(_most_shares(accounts)), F.expr("context AS personal"))
     return listed.join(accounts.select(*USER_NAMES.values()), "user_id", "left")
 
 
 def render(recipients: DataFrame, tasks: DataFrame) -> DataFrame:
     """Join recipients to their tasks and add ``subject`` and ``body``, both null unless ``rendered``.
 
-    Templates and shared parameters are prepared once per task, before the join.
+    Each distinct template is split once, and shared parameters are read once per task.
     """
-    prepared = tasks.drop("audience").withColumns(
-        {
-            "subject_pieces": split_template(F.col("msg_template.subject")),
-            "body_pieces": split_template(F.col("msg_template.body")),
-            "body_format": F.col("msg_template.body_format"),
-            "shared_values": parameter_values(json_object(F.col("params"))),
-        }
-    )
-    own_values = {
-        "user_values": F.create_map(
-            *[part for name, column in USER_NAMES.items() for part in (F.lit(name), text_value(F.col(column)))]
-        ),
-        "personal_values": parameter_values(F.try_parse_json("personal")),
-    }
-
-    def look_up(name: Column) -> Column:
-        return F.coalesce(*[F.try_element_at(values, name) for values in (*own_values, "shared_values")])
-
-    texts = F.transform(
-        F.expr("""array(named_struct('pieces', subject_pieces, 'escape', false),
-                        named_struct('pieces', body_pieces, 'escape', body_format <=> 'html'))"""),
-        lambda part: fill_template(part["pieces"], look_up, part["escape"]),
+    pieces = f"transform(array(msg_template.subject, msg_template.body), text -> {split_template('text')})"
+    templates = tasks.select("msg_template").distinct().selectExpr("*", f"{pieces} AS pieces")
+    prepared = (
+        with_shares(tasks)
+        .join(measure(templates).join_side, "msg_template", "left")
+        .withColumn("params", json_object(F.col("params")))
+        .withColumn("shared_values", once(F.expr(parameter_values("params"))))
+        .select("*", "msg_template.body_format", _every_share())
+        .drop("audience", "msg_template", "params", "shares")
     )
+    user_values = ", ".join(f"'{name}', {text_value(column)}" for name, column in USER_NAMES.items())
+    own_values = {"user_values": f"map({user_values})", "personal_values": parameter_values("try_parse_json(personal)")}
+
+    def look_up(name: str) -> str:
+        return f"coalesce(user_values[{name}], personal_values[{name}], shared_values[{name}])"
+
+    filled = fill_template("template", look_up, escape="index = 1 AND body_format = 'html'")
+    # Filling costs far more than shuffling, so the shares are kept apart however few bytes they are.
     return (
-        recipients.join(prepared, "task_id")
-        .withColumns(own_values)
-        .withColumn("texts", once(texts))
-        .withColumn("rendered", F.expr("texts[0] IS NOT NULL AND texts[1] IS NOT NULL"))
+        recipients.repartition(task_count(recipients), "task_id", "share")
+        .join(prepared.hint("merge"), ["task_id", "share"])
+        .selectExpr("*", *[f"{values} AS {name}" for name, values in own_values.items()])
+        .withColumn("texts", once(F.expr(f"transform(pieces, (template, index) -> {filled})")))
+        .selectExpr("*", "texts[0] IS NOT NULL AND texts[1] IS NOT NULL AS rendered")
         .selectExpr("*", "if(rendered, texts[0], NULL) AS subject", "if(rendered, texts[1], NULL) AS body")
-        .drop("texts", "subject_pieces", "body_pieces", "shared_values", *own_values)
+        .drop("texts", "pieces", "share", "shared_values", *own_values)
     )
 
 
 def draft_messages(recipients: DataFrame, tasks: DataFrame) -> DataFrame:
     """One message per recipient of tasks that have a ``run_at``, or the ``skip_reason`` for making none."""
-    return render(recipients, tasks.select("task_id", "run_at", "channel", "params", "msg_template")).selectExpr(
+    return render(recipients, tasks).selectExpr(
         "task_id",
         "run_at",
         "user_id",
@@ -117,11 +124,12 @@ def audience_report(tasks: DataFrame, accounts: DataFrame) -> DataFrame:
     tally = F.expr("struct(count(*) AS asked, count(lacks_address) AS known, count_if(lacks_address) AS lacking)")
     listed = listed_users(tasks).join(people, "user_id", "left").groupBy("task_id").agg(tally.alias("tally"))
     nobody = F.expr("named_struct('asked', 0L, 'known', 0L, 'lacking', 0L)")
+    everybody = people.agg(tally).scalar()
     kind = F.col("audience_type")
     return (
         tasks.select("task_id", "channel", "msg_template.code", audience_type().alias("audience_type"))
         .join(listed, "task_id", "left")
-        .withColumn("tally", F.when(kind == EVERYONE, people.agg(tally).scalar()).when(kind == LISTED, F.coalesce("tally", nobody)))
+        .withColumn("tally", F.when(kind == EVERYONE, everybody).when(kind == LISTED, F.coalesce("tally", nobody)))
         .selectExpr(
             "task_id",
             "code AS template_code",
@@ -134,6 +142,19 @@ def audience_report(tasks: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
+def _most_shares(rows: DataFrame) -> Column:
+    """Several shares per Spark task, which evens out their hashing to tasks."""
+    return F.lit(4 * task_count(rows))
+
+
+def _share(shares: Column) -> Column:
+    return F.pmod(F.hash("user_id"), shares).alias("share")
+
+
+def _every_share() -> Column:
+    return F.expr("explode(sequence(0, shares - 1)) AS share")
+
+
 def _personal_parameters(tasks: DataFrame) -> DataFrame:
     by_user = F.from_json("audience", "params_by_user MAP<STRING, VARIANT>", STRICT_JSON)["params_by_user"]
     entries = tasks.select("task_id", F.posexplode(by_user).alias("position", "user_id", "personal"))

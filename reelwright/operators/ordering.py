@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwright.operators.keyed import join_with_nulls
-from reelwright.operators.skew import by_group_size
+from reelwright.operators.skew import by_group_size, measure
 from reelwright.session import materialize
 
 type Order = Sequence[Column | str]
@@ -42,7 +42,7 @@ def number_by_ranges(
         *([F.sum("size").over(Window.partitionBy(*group)).alias(total)] if total else []),
     )
     return (
-        join_with_nulls(sliced, offsets, [*group, "slice_no"])
+        join_with_nulls(sliced, measure(offsets).join_side, [*group, "slice_no"])
         .withColumn(name, F.expr("row_id + id_offset"))
         .drop("slice_no", "row_id", "id_offset")
     )
@@ -79,7 +79,7 @@ def running_by_ranges(
     )
     own = sliced.withColumn(name, aggregate(value).over(_up_to_row([*group, "slice_no"], ["row_id"])))
     return (
-        join_with_nulls(own, carried, [*group, "slice_no"])
+        join_with_nulls(own, measure(carried).join_side, [*group, "slice_no"])
         .withColumn(name, combine(F.col("carried"), F.col(name)))
         .drop("slice_no", "row_id", "carried")
     )

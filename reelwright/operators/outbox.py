@@ -69,6 +69,18 @@ def send_decisions(messages: DataFrame, deliveries: DataFrame) -> DataFrame:
     return handed.join(messages, "message_id", "left").withColumn("decision", decision).withColumns(afterwards)
 
 
+def mark_sent(messages: DataFrame, as_of: datetime) -> DataFrame:
+    """Record that messages were delivered, forgetting any earlier error and planned retry."""
+    return messages.withColumns(
+        {
+            "status": F.lit("sent"),
+            "sent_at": F.lit(as_of),
+            "last_error": F.lit(None).cast("string"),
+            "next_attempt_at": _no_time(),
+        }
+    )
+
+
 def fail(messages: DataFrame, error: Column, as_of: datetime, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """Give failed messages up, or schedule a retry after a pause that doubles with each attempt."""
     may_retry = F.col("attempts") < max_attempts
@@ -135,7 +147,8 @@ def is_overdue(as_of: datetime) -> Column:
 def inboxes(messages: DataFrame, size: int = 50) -> DataFrame:
     """Each user's newest messages."""
     shown = ["message_id", "channel", "subject", "body", "body_format", "status", "sent_at", "created_at"]
-    return top_rows(messages, ["user_id"], [F.desc("created_at"), "message_id"], size).select("user_id", "place", *shown)
+    newest = top_rows(messages, ["user_id"], [F.desc("created_at"), "message_id"], size)
+    return newest.select("user_id", "place", *shown)
 
 
 def journal(messages: DataFrame, tasks: DataFrame) -> DataFrame:
@@ -160,9 +173,10 @@ def journal(messages: DataFrame, tasks: DataFrame) -> DataFrame:
 def labelled_lists(messages: DataFrame, label: str) -> DataFrame:
     """The rest of the line after a label in each body that has it, as text and as a comma-separated list."""
     rest = F.substr(F.col("body"), F.instr("body", label) + len(label))
+    rest_of_line = F.trim(F.substring_index(rest, "\n", 1))
     return (
         messages.where(F.col("body").contains(label))
-        .select("message_id", "task_id", "recipient_address", F.trim(F.substring_index(rest, "\n", 1)).alias("genres_text"))
+        .select("message_id", "task_id", "recipient_address", rest_of_line.alias("genres_text"))
         .selectExpr("*", "array_remove(transform(split(genres_text, ','), piece -> trim(piece)), '') AS genres")
     )
 

@@ -82,7 +82,9 @@ def with_history(dispatches: DataFrame, dispatch_log: DataFrame, events: DataFra
     kinds = ["clicks", "views", "sends"]
     daily = activity.groupBy("user_id", "day").agg(*[F.expr(f"coalesce(sum({kind}), 0) AS {kind}") for kind in kinds])
     earlier = daily.selectExpr(
-        "user_id", "day", *[f"sum({kind}) OVER (PARTITION BY user_id ORDER BY day) - {kind} AS earlier_{kind}" for kind in kinds]
+        "user_id",
+        "day",
+        *[f"sum({kind}) OVER (PARTITION BY user_id ORDER BY day) - {kind} AS earlier_{kind}" for kind in kinds],
     )
     dated = dispatches.withColumn("day", F.to_date("sent_at"))
     return attach(dated, earlier, ["user_id", "day"]).join(accounts.select("user_id", "age"), "user_id", "left")
@@ -106,7 +108,8 @@ def train(examples: DataFrame) -> PropensityModel:
 def quality(predictions: DataFrame, steps: int = 10_000) -> DataFrame:
     """The area under the ROC curve of the model and of the rule's click rate alone, over ``steps`` score levels."""
     scores = predictions.selectExpr(
-        "clicked", "stack(2, 'model', probability, 'rule_rate', 1 / (1 + exp(-coalesce(rule_lift, 0)))) AS (predictor, score)"
+        "clicked",
+        "stack(2, 'model', probability, 'rule_rate', 1 / (1 + exp(-coalesce(rule_lift, 0)))) AS (predictor, score)",
     )
     return (
         scores.groupBy("predictor", F.floor(F.col("score") * steps).alias("level"))

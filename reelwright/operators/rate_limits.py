@@ -62,7 +62,8 @@ def window_counts(hits: DataFrame, period_seconds: int = PERIOD_SECONDS) -> Data
 def _window_starts(timed: DataFrame, period: int) -> DataFrame:
     """The ``start`` of every window, in microseconds like ``time`` and ``period``."""
     # An instant's ``next`` is the index, within its block, of the first instant a period later.
-    within_period = Window.partitionBy(*CLIENT, "block").orderBy("time").rangeBetween(Window.unboundedPreceding, period - 1)
+    in_block = Window.partitionBy(*CLIENT, "block").orderBy("time")
+    within_period = in_block.rangeBetween(Window.unboundedPreceding, period - 1)
     blocks = (
         timed.selectExpr(*CLIENT, "time", f"time - pmod(time, {period * PERIODS_PER_BLOCK}) AS block")
         .distinct()

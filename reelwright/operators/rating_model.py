@@ -33,7 +33,9 @@ class RatingModel:
             .join(self.film_effects, "film_id", "left")
             .join(self.user_effects, "user_id", "left")
             .selectExpr(
-                *pairs.columns, f"least(greatest({total}, {LOWEST_SCORE}), {HIGHEST_SCORE}) AS predicted_score", "mean_score"
+                *pairs.columns,
+                f"least(greatest({total}, {LOWEST_SCORE}), {HIGHEST_SCORE}) AS predicted_score",
+                "mean_score",
             )
         )
 

@@ -11,7 +11,7 @@ from reelwright.operators.dimensions import genre_links, is_new_release
 from reelwright.operators.keyed import top_rows
 from reelwright.operators.marts import views
 from reelwright.operators.ordering import number_by_ranges
-from reelwright.operators.skew import attach
+from reelwright.operators.skew import attach, measure
 from reelwright.session import materialize
 
 PLACES_PER_ROW = 10_000
@@ -24,17 +24,27 @@ def best_unseen(tastes: DataFrame, shelves: DataFrame, events: DataFrame, count:
     finds the best unseen ones within its first n + ``count`` places, so only those are fetched:
     the work grows with the views, not with users times films. ``tastes`` is read twice.
     """
-    ranked = number_by_ranges(shelves, ["genre"], best_first(), "shelf_place")
-    seen = attach(views(events), tastes.select("user_id").distinct(), "user_id", "left_semi")
-    seen = seen.select("user_id", "film_id").dropna().distinct()
-    seen_per_genre = attach(seen, shelves.select("film_id", "genre"), "film_id").groupBy("user_id", "genre").count()
-    places = (
-        tastes.join(seen_per_genre, ["user_id", "genre"], "left")
+    ranked = measure(number_by_ranges(shelves, ["genre"], best_first(), "shelf_place")).join_side
+    users = measure(tastes.select("user_id").distinct()).join_side
+    seen = materialize(
+        views(events)
+        .join(users, "user_id", "left_semi")
+        .select("user_id", "film_id")
+        .distinct()
+        .join(ranked, "film_id")
+        .select("user_id", "genre", "shelf_place")
+    )
+    # The places are listed in two steps so that no row holds a heavy viewer's whole list.
+    last_of_row = f"least(depth, start + {PLACES_PER_ROW - 1})"
+    return (
+        tastes.join(seen.groupBy("user_id", "genre").count(), ["user_id", "genre"], "left")
         .selectExpr("user_id", "genre", f"coalesce(count, 0) + {count:d} AS depth")
         .selectExpr("*", f"explode(sequence(1, depth, {PLACES_PER_ROW})) AS start")
-        .selectExpr("user_id", "genre", f"explode(sequence(start, least(depth, start + {PLACES_PER_ROW - 1}))) AS shelf_place")
+        .selectExpr("user_id", "genre", f"explode(sequence(start, {last_of_row})) AS shelf_place")
+        .join(seen, ["user_id", "genre", "shelf_place"], "left_anti")
+        .join(ranked, ["genre", "shelf_place"])
+        .drop("shelf_place")
     )
-    return attach(places, ranked, ["genre", "shelf_place"]).join(seen, ["user_id", "film_id"], "left_anti").drop("shelf_place")
 
 
 def fresh_picks(
@@ -46,7 +56,8 @@ def fresh_picks(
     genres = genre_links(links).selectExpr("film_id", "target_name AS genre")
     shelves = genres.join(fresh.select("film_id", "title", "rating"), "film_id").distinct()
     candidates = best_unseen(tastes, shelves, events, count).drop("genre").distinct()
-    return top_rows(candidates, ["user_id"], best_first(), count).select("user_id", "place", "film_id", "title", "rating")
+    picks = top_rows(candidates, ["user_id"], best_first(), count)
+    return picks.select("user_id", "place", "film_id", "title", "rating")
 
 
 def alternatives(abandoned: DataFrame, events: DataFrame, films: DataFrame, links: DataFrame) -> DataFrame:

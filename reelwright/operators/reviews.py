@@ -39,8 +39,11 @@ def live_reviews(calls: DataFrame) -> DataFrame:
 
 def reviews(calls: DataFrame, live: DataFrame) -> DataFrame:
     """The live reviews with their texts as last edited, and the time of the last real change."""
-    written = calls.where(is_valid("review", "edit_review")).selectExpr(*USER_REVIEW, "kind", *EDITABLE, f"{CALL_ORDER} AS call")
-    versions = materialize(attach(written, live, USER_REVIEW).where("if(kind = 'review', call = opened, call > opened)"))
+    written = calls.where(is_valid("review", "edit_review")).selectExpr(
+        *USER_REVIEW, "kind", *EDITABLE, f"{CALL_ORDER} AS call"
+    )
+    by_author = attach(written, live, USER_REVIEW)
+    versions = materialize(by_author.where("if(kind = 'review', call = opened, call > opened)"))
 
     def per_review(rows: DataFrame, *aggregates: str) -> DataFrame:
         return rows.groupBy("review_id").agg(*[F.expr(text.format(field)) for text in aggregates for field in EDITABLE])
@@ -51,7 +54,8 @@ def reviews(calls: DataFrame, live: DataFrame) -> DataFrame:
         attach(versions, final, "review_id"),
         "max(call) FILTER (WHERE ({0} IS NOT NULL OR call = opened) AND NOT {0} <=> final_{0}) AS outdated_{0}",
     )
-    changes = [f"min(call.called_at) FILTER (WHERE {field} IS NOT NULL AND call > outdated_{field})" for field in EDITABLE]
+    changed_at = "min(call.called_at) FILTER (WHERE {0} IS NOT NULL AND call > outdated_{0})"
+    changes = [changed_at.format(field) for field in EDITABLE]
     return (
         attach(versions, outdated, "review_id")
         .groupBy("review_id", *USER_FILM)
@@ -90,13 +94,6 @@ def review_pages(live: DataFrame, current_votes: DataFrame, page_size: int = 20,
     )
 
 
-def affected_attempts(calls: DataFrame, named: DataFrame) -> DataFrame:
-    """The (review_id, user_id, film_id) of the reviews that ``named`` names and of their author's others on that film."""
-    attempts = calls.where("kind = 'review'").select("review_id", *USER_FILM).dropna()
-    touched = attach(attempts, named.select("review_id").distinct(), "review_id", "left_semi")
-    return attach(attempts, touched.select(*USER_FILM).distinct(), USER_FILM, "left_semi")
-
-
 def _survivor_by_walking(spans: DataFrame) -> DataFrame:
     """Walk a user's few attempts on a film in order, taking each that opens after the last one closed."""
     last_taken = "aggregate(attempts, attempts[0], (held, next) -> if(next.opened > held.closed, next, held))"

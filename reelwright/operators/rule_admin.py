@@ -1,23 +1,28 @@
 """The rule table: checking, registering, editing and listing rules and their runs."""
 
-from collections.abc import Collection
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.functions.common import failed_checks, let
+from reelwright.functions.common import let
 from reelwright.functions.json_text import as_number, json_object, members
 from reelwright.operators.dispatch import INTERVAL_KEY
-from reelwright.operators.edits import apply_edits, judge_edits, judge_registrations
+from reelwright.operators.edits import (
+    Checks,
+    apply_edits,
+    broken_checks,
+    delivery_checks,
+    judge_edits,
+    judge_registrations,
+)
 from reelwright.operators.ordering import number_in_groups
 
-CHANNELS = ["email", "ws"]
 FIVE_FIELDS = r"\A\S+(?:\s+\S+){4}\z"
 
 
-def rule_checks() -> dict[str, tuple[str, Column]]:
-    """Each check of a registration: the column it looks at, and what must hold."""
+def rule_checks() -> Checks:
+    """The checks of a rule's settings. They look at the shape of its SQL but never run it."""
     without_comments = F.regexp_replace(F.regexp_replace("sql_query", r"(?s)/\*.*?\*/", " "), r"--[^\n]*", " ")
 
     def is_interval(entry: Column) -> Column:
@@ -25,26 +30,19 @@ def rule_checks() -> dict[str, tuple[str, Column]]:
         return (entry["key"] == INTERVAL_KEY) & (days >= 1) & (days == F.rint(days))
 
     cap_entries = let(json_object(F.col("frequency_cap")), lambda cap: F.map_entries(members(cap)))
-    return {
+    return delivery_checks() | {
         "sql_start": ("sql_query", without_comments.rlike(r"(?i)\A\s*(?:select|with)(?![\p{L}\p{N}_])")),
         "sql_multiple": ("sql_query", ~without_comments.rlike(r";\s*[^;\s]")),
         "sql_user_id": ("sql_query", without_comments.rlike("(?i)user_id")),
-        "channel": ("channel", F.col("channel").isin(CHANNELS)),
         "cron": ("cron_expression", F.col("cron_expression").rlike(FIVE_FIELDS)),
         "cap": ("frequency_cap", F.forall(cap_entries, is_interval)),
         "max_users": ("max_users", F.col("max_users") >= 1),
-        "template": ("msg_template", F.col("msg_template.is_active")),
     }
 
 
-def rule_errors(only_given: Collection[str] | None = None) -> Column:
-    """The checks that a rule fails; for an edit, those that its non-null ``only_given`` columns fail."""
-    checks = rule_checks()
-    if only_given is None:
-        return failed_checks({name: holds for name, (_, holds) in checks.items()})
-    return failed_checks(
-        {name: F.col(column).isNull() | holds for name, (column, holds) in checks.items() if column in only_given}
-    )
+def rule_errors() -> Column:
+    """The registration checks that a rule fails."""
+    return broken_checks(rule_checks())
 
 
 def register_rules(rules: DataFrame, registrations: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -61,7 +59,7 @@ def edit_rules(rules: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame
 
     Returns the rules afterwards, and the edits with ``outcome`` and ``errors``.
     """
-    judged = judge_edits(rules, edits, "rule_code", rule_errors(edits.columns))
+    judged = judge_edits(rules, edits, "rule_code", broken_checks(rule_checks(), edits.columns))
     return apply_edits(rules, judged, "rule_code"), judged
 
 

@@ -53,24 +53,25 @@ def run_query(spark: SparkSession, text: str, as_of: datetime) -> DataFrame:
 
 
 def audience_of(result: DataFrame) -> DataFrame:
-    """Each user of a result once, as text, with their number of rows and one of their contexts."""
+    """Each user of a result once, as text, with their number of rows and one row's context if it is an object."""
     types = {name.lower(): kind for name, kind in result.dtypes}
     if "user_id" not in types:
         raise RuleError("The query must return a user_id column.")
+    context = F.col("context")
     return (
-        result.select(F.col("user_id").cast("string").alias("user_id"), _context(types.get("context")).alias("context"))
+        result.select(F.col("user_id").cast("string").alias("user_id"), _as_text(types.get("context")).alias("context"))
         .where("user_id IS NOT NULL")
         .groupBy("user_id")
-        .agg(F.count("*").alias("source_rows"), F.min("context").alias("context"))
+        .agg(F.count("*").alias("source_rows"), F.max(context).alias("context"))
+        .withColumn("context", F.when(json_object(context).isNotNull(), context))
     )
 
 
-def _context(kind: str | None) -> Column:
-    """The context column as the text of a JSON object, null where it is anything else."""
+def _as_text(kind: str | None) -> Column:
+    """A context column of some type as text; null if the result has none."""
     if kind is None:
         return F.lit(None).cast("string")
-    text = F.to_json("context") if kind.startswith(("struct", "map", "variant")) else F.col("context").cast("string")
-    return F.when(json_object(text).isNotNull(), text)
+    return F.to_json("context") if kind.startswith(("struct", "map", "variant")) else F.col("context").cast("string")
 
 
 def _blank_out(found: re.Match) -> str:

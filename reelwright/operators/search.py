@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwright.functions.common import translate
@@ -11,7 +11,7 @@ from reelwright.functions.stemming import stem
 from reelwright.functions.text import ENGLISH_STOP_WORDS, terms, without_possessives
 from reelwright.operators.catalogue import CREW_LISTS
 from reelwright.operators.keyed import top_rows
-from reelwright.operators.skew import attach
+from reelwright.operators.skew import attach, measure, task_count
 from reelwright.operators.typos import close_terms
 from reelwright.session import materialize
 
@@ -23,29 +23,27 @@ K1, B = 1.2, 0.75
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """Postings per (field_name, term, film_id), and each field's ``film_count`` and ``mean_length``."""
+    """Postings per (field_name, term, film_id), the distinct terms, and a row per field with its totals."""
 
     postings: DataFrame
+    vocabulary: DataFrame
     fields: DataFrame
     stemmed: bool = False
 
-    def vocabulary(self) -> DataFrame:
-        return self.postings.select("term").distinct()
-
 
 def count_terms(texts: DataFrame, text: str, keys: list[str], stemmed: bool = False) -> DataFrame:
-    """The ``term_freq`` of each ``term`` in the texts of each key, materialized.
+    """The ``term_freq`` of each ``term`` in the texts of each key.
 
     With ``stemmed``, possessives and Russian stop words go too and words become their stems.
     Each distinct word is stemmed once.
     """
     if not stemmed:
-        return materialize(_count(texts, terms(F.col(text)), keys))
+        return _count(texts, terms(F.col(text)), keys)
     stop_words = [*ENGLISH_STOP_WORDS, *StopWordsRemover.loadDefaultStopWords("russian")]
     words = materialize(_count(texts, terms(without_possessives(F.col(text)), stop_words), keys))
-    stems = words.select("term").distinct().withColumn("stem", stem(F.col("term")))
-    by_stem = attach(words, stems, "term").groupBy(*keys, F.col("stem").alias("term"))
-    return materialize(by_stem.agg(F.sum("term_freq").alias("term_freq")))
+    stems = measure(words.select("term").distinct().withColumn("stem", stem(F.col("term"))))
+    by_stem = words.join(stems.join_side, "term").groupBy(*keys, F.col("stem").alias("term"))
+    return by_stem.agg(F.sum("term_freq").alias("term_freq"))
 
 
 def field_texts(films: DataFrame, links: DataFrame) -> DataFrame:
@@ -58,12 +56,13 @@ def field_texts(films: DataFrame, links: DataFrame) -> DataFrame:
 
 def build_index(films: DataFrame, links: DataFrame, stemmed: bool = False) -> SearchIndex:
     """Index the titles, descriptions and crew names of the catalogue."""
-    counts = count_terms(field_texts(films, links), "text", ["field_name", "film_id"], stemmed)
+    counts = materialize(count_terms(field_texts(films, links), "text", ["field_name", "film_id"], stemmed))
     lengths = counts.groupBy("field_name", "film_id").agg(F.sum("term_freq").alias("field_length"))
     spread = counts.groupBy("field_name", "term").agg(F.count("*").alias("doc_freq"))
     postings = attach(attach(counts, lengths, ["field_name", "film_id"]), spread, ["field_name", "term"])
     return SearchIndex(
         postings.select("field_name", "term", "film_id", "term_freq", "field_length", "doc_freq"),
+        counts.select("term").distinct(),
         lengths.groupBy("field_name").agg(F.count("*").alias("film_count"), F.avg("field_length").alias("mean_length")),
         stemmed,
     )
@@ -74,41 +73,56 @@ def search(index: SearchIndex, phrases: DataFrame, count: int = 50, fuzzy: bool
 
     A field scores the sum over the phrase's terms, and a film its best field. With ``fuzzy``, a
     term stands for the best-scoring index term within typing distance, discounted by its edits.
+
+    The films are dealt into shards, each of which scores, counts and shortlists its own hits. So
+    a common term is spread over all tasks, and the hits themselves are never shuffled.
     """
-    asked = count_terms(phrases, "phrase", ["phrase"], index.stemmed)
-    distinct_terms = asked.select("term").distinct()
+    asked = measure(count_terms(phrases, "phrase", ["phrase"], index.stemmed).toDF("phrase", "query_term", "repeats"))
+    query_terms = asked.rows.selectExpr("query_term AS term").distinct()
     if fuzzy:
-        meanings = close_terms(distinct_terms, index.vocabulary())
+        meanings = close_terms(query_terms, index.vocabulary)
     else:
-        meanings = distinct_terms.selectExpr("term AS query_term", "term AS index_term", "0 AS edits")
-    # A term is scored once per film, however many phrases use it.
-    best_field = F.expr(
-        f"greatest({', '.join(f'{boost} * sum(repeats * {field})' for field, boost in FIELD_BOOSTS.items())}) AS score"
-    )
+        meanings = query_terms.selectExpr("term AS query_term", "term AS index_term", "0 AS edits")
+    field_scores = [f"{boost} * sum(repeats * {field})" for field, boost in FIELD_BOOSTS.items()]
     hits = (
-        attach(_term_scores(index, meanings), asked.selectExpr("phrase", "term AS query_term", "term_freq AS repeats"), "query_term")
-        .groupBy("phrase", "film_id")
-        .agg(best_field)
+        _term_scores(index, measure(meanings.withColumnRenamed("index_term", "term")).join_side)
+        .join(asked.join_side, "query_term")
+        .groupBy("shard", "phrase", "film_id")
+        .agg(F.expr(f"greatest({', '.join(field_scores)}) AS score"))
     )
-    totals = hits.groupBy("phrase").agg(F.count("score").alias("total_hits"))
-    best = top_rows(hits, ["phrase"], [F.round("score", 6).desc(), "film_id"], count)
+    in_shard, by_relevance = Window.partitionBy("shard", "phrase"), [F.desc("relevance"), "film_id"]
+    shortlists = materialize(
+        hits.withColumn("relevance", F.round("score", 6))
+        .withColumn("place", F.row_number().over(in_shard.orderBy(*by_relevance)))
+        .withColumn("hits", F.count("*").over(in_shard))
+        .where(f"place <= {count:d}")
+    )
+    totals = shortlists.where("place = 1").groupBy("phrase").agg(F.sum("hits").alias("total_hits"))
+    best = top_rows(shortlists, ["phrase"], by_relevance, count)
     return best.join(totals, "phrase").select("phrase", "place", "film_id", "score", "total_hits")
 
 
 def _term_scores(index: SearchIndex, meanings: DataFrame) -> DataFrame:
-    """Per query term and film, one column per field with the term's score there."""
+    """Per query term and film, one column per field with the term's score there, partitioned by ``shard``.
+
+    A term is scored once per film, however many phrases use it.
+    """
     score = f"""
         ln(1 + (film_count - doc_freq + 0.5D) / (doc_freq + 0.5D))
         * ({K1}D + 1) * term_freq / (term_freq + {K1}D * (1 - {B}D + {B}D * field_length / mean_length))
         * (1 - edits / length(query_term))"""
+    shards = task_count(index.postings)
     return (
-        attach(index.postings, meanings.withColumnRenamed("index_term", "term"), "term")
+        index.postings.join(meanings, "term", "left_semi")
+        .join(meanings, "term")
         .join(F.broadcast(index.fields), "field_name")
-        .withColumn("score", F.expr(score))
-        .groupBy("query_term", "film_id")
+        .selectExpr("*", f"{score} AS score", f"int(pmod(xxhash64(film_id), {shards})) AS shard")
+        .repartitionById(shards, "shard")
+        .groupBy("shard", "query_term", "film_id")
         .agg(*[F.expr(f"max(score) FILTER (WHERE field_name = '{field}') AS {field}") for field in FIELD_BOOSTS])
     )
 
 
 def _count(texts: DataFrame, words: Column, keys: list[str]) -> DataFrame:
-    return texts.select(*keys, F.explode(words).alias("term")).groupBy(*keys, "term").agg(F.count("*").alias("term_freq"))
+    occurrences = texts.select(*keys, F.explode(words).alias("term"))
+    return occurrences.groupBy(*keys, "term").agg(F.count("*").alias("term_freq"))

@@ -10,7 +10,7 @@ from reelwright.operators.catalogue import best_first
 from reelwright.operators.dimensions import genre_links
 from reelwright.operators.keyed import top_rows, union_all
 from reelwright.operators.ordering import number_by_ranges
-from reelwright.operators.skew import attach
+from reelwright.operators.skew import attach, measure
 from reelwright.session import materialize
 
 # A set of up to this many genres has few enough subsets to list them.
@@ -26,7 +26,8 @@ def similar_films(films: DataFrame, links: DataFrame, count: int = 50) -> DataFr
     # One film more than asked for, since a film may be among the best of its own genres.
     members = catalogue.selectExpr("explode(genres) AS genre", "film_id", "title", "rating")
     leaders = top_rows(members, ["genre"], best_first(), count + 1).drop("place")
-    candidates = attach(sets.selectExpr("genres", "explode(genres) AS genre"), leaders, "genre").drop("genre").distinct()
+    offered = attach(sets.selectExpr("genres", "explode(genres) AS genre"), leaders, "genre")
+    candidates = offered.drop("genre").distinct()
     shortlists = (
         top_rows(candidates, ["genres"], best_first(), count + 1)
         .groupBy("genres")
@@ -35,7 +36,8 @@ def similar_films(films: DataFrame, links: DataFrame, count: int = 50) -> DataFr
     )
     others = f"slice(filter(shortlist, other -> other.film_id != film_id), 1, {count:d})"
     return (
-        attach(catalogue.select("film_id", "genres"), shortlists, "genres")
+        catalogue.select("film_id", "genres")
+        .join(measure(shortlists).join_side, "genres")
         .selectExpr("film_id", "reach", f"posexplode({others}) AS (position, other)")
         .selectExpr(
             "film_id",
@@ -64,7 +66,8 @@ def _reach_by_subsets(sets: DataFrame) -> DataFrame:
         "genres", "films", "filter(genres, (genre, index) -> getbit(mask, index) = 1) AS subset"
     )
     holders = subsets.groupBy("subset").agg(F.sum("films").alias("holders"))
-    return attach(subsets, holders, "subset").selectExpr("genres", "if(size(subset) % 2 = 1, holders, -holders) AS reach")
+    signed = "if(size(subset) % 2 = 1, holders, -holders)"
+    return attach(subsets, holders, "subset").selectExpr("genres", f"{signed} AS reach")
 
 
 def _reach_by_bitmaps(sets: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -1,21 +1,61 @@
 """Keeping one hot key from becoming one slow task."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from reelwright.operators.keyed import matching, without
 from reelwright.session import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.reelwright.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 100_000
+MAX_BROADCAST_BYTES_SETTING = "spark.reelwright.maxBroadcastBytes"
+DEFAULTS = {MAX_GROUP_ROWS_SETTING: 100_000, MAX_BROADCAST_BYTES_SETTING: 32 * 2**20}
+# Roughly what a broadcast hash table spends on a row beyond its values.
+ROW_OVERHEAD_BYTES = 48
 
 type Step = Callable[[DataFrame], DataFrame]
 
 
+@dataclass(frozen=True)
+class Measured:
+    """Materialized rows whose size is known."""
+
+    rows: DataFrame
+    size_bytes: int
+
+    @property
+    def is_empty(self) -> bool:
+        return self.size_bytes == 0
+
+    @property
+    def join_side(self) -> DataFrame:
+        """The rows for a join: broadcast if they are small, else shuffled, with hot keys split adaptively."""
+        is_small = self.size_bytes <= _setting(self.rows, MAX_BROADCAST_BYTES_SETTING)
+        return F.broadcast(self.rows) if is_small else self.rows
+
+
+def measure(rows: DataFrame) -> Measured:
+    """Materialize and size the rows, before they are joined to something much larger.
+
+    Left to itself, Spark learns that a computed side is small only after it has begun to shuffle
+    the large one.
+    """
+    size = Observation()
+    as_text = F.struct(*rows.columns).cast("string")
+    stored = materialize(rows.observe(size, F.sum(F.octet_length(as_text) + ROW_OVERHEAD_BYTES).alias("bytes")))
+    return Measured(stored, size.get["bytes"] or 0)
+
+
 def max_group_rows(rows: DataFrame) -> int:
     """How many rows of one group a single task may be given."""
-    return int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+    return _setting(rows, MAX_GROUP_ROWS_SETTING)
+
+
+def task_count(rows: DataFrame) -> int:
+    """Over how many tasks the session spreads a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def by_group_size(rows: DataFrame, group: Sequence[str], small: Step, large: Step) -> DataFrame:
@@ -24,10 +64,10 @@ def by_group_size(rows: DataFrame, group: Sequence[str], small: Step, large: Ste
     The groups are counted first, so the rows are read more than once; materialize them
     beforehand if they are costly to compute.
     """
-    large_groups = materialize(rows.groupBy(*group).count().where(f"count > {max_group_rows(rows)}"))
-    if large_groups.isEmpty():
+    hot = measure(rows.groupBy(*group).count().where(f"count > {max_group_rows(rows)}"))
+    if hot.is_empty:
         return small(rows)
-    return small(without(rows, large_groups, group)).unionByName(large(matching(rows, large_groups, group)))
+    return small(without(rows, hot.join_side, group)).unionByName(large(matching(rows, hot.join_side, group)))
 
 
 def attach(rows: DataFrame, summary: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -38,3 +78,7 @@ def attach(rows: DataFrame, summary: DataFrame, keys: str | Sequence[str], how:
     size, so that it is broadcast when, and only when, it turns out small.
     """
     return rows.join(summary.hint("rebalance"), keys if isinstance(keys, str) else list(keys), how)
+
+
+def _setting(rows: DataFrame, name: str) -> int:
+    return int(rows.sparkSession.conf.get(name, str(DEFAULTS[name])))

@@ -31,7 +31,10 @@ def genre_profiles(events: DataFrame, links: DataFrame) -> tuple[DataFrame, list
         .groupBy("user_id", "target_id")
         .agg(F.sum("count").alias("views"))
         .groupBy("user_id")
-        .agg(F.sum("views").alias("genre_views"), F.expr("map_from_entries(collect_list((target_id, views))) AS by_genre"))
+        .agg(
+            F.sum("views").alias("genre_views"),
+            F.expr("map_from_entries(collect_list(struct(target_id, views))) AS by_genre"),
+        )
     )
     shares = F.transform(
         F.lit(genre_ids).cast("array<string>"),

@@ -9,12 +9,12 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.operators.skew import attach
+from reelwright.functions.common import once
+from reelwright.operators.skew import measure, task_count
+from reelwright.session import materialize
 
 # Longer query terms have too many shortened forms, and are matched by their thirds instead.
 SHORT_TERM = 14
-# How many characters of each word an edit covers: deletion, insertion, replacement and swap.
-EDIT_WIDTHS = [(1, 0), (0, 1), (1, 1), (2, 2)]
 
 
 def allowance(term: str) -> str:
@@ -23,52 +23,49 @@ def allowance(term: str) -> str:
 
 
 def close_terms(query_terms: DataFrame, index_terms: DataFrame) -> DataFrame:
-    """All (query_term, index_term, edits) within the query term's allowance. Both inputs hold distinct ``term``."""
-    queries, index = query_terms.selectExpr("term AS query_term"), index_terms.selectExpr("term AS index_term")
-    short = attach(
-        _shortened(index.where(f"length(index_term) <= {SHORT_TERM + 2}"), "index_term"),
-        _shortened(queries.where(f"length(query_term) <= {SHORT_TERM}"), "query_term"),
-        "key",
+    """All (query_term, index_term, edits) within the query term's allowance, given two columns of ``term``."""
+    queries = materialize(query_terms.selectExpr("term AS query_term"))
+    # Each term yields dozens of keys, so even a small vocabulary is spread over all tasks.
+    index = materialize(index_terms.selectExpr("term AS index_term").repartition(task_count(index_terms)))
+    query_keys = _shortened(queries.where(f"length(query_term) <= {SHORT_TERM}"), "query_term").union(
+        _thirds(queries.selectExpr("*", "length(query_term) AS size", "0 AS shift"), "query_term")
     )
-    long_queries = queries.where(f"length(query_term) > {SHORT_TERM}").selectExpr("*", "length(query_term) AS size", "0 AS shift")
-    long_index = (
-        index.selectExpr("*", "explode(sequence(length(index_term) - 2, length(index_term) + 2)) AS size")
-        .where(f"size > {SHORT_TERM}")
-        .selectExpr("*", "explode(sequence(-2, 2)) AS shift")
+    sizes = index.selectExpr("*", "explode(sequence(length(index_term) - 2, length(index_term) + 2)) AS size")
+    index_keys = _shortened(index.where(f"length(index_term) <= {SHORT_TERM + 2}"), "index_term").union(
+        _thirds(sizes.selectExpr("*", "explode(sequence(-2, 2)) AS shift"), "index_term")
     )
-    long = attach(_thirds(long_index, "index_term"), _thirds(long_queries, "query_term"), "key")
-    candidates = short.unionByName(long).select("query_term", "index_term").distinct()
+    candidates = index_keys.join(measure(query_keys).join_side, "key").select("query_term", "index_term").distinct()
     return with_edits(candidates, "query_term", "index_term").where(f"edits <= {allowance('query_term')}")
 
 
 def with_edits(pairs: DataFrame, left: str, right: str) -> DataFrame:
     """Add the ``edits`` between two columns if there are at most two, else null.
 
-    Once the common start and end are set aside, two edits can only be one at either end of what
-    remains, around an equal middle.
+    Once the common start and end are set aside, two edits can only lie at the two ends of what
+    remains. So a swap there is taken off, and Spark's ``levenshtein`` measures the rest.
     """
 
-    def common(a: str, b: str, sign: str) -> str:
+    def shared(a: str, b: str, sign: str) -> str:
         shorter = f"least(length({a}), length({b}))"
         differing = f"at -> at > {shorter} OR substr({a}, {sign}at, 1) != substr({b}, {sign}at, 1)"
         return f"explode(array(filter(sequence(1, {shorter} + 1), {differing})[0] - 1)) AS shared"
 
-    def at_both_ends(head: tuple[int, int], tail: tuple[int, int]) -> str:
-        middles = [f"substr({word}, {h + 1}, length({word}) - {h + t})" for word, h, t in zip("ab", head, tail, strict=True)]
-        conditions = [f"length(a) >= {head[0] + tail[0]}", f"length(b) >= {head[1] + tail[1]}", " = ".join(middles)]
-        conditions += [f"{end}(a, 2) = reverse({end}(b, 2))" for end, edit in (("left", head), ("right", tail)) if edit == (2, 2)]
-        return " AND ".join(conditions)
+    def with_swaps(head: int, tail: int) -> str:
+        swaps = head + tail
+        middles = ", ".join(f"substr({word}, {2 * head + 1}, length({word}) - {2 * swaps})" for word in "ab")
+        return f"""
+            if(least(length(a), length(b)) >= {2 * swaps}
+               AND left(a, {2 * head}) = reverse(left(b, {2 * head}))
+               AND right(a, {2 * tail}) = reverse(right(b, {2 * tail})),
+               {swaps} + nullif(levenshtein({middles}, {2 - swaps}), -1), NULL)"""
 
-    edits = f"""
-        CASE WHEN a = b THEN 0
-             WHEN greatest(length(a), length(b)) = 1 OR (length(a) = 2 AND a = reverse(b)) THEN 1
-             WHEN {" OR ".join(at_both_ends(*ends) for ends in product(EDIT_WIDTHS, repeat=2))} THEN 2 END"""
+    ways = ", ".join(with_swaps(head, tail) for head, tail in product((0, 1), repeat=2))
     return (
-        pairs.selectExpr("*", common(left, right, ""))
+        pairs.selectExpr("*", shared(left, right, ""))
         .selectExpr(*pairs.columns, f"substr({left}, shared + 1) AS a", f"substr({right}, shared + 1) AS b")
-        .selectExpr("*", common("a", "b", "-"))
+        .selectExpr("*", shared("a", "b", "-"))
         .selectExpr(*pairs.columns, "left(a, length(a) - shared) AS a", "left(b, length(b) - shared) AS b")
-        .select(*pairs.columns, F.expr(edits).alias("edits"))
+        .select(*pairs.columns, once(F.expr(f"least({ways})")).alias("edits"))
     )
 
 
@@ -93,7 +90,8 @@ def _thirds(terms: DataFrame, term: str) -> DataFrame:
     them whole, at most two places from where it was.
     """
     return (
-        terms.selectExpr("*", "int((size - 2) DIV 3) AS width", "explode(sequence(0, 2)) AS third")
+        terms.where(f"size > {SHORT_TERM}")
+        .selectExpr("*", "int((size - 2) DIV 3) AS width", "explode(sequence(0, 2)) AS third")
         .selectExpr("*", "third * (width + 1) + 1 + shift AS start")
         .where("start >= 1")
         .selectExpr(term, f"xxhash64(size, third, substr({term}, start, width)) AS key")

@@ -48,7 +48,7 @@ def load_community_csv(spark: SparkSession, source_dir: str, target_dir: str | N
     checked = {name: _read_checked(spark, os.path.join(source_dir, name), target) for name, target in TARGETS.items()}
     rejected = union_all(rows.selectExpr("*", f"'{name}' AS target") for name, rows in checked.items())
     store.commit(
-        *[replace(name, rows.where("rejection IS NULL").select(*TARGETS[name].columns)) for name, rows in checked.items()],
+        *[replace(name, checked[name].where("rejection IS NULL").drop("rejection", RAW_RECORD)) for name in TARGETS],
         replace("rejected_rows", rejected.where("rejection IS NOT NULL")),
     )
     loaded = union_all(store.read(name).withColumn("target", F.lit(name)) for name in TARGETS)

@@ -77,6 +77,18 @@ def catalog_listing(spark: SparkSession, source_dir: str, page_size: int = catal
     return catalogue.listing(*_catalogue(spark, source_dir), page_size)
 
 
+def catalog_page(
+    spark: SparkSession,
+    source_dir: str,
+    sort: str = "-rating",
+    page_no: int = 1,
+    page_size: int = catalogue.PAGE_SIZE,
+    genre_id: str | None = None,
+) -> DataFrame:
+    """Show one page of the catalogue or of a genre, sorted by any film column, with the totals."""
+    return catalogue.film_page(*_catalogue(spark, source_dir), sort, page_no, page_size, genre_id)
+
+
 def catalog_admin_search(
     spark: SparkSession,
     source_dir: str,

@@ -13,7 +13,7 @@ from reelwright.operators import community, reviews
 from reelwright.operators.community import USER_FILM
 from reelwright.operators.ordering import number_in_groups
 from reelwright.operators.reviews import USER_REVIEW
-from reelwright.operators.skew import attach
+from reelwright.operators.skew import Measured, measure
 from reelwright.session import materialize
 from reelwright.sources.keyed_table import KeyedTable
 from reelwright.sources.store import Store, append
@@ -37,7 +37,7 @@ class CallTable:
     keys: list[str]
     kinds: tuple[str, ...]
     derive: Callable[[DataFrame], DataFrame]
-    narrow: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
+    narrow: Callable[[DataFrame, DataFrame], tuple[Measured, DataFrame]]
 
     def stored(self, store: Store) -> KeyedTable:
         return KeyedTable(store, self.name, self.keys)
@@ -51,9 +51,13 @@ class CallTable:
         table, journal = self.stored(store), f"{self.name}_calls"
         new_calls = load.where(F.col("kind").isin(*self.kinds))
         if table.exists():
-            new_calls = materialize(new_calls.distinct().join(store.read(journal), "call_id", "left_anti"))
+            new_calls = materialize(new_calls.distinct())
+            call_ids = measure(new_calls.select("call_id")).join_side
+            known = store.read(journal).join(call_ids, "call_id", "left_semi")
             scope, deciding = self.narrow(store.read(journal).unionByName(new_calls), new_calls)
-            change = table.upsert(materialize(self.derive(deciding).join(scope, self.keys, "left_semi")), scope)
+            rows = self.derive(materialize(deciding)).join(scope.join_side, self.keys, "left_semi")
+            change = table.upsert(rows, scope.rows)
+            new_calls = new_calls.join(known, "call_id", "left_anti")
         else:
             change = table.create(self.derive(new_calls))
             new_calls = new_calls.distinct()
@@ -62,33 +66,39 @@ class CallTable:
         table.compact()
 
 
-def _same_user_and_film(calls: DataFrame, new_calls: DataFrame) -> tuple[DataFrame, DataFrame]:
-    scope = new_calls.select(*USER_FILM).dropna().distinct()
-    return scope, attach(calls, scope, USER_FILM, "left_semi")
+def _same_user_and_film(calls: DataFrame, new_calls: DataFrame) -> tuple[Measured, DataFrame]:
+    scope = measure(new_calls.select(*USER_FILM).dropna().distinct())
+    return scope, calls.join(scope.join_side, USER_FILM, "left_semi")
 
 
-def _rival_reviews(calls: DataFrame, new_calls: DataFrame) -> tuple[DataFrame, DataFrame]:
-    affected = materialize(reviews.affected_attempts(calls, new_calls))
-    return affected.select(*USER_FILM).distinct(), _about(calls, affected)
+def _rival_reviews(calls: DataFrame, named: DataFrame) -> tuple[Measured, DataFrame]:
+    """The authors and films of the named reviews, and the calls on all reviews of those authors on those films."""
+    attempts = calls.where("kind = 'review'")
+    scope = measure(_about(attempts, named).select(*USER_FILM).dropna().distinct())
+    return scope, _about(calls, attempts.join(scope.join_side, USER_FILM, "left_semi"))
 
 
-def _shaken_votes(calls: DataFrame, new_calls: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _shaken_votes(calls: DataFrame, new_calls: DataFrame) -> tuple[Measured, DataFrame]:
     """New votes, and all votes on a review whose fate may have changed."""
     is_vote = F.col("kind").isin("vote", "unvote")
-    shaken = _about(calls.where(is_vote), reviews.affected_attempts(calls, new_calls.where(~is_vote)))
-    scope = materialize(shaken.unionByName(new_calls.where(is_vote)).select(*USER_REVIEW).dropna().distinct())
-    review_calls = _about(calls.where(~is_vote), reviews.affected_attempts(calls, scope))
-    return scope, materialize(review_calls.unionByName(calls.where(is_vote).join(scope, USER_REVIEW, "left_semi")))
+    _, shaken = _rival_reviews(calls, new_calls.where(~is_vote))
+    scope = measure(shaken.unionByName(new_calls).where(is_vote).select(*USER_REVIEW).dropna().distinct())
+    _, review_calls = _rival_reviews(calls.where(~is_vote), scope.rows)
+    return scope, review_calls.unionByName(calls.where(is_vote).join(scope.join_side, USER_REVIEW, "left_semi"))
 
 
 def _about(calls: DataFrame, named: DataFrame) -> DataFrame:
-    return attach(calls, named.select("review_id").distinct(), "review_id", "left_semi")
+    return calls.join(measure(named.select("review_id").distinct()).join_side, "review_id", "left_semi")
 
 
 RATINGS = CallTable("ratings", USER_FILM, ("rate", "unrate"), community.ratings, _same_user_and_film)
 BOOKMARKS = CallTable("bookmarks", USER_FILM, ("bookmark", "unbookmark"), community.bookmarks, _same_user_and_film)
 REVIEWS = CallTable(
-    "reviews", USER_FILM, REVIEW_KINDS, lambda calls: reviews.reviews(calls, reviews.live_reviews(calls)), _rival_reviews
+    "reviews",
+    USER_FILM,
+    REVIEW_KINDS,
+    lambda calls: reviews.reviews(calls, reviews.live_reviews(calls)),
+    _rival_reviews,
 )
 VOTES = CallTable(
     "review_votes",
@@ -142,13 +152,13 @@ def review_votes_merge(
 
 def film_rating_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compute the number of ratings, the mean score, the likes and the dislikes of every film."""
-    current = community.ratings(_calls(spark, source_dir))
+    current = community.last_scores(_calls(spark, source_dir))
     return community.rating_statistics(current, read_table(spark, source_dir, "films"))
 
 
 def user_ratings_in_range(spark: SparkSession, source_dir: str, low: int = 8, high: int = 10) -> DataFrame:
     """List for every user the films that they currently rate within a range of scores."""
-    return community.ratings_in_range(community.ratings(_calls(spark, source_dir)), low, high)
+    return community.ratings_in_range(community.last_scores(_calls(spark, source_dir)), low, high)
 
 
 def review_pages(
@@ -174,7 +184,9 @@ def _calls(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "community_calls")
 
 
-def _merged(table: CallTable, spark: SparkSession, source_dir: str, target_dir: str | None, as_of: datetime) -> DataFrame:
+def _merged(
+    table: CallTable, spark: SparkSession, source_dir: str, target_dir: str | None, as_of: datetime
+) -> DataFrame:
     store, calls = Store(spark, target_dir), _calls(spark, source_dir)
     is_recent = F.col("called_at") > as_of - INCREMENT
     for load in (calls.where(~is_recent), calls.where(is_recent)):

@@ -9,10 +9,16 @@ from reelwright.operators import demo_data
 from reelwright.operators.keyed import union_all
 from reelwright.sources.tables import read_tables
 
-SCENARIOS = {"winback": demo_data.winback_views, "segment_trend": demo_data.trend_views, "weekend": demo_data.weekend_views}
+SCENARIOS = {
+    "winback": demo_data.winback_views,
+    "segment_trend": demo_data.trend_views,
+    "weekend": demo_data.weekend_views,
+}
 
 
-def demo_scenario_views(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, seed: int = 0) -> DataFrame:
+def demo_scenario_views(
+    spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, seed: int = 0
+) -> DataFrame:
     """Invent for every demo account the views that set off the win-back, trend and weekend rules."""
     accounts, films = read_tables(spark, source_dir, "accounts", "films")
     return union_all(

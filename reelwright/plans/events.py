@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from reelwright.clock import DEFAULT_AS_OF
 from reelwright.operators import attribution, dimensions, events, logs, marts
 from reelwright.operators.events import EVENT_COLUMNS, EVENT_KEY
-from reelwright.operators.keyed import matching
-from reelwright.session import materialize, scratch_folder
-from reelwright.sources.event_tables import event_table, merge_events, quarantine, with_event_date
+from reelwright.operators.skew import measure
+from reelwright.session import materialize, scratch_folder, side_by_side
+from reelwright.sources.event_tables import event_table, merge_events, quarantine, sort_out, topic_event_table
 from reelwright.sources.store import Store, replace
 from reelwright.sources.tables import read_table, read_tables
 from reelwright.sources.topics import read_topic_files, write_topic_files
@@ -19,12 +19,9 @@ from reelwright.sources.topics import read_topic_files, write_topic_files
 def event_topic_load(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Load the four event topics into one wide table in which the last arrival of each key wins."""
     store = Store(spark, target_dir)
-    parsed = events.parse_records(read_table(spark, source_dir, "topic_records"))
-    table = event_table(store, by_arrival=True)
-    store.commit(
-        table.upsert(with_event_date(events.latest_events(parsed))),
-        quarantine(store).upsert(events.rejected_records(parsed)),
-    )
+    arrived, rejected = sort_out(read_table(spark, source_dir, "topic_records"))
+    table = topic_event_table(store)
+    store.commit(table.upsert(arrived), quarantine(store).upsert(rejected))
     table.compact()
     return table.read().select(*EVENT_COLUMNS)
 
@@ -35,18 +32,17 @@ def event_table_upsert(
     """Merge waiting topic records into the event table, and say of each event what became of it."""
     store = Store(spark, target_dir)
     before, arrived = _merge_topic_records(store, source_dir, as_of)
-    known = matching(before, arrived, EVENT_KEY).selectExpr(*EVENT_KEY, "true AS was_known")
-    outcomes = arrived.join(known, EVENT_KEY, "left").selectExpr(
-        *EVENT_KEY, "if(was_known, 'replaced', 'inserted') AS outcome"
-    )
-    after = event_table(store).read().join(outcomes, EVENT_KEY, "left")
+    keys = measure(arrived.select(*EVENT_KEY))
+    known = before.join(keys.join_side, EVENT_KEY, "left_semi").selectExpr(*EVENT_KEY, "'replaced' AS outcome")
+    outcomes = measure(keys.rows.join(known, EVENT_KEY, "left").fillna({"outcome": "inserted"}))
+    after = event_table(store).read().join(outcomes.join_side, EVENT_KEY, "left")
     return after.selectExpr(*EVENT_COLUMNS, "ingestion_time", "coalesce(outcome, 'kept') AS outcome")
 
 
 def event_validation(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Sort raw records by the intake rules into valid and quarantined ones; return the latter's reasons."""
     store = Store(spark, target_dir)
-    checked = events.check_records(read_table(spark, source_dir, "topic_records"))
+    checked = materialize(events.check_records(read_table(spark, source_dir, "topic_records")))
     store.commit(
         replace("valid_records", events.valid_records(checked)),
         replace("invalid_records", events.invalid_records(checked)),
@@ -65,15 +61,13 @@ def event_topic_publish(spark: SparkSession, source_dir: str, target_dir: str |
     """Write the stored events as keyed JSON records, in order per user, into a folder that is not there yet."""
     target_dir = target_dir or scratch_folder(spark, "topics")
     sequenced = events.sequence_events(read_table(spark, source_dir, "user_events"))
-    order = ["topic", "user_id", "sequence_no"]
-    # Ranges keep a user's records together, and continue a very long sequence in the next file.
-    ordered = sequenced.repartitionByRange(*order).sortWithinPartitions(*order)
-    records = ordered.select(
+    # Numbering leaves a user's records in one partition, or a very long sequence in consecutive ones.
+    records = sequenced.sortWithinPartitions("topic", "user_id", "sequence_no").select(
         "topic",
         "request_id",
         F.col("user_id").alias("record_key"),
         "sequence_no",
-        events.event_json(ordered).alias("record_value"),
+        events.event_json(sequenced).alias("record_value"),
     )
     write_topic_files(records, target_dir)
     return read_topic_files(spark, target_dir)
@@ -121,9 +115,9 @@ def _merge_topic_records(store: Store, source_dir: str, as_of: datetime) -> tupl
     """Merge into the event table, which starts as the source's. Return it as it was, and the new events."""
     user_events, records = read_tables(store.spark, source_dir, "user_events", "topic_records")
     table = event_table(store)
-    store.create_missing(table.create(with_event_date(user_events)))
+    _, (arrived, rejected) = side_by_side(
+        store.spark, lambda: store.create_missing(table.create(user_events)), lambda: sort_out(records)
+    )
     before = table.read()
-    parsed = events.parse_records(records)
-    arrived = materialize(events.latest_events(parsed).select(*EVENT_COLUMNS))
-    merge_events(store, arrived, as_of, quarantine(store).upsert(events.rejected_records(parsed)))
+    merge_events(store, arrived.select(*EVENT_COLUMNS), as_of, quarantine(store).upsert(rejected))
     return before, arrived

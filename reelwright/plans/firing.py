@@ -70,7 +70,7 @@ def fire(
     and final counts of all the runs are committed in one step.
     """
     turns = dict(enumerate(ledger.begin(runs, as_of)))
-    if runs and not turns:
+    if not turns:
         return
     started = time.monotonic()
     selected = select(list(dict.fromkeys(run.rule for run in turns.values())))
@@ -81,8 +81,12 @@ def fire(
     stacked = stack_audiences(ledger.store.spark, audiences, "turn", "INT").drop("source_rows")
     screened = dispatch.screen(stacked, rules, ledger.history(), as_of, daily_cap)
     sizes = dispatch.audience_sizes(screened)
-    allotted = materialize(dispatch.allot(screened.where(F.col("turn").isin(list(live))), live, sizes, daily_cap))
-    reached = dict(allotted.groupBy("turn").count().collect())
+    reached, sent = {}, []
+    if any(sizes[turn].unblocked for turn in live.keys() & sizes.keys()):
+        allotted = materialize(dispatch.allot(screened, live, sizes, daily_cap))
+        reached = dict(allotted.groupBy("turn").count().collect())
+        sending = {turn: run for turn, run in turns.items() if turn in reached and run.rule.has_template}
+        sent = ledger.send(allotted, sending, as_of)
 
     duration_ms = int(1000 * (time.monotonic() - started))
     records = [
@@ -90,7 +94,7 @@ def fire(
         | _outcome(run, audiences[turn], sizes.get(turn, AudienceSize()), reached.get(turn, 0))
         for turn, run in turns.items()
     ]
-    ledger.close(records, *ledger.send(allotted.where("has_template"), turns, as_of))
+    ledger.close(records, *sent)
 
 
 def _outcome(run: Run, audience: DataFrame | RuleError, size: AudienceSize, reached: int) -> dict:

@@ -24,7 +24,8 @@ def taste_segments(
         for segment_no, centre in enumerate(centres)
         for genre_id, share in zip(genre_ids, centre, strict=True)
     ]
-    Store(spark, target_dir).save("taste_centres", literal_rows(spark, shares, "segment_no INT, genre_id STRING, share DOUBLE"))
+    centre_rows = literal_rows(spark, shares, "segment_no INT, genre_id STRING, share DOUBLE")
+    Store(spark, target_dir).save("taste_centres", centre_rows)
     return segments.select("user_id", "genre_views", "segment_no", "distance")
 
 
@@ -37,7 +38,7 @@ def rating_prediction(
 ) -> DataFrame:
     """Learn from the older ratings, and predict those of the last days."""
     calls, films = read_tables(spark, source_dir, "community_calls", "films")
-    ratings = materialize(community.ratings(calls))
+    ratings = materialize(community.last_scores(calls))
     is_held_out = F.col("updated_at") > as_of - timedelta(days=held_out_days)
     model = rating_model.train(ratings.where(~is_held_out), films)
     predictions = materialize(model.predict(ratings.where(is_held_out), films))

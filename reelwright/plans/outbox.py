@@ -40,6 +40,16 @@ def outbox_send_decision(spark: SparkSession, source_dir: str, target_dir: str |
     return decided.select("message_id", "decision", "status", "attempts")
 
 
+def outbox_delivery_confirm(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Mark every message that is being sent as sent, once the relay has accepted them."""
+    table = _open(spark, source_dir, target_dir)
+    sent = outbox.mark_sent(table.read().where("status = 'sending'"), as_of)
+    _commit(table, sent, outbox.log_entries(sent, "sender", F.lit("sent"), F.lit(None), as_of))
+    return sent.select("message_id", "status", "attempts", "sent_at", "next_attempt_at", "last_error")
+
+
 def outbox_failure_retry(
     spark: SparkSession,
     source_dir: str,
@@ -51,7 +61,8 @@ def outbox_failure_retry(
     """Fail every message that is being sent: schedule its retry, or declare it dead."""
     table = _open(spark, source_dir, target_dir)
     failed = outbox.fail(table.read().where("status = 'sending'"), F.lit(error), as_of, max_attempts)
-    _commit(table, failed, outbox.log_entries(failed, "sender", F.expr("'failed:' || status"), F.col("last_error"), as_of))
+    entries = outbox.log_entries(failed, "sender", F.expr("'failed:' || status"), F.col("last_error"), as_of)
+    _commit(table, failed, entries)
     return failed.select("message_id", "status", "attempts", "next_attempt_at", "last_error")
 
 

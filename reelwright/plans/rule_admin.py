@@ -10,7 +10,7 @@ from reelwright.operators import rule_admin
 from reelwright.operators.keyed import union_all
 from reelwright.session import literal_rows, materialize
 from reelwright.sources.run_ledger import HISTORY, RunLedger, history_by_week
-from reelwright.sources.store import Store, drop_partitions, replace
+from reelwright.sources.store import Store, replace, replace_partitions
 from reelwright.sources.tables import read_table, read_tables
 
 RULES = "alert_rules"
@@ -94,7 +94,7 @@ def dispatch_retention(
     last_expired = today(as_of) - timedelta(days=retention_days) - WEEK
     expired = [week for week in store.partitions(HISTORY) if date.fromisoformat(week) <= last_expired]
     if expired:
-        store.commit(drop_partitions(HISTORY, expired))
+        store.commit(replace_partitions(HISTORY, expired, None))
         store.sweep()
     this_week = today(as_of) - timedelta(days=today(as_of).weekday())
     upcoming = literal_rows(spark, [{"week_start": this_week}, {"week_start": this_week + WEEK}], "week_start DATE")

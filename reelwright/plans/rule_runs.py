@@ -1,6 +1,6 @@
 """Jobs that run audience rules."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +14,10 @@ from reelwright.operators.keyed import join_with_nulls
 from reelwright.operators.rule_admin import interrupted_runs
 from reelwright.operators.rule_sql import RuleError
 from reelwright.plans.firing import fire, sql_audiences, stack_audiences
-from reelwright.session import collect_small, literal_rows
+from reelwright.session import collect_small, literal_rows, side_by_side
 from reelwright.sources.outbox_tables import add_messages, outbox_table
 from reelwright.sources.run_ledger import RUN_KEY, Run, RunLedger
-from reelwright.sources.store import Store, replace
+from reelwright.sources.store import Store
 from reelwright.sources.tables import read_table, read_tables
 
 WINBACK_RULE = "lapsed_viewers"
@@ -35,8 +35,9 @@ def rule_audiences(
     rules = collect_rules(read_table(spark, source_dir, "alert_rules"))
     selected = sql_audiences(spark, source_dir, warehouse_dir, as_of, rules)
     by_code = {rule.rule_code: audience for rule, audience in selected.items()}
-    failures = [{"rule_code": code, "error": str(found)} for code, found in by_code.items() if isinstance(found, RuleError)]
-    Store(spark, target_dir).commit(replace("rule_failures", literal_rows(spark, failures, "rule_code STRING, error STRING")))
+    errors = {code: str(found) for code, found in by_code.items() if isinstance(found, RuleError)}
+    failures = [{"rule_code": code, "error": error} for code, error in errors.items()]
+    Store(spark, target_dir).save("rule_failures", literal_rows(spark, failures, "rule_code STRING, error STRING"))
     return stack_audiences(spark, by_code, "rule_code", "STRING")
 
 
@@ -60,7 +61,7 @@ def rules_dry_run(
 ) -> DataFrame:
     """Try every rule, or one, without sending, and report its audience before and after the caps."""
     rules, ledger = _open(spark, source_dir, target_dir)
-    run_id = run_id or f"dry-{as_of.isoformat()}"
+    run_id = run_id or _run_id("dry", as_of)
     runs = [Run(rule, run_id, is_dry_run=True) for rule in rules if rule_code in (None, rule.rule_code)]
     fire(ledger, runs, partial(sql_audiences, spark, source_dir, warehouse_dir, as_of), as_of, daily_cap)
     return ledger.records(runs).select(
@@ -79,13 +80,26 @@ def rules_live_tick(
     run_id: str | None = None,
 ) -> DataFrame:
     """Fire all enabled rules in the order of their codes, or one rule by hand; return the dispatches."""
-    rules, ledger = _open(spark, source_dir, target_dir)
-    chosen = [rule for rule in rules if (rule.is_enabled if rule_code is None else rule.rule_code == rule_code)]
-    runs = [Run(rule, run_id or f"tick-{as_of.isoformat()}") for rule in chosen]
-    fire(ledger, runs, partial(sql_audiences, spark, source_dir, warehouse_dir, as_of), as_of, daily_cap)
+    ledger, runs = _fire_tick(spark, source_dir, target_dir, warehouse_dir, as_of, daily_cap, rule_code, run_id)
     return ledger.dispatches(runs).select("rule_code", "user_id", "channel", "sent_at", "sends_today")
 
 
+def rule_letters(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    warehouse_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    daily_cap: int = DAILY_CAP,
+    rule_code: str | None = None,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Fire the rules as a live tick does, and put a personal letter per dispatch in the outbox."""
+    ledger, runs = _fire_tick(spark, source_dir, target_dir, warehouse_dir, as_of, daily_cap, rule_code, run_id)
+    letters = write_letters(ledger, runs, read_table(spark, source_dir, "accounts"), as_of)
+    return letters.select("rule_code", "user_id", "channel", "recipient_address", "subject", "body")
+
+
 def rule_run_recovery(
     spark: SparkSession,
     source_dir: str,
@@ -104,8 +118,7 @@ def rule_run_recovery(
         Run(by_id[row.rule_id], row.run_id, entry_no=row.entry_no)
         for row in collect_small(in_order, MAX_RULES, "interrupted runs")
     ]
-    if runs:
-        fire(ledger, runs, partial(sql_audiences, spark, source_dir, warehouse_dir, as_of), as_of, daily_cap)
+    fire(ledger, runs, partial(sql_audiences, spark, source_dir, warehouse_dir, as_of), as_of, daily_cap)
     numbers = literal_rows(
         spark,
         (run.record(run_no=run_no) for run_no, run in enumerate(runs, 1)),
@@ -166,7 +179,30 @@ def write_letters(ledger: RunLedger, runs: list[Run], accounts: DataFrame, as_of
 
 def _open(spark: SparkSession, source_dir: str, target_dir: str | None) -> tuple[list[dispatch.Rule], RunLedger]:
     rules, history = read_tables(spark, source_dir, "alert_rules", "dispatch_history")
-    return collect_rules(rules), RunLedger(Store(spark, target_dir), rules, history)
+    store = Store(spark, target_dir)
+    return tuple(side_by_side(spark, lambda: collect_rules(rules), lambda: RunLedger(store, rules, history)))
+
+
+def _fire_tick(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None,
+    warehouse_dir: str | None,
+    as_of: datetime,
+    daily_cap: int,
+    rule_code: str | None,
+    run_id: str | None,
+) -> tuple[RunLedger, list[Run]]:
+    rules, ledger = _open(spark, source_dir, target_dir)
+    chosen = [rule for rule in rules if (rule.is_enabled if rule_code is None else rule.rule_code == rule_code)]
+    runs = [Run(rule, run_id or _run_id("tick", as_of)) for rule in chosen]
+    fire(ledger, runs, partial(sql_audiences, spark, source_dir, warehouse_dir, as_of), as_of, daily_cap)
+    return ledger, runs
+
+
+def _run_id(kind: str, as_of: datetime) -> str:
+    """A run id that repeats with the time, and is safe inside a message's link."""
+    return f"{kind}-{as_of.astimezone(UTC):%Y%m%dT%H%M%SZ}"
 
 
 def _fire_winback(

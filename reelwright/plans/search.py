@@ -11,13 +11,17 @@ def save_index(store: Store, index: search.SearchIndex) -> None:
     """Store an index sorted by term, so that a lookup reads only the row groups of its terms."""
     by_term = index.postings.repartitionByRange("term", "film_id").sortWithinPartitions("term")
     store.commit(
-        replace("search_postings", by_term), replace("search_fields", index.fields), marks={"stemmed": index.stemmed}
+        replace("search_postings", by_term),
+        replace("search_vocabulary", index.vocabulary),
+        replace("search_fields", index.fields),
+        marks={"search_stemmed": index.stemmed},
     )
 
 
 def load_index(store: Store) -> search.SearchIndex:
     """A stored index, ready for ``operators.search.search``."""
-    return search.SearchIndex(store.read("search_postings"), store.read("search_fields"), store.mark("stemmed"))
+    tables = [store.read(f"search_{part}") for part in ("postings", "vocabulary", "fields")]
+    return search.SearchIndex(*tables, stemmed=store.mark("search_stemmed"))
 
 
 def search_index_build(

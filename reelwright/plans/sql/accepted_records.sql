@@ -7,7 +7,8 @@ FROM (
            try_cast(body ->> '$.server_timestamp' AS TIMESTAMPTZ) AS server_time
     FROM (
         SELECT DISTINCT topic, partition_no, offset_no, appended_at,
-               CASE WHEN json_valid(record_value) AND regexp_matches(record_value, '^\s*\{') THEN record_value END AS body
+               CASE WHEN json_valid(record_value) AND regexp_matches(record_value, '^\s*\{')
+                   THEN record_value END AS body
         FROM topic_records
         WHERE topic IN ('views', 'clicks', 'custom_events', 'recommendations')
     )

@@ -1,4 +1,5 @@
-SELECT table_name, count(*) AS rows_before, count(*) FILTER (is_demo) AS rows_removed, rows_before - rows_removed AS rows_after
+SELECT table_name, count(*) AS rows_before, count(*) FILTER (is_demo) AS rows_removed,
+       rows_before - rows_removed AS rows_after
 FROM (
     SELECT 'accounts' AS table_name, user_id FROM accounts
     UNION ALL SELECT 'user_events', user_id FROM user_events

@@ -15,4 +15,5 @@ SELECT request_id,
        CASE WHEN topic = 'custom_events' THEN body ->> '$.payload' END AS payload
 FROM accepted_records
 WHERE accepted
-QUALIFY row_number() OVER (PARTITION BY request_id, topic ORDER BY appended_at DESC, partition_no DESC, offset_no DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY request_id, topic ORDER BY appended_at DESC, partition_no DESC,
+offset_no DESC) = 1

@@ -13,11 +13,13 @@ SELECT * FROM (
         CASE WHEN topic = 'views'
               AND regexp_full_match(body ->> '$.progress_seconds', '-?[0-9]+') IS NOT TRUE THEN 'bad_progress' END,
         CASE WHEN (CASE topic
-                   WHEN 'clicks' THEN json_type(body, '$.element_id') = 'VARCHAR' AND json_type(body, '$.page') = 'VARCHAR'
+                   WHEN 'clicks'
+                       THEN json_type(body, '$.element_id') = 'VARCHAR' AND json_type(body, '$.page') = 'VARCHAR'
                    WHEN 'custom_events' THEN json_type(body, '$.event_type') = 'VARCHAR'
                    WHEN 'recommendations' THEN json_type(body, '$.rule_code') = 'VARCHAR'
                    ELSE true END) IS NOT TRUE THEN 'bad_text' END,
-        CASE WHEN server_time IS NULL OR client_time IS NULL AND (body ->> '$.timestamp') IS NOT NULL THEN 'bad_time' END
+        CASE WHEN server_time IS NULL OR client_time IS NULL AND (body ->> '$.timestamp') IS NOT NULL
+            THEN 'bad_time' END
     ], lambda reason: reason IS NOT NULL) END AS reasons
     FROM (SELECT *, '(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}' AS uuid FROM accepted_records)
 )

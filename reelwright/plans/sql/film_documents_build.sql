@@ -7,6 +7,7 @@ FROM (
            coalesce(list(link ORDER BY link.name, link.id) FILTER (link_role = 'actor'), []) AS actors,
            coalesce(list(link ORDER BY link.name, link.id) FILTER (link_role = 'writer'), []) AS writers
     FROM films
-    LEFT JOIN (SELECT film_id, link_role, {'id': target_id, 'name': target_name} AS link FROM film_links) USING (film_id)
+    LEFT JOIN (SELECT film_id, link_role, {'id': target_id, 'name': target_name} AS link FROM film_links)
+        USING (film_id)
     GROUP BY ALL
 )

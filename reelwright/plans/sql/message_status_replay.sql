@@ -1,6 +1,7 @@
 SELECT message_id,
        CASE last(operation ORDER BY created_at, log_id)
-           WHEN 'claim' THEN 'queued' WHEN 'sent' THEN 'sent' WHEN 'failed:dead' THEN 'dead' ELSE 'pending' END AS state,
+           WHEN 'claim' THEN 'queued' WHEN 'sent' THEN 'sent' WHEN 'failed:dead' THEN 'dead'
+               ELSE 'pending' END AS state,
        max(created_at) AS state_since,
        count(*) FILTER (operation = 'claim') AS claims,
        count(*) FILTER (operation LIKE 'failed:%') AS failures,

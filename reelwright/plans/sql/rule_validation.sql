@@ -1,6 +1,7 @@
 SELECT rule_code, list_filter([
     CASE WHEN (json_type(cap) = 'OBJECT' AND (json_keys(cap) = [] OR json_keys(cap) = ['per_rule_per_user_days']
-               AND regexp_full_match(cap -> '$.per_rule_per_user_days', '[1-9][0-9]*(\.0+)?'))) IS NOT TRUE THEN 'cap' END,
+               AND regexp_full_match(cap -> '$.per_rule_per_user_days', '[1-9][0-9]*(\.0+)?'))) IS NOT TRUE
+                   THEN 'cap' END,
     CASE WHEN channel NOT IN ('email', 'ws') THEN 'channel' END,
     CASE WHEN NOT regexp_full_match(cron_expression, '\S+(\s+\S+){4}') THEN 'cron' END,
     CASE WHEN max_users < 1 THEN 'max_users' END,

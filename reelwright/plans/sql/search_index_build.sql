@@ -5,7 +5,8 @@ SELECT field_name, term, film_id, count(*) AS term_freq,
 FROM (
     SELECT field_name, film_id, lower(unnest(regexp_extract_all(text, '[\p{L}\p{Nd}]+'))) AS term
     FROM (
-        SELECT film_id, unnest(['title', 'description', 'actors_names', 'writers_names', 'directors_names']) AS field_name,
+        SELECT film_id, unnest(['title', 'description', 'actors_names', 'writers_names',
+               'directors_names']) AS field_name,
                unnest([title, description, array_to_string(actors_names, ' '), array_to_string(writers_names, ' '),
                        array_to_string(directors_names, ' ')]) AS text
         FROM film_documents_build

@@ -8,7 +8,8 @@ WITH tasks AS (
 SELECT task_id, msg_template.code AS template_code, coalesce(kind IN ('user_ids', 'all_users'), false) AS supported,
        CASE WHEN supported THEN count(user_id) END AS requested_users,
        CASE WHEN supported THEN count(user_id) - count(login) END AS missing_users,
-       CASE WHEN supported THEN count(login) FILTER (channel = 'email' AND coalesce(email, '') = '') END AS without_address,
+       CASE WHEN supported
+           THEN count(login) FILTER (channel = 'email' AND coalesce(email, '') = '') END AS without_address,
        requested_users - missing_users - without_address AS reachable_users
 FROM tasks LEFT JOIN asked USING (task_id) LEFT JOIN accounts USING (user_id)
 GROUP BY task_id, template_code, kind

@@ -1,7 +1,7 @@
 """Jobs that rebuild the dimensions and marts, one by one or all that are out of date."""
 
 import hashlib
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -18,7 +18,7 @@ from reelwright.operators.statistics import row_counts
 from reelwright.session import in_parallel
 from reelwright.sources.jdbc import Database
 from reelwright.sources.store import Store, replace
-from reelwright.sources.tables import read_table, table_fingerprint
+from reelwright.sources.tables import read_table, table_fingerprints
 
 
 @dataclass(frozen=True)
@@ -33,6 +33,13 @@ class Recipe:
         tables = [read(name) for name in self.inputs]
         return self.build(*tables, as_of) if self.needs_time else self.build(*tables)
 
+    def digest(self, input_digests: Mapping[str, str], as_of: datetime) -> str:
+        """A text that changes whenever the result may."""
+        parts = [input_digests[name] for name in self.inputs]
+        if self.needs_time:
+            parts.append(str(as_of.timestamp()))
+        return hashlib.sha256(" ".join(parts).encode()).hexdigest()
+
 
 RECIPES = {
     "dim_films": Recipe(dimensions.film_dimension, ("films", "film_links"), needs_time=True),
@@ -69,14 +76,16 @@ class Warehouse:
         Each table is committed alone, with a digest of its inputs. So a failure leaves the old
         table in place, and the next refresh takes up only what is left.
         """
-        order = TopologicalSorter(_inputs_of(tables))
+        graph = _inputs_of(tables)
+        sources = {name for inputs in graph.values() for name in inputs} - RECIPES.keys()
+        digests = table_fingerprints(self.store.spark, self.source_dir, sources)
+        order = TopologicalSorter({name: set(inputs) - sources for name, inputs in graph.items()})
         order.prepare()
-        digests: dict[str, str] = {}
         rebuilt: set[str] = set()
         while order.is_active():
             ready = order.get_ready()
-            digests |= {name: self._digest(name, digests) for name in ready}
-            stale = [name for name in ready if name in RECIPES and self.store.mark(f"inputs:{name}") != digests[name]]
+            digests |= {name: RECIPES[name].digest(digests, self.as_of) for name in ready}
+            stale = [name for name in ready if self.store.mark(f"inputs:{name}") != digests[name]]
             in_parallel(self.store.spark, lambda name: self._rebuild(name, digests[name]), stale)
             rebuilt.update(stale)
             order.done(*ready)
@@ -90,21 +99,19 @@ class Warehouse:
     def _rebuild(self, name: str, digest: str) -> None:
         self.store.commit(replace(name, RECIPES[name].apply(self.read, self.as_of)), marks={f"inputs:{name}": digest})
 
-    def _digest(self, name: str, known: dict[str, str]) -> str:
-        if name not in RECIPES:
-            return table_fingerprint(self.store.spark, self.source_dir, name)
-        recipe = RECIPES[name]
-        parts = [known[source] for source in recipe.inputs] + [str(self.as_of.timestamp())] * recipe.needs_time
-        return hashlib.sha256(" ".join(parts).encode()).hexdigest()
+
+def rebuild(store: Store, tables: Collection[str], read_source: Callable[[str], DataFrame], as_of: datetime) -> None:
+    """Replace some tables in one commit, straight from the sources and whatever their state."""
+
+    def derive(name: str) -> DataFrame:
+        return RECIPES[name].apply(derive, as_of) if name in RECIPES else read_source(name)
+
+    store.commit(*[replace(name, derive(name)) for name in tables], marks={f"inputs:{name}": None for name in tables})
 
 
 def sync_from_database(store: Store, database: Database, as_of: datetime) -> DataFrame:
-    """Rebuild the dimensions and the dispatch log from the live database in one commit; report their sizes."""
-    read = partial(database.read, store.spark)
-    store.commit(
-        *[replace(name, RECIPES[name].apply(read, as_of)) for name in DATABASE_TABLES],
-        marks={f"inputs:{name}": None for name in DATABASE_TABLES},
-    )
+    """Rebuild the dimensions and the dispatch log from the live database, and report their sizes."""
+    rebuild(store, DATABASE_TABLES, partial(database.read, store.spark), as_of)
     return row_counts({name: store.read(name) for name in DATABASE_TABLES})
 
 
@@ -139,65 +146,65 @@ def dim_films(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Rebuild the film dimension, with genre names and a new-release flag."""
-    return _refreshed("dim_films", spark, source_dir, target_dir, as_of)
+    return _rebuilt("dim_films", spark, source_dir, target_dir, as_of)
 
 
 def dim_users(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Rebuild the user dimension, with each user's segment."""
-    return _refreshed("dim_users", spark, source_dir, target_dir)
+    return _rebuilt("dim_users", spark, source_dir, target_dir)
 
 
 def dim_genres(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Rebuild the genre dimension."""
-    return _refreshed("dim_genres", spark, source_dir, target_dir)
+    return _rebuilt("dim_genres", spark, source_dir, target_dir)
 
 
 def dim_date(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Rebuild the calendar for the years that have events."""
-    return _refreshed("dim_date", spark, source_dir, target_dir)
+    return _rebuilt("dim_date", spark, source_dir, target_dir)
 
 
 def dispatch_log(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Copy the dispatch history into the warehouse, with each rule's code."""
-    return _refreshed("dispatch_log", spark, source_dir, target_dir)
+    return _rebuilt("dispatch_log", spark, source_dir, target_dir)
 
 
 def mart_user_activity(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Refresh each user's viewing activity of the last 30 days."""
-    return _refreshed("mart_user_activity", spark, source_dir, target_dir, as_of)
+    return _rebuilt("mart_user_activity", spark, source_dir, target_dir, as_of)
 
 
 def mart_user_top_genres(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Refresh each user's three most watched genres of the last 30 days."""
-    return _refreshed("mart_user_top_genres", spark, source_dir, target_dir, as_of)
+    return _rebuilt("mart_user_top_genres", spark, source_dir, target_dir, as_of)
 
 
 def mart_segment_film_activity(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Refresh the views and viewers of the last 24 hours per segment and film."""
-    return _refreshed("mart_segment_film_activity", spark, source_dir, target_dir, as_of)
+    return _rebuilt("mart_segment_film_activity", spark, source_dir, target_dir, as_of)
 
 
 def mart_film_watch_hourly(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Refresh the views and viewers per film and hour."""
-    return _refreshed("mart_film_watch_hourly", spark, source_dir, target_dir)
+    return _rebuilt("mart_film_watch_hourly", spark, source_dir, target_dir)
 
 
 def mart_weekend_film_activity(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Refresh the views and viewers per film on the weekend days of the last 60 days."""
-    return _refreshed("mart_weekend_film_activity", spark, source_dir, target_dir, as_of)
+    return _rebuilt("mart_weekend_film_activity", spark, source_dir, target_dir, as_of)
 
 
 def mart_rule_conversion(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Refresh how many users each rule wrote to and how many of them clicked."""
-    return _refreshed("mart_rule_conversion", spark, source_dir, target_dir)
+    return _rebuilt("mart_rule_conversion", spark, source_dir, target_dir)
 
 
 def approx_film_reach(
@@ -209,12 +216,12 @@ def approx_film_reach(
     return marts.film_reach(Store(spark, target_dir).save("film_day_sketches", weekly, "week_start"), as_of)
 
 
-def _refreshed(
+def _rebuilt(
     name: str, spark: SparkSession, source_dir: str, target_dir: str | None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    warehouse = Warehouse(Store(spark, target_dir), source_dir, as_of)
-    warehouse.refresh([name])
-    return warehouse.read(name)
+    store = Store(spark, target_dir)
+    rebuild(store, [name], partial(read_table, spark, source_dir), as_of)
+    return store.read(name)
 
 
 def _inputs_of(tables: Collection[str]) -> dict[str, tuple[str, ...]]:

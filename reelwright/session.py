@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -27,7 +28,11 @@ REQUIRED_SETTINGS = {
 # What can only be set before a session starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # A long-running stream would otherwise keep every batch's checkpoints.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One batch or pass needs more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -100,6 +105,11 @@ def in_parallel[Item, Result](
         return [future.result() for future in futures]
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run independent steps at the same time, and return what each returned."""
+    return in_parallel(spark, lambda step: step(), steps)
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[dict], schema: str) -> DataFrame:
     """A few rows of this process as a DataFrame whose size Spark knows. Missing values are null."""
     columns = DataType.fromDDL(schema)

@@ -1,25 +1,28 @@
-"""How the event table and its quarantine lie in a store."""
+"""How the event tables and their quarantine lie in a store, and how events get into them."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelwright.operators import events
 from reelwright.operators.events import ARRIVAL_ORDER, EVENT_KEY, RECORD_KEY
+from reelwright.session import materialize
 from reelwright.sources.keyed_table import KeyedTable
 from reelwright.sources.store import Store, Write
 
+# The server's clock can be trusted, so new events fall into the last few folders.
+EVENT_DAY = "to_date(server_time)"
 
-def event_table(store: Store, by_arrival: bool = False) -> KeyedTable:
-    """The event table, one folder per day of the server's clock.
 
-    A table fed by the broker alone is kept ``by_arrival``: it stores each event's place in the
-    arrival order, so that an old version never wins by being read late. Otherwise the later
-    merge wins.
-    """
-    if by_arrival:
-        return KeyedTable(store, "topic_events", EVENT_KEY, ARRIVAL_ORDER, "event_date")
-    return KeyedTable(store, "user_events", EVENT_KEY, partition_by="event_date")
+def event_table(store: Store) -> KeyedTable:
+    """The event table that merges go into, where the later merge wins."""
+    return KeyedTable(store, "user_events", EVENT_KEY, partition_by=EVENT_DAY)
+
+
+def topic_event_table(store: Store) -> KeyedTable:
+    """The event table that the broker alone feeds, where an old version never wins by being read late."""
+    return KeyedTable(store, "topic_events", EVENT_KEY, ARRIVAL_ORDER, EVENT_DAY)
 
 
 def quarantine(store: Store) -> KeyedTable:
@@ -27,15 +30,17 @@ def quarantine(store: Store) -> KeyedTable:
     return KeyedTable(store, "rejected_records", RECORD_KEY)
 
 
-def with_event_date(events: DataFrame) -> DataFrame:
-    """Add the event table's partition column."""
-    return events.withColumn("event_date", F.to_date("server_time"))
+def sort_out(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse topic records once, into the latest event of each key and the rejected records."""
+    parsed = events.parse_records(records).withColumn("record_value", F.expr("nvl2(rejection, record_value, NULL)"))
+    parsed = materialize(parsed.drop("record_key"))
+    return events.latest_events(parsed), events.rejected_records(parsed)
 
 
-def merge_events(store: Store, events: DataFrame, as_of: datetime, *together_with: Write) -> None:
+def merge_events(store: Store, arrived: DataFrame, as_of: datetime, *together_with: Write) -> None:
     """Insert or replace events in an existing event table. Columns that they lack become null."""
     table = event_table(store)
-    stamped = with_event_date(events).withColumn("ingestion_time", F.lit(as_of))
-    absent = {name: F.lit(None).cast(kind) for name, kind in store.read(table.name, ()).dtypes if name not in stamped.columns}
-    store.commit(table.upsert(stamped.withColumns(absent)), *together_with)
+    no_rows = table.read(partitions=()).limit(0)
+    complete = no_rows.unionByName(arrived.withColumn("ingestion_time", F.lit(as_of)), allowMissingColumns=True)
+    store.commit(table.upsert(complete), *together_with)
     table.compact()

@@ -1,6 +1,5 @@
 """Small file operations on whichever file system Spark itself reads: HDFS, an object store, a mount."""
 
-import hashlib
 import os
 import uuid
 
@@ -52,17 +51,5 @@ class Folder:
             stream.close()
         self.move(draft, name)
 
-    def fingerprint(self, name: str) -> str:
-        """A digest of the paths, sizes and modification times of all files under a name."""
-        digest = hashlib.sha256()
-        entries = []
-        files = self._system.listFiles(self._locate(name), True)
-        while files.hasNext():
-            status = files.next()
-            entries.append(f"{status.getPath().toString()} {status.getLen()} {status.getModificationTime()}\n")
-        for entry in sorted(entries):
-            digest.update(entry.encode())
-        return digest.hexdigest()
-
     def _locate(self, name: str):
         return self._hadoop_path(self.path(name))

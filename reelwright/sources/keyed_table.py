@@ -4,12 +4,11 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from reelwright.operators.keyed import latest, matching, without
-from reelwright.sources.store import Store, Write, append, partition_values, replace
+from reelwright.operators.keyed import latest, matching, union_all, without
+from reelwright.sources.store import MAX_APPENDS, Store, Write, append, partition_values, replace, replace_partitions
 
-MAX_PENDING_LOADS = 32
+PARTITION = "period"
 
 
 @dataclass(frozen=True)
@@ -17,7 +16,8 @@ class KeyedTable:
     """Rows in the table ``name``, overridden by those in ``<name>_changes`` until compaction.
 
     The later load wins a key. With ``newest_by``, the row greatest in those columns wins
-    instead, in whichever order the loads came.
+    instead, in whichever order the loads came. ``partition_by`` is a SQL expression, usually a
+    date, by which the rows are put in folders.
     """
 
     store: Store
@@ -39,56 +39,56 @@ class KeyedTable:
 
     def create(self, rows: DataFrame) -> Write:
         """The write that gives the table its first content."""
-        return replace(self.name, rows, self.partition_by)
+        if self.partition_by is None:
+            return replace(self.name, rows)
+        return replace(self.name, self._partitioned(rows), PARTITION)
 
     def overwrite(self, rows: DataFrame) -> list[Write]:
         """The writes that make ``rows`` the whole content, pending changes included."""
-        return [self.create(rows), *([Write(self.changes, None, drops_everything=True)] if self.pending_loads else [])]
+        return [self.create(rows), *([replace(self.changes, None)] if self.pending_loads else [])]
 
     def upsert(self, rows: DataFrame, scope: DataFrame | None = None) -> Write:
         """The write that inserts or wholly replaces ``rows``, which hold each key once.
 
-        ``scope`` holds, once each, the keys that were looked at; those without a row are deleted.
+        ``scope`` holds the keys that were looked at; those without a row are deleted.
         """
         if not self.exists():
             return self.create(rows)
-        changes = rows.withColumn("is_deleted", F.lit(False))
+        changes = rows.selectExpr("*", "true AS is_live")
         if scope is not None:
-            gone = without(scope.select(*self.keys), rows, self.keys).withColumn("is_deleted", F.lit(True))
-            changes = changes.unionByName(gone, allowMissingColumns=True)
-        return append(self.changes, changes.withColumn("load_no", F.lit(self.store.version + 1)))
+            tombstones = scope.selectExpr(*self.keys, "false AS is_live")
+            changes = latest(union_all([changes, tombstones]), self.keys, ["is_live"])
+        return append(self.changes, changes.selectExpr("*", f"{self.store.version + 1} AS load_no"))
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._with_changes(partitions=None)
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current row of every key. With ``partitions``, rows outside them may be left out."""
+        settled = self.store.read(self.name, partitions).drop(PARTITION)
+        if not self.pending_loads:
+            return settled
+        changes = winners = self.store.read(self.changes)
+        if self.newest_by:
+            contested = matching(settled, changes, self.keys).selectExpr("*", "true AS is_live", "0 AS load_no")
+            winners = latest(changes.unionByName(contested), self.keys, [*self.newest_by, "load_no"])
+        elif self.pending_loads > 1:
+            winners = latest(changes, self.keys, ["load_no"])
+        return without(settled, changes, self.keys).unionByName(winners.where("is_live").drop("is_live", "load_no"))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows of some keys."""
         return matching(self.read(), keys, self.keys)
 
-    def compact(self, min_loads: int = MAX_PENDING_LOADS) -> None:
+    def compact(self, min_loads: int = MAX_APPENDS) -> None:
         """Once ``min_loads`` loads are pending, fold them into the partitions they touch."""
         if self.pending_loads < max(min_loads, 1):
             return
         if self.partition_by is None:
-            folded = replace(self.name, self.read())
+            folded = self.create(self.read())
         else:
             changes = self.store.read(self.changes)
             overridden = matching(self.store.read(self.name), changes, self.keys)
-            touched = partition_values(overridden.unionByName(changes, allowMissingColumns=True), self.partition_by)
-            folded = Write(self.name, self._with_changes(touched), self.partition_by, drops_partitions=touched)
-        self.store.commit(folded, Write(self.changes, None, drops_everything=True))
+            touched = partition_values(union_all([overridden, self._partitioned(changes)]), PARTITION)
+            folded = replace_partitions(self.name, touched, self._partitioned(self.read(touched)), PARTITION)
+        self.store.commit(folded, replace(self.changes, None))
 
-    def _with_changes(self, partitions: Collection[str] | None) -> DataFrame:
-        settled = self.store.read(self.name, partitions)
-        if not self.pending_loads:
-            return settled
-        changes = winners = self.store.read(self.changes)
-        if self.newest_by:
-            contested = matching(settled, changes, self.keys).selectExpr("*", "false AS is_deleted", "0 AS load_no")
-            winners = latest(changes.unionByName(contested), self.keys, [*self.newest_by, "load_no"])
-        elif self.pending_loads > 1:
-            winners = latest(changes, self.keys, ["load_no"])
-        return without(settled, changes, self.keys).unionByName(
-            winners.where("NOT is_deleted").drop("is_deleted", "load_no")
-        )
+    def _partitioned(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"{self.partition_by} AS {PARTITION}")

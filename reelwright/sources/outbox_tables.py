@@ -11,8 +11,8 @@ from reelwright.sources.store import Store, Write, replace
 
 
 def outbox_table(store: Store) -> KeyedTable:
-    """The outbox."""
-    return KeyedTable(store, "outbox_messages", ["message_id"])
+    """The outbox, by the month a message was made; only recent months still change."""
+    return KeyedTable(store, "outbox_messages", ["message_id"], partition_by="trunc(created_at, 'month')")
 
 
 def add_messages(store: Store, drafts: DataFrame, as_of: datetime, *together_with: Write) -> DataFrame:

@@ -10,15 +10,21 @@ from pyspark.sql import functions as F
 from reelwright.functions.ids import derived_uuid
 from reelwright.functions.times import week_start
 from reelwright.operators.dispatch import Rule
-from reelwright.operators.keyed import matching, without
+from reelwright.operators.keyed import without
 from reelwright.operators.rule_admin import rule_runs
 from reelwright.session import literal_rows
 from reelwright.sources.keyed_table import KeyedTable
+from reelwright.sources.schemas import TEMPLATE
 from reelwright.sources.store import Store, Write, append, replace
 
 HISTORY = "dispatch_history"
 TASKS = "rule_tasks"
 RECIPIENTS = "rule_task_recipients"
+SCHEMAS = {
+    TASKS: f"""task_id STRING, idempotency_key STRING, rule_id STRING, rule_code STRING, run_id STRING,
+        channel STRING, params STRING, msg_template {TEMPLATE}, sent_at TIMESTAMP""",
+    RECIPIENTS: "task_id STRING, user_id STRING, context STRING, sends_today INT",
+}
 
 RUN_KEY = ["rule_id", "run_id", "entry_no", "is_dry_run"]
 RUN_RECORD = """rule_id STRING, run_id STRING, entry_no INT, is_dry_run BOOLEAN, rule_code STRING,
@@ -83,9 +89,11 @@ class RunLedger:
         """Store the final records of runs in one commit with all that they sent."""
         self.store.commit(self.runs.upsert(self._records(records)), *sent)
         self.runs.compact()
+        for write in sent:
+            self.store.merge_appends(write.table)
 
     def send(self, sends: DataFrame, turns: Mapping[int, Run], as_of: datetime) -> list[Write]:
-        """The writes that turn rows of (turn, user_id, context, sends_today) into history and tasks.
+        """The writes that turn rows of (turn, user_id, context, sends_today) into history and a task per run.
 
         Recipients are rows of their own table, since an audience is too large for one task row.
         """
@@ -106,8 +114,8 @@ class RunLedger:
             "task_id", "user_id", r"if(context RLIKE r'\A\s*\{\s*\}', NULL, context) AS context", "sends_today"
         )
         tasks = (
-            matching(runs, sends.select("turn").distinct(), ["turn"])
-            .dropDuplicates(["task_id"])
+            runs.drop("turn", "entry_no")
+            .distinct()
             .join(self._templates, "rule_id")
             .selectExpr(
                 "task_id",
@@ -121,21 +129,22 @@ class RunLedger:
                 "sent_at",
             )
         )
-        if self.store.has(TASKS):
-            tasks = without(tasks, self.store.read(TASKS), ["task_id"])
         return [
             append(HISTORY, history.withColumn("week_start", week_start("sent_at")), "week_start"),
-            append(TASKS, tasks),
+            append(TASKS, without(tasks, self._stored(TASKS), ["task_id"])),
             append(RECIPIENTS, recipients),
         ]
 
     def tasks(self, runs: Iterable[Run]) -> DataFrame:
         """The stored tasks of some runs."""
-        return self.store.read(TASKS).where(F.col("idempotency_key").isin([run.idempotency_key for run in runs]))
+        return self._stored(TASKS).where(F.col("idempotency_key").isin([run.idempotency_key for run in runs]))
 
     def dispatches(self, runs: Iterable[Run]) -> DataFrame:
         """The stored recipients of some runs, with the columns of their task."""
-        return self.store.read(RECIPIENTS).join(self.tasks(runs), "task_id")
+        return self._stored(RECIPIENTS).join(self.tasks(runs), "task_id")
+
+    def _stored(self, table: str) -> DataFrame:
+        return self.store.read(table) if self.store.has(table) else literal_rows(self.store.spark, [], SCHEMAS[table])
 
     def _records(self, records: Iterable[dict]) -> DataFrame:
         return literal_rows(self.store.spark, records, RUN_RECORD)

@@ -14,7 +14,7 @@ import json
 import threading
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from typing import Any
 
@@ -25,6 +25,8 @@ from reelwright.session import collect_small, configure, in_parallel, scratch_fo
 from reelwright.sources.files import Folder
 
 MAX_PARTITIONS = 1_000_000
+# How many small appends a table may gather before they are merged.
+MAX_APPENDS = 32
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -34,18 +36,17 @@ class ConcurrentCommitError(RuntimeError):
 
 @dataclass(frozen=True)
 class Write:
-    """One table's part of a commit: rows to add, and what of the old content goes."""
+    """One table's part of a commit: rows to add, and which of the table's folders go."""
 
     table: str
     rows: DataFrame | None
     partition_by: str | None = None
-    drops_everything: bool = False
-    drops_partitions: Collection[str] = ()
+    drops: Callable[[str], bool] | None = None
 
 
-def replace(table: str, rows: DataFrame, partition_by: str | None = None) -> Write:
-    """Make the rows the whole content of a table."""
-    return Write(table, rows, partition_by, drops_everything=True)
+def replace(table: str, rows: DataFrame | None, partition_by: str | None = None) -> Write:
+    """Make the rows the whole content of a table; ``None`` empties it."""
+    return Write(table, rows, partition_by, drops=lambda folder: True)
 
 
 def append(table: str, rows: DataFrame, partition_by: str | None = None) -> Write:
@@ -53,9 +54,11 @@ def append(table: str, rows: DataFrame, partition_by: str | None = None) -> Writ
     return Write(table, rows, partition_by)
 
 
-def drop_partitions(table: str, values: Iterable[Any]) -> Write:
-    """Take whole partitions out of a table without touching the others."""
-    return Write(table, None, drops_partitions={str(value) for value in values})
+def replace_partitions(
+    table: str, values: Collection[str], rows: DataFrame | None, partition_by: str | None = None
+) -> Write:
+    """Put the rows, or nothing, in the place of some partitions, without touching the others."""
+    return Write(table, rows, partition_by, drops=lambda folder: _partition_of(folder) in values)
 
 
 def partition_values(rows: DataFrame, column: str) -> set[str]:
@@ -94,14 +97,8 @@ class Store:
 
     def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
         """A table, or some of its partitions. Later commits do not change the DataFrame."""
-        entry = self._state["tables"][table]
-        schema = StructType.fromJson(entry["schema"])
-        folders = [name for name in entry["folders"] if partitions is None or _partition_of(name) in partitions]
-        reader = self.spark.read.schema(schema)
-        if entry["partition_by"] and folders:
-            reader = reader.option("basePath", self.folder.path(table))
-        rows = reader.parquet(*map(self.folder.path, folders))
-        return rows.select(*schema.names) if entry["partition_by"] else rows
+        folders = [name for name in self.folders(table) if partitions is None or _partition_of(name) in partitions]
+        return self._read_folders(table, folders)
 
     def commit(self, *writes: Write, marks: dict[str, Any] | None = None) -> None:
         """Carry out the writes, then make them and the marks visible in one step."""
@@ -133,6 +130,14 @@ class Store:
         self.commit(replace(table, rows, partition_by))
         return self.read(table)
 
+    def merge_appends(self, table: str, min_appends: int = MAX_APPENDS) -> None:
+        """Once a table has gathered ``min_appends`` appends, rewrite them as one. No row is rewritten twice."""
+        appended = {folder for folder in self.folders(table) if "/write=append-" in folder}
+        if len({folder.split("/")[1] for folder in appended}) >= min_appends:
+            rows = self._read_folders(table, sorted(appended))
+            partition_by = self._state["tables"][table]["partition_by"]
+            self.commit(Write(table, rows.hint("rebalance"), partition_by, drops=lambda folder: folder in appended))
+
     def sweep(self) -> None:
         """Delete the folders that this object wrote and has since retired.
 
@@ -143,10 +148,19 @@ class Store:
             self.folder.remove(folder)
             self._own_folders.remove(folder)
 
+    def _read_folders(self, table: str, folders: list[str]) -> DataFrame:
+        entry = self._state["tables"][table]
+        schema = StructType.fromJson(entry["schema"])
+        reader = self.spark.read.schema(schema)
+        if entry["partition_by"] and folders:
+            reader = reader.option("basePath", self.folder.path(table))
+        rows = reader.parquet(*map(self.folder.path, folders))
+        return rows.select(*schema.names) if entry["partition_by"] else rows
+
     def _write_rows(self, write: Write) -> list[str]:
         if write.rows is None:
             return []
-        folder = f"{write.table}/write=w{uuid.uuid4().hex}"
+        folder = f"{write.table}/write={'replace' if write.drops else 'append'}-{uuid.uuid4().hex}"
         if write.partition_by is None:
             write.rows.write.parquet(self.folder.path(folder))
             return [folder]
@@ -178,9 +192,7 @@ def _all_folders(tables: dict) -> set[str]:
 
 
 def _entry_after(entry: dict | None, write: Write, new_folders: list[str]) -> dict:
-    kept = []
-    if entry and not write.drops_everything:
-        kept = [folder for folder in entry["folders"] if _partition_of(folder) not in write.drops_partitions]
+    kept = [folder for folder in entry["folders"] if not (write.drops and write.drops(folder))] if entry else []
     if write.rows is None:
         return entry | {"folders": kept}
     if not kept:

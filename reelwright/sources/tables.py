@@ -1,17 +1,19 @@
 """The source tables: one Parquet file or folder per table, named ``<table>.parquet``."""
 
 import os
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelwright.operators.keyed import union_all
 from reelwright.session import configure
-from reelwright.sources.files import Folder
 from reelwright.sources.schemas import SCHEMAS
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read a source table with its declared schema."""
-    return configure(spark).read.schema(SCHEMAS[name]).parquet(os.path.join(source_dir, f"{name}.parquet"))
+    return configure(spark).read.schema(SCHEMAS[name]).parquet(_table_path(source_dir, name))
 
 
 def read_tables(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:
@@ -19,6 +21,21 @@ def read_tables(spark: SparkSession, source_dir: str, *names: str) -> list[DataF
     return [read_table(spark, source_dir, name) for name in names]
 
 
-def table_fingerprint(spark: SparkSession, source_dir: str, name: str) -> str:
-    """A text that changes whenever a file of the table is added, removed or rewritten."""
-    return Folder(spark, source_dir).fingerprint(f"{name}.parquet")
+def table_fingerprints(spark: SparkSession, source_dir: str, names: Collection[str]) -> dict[str, str]:
+    """Per table, a text that changes whenever one of its files is added, removed or rewritten.
+
+    Only the files' names, sizes and times are read, and in parallel.
+    """
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    listings = [
+        reader.load(_table_path(source_dir, name)).selectExpr(
+            f"'{name}' AS name", "xxhash64(path, length, modificationTime) AS file"
+        )
+        for name in names
+    ]
+    digests = union_all(listings).groupBy("name").agg(F.expr("hex(bit_xor(file))")).collect() if names else []
+    return dict.fromkeys(names, "") | dict(digests)
+
+
+def _table_path(source_dir: str, name: str) -> str:
+    return os.path.join(source_dir, f"{name}.parquet")

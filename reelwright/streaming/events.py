@@ -10,31 +10,26 @@ from pyspark.sql.streaming import DataStreamWriter
 from reelwright.clock import DEFAULT_AS_OF
 from reelwright.operators import events
 from reelwright.plans.warehouse import Warehouse
-from reelwright.session import materialize
-from reelwright.sources.event_tables import event_table, quarantine, with_event_date
+from reelwright.sources.event_tables import quarantine, sort_out, topic_event_table
 from reelwright.sources.store import Store, Write, append
 from reelwright.sources.tables import read_table
 from reelwright.streaming.replay import replay
 from reelwright.streaming.sink import store_sink
 
 ENRICHED = "enriched_events"
+REJECTION_COUNTS = "rejection_counts"
 
 
 def load_events(records: DataFrame, store: Store) -> DataStreamWriter:
     """Upsert topic records into the event table; rejected ones are quarantined and counted per batch."""
-    table, rejects = event_table(store, by_arrival=True), quarantine(store)
+    table, rejects = topic_event_table(store), quarantine(store)
 
     def writes_for(batch: DataFrame) -> list[Write]:
-        parsed = materialize(events.parse_records(batch).withColumn("record_value", F.expr("nvl2(rejection, record_value, NULL)")))
-        rejected = events.rejected_records(parsed)
-        counts = rejected.groupBy("topic", "rejection").agg(F.count("*").alias("records"))
-        return [
-            table.upsert(with_event_date(events.latest_events(parsed))),
-            rejects.upsert(rejected),
-            append("rejection_counts", counts.withColumn("load_no", F.lit(store.version + 1))),
-        ]
+        arrived, rejected = sort_out(batch)
+        counts = rejected.groupBy("topic", "rejection").count().withColumn("load_no", F.lit(store.version + 1))
+        return [table.upsert(arrived), rejects.upsert(rejected), append(REJECTION_COUNTS, counts)]
 
-    return store_sink(records, store, "load_events", writes_for, compacts=[table, rejects])
+    return store_sink(records, store, "load_events", writes_for, keyed=[table, rejects], appended=[REJECTION_COUNTS])
 
 
 def enrich_events(
@@ -48,14 +43,15 @@ def enrich_events(
         described = batch.join(dim_films, "film_id", "left").join(dim_users, "user_id", "left")
         return [append(ENRICHED, described.select(*own, "title", "is_new", "genres", "segment_code"))]
 
-    return store_sink(user_events, store, "enrich_events", writes_for)
+    return store_sink(user_events, store, "enrich_events", writes_for, appended=[ENRICHED])
 
 
 def stream_event_load(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Stream the topic records into the event table, and return the table."""
     store = Store(spark, target_dir)
-    replay(store, {"topic_records": read_table(spark, source_dir, "topic_records")}, lambda rows: load_events(rows, store))
-    return event_table(store, by_arrival=True).read().select(*events.EVENT_COLUMNS)
+    records = read_table(spark, source_dir, "topic_records")
+    replay(store, {"topic_records": records}, lambda rows: load_events(rows, store))
+    return topic_event_table(store).read().select(*events.EVENT_COLUMNS)
 
 
 def stream_event_enrichment(

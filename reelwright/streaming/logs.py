@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from reelwright.clock import DEFAULT_AS_OF
 from reelwright.operators import logs, outbox, rate_limits
 from reelwright.operators.rate_limits import CLIENT, MAX_HITS, PERIOD_SECONDS, WINDOW
-from reelwright.operators.skew import attach
+from reelwright.operators.skew import measure
 from reelwright.session import materialize
 from reelwright.sources.keyed_table import KeyedTable
 from reelwright.sources.store import Store, Write, append, partition_values
@@ -23,22 +23,25 @@ LIMITED_HITS = "limited_hits"
 
 def rate_windows(store: Store) -> KeyedTable:
     """Every rate-limit window with its number of hits."""
-    return KeyedTable(store, "rate_windows", WINDOW)
+    return KeyedTable(store, "rate_windows", WINDOW, partition_by="to_date(window_start)")
 
 
 def message_states(store: Store) -> KeyedTable:
     """The last known state of every message."""
-    return KeyedTable(store, "message_states", ["message_id"])
+    return KeyedTable(store, "message_states", ["message_id"], partition_by="trunc(state_since, 'month')")
 
 
 def ingest_logs(lines: DataFrame, store: Store) -> DataStreamWriter:
     """Parse log lines and append each one once to the folder of its own day, however late it is."""
 
     def writes_for(batch: DataFrame) -> list[Write]:
-        structured = logs.structure_lines(batch.distinct())
-        return [append(LOG_LINES, _unseen(structured, store, LOG_LINES), "log_date")]
+        new_lines = logs.structure_lines(batch.distinct())
+        if store.has(LOG_LINES):
+            new_lines = materialize(new_lines)
+            new_lines = _unseen(new_lines, store.read(LOG_LINES, partition_values(new_lines, "log_date")))
+        return [append(LOG_LINES, new_lines, "log_date")]
 
-    return store_sink(lines, store, "ingest_logs", writes_for)
+    return store_sink(lines, store, "ingest_logs", writes_for, appended=[LOG_LINES])
 
 
 def track_rate_limits(lines: DataFrame, store: Store, period_seconds: int = PERIOD_SECONDS) -> DataStreamWriter:
@@ -50,26 +53,33 @@ def track_rate_limits(lines: DataFrame, store: Store, period_seconds: int = PERI
     windows, period = rate_windows(store), timedelta(seconds=period_seconds)
 
     def writes_for(batch: DataFrame) -> list[Write]:
-        dated = rate_limits.limited_hits(batch).withColumn("log_date", F.to_date("event_time"))
-        new_hits = materialize(_unseen(dated, store, LIMITED_HITS))
-        journal = append(LIMITED_HITS, new_hits, "log_date")
+        hits = materialize(rate_limits.limited_hits(batch).withColumn("log_date", F.to_date("event_time")))
         if not windows.exists():
-            return [journal, windows.create(rate_limits.window_counts(new_hits, period_seconds))]
-        earliest = new_hits.groupBy(*CLIENT).agg(F.min("event_time").alias("since"))
-        reopened = materialize(attach(windows.read(), earliest, CLIENT).where(F.col("window_start") + period > F.col("since")))
-        restart = reopened.groupBy(*CLIENT).agg(F.min("window_start").alias("since"))
-        old_hits = attach(store.read(LIMITED_HITS), restart, CLIENT).where("event_time >= since").drop("since")
-        counts = rate_limits.window_counts(materialize(old_hits.unionByName(new_hits)), period_seconds)
-        return [journal, windows.upsert(materialize(counts), reopened)]
-
-    return store_sink(lines, store, "rate_limits", writes_for, compacts=[windows])
+            counts = rate_limits.window_counts(hits, period_seconds)
+            return [append(LIMITED_HITS, hits, "log_date"), windows.create(counts)]
+        (first_day,) = hits.agg(F.to_date(F.min("event_time") - period).cast("string")).first()
+        if first_day is None:
+            return []
+        days = {day for day in store.partitions(LIMITED_HITS) if day >= first_day}
+        earliest = measure(hits.groupBy(*CLIENT).agg(F.min("event_time").alias("since")))
+        is_reached = F.col("window_start") + period > F.col("since")
+        reopened = materialize(windows.read(days).join(earliest.join_side, CLIENT).where(is_reached))
+        restart = measure(reopened.groupBy(*CLIENT).agg(F.min("window_start").alias("since")))
+        of_clients = store.read(LIMITED_HITS, days).join(restart.join_side, CLIENT)
+        old_hits = of_clients.where("event_time >= since").drop("since")
+        # A copy of a stored hit lies in a reopened window, so it is among the old hits.
+        new_hits = materialize(hits.join(old_hits, "line_id", "left_anti"))
+        counts = rate_limits.window_counts(old_hits.unionByName(new_hits), period_seconds)
+        return [append(LIMITED_HITS, new_hits, "log_date"), windows.upsert(counts, reopened)]
+
+    return store_sink(lines, store, "rate_limits", writes_for, keyed=[windows], appended=[LIMITED_HITS])
 
 
 def track_messages(worker_log: DataFrame, store: Store) -> DataStreamWriter:
     """Keep the state of every message. A late row is counted, but never overrides a newer state."""
     table = message_states(store)
     states = outbox.replay_log(worker_log)
-    return store_sink(states, store, "message_states", lambda changed: [table.upsert(changed)], compacts=[table])
+    return store_sink(states, store, "message_states", lambda changed: [table.upsert(changed)], keyed=[table])
 
 
 def log_ingest(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -101,9 +111,7 @@ def stream_message_state(
     return states.select("message_id", "state", "state_since", "claims", outbox.is_overdue(as_of).alias("overdue"))
 
 
-def _unseen(lines: DataFrame, store: Store, table: str) -> DataFrame:
-    """The lines that a table lacks. Copies share their day, so only the lines' own days are searched."""
-    if not store.has(table):
-        return lines
-    lines = materialize(lines)
-    return lines.join(store.read(table, partition_values(lines, "log_date")), "line_id", "left_anti")
+def _unseen(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """The lines that are not stored yet. The stored ones are filtered first, rather than shuffled."""
+    copies = stored.select("line_id").join(measure(lines.select("line_id")).join_side, "line_id", "left_semi")
+    return lines.join(copies, "line_id", "left_anti")

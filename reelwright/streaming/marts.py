@@ -5,23 +5,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelwright.operators import dimensions, events, marts
+from reelwright.operators.attribution import RECIPIENT
 from reelwright.operators.events import ARRIVAL_ORDER
-from reelwright.operators.keyed import join_with_nulls, latest, union_all
+from reelwright.operators.keyed import matching, union_all
+from reelwright.operators.skew import measure
 from reelwright.session import materialize
 from reelwright.sources.keyed_table import KeyedTable
-from reelwright.sources.store import Store, Write, replace
+from reelwright.sources.store import Store, Write, partition_values, replace
 from reelwright.sources.tables import read_table
 from reelwright.streaming.replay import replay
 from reelwright.streaming.sink import store_sink
 
 FILM_HOUR = ["bucket_hour", "film_id"]
-RECIPIENT = ["rule_code", "user_id"]
+VIEW_DAY = "to_date(bucket_hour)"
 FUNNEL = "rule_funnel"
 
 
 def film_hours(store: Store) -> KeyedTable:
     """The live mart of views and viewers per film and hour."""
-    return KeyedTable(store, "film_watch_hourly", FILM_HOUR)
+    return KeyedTable(store, "film_watch_hourly", FILM_HOUR, partition_by=VIEW_DAY)
 
 
 def hourly_viewers(store: Store) -> KeyedTable:
@@ -34,26 +36,27 @@ def track_film_hours(records: DataFrame, store: Store) -> DataStreamWriter:
 
     A batch recounts only the groups that its views enter and those that revised views leave.
     """
-    views = KeyedTable(store, "hourly_views", ["request_id"])
+    views = KeyedTable(store, "hourly_views", ["request_id"], partition_by=VIEW_DAY)
     mart = film_hours(store)
     arrival = F.struct(*ARRIVAL_ORDER).alias("arrival")
 
     def writes_for(batch: DataFrame) -> list[Write]:
         arrived = events.latest_events(events.parse_records(batch.where("topic = 'views'")))
-        fresh = materialize(arrived.select("request_id", "user_id", marts.bucket_hour(), "film_id", arrival))
+        fresh = measure(arrived.select("request_id", "user_id", marts.bucket_hour(), "film_id", arrival))
         if not mart.exists():
-            return [views.create(fresh), mart.create(marts.views_and_viewers(fresh, "bucket_hour"))]
-        stored = views.lookup(fresh).select("request_id", F.struct("arrival", *FILM_HOUR).alias("old"))
-        newer = materialize(fresh.join(stored, "request_id", "left").where("old IS NULL OR arrival > old.arrival"))
-        if newer.isEmpty():
+            return [views.create(fresh.rows), mart.create(marts.views_and_viewers(fresh.rows, "bucket_hour"))]
+        stored = views.lookup(fresh.join_side).select("request_id", F.struct("arrival", *FILM_HOUR).alias("old"))
+        newer = measure(fresh.rows.join(stored, "request_id", "left").where("old IS NULL OR arrival > old.arrival"))
+        if newer.is_empty:
             return []
-        touched = newer.select(*FILM_HOUR).union(newer.where("old IS NOT NULL").select("old.bucket_hour", "old.film_id"))
-        bystanders = join_with_nulls(views.read(), touched.distinct().hint("rebalance"), FILM_HOUR, "left_semi")
-        members = bystanders.join(newer, "request_id", "left_anti").unionByName(newer.drop("old"))
-        recounted = materialize(marts.views_and_viewers(members, "bucket_hour"))
-        return [views.upsert(newer.drop("old")), mart.upsert(recounted, touched.distinct())]
+        entering, leaving = newer.rows.drop("old"), newer.rows.where("old IS NOT NULL").select("old.*")
+        touched = measure(union_all([entering, leaving]).select(*FILM_HOUR).distinct())
+        nearby = views.read(partition_values(touched.rows, VIEW_DAY))
+        staying = matching(nearby, touched.join_side, FILM_HOUR).join(newer.join_side, "request_id", "left_anti")
+        recounted = marts.views_and_viewers(staying.unionByName(entering), "bucket_hour")
+        return [views.upsert(entering), mart.upsert(recounted, touched.rows)]
 
-    return store_sink(records, store, "film_hours", writes_for, compacts=[views, mart])
+    return store_sink(records, store, "film_hours", writes_for, keyed=[views, mart])
 
 
 def track_conversion(history: DataFrame, user_events: DataFrame, rules: DataFrame, store: Store) -> DataStreamWriter:
@@ -66,26 +69,23 @@ def track_conversion(history: DataFrame, user_events: DataFrame, rules: DataFram
     sends = dimensions.dispatch_log(history, rules).selectExpr(*RECIPIENT, "1L AS sent", "0L AS clicked")
     clicks = marts.recommendation_clicks(user_events).selectExpr(*RECIPIENT, "0L AS sent", "1L AS clicked")
 
-    def merged(*parts: DataFrame) -> DataFrame:
-        rows = union_all(parts)
-        return materialize(rows.groupBy(*RECIPIENT).agg(*[F.max(c).alias(c) for c in rows.columns if c not in RECIPIENT]))
-
     def writes_for(batch: DataFrame) -> list[Write]:
-        seen = merged(batch.dropna().selectExpr("*", "0L AS was_sent", "0L AS was_clicked"))
-        funnel = []
+        seen = measure(_greatest_flags(batch.dropna().selectExpr("*", "0L AS was_sent", "0L AS was_clicked")))
+        changed, funnel = seen.rows, []
         if flags.exists():
-            known = flags.lookup(seen).selectExpr("*", "sent AS was_sent", "clicked AS was_clicked")
-            seen = merged(seen, known).where("sent > was_sent OR clicked > was_clicked")
-            if seen.isEmpty():
-                return []
+            known = flags.lookup(seen.join_side).selectExpr("*", "sent AS was_sent", "clicked AS was_clicked")
+            merged = _greatest_flags(seen.rows.unionByName(known))
+            changed = materialize(merged.where("sent > was_sent OR clicked > was_clicked"))
             funnel = [store.read(FUNNEL)]
-        gains = seen.selectExpr(
+            if changed.isEmpty():
+                return []
+        gains = changed.selectExpr(
             "rule_code", "sent - was_sent AS sent_users", "sent * clicked - was_sent * was_clicked AS clicked_users"
         )
-        totals = union_all([gains, *funnel]).groupBy("rule_code").agg(*[F.sum(c).alias(c) for c in gains.columns[1:]])
-        return [flags.upsert(seen.drop("was_sent", "was_clicked")), replace(FUNNEL, totals.where("sent_users > 0"))]
+        totals = union_all([gains, *funnel]).groupBy("rule_code").sum().toDF(*gains.columns)
+        return [flags.upsert(changed.drop("was_sent", "was_clicked")), replace(FUNNEL, totals.where("sent_users > 0"))]
 
-    return store_sink(sends.unionByName(clicks), store, "conversion", writes_for, compacts=[flags])
+    return store_sink(sends.unionByName(clicks), store, "conversion", writes_for, keyed=[flags])
 
 
 def track_hourly_viewers(user_events: DataFrame, store: Store) -> DataStreamWriter:
@@ -93,7 +93,7 @@ def track_hourly_viewers(user_events: DataFrame, store: Store) -> DataStreamWrit
     table = hourly_viewers(store)
     viewers = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", marts.SKETCH_PRECISION)).alias("approx_viewers")
     hours = marts.views(user_events).groupBy(marts.bucket_hour()).agg(F.count("*").alias("views"), viewers)
-    return store_sink(hours, store, "hourly_viewers", lambda changed: [table.upsert(changed)], compacts=[table])
+    return store_sink(hours, store, "hourly_viewers", lambda changed: [table.upsert(changed)], keyed=[table])
 
 
 def stream_film_watch_hourly(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -122,3 +122,7 @@ def stream_hourly_viewers_approx(spark: SparkSession, source_dir: str, target_di
     activity = read_table(spark, source_dir, "user_events").select("event_type", "client_time", "user_id")
     replay(store, {"activity": activity}, lambda rows: track_hourly_viewers(rows, store))
     return hourly_viewers(store).read()
+
+
+def _greatest_flags(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*RECIPIENT).agg(*[F.max(name).alias(name) for name in rows.columns if name not in RECIPIENT])

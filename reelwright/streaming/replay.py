@@ -14,7 +14,10 @@ DELIVERIES = 3
 
 
 def replay(
-    store: Store, tables: Mapping[str, DataFrame], writer_for: Callable[..., DataStreamWriter], deliveries: int = DELIVERIES
+    store: Store,
+    tables: Mapping[str, DataFrame],
+    writer_for: Callable[..., DataStreamWriter],
+    deliveries: int = DELIVERIES,
 ) -> None:
     """Feed whole tables to ``writer_for(*streams)`` in several deliveries, in no particular order.
 
@@ -33,7 +36,9 @@ def replay(
 
     in_parallel(store.spark, split, tables)
     streams = [
-        store.spark.readStream.schema(rows.schema).parquet(folder.path(f"replay/{name}/landed"), recursiveFileLookup=True)
+        store.spark.readStream.schema(rows.schema)
+        .option("recursiveFileLookup", True)
+        .parquet(folder.path(f"replay/{name}/landed"))
         for name, rows in tables.items()
     ]
     writer = writer_for(*streams).trigger(availableNow=True)

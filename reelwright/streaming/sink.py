@@ -14,12 +14,14 @@ def store_sink(
     store: Store,
     name: str,
     writes_for: Callable[[DataFrame], Iterable[Write]],
-    compacts: Sequence[KeyedTable] = (),
+    keyed: Sequence[KeyedTable] = (),
+    appended: Sequence[str] = (),
 ) -> DataStreamWriter:
     """A writer that commits ``writes_for(batch)`` together with the batch's number.
 
     Spark repeats a batch whose end it did not see. Its number then shows that it is stored
-    already. The stream's position is kept in the store too, under ``checkpoints/<name>``.
+    already. The stream's position is kept in the store too, under ``checkpoints/<name>``. The
+    ``keyed`` and ``appended`` tables are compacted as small files gather.
     """
     progress = f"batch:{name}"
 
@@ -29,8 +31,10 @@ def store_sink(
             batch.write.format("noop").mode("append").save()
             return
         store.commit(*writes_for(batch), marks={progress: batch_no})
-        for table in compacts:
+        for table in keyed:
             table.compact()
+        for table_name in appended:
+            store.merge_appends(table_name)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(commit)
     return writer.option("checkpointLocation", store.folder.path(f"checkpoints/{name}"))

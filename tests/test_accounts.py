@@ -16,7 +16,8 @@ def test_full_access_needs_the_exact_role_or_the_flag(table):
 
 
 def test_sign_ins_are_stored_by_year_once(spark, make_source, target_dir):
-    logins = [{"login_id": "c"}, None, {"login_id": "b", "created_at": ago(days=365)}, {"login_id": "a", "created_at": NOW}]
+    logins = [{"login_id": "c"}, None, {"login_id": "b", "created_at": ago(days=365)}]
+    logins.append({"login_id": "a", "created_at": NOW})
     source = make_source(accounts=[{"logins": logins}, {"logins": []}, {}])
     for _ in range(2):
         pages = login_history_pages(spark, source, target_dir, page_size=2)

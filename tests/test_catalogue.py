@@ -1,4 +1,5 @@
 import random
+from functools import partial
 
 import pytest
 from pyspark.errors import PySparkException
@@ -37,13 +38,13 @@ def test_a_stopped_sync_resumes_its_own_window(spark, table, target_dir):
     assert sync(films, NOW) == [1, 2, 3, 2]
 
 
-def test_pages_of_documents(table):
+def test_pages_of_films(table):
     films = table("films", [{"film_id": f"f{n:02}", "rating": n % 10 if n else None} for n in range(65)])
-    documents = catalogue.film_documents(films, table("film_links", [genre(f"f{n:02}", "action") for n in (0, 5, 7)]))
-    assert [catalogue.document_page(documents, page_no=page, page_size=20).count() for page in (3, 4, 5)] == [20, 5, 0]
-    assert catalogue.document_page(documents, page_size=10).select("total_films", "total_pages").first() == (65, 7)
+    page = partial(catalogue.film_page, films, table("film_links", [genre(f"f{n:02}", "action") for n in (0, 5, 7)]))
+    assert [page(page_no=number, page_size=20).count() for number in (3, 4, 5)] == [20, 5, 0]
+    assert page(page_size=10).select("total_films", "total_pages").first() == (65, 7)
     for sort, expected in {"-rating": [7, 5, None], "+rating": [5, 7, None], "title": [None, 5, 7]}.items():
-        assert [row.rating for row in catalogue.document_page(documents, sort, genre_id="action").collect()] == expected
+        assert [row.rating for row in page(sort, genre_id="action").collect()] == expected
 
 
 def test_the_admin_filter_takes_its_text_literally(table):
@@ -74,6 +75,7 @@ def test_an_alternative_is_found_however_much_a_user_has_seen(table, monkeypatch
     films = table("films", [{"rating": 50.0 - n} for n in range(30)])
     links = table("film_links", [genre(f"f{n}", "drama") for n in range(30)])
     seen = {"all": range(30), "most": range(29), "one": [0], "gaps": [0, 1, 3]}
-    events = table("user_events", [{"user_id": user, "film_id": f"f{n}"} for user, numbers in seen.items() for n in numbers])
+    events = table("user_events", [{"user_id": user, "film_id": f"f{n}"} for user in seen for n in seen[user]])
     offers = recommendations.alternatives(events.where("film_id = 'f0'"), events, films, links)
-    assert dict(values(offers, "user_id", "alternative_film_id")) == {"all": None, "most": "f29", "one": "f1", "gaps": "f2"}
+    expected = {"all": None, "most": "f29", "one": "f1", "gaps": "f2"}
+    assert dict(values(offers, "user_id", "alternative_film_id")) == expected

@@ -29,32 +29,34 @@ class Service:
             service.take(**call)
         return service
 
-    def take(self, kind, user_id, called_at, film_id=None, review_id=None, score=None, title=None, review_text=None, **_):
+    def take(self, call_id, called_at, kind, user_id, film_id, review_id, score, title, review_text) -> None:
+        pair = {"user_id": user_id, "film_id": film_id}
+        texts = {"title": title, "review_text": review_text}
         stamps = {"created_at": called_at, "updated_at": called_at}
         review = self.reviews.get(review_id)
         is_author = review is not None and review["user_id"] == user_id
         if kind == "rate" and film_id is not None and score in range(11):
-            row = self.ratings.setdefault((user_id, film_id), {"user_id": user_id, "film_id": film_id} | stamps)
+            row = self.ratings.setdefault((user_id, film_id), pair | stamps)
             row.update(score=score, updated_at=called_at)
         elif kind == "bookmark" and film_id is not None:
-            self.bookmarks.setdefault((user_id, film_id), {"user_id": user_id, "film_id": film_id, "created_at": called_at})
+            self.bookmarks.setdefault((user_id, film_id), pair | {"created_at": called_at})
         elif kind in ("unrate", "unbookmark"):
             (self.ratings if kind == "unrate" else self.bookmarks).pop((user_id, film_id), None)
         elif kind == "review":
             has_one = any((row["user_id"], row["film_id"]) == (user_id, film_id) for row in self.reviews.values())
             if None not in (review_id, film_id) and review_text and review_id not in self.used_ids and not has_one:
-                texts = {"title": title, "review_text": review_text}
-                self.reviews[review_id] = {"review_id": review_id, "user_id": user_id, "film_id": film_id} | texts | stamps
+                self.reviews[review_id] = {"review_id": review_id} | pair | texts | stamps
             self.used_ids.add(review_id)
         elif kind == "edit_review" and is_author and review_text != "":
-            given = {name: text for name, text in {"title": title, "review_text": review_text}.items() if text is not None}
+            given = {name: text for name, text in texts.items() if text is not None}
             if review | given != review:
                 review.update(given, updated_at=called_at)
         elif kind == "delete_review" and is_author:
             del self.reviews[review_id]
             self.review_votes = {key: vote for key, vote in self.review_votes.items() if key[1] != review_id}
         elif kind == "vote" and review and score in (1, -1):
-            row = self.review_votes.setdefault((user_id, review_id), {"user_id": user_id, "review_id": review_id} | stamps)
+            voter = {"user_id": user_id, "review_id": review_id}
+            row = self.review_votes.setdefault((user_id, review_id), voter | stamps)
             row.update(score=score, updated_at=called_at)
         elif kind == "unvote":
             self.review_votes.pop((user_id, review_id), None)
@@ -122,7 +124,11 @@ def test_review_pages(spark, source_dir, service):
     scores = {review_id: [] for review_id in service.reviews}
     for vote in service.review_votes.values():
         scores[vote["review_id"]].append(vote["score"])
-    sort_keys = [lambda key: service.reviews[key]["created_at"], lambda key: scores[key].count(1), lambda key: sum(scores[key])]
+    sort_keys = [
+        lambda key: service.reviews[key]["created_at"],
+        lambda key: scores[key].count(1),
+        lambda key: sum(scores[key]),
+    ]
     expected = []
     for review_id, review in sorted(service.reviews.items()):
         rivals = sorted(key for key, other in service.reviews.items() if other["film_id"] == review["film_id"])
@@ -136,7 +142,8 @@ def test_review_pages(spark, source_dir, service):
 
 def test_csv_keeps_every_character_and_sets_bad_rows_aside(spark, table, tmp_path, target_dir):
     # Texts made up to trouble a CSV reader.
-    texts = [" a, b ", '"', '""', 'say "hi"\\', '\\"', "one\r\ntwo\rthree\n", "\n", " ", "#x", "null", "﻿é🎬\0", "x" * 50_000]
+    texts = [" a, b ", '"', '""', 'say "hi"\\', '\\"', "one\r\ntwo\rthree\n", "\n", " ", "#x", "null"]
+    texts += ["﻿é🎬\0", "x" * 50_000]
     rows = [{"review_id": "r", "film_id": "f", "review_text": text, "called_at": ago(microseconds=1)} for text in texts]
     calls = table("community_calls", [*rows, {"review_id": "r", "film_id": "f", "review_text": "", "score": 11}])
     for name, target in TARGETS.items():

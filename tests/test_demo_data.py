@@ -44,7 +44,8 @@ def test_every_demo_account_gets_every_scenario(spark, source_dir):
 
 def test_invented_community_calls_are_valid(spark):
     calls = demo_data.community_calls(spark, NOW, scale=0.0002)
-    counts = dict(values(calls.where(community.is_valid(*community.REQUIREMENTS)).groupBy("kind").count(), "kind", "count"))
+    valid = calls.where(community.is_valid(*community.REQUIREMENTS))
+    counts = dict(values(valid.groupBy("kind").count(), "kind", "count"))
     assert counts == {"rate": 2000, "bookmark": 1000, "review": 100, "vote": 500}
     assert calls.select("call_id").distinct().count() == 3600
     assert dict(values(community.integrity_report(calls), "check_name", "violations"))["orphan_vote"] == 0

@@ -37,7 +37,8 @@ def test_the_last_accepted_arrival_wins_and_a_rerun_changes_nothing(spark, make_
 def test_progress_must_be_a_32_bit_integer(table):
     given = [-5, "450", 2**31 - 1, 2**31, 12.5, 1.0, True, " 7", "n/a", None]
     parsed = events.parse_records(table("topic_records", [record(progress_seconds=value) for value in given]))
-    assert [seconds for _, seconds in values(parsed, "offset_no", "progress_seconds")] == [-5, 450, 2**31 - 1] + 7 * [None]
+    expected = [-5, 450, 2**31 - 1] + 7 * [None]
+    assert values(parsed, "offset_no", "progress_seconds") == list(enumerate(expected))
 
 
 def test_a_merge_replaces_whole_rows_even_with_older_times(spark, make_source, target_dir):
@@ -106,7 +107,8 @@ def test_published_records_load_back_and_lie_in_order(spark, make_source, tmp_pa
 
 def test_kafka_rows_become_topic_records(spark, table):
     rows = spark.sql(
-        "SELECT binary('u') AS key, binary('{}') AS value, 'views' AS topic, 1 AS partition, 2L AS offset, now() AS timestamp"
+        """SELECT binary('u') AS key, binary('{}') AS value, 'views' AS topic,
+                  1 AS partition, 2L AS offset, now() AS timestamp"""
     )
     assert from_kafka_rows(rows).dtypes == table("topic_records", []).dtypes
 

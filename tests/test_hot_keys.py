@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelwright.operators.graphs import chain_ends, connected_components
 from reelwright.operators.keyed import top_rows
 from reelwright.operators.ordering import number_by_ranges, number_in_groups, running_in_groups
-from reelwright.operators.skew import attach
+from reelwright.operators.skew import MAX_BROADCAST_BYTES_SETTING, attach, measure
 from reelwright.session import literal_rows
 from tests.comparison import values
 
@@ -74,6 +74,15 @@ def test_a_join_to_a_summary_splits_the_hot_key(spark, settings, capsys):
     assert "skew=true" in capsys.readouterr().out
 
 
+def test_a_side_is_broadcast_only_while_its_bytes_are_few(spark, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", MAX_BROADCAST_BYTES_SETTING: "10000"})
+    for width, strategy in [(1, "BroadcastHashJoin"), (5000, "SortMergeJoin")]:
+        side = measure(spark.range(10).withColumn("texts", F.array(F.lit("x" * width))))
+        spark.range(100).join(side.join_side, "id").explain()
+        assert strategy in capsys.readouterr().out
+    assert measure(spark.range(10).where("id < 0")).is_empty
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = random.Random(3).sample(range(100, 200), 100)
     pairs = [*zip(chain, chain[1:], strict=False), *[(50, leaf) for leaf in range(10, 50)], (1, 2), (2, 1), (3, 3)]

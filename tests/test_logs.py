@@ -81,7 +81,8 @@ def test_rate_windows_match_a_limiter_that_sees_one_hit_at_a_time(spark, any_gro
 
 
 def test_only_json_numbers_under_a_string_route_are_durations(table):
-    bodies = ['"/a", "duration_ms": 1e1', '"/a", "duration_ms": "5"', '7, "duration_ms": 5', '"/a", "duration_ms": true']
+    pairs = [('"/a"', "1e1"), ('"/a"', '"5"'), ("7", "5"), ('"/a"', "true")]
+    bodies = [f'{route}, "duration_ms": {duration}' for route, duration in pairs]
     lines = table("container_logs", [{"message": f'{{"route": {body}}}'} for body in bodies])
     assert values(logs.response_times(lines), "service", "route", "duration_ms") == [(None, "/a", 10.0)]
 

@@ -11,8 +11,15 @@ from pyspark.sql import functions as F
 from reelwright.functions.cron import next_time, parse_schedule
 from reelwright.jobs import result_sql
 from reelwright.operators import tasks
-from reelwright.plans.mailing import message_render, task_audience_report, task_fanout, task_schedule_advance, template_upsert
-from reelwright.plans.rule_runs import winback_letters
+from reelwright.plans.mailing import (
+    message_render,
+    task_audience_report,
+    task_fanout,
+    task_schedule_advance,
+    template_upsert,
+    welcome_task_registration,
+)
+from reelwright.plans.rule_runs import rule_letters, winback_letters
 from reelwright.session import literal_rows
 from reelwright.sources.outbox_tables import outbox_table
 from reelwright.sources.store import Store
@@ -104,6 +111,23 @@ def test_winback_letters_render_as_by_hand(spark, source_dir, accounts):
     assert_same_rows(rows_of(winback_letters(spark, source_dir)), expected)
 
 
+def test_each_rule_of_a_tick_writes_its_own_letters_once(spark, make_source, target_dir):
+    personal = "SELECT user_id, to_json(struct(age)) AS context FROM dim_users"
+    source = make_source(
+        accounts=[{"age": 30, "email": "a@test.example"}, {}],
+        alert_rules=[
+            {"sql_query": personal, "msg_template": template("{{ params.age | default('?') }}")},
+            {"channel": "email", "msg_template": template("{{ params.rule_code }}&run={{ params.run_id }}")},
+        ],
+    )
+    for _ in range(2):
+        assert values(rule_letters(spark, source, target_dir), "rule_code", "user_id", "recipient_address", "body") == [
+            ("rule0", "u0", None, "30"),
+            ("rule0", "u1", None, "?"),
+            ("rule1", "u0", "a@test.example", "rule1&run=tick-20250314T180000Z"),
+        ]
+
+
 def when(name: str, then: str, otherwise: str) -> str:
     return f"{{% if params.{name} is defined and params.{name} %}}{then}{{%else%}}{otherwise}{{% endif %}}"
 
@@ -183,11 +207,13 @@ def next_time_by_hand(expression: str) -> datetime:
 
 
 def test_schedules(spark):
-    usual = ["* * * * *", "0 18 * * 5", "*/7 18-20 * * *", "5 8,20 * * 0", "0 12 20 * 1", "0 0 */10 5 *", "1-9/4 3 * * 1-3"]
+    usual = ["* * * * *", "0 18 * * 5", "*/7 18-20 * * *", "5 8,20 * * 0"]
+    usual += ["0 12 20 * 1", "0 0 */10 5 *", "1-9/4 3 * * 1-3"]
     expected = {text: (True, next_time_by_hand(text)) for text in usual}
     expected |= {"0 0 29 2 *": (True, datetime(2028, 2, 29, tzinfo=UTC)), "0 0 31 2 *": (True, None)}
     expected["0 0 * * 7"] = (True, datetime(2025, 3, 16, tzinfo=UTC))
-    unreadable = ["", "daily", "* * * *", "* * * * * *", "60 * * * *", "* * 0 * *", "*/0 * * * *", "5-1 * * * *", "1, * * * *"]
+    unreadable = ["", "daily", "* * * *", "* * * * * *", "60 * * * *"]
+    unreadable += ["* * 0 * *", "*/0 * * * *", "5-1 * * * *", "1, * * * *"]
     expected |= dict.fromkeys(unreadable, (False, None))
     schedule = parse_schedule(F.col("text"))
     found = literal_rows(spark, [{"text": text} for text in expected], "text STRING").withColumn("schedule", schedule)
@@ -217,7 +243,8 @@ def test_stored_tasks_advance_as_by_hand(spark, source_dir):
 
 
 def test_a_recurring_task_writes_again_once_it_has_advanced(spark, make_source, target_dir):
-    source = make_source(accounts=[{}], notify_tasks=[{"cron_expression": "0 * * * *"}, {"cron_expression": "often"}, {}])
+    schedules = [{"cron_expression": text} for text in ("0 * * * *", "often", None)]
+    source = make_source(accounts=[{}], notify_tasks=schedules)
     assert values(task_fanout(spark, source, target_dir), "task_id") == ["t0", "t1", "t2"]
     outcomes = values(task_schedule_advance(spark, source, target_dir), "task_id", "outcome")
     assert outcomes == [("t0", "rescheduled"), ("t1", "error"), ("t2", "finished")]
@@ -226,18 +253,29 @@ def test_a_recurring_task_writes_again_once_it_has_advanced(spark, make_source,
 
 
 def test_a_notice_sent_twice_makes_one_task(spark, table):
-    notices = table("notify_tasks", [{"idempotency_key": key} for key in ("known", "new", "new")] + [{"channel": "post"}])
+    keyed = [{"idempotency_key": key} for key in ("known", "new", "new")]
+    notices = table("notify_tasks", [*keyed, {"channel": "post"}])
     notices = notices.selectExpr("task_id AS call_no", "'u7' AS user_id", "channel", "msg_template", "idempotency_key")
     stored = table("notify_tasks", [{"idempotency_key": "known"}])
-    after, calls = tasks.register_tasks(stored, tasks.single_user_requests(notices), NOW)
-    assert [outcome for _, outcome in values(calls, "call_no", "outcome")] == ["repeated", "applied", "repeated", "refused"]
-    assert values(after.where("task_id != 't0'"), "task_name", "audience", "next_run_at") == [
+    calls = tasks.judge_requests(stored, tasks.single_user_requests(notices), NOW)
+    outcomes = [outcome for _, outcome in values(calls, "call_no", "outcome")]
+    assert outcomes == ["repeated", "applied", "repeated", "refused"]
+    assert values(calls.where("outcome = 'applied'"), "task_name", "audience", "next_run_at") == [
         ("event:news:u7", '{"type":"user_ids","values":["u7"]}', NOW)
     ]
     edited, _ = tasks.edit_tasks(stored, spark.sql("SELECT 1 AS call_no, 't0' AS task_id, false AS is_enabled"))
     assert values(edited, "is_enabled", "channel") == [(False, "ws")]
 
 
+def test_each_account_is_welcomed_once(spark, make_source, target_dir):
+    holder = {"msg_template": template("Welcome, {{ user.login }}", code="first_steps"), "is_enabled": False}
+    for count in (1, 2):
+        source = make_source(accounts=count * [{"email": "a@test.example"}], notify_tasks=[holder])
+        outcomes = values(welcome_task_registration(spark, source, target_dir), "outcome")
+        assert outcomes == ["applied", "repeated"][:count]
+    assert values(task_fanout(spark, source, target_dir), "body") == ["Welcome, login0", "Welcome, login1"]
+
+
 def test_an_older_template_revision_never_replaces_a_newer_one(spark, make_source, target_dir):
     for body, time in [("new", NOW), ("old", ago(days=1)), ("undated", None)]:
         source = make_source(notify_tasks=[{"msg_template": template(body, updated_at=time)}])

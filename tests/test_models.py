@@ -25,10 +25,12 @@ def test_taste_segments_are_stable(spark, source_dir, target_dir):
     for row in sql_rows(source_dir, sql):
         counts[row["user_id"]][row["target_id"]] = row["views"]
     found = rows_of(taste_segments(spark, source_dir, target_dir))
-    assert {row["user_id"]: row["genre_views"] for row in found} == {user: sum(n.values()) for user, n in counts.items()}
+    totals = {user: sum(by_genre.values()) for user, by_genre in counts.items()}
+    assert {row["user_id"]: row["genre_views"] for row in found} == totals
 
     genres = sorted({genre_id for by_genre in counts.values() for genre_id in by_genre})
-    profiles = np.array([[counts[row["user_id"]].get(name, 0) / row["genre_views"] for name in genres] for row in found])
+    views = np.array([[counts[row["user_id"]].get(name, 0) for name in genres] for row in found])
+    profiles = views / views.sum(axis=1, keepdims=True)
     segments = np.array([row["segment_no"] for row in found])
     assert set(segments) == set(range(6))
     centres = np.array([profiles[segments == number].mean(axis=0) for number in range(6)])

@@ -11,7 +11,8 @@ def test_a_message_from_claim_through_failure_to_recovery(spark, make_source, ta
         outbox_messages=[{}, {"channel": "email"}, {"status": "sent"}, {"next_attempt_at": ago(days=-1)}],
         worker_log=[{"message_id": message_id} for message_id in ("m0", "m0", "m1", "m2", "gone", None)],
     )
-    assert values(outbox_claim(spark, source, target_dir, batch_size=1), "message_id", "batch_no") == [("m0", 1), ("m1", 2)]
+    claimed = outbox_claim(spark, source, target_dir, batch_size=1)
+    assert values(claimed, "message_id", "batch_no") == [("m0", 1), ("m1", 2)]
     assert outbox_claim(spark, source, target_dir).count() == 0
     assert values(outbox_send_decision(spark, source, target_dir), "message_id", "decision", "attempts") == [
         ("gone", "not_found", None),
@@ -46,4 +47,5 @@ def test_backoff_doubles_until_a_message_is_dead(spark, make_source):
 def test_lists_after_a_label(table):
     bodies = ["Genres: a, ,b b,a \nGenres: z", "Genres:", "genres: no"]
     lists = labelled_lists(table("outbox_messages", [{"body": body} for body in bodies]), "Genres:")
-    assert values(lists, "message_id", "genres_text", "genres") == [("m0", "a, ,b b,a", ["a", "b b", "a"]), ("m1", "", [])]
+    expected = [("m0", "a, ,b b,a", ["a", "b b", "a"]), ("m1", "", [])]
+    assert values(lists, "message_id", "genres_text", "genres") == expected

@@ -4,7 +4,6 @@ from datetime import date
 from reelwright.operators.rule_admin import rule_errors
 from reelwright.plans.rule_admin import dispatch_retention, patch_rules, rule_delete_cascade, rule_run_history
 from reelwright.session import literal_rows
-from reelwright.sources.run_ledger import HISTORY
 from reelwright.sources.store import Store
 from tests.builders import NOW, ago, template
 from tests.comparison import values

@@ -95,7 +95,8 @@ def audiences(source_dir, rules):
 
 def test_audiences_of_the_stored_rules(spark, source_dir, target_dir, rules, audiences):
     found = rows_of(rule_runs.rule_audiences(spark, source_dir, target_dir))
-    assert Counter(row["rule_code"] for row in found) == Counter({code: len(users) for code, users in audiences.items()})
+    sizes = Counter({code: len(users) for code, users in audiences.items()})
+    assert Counter(row["rule_code"] for row in found) == sizes
     for row in found:
         contexts = audiences[row["rule_code"]].get(row["user_id"])
         assert row["source_rows"] == len(contexts)
@@ -116,7 +117,8 @@ def test_dry_runs_judge_each_rule_alone_and_send_nothing(spark, source_dir, targ
     report = rule_runs.rules_dry_run(spark, source_dir, target_dir)
     assert values(report, *report.columns) == expected
     store = Store(spark, target_dir)
-    assert (store.read(HISTORY).count(), store.read(TASKS).count()) == (len(history), 0)
+    assert store.read(HISTORY).count() == len(history)
+    assert not store.has(TASKS)
 
 
 def test_a_tick_equals_firing_the_stored_rules_in_turn(spark, source_dir):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelwright.operators import dimensions
-from reelwright.sources.event_tables import event_table, quarantine
+from reelwright.sources.event_tables import quarantine, topic_event_table
 from reelwright.sources.keyed_table import KeyedTable
 from reelwright.sources.schemas import SCHEMAS
 from reelwright.sources.store import Store
@@ -34,7 +34,7 @@ def test_an_older_version_read_last_does_not_win(feed):
     broken = {"offset_no": 7, "record_value": "ping"}
     feed(events.load_events, topic_records=[record(offset_no=5, film_id="new"), broken])
     store = feed(events.load_events, topic_records=[record(offset_no=4, film_id="old"), broken])
-    assert values(event_table(store, by_arrival=True).read(), "film_id") == ["new"]
+    assert values(topic_event_table(store).read(), "film_id") == ["new"]
     assert values(quarantine(store).read(), "offset_no") == [7]
 
 
@@ -55,7 +55,8 @@ def test_an_interrupted_backfill_carries_on(spark, make_source, target_dir, monk
         patch.setattr(KeyedTable, "compact", lambda *_: 1 / 0)
         marts.stream_hourly_viewers_approx(spark, source, target_dir)
     for _ in range(2):
-        assert values(marts.stream_hourly_viewers_approx(spark, source, target_dir), "views", "approx_viewers") == [(30, 5)]
+        hours = marts.stream_hourly_viewers_approx(spark, source, target_dir)
+        assert values(hours, "views", "approx_viewers") == [(30, 5)]
 
 
 def test_later_batches_see_refreshed_dimensions(feed, table):
@@ -71,7 +72,8 @@ def test_later_batches_see_refreshed_dimensions(feed, table):
 
 def test_a_revised_view_leaves_its_old_group(feed):
     earlier = ago(hours=1)
-    first = [record(offset_no=n, request_id=name, film_id=film) for n, (name, film) in enumerate(["ax", "by", "cy", "dz"], 10)]
+    films = {"a": "x", "b": "y", "c": "y", "d": "z"}
+    first = [record(offset_no=n, request_id=name, film_id=films[name]) for n, name in enumerate(films, 10)]
     feed(marts.track_film_hours, topic_records=first)
     second = [
         record(offset_no=20, request_id="a", timestamp=earlier.isoformat()),

@@ -49,7 +49,8 @@ def test_segment_codes(table):
 
 def test_film_dimension(table):
     released = [date(2025, 2, 12), date(2025, 2, 13), date(2030, 1, 1), None]
-    links = [genre("f0", "b"), genre("f0", "b2", target_name="b"), genre("f0", "Z"), genre("f1", "c", link_role="Genre")]
+    links = [genre("f0", "b"), genre("f0", "b2", target_name="b"), genre("f0", "Z")]
+    links.append(genre("f1", "c", link_role="Genre"))
     films = table("films", [{"creation_date": day} for day in released])
     assert values(dimensions.film_dimension(films, table("film_links", links), NOW), "film_id", "is_new", "genres") == [
         ("f0", False, ["Z", "b", "b"]),
@@ -63,7 +64,8 @@ def test_calendar_takes_yearly_and_single_holidays(table):
     events = table("user_events", [{}, {"server_time": ago(days=100)}])
     calendar = dimensions.date_dimension(events, ["05-01", "2025-04-20"])
     assert calendar.count() == 366 + 365
-    assert values(calendar.where("is_holiday"), "calendar_date") == [date(2024, 5, 1), date(2025, 4, 20), date(2025, 5, 1)]
+    holidays = [date(2024, 5, 1), date(2025, 4, 20), date(2025, 5, 1)]
+    assert values(calendar.where("is_holiday"), "calendar_date") == holidays
     assert dimensions.date_dimension(table("user_events", [])).count() == 0
 
 
