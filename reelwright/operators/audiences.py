@@ -9,14 +9,15 @@ from reelwright.clock import today
 from reelwright.operators.dimensions import is_new_release
 from reelwright.operators.marts import recent_views, user_activity, user_top_genres, views
 from reelwright.operators.skew import attach, measure
+from reelwright.session import materialize
 
 
 def lapsed_viewers(events: DataFrame, dim_films: DataFrame, as_of: datetime, quiet_days: int = 7) -> DataFrame:
     """Users who were active last month and have since gone quiet, with their favourite genres."""
     silent = F.col("was_active_last_month") & (F.col("last_watch_at") < as_of - timedelta(days=quiet_days))
-    lapsed = measure(user_activity(events, as_of).where(silent).select("user_id"))
+    lapsed = user_activity(events, as_of).where(silent).select("user_id")
     # Few users lapse, so genres are counted for them alone.
-    favourites = user_top_genres(events.join(lapsed.join_side, "user_id", "left_semi"), dim_films, as_of)
+    favourites = user_top_genres(attach(events, lapsed, "user_id", "left_semi"), dim_films, as_of)
     return favourites.withColumn("context", F.to_json(F.struct("top_genres")))
 
 
@@ -57,11 +58,9 @@ def failed_release_viewers(
     events: DataFrame, films: DataFrame, as_of: datetime, early_seconds: int = 900, failing_share: float = 0.7
 ) -> DataFrame:
     """The viewers who gave up early on a new release that most of its viewers gave up on."""
-    new_releases = measure(films.where(is_new_release(as_of)).select("film_id"))
-    progress = (
-        views(events)
-        .where("progress_seconds IS NOT NULL")
-        .join(new_releases.join_side, "film_id", "left_semi")
+    new_releases = films.where(is_new_release(as_of)).select("film_id")
+    progress = materialize(
+        attach(views(events).where("progress_seconds IS NOT NULL"), new_releases, "film_id", "left_semi")
         .groupBy("film_id", "user_id")
         .agg(F.max("progress_seconds").alias("max_progress"))
     )

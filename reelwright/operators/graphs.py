@@ -18,7 +18,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     links = materialize(links.distinct())
     while not _is_star_forest(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = materialize(_small_star(_large_star(links)))
     return links.withColumnRenamed("neighbour", "root")
 
 

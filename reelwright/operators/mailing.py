@@ -7,7 +7,7 @@ from reelwright.functions.common import once
 from reelwright.functions.json_text import STRICT_JSON, as_string, json_fields, json_object
 from reelwright.functions.templates import fill_template, parameter_values, split_template, text_value
 from reelwright.operators.keyed import latest
-from reelwright.operators.skew import measure, task_count
+from reelwright.operators.skew import attach, task_count
 
 LISTED, EVERYONE = "user_ids", "all_users"
 # The account column behind each name that a template may use.
@@ -22,49 +22,44 @@ USER_NAMES = {
 LIST_CHARACTERS_PER_SHARE = 100_000
 
 
-def audience_type() -> Column:
-    """A task's type of audience, null if its JSON is unreadable or names none."""
-    return json_fields(F.col("audience"), ["type"])["type"]
+def classify_audiences(tasks: DataFrame) -> DataFrame:
+    """Add each task's ``audience_type``, null unless it is supported, and its number of ``shares``.
 
-
-def has_supported_audience() -> Column:
-    """Whether a task's audience can be expanded."""
-    return F.coalesce(audience_type().isin(LISTED, EVERYONE), F.lit(False))
-
-
-def with_shares(tasks: DataFrame) -> DataFrame:
-    """Add into how many ``shares`` each task's recipients are split, so that no task is one hot key.
-
-    A task for all users, or one whose recipients are kept elsewhere, gets the most.
+    Recipients are split into shares so that a large mailing is never one hot key.
     """
-    most = _most_shares(tasks)
-    if "audience" not in tasks.columns:
-        return tasks.withColumn("shares", most)
+    named, most = F.col("audience_type"), _most_shares(tasks)
     by_length = F.least(most, F.expr(f"int(1 + length(audience) DIV {LIST_CHARACTERS_PER_SHARE})"))
-    return tasks.withColumn("shares", F.when(audience_type() == EVERYONE, most).otherwise(by_length))
+    return tasks.withColumn("audience_type", once(json_fields(F.col("audience"), ["type"])["type"])).withColumns(
+        {
+            "audience_type": F.when(named.isin(LISTED, EVERYONE), named),
+            "shares": F.when(named == EVERYONE, most).otherwise(by_length),
+        }
+    )
 
 
 def listed_users(tasks: DataFrame, *kept: str) -> DataFrame:
-    """The distinct lower-cased ids that each task lists, with or without an account."""
+    """The distinct lower-cased ids that each classified task lists, with or without an account."""
     values = F.from_json("audience", "values ARRAY<VARIANT>", STRICT_JSON)["values"]
-    listed = tasks.where(audience_type() == LISTED).select("task_id", *kept, F.explode(values).alias("user_id"))
+    listed = _of_type(tasks, LISTED).select("task_id", *kept, F.explode(values).alias("user_id"))
     return listed.withColumn("user_id", F.lower(as_string(F.col("user_id")))).dropna().distinct()
 
 
 def task_recipients(tasks: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each task's users with ``share``, account and ``personal`` parameters; ``login`` is null without an account."""
-    tasks, people = with_shares(tasks), accounts.select(*USER_NAMES.values())
+    """The users of classified tasks with their ``share``, account (null if gone) and ``personal`` parameters."""
+    people = accounts.select(*USER_NAMES.values())
     listed = listed_users(tasks, "shares").select("task_id", "user_id", _share(F.col("shares")))
-    for_all = tasks.where(audience_type() == EVERYONE).select("task_id", _every_share())
+    for_all = _of_type(tasks, EVERYONE).select("task_id", _every_share())
     everyone = people.select("*", _share(_most_shares(tasks))).join(for_all, "share")
     recipients = listed.join(people, "user_id", "left").unionByName(everyone)
     return recipients.join(_personal_parameters(tasks), ["task_id", "user_id"], "left")
 
 
-def rule_recipients(dispatches: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The same for the users that a rule run wrote to, whose contexts are their personal parameters."""
-    listed = dispatches.select("task_id", "user_id", _share(_most_shares(accounts)), F.expr("context AS personal"))
-    return listed.join(accounts.select(*USER_NAMES.values()), "user_id", "left")
+def draft_rule_messages(dispatches: DataFrame, tasks: DataFrame, accounts: DataFrame) -> DataFrame:
+    """``draft_messages`` for the users that rule runs wrote to, whose contexts are their personal parameters."""
+    shares = _most_shares(tasks)
+    listed = dispatches.select("task_id", "user_id", _share(shares), F.col("context").alias("personal"))
+    recipients = listed.join(accounts.select(*USER_NAMES.values()), "user_id", "left")
+    return draft_messages(recipients, tasks.withColumns({"shares": shares, "run_at": F.col("sent_at")}))
 
 
 def render(recipients: DataFrame, tasks: DataFrame) -> DataFrame:
@@ -75,8 +70,7 @@ def render(recipients: DataFrame, tasks: DataFrame) -> DataFrame:
     pieces = f"transform(array(msg_template.subject, msg_template.body), text -> {split_template('text')})"
     templates = tasks.select("msg_template").distinct().selectExpr("*", f"{pieces} AS pieces")
     prepared = (
-        with_shares(tasks)
-        .join(measure(templates).join_side, "msg_template", "left")
+        attach(tasks, templates, "msg_template", "left")
         .withColumn("params", json_object(F.col("params")))
         .withColumn("shared_values", once(F.expr(parameter_values("params"))))
         .select("*", "msg_template.body_format", _every_share())
@@ -127,12 +121,12 @@ def audience_report(tasks: DataFrame, accounts: DataFrame) -> DataFrame:
     everybody = people.agg(tally).scalar()
     kind = F.col("audience_type")
     return (
-        tasks.select("task_id", "channel", "msg_template.code", audience_type().alias("audience_type"))
+        classify_audiences(tasks)
         .join(listed, "task_id", "left")
         .withColumn("tally", F.when(kind == EVERYONE, everybody).when(kind == LISTED, F.coalesce("tally", nobody)))
         .selectExpr(
             "task_id",
-            "code AS template_code",
+            "msg_template.code AS template_code",
             "tally IS NOT NULL AS supported",
             "tally.asked AS requested_users",
             "tally.asked - tally.known AS missing_users",
@@ -142,6 +136,10 @@ def audience_report(tasks: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
+def _of_type(tasks: DataFrame, audience_type: str) -> DataFrame:
+    return tasks.where(F.col("audience_type") == audience_type)
+
+
 def _most_shares(rows: DataFrame) -> Column:
     """Several shares per Spark task, which evens out their hashing to tasks."""
     return F.lit(4 * task_count(rows))

@@ -25,10 +25,8 @@ def best_unseen(tastes: DataFrame, shelves: DataFrame, events: DataFrame, count:
     the work grows with the views, not with users times films. ``tastes`` is read twice.
     """
     ranked = measure(number_by_ranges(shelves, ["genre"], best_first(), "shelf_place")).join_side
-    users = measure(tastes.select("user_id").distinct()).join_side
     seen = materialize(
-        views(events)
-        .join(users, "user_id", "left_semi")
+        attach(views(events), tastes.select("user_id").distinct(), "user_id", "left_semi")
         .select("user_id", "film_id")
         .distinct()
         .join(ranked, "film_id")

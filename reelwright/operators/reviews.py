@@ -8,7 +8,7 @@ from reelwright.operators.community import CALL_ORDER, REQUIREMENTS, USER_FILM,
 from reelwright.operators.graphs import chain_ends
 from reelwright.operators.keyed import union_all
 from reelwright.operators.ordering import number_in_groups, running_by_ranges
-from reelwright.operators.skew import attach, by_group_size
+from reelwright.operators.skew import attach, by_group_size, measure
 from reelwright.session import materialize
 
 USER_REVIEW = ["user_id", "review_id"]
@@ -24,7 +24,7 @@ def live_reviews(calls: DataFrame) -> DataFrame:
     next delete. A user's attempts on one film exclude each other, the earliest going first.
     """
     first_call = f"min_by(struct(user_id, film_id, {REQUIREMENTS['review']} AS is_valid), {CALL_ORDER}) AS first"
-    attempts = (
+    attempts = measure(
         calls.where("kind = 'review' AND review_id IS NOT NULL")
         .groupBy("review_id")
         .agg(F.expr(first_call), F.expr(f"min({CALL_ORDER}) AS opened"))
@@ -32,8 +32,8 @@ def live_reviews(calls: DataFrame) -> DataFrame:
         .select("review_id", "first.user_id", "first.film_id", "opened")
     )
     deletes = calls.where(is_valid("delete_review")).selectExpr(*USER_REVIEW, f"{CALL_ORDER} AS closed")
-    closings = attach(deletes, attempts, USER_REVIEW).where("closed > opened")
-    spans = attempts.join(closings.groupBy("review_id").agg(F.min("closed").alias("closed")), "review_id", "left")
+    closings = deletes.join(attempts.join_side, USER_REVIEW).where("closed > opened")
+    spans = union_all([attempts.rows, closings]).groupBy(*attempts.rows.columns).agg(F.min("closed").alias("closed"))
     return by_group_size(materialize(spans), USER_FILM, small=_survivor_by_walking, large=_survivor_by_jumping)
 
 
@@ -49,7 +49,8 @@ def reviews(calls: DataFrame, live: DataFrame) -> DataFrame:
         return rows.groupBy("review_id").agg(*[F.expr(text.format(field)) for text in aggregates for field in EDITABLE])
 
     # A field last changed with the first version that sets it after the last one that differs.
-    final = per_review(versions, "max_by({0}, call) FILTER (WHERE {0} IS NOT NULL) AS final_{0}")
+    edits = versions.where("kind = 'edit_review'")
+    final = per_review(edits, "max_by({0}, call) FILTER (WHERE {0} IS NOT NULL) AS final_{0}")
     outdated = per_review(
         attach(versions, final, "review_id"),
         "max(call) FILTER (WHERE ({0} IS NOT NULL OR call = opened) AND NOT {0} <=> final_{0}) AS outdated_{0}",
@@ -57,7 +58,7 @@ def reviews(calls: DataFrame, live: DataFrame) -> DataFrame:
     changed_at = "min(call.called_at) FILTER (WHERE {0} IS NOT NULL AND call > outdated_{0})"
     changes = [changed_at.format(field) for field in EDITABLE]
     return (
-        attach(versions, outdated, "review_id")
+        attach(versions, outdated, "review_id", "left")
         .groupBy("review_id", *USER_FILM)
         .agg(
             *[F.expr(f"max_by({field}, call) FILTER (WHERE {field} IS NOT NULL) AS {field}") for field in EDITABLE],

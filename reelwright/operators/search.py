@@ -13,7 +13,7 @@ from reelwright.operators.catalogue import CREW_LISTS
 from reelwright.operators.keyed import top_rows
 from reelwright.operators.skew import attach, measure, task_count
 from reelwright.operators.typos import close_terms
-from reelwright.session import materialize
+from reelwright.session import in_parallel, materialize
 
 CREW_FIELDS = {role: f"{name}_names" for role, name in CREW_LISTS.items()}
 FIELD_BOOSTS = {"title": 3, "description": 1} | dict.fromkeys(CREW_FIELDS.values(), 1)
@@ -41,8 +41,8 @@ def count_terms(texts: DataFrame, text: str, keys: list[str], stemmed: bool = Fa
         return _count(texts, terms(F.col(text)), keys)
     stop_words = [*ENGLISH_STOP_WORDS, *StopWordsRemover.loadDefaultStopWords("russian")]
     words = materialize(_count(texts, terms(without_possessives(F.col(text)), stop_words), keys))
-    stems = measure(words.select("term").distinct().withColumn("stem", stem(F.col("term"))))
-    by_stem = words.join(stems.join_side, "term").groupBy(*keys, F.col("stem").alias("term"))
+    stems = words.select("term").distinct().withColumn("stem", stem(F.col("term")))
+    by_stem = attach(words, stems, "term").groupBy(*keys, F.col("stem").alias("term"))
     return by_stem.agg(F.sum("term_freq").alias("term_freq"))
 
 
@@ -57,13 +57,18 @@ def field_texts(films: DataFrame, links: DataFrame) -> DataFrame:
 def build_index(films: DataFrame, links: DataFrame, stemmed: bool = False) -> SearchIndex:
     """Index the titles, descriptions and crew names of the catalogue."""
     counts = materialize(count_terms(field_texts(films, links), "text", ["field_name", "film_id"], stemmed))
-    lengths = counts.groupBy("field_name", "film_id").agg(F.sum("term_freq").alias("field_length"))
-    spread = counts.groupBy("field_name", "term").agg(F.count("*").alias("doc_freq"))
-    postings = attach(attach(counts, lengths, ["field_name", "film_id"]), spread, ["field_name", "term"])
+    per_film, per_term = ["field_name", "film_id"], ["field_name", "term"]
+    summaries = [
+        counts.groupBy(*per_film).agg(F.sum("term_freq").alias("field_length")),
+        counts.groupBy(*per_term).agg(F.count("*").alias("doc_freq")),
+    ]
+    lengths, spread = in_parallel(counts.sparkSession, measure, summaries)
+    postings = counts.join(lengths.join_side, per_film).join(spread.join_side, per_term)
+    totals = F.count("*").alias("film_count"), F.avg("field_length").alias("mean_length")
     return SearchIndex(
         postings.select("field_name", "term", "film_id", "term_freq", "field_length", "doc_freq"),
-        counts.select("term").distinct(),
-        lengths.groupBy("field_name").agg(F.count("*").alias("film_count"), F.avg("field_length").alias("mean_length")),
+        spread.rows.select("term").distinct(),
+        lengths.rows.groupBy("field_name").agg(*totals),
         stemmed,
     )
 
@@ -90,7 +95,7 @@ def search(index: SearchIndex, phrases: DataFrame, count: int = 50, fuzzy: bool
         .groupBy("shard", "phrase", "film_id")
         .agg(F.expr(f"greatest({', '.join(field_scores)}) AS score"))
     )
-    in_shard, by_relevance = Window.partitionBy("shard", "phrase"), [F.desc("relevance"), "film_id"]
+    in_shard, by_relevance = Window.partitionBy("phrase", "shard"), [F.desc("relevance"), "film_id"]
     shortlists = materialize(
         hits.withColumn("relevance", F.round("score", 6))
         .withColumn("place", F.row_number().over(in_shard.orderBy(*by_relevance)))

@@ -10,7 +10,7 @@ from reelwright.operators.catalogue import best_first
 from reelwright.operators.dimensions import genre_links
 from reelwright.operators.keyed import top_rows, union_all
 from reelwright.operators.ordering import number_by_ranges
-from reelwright.operators.skew import attach, measure
+from reelwright.operators.skew import attach, task_count
 from reelwright.session import materialize
 
 # A set of up to this many genres has few enough subsets to list them.
@@ -21,7 +21,7 @@ def similar_films(films: DataFrame, links: DataFrame, count: int = 50) -> DataFr
     """For each film, the best-rated other films that share a genre with it, and how many there are in all."""
     genre_sets = genre_links(links).groupBy("film_id").agg(F.expr("sort_array(collect_set(target_id)) AS genres"))
     catalogue = materialize(films.select("film_id", "title", "rating").join(genre_sets, "film_id"))
-    sets = catalogue.groupBy("genres").agg(F.count("*").alias("films"))
+    sets = materialize(catalogue.groupBy("genres").agg(F.count("*").alias("films")))
 
     # One film more than asked for, since a film may be among the best of its own genres.
     members = catalogue.selectExpr("explode(genres) AS genre", "film_id", "title", "rating")
@@ -36,8 +36,7 @@ def similar_films(films: DataFrame, links: DataFrame, count: int = 50) -> DataFr
     )
     others = f"slice(filter(shortlist, other -> other.film_id != film_id), 1, {count:d})"
     return (
-        catalogue.select("film_id", "genres")
-        .join(measure(shortlists).join_side, "genres")
+        attach(catalogue.select("film_id", "genres").repartition(task_count(catalogue)), shortlists, "genres")
         .selectExpr("film_id", "reach", f"posexplode({others}) AS (position, other)")
         .selectExpr(
             "film_id",
@@ -54,7 +53,7 @@ def _films_in_reach(catalogue: DataFrame, sets: DataFrame) -> DataFrame:
     """Per set of genres, the exact number of films that have at least one of them."""
     is_narrow = F.size("genres") <= NARROW_SET
     parts = [_reach_by_subsets(sets.where(is_narrow))]
-    if not catalogue.where(~is_narrow).isEmpty():
+    if not sets.where(~is_narrow).isEmpty():
         parts.append(_reach_by_bitmaps(sets.where(is_narrow), catalogue.where(~is_narrow)))
         parts.append(_reach_by_bitmaps(sets.where(~is_narrow), catalogue))
     return union_all(parts).groupBy("genres").agg(F.sum("reach").alias("reach"))

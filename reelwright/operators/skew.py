@@ -39,8 +39,9 @@ class Measured:
 def measure(rows: DataFrame) -> Measured:
     """Materialize and size the rows, before they are joined to something much larger.
 
-    Left to itself, Spark learns that a computed side is small only after it has begun to shuffle
-    the large one.
+    Left to itself, Spark learns that a computed side is small only after it has shuffled the large
+    one by its hot key. And it splits a skewed join only if both sides come straight out of a
+    shuffle, which a materialized side does and an aggregate on the join key does not.
     """
     size = Observation()
     as_text = F.struct(*rows.columns).cast("string")
@@ -70,14 +71,9 @@ def by_group_size(rows: DataFrame, group: Sequence[str], small: Step, large: Ste
     return small(without(rows, hot.join_side, group)).unionByName(large(matching(rows, hot.join_side, group)))
 
 
-def attach(rows: DataFrame, summary: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows that may have hot keys to a summary that was just aggregated by the same keys.
-
-    Adaptive execution splits a skewed join only if both sides come straight out of a shuffle,
-    which an aggregate does not. Rebalancing the summary gives it that shuffle, and also its true
-    size, so that it is broadcast when, and only when, it turns out small.
-    """
-    return rows.join(summary.hint("rebalance"), keys if isinstance(keys, str) else list(keys), how)
+def attach(rows: DataFrame, side: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows that may have hot keys to a computed side, which is measured first."""
+    return rows.join(measure(side).join_side, keys if isinstance(keys, str) else list(keys), how)
 
 
 def _setting(rows: DataFrame, name: str) -> int:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.functions.common import once
-from reelwright.operators.skew import measure, task_count
+from reelwright.operators.skew import attach, task_count
 from reelwright.session import materialize
 
 # Longer query terms have too many shortened forms, and are matched by their thirds instead.
@@ -34,7 +34,7 @@ def close_terms(query_terms: DataFrame, index_terms: DataFrame) -> DataFrame:
     index_keys = _shortened(index.where(f"length(index_term) <= {SHORT_TERM + 2}"), "index_term").union(
         _thirds(sizes.selectExpr("*", "explode(sequence(-2, 2)) AS shift"), "index_term")
     )
-    candidates = index_keys.join(measure(query_keys).join_side, "key").select("query_term", "index_term").distinct()
+    candidates = attach(index_keys, query_keys, "key").select("query_term", "index_term").distinct()
     return with_edits(candidates, "query_term", "index_term").where(f"edits <= {allowance('query_term')}")
 
 

@@ -13,7 +13,7 @@ from reelwright.operators import community, reviews
 from reelwright.operators.community import USER_FILM
 from reelwright.operators.ordering import number_in_groups
 from reelwright.operators.reviews import USER_REVIEW
-from reelwright.operators.skew import Measured, measure
+from reelwright.operators.skew import Measured, attach, measure
 from reelwright.session import materialize
 from reelwright.sources.keyed_table import KeyedTable
 from reelwright.sources.store import Store, append
@@ -51,13 +51,12 @@ class CallTable:
         table, journal = self.stored(store), f"{self.name}_calls"
         new_calls = load.where(F.col("kind").isin(*self.kinds))
         if table.exists():
-            new_calls = materialize(new_calls.distinct())
-            call_ids = measure(new_calls.select("call_id")).join_side
-            known = store.read(journal).join(call_ids, "call_id", "left_semi")
-            scope, deciding = self.narrow(store.read(journal).unionByName(new_calls), new_calls)
+            arrived = measure(new_calls.distinct())
+            scope, deciding = self.narrow(store.read(journal).unionByName(arrived.rows), arrived.rows)
             rows = self.derive(materialize(deciding)).join(scope.join_side, self.keys, "left_semi")
             change = table.upsert(rows, scope.rows)
-            new_calls = new_calls.join(known, "call_id", "left_anti")
+            known = store.read(journal).join(arrived.join_side, "call_id", "left_semi")
+            new_calls = arrived.rows.join(known, "call_id", "left_anti")
         else:
             change = table.create(self.derive(new_calls))
             new_calls = new_calls.distinct()
@@ -88,7 +87,7 @@ def _shaken_votes(calls: DataFrame, new_calls: DataFrame) -> tuple[Measured, Dat
 
 
 def _about(calls: DataFrame, named: DataFrame) -> DataFrame:
-    return calls.join(measure(named.select("review_id").distinct()).join_side, "review_id", "left_semi")
+    return attach(calls, named.select("review_id").distinct(), "review_id", "left_semi")
 
 
 RATINGS = CallTable("ratings", USER_FILM, ("rate", "unrate"), community.ratings, _same_user_and_film)

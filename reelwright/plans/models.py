@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelwright.clock import DEFAULT_AS_OF
 from reelwright.operators import community, dimensions, propensity, rating_model, tastes
 from reelwright.operators.propensity import CLICK_WINDOW
+from reelwright.operators.skew import measure
 from reelwright.session import literal_rows, materialize
 from reelwright.sources.store import Store, replace
 from reelwright.sources.tables import read_tables
@@ -39,6 +40,7 @@ def rating_prediction(
     """Learn from the older ratings, and predict those of the last days."""
     calls, films = read_tables(spark, source_dir, "community_calls", "films")
     ratings = materialize(community.last_scores(calls))
+    films = measure(films.select("film_id", "rating")).join_side
     is_held_out = F.col("updated_at") > as_of - timedelta(days=held_out_days)
     model = rating_model.train(ratings.where(~is_held_out), films)
     predictions = materialize(model.predict(ratings.where(is_held_out), films))

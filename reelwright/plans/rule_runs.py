@@ -171,9 +171,8 @@ def winback_letters(
 
 def write_letters(ledger: RunLedger, runs: list[Run], accounts: DataFrame, as_of: datetime) -> DataFrame:
     """Render the tasks of finished runs into the store's outbox, and return those runs' messages."""
-    tasks = ledger.tasks(runs).withColumnRenamed("sent_at", "run_at")
-    recipients = mailing.rule_recipients(ledger.dispatches(runs), accounts)
-    add_messages(ledger.store, mailing.draft_messages(recipients, tasks), as_of)
+    tasks = ledger.tasks(runs)
+    add_messages(ledger.store, mailing.draft_rule_messages(ledger.dispatches(runs), tasks, accounts), as_of)
     return outbox_table(ledger.store).read().join(tasks.select("task_id", "rule_code", "run_id"), "task_id")
 
 

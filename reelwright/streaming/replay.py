@@ -24,30 +24,39 @@ def replay(
     The query stops after each delivery and resumes from its checkpoint for the next. A backfill
     that was interrupted therefore carries on where it was, and one that finished does nothing.
     """
-    folder = store.folder
-
-    def split(name: str) -> None:
-        if store.mark(f"replay:{name}") is None:
-            held = f"replay/{name}/held-{uuid.uuid4().hex}"
-            delivery = F.pmod(F.xxhash64("*"), F.lit(deliveries))
-            tables[name].withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder.path(held))
-            folder.make(f"replay/{name}/landed")
-            store.commit(marks={f"replay:{name}": held})
-
-    in_parallel(store.spark, split, tables)
-    streams = [
-        store.spark.readStream.schema(rows.schema)
-        .option("recursiveFileLookup", True)
-        .parquet(folder.path(f"replay/{name}/landed"))
-        for name, rows in tables.items()
-    ]
-    writer = writer_for(*streams).trigger(availableNow=True)
-    waiting = {name: [part for part in folder.children(store.mark(f"replay:{name}")) if "=" in part] for name in tables}
-    while True:
-        for name, parts in waiting.items():
-            if parts:
-                part = parts.pop(0)
-                folder.move(f"{store.mark(f'replay:{name}')}/{part}", f"replay/{name}/landed/{part}")
+    landings = in_parallel(store.spark, lambda name: _Landing(store, name, tables[name], deliveries), tables)
+    writer = writer_for(*[landing.stream() for landing in landings]).trigger(availableNow=True)
+    for _ in range(max(1, *[len(landing.waiting) for landing in landings])):
+        for landing in landings:
+            landing.deliver()
         writer.start().awaitTermination()
-        if not any(waiting.values()):
-            return
+
+
+class _Landing:
+    """The folder that a stream watches, and the parts of a table that are still to be moved into it."""
+
+    def __init__(self, store: Store, name: str, rows: DataFrame, deliveries: int):
+        self._store, self._schema, self._landed = store, rows.schema, f"replay/{name}/landed"
+        self._held = store.mark(f"replay:{name}")
+        if self._held is None:
+            self._held = f"replay/{name}/held-{uuid.uuid4().hex}"
+            parts = rows.withColumn("delivery", F.pmod(F.xxhash64("*"), F.lit(deliveries)))
+            parts.write.partitionBy("delivery").parquet(store.folder.path(self._held))
+            if not self.waiting:
+                # One empty batch, so that the job still creates its tables.
+                rows.write.parquet(store.folder.path(f"{self._held}/delivery=0"))
+            store.folder.make(self._landed)
+            store.commit(marks={f"replay:{name}": self._held})
+
+    @property
+    def waiting(self) -> list[str]:
+        return [part for part in self._store.folder.children(self._held) if part.startswith("delivery=")]
+
+    def stream(self) -> DataFrame:
+        reader = self._store.spark.readStream.schema(self._schema).option("recursiveFileLookup", True)
+        return reader.parquet(self._store.folder.path(self._landed))
+
+    def deliver(self) -> None:
+        """Move the next part, if any is left, to where the stream finds it."""
+        for part in self.waiting[:1]:
+            self._store.folder.move(f"{self._held}/{part}", f"{self._landed}/{part}")

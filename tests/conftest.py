@@ -18,8 +18,13 @@ pytest.register_assert_rewrite("tests.comparison")
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
-    session = build_session("local[*]", settings | {"spark.driver.memory": "4g"})
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

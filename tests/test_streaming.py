@@ -59,6 +59,10 @@ def test_an_interrupted_backfill_carries_on(spark, make_source, target_dir, monk
         assert values(hours, "views", "approx_viewers") == [(30, 5)]
 
 
+def test_an_empty_backfill_leaves_empty_tables(spark, make_source):
+    assert events.stream_event_load(spark, make_source()).count() == 0
+
+
 def test_later_batches_see_refreshed_dimensions(feed, table):
     def writer_for(title: str):
         films = dimensions.film_dimension(table("films", [{"title": title}]), table("film_links", []), NOW)
