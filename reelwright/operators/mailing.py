@@ -114,6 +114,7 @@ def draft_messages(recipients: DataFrame, tasks: DataFrame) -> DataFrame:
 
 def audience_report(tasks: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per task, how many users it asks for and how many of them are unknown or have no address."""
+    tasks = classify_audiences(tasks)
     people = accounts.selectExpr("user_id", "coalesce(email, '') = '' AS lacks_address")
     tally = F.expr("struct(count(*) AS asked, count(lacks_address) AS known, count_if(lacks_address) AS lacking)")
     listed = listed_users(tasks).join(people, "user_id", "left").groupBy("task_id").agg(tally.alias("tally"))
@@ -121,8 +122,7 @@ def audience_report(tasks: DataFrame, accounts: DataFrame) -> DataFrame:
     everybody = people.agg(tally).scalar()
     kind = F.col("audience_type")
     return (
-        classify_audiences(tasks)
-        .join(listed, "task_id", "left")
+        tasks.join(listed, "task_id", "left")
         .withColumn("tally", F.when(kind == EVERYONE, everybody).when(kind == LISTED, F.coalesce("tally", nobody)))
         .selectExpr(
             "task_id",
