@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-type Rewrites = Sequence[tuple[str, str]]
+Rewrites = Sequence[tuple[str, str]]
 
 # English. A y that acts as a consonant is written Y while the rules run.
 VOWEL, CONSONANT = "[aeiouy]", "[^aeiouy#]"

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -74,6 +74,10 @@ def collect_rules(rules: DataFrame) -> list[Rule]:
 def within_interval(history: DataFrame, rules: Sequence[Rule], as_of: datetime) -> DataFrame:
     """The pairs of ``rule_id`` and ``user_id`` whose last dispatch is younger than the rule's interval."""
     intervals = literal_rows(history.sparkSession, map(vars, set(rules)), "rule_id STRING, cap_days INT")
+    longest = max((rule.cap_days or 0 for rule in rules), default=0)
+    if longest < as_of.toordinal() - 1:
+        # A plain bound, unlike each rule's own, lets the scan skip the older history.
+        history = history.where(F.col("sent_at") > as_of - timedelta(days=longest))
     return (
         history.join(F.broadcast(intervals), "rule_id")
         .where(F.timestamp_diff("DAY", "sent_at", F.lit(as_of)) < F.col("cap_days"))

@@ -14,7 +14,7 @@ from reelwright.operators.skew import attach
 CHANNELS = ["email", "ws"]
 
 # By the name of a check: the column that it looks at, and what must hold.
-type Checks = dict[str, tuple[str, Column]]
+Checks = dict[str, tuple[str, Column]]
 
 
 def delivery_checks() -> Checks:

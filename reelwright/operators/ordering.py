@@ -16,8 +16,8 @@ from reelwright.operators.keyed import join_with_nulls
 from reelwright.operators.skew import by_group_size, measure
 from reelwright.session import materialize
 
-type Order = Sequence[Column | str]
-type Running = Literal["sum", "max", "min"]
+Order = Sequence[Column | str]
+Running = Literal["sum", "max", "min"]
 
 # Per kind of running aggregate: the aggregate, and how a slice's own value joins the carried one.
 _RUNNING = {

@@ -15,7 +15,7 @@ DEFAULTS = {MAX_GROUP_ROWS_SETTING: 100_000, MAX_BROADCAST_BYTES_SETTING: 32 * 2
 # Roughly what a broadcast hash table spends on a row beyond its values.
 ROW_OVERHEAD_BYTES = 48
 
-type Step = Callable[[DataFrame], DataFrame]
+Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -32,8 +32,9 @@ class Measured:
     @property
     def join_side(self) -> DataFrame:
         """The rows for a join: broadcast if they are small, else shuffled, with hot keys split adaptively."""
+        is_allowed = not self.rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
         is_small = self.size_bytes <= _setting(self.rows, MAX_BROADCAST_BYTES_SETTING)
-        return F.broadcast(self.rows) if is_small else self.rows
+        return F.broadcast(self.rows) if is_allowed and is_small else self.rows
 
 
 def measure(rows: DataFrame) -> Measured:
@@ -76,5 +77,11 @@ def attach(rows: DataFrame, side: DataFrame, keys: str | Sequence[str], how: str
     return rows.join(measure(side).join_side, keys if isinstance(keys, str) else list(keys), how)
 
 
+def not_yet_in(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows whose key a much larger table lacks. That table is filtered rather than shuffled, if it can be."""
+    known = attach(stored.select(key), rows.select(key), key, "left_semi")
+    return rows.join(known, key, "left_anti")
+
+
 def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(DEFAULTS[name])))

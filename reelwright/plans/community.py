@@ -13,7 +13,7 @@ from reelwright.operators import community, reviews
 from reelwright.operators.community import USER_FILM
 from reelwright.operators.ordering import number_in_groups
 from reelwright.operators.reviews import USER_REVIEW
-from reelwright.operators.skew import Measured, attach, measure
+from reelwright.operators.skew import Measured, attach, measure, not_yet_in
 from reelwright.session import materialize
 from reelwright.sources.keyed_table import KeyedTable
 from reelwright.sources.store import Store, append
@@ -51,18 +51,20 @@ class CallTable:
         table, journal = self.stored(store), f"{self.name}_calls"
         new_calls = load.where(F.col("kind").isin(*self.kinds))
         if table.exists():
-            arrived = measure(new_calls.distinct())
-            scope, deciding = self.narrow(store.read(journal).unionByName(arrived.rows), arrived.rows)
+            unseen = measure(not_yet_in(new_calls.distinct(), store.read(journal), "call_id"))
+            if unseen.is_empty:
+                return
+            new_calls = unseen.rows
+            scope, deciding = self.narrow(store.read(journal).unionByName(new_calls), new_calls)
             rows = self.derive(materialize(deciding)).join(scope.join_side, self.keys, "left_semi")
             change = table.upsert(rows, scope.rows)
-            known = store.read(journal).join(arrived.join_side, "call_id", "left_semi")
-            new_calls = arrived.rows.join(known, "call_id", "left_anti")
         else:
             change = table.create(self.derive(new_calls))
             new_calls = new_calls.distinct()
         invalid = new_calls.where(~F.coalesce(community.is_valid(*self.kinds), F.lit(False)))
         store.commit(change, append(journal, new_calls), append(f"{self.name}_invalid_calls", invalid))
         table.compact()
+        store.merge_appends(journal)
 
 
 def _same_user_and_film(calls: DataFrame, new_calls: DataFrame) -> tuple[Measured, DataFrame]:

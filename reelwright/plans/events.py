@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelwright.clock import DEFAULT_AS_OF
 from reelwright.operators import attribution, dimensions, events, logs, marts
 from reelwright.operators.events import EVENT_COLUMNS, EVENT_KEY
+from reelwright.operators.keyed import union_all
 from reelwright.operators.skew import measure
 from reelwright.session import materialize, scratch_folder, side_by_side
 from reelwright.sources.event_tables import event_table, merge_events, quarantine, sort_out, topic_event_table
@@ -31,7 +32,8 @@ def event_table_upsert(
 ) -> DataFrame:
     """Merge waiting topic records into the event table, and say of each event what became of it."""
     store = Store(spark, target_dir)
-    before, arrived = _merge_topic_records(store, source_dir, as_of)
+    before, arrived, rejected = _stored_and_waiting(store, source_dir)
+    merge_events(store, arrived, as_of, quarantine(store).upsert(rejected))
     keys = measure(arrived.select(*EVENT_KEY))
     known = before.join(keys.join_side, EVENT_KEY, "left_semi").selectExpr(*EVENT_KEY, "'replaced' AS outcome")
     outcomes = measure(keys.rows.join(known, EVENT_KEY, "left").fillna({"outcome": "inserted"}))
@@ -95,8 +97,13 @@ def closed_loop_conversion(
     """Merge waiting reactions and link clicks into the event table, and show how conversion moved."""
     store = Store(spark, target_dir)
     container_logs, history, rules = read_tables(spark, source_dir, "container_logs", "dispatch_history", "alert_rules")
-    events_before, _ = _merge_topic_records(store, source_dir, as_of)
-    merge_events(store, logs.click_events(logs.link_clicks(logs.link_hits(container_logs))), as_of)
+    (events_before, arrived, rejected), clicks = side_by_side(
+        spark,
+        lambda: _stored_and_waiting(store, source_dir),
+        lambda: measure(logs.click_events(logs.link_clicks(logs.link_hits(container_logs)))),
+    )
+    newest = union_all([arrived.join(clicks.join_side, EVENT_KEY, "left_anti"), clicks.rows])
+    merge_events(store, newest, as_of, quarantine(store).upsert(rejected))
     sent = dimensions.dispatch_log(history, rules)
     before = marts.rule_conversion(sent, events_before).selectExpr("rule_code", "clicked_users AS clicked_before")
     after = store.save("mart_rule_conversion", marts.rule_conversion(sent, event_table(store).read()))
@@ -111,13 +118,11 @@ def click_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
     return attribution.attribute_clicks(user_events, dimensions.dispatch_log(history, rules))
 
 
-def _merge_topic_records(store: Store, source_dir: str, as_of: datetime) -> tuple[DataFrame, DataFrame]:
-    """Merge into the event table, which starts as the source's. Return it as it was, and the new events."""
+def _stored_and_waiting(store: Store, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The event table, which starts as the source's; the events in the topics; and the rejected records."""
     user_events, records = read_tables(store.spark, source_dir, "user_events", "topic_records")
     table = event_table(store)
     _, (arrived, rejected) = side_by_side(
         store.spark, lambda: store.create_missing(table.create(user_events)), lambda: sort_out(records)
     )
-    before = table.read()
-    merge_events(store, arrived.select(*EVENT_COLUMNS), as_of, quarantine(store).upsert(rejected))
-    return before, arrived
+    return table.read(), arrived.select(*EVENT_COLUMNS), rejected

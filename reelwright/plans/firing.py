@@ -22,22 +22,20 @@ from reelwright.sources.store import Store
 NO_TEMPLATE = "The rule has no active template."
 AUDIENCE = "user_id STRING, source_rows BIGINT, context STRING"
 
-type Audiences = Mapping[Rule, DataFrame | RuleError]
+Audiences = Mapping[Rule, DataFrame | RuleError]
 
 
-def sql_audiences(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None, as_of: datetime, rules: Sequence[Rule]
-) -> Audiences:
+def sql_audiences(warehouse: Warehouse, rules: Sequence[Rule]) -> Audiences:
     """Run each rule's SQL to its end, so that a rule that fails does so alone.
 
     The SQL runs in a session of its own, which knows by name the events and the warehouse tables
     that the rules mention, freshly refreshed.
     """
-    session = isolated_session(spark, {"spark.sql.runSQLOnFiles": "false"})
+    store, as_of = warehouse.store, warehouse.as_of
     mentioned = {word for rule in rules for word in re.findall(r"\w+", rule.sql_query.lower())} & RECIPES.keys()
-    warehouse = Warehouse(Store(session, warehouse_dir), source_dir, as_of)
     warehouse.refresh(mentioned)
-    warehouse.register(mentioned)
+    session = isolated_session(store.spark, {"spark.sql.runSQLOnFiles": "false"})
+    Warehouse(Store(session, store.folder.root), warehouse.source_dir, as_of).register(mentioned)
 
     def select(rule: Rule) -> DataFrame | RuleError:
         try:
@@ -78,7 +76,7 @@ def fire(
     rules = {turn: run.rule for turn, run in turns.items()}
     live = {turn: run.rule for turn, run in turns.items() if not run.is_dry_run}
 
-    stacked = stack_audiences(ledger.store.spark, audiences, "turn", "INT").drop("source_rows")
+    stacked = stack_audiences(ledger.store.spark, audiences, "turn", "INT").select("turn", "user_id", "context")
     screened = dispatch.screen(stacked, rules, ledger.history(), as_of, daily_cap)
     sizes = dispatch.audience_sizes(screened)
     reached, sent = {}, []

@@ -17,6 +17,11 @@ RULES = "alert_rules"
 WEEK = timedelta(days=7)
 
 
+def current_rules(store: Store, source_dir: str) -> DataFrame:
+    """The rules as edits and deletions in this store have left them, or else the source's."""
+    return store.read(RULES) if store.has(RULES) else read_table(store.spark, source_dir, RULES)
+
+
 def rule_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check every rule as at registration, without running its SQL."""
     return read_table(spark, source_dir, RULES).select("rule_code", rule_admin.rule_errors().alias("errors"))
@@ -53,9 +58,8 @@ def rule_delete_cascade(
 ) -> DataFrame:
     """Delete the rules that meet a SQL condition together with their runs and history, and report what went."""
     store = Store(spark, target_dir)
-    rules, history = read_tables(spark, source_dir, RULES, HISTORY)
-    ledger = RunLedger(store, rules, history)
-    rules = store.read(RULES) if store.has(RULES) else rules
+    rules = current_rules(store, source_dir)
+    ledger = RunLedger(store, rules, read_table(spark, source_dir, HISTORY))
     runs, history = ledger.runs.read(), ledger.history()
     doomed = rules.where(condition).select("rule_id")
     store.commit(

@@ -8,36 +8,88 @@ from pyspark.sql import functions as F
 
 from reelwright.clock import DEFAULT_AS_OF
 from reelwright.functions.ids import link_click_id
-from reelwright.operators import audiences, dimensions, dispatch, mailing
+from reelwright.operators import dispatch, mailing
 from reelwright.operators.dispatch import DAILY_CAP, MAX_RULES, collect_rules
 from reelwright.operators.keyed import join_with_nulls
 from reelwright.operators.rule_admin import interrupted_runs
 from reelwright.operators.rule_sql import RuleError
+from reelwright.plans.audiences import audience_winback
 from reelwright.plans.firing import fire, sql_audiences, stack_audiences
-from reelwright.session import collect_small, literal_rows, side_by_side
+from reelwright.plans.rule_admin import current_rules
+from reelwright.plans.warehouse import Warehouse
+from reelwright.session import collect_small, literal_rows
 from reelwright.sources.outbox_tables import add_messages, outbox_table
 from reelwright.sources.run_ledger import RUN_KEY, Run, RunLedger
 from reelwright.sources.store import Store
-from reelwright.sources.tables import read_table, read_tables
+from reelwright.sources.tables import read_tables
 
 WINBACK_RULE = "lapsed_viewers"
 MANUAL_RUN = "manual-1"
 
 
+class RuleRunner:
+    """The rules of a store at one time, with the warehouse that they read and the ledger that they write."""
+
+    def __init__(self, store: Store, source_dir: str, as_of: datetime, daily_cap: int = DAILY_CAP):
+        self.as_of, self.daily_cap = as_of, daily_cap
+        self.warehouse = Warehouse(store, source_dir, as_of)
+        rule_table = current_rules(store, source_dir)
+        self.rules = collect_rules(rule_table)
+        self.ledger = RunLedger(store, rule_table, self.warehouse.read("dispatch_history"))
+
+    def fire(self, runs: list[Run]) -> list[Run]:
+        """Carry out runs on the audiences that their rules' SQL selects."""
+        fire(self.ledger, runs, partial(sql_audiences, self.warehouse), self.as_of, self.daily_cap)
+        return runs
+
+    def tick(self, rule_code: str | None = None, run_id: str | None = None, dry_run: bool = False) -> list[Run]:
+        """Fire one rule, or else the enabled ones; a dry run tries them all.
+
+        The default run id repeats with the time, and is safe inside a message's link.
+        """
+        if rule_code is None:
+            chosen = [rule for rule in self.rules if rule.is_enabled or dry_run]
+        else:
+            chosen = [rule for rule in self.rules if rule.rule_code == rule_code]
+        run_id = run_id or f"tick-{self.as_of.astimezone(UTC):%Y%m%dT%H%M%SZ}"
+        return self.fire([Run(rule, run_id, dry_run) for rule in chosen])
+
+    def win_back(self, rule_code: str, run_id: str, dry_run: bool = False) -> list[Run]:
+        """Fire a rule, if it exists, at the lapsed viewers instead of at the result of its own SQL."""
+        lapsed = partial(audience_winback, self.ledger.store.spark, self.warehouse.source_dir, self.as_of)
+        runs = [Run(rule, run_id, dry_run) for rule in self.rules if rule.rule_code == rule_code]
+        fire(self.ledger, runs, lambda rules: dict.fromkeys(rules, lapsed()), self.as_of, self.daily_cap)
+        return runs
+
+    def interrupted(self, grace_seconds: int) -> list[Run]:
+        """The runs that a crash left running, oldest first."""
+        by_id = {rule.rule_id: rule for rule in self.rules}
+        stale = (
+            interrupted_runs(self.ledger.runs.read(), self.as_of, grace_seconds)
+            .where(F.col("rule_id").isin(list(by_id)))
+            .orderBy("started_at", F.asc_nulls_last("run_id"), "rule_code", "entry_no")
+        )
+        found = collect_small(stale, MAX_RULES, "interrupted runs")
+        return [Run(by_id[row.rule_id], row.run_id, entry_no=row.entry_no) for row in found]
+
+    def write_letters(self, runs: list[Run]) -> DataFrame:
+        """Render the tasks of finished runs into the store's outbox, and return those runs' messages."""
+        store, tasks = self.ledger.store, self.ledger.tasks(runs)
+        drafts = mailing.draft_rule_messages(self.ledger.dispatches(runs), tasks, self.warehouse.read("accounts"))
+        add_messages(store, tasks, drafts, self.as_of)
+        return outbox_table(store).read().join(tasks.select("task_id", "rule_code", "run_id"), "task_id")
+
+
 def rule_audiences(
-    spark: SparkSession,
-    source_dir: str,
-    target_dir: str | None = None,
-    warehouse_dir: str | None = None,
-    as_of: datetime = DEFAULT_AS_OF,
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Run every rule's SQL and reduce it to users with a context; failures go to ``rule_failures``."""
-    rules = collect_rules(read_table(spark, source_dir, "alert_rules"))
-    selected = sql_audiences(spark, source_dir, warehouse_dir, as_of, rules)
+    store = Store(spark, target_dir)
+    selected = sql_audiences(Warehouse(store, source_dir, as_of), collect_rules(current_rules(store, source_dir)))
     by_code = {rule.rule_code: audience for rule, audience in selected.items()}
     errors = {code: str(found) for code, found in by_code.items() if isinstance(found, RuleError)}
     failures = [{"rule_code": code, "error": error} for code, error in errors.items()]
-    Store(spark, target_dir).save("rule_failures", literal_rows(spark, failures, "rule_code STRING, error STRING"))
+    store.save("rule_failures", literal_rows(spark, failures, "rule_code STRING, error STRING"))
     return stack_audiences(spark, by_code, "rule_code", "STRING")
 
 
@@ -53,18 +105,15 @@ def rules_dry_run(
     spark: SparkSession,
     source_dir: str,
     target_dir: str | None = None,
-    warehouse_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     daily_cap: int = DAILY_CAP,
     rule_code: str | None = None,
     run_id: str | None = None,
 ) -> DataFrame:
     """Try every rule, or one, without sending, and report its audience before and after the caps."""
-    rules, ledger = _open(spark, source_dir, target_dir)
-    run_id = run_id or _run_id("dry", as_of)
-    runs = [Run(rule, run_id, is_dry_run=True) for rule in rules if rule_code in (None, rule.rule_code)]
-    fire(ledger, runs, partial(sql_audiences, spark, source_dir, warehouse_dir, as_of), as_of, daily_cap)
-    return ledger.records(runs).select(
+    runner = RuleRunner(Store(spark, target_dir), source_dir, as_of, daily_cap)
+    runs = runner.tick(rule_code, run_id, dry_run=True)
+    return runner.ledger.records(runs).select(
         "rule_code", "status", "matched_users", "unblocked_users", "after_cap_users", "dispatched_users"
     )
 
@@ -73,30 +122,29 @@ def rules_live_tick(
     spark: SparkSession,
     source_dir: str,
     target_dir: str | None = None,
-    warehouse_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     daily_cap: int = DAILY_CAP,
     rule_code: str | None = None,
     run_id: str | None = None,
 ) -> DataFrame:
     """Fire all enabled rules in the order of their codes, or one rule by hand; return the dispatches."""
-    ledger, runs = _fire_tick(spark, source_dir, target_dir, warehouse_dir, as_of, daily_cap, rule_code, run_id)
-    return ledger.dispatches(runs).select("rule_code", "user_id", "channel", "sent_at", "sends_today")
+    runner = RuleRunner(Store(spark, target_dir), source_dir, as_of, daily_cap)
+    runs = runner.tick(rule_code, run_id)
+    return runner.ledger.dispatches(runs).select("rule_code", "user_id", "channel", "sent_at", "sends_today")
 
 
 def rule_letters(
     spark: SparkSession,
     source_dir: str,
     target_dir: str | None = None,
-    warehouse_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     daily_cap: int = DAILY_CAP,
     rule_code: str | None = None,
     run_id: str | None = None,
 ) -> DataFrame:
     """Fire the rules as a live tick does, and put a personal letter per dispatch in the outbox."""
-    ledger, runs = _fire_tick(spark, source_dir, target_dir, warehouse_dir, as_of, daily_cap, rule_code, run_id)
-    letters = write_letters(ledger, runs, read_table(spark, source_dir, "accounts"), as_of)
+    runner = RuleRunner(Store(spark, target_dir), source_dir, as_of, daily_cap)
+    letters = runner.write_letters(runner.tick(rule_code, run_id))
     return letters.select("rule_code", "user_id", "channel", "recipient_address", "subject", "body")
 
 
@@ -104,27 +152,19 @@ def rule_run_recovery(
     spark: SparkSession,
     source_dir: str,
     target_dir: str | None = None,
-    warehouse_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     daily_cap: int = DAILY_CAP,
     grace_seconds: int = 300,
 ) -> DataFrame:
     """Finish the runs that a crash left running, oldest first and under their own ids."""
-    rules, ledger = _open(spark, source_dir, target_dir)
-    by_id = {rule.rule_id: rule for rule in rules}
-    stale = interrupted_runs(ledger.runs.read(), as_of, grace_seconds).where(F.col("rule_id").isin(list(by_id)))
-    in_order = stale.orderBy("started_at", F.asc_nulls_last("run_id"), "rule_code", "entry_no").select(*RUN_KEY)
-    runs = [
-        Run(by_id[row.rule_id], row.run_id, entry_no=row.entry_no)
-        for row in collect_small(in_order, MAX_RULES, "interrupted runs")
-    ]
-    fire(ledger, runs, partial(sql_audiences, spark, source_dir, warehouse_dir, as_of), as_of, daily_cap)
+    runner = RuleRunner(Store(spark, target_dir), source_dir, as_of, daily_cap)
+    runs = runner.fire(runner.interrupted(grace_seconds))
     numbers = literal_rows(
         spark,
         (run.record(run_no=run_no) for run_no, run in enumerate(runs, 1)),
         "run_no INT, rule_id STRING, run_id STRING, entry_no INT, is_dry_run BOOLEAN",
     )
-    return join_with_nulls(ledger.runs.read(), numbers, RUN_KEY).select(
+    return join_with_nulls(runner.ledger.runs.read(), numbers, RUN_KEY).select(
         "run_no", "run_id", "rule_code", "status", "matched_users", "dispatched_users"
     )
 
@@ -134,13 +174,15 @@ def rule_run_winback(
     source_dir: str,
     target_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
+    daily_cap: int = DAILY_CAP,
     rule_code: str = WINBACK_RULE,
     run_id: str = MANUAL_RUN,
     dry_run: bool = False,
 ) -> DataFrame:
     """Write to the lapsed viewers under a rule's caps and template, once per run id; return the dispatches."""
-    ledger, runs = _fire_winback(spark, source_dir, target_dir, as_of, rule_code, run_id, dry_run)
-    return ledger.dispatches(runs).selectExpr(
+    runner = RuleRunner(Store(spark, target_dir), source_dir, as_of, daily_cap)
+    runs = runner.win_back(rule_code, run_id, dry_run)
+    return runner.ledger.dispatches(runs).selectExpr(
         "user_id",
         "rule_code",
         "channel",
@@ -155,67 +197,16 @@ def winback_letters(
     source_dir: str,
     target_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
+    daily_cap: int = DAILY_CAP,
     rule_code: str = WINBACK_RULE,
     run_id: str = MANUAL_RUN,
 ) -> DataFrame:
     """Go from viewing events to finished win-back letters in the outbox, with the ids their clicks will have."""
-    ledger, runs = _fire_winback(spark, source_dir, target_dir, as_of, rule_code, run_id, dry_run=False)
-    return write_letters(ledger, runs, read_table(spark, source_dir, "accounts"), as_of).select(
+    runner = RuleRunner(Store(spark, target_dir), source_dir, as_of, daily_cap)
+    return runner.write_letters(runner.win_back(rule_code, run_id)).select(
         "user_id",
         "recipient_address",
         "subject",
         "body",
         link_click_id("rule_code", "run_id", "user_id").alias("click_request_id"),
     )
-
-
-def write_letters(ledger: RunLedger, runs: list[Run], accounts: DataFrame, as_of: datetime) -> DataFrame:
-    """Render the tasks of finished runs into the store's outbox, and return those runs' messages."""
-    tasks = ledger.tasks(runs)
-    add_messages(ledger.store, mailing.draft_rule_messages(ledger.dispatches(runs), tasks, accounts), as_of)
-    return outbox_table(ledger.store).read().join(tasks.select("task_id", "rule_code", "run_id"), "task_id")
-
-
-def _open(spark: SparkSession, source_dir: str, target_dir: str | None) -> tuple[list[dispatch.Rule], RunLedger]:
-    rules, history = read_tables(spark, source_dir, "alert_rules", "dispatch_history")
-    store = Store(spark, target_dir)
-    return tuple(side_by_side(spark, lambda: collect_rules(rules), lambda: RunLedger(store, rules, history)))
-
-
-def _fire_tick(
-    spark: SparkSession,
-    source_dir: str,
-    target_dir: str | None,
-    warehouse_dir: str | None,
-    as_of: datetime,
-    daily_cap: int,
-    rule_code: str | None,
-    run_id: str | None,
-) -> tuple[RunLedger, list[Run]]:
-    rules, ledger = _open(spark, source_dir, target_dir)
-    chosen = [rule for rule in rules if (rule.is_enabled if rule_code is None else rule.rule_code == rule_code)]
-    runs = [Run(rule, run_id or _run_id("tick", as_of)) for rule in chosen]
-    fire(ledger, runs, partial(sql_audiences, spark, source_dir, warehouse_dir, as_of), as_of, daily_cap)
-    return ledger, runs
-
-
-def _run_id(kind: str, as_of: datetime) -> str:
-    """A run id that repeats with the time, and is safe inside a message's link."""
-    return f"{kind}-{as_of.astimezone(UTC):%Y%m%dT%H%M%SZ}"
-
-
-def _fire_winback(
-    spark: SparkSession,
-    source_dir: str,
-    target_dir: str | None,
-    as_of: datetime,
-    rule_code: str,
-    run_id: str,
-    dry_run: bool,
-) -> tuple[RunLedger, list[Run]]:
-    rules, ledger = _open(spark, source_dir, target_dir)
-    events, films, links = read_tables(spark, source_dir, "user_events", "films", "film_links")
-    lapsed = audiences.lapsed_viewers(events, dimensions.film_dimension(films, links, as_of), as_of)
-    runs = [Run(rule, run_id, dry_run) for rule in rules if rule.rule_code == rule_code]
-    fire(ledger, runs, lambda chosen: dict.fromkeys(chosen, lapsed.select("user_id", "context")), as_of)
-    return ledger, runs

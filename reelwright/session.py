@@ -5,7 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -38,6 +38,9 @@ STARTUP_SETTINGS = {
 
 MAX_PARALLEL_ACTIONS = 8
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs. Without ``master``, the one given to spark-submit is used."""
@@ -93,9 +96,7 @@ def collect_small(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return fetched
 
 
-def in_parallel[Item, Result](
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run a Spark action per item, several at a time, so that small jobs share the cluster."""
     items = list(items)
     if len(items) < 2:

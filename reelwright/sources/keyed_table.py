@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from reelwright.operators.keyed import latest, matching, union_all, without
+from reelwright.operators.skew import Step
 from reelwright.sources.store import MAX_APPENDS, Store, Write, append, partition_values, replace, replace_partitions
 
 PARTITION = "period"
@@ -60,22 +61,28 @@ class KeyedTable:
             changes = latest(union_all([changes, tombstones]), self.keys, ["is_live"])
         return append(self.changes, changes.selectExpr("*", f"{self.store.version + 1} AS load_no"))
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current row of every key. With ``partitions``, rows outside them may be left out."""
+    def read(self, partitions: Collection[str] | None = None, only: Step = lambda rows: rows) -> DataFrame:
+        """The current rows that pass the filter ``only``. With ``partitions``, rows outside them may be left out.
+
+        The filter is applied before the changes are, which spares the rest of the table that join.
+        """
         settled = self.store.read(self.name, partitions).drop(PARTITION)
         if not self.pending_loads:
-            return settled
+            return only(settled)
         changes = winners = self.store.read(self.changes)
         if self.newest_by:
             contested = matching(settled, changes, self.keys).selectExpr("*", "true AS is_live", "0 AS load_no")
             winners = latest(changes.unionByName(contested), self.keys, [*self.newest_by, "load_no"])
         elif self.pending_loads > 1:
             winners = latest(changes, self.keys, ["load_no"])
-        return without(settled, changes, self.keys).unionByName(winners.where("is_live").drop("is_live", "load_no"))
-
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows of some keys."""
-        return matching(self.read(), keys, self.keys)
+        changed = winners.where("is_live").drop("is_live", "load_no")
+        return without(only(settled), changes, self.keys).unionByName(only(changed))
+
+    def lookup(
+        self, wanted: DataFrame, on: Sequence[str] | None = None, partitions: Collection[str] | None = None
+    ) -> DataFrame:
+        """The current rows that match a wanted row, by key or ``on`` other columns."""
+        return self.read(partitions, lambda rows: matching(rows, wanted, on or self.keys))
 
     def compact(self, min_loads: int = MAX_APPENDS) -> None:
         """Once ``min_loads`` loads are pending, fold them into the partitions they touch."""

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from reelwright.operators.outbox import MESSAGE_IDENTITY, pending_messages
+from reelwright.operators.skew import measure
 from reelwright.session import materialize
 from reelwright.sources.keyed_table import KeyedTable
 from reelwright.sources.store import Store, Write, replace
@@ -15,14 +16,15 @@ def outbox_table(store: Store) -> KeyedTable:
     return KeyedTable(store, "outbox_messages", ["message_id"], partition_by="trunc(created_at, 'month')")
 
 
-def add_messages(store: Store, drafts: DataFrame, as_of: datetime, *together_with: Write) -> DataFrame:
-    """Add the drafts that the outbox lacks and return them; ``skipped_recipients`` lists who got none."""
+def add_messages(store: Store, tasks: DataFrame, drafts: DataFrame, as_of: datetime, *also: Write) -> DataFrame:
+    """Add the tasks' drafts that the outbox lacks and return them; ``skipped_recipients`` lists who got none."""
     outbox = outbox_table(store)
     if outbox.exists():
-        drafts = drafts.join(outbox.read(), MESSAGE_IDENTITY, "left_anti")
+        made = outbox.lookup(measure(tasks.select("task_id")).join_side, ["task_id"])
+        drafts = drafts.join(made, MESSAGE_IDENTITY, "left_anti")
     drafts = materialize(drafts)
     messages = pending_messages(drafts.where("skip_reason IS NULL"), as_of)
     skipped = drafts.where("skip_reason IS NOT NULL").select(*MESSAGE_IDENTITY, "skip_reason")
-    store.commit(outbox.upsert(messages), replace("skipped_recipients", skipped), *together_with)
+    store.commit(outbox.upsert(messages), replace("skipped_recipients", skipped), *also)
     outbox.compact()
     return messages

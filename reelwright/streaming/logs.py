@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from reelwright.clock import DEFAULT_AS_OF
 from reelwright.operators import logs, outbox, rate_limits
 from reelwright.operators.rate_limits import CLIENT, MAX_HITS, PERIOD_SECONDS, WINDOW
-from reelwright.operators.skew import measure
+from reelwright.operators.skew import measure, not_yet_in
 from reelwright.session import materialize
 from reelwright.sources.keyed_table import KeyedTable
 from reelwright.sources.store import Store, Write, append, partition_values
@@ -38,7 +38,8 @@ def ingest_logs(lines: DataFrame, store: Store) -> DataStreamWriter:
         new_lines = logs.structure_lines(batch.distinct())
         if store.has(LOG_LINES):
             new_lines = materialize(new_lines)
-            new_lines = _unseen(new_lines, store.read(LOG_LINES, partition_values(new_lines, "log_date")))
+            same_days = store.read(LOG_LINES, partition_values(new_lines, "log_date"))
+            new_lines = not_yet_in(new_lines, same_days, "line_id")
         return [append(LOG_LINES, new_lines, "log_date")]
 
     return store_sink(lines, store, "ingest_logs", writes_for, appended=[LOG_LINES])
@@ -63,7 +64,7 @@ def track_rate_limits(lines: DataFrame, store: Store, period_seconds: int = PERI
         days = {day for day in store.partitions(LIMITED_HITS) if day >= first_day}
         earliest = measure(hits.groupBy(*CLIENT).agg(F.min("event_time").alias("since")))
         is_reached = F.col("window_start") + period > F.col("since")
-        reopened = materialize(windows.read(days).join(earliest.join_side, CLIENT).where(is_reached))
+        reopened = materialize(windows.read(days, lambda rows: rows.join(earliest.join_side, CLIENT).where(is_reached)))
         restart = measure(reopened.groupBy(*CLIENT).agg(F.min("window_start").alias("since")))
         of_clients = store.read(LIMITED_HITS, days).join(restart.join_side, CLIENT)
         old_hits = of_clients.where("event_time >= since").drop("since")
@@ -109,9 +110,3 @@ def stream_message_state(
     replay(store, {"worker_log": read_table(spark, source_dir, "worker_log")}, lambda rows: track_messages(rows, store))
     states = message_states(store).read()
     return states.select("message_id", "state", "state_since", "claims", outbox.is_overdue(as_of).alias("overdue"))
-
-
-def _unseen(lines: DataFrame, stored: DataFrame) -> DataFrame:
-    """The lines that are not stored yet. The stored ones are filtered first, rather than shuffled."""
-    copies = stored.select("line_id").join(measure(lines.select("line_id")).join_side, "line_id", "left_semi")
-    return lines.join(copies, "line_id", "left_anti")

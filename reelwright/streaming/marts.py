@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from reelwright.operators import dimensions, events, marts
 from reelwright.operators.attribution import RECIPIENT
 from reelwright.operators.events import ARRIVAL_ORDER
-from reelwright.operators.keyed import matching, union_all
+from reelwright.operators.keyed import union_all
 from reelwright.operators.skew import measure
 from reelwright.session import materialize
 from reelwright.sources.keyed_table import KeyedTable
@@ -51,8 +51,8 @@ def track_film_hours(records: DataFrame, store: Store) -> DataStreamWriter:
             return []
         entering, leaving = newer.rows.drop("old"), newer.rows.where("old IS NOT NULL").select("old.*")
         touched = measure(union_all([entering, leaving]).select(*FILM_HOUR).distinct())
-        nearby = views.read(partition_values(touched.rows, VIEW_DAY))
-        staying = matching(nearby, touched.join_side, FILM_HOUR).join(newer.join_side, "request_id", "left_anti")
+        members = views.lookup(touched.join_side, FILM_HOUR, partition_values(touched.rows, VIEW_DAY))
+        staying = members.join(newer.join_side, "request_id", "left_anti")
         recounted = marts.views_and_viewers(staying.unionByName(entering), "bucket_hour")
         return [views.upsert(entering), mart.upsert(recounted, touched.rows)]
 

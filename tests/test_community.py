@@ -97,6 +97,9 @@ def test_loads_may_come_late_and_twice(spark, table, target_dir, merged):
         expected = getattr(Service.after(taken), merged.name).values()
         assert expected
         assert_same_rows(rows_of(merged.stored(store).read()), expected)
+    version = store.version
+    merged.merge(store, table("community_calls", calls))
+    assert store.version == version
     invalid = values(store.read(f"{merged.name}_invalid_calls"), "call_id")
     assert 0 < len(invalid) == len(set(invalid))
 

@@ -75,7 +75,7 @@ def test_a_join_to_a_summary_splits_the_hot_key(spark, settings, capsys):
 
 
 def test_a_side_is_broadcast_only_while_its_bytes_are_few(spark, settings, capsys):
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", MAX_BROADCAST_BYTES_SETTING: "10000"})
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1b", MAX_BROADCAST_BYTES_SETTING: "10000"})
     for width, strategy in [(1, "BroadcastHashJoin"), (5000, "SortMergeJoin")]:
         side = measure(spark.range(10).withColumn("texts", F.array(F.lit("x" * width))))
         spark.range(100).join(side.join_side, "id").explain()
