@@ -13,14 +13,14 @@ from reelwright.operators.skew import measure
 from reelwright.session import materialize, scratch_folder, side_by_side
 from reelwright.sources.event_tables import event_table, merge_events, quarantine, sort_out, topic_event_table
 from reelwright.sources.store import Store, replace
-from reelwright.sources.tables import read_table, read_tables
+from reelwright.sources.tables import read_for_parsing, read_table, read_tables
 from reelwright.sources.topics import read_topic_files, write_topic_files
 
 
 def event_topic_load(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Load the four event topics into one wide table in which the last arrival of each key wins."""
     store = Store(spark, target_dir)
-    arrived, rejected = sort_out(read_table(spark, source_dir, "topic_records"))
+    arrived, rejected = sort_out(read_for_parsing(spark, source_dir, "topic_records"))
     table = topic_event_table(store)
     store.commit(table.upsert(arrived), quarantine(store).upsert(rejected))
     table.compact()
@@ -56,7 +56,7 @@ def event_load_error_budget(
     spark: SparkSession, source_dir: str, batch_size: int = 200_000, max_errors: int = 1000
 ) -> DataFrame:
     """Count rejected records per topic and load batch, and show where a load would pause."""
-    return events.error_budget(read_table(spark, source_dir, "topic_records"), batch_size, max_errors)
+    return events.error_budget(read_for_parsing(spark, source_dir, "topic_records"), batch_size, max_errors)
 
 
 def event_topic_publish(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -120,7 +120,8 @@ def click_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _stored_and_waiting(store: Store, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The event table, which starts as the source's; the events in the topics; and the rejected records."""
-    user_events, records = read_tables(store.spark, source_dir, "user_events", "topic_records")
+    user_events = read_table(store.spark, source_dir, "user_events")
+    records = read_for_parsing(store.spark, source_dir, "topic_records")
     table = event_table(store)
     _, (arrived, rejected) = side_by_side(
         store.spark, lambda: store.create_missing(table.create(user_events)), lambda: sort_out(records)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwright.operators import logs, rate_limits, statistics
-from reelwright.sources.tables import read_table
+from reelwright.sources.tables import read_for_parsing
 
 ROUTE = ["service", "route"]
 
@@ -39,4 +39,4 @@ def approx_latency_percentiles(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_table(spark, source_dir, "container_logs")
+    return read_for_parsing(spark, source_dir, "container_logs")

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwright.operators import logs, search, typos
+from reelwright.session import materialize, side_by_side
 from reelwright.sources.store import Store, replace
-from reelwright.sources.tables import read_table, read_tables
+from reelwright.sources.tables import read_for_parsing, read_table
 
 
 def save_index(store: Store, index: search.SearchIndex) -> None:
@@ -29,35 +30,44 @@ def search_index_build(
 ) -> DataFrame:
     """Build and store the catalogue's inverted index with the statistics that ranking needs."""
     store = Store(spark, target_dir)
-    save_index(store, _index(spark, source_dir, stemmed))
+    save_index(store, search.build_index(*_catalogue(spark, source_dir), stemmed))
     return load_index(store).postings
 
 
 def film_search_ranked(spark: SparkSession, source_dir: str, count: int = 50) -> DataFrame:
     """Answer every logged search phrase with its most relevant films."""
-    return search.search(_index(spark, source_dir), _phrases(spark, source_dir), count)
+    return _answers(spark, source_dir, count)
 
 
 def film_search_fuzzy(spark: SparkSession, source_dir: str, count: int = 50) -> DataFrame:
     """Answer every logged search phrase, forgiving typing slips."""
-    return search.search(_index(spark, source_dir), _phrases(spark, source_dir), count, fuzzy=True)
+    return _answers(spark, source_dir, count, fuzzy=True)
 
 
 def film_search_stemmed(spark: SparkSession, source_dir: str, count: int = 50, fuzzy: bool = False) -> DataFrame:
     """Answer every logged search phrase so that inflected English and Russian forms and possessives match."""
-    return search.search(_index(spark, source_dir, stemmed=True), _phrases(spark, source_dir), count, fuzzy)
+    return _answers(spark, source_dir, count, stemmed=True, fuzzy=fuzzy)
 
 
 def search_term_expansion(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find, for every word that people searched for, the catalogue words within typing distance."""
-    texts = search.field_texts(*read_tables(spark, source_dir, "films", "film_links"))
+    texts = search.field_texts(*_catalogue(spark, source_dir))
     return typos.close_terms(
         search.count_terms(_phrases(spark, source_dir), "phrase", []), search.count_terms(texts, "text", [])
     )
 
 
-def _index(spark: SparkSession, source_dir: str, stemmed: bool = False) -> search.SearchIndex:
-    return search.build_index(*read_tables(spark, source_dir, "films", "film_links"), stemmed)
+def _answers(spark: SparkSession, source_dir: str, count: int, stemmed: bool = False, fuzzy: bool = False) -> DataFrame:
+    index, phrases = side_by_side(
+        spark,
+        lambda: search.build_index(*_catalogue(spark, source_dir), stemmed),
+        lambda: materialize(_phrases(spark, source_dir)),
+    )
+    return search.search(index, phrases, count, fuzzy)
+
+
+def _catalogue(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_for_parsing(spark, source_dir, "films"), read_table(spark, source_dir, "film_links")
 
 
 def _phrases(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -20,6 +20,9 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._system.exists(self._locate(name))
 
+    def is_file(self, name: str) -> bool:
+        return self._system.getFileStatus(self._locate(name)).isFile()
+
     def children(self, name: str) -> list[str]:
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._locate(name)))
 

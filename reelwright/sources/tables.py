@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelwright.operators.keyed import union_all
 from reelwright.session import configure
+from reelwright.sources.files import Folder
 from reelwright.sources.schemas import SCHEMAS
 
 
@@ -16,6 +17,16 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return configure(spark).read.schema(SCHEMAS[name]).parquet(_table_path(source_dir, name))
 
 
+def read_for_parsing(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Read a source table whose rows are costly to parse.
+
+    A single file may be a single row group, and so a single task; its rows are dealt out first.
+    """
+    rows = read_table(spark, source_dir, name)
+    is_one_file = Folder(spark, source_dir).is_file(f"{name}.parquet")
+    return rows.repartition(spark.sparkContext.defaultParallelism) if is_one_file else rows
+
+
 def read_tables(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:
     """Read several source tables, in the order named."""
     return [read_table(spark, source_dir, name) for name in names]

@@ -12,7 +12,7 @@ from reelwright.operators import events
 from reelwright.plans.warehouse import Warehouse
 from reelwright.sources.event_tables import quarantine, sort_out, topic_event_table
 from reelwright.sources.store import Store, Write, append
-from reelwright.sources.tables import read_table
+from reelwright.sources.tables import read_for_parsing
 from reelwright.streaming.replay import replay
 from reelwright.streaming.sink import store_sink
 
@@ -49,7 +49,7 @@ def enrich_events(
 def stream_event_load(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Stream the topic records into the event table, and return the table."""
     store = Store(spark, target_dir)
-    records = read_table(spark, source_dir, "topic_records")
+    records = read_for_parsing(spark, source_dir, "topic_records")
     replay(store, {"topic_records": records}, lambda rows: load_events(rows, store))
     return topic_event_table(store).read().select(*events.EVENT_COLUMNS)
 

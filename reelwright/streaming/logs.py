@@ -13,7 +13,7 @@ from reelwright.operators.skew import measure, not_yet_in
 from reelwright.session import materialize
 from reelwright.sources.keyed_table import KeyedTable
 from reelwright.sources.store import Store, Write, append, partition_values
-from reelwright.sources.tables import read_table
+from reelwright.sources.tables import read_for_parsing, read_table
 from reelwright.streaming.replay import replay
 from reelwright.streaming.sink import store_sink
 
@@ -86,7 +86,8 @@ def track_messages(worker_log: DataFrame, store: Store) -> DataStreamWriter:
 def log_ingest(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Stream the container logs into daily folders, and return the main fields of the stored lines."""
     store = Store(spark, target_dir)
-    replay(store, {"log_lines": read_table(spark, source_dir, "container_logs")}, lambda rows: ingest_logs(rows, store))
+    lines = read_for_parsing(spark, source_dir, "container_logs")
+    replay(store, {"log_lines": lines}, lambda rows: ingest_logs(rows, store))
     return store.read(LOG_LINES).select(
         "line_id", "service", "line_kind", "event_time", "log_date", "log_level", "status", "body_bytes", "parse_failed"
     )

@@ -12,7 +12,7 @@ from reelwright.operators.skew import measure
 from reelwright.session import materialize
 from reelwright.sources.keyed_table import KeyedTable
 from reelwright.sources.store import Store, Write, partition_values, replace
-from reelwright.sources.tables import read_table
+from reelwright.sources.tables import read_for_parsing, read_table
 from reelwright.streaming.replay import replay
 from reelwright.streaming.sink import store_sink
 
@@ -99,7 +99,7 @@ def track_hourly_viewers(user_events: DataFrame, store: Store) -> DataStreamWrit
 def stream_film_watch_hourly(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Stream the view records into the hourly film mart, and return the mart."""
     store = Store(spark, target_dir)
-    records = read_table(spark, source_dir, "topic_records").where("topic = 'views'")
+    records = read_for_parsing(spark, source_dir, "topic_records").where("topic = 'views'")
     replay(store, {"view_records": records}, lambda rows: track_film_hours(rows, store))
     return film_hours(store).read()
 
