@@ -1,11 +1,12 @@
 """Jobs over user accounts."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelwright.operators import accounts, statistics
-from reelwright.operators.keyed import union_all
-from reelwright.sources.store import Store, replace
+from reelwright.operators.keyed import union_all, without
+from reelwright.operators.skew import measure
+from reelwright.sources.kept_tables import current_table, overwrite_table
+from reelwright.sources.store import Store
 from reelwright.sources.tables import read_table
 
 # The tables whose rows belong to a user.
@@ -33,12 +34,12 @@ def shared_login_groups(spark: SparkSession, source_dir: str, gateway_users: int
 def demo_account_purge(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Store the accounts and their tables without the demo users, and report how many rows went."""
     store = Store(spark, target_dir)
-    tables = {name: read_table(spark, source_dir, name) for name in ["accounts", *USER_TABLES]}
-    demo_users = tables["accounts"].where("is_demo").selectExpr("user_id AS demo_id")
-    is_theirs = F.expr("user_id = demo_id")
+    tables = {name: current_table(store, source_dir, name) for name in ["accounts", *USER_TABLES]}
+    demo_users = measure(tables["accounts"].where("is_demo").select("user_id")).join_side
+    cleaned = {name: without(tables[name], demo_users, ["user_id"]) for name in USER_TABLES}
     # The accounts go last, since they tell a repeated purge whose rows to look for.
-    store.commit(*[replace(name, tables[name].join(demo_users, is_theirs, "left_anti")) for name in USER_TABLES])
-    store.commit(replace("accounts", tables["accounts"].where("NOT is_demo")))
+    store.commit(*[write for name, rows in cleaned.items() for write in overwrite_table(store, name, rows)])
+    store.commit(*overwrite_table(store, "accounts", tables["accounts"].where("NOT is_demo")))
     before = statistics.row_counts(tables).withColumnRenamed("row_count", "rows_before")
     after = statistics.row_counts({name: store.read(name) for name in tables})
     return before.join(after, "table_name").selectExpr(

@@ -1,6 +1,7 @@
 """Jobs that load, check and publish user events."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,10 @@ from reelwright.operators import attribution, dimensions, events, logs, marts
 from reelwright.operators.events import EVENT_COLUMNS, EVENT_KEY
 from reelwright.operators.keyed import union_all
 from reelwright.operators.skew import measure
+from reelwright.plans.warehouse import rebuild
 from reelwright.session import materialize, scratch_folder, side_by_side
 from reelwright.sources.event_tables import event_table, merge_events, quarantine, sort_out, topic_event_table
+from reelwright.sources.kept_tables import current_table
 from reelwright.sources.store import Store, replace
 from reelwright.sources.tables import read_for_parsing, read_table, read_tables
 from reelwright.sources.topics import read_topic_files, write_topic_files
@@ -96,17 +99,18 @@ def closed_loop_conversion(
 ) -> DataFrame:
     """Merge waiting reactions and link clicks into the event table, and show how conversion moved."""
     store = Store(spark, target_dir)
-    container_logs, history, rules = read_tables(spark, source_dir, "container_logs", "dispatch_history", "alert_rules")
+    current = partial(current_table, store, source_dir)
     (events_before, arrived, rejected), clicks = side_by_side(
         spark,
         lambda: _stored_and_waiting(store, source_dir),
-        lambda: measure(logs.click_events(logs.link_clicks(logs.link_hits(container_logs)))),
+        lambda: measure(logs.click_events(logs.link_clicks(logs.link_hits(current("container_logs"))))),
     )
     newest = union_all([arrived.join(clicks.join_side, EVENT_KEY, "left_anti"), clicks.rows])
     merge_events(store, newest, as_of, quarantine(store).upsert(rejected))
-    sent = dimensions.dispatch_log(history, rules)
+    rebuild(store, ["mart_rule_conversion"], current, as_of)
+    sent = dimensions.dispatch_log(current("dispatch_history"), current("alert_rules"))
     before = marts.rule_conversion(sent, events_before).selectExpr("rule_code", "clicked_users AS clicked_before")
-    after = store.save("mart_rule_conversion", marts.rule_conversion(sent, event_table(store).read()))
+    after = store.read("mart_rule_conversion")
     return after.join(before, "rule_code").selectExpr(
         "rule_code", "sent_users", "clicked_before", "clicked_users AS clicked_after", "click_pct"
     )

@@ -1,6 +1,7 @@
 """Jobs that move messages through the outbox and report on them.
 
-The stored outbox starts as the source's. A transition and its log entries are one commit.
+The stored outbox starts as the source's. A transition and its entries in ``outbox_log``, which has
+the columns of the workers' log, are one commit.
 """
 
 from datetime import datetime
@@ -104,6 +105,7 @@ def _open(spark: SparkSession, source_dir: str, target_dir: str | None) -> Keyed
 
 
 def _commit(table: KeyedTable, changed: DataFrame, log: DataFrame | None = None) -> None:
-    logged = [] if log is None else [append("worker_log", log)]
+    logged = [] if log is None else [append("outbox_log", log)]
     table.store.commit(table.upsert(changed.select(*table.read().columns)), *logged)
     table.compact()
+    table.store.merge_appends("outbox_log")

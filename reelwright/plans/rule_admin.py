@@ -9,6 +9,7 @@ from reelwright.clock import DEFAULT_AS_OF, today
 from reelwright.operators import rule_admin
 from reelwright.operators.keyed import union_all
 from reelwright.session import literal_rows, materialize
+from reelwright.sources.kept_tables import current_table
 from reelwright.sources.run_ledger import HISTORY, RunLedger, history_by_week
 from reelwright.sources.store import Store, replace, replace_partitions
 from reelwright.sources.tables import read_table, read_tables
@@ -17,11 +18,6 @@ RULES = "alert_rules"
 WEEK = timedelta(days=7)
 
 
-def current_rules(store: Store, source_dir: str) -> DataFrame:
-    """The rules as edits and deletions in this store have left them, or else the source's."""
-    return store.read(RULES) if store.has(RULES) else read_table(store.spark, source_dir, RULES)
-
-
 def rule_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check every rule as at registration, without running its SQL."""
     return read_table(spark, source_dir, RULES).select("rule_code", rule_admin.rule_errors().alias("errors"))
@@ -58,7 +54,7 @@ def rule_delete_cascade(
 ) -> DataFrame:
     """Delete the rules that meet a SQL condition together with their runs and history, and report what went."""
     store = Store(spark, target_dir)
-    rules = current_rules(store, source_dir)
+    rules = current_table(store, source_dir, RULES)
     ledger = RunLedger(store, rules, read_table(spark, source_dir, HISTORY))
     runs, history = ledger.runs.read(), ledger.history()
     doomed = rules.where(condition).select("rule_id")

@@ -15,7 +15,6 @@ from reelwright.operators.rule_admin import interrupted_runs
 from reelwright.operators.rule_sql import RuleError
 from reelwright.plans.audiences import audience_winback
 from reelwright.plans.firing import fire, sql_audiences, stack_audiences
-from reelwright.plans.rule_admin import current_rules
 from reelwright.plans.warehouse import Warehouse
 from reelwright.session import collect_small, literal_rows
 from reelwright.sources.outbox_tables import add_messages, outbox_table
@@ -33,7 +32,7 @@ class RuleRunner:
     def __init__(self, store: Store, source_dir: str, as_of: datetime, daily_cap: int = DAILY_CAP):
         self.as_of, self.daily_cap = as_of, daily_cap
         self.warehouse = Warehouse(store, source_dir, as_of)
-        rule_table = current_rules(store, source_dir)
+        rule_table = self.warehouse.read("alert_rules")
         self.rules = collect_rules(rule_table)
         self.ledger = RunLedger(store, rule_table, self.warehouse.read("dispatch_history"))
 
@@ -85,7 +84,8 @@ def rule_audiences(
 ) -> DataFrame:
     """Run every rule's SQL and reduce it to users with a context; failures go to ``rule_failures``."""
     store = Store(spark, target_dir)
-    selected = sql_audiences(Warehouse(store, source_dir, as_of), collect_rules(current_rules(store, source_dir)))
+    warehouse = Warehouse(store, source_dir, as_of)
+    selected = sql_audiences(warehouse, collect_rules(warehouse.read("alert_rules")))
     by_code = {rule.rule_code: audience for rule, audience in selected.items()}
     errors = {code: str(found) for code, found in by_code.items() if isinstance(found, RuleError)}
     failures = [{"rule_code": code, "error": error} for code, error in errors.items()]

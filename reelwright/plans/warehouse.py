@@ -17,8 +17,8 @@ from reelwright.operators.keyed import union_all
 from reelwright.operators.statistics import row_counts
 from reelwright.session import in_parallel
 from reelwright.sources.jdbc import Database
+from reelwright.sources.kept_tables import current_fingerprints, current_table
 from reelwright.sources.store import Store, replace
-from reelwright.sources.tables import read_table, table_fingerprints
 
 
 @dataclass(frozen=True)
@@ -67,8 +67,8 @@ class Warehouse:
     as_of: datetime
 
     def read(self, name: str) -> DataFrame:
-        """A warehouse table as stored, or a source table."""
-        return self.store.read(name) if name in RECIPES else read_table(self.store.spark, self.source_dir, name)
+        """A warehouse table as stored, or a source table in its current state."""
+        return self.store.read(name) if name in RECIPES else current_table(self.store, self.source_dir, name)
 
     def refresh(self, tables: Collection[str] = tuple(RECIPES)) -> set[str]:
         """Rebuild those of the tables, and of what they read, that are out of date; return their names.
@@ -78,7 +78,7 @@ class Warehouse:
         """
         graph = _inputs_of(tables)
         sources = {name for inputs in graph.values() for name in inputs} - RECIPES.keys()
-        digests = table_fingerprints(self.store.spark, self.source_dir, sources)
+        digests = current_fingerprints(self.store, self.source_dir, sources)
         order = TopologicalSorter({name: set(inputs) - sources for name, inputs in graph.items()})
         order.prepare()
         rebuilt: set[str] = set()
@@ -211,16 +211,17 @@ def approx_film_reach(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Store a small sketch per film and day, and estimate each film's viewers over 1, 7 and 30 days."""
-    sketches = marts.daily_film_sketches(read_table(spark, source_dir, "user_events"))
+    store = Store(spark, target_dir)
+    sketches = marts.daily_film_sketches(current_table(store, source_dir, "user_events"))
     weekly = sketches.withColumn("week_start", week_start("bucket_date"))
-    return marts.film_reach(Store(spark, target_dir).save("film_day_sketches", weekly, "week_start"), as_of)
+    return marts.film_reach(store.save("film_day_sketches", weekly, "week_start"), as_of)
 
 
 def _rebuilt(
     name: str, spark: SparkSession, source_dir: str, target_dir: str | None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     store = Store(spark, target_dir)
-    rebuild(store, [name], partial(read_table, spark, source_dir), as_of)
+    rebuild(store, [name], partial(current_table, store, source_dir), as_of)
     return store.read(name)
 
 

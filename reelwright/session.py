@@ -28,6 +28,7 @@ REQUIRED_SETTINGS = {
 # What can only be set before a session starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     # A long-running stream would otherwise keep every batch's checkpoints.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One batch or pass needs more generated classes than the default cache holds.

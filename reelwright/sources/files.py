@@ -32,7 +32,8 @@ class Folder:
     def move(self, name: str, new_name: str) -> None:
         """Give a file or folder a name that is not taken yet."""
         if self.exists(new_name) or not self._system.rename(self._locate(name), self._locate(new_name)):
-            raise FileExistsError(self.path(new_name))
+            error = FileExistsError if self.exists(new_name) else OSError
+            raise error(f"Cannot move {self.path(name)} to {self.path(new_name)}.")
 
     def remove(self, name: str) -> None:
         self._system.delete(self._locate(name), True)

@@ -7,7 +7,7 @@ make up each table. A job that stops before that file exists has changed nothing
     <root>/commits/0000000007.json
     <root>/<table>/write=<id>/[<column>=<value>/]part-*.parquet
 
-A store has one writer at a time; a writer that has been overtaken fails when it commits.
+Jobs may share a store. One that is overtaken on a table that it writes fails when it commits.
 """
 
 import json
@@ -31,7 +31,7 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class ConcurrentCommitError(RuntimeError):
-    """Another writer committed since this store was opened."""
+    """Another writer changed the same table or mark since this store was opened."""
 
 
 @dataclass(frozen=True)
@@ -73,10 +73,8 @@ class Store:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = configure(spark)
         self.folder = Folder(spark, root or scratch_folder(spark, "store"))
-        self.version = self._latest_version()
-        self._state = {"tables": {}, "marks": {}}
-        if self.version:
-            self._state = json.loads(self.folder.read_text(_commit_file(self.version)))
+        self.version = self._latest_version(known=0)
+        self._state = self._read_commit(self.version)
         self._own_folders: set[str] = set()
         self._lock = threading.Lock()
 
@@ -101,22 +99,17 @@ class Store:
         return self._read_folders(table, folders)
 
     def commit(self, *writes: Write, marks: dict[str, Any] | None = None) -> None:
-        """Carry out the writes, then make them and the marks visible in one step."""
+        """Carry out the writes, one per table, then make them and the marks visible in one step."""
         written = in_parallel(self.spark, self._write_rows, writes)
         with self._lock:
-            tables = dict(self._state["tables"])
-            for write, folders in zip(writes, written, strict=True):
-                tables[write.table] = _entry_after(tables.get(write.table), write, folders)
-            state = {
-                "tables": tables,
-                "marks": self._state["marks"] | (marks or {}),
-                "retired": sorted(_all_folders(self._state["tables"]) - _all_folders(tables)),
+            tables = {
+                write.table: _entry_after(self._state["tables"].get(write.table), write, folders)
+                for write, folders in zip(writes, written, strict=True)
             }
-            try:
-                self.folder.publish_text(_commit_file(self.version + 1), json.dumps(state))
-            except FileExistsError as taken:
-                raise ConcurrentCommitError(f"{self.folder.root} was changed by another writer.") from taken
-            self.version, self._state = self.version + 1, state
+            changes = {"tables": tables, "marks": marks or {}}
+            while not self._try_to_publish(changes):
+                pass
+            self._state = _with_changes(self._state, changes)
             self._own_folders.update(*written)
 
     def create_missing(self, *writes: Write) -> None:
@@ -169,14 +162,36 @@ class Store:
         balanced.write.partitionBy(write.partition_by).parquet(self.folder.path(folder))
         return [f"{folder}/{child}" for child in self.folder.children(folder) if "=" in child]
 
-    def _latest_version(self) -> int:
-        def is_missing(version: int) -> bool:
-            return not self.folder.exists(_commit_file(version))
+    def _try_to_publish(self, changes: dict) -> bool:
+        """Put the changes on top of the latest commit; false if someone else took its number first."""
+        version = self._latest_version(self.version)
+        latest = self._read_commit(version)
+        for kind, changed in changes.items():
+            for name in changed:
+                if latest[kind].get(name) != self._state[kind].get(name):
+                    raise ConcurrentCommitError(f"Another writer has changed {name} in {self.folder.root}.")
+        state = _with_changes(latest, changes)
+        state["retired"] = sorted(_all_folders(latest["tables"]) - _all_folders(state["tables"]))
+        try:
+            self.folder.publish_text(_commit_file(version + 1), json.dumps(state))
+        except FileExistsError:
+            return False
+        self.version = version + 1
+        return True
+
+    def _read_commit(self, version: int) -> dict:
+        return json.loads(self.folder.read_text(_commit_file(version))) if version else {"tables": {}, "marks": {}}
+
+    def _latest_version(self, known: int) -> int:
+        """Commits are numbered without gaps, so the last is found by probing from the one known."""
+
+        def is_missing(ahead: int) -> bool:
+            return not self.folder.exists(_commit_file(known + ahead))
 
         beyond = 1
         while not is_missing(beyond):
             beyond *= 2
-        return bisect_left(range(1, beyond), True, key=is_missing)
+        return known + bisect_left(range(1, beyond), True, key=is_missing)
 
 
 def _commit_file(version: int) -> str:
@@ -187,6 +202,10 @@ def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def _with_changes(state: dict, changes: dict) -> dict:
+    return {kind: state[kind] | changed for kind, changed in changes.items()}
+
+
 def _all_folders(tables: dict) -> set[str]:
     return {folder for entry in tables.values() for folder in entry["folders"]}
 

@@ -29,7 +29,7 @@ def test_a_message_from_claim_through_failure_to_recovery(spark, make_source, ta
     store = Store(spark, target_dir)
     statuses = values(outbox_table(store).read(), "message_id", "status")
     assert statuses == [("m0", "pending"), ("m1", "dead"), ("m2", "sent"), ("m3", "pending")]
-    replayed = replay_log(store.read("worker_log")).where("message_id = 'm0'")
+    replayed = replay_log(store.read("outbox_log")).where("message_id = 'm0'")
     assert values(replayed, "state", "claims", "failures", "requeues", "last_note") == [("pending", 2, 1, 1, "x" * 255)]
 
 
