@@ -4,14 +4,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ISO_TIME = r"\A\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:[.,]\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+ISO_BASIC_TIME = r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d(?:[.,]\d+)?(?:Z|[+-]\d\d(?:\d\d)?)?)\z"
 ACCESS_TIME = r"\A\d\d/[A-Za-z]{3}/\d{4}:\d\d:\d\d:\d\d [+-]\d{4}\z"
 
 
 def parse_iso_time(text: Column) -> Column:
-    """An ISO 8601 time in extended form; UTC if it has no offset."""
-    # Spark's cast takes an offset only after seconds, and a fraction only after a point.
+    """An ISO 8601 calendar time in extended or basic form; UTC if it has no offset."""
+    # Spark's cast takes only the extended form, an offset only after seconds, and no decimal comma.
     with_seconds = F.regexp_replace(text, r"\A(.{16})(?=[Z+-])", "$1:00")
-    return F.when(text.rlike(ISO_TIME), F.replace(with_seconds, F.lit(","), F.lit(".")).try_cast("timestamp"))
+    punctuated = F.regexp_replace(text, ISO_BASIC_TIME, "$1-$2-$3T$4:$5:$6")
+    extended = F.when(text.rlike(ISO_TIME), with_seconds).when(text.rlike(ISO_BASIC_TIME), punctuated)
+    return F.replace(extended, F.lit(","), F.lit(".")).try_cast("timestamp")
 
 
 def format_iso_time(time: Column | str) -> Column:

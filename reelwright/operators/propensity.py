@@ -40,7 +40,8 @@ class PropensityModel:
         """Add the ``probability`` of a click."""
         terms = {"intercept": "1"} | FEATURES
         log_odds = sum(F.expr(terms[name]) * weight for name, weight in self.weights.items())
-        return examples.join(self.rule_lifts, "rule_code", "left").withColumn("probability", 1 / (1 + F.exp(-log_odds)))
+        with_lifts = attach(examples, self.rule_lifts, "rule_code", "left")
+        return with_lifts.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
 
 
 def labelled_dispatches(dispatch_log: DataFrame, events: DataFrame, as_of: datetime) -> DataFrame:
@@ -76,16 +77,14 @@ def with_history(dispatches: DataFrame, dispatch_log: DataFrame, events: DataFra
                 "int(event_type = 'view') AS views",
             ),
             dispatch_log.selectExpr("user_id", "to_date(sent_at) AS day", "1 AS sends"),
-            dispatches.selectExpr("user_id", "to_date(sent_at) AS day"),
+            dispatches.selectExpr("user_id", "to_date(sent_at) AS day", "1 AS examples"),
         ]
     )
     kinds = ["clicks", "views", "sends"]
-    daily = activity.groupBy("user_id", "day").agg(*[F.expr(f"coalesce(sum({kind}), 0) AS {kind}") for kind in kinds])
-    earlier = daily.selectExpr(
-        "user_id",
-        "day",
-        *[f"sum({kind}) OVER (PARTITION BY user_id ORDER BY day) - {kind} AS earlier_{kind}" for kind in kinds],
-    )
+    sums = [F.expr(f"coalesce(sum({kind}), 0) AS {kind}") for kind in (*kinds, "examples")]
+    before = [f"sum({kind}) OVER (PARTITION BY user_id ORDER BY day) - {kind} AS earlier_{kind}" for kind in kinds]
+    daily = activity.groupBy("user_id", "day").agg(*sums).selectExpr("user_id", "day", "examples", *before)
+    earlier = daily.where("examples > 0").drop("examples")
     dated = dispatches.withColumn("day", F.to_date("sent_at"))
     return attach(dated, earlier, ["user_id", "day"]).join(accounts.select("user_id", "age"), "user_id", "left")
 
@@ -99,7 +98,7 @@ def train(examples: DataFrame) -> PropensityModel:
     if clicks in (0, total):
         return PropensityModel({"intercept": math.log(rate / (1 - rate))}, rule_lifts)
     features = array_to_vector(F.expr(f"array({', '.join(FEATURES.values())})")).alias("features")
-    rows = examples.join(rule_lifts, "rule_code").select(features, F.col("clicked").cast("double").alias("label"))
+    rows = attach(examples, rule_lifts, "rule_code").select(features, F.col("clicked").cast("double").alias("label"))
     fitted = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-4).fit(materialize(rows))
     weights = dict(zip(FEATURES, fitted.coefficients.toArray().tolist(), strict=True))
     return PropensityModel({"intercept": fitted.intercept} | weights, rule_lifts)

@@ -12,7 +12,7 @@ from reelwright.operators.keyed import top_rows
 from reelwright.operators.marts import views
 from reelwright.operators.ordering import number_by_ranges
 from reelwright.operators.skew import attach, measure
-from reelwright.session import materialize
+from reelwright.session import materialize, side_by_side
 
 PLACES_PER_ROW = 10_000
 
@@ -24,14 +24,17 @@ def best_unseen(tastes: DataFrame, shelves: DataFrame, events: DataFrame, count:
     finds the best unseen ones within its first n + ``count`` places, so only those are fetched:
     the work grows with the views, not with users times films. ``tastes`` is read twice.
     """
-    ranked = measure(number_by_ranges(shelves, ["genre"], best_first(), "shelf_place")).join_side
-    seen = materialize(
-        attach(views(events), tastes.select("user_id").distinct(), "user_id", "left_semi")
-        .select("user_id", "film_id")
-        .distinct()
-        .join(ranked, "film_id")
-        .select("user_id", "genre", "shelf_place")
+
+    def viewed() -> DataFrame:
+        own_views = attach(views(events), tastes.select("user_id").distinct(), "user_id", "left_semi")
+        return own_views.select("user_id", "film_id").distinct()
+
+    ranked, pairs = side_by_side(
+        events.sparkSession,
+        lambda: measure(number_by_ranges(shelves, ["genre"], best_first(), "shelf_place")).join_side,
+        viewed,
     )
+    seen = materialize(pairs.join(ranked, "film_id").select("user_id", "genre", "shelf_place"))
     # The places are listed in two steps so that no row holds a heavy viewer's whole list.
     last_of_row = f"least(depth, start + {PLACES_PER_ROW - 1})"
     return (

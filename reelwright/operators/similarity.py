@@ -11,7 +11,7 @@ from reelwright.operators.dimensions import genre_links
 from reelwright.operators.keyed import top_rows, union_all
 from reelwright.operators.ordering import number_by_ranges
 from reelwright.operators.skew import attach, task_count
-from reelwright.session import materialize
+from reelwright.session import materialize, side_by_side
 
 # A set of up to this many genres has few enough subsets to list them.
 NARROW_SET = 8
@@ -20,23 +20,17 @@ NARROW_SET = 8
 def similar_films(films: DataFrame, links: DataFrame, count: int = 50) -> DataFrame:
     """For each film, the best-rated other films that share a genre with it, and how many there are in all."""
     genre_sets = genre_links(links).groupBy("film_id").agg(F.expr("sort_array(collect_set(target_id)) AS genres"))
-    catalogue = materialize(films.select("film_id", "title", "rating").join(genre_sets, "film_id"))
-    sets = materialize(catalogue.groupBy("genres").agg(F.count("*").alias("films")))
-
+    named_sets = genre_sets.selectExpr("*", "unhex(sha2(to_json(genres), 256)) AS set_id")
+    catalogue = materialize(films.select("film_id", "title", "rating").join(named_sets, "film_id"))
+    sets = materialize(catalogue.groupBy("set_id", "genres").agg(F.count("*").alias("films")))
     # One film more than asked for, since a film may be among the best of its own genres.
-    members = catalogue.selectExpr("explode(genres) AS genre", "film_id", "title", "rating")
-    leaders = top_rows(members, ["genre"], best_first(), count + 1).drop("place")
-    offered = attach(sets.selectExpr("genres", "explode(genres) AS genre"), leaders, "genre")
-    candidates = offered.drop("genre").distinct()
-    shortlists = (
-        top_rows(candidates, ["genres"], best_first(), count + 1)
-        .groupBy("genres")
-        .agg(F.expr("sort_array(collect_list(struct(place, film_id, title, rating))) AS shortlist"))
-        .join(_films_in_reach(catalogue, sets), "genres")
+    shortlists, reach = side_by_side(
+        films.sparkSession, lambda: _shortlists(catalogue, sets, count + 1), lambda: _films_in_reach(catalogue, sets)
     )
+    askers = catalogue.select("film_id", "set_id").repartition(task_count(catalogue))
     others = f"slice(filter(shortlist, other -> other.film_id != film_id), 1, {count:d})"
     return (
-        attach(catalogue.select("film_id", "genres").repartition(task_count(catalogue)), shortlists, "genres")
+        attach(askers, shortlists.join(reach, "set_id"), "set_id")
         .selectExpr("film_id", "reach", f"posexplode({others}) AS (position, other)")
         .selectExpr(
             "film_id",
@@ -49,6 +43,18 @@ def similar_films(films: DataFrame, links: DataFrame, count: int = 50) -> DataFr
     )
 
 
+def _shortlists(catalogue: DataFrame, sets: DataFrame, size: int) -> DataFrame:
+    """Per set of genres, its best films in order. They are among the best of each single genre."""
+    members = catalogue.selectExpr("explode(genres) AS genre", "film_id", "title", "rating")
+    leaders = top_rows(members, ["genre"], best_first(), size).drop("place")
+    candidates = attach(_by_genre(sets), leaders, "genre").drop("genre").distinct()
+    return (
+        top_rows(candidates, ["set_id"], best_first(), size)
+        .groupBy("set_id")
+        .agg(F.expr("sort_array(collect_list(struct(place, film_id, title, rating))) AS shortlist"))
+    )
+
+
 def _films_in_reach(catalogue: DataFrame, sets: DataFrame) -> DataFrame:
     """Per set of genres, the exact number of films that have at least one of them."""
     is_narrow = F.size("genres") <= NARROW_SET
@@ -56,30 +62,34 @@ def _films_in_reach(catalogue: DataFrame, sets: DataFrame) -> DataFrame:
     if not sets.where(~is_narrow).isEmpty():
         parts.append(_reach_by_bitmaps(sets.where(is_narrow), catalogue.where(~is_narrow)))
         parts.append(_reach_by_bitmaps(sets.where(~is_narrow), catalogue))
-    return union_all(parts).groupBy("genres").agg(F.sum("reach").alias("reach"))
+    return union_all(parts).groupBy("set_id").agg(F.sum("reach").alias("reach"))
 
 
 def _reach_by_subsets(sets: DataFrame) -> DataFrame:
     """Inclusion and exclusion: add the films with all of an odd subset, subtract those of an even one."""
     subsets = sets.selectExpr("*", "explode(sequence(1, shiftleft(1, size(genres)) - 1)) AS mask").selectExpr(
-        "genres", "films", "filter(genres, (genre, index) -> getbit(mask, index) = 1) AS subset"
+        "set_id", "films", "filter(genres, (genre, index) -> getbit(mask, index) = 1) AS subset"
     )
     holders = subsets.groupBy("subset").agg(F.sum("films").alias("holders"))
     signed = "if(size(subset) % 2 = 1, holders, -holders)"
-    return attach(subsets, holders, "subset").selectExpr("genres", f"{signed} AS reach")
+    return attach(subsets, holders, "subset").selectExpr("set_id", f"{signed} AS reach")
 
 
 def _reach_by_bitmaps(sets: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Give each film a bit, and count the bits in the union of a set's genres, block by block."""
     bitmaps = (
-        number_by_ranges(catalogue.select("genres", "film_id"), [], ["genres", "film_id"])
+        number_by_ranges(catalogue.select("set_id", "film_id", "genres"), [], ["set_id", "film_id"])
         .selectExpr("explode(genres) AS genre", "bitmap_bucket_number(place) AS block", "place")
         .groupBy("genre", "block")
         .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(place)) AS bits"))
     )
     return (
-        attach(sets.selectExpr("genres", "explode(genres) AS genre"), bitmaps, "genre")
-        .groupBy("genres", "block")
+        attach(_by_genre(sets), bitmaps, "genre")
+        .groupBy("set_id", "block")
         .agg(F.expr("bitmap_count(bitmap_or_agg(bits)) AS reach"))
         .drop("block")
     )
+
+
+def _by_genre(sets: DataFrame) -> DataFrame:
+    return sets.selectExpr("set_id", "explode(genres) AS genre")

@@ -72,6 +72,7 @@ def test_escaped_length_counts_utf16_units(evaluate):
 def test_iso_times(evaluate):
     noon = datetime(2025, 3, 1, 12, tzinfo=UTC)
     readable = ["2025-03-01T12:00:00", "2025-03-01T12:00Z", "2025-03-01T15:00:00+03:00", "2025-03-01 07:00:00,0-0500"]
+    readable.append("20250301T130000+01")
     unreadable = ["", "2025", "now", "1740830400", "01.03.2025 12:00"]
     unreadable += ["2025-02-30T10:00:00Z", "2025-03-01T12:00:00 CET"]
     expected = dict.fromkeys(readable, noon) | dict.fromkeys(unreadable)
