@@ -5,7 +5,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.functions.common import let
+from reelwright.functions.common import let, once
+from reelwright.functions.cron import next_time, parse_schedule
 from reelwright.functions.json_text import as_number, json_object, members
 from reelwright.operators.dispatch import INTERVAL_KEY
 from reelwright.operators.edits import (
@@ -76,6 +77,12 @@ def rule_overview(rules: DataFrame, history: DataFrame, as_of: datetime) -> Data
     )
 
 
+def due_rules(rules: DataFrame, after: datetime, until: datetime) -> DataFrame:
+    """The rules whose schedule names a minute in (after, until]. An unreadable schedule names none."""
+    scheduled = rules.withColumn("schedule", once(parse_schedule(F.col("cron_expression"))))
+    return scheduled.where(next_time(F.col("schedule"), after) <= until).drop("schedule")
+
+
 def rule_runs(rules: DataFrame) -> DataFrame:
     """The runs nested in the rule table as rows; ``entry_no`` is a run's place in its list, from 1."""
     listed = rules.selectExpr("rule_id", "rule_code", "posexplode(runs) AS (position, run)").where("run IS NOT NULL")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelwright.operators.keyed import matching, without
-from reelwright.session import materialize
+from reelwright.session import SHUFFLE_PARTITIONS, materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.reelwright.maxGroupRows"
 MAX_BROADCAST_BYTES_SETTING = "spark.reelwright.maxBroadcastBytes"
@@ -57,7 +57,7 @@ def max_group_rows(rows: DataFrame) -> int:
 
 def task_count(rows: DataFrame) -> int:
     """Over how many tasks the session spreads a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
 
 
 def by_group_size(rows: DataFrame, group: Sequence[str], small: Step, large: Step) -> DataFrame:

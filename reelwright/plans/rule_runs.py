@@ -1,6 +1,6 @@
 """Jobs that run audience rules."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from reelwright.functions.ids import link_click_id
 from reelwright.operators import dispatch, mailing
 from reelwright.operators.dispatch import DAILY_CAP, MAX_RULES, collect_rules
 from reelwright.operators.keyed import join_with_nulls
-from reelwright.operators.rule_admin import interrupted_runs
+from reelwright.operators.rule_admin import due_rules, interrupted_runs
 from reelwright.operators.rule_sql import RuleError
 from reelwright.plans.audiences import audience_winback
 from reelwright.plans.firing import fire, sql_audiences, stack_audiences
@@ -27,13 +27,19 @@ MANUAL_RUN = "manual-1"
 
 
 class RuleRunner:
-    """The rules of a store at one time, with the warehouse that they read and the ledger that they write."""
+    """The rules of a store at one time, with the warehouse that they read and the ledger that they write.
 
-    def __init__(self, store: Store, source_dir: str, as_of: datetime, daily_cap: int = DAILY_CAP):
+    With ``due_minutes``, it knows only the rules that were scheduled within that many minutes.
+    """
+
+    def __init__(
+        self, store: Store, source_dir: str, as_of: datetime, daily_cap: int = DAILY_CAP, due_minutes: int = 0
+    ):
         self.as_of, self.daily_cap = as_of, daily_cap
         self.warehouse = Warehouse(store, source_dir, as_of)
         rule_table = self.warehouse.read("alert_rules")
-        self.rules = collect_rules(rule_table)
+        last_tick = as_of - timedelta(minutes=due_minutes)
+        self.rules = collect_rules(due_rules(rule_table, last_tick, as_of) if due_minutes else rule_table)
         self.ledger = RunLedger(store, rule_table, self.warehouse.read("dispatch_history"))
 
     def fire(self, runs: list[Run]) -> list[Run]:
@@ -126,9 +132,13 @@ def rules_live_tick(
     daily_cap: int = DAILY_CAP,
     rule_code: str | None = None,
     run_id: str | None = None,
+    due_minutes: int = 0,
 ) -> DataFrame:
-    """Fire all enabled rules in the order of their codes, or one rule by hand; return the dispatches."""
-    runner = RuleRunner(Store(spark, target_dir), source_dir, as_of, daily_cap)
+    """Fire all enabled rules in the order of their codes, or one rule by hand; return the dispatches.
+
+    To follow the rules' own schedules, run this at a fixed interval and pass it as ``due_minutes``.
+    """
+    runner = RuleRunner(Store(spark, target_dir), source_dir, as_of, daily_cap, due_minutes)
     runs = runner.tick(rule_code, run_id)
     return runner.ledger.dispatches(runs).select("rule_code", "user_id", "channel", "sent_at", "sends_today")
 
@@ -141,9 +151,10 @@ def rule_letters(
     daily_cap: int = DAILY_CAP,
     rule_code: str | None = None,
     run_id: str | None = None,
+    due_minutes: int = 0,
 ) -> DataFrame:
     """Fire the rules as a live tick does, and put a personal letter per dispatch in the outbox."""
-    runner = RuleRunner(Store(spark, target_dir), source_dir, as_of, daily_cap)
+    runner = RuleRunner(Store(spark, target_dir), source_dir, as_of, daily_cap, due_minutes)
     letters = runner.write_letters(runner.tick(rule_code, run_id))
     return letters.select("rule_code", "user_id", "channel", "recipient_address", "subject", "body")
 

@@ -37,6 +37,7 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_PARALLEL_ACTIONS = 8
 
 Item = TypeVar("Item")
@@ -55,6 +56,9 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings to a running session."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
+    if _is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        # On one machine, Spark's default of 200 only multiplies a stream's state files.
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
     return spark
 
 
@@ -72,7 +76,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         shared = spark.conf.get("spark.checkpoint.dir", None)
-        if not shared and context.master.partition("[")[0] != "local":
+        if not shared and not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="reelwright-"))
     return context.getCheckpointDir()
@@ -116,3 +120,7 @@ def literal_rows(spark: SparkSession, rows: Iterable[dict], schema: str) -> Data
     """A few rows of this process as a DataFrame whose size Spark knows. Missing values are null."""
     columns = DataType.fromDDL(schema)
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(columns)), columns)
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -145,6 +145,17 @@ def test_ceilings_and_the_daily_cap_interact_as_in_turn(spark, make_source, targ
         assert stored.count() == stored.select("dispatch_id").distinct().count() == len(history) + len(expected)
 
 
+def test_a_scheduled_tick_fires_only_what_fell_due_since_the_last(spark, make_source):
+    schedules = ["0 18 * * 5", "56 17 * * *", "55 17 * * *", "1 18 * * *", "every day"]
+    source = make_source(alert_rules=[{"cron_expression": text} for text in schedules], accounts=[{}])
+    assert values(rule_runs.rules_live_tick(spark, source, due_minutes=5), "rule_code") == ["rule0", "rule1"]
+
+
+def test_a_daily_cap_of_zero_is_off(spark, make_source):
+    source = make_source(alert_rules=[{}], dispatch_history=5 * [{}])
+    assert [rule_runs.frequency_cap_blocks(spark, source, daily_cap=cap).count() for cap in (0, 5, 6)] == [0, 1, 0]
+
+
 def test_recovery_finishes_interrupted_runs_once(spark, source_dir, target_dir, rules, audiences):
     by_id = {rule.rule_id: rule for rule in rules}
     interrupted = sorted(
