@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames. They take the time as an argument and know no paths."""
+"""Transformations from DataFrames to DataFrames. They take the time as an argument and know no paths.
+
+An operator that has to know a size in order to choose its plan runs Spark jobs when it is called.
+"""

@@ -1,7 +1,6 @@
 """The marts that audience rules and charts read.
 
-Look-back windows go by the device's clock, exclude their start and have no end. Views are
-counted per user and film before any join, so a blockbuster or a binge costs one row per pair.
+Look-back windows go by the device's clock, exclude their start and have no end.
 """
 
 from collections.abc import Sequence
@@ -14,7 +13,7 @@ from reelwright.clock import today
 from reelwright.functions.common import half_up_ratio
 from reelwright.functions.times import is_weekend
 from reelwright.operators.keyed import top_rows
-from reelwright.operators.skew import attach
+from reelwright.operators.skew import measure
 
 # 2^14 registers per sketch: at most 8 KB stored, and a standard error of 0.8%.
 SKETCH_PRECISION = 14
@@ -58,15 +57,25 @@ def user_activity(events: DataFrame, as_of: datetime, active_views: int = 12) ->
     )
 
 
-def user_top_genres(events: DataFrame, dim_films: DataFrame, as_of: datetime, count: int = 3) -> DataFrame:
-    """Each user's most watched genres of the last 30 days; ties go to the smaller name."""
-    watched = recent_views(events, as_of, 30).groupBy("user_id", "film_id").count()
-    per_genre = (
-        attach(watched, dim_films.select("film_id", "genres"), "film_id")
+def genre_views(view_events: DataFrame, film_genres: DataFrame) -> DataFrame:
+    """Each user's ``views`` per ``genre``, given each film's array of ``genres``."""
+    catalogue = measure(film_genres.select("film_id", "genres"))
+    if catalogue.is_small:
+        watched = view_events.withColumn("count", F.lit(1))
+    else:
+        # The join will shuffle, so a blockbuster is first reduced to one row per viewer.
+        watched = view_events.groupBy("user_id", "film_id").count()
+    return (
+        watched.join(catalogue.join_side, "film_id")
         .selectExpr("user_id", "explode(genres) AS genre", "count")
         .groupBy("user_id", "genre")
         .agg(F.sum("count").alias("views"))
     )
+
+
+def user_top_genres(events: DataFrame, dim_films: DataFrame, as_of: datetime, count: int = 3) -> DataFrame:
+    """Each user's most watched genres of the last 30 days; ties go to the smaller name."""
+    per_genre = genre_views(recent_views(events, as_of, 30), dim_films)
     return (
         top_rows(per_genre, ["user_id"], [F.desc("views"), "genre"], count)
         .groupBy("user_id")

@@ -1,6 +1,6 @@
 """Reviews and the votes on them, as they follow from the calls that write, edit and delete them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.functions.common import page_of
@@ -45,25 +45,18 @@ def reviews(calls: DataFrame, live: DataFrame) -> DataFrame:
     by_author = attach(written, live, USER_REVIEW)
     versions = materialize(by_author.where("if(kind = 'review', call = opened, call > opened)"))
 
-    def per_review(rows: DataFrame, *aggregates: str) -> DataFrame:
-        return rows.groupBy("review_id").agg(*[F.expr(text.format(field)) for text in aggregates for field in EDITABLE])
-
     # A field last changed with the first version that sets it after the last one that differs.
     edits = versions.where("kind = 'edit_review'")
-    final = per_review(edits, "max_by({0}, call) FILTER (WHERE {0} IS NOT NULL) AS final_{0}")
-    outdated = per_review(
-        attach(versions, final, "review_id"),
-        "max(call) FILTER (WHERE ({0} IS NOT NULL OR call = opened) AND NOT {0} <=> final_{0}) AS outdated_{0}",
-    )
-    changed_at = "min(call.called_at) FILTER (WHERE {0} IS NOT NULL AND call > outdated_{0})"
-    changes = [changed_at.format(field) for field in EDITABLE]
+    final = edits.groupBy("review_id").agg(*[_last_value(field).alias(f"final_{field}") for field in EDITABLE])
+    outdated = attach(versions, final, "review_id").groupBy("review_id").agg(*map(_last_differing, EDITABLE))
+    created_at = F.min("call.called_at")
     return (
         attach(versions, outdated, "review_id", "left")
         .groupBy("review_id", *USER_FILM)
         .agg(
-            *[F.expr(f"max_by({field}, call) FILTER (WHERE {field} IS NOT NULL) AS {field}") for field in EDITABLE],
-            F.expr("min(call.called_at) AS created_at"),
-            F.expr(f"greatest(min(call.called_at), {', '.join(changes)}) AS updated_at"),
+            *[_last_value(field).alias(field) for field in EDITABLE],
+            created_at.alias("created_at"),
+            F.greatest(created_at, *map(_last_changed_at, EDITABLE)).alias("updated_at"),
         )
     )
 
@@ -95,6 +88,20 @@ def review_pages(live: DataFrame, current_votes: DataFrame, page_size: int = 20,
     )
 
 
+def _last_value(field: str) -> Column:
+    return F.expr(f"max_by({field}, call) FILTER (WHERE {field} IS NOT NULL)")
+
+
+def _last_differing(field: str) -> Column:
+    """An edit's null leaves a field alone, but the original's null is a value like any other."""
+    differs = f"({field} IS NOT NULL OR call = opened) AND {field} IS DISTINCT FROM final_{field}"
+    return F.expr(f"max(call) FILTER (WHERE {differs}) AS outdated_{field}")
+
+
+def _last_changed_at(field: str) -> Column:
+    return F.expr(f"min(call.called_at) FILTER (WHERE {field} IS NOT NULL AND call > outdated_{field})")
+
+
 def _survivor_by_walking(spans: DataFrame) -> DataFrame:
     """Walk a user's few attempts on a film in order, taking each that opens after the last one closed."""
     last_taken = "aggregate(attempts, attempts[0], (held, next) -> if(next.opened > held.closed, next, held))"

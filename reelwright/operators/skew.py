@@ -29,12 +29,16 @@ class Measured:
     def is_empty(self) -> bool:
         return self.size_bytes == 0
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the rows may be broadcast. Nothing may in a session that has turned broadcasts off."""
+        is_allowed = not self.rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+        return is_allowed and self.size_bytes <= _setting(self.rows, MAX_BROADCAST_BYTES_SETTING)
+
     @property
     def join_side(self) -> DataFrame:
         """The rows for a join: broadcast if they are small, else shuffled, with hot keys split adaptively."""
-        is_allowed = not self.rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-        is_small = self.size_bytes <= _setting(self.rows, MAX_BROADCAST_BYTES_SETTING)
-        return F.broadcast(self.rows) if is_allowed and is_small else self.rows
+        return F.broadcast(self.rows) if self.is_small else self.rows
 
 
 def measure(rows: DataFrame) -> Measured:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.operators.dimensions import genre_links
-from reelwright.operators.marts import views
+from reelwright.operators.marts import genre_views, views
 from reelwright.session import collect_small, materialize
 
 # The centres are dense and live in one process, which bounds the number of genres.
@@ -23,19 +23,10 @@ def genre_profiles(events: DataFrame, links: DataFrame) -> tuple[DataFrame, list
     """Each viewer's ``genre_views`` and ``profile`` of shares, and the genre ids in the profile's order."""
     genres = genre_links(links).select("film_id", "target_id")
     genre_ids = sorted(genre for (genre,) in collect_small(genres.select("target_id").distinct(), MAX_GENRES, "genres"))
-    counts = (
-        views(events)
-        .groupBy("user_id", "film_id")
-        .count()
-        .join(genres, "film_id")
-        .groupBy("user_id", "target_id")
-        .agg(F.sum("count").alias("views"))
-        .groupBy("user_id")
-        .agg(
-            F.sum("views").alias("genre_views"),
-            F.expr("map_from_entries(collect_list(struct(target_id, views))) AS by_genre"),
-        )
-    )
+    film_genres = genres.groupBy("film_id").agg(F.collect_list("target_id").alias("genres"))
+    by_genre = F.expr("map_from_entries(collect_list(struct(genre, views))) AS by_genre")
+    per_user = genre_views(views(events), film_genres).groupBy("user_id")
+    counts = per_user.agg(F.sum("views").alias("genre_views"), by_genre)
     shares = F.transform(
         F.lit(genre_ids).cast("array<string>"),
         lambda genre: F.coalesce(F.try_element_at("by_genre", genre), F.lit(0)) / F.col("genre_views"),

@@ -68,9 +68,11 @@ def track_rate_limits(lines: DataFrame, store: Store, period_seconds: int = PERI
         restart = measure(reopened.groupBy(*CLIENT).agg(F.min("window_start").alias("since")))
         of_clients = store.read(LIMITED_HITS, days).join(restart.join_side, CLIENT)
         old_hits = of_clients.where("event_time >= since").drop("since")
-        # A copy of a stored hit lies in a reopened window, so it is among the old hits.
-        new_hits = materialize(hits.join(old_hits, "line_id", "left_anti"))
-        counts = rate_limits.window_counts(old_hits.unionByName(new_hits), period_seconds)
+        # A copy of a stored hit lies in a reopened window, so it meets its original here.
+        both = old_hits.withColumn("is_new", F.lit(False)).unionByName(hits.withColumn("is_new", F.lit(True)))
+        members = materialize(both.groupBy(*hits.columns).agg(F.bool_and("is_new").alias("is_new")))
+        new_hits = members.where("is_new").drop("is_new")
+        counts = rate_limits.window_counts(members, period_seconds)
         return [append(LIMITED_HITS, new_hits, "log_date"), windows.upsert(counts, reopened)]
 
     return store_sink(lines, store, "rate_limits", writes_for, keyed=[windows], appended=[LIMITED_HITS])
