@@ -27,6 +27,7 @@ def event_topic_load(spark: SparkSession, source_dir: str, target_dir: str | Non
     table = topic_event_table(store)
     store.commit(table.upsert(arrived), quarantine(store).upsert(rejected))
     table.compact()
+    quarantine(store).compact()
     return table.read().select(*EVENT_COLUMNS)
 
 
@@ -36,7 +37,7 @@ def event_table_upsert(
     """Merge waiting topic records into the event table, and say of each event what became of it."""
     store = Store(spark, target_dir)
     before, arrived, rejected = _stored_and_waiting(store, source_dir)
-    merge_events(store, arrived, as_of, quarantine(store).upsert(rejected))
+    merge_events(store, arrived, rejected, as_of)
     keys = measure(arrived.select(*EVENT_KEY))
     known = before.join(keys.join_side, EVENT_KEY, "left_semi").selectExpr(*EVENT_KEY, "'replaced' AS outcome")
     outcomes = measure(keys.rows.join(known, EVENT_KEY, "left").fillna({"outcome": "inserted"}))
@@ -106,7 +107,7 @@ def closed_loop_conversion(
         lambda: measure(logs.click_events(logs.link_clicks(logs.link_hits(current("container_logs"))))),
     )
     newest = union_all([arrived.join(clicks.join_side, EVENT_KEY, "left_anti"), clicks.rows])
-    merge_events(store, newest, as_of, quarantine(store).upsert(rejected))
+    merge_events(store, newest, rejected, as_of)
     rebuild(store, ["mart_rule_conversion"], current, as_of)
     sent = dimensions.dispatch_log(current("dispatch_history"), current("alert_rules"))
     before = marts.rule_conversion(sent, events_before).selectExpr("rule_code", "clicked_users AS clicked_before")

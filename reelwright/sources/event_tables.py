@@ -9,7 +9,7 @@ from reelwright.operators import events
 from reelwright.operators.events import ARRIVAL_ORDER, EVENT_KEY, RECORD_KEY
 from reelwright.session import materialize
 from reelwright.sources.keyed_table import KeyedTable
-from reelwright.sources.store import Store, Write
+from reelwright.sources.store import Store
 
 # The server's clock can be trusted, so new events fall into the last few folders.
 EVENT_DAY = "to_date(server_time)"
@@ -37,10 +37,14 @@ def sort_out(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return events.latest_events(parsed), events.rejected_records(parsed)
 
 
-def merge_events(store: Store, arrived: DataFrame, as_of: datetime, *together_with: Write) -> None:
-    """Insert or replace events in an existing event table. Columns that they lack become null."""
-    table = event_table(store)
+def merge_events(store: Store, arrived: DataFrame, rejected: DataFrame, as_of: datetime) -> None:
+    """Upsert events into an existing event table and quarantine the rejects, in one commit.
+
+    Columns that the events lack become null.
+    """
+    table, rejects = event_table(store), quarantine(store)
     no_rows = table.read(partitions=()).limit(0)
     complete = no_rows.unionByName(arrived.withColumn("ingestion_time", F.lit(as_of)), allowMissingColumns=True)
-    store.commit(table.upsert(complete), *together_with)
+    store.commit(table.upsert(complete), rejects.upsert(rejected))
     table.compact()
+    rejects.compact()

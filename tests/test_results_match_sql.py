@@ -3,6 +3,7 @@
 import pytest
 
 from reelwright.jobs import all_jobs, result_sql, sql_files
+from reelwright.operators.skew import MAX_GROUP_ROWS_SETTING
 from tests.comparison import assert_same_rows, rows_of, sql_rows
 
 JOBS = all_jobs()
@@ -16,3 +17,9 @@ def test_job_matches_its_sql(spark, source_dir, capsys, name):
     result.explain()
     plan = capsys.readouterr().out
     assert [operator for operator in UNWANTED_OPERATORS if operator in plan] == []
+
+
+@pytest.mark.parametrize("name", ["audience_winback", "bookmarks_merge", "film_search_ranked", "genre_browse"])
+def test_job_matches_its_sql_when_nothing_is_small(spark, source_dir, settings, name):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", MAX_GROUP_ROWS_SETTING: "2"})
+    assert_same_rows(rows_of(JOBS[name](spark, source_dir)), sql_rows(source_dir, result_sql(name)))
