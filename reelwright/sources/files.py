@@ -38,6 +38,10 @@ class Folder:
     def remove(self, name: str) -> None:
         self._system.delete(self._locate(name), True)
 
+    def remove_at_exit(self, name: str) -> None:
+        """Have a file or folder that exists by now removed when the application ends."""
+        self._system.deleteOnExit(self._locate(name))
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._locate(name))
         try:
@@ -45,14 +49,18 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Create a file that appears whole or not at all; fail if the name is taken."""
-        draft = f"{name}.{uuid.uuid4().hex}.draft"
-        stream = self._system.create(self._locate(draft), False)
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a file; fail if the name is taken."""
+        stream = self._system.create(self._locate(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a file that appears whole or not at all; fail if the name is taken."""
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        self.write_bytes(draft, text.encode())
         self.move(draft, name)
 
     def _locate(self, name: str):
