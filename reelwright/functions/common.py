@@ -38,6 +38,6 @@ def half_up_ratio(numerator: str, denominator: str, digits: int) -> Column:
     return F.expr(f"({steps}) / {scale}D")
 
 
-def page_of(place: str, page_size: int) -> Column:
-    """The page, from 1, on which a place falls. The page of the last place is the page count."""
-    return F.expr(f"({place} + {page_size - 1:d}) DIV {page_size:d}")
+def page_of(place: str, page_size: int | str) -> Column:
+    """The page, from 1, on which a place falls; the size may be a column. The last place's page is the page count."""
+    return F.expr(f"({place} + {page_size} - 1) DIV {page_size}")

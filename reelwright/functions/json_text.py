@@ -5,7 +5,7 @@ first element of an array whose second element is the text's own hash: only if t
 exactly one value does that hash turn up in second place.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,16 +14,35 @@ from reelwright.functions.common import let
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Spark reads a number with a fraction or an exponent as a double. Such numbers are therefore turned
+# into strings with this mark beforehand, and back afterwards.
+NUMBER_MARK = "number-5f0c1d7e9b:"
+UP_TO_FRACTION = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|-?[0-9]++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,}\]])"
+)
 
-def json_fields(text: Column, names: Iterable[str]) -> Column:
+
+def json_fields(text: Column, names: Sequence[str]) -> Column:
     """A struct of an object's top-level fields, null unless the text is one well-formed object.
 
-    Strings come as they are, other values as compact JSON text.
+    Strings come as they are, other values as compact JSON text whose numbers keep every digit.
     """
+
+    def unmarked(fields: Column, name: str) -> Column:
+        restored = F.regexp_replace(fields[name], rf'"{NUMBER_MARK}([-+.0-9eE]+)"|\A{NUMBER_MARK}', "$1")
+        return F.when(fields[name].contains(NUMBER_MARK), restored).otherwise(fields[name]).alias(name)
+
+    def if_sealed(read: Column) -> Column:
+        fields = F.get(read, 0)
+        is_whole = (F.get(read, 1)["json_seal"] == seal) & fields.isNotNull()
+        return F.when(is_whole, F.struct(*[unmarked(fields, name) for name in names]))
+
     schema = f"ARRAY<STRUCT<{''.join(f'`{name}`: STRING, ' for name in names)}json_seal: STRING>>"
     seal = F.xxhash64(text).cast("string")
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(',{"json_seal":'), seal, F.lit("}]")), schema, STRICT_JSON)
-    return let(pair, lambda read: F.when(F.get(read, 1)["json_seal"] == seal, F.get(read, 0)))
+    marked = F.regexp_replace(text, UP_TO_FRACTION, f'$1"{NUMBER_MARK}$2"')
+    pair = F.concat(F.lit("["), marked, F.lit(',{"json_seal":'), seal, F.lit("}]"))
+    return let(F.from_json(pair, schema, STRICT_JSON), if_sealed)
 
 
 def json_value(text: Column) -> Column:
@@ -53,11 +72,6 @@ def members(value: Column) -> Column:
     return F.try_variant_get(value, "$", "map<string, variant>")
 
 
-def elements(value: Column) -> Column:
-    """A variant array as an array, null for any other value."""
-    return F.try_variant_get(value, "$", "array<variant>")
-
-
 def as_string(value: Column) -> Column:
     """A variant that is a JSON string, as text; null for any other value."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelwright.functions.common import failed_checks, once, page_of, translate
 from reelwright.functions.ids import is_uuid
-from reelwright.functions.json_text import as_string, escaped_length, json_fields, json_value, member, members
+from reelwright.functions.json_text import as_string, escaped_length, json_fields, json_value, member
 from reelwright.functions.times import format_iso_time, parse_iso_time
 from reelwright.operators.keyed import latest
 from reelwright.operators.ordering import number_by_ranges, number_in_groups
@@ -146,22 +146,18 @@ def check_records(records: DataFrame) -> DataFrame:
         _with_fields(records.distinct())
         .withColumn("typed", once(F.when(topic != "views", F.try_parse_json("record_value"))))
         .withColumn("reasons", once(F.when(fields.isNull(), F.array(F.lit("not_object"))).otherwise(reasons)))
-        .withColumn("has_timestamp", fields["timestamp"].isNotNull())
+        .withColumn("missing_time", F.when(fields["timestamp"].isNull(), fields["server_timestamp"]))
         .drop("fields", "typed")
     )
 
 
 def valid_records(checked: DataFrame) -> DataFrame:
-    """The records that passed the intake, a missing device time filled with the server's."""
-    body = F.try_parse_json("record_value")
-    stamped = F.map_concat(
-        F.map_filter(members(body), lambda name, _: name != "timestamp"),
-        F.create_map(F.lit("timestamp"), member(body, "server_timestamp")),
-    )
+    """The records that passed the intake. A missing device time is added as the server's; the rest stays as written."""
+    stamped = F.regexp_replace("record_value", F.lit(r"\}\s*\z"), F.format_string(',"timestamp":"%s"}', "missing_time"))
     return (
         checked.where("size(reasons) = 0")
-        .withColumn("record_value", F.when(F.col("has_timestamp"), F.col("record_value")).otherwise(F.to_json(stamped)))
-        .drop("reasons", "has_timestamp")
+        .withColumn("record_value", F.nvl2("missing_time", stamped, "record_value"))
+        .drop("reasons", "missing_time")
     )
 
 

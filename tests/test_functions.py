@@ -57,6 +57,8 @@ def test_json_fields_keep_strings_and_give_other_values_as_json(evaluate):
         '{"a": " x\\n"}': " x\n",
         '{"a": 1.0}': "1.0",
         '{"a": true}': "true",
+        '{"b": "1.5,", "c": -7, "a": [0.1000 , 2E+400, false]}': "[0.1000,2E+400,false]",
+        **dict.fromkeys(['{"a": 01.5}', '{"a": 1.}', '{"a": 1, 1.5: 2}', '{"a": 1.5 2.5}']),
         '{"a": {"z": [1], "b": null}}': '{"z":[1],"b":null}',
         '{"a": null}': None,
         '{"A": 1, "b": {"a": 2}}': None,
