@@ -3,7 +3,8 @@
 Each window starts at the first hit after the last one ended, so a client's windows form a chain.
 To keep a busy client out of a single task, its time is cut into blocks. Each block works out,
 for every hit at which the chain could enter it, where the chain would leave it. Only those short
-tables are then walked per client, which tells every block its true entry.
+tables are then walked, in two levels: runs of blocks are summed up in tables of the same kind, and
+a client's runs are walked in turn. That tells every run, and then every block, its true entry.
 """
 
 from collections.abc import Sequence
@@ -21,8 +22,10 @@ LIMITED_PATHS = ("/auth/login", "/auth/register")
 MAX_HITS = 5
 PERIOD_SECONDS = 60
 PERIODS_PER_BLOCK = 60
+BLOCKS_PER_RUN = 256
 CLIENT = ["path", "remote_addr"]
 WINDOW = [*CLIENT, "window_start"]
+IN_ORDER = "sort_array(collect_list(struct(block, crossings))) AS tables"
 
 
 def limited_hits(logs: DataFrame, paths: Sequence[str] = LIMITED_PATHS) -> DataFrame:
@@ -80,20 +83,34 @@ def _window_starts(timed: DataFrame, period: int) -> DataFrame:
                 'ends', {period} + instants[
                     aggregate({steps}, entry, (at, _) -> if(instants[at].next < size(instants), instants[at].next, at))
                 ].time))"""
-    # Before each block, the time at which the last window ended.
-    ends_before = """
-        aggregate(tables, array(tables[0].block), (ends, table) -> array_append(ends, coalesce(
-            get(filter(table.crossings, crossing -> crossing.enters >= element_at(ends, -1)), 0).ends,
-            element_at(ends, -1))))"""
-    entries = (
-        blocks.groupBy(*CLIENT)
-        .agg(F.expr(f"sort_array(collect_list(struct(block, {crossings} AS crossings))) AS tables"))
-        .selectExpr(*CLIENT, "tables.block AS block", f"{ends_before} AS free_from")
-        .selectExpr(*CLIENT, "inline(arrays_zip(block, free_from))")
-    )
+    # A window that outlasts all of a block's instants has ended before the next block begins.
+    passing = f"named_struct('enters', {2**63 - 1}L, 'ends', block)"
+    run = f"block - pmod(block, {period * PERIODS_PER_BLOCK * BLOCKS_PER_RUN}) AS run"
+    tables = blocks.selectExpr(*CLIENT, run, "block", f"array_append({crossings}, {passing}) AS crossings")
+    runs = tables.groupBy(*CLIENT, "run").agg(F.expr(IN_ORDER))
+    through_run = f"""
+        transform(tables[0].crossings, way -> named_struct(
+            'enters', way.enters, 'ends', aggregate(tables, way.enters, (free, table) -> {_crossed("free")})))"""
+    run_tables = runs.selectExpr(*CLIENT, "run AS block", f"{through_run} AS crossings")
+    clients = run_tables.groupBy(*CLIENT).agg(F.expr(IN_ORDER), F.min("block").alias("free_from"))
+    entries = _entries(runs.join(_entries(clients).withColumnRenamed("block", "run"), [*CLIENT, "run"]))
     openers = f"""
         aggregate({steps}, array(size(filter(instants, hit -> hit.time < free_from))),
                   (chain, _) -> array_append(chain, get(instants, element_at(chain, -1)).next))"""
     return blocks.join(entries, [*CLIENT, "block"]).selectExpr(
         *CLIENT, f"explode(array_compact(transform({openers}, at -> get(instants, at).time))) AS start"
     )
+
+
+def _entries(chains: DataFrame) -> DataFrame:
+    """Walk each row's ``tables`` from its ``free_from``, giving each block the time when the last window ended."""
+    step = f"(ends, table) -> array_append(ends, {_crossed('element_at(ends, -1)')})"
+    walked = chains.selectExpr(
+        *CLIENT, "tables.block AS block", f"aggregate(tables, array(free_from), {step}) AS free_from"
+    )
+    return walked.selectExpr(*CLIENT, "inline(arrays_zip(block, free_from))")
+
+
+def _crossed(free_from: str) -> str:
+    """SQL for when the last window of ``table`` ends, if the one before it ends at ``free_from``."""
+    return f"filter(table.crossings, crossing -> crossing.enters >= {free_from})[0].ends"

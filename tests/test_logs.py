@@ -61,7 +61,8 @@ def test_repeated_hits_on_a_link_are_one_click(spark, make_source, target_dir):
     assert values(store.read("rejected_link_hits"), "line_id", "rejection") == [(4, "missing_rule"), (5, "bad_user")]
 
 
-def test_rate_windows_match_a_limiter_that_sees_one_hit_at_a_time(spark, any_group_size):
+def test_rate_windows_match_a_limiter_that_sees_one_hit_at_a_time(spark, any_group_size, monkeypatch):
+    monkeypatch.setattr(rate_limits, "BLOCKS_PER_RUN", 2)
     chance = random.Random(4)
     seconds = {
         "steady": range(0, 15_000, 7),
