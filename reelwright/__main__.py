@@ -28,7 +28,11 @@ def build_parser() -> argparse.ArgumentParser:
             else:
                 kind = {"type": OPTION_TYPES.get(parameter.annotation, str)}
             flag = f"--{parameter.name.replace('_', '-')}"
-            command.add_argument(flag, default=parameter.default, help="default: %(default)s", **kind)
+            if parameter.name == "as_of":
+                # A scheduled run that fell back on a fixed time would repeat one run id for ever.
+                command.add_argument(flag, required=True, help="the time of the run, in ISO 8601", **kind)
+            else:
+                command.add_argument(flag, default=parameter.default, help="default: %(default)s", **kind)
     return parser
 
 

@@ -2,7 +2,7 @@
 
 from datetime import UTC, date, datetime, time
 
-# The time that jobs assume when the caller names none. Scheduled runs pass their own.
+# The time that jobs assume when called from Python without one. The command line always asks for it.
 DEFAULT_AS_OF = datetime(2025, 3, 14, 18, tzinfo=UTC)
 
 

@@ -21,6 +21,12 @@ def test_the_help_lists_every_job(capsys):
 
 
 def test_switches_are_off_unless_given():
-    arguments = ["rule_run_winback", "--source-dir", "tables"]
+    arguments = ["rule_run_winback", "--source-dir", "tables", "--as-of", "2025-03-10"]
     assert build_parser().parse_args(arguments).dry_run is False
     assert build_parser().parse_args([*arguments, "--dry-run"]).dry_run is True
+
+
+def test_a_job_that_needs_the_time_must_be_told_it(capsys):
+    with pytest.raises(SystemExit):
+        build_parser().parse_args(["rules_live_tick", "--source-dir", "tables"])
+    assert "required: --as-of" in capsys.readouterr().err
