@@ -9,6 +9,7 @@ from pyspark.sql.types import DataType
 from reelwright.functions.common import page_of
 from reelwright.operators.dimensions import genre_links
 from reelwright.operators.ordering import number_by_ranges
+from reelwright.operators.skew import max_group_rows
 
 PAGE_SIZE = 50
 WHOLE_CATALOGUE = "all"
@@ -149,13 +150,15 @@ def film_page(
     if genre_id is not None:
         films = films.join(genre_links(links).where(F.col("target_id") == genre_id), "film_id", "left_semi")
     direction = F.desc_nulls_last if sort.startswith("-") else F.asc_nulls_last
-    return (
-        films.orderBy(direction(sort.lstrip("+-")), "film_id")
-        .offset((page_no - 1) * page_size)
-        .limit(page_size)
-        .select("film_id", "title", "rating", films.agg(F.count("*")).scalar().alias("total_films"))
-        .withColumn("total_pages", page_of("total_films", page_size))
-    )
+    order, skipped = [direction(sort.lstrip("+-")), "film_id"], (page_no - 1) * page_size
+    if skipped + page_size <= max_group_rows(films):
+        page = films.orderBy(*order).offset(skipped).limit(page_size)
+    else:
+        # An offset passes all the rows that it skips through one task.
+        placed = number_by_ranges(films, [], order)
+        page = placed.where(F.col("place").between(skipped + 1, skipped + page_size)).orderBy("place")
+    counted = page.select("film_id", "title", "rating", films.agg(F.count("*")).scalar().alias("total_films"))
+    return counted.withColumn("total_pages", page_of("total_films", page_size))
 
 
 def _with_role_lists(films: DataFrame, links: DataFrame, collect: str) -> DataFrame:

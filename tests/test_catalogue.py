@@ -38,7 +38,7 @@ def test_a_stopped_sync_resumes_its_own_window(spark, table, target_dir):
     assert sync(films, NOW) == [1, 2, 3, 2]
 
 
-def test_pages_of_films(table):
+def test_pages_of_films(table, any_group_size):
     films = table("films", [{"film_id": f"f{n:02}", "rating": n % 10 if n else None} for n in range(65)])
     page = partial(catalogue.film_page, films, table("film_links", [genre(f"f{n:02}", "action") for n in (0, 5, 7)]))
     assert [page(page_no=number, page_size=20).count() for number in (3, 4, 5)] == [20, 5, 0]
