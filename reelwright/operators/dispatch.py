@@ -146,41 +146,74 @@ def allot(
     """The rows that each turn would write to if the turns ran one after another, with ``sends_today``.
 
     A ceiling keeps the smallest user ids, so it comes down to one last id per turn. Given those
-    ids, users do not affect each other. Only a turn with more free users than its ceiling needs
-    a pass of its own to find its last id; all others are settled together.
+    ids, users do not affect each other. They are found on shortlists, so however many rules there
+    are, the whole audiences are ranked once and walked once.
     """
-    wanted = screened.where(F.col("is_free") & F.col("turn").isin(list(turns)))
+    wanted = screened.where(F.col("is_free") & F.col("turn").isin([n for n in turns if turns[n].max_users > 0]))
+    ceilings, depths, sent_before = {}, {}, 0
     for turn, rule in sorted(turns.items()):
-        if rule.max_users < 1:
-            wanted = wanted.where(f"turn != {turn}")
-        elif sizes.get(turn, AudienceSize()).unblocked > rule.max_users:
-            reachable = _within_caps(wanted.where(f"turn <= {turn}"), daily_cap).where(f"turn = {turn}")
-            last_id = _last_of_smallest(reachable.select("user_id"), rule.max_users, sizes[turn].unblocked)
-            wanted = wanted.where((F.col("turn") != turn) | (F.col("user_id") <= F.lit(last_id)))
-    return _within_caps(wanted, daily_cap)
+        free = sizes.get(turn, AudienceSize()).unblocked
+        if 0 < rule.max_users < free:
+            # A turn loses no more users to the caps than the turns before it write to.
+            ceilings[turn], depths[turn] = rule.max_users, min(free, rule.max_users + sent_before)
+        sent_before += max(0, min(free, rule.max_users))
+    contested, longest = wanted, max((sizes[turn].unblocked for turn in ceilings), default=0)
+    if len(ceilings) > 1:
+        shortlists = _ranked(wanted, depths, longest).where("place <= wanted_place")
+        contested = materialize(wanted.join(shortlists, "user_id", "left_semi").withColumn("context", F.lit(None)))
+        longest = min(longest, sum(depths.values()))
+    last_ids = _last_ids(contested, ceilings, longest, daily_cap)
+    return _within_caps(wanted, last_ids, daily_cap).where("is_taken").drop("is_taken")
+
+
+def _last_ids(wanted: DataFrame, ceilings: Mapping[int, int], longest: int, daily_cap: int) -> dict[int, str | None]:
+    """The last user that each turn reaches, or None if the caps keep it under its ceiling.
+
+    A pass works out all turns at once from the last ids of the pass before. That settles them up
+    to the first whose id has moved, so turns that do not take users from each other need two passes.
+    """
+    last_ids, unsettled = dict.fromkeys(ceilings), dict(ceilings)
+    while unsettled:
+        ranked = _ranked(_within_caps(wanted, last_ids, daily_cap), unsettled, longest)
+        found = dict(ranked.where("place = wanted_place").select("turn", "user_id").collect())
+        moved = {turn: found.get(turn) for turn in unsettled if found.get(turn) != last_ids[turn]}
+        last_ids |= moved
+        unsettled = {turn: ceiling for turn, ceiling in unsettled.items() if moved and turn > min(moved)}
+    return last_ids
+
+
+def _ranked(rows: DataFrame, places: Mapping[int, int], longest: int) -> DataFrame:
+    """The users of some turns, ``longest`` each at most, with their ``place`` by id and the turn's ``wanted_place``."""
+    users = rows.select("turn", "user_id").join(_per_turn(rows, places, "wanted_place BIGINT"), "turn")
+    if longest > max_group_rows(rows):
+        return number_by_ranges(users, ["turn"], ["user_id"])
+    return users.withColumn("place", F.row_number().over(Window.partitionBy("turn").orderBy("user_id")))
 
 
-def _within_caps(wanted: DataFrame, daily_cap: int) -> DataFrame:
-    """Walk each user's turns in order. A user has at most one row per turn, so the windows are small."""
+def _within_caps(wanted: DataFrame, last_ids: Mapping[int, str | None], daily_cap: int) -> DataFrame:
+    """The rows that the caps let through; ``is_taken`` says whether their turn's ceiling does too.
+
+    Each user's turns are walked in order. A user has at most one row per turn, so the windows are small.
+    """
     earlier = Window.partitionBy("user_id").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
-    starts_interval = F.expr("if(has_template AND cap_days IS NOT NULL, rule_id, NULL)")
+    sends = F.col("has_template") & F.col("is_taken")
+    starts_interval = F.when(sends & F.isnotnull("cap_days"), F.col("rule_id"))
     return (
-        wanted.withColumn("is_repeat", F.array_contains(F.collect_set(starts_interval).over(earlier), F.col("rule_id")))
+        wanted.join(_per_turn(wanted, last_ids, "last_id STRING"), "turn", "left")
+        .withColumn("is_taken", F.expr("(user_id <= last_id) IS NOT FALSE"))
+        .withColumn("is_repeat", F.array_contains(F.collect_set(starts_interval).over(earlier), F.col("rule_id")))
         .where("NOT is_repeat")
-        .withColumn("sent_before", F.col("sent_today") + F.count_if("has_template").over(earlier))
+        .withColumn("sent_before", F.col("sent_today") + F.count_if(sends).over(earlier))
         .where(_has_room("sent_before", daily_cap))
-        .selectExpr("turn", "user_id", "context", "int(sent_before + 1) AS sends_today")
+        .selectExpr("turn", "user_id", "context", "int(sent_before + 1) AS sends_today", "is_taken")
     )
 
 
-def _has_room(sent: str, daily_cap: int) -> Column:
-    return F.col(sent) < daily_cap if daily_cap > 0 else F.lit(True)
+def _per_turn(rows: DataFrame, values: Mapping[int, object], column: str) -> DataFrame:
+    """One value per turn, as the join side for ``rows``. ``column`` is its name and type."""
+    pairs = ({"turn": turn, column.split()[0]: value} for turn, value in values.items())
+    return F.broadcast(literal_rows(rows.sparkSession, pairs, f"turn INT, {column}"))
 
 
-def _last_of_smallest(users: DataFrame, count: int, at_most: int) -> str | None:
-    """The greatest of the ``count`` smallest among ``at_most`` user ids."""
-    if at_most <= max_group_rows(users):
-        smallest = users.orderBy("user_id").limit(count)
-    else:
-        smallest = number_by_ranges(users, [], ["user_id"]).where(f"place <= {count}")
-    return smallest.agg(F.max("user_id")).first()[0]
+def _has_room(sent: str, daily_cap: int) -> Column:
+    return F.col(sent) < daily_cap if daily_cap > 0 else F.lit(True)
