@@ -75,6 +75,13 @@ def bookmarks(calls: DataFrame) -> DataFrame:
     return added.select(*USER_FILM, "created_at")
 
 
+def as_calls(current: DataFrame, kind: str) -> DataFrame:
+    """Calls that would bring about the given ratings or bookmarks. They sort before real calls of the same time."""
+    times = [name for name in ("created_at", "updated_at") if name in current.columns]
+    calls = current.withColumn("called_at", F.explode(F.array(*times))).drop(*times)
+    return calls.withColumns({"kind": F.lit(kind), "call_id": F.lit(None).cast("long")})
+
+
 def rating_statistics(current: DataFrame, films: DataFrame) -> DataFrame:
     """Ratings, likes, dislikes and mean score of every film that is known or rated."""
     return (

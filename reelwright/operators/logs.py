@@ -17,6 +17,7 @@ PROXY_CONTAINER = "edge-proxy"
 LINK_PATH = "/email/click"
 FILM_PATH = "/api/films/"
 SEARCH_PATH = "/api/films/search"
+FIRST_PAGE = {"page_size": "50", "page_number": "1"}
 THROTTLED_STATUS = 429
 
 ACCESS_LINE = (
@@ -154,8 +155,13 @@ def requested_films(logs: DataFrame) -> DataFrame:
 
 def search_phrases(logs: DataFrame) -> DataFrame:
     """Every phrase that was searched for, once."""
-    searches = requests(logs, SEARCH_PATH).where(F.col("path") == SEARCH_PATH)
-    return searches.select(once(url_parameter("uri", "query")).alias("phrase")).dropna().distinct()
+    return _searches(logs).select("phrase").distinct()
+
+
+def search_requests(logs: DataFrame) -> DataFrame:
+    """Every distinct search, with the paging parameters as the client wrote them or else their defaults."""
+    paging = [F.coalesce(url_parameter("uri", name), F.lit(value)).alias(name) for name, value in FIRST_PAGE.items()]
+    return _searches(logs).select("phrase", *paging).distinct()
 
 
 def throttling_report(logs: DataFrame) -> DataFrame:
@@ -193,3 +199,8 @@ def response_times(logs: DataFrame) -> DataFrame:
         .distinct()
         .drop("line_id")
     )
+
+
+def _searches(logs: DataFrame) -> DataFrame:
+    searches = requests(logs, SEARCH_PATH).where(F.col("path") == SEARCH_PATH)
+    return searches.select("uri", once(url_parameter("uri", "query")).alias("phrase")).dropna()

@@ -85,7 +85,7 @@ def render(recipients: DataFrame, tasks: DataFrame) -> DataFrame:
     filled = fill_template("template", look_up, escape="index = 1 AND body_format = 'html'")
     # Filling costs far more than shuffling, so the shares are kept apart however few bytes they are.
     return (
-        recipients.repartition(task_count(recipients), "task_id", "share")
+        recipients.repartition(task_count(recipients.sparkSession), "task_id", "share")
         .join(prepared.hint("merge"), ["task_id", "share"])
         .selectExpr("*", *[f"{values} AS {name}" for name, values in own_values.items()])
         .withColumn("texts", once(F.expr(f"transform(pieces, (template, index) -> {filled})")))
@@ -142,7 +142,7 @@ def _of_type(tasks: DataFrame, audience_type: str) -> DataFrame:
 
 def _most_shares(rows: DataFrame) -> Column:
     """Several shares per Spark task, which evens out their hashing to tasks."""
-    return F.lit(4 * task_count(rows))
+    return F.lit(4 * task_count(rows.sparkSession))
 
 
 def _share(shares: Column) -> Column:

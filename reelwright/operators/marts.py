@@ -17,6 +17,7 @@ from reelwright.operators.skew import measure
 
 # 2^14 registers per sketch: at most 8 KB stored, and a standard error of 0.8%.
 SKETCH_PRECISION = 14
+REACH_DAYS = (1, 7, 30)
 
 
 def views(events: DataFrame) -> DataFrame:
@@ -118,17 +119,22 @@ def rule_conversion(dispatch_log: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def viewer_sketch() -> Column:
+    """A HyperLogLog sketch of a group's users. They are hashed first, since a sketch ignores an empty text."""
+    return F.hll_sketch_agg(F.xxhash64("user_id"), SKETCH_PRECISION)
+
+
 def daily_film_sketches(events: DataFrame) -> DataFrame:
     """Per film and date, its views and a HyperLogLog sketch of its viewers. Unlike counts, sketches add up."""
     return (
         views(events)
         .where("film_id IS NOT NULL")
         .groupBy("film_id", bucket_date())
-        .agg(F.count("*").alias("views"), F.hll_sketch_agg("user_id", SKETCH_PRECISION).alias("viewers"))
+        .agg(F.count("*").alias("views"), viewer_sketch().alias("viewers"))
     )
 
 
-def film_reach(sketches: DataFrame, as_of: datetime, windows: Sequence[int] = (1, 7, 30)) -> DataFrame:
+def film_reach(sketches: DataFrame, as_of: datetime, windows: Sequence[int] = REACH_DAYS) -> DataFrame:
     """Each film's views and estimated viewers over windows of whole dates that end today."""
     last_date = today(as_of)
     return (

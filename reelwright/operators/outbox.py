@@ -19,14 +19,15 @@ BACKOFF_SECONDS = 30
 MAX_NOTE_LENGTH = 255
 # How long after being queued a message may stay in each status.
 PATIENCE = {"queued": timedelta(seconds=300), "sending": timedelta(seconds=600)}
-# The state that each operation in the workers' log leads to.
+# The state that each operation in the workers' log leads to, in the order of one delivery cycle.
 STATE_AFTER = {
+    "recovery_requeue": "pending",
     "claim": "queued",
-    "sent": "sent",
-    "failed:dead": "dead",
     "failed:pending": "pending",
-    "recovery_requeue": "pending",
+    "failed:dead": "dead",
+    "sent": "sent",
 }
+NO_ADDRESS = "missing recipient_address"
 
 
 def pending_messages(drafts: DataFrame, as_of: datetime) -> DataFrame:
@@ -64,6 +65,7 @@ def send_decisions(messages: DataFrame, deliveries: DataFrame) -> DataFrame:
     afterwards = {
         "status": F.expr("CASE decision WHEN 'send' THEN 'sending' WHEN 'no_address' THEN 'dead' ELSE status END"),
         "attempts": F.expr("attempts + int(decision IN ('send', 'no_address'))"),
+        "last_error": F.expr(f"if(decision = 'no_address', '{NO_ADDRESS}', last_error)"),
     }
     handed = deliveries.select("message_id").dropna().distinct()
     return handed.join(messages, "message_id", "left").withColumn("decision", decision).withColumns(afterwards)
@@ -110,7 +112,7 @@ def requeue_stuck(messages: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def log_entries(messages: DataFrame, worker_id: str, operation: Column, note: Column, as_of: datetime) -> DataFrame:
-    """One row of the workers' log per message."""
+    """One row of the workers' log per message. Ids repeat with the row, and sort an instant's rows by their stage."""
     entries = messages.select(
         F.lit(worker_id).alias("worker_id"),
         operation.alias("operation"),
@@ -118,15 +120,16 @@ def log_entries(messages: DataFrame, worker_id: str, operation: Column, note: Co
         F.substring(note.cast("string"), 1, MAX_NOTE_LENGTH).alias("note"),
         F.lit(as_of).alias("created_at"),
     )
-    return entries.selectExpr("shiftrightunsigned(xxhash64(message_id, operation, created_at), 1) AS log_id", "*")
+    stage = F.array_position(F.lit(list(STATE_AFTER)), F.col("operation"))
+    log_id = F.shiftleft(stage, 60) + F.shiftrightunsigned(F.xxhash64("message_id", "created_at"), 4)
+    return entries.select(log_id.alias("log_id"), "*")
 
 
 def replay_log(log: DataFrame) -> DataFrame:
-    """Each message's last state and its counts of claims, failures and requeues. Works on a stream too."""
+    """Each message's last state and its counts of claims, failures and requeues."""
     failures = "FILTER (WHERE startswith(operation, 'failed:'))"
     return (
-        log.where(F.col("message_id").isNotNull() & F.col("operation").isin(*STATE_AFTER))
-        .withColumn("state", translate(F.col("operation"), STATE_AFTER))
+        _with_state(log)
         .groupBy("message_id")
         .agg(
             F.expr("max_by(state, struct(created_at, log_id)) AS state"),
@@ -139,6 +142,22 @@ def replay_log(log: DataFrame) -> DataFrame:
     )
 
 
+def logged_states(log: DataFrame) -> DataFrame:
+    """What each row of the log says of its message, for ``combine_states``."""
+    return _with_state(log).selectExpr(
+        "message_id", "state", "created_at AS state_since", "log_id", "bigint(operation = 'claim') AS claims"
+    )
+
+
+def combine_states(states: DataFrame) -> DataFrame:
+    """One row per message from any number: the latest state, and all claims. Results can be combined again."""
+    return (
+        states.groupBy("message_id")
+        .agg(F.expr("max(struct(state_since, log_id, state)) AS last"), F.sum("claims").alias("claims"))
+        .select("message_id", "last.*", "claims")
+    )
+
+
 def is_overdue(as_of: datetime) -> Column:
     """Whether a replayed message has been queued for too long."""
     return (F.col("state") == "queued") & (F.col("state_since") < as_of - PATIENCE["queued"])
@@ -181,5 +200,10 @@ def labelled_lists(messages: DataFrame, label: str) -> DataFrame:
     )
 
 
+def _with_state(log: DataFrame) -> DataFrame:
+    changes = log.where(F.col("message_id").isNotNull() & F.col("operation").isin(*STATE_AFTER))
+    return changes.withColumn("state", translate(F.col("operation"), STATE_AFTER))
+
+
 def _no_time() -> Column:
     return F.lit(None).cast("timestamp")

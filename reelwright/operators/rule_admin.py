@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from reelwright.functions.common import let, once
 from reelwright.functions.cron import next_time, parse_schedule
@@ -18,6 +19,7 @@ from reelwright.operators.edits import (
     judge_registrations,
 )
 from reelwright.operators.ordering import number_in_groups
+from reelwright.sources.schemas import RUN
 
 FIVE_FIELDS = r"\A\S+(?:\s+\S+){4}\z"
 
@@ -90,11 +92,17 @@ def rule_runs(rules: DataFrame) -> DataFrame:
 
 
 def run_history(runs: DataFrame) -> DataFrame:
-    """Runs with their ``recency`` within the rule, 1 for the newest."""
-    order = [F.desc_nulls_last("started_at"), F.asc_nulls_last("run_id"), "entry_no"]
-    details = [name for name in runs.columns if name not in ("rule_id", "rule_code", "entry_no")]
+    """Runs as the rule table would list them, with their ``recency`` within the rule, 1 for the newest."""
+    order = [F.desc_nulls_last("started_at"), F.asc_nulls_last("run_id"), "entry_no", "is_dry_run"]
+    details = [F.col(field.name).try_cast(field.dataType).alias(field.name) for field in DataType.fromDDL(RUN)]
     placed = number_in_groups(runs, ["rule_id"], {"place": order})
-    return placed.selectExpr("rule_code", "int(place) AS recency", *details)
+    return placed.select("rule_code", F.expr("int(place) AS recency"), *details)
+
+
+def rule_states(rules: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each rule's ``validation_errors``, and the start of its last successful run in ``last_run_at``."""
+    last_runs = runs.where("status = 'success'").groupBy("rule_id").agg(F.max("started_at").alias("last_run_at"))
+    return rules.select("rule_id", rule_errors().alias("validation_errors")).join(last_runs, "rule_id", "left")
 
 
 def interrupted_runs(runs: DataFrame, as_of: datetime, grace_seconds: int = 300) -> DataFrame:

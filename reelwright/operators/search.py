@@ -1,4 +1,11 @@
-"""Full-text search over the catalogue for many phrases at once: an inverted index and BM25 ranking."""
+"""Full-text search over the catalogue for many phrases at once: an inverted index and BM25 ranking.
+
+A field scores the sum over the phrase's terms, and a film its best field. With ``fuzzy``, a term
+stands for the best-scoring index term within typing distance, discounted by its edits.
+
+The films are dealt into shards, each of which scores, counts and shortlists its own hits. So a
+common term is spread over all tasks, and the hits themselves are never shuffled.
+"""
 
 from dataclasses import dataclass
 
@@ -6,30 +13,41 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelwright.functions.common import translate
+from reelwright.functions.common import page_of, translate
 from reelwright.functions.stemming import stem
 from reelwright.functions.text import ENGLISH_STOP_WORDS, terms, without_possessives
 from reelwright.operators.catalogue import CREW_LISTS
 from reelwright.operators.keyed import top_rows
-from reelwright.operators.skew import attach, measure, task_count
+from reelwright.operators.ordering import number_in_groups
+from reelwright.operators.skew import Measured, attach, measure, task_count
 from reelwright.operators.typos import close_terms
-from reelwright.session import in_parallel, materialize
+from reelwright.session import materialize
 
 CREW_FIELDS = {role: f"{name}_names" for role, name in CREW_LISTS.items()}
 FIELD_BOOSTS = {"title": 3, "description": 1} | dict.fromkeys(CREW_FIELDS.values(), 1)
 # BM25's saturation of repeated terms and its weight of the field's length.
 K1, B = 1.2, 0.75
+FIELD_TERM = ["field_name", "term"]
+PAGE = ["phrase", "page_size", "page_number"]
+MAX_PAGE_SIZE = 100
+# Query terms that take no more than this are put into the scan of the index as a filter.
+FEW_TERMS_BYTES = 16 * 2**10
 
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """Postings per (field_name, term, film_id), the distinct terms, and a row per field with its totals."""
+    """Postings per (field_name, term, film_id), their counts per term and per field, and what a hit shows of a film."""
 
     postings: DataFrame
-    vocabulary: DataFrame
+    terms: DataFrame
     fields: DataFrame
+    films: DataFrame
     stemmed: bool = False
 
+    def entries(self) -> DataFrame:
+        """The postings with their term's ``doc_freq`` and their field's ``film_count``."""
+        return attach(self.postings, self.terms, FIELD_TERM).join(F.broadcast(self.fields), "field_name")
+
 
 def count_terms(texts: DataFrame, text: str, keys: list[str], stemmed: bool = False) -> DataFrame:
     """The ``term_freq`` of each ``term`` in the texts of each key.
@@ -56,70 +74,116 @@ def field_texts(films: DataFrame, links: DataFrame) -> DataFrame:
 
 def build_index(films: DataFrame, links: DataFrame, stemmed: bool = False) -> SearchIndex:
     """Index the titles, descriptions and crew names of the catalogue."""
-    counts = materialize(count_terms(field_texts(films, links), "text", ["field_name", "film_id"], stemmed))
-    per_film, per_term = ["field_name", "film_id"], ["field_name", "term"]
-    summaries = [
-        counts.groupBy(*per_film).agg(F.sum("term_freq").alias("field_length")),
-        counts.groupBy(*per_term).agg(F.count("*").alias("doc_freq")),
-    ]
-    lengths, spread = in_parallel(counts.sparkSession, measure, summaries)
-    postings = counts.join(lengths.join_side, per_film).join(spread.join_side, per_term)
-    totals = F.count("*").alias("film_count"), F.avg("field_length").alias("mean_length")
-    return SearchIndex(
-        postings.select("field_name", "term", "film_id", "term_freq", "field_length", "doc_freq"),
-        spread.rows.select("term").distinct(),
-        lengths.rows.groupBy("field_name").agg(*totals),
-        stemmed,
+    per_film = ["field_name", "film_id"]
+    counts = materialize(count_terms(field_texts(films, links), "text", per_film, stemmed))
+    lengths = measure(counts.groupBy(*per_film).agg(F.sum("term_freq").alias("field_length")))
+    postings = counts.join(lengths.join_side, per_film)
+    shown = films.select("film_id", "title", "rating")
+    return SearchIndex(postings, _term_counts(counts), _field_totals(lengths.rows), shown, stemmed)
+
+
+def statistics_after(index: SearchIndex, removed: DataFrame, added: SearchIndex) -> tuple[DataFrame, DataFrame]:
+    """The ``terms`` and ``fields`` of an index once some postings have made way for those of ``added``."""
+
+    def net(keys: list[str], before: DataFrame, lost: DataFrame, gained: DataFrame) -> DataFrame:
+        figures = [name for name in gained.columns if name not in keys]
+        changes = gained.union(lost.selectExpr(*keys, *[f"-{name}" for name in figures]))
+        sums = before.unionByName(changes).groupBy(*keys).agg(*[F.sum(name).alias(name) for name in figures])
+        return sums.where(F.col(figures[0]) > 0)
+
+    lost_lengths = removed.select("field_name", "film_id", "field_length").distinct()
+    return (
+        net(FIELD_TERM, index.terms, _term_counts(removed), added.terms),
+        net(["field_name"], index.fields, _field_totals(lost_lengths), added.fields),
     )
 
 
 def search(index: SearchIndex, phrases: DataFrame, count: int = 50, fuzzy: bool = False) -> DataFrame:
-    """The most relevant films for each ``phrase``, with the number of all its hits.
+    """The most relevant films for each ``phrase``, with the number of all its hits."""
+    hits = _hits(index, phrases, fuzzy)
+    shortlists = top_rows(hits, ["phrase", "shard"], _by_relevance(), count)
+    best = top_rows(shortlists, ["phrase"], _by_relevance(), count)
+    return best.join(_totals(hits), "phrase").select("phrase", "place", "film_id", "score", "total_hits")
 
-    A field scores the sum over the phrase's terms, and a film its best field. With ``fuzzy``, a
-    term stands for the best-scoring index term within typing distance, discounted by its edits.
 
-    The films are dealt into shards, each of which scores, counts and shortlists its own hits. So
-    a common term is spread over all tasks, and the hits themselves are never shuffled.
-    """
+def judge_requests(requests: DataFrame) -> DataFrame:
+    """Give requests of (phrase, page_size, page_number) the ``fault`` for which they are ignored, if any."""
+
+    def is_count(name: str, most: int) -> Column:
+        text = F.col(name).cast("string")
+        return (text.rlike(r"\A[0-9]{1,9}\z") & text.try_cast("int").between(1, most)).eqNullSafe(True)
+
+    fault = (
+        F.when(F.isnull("phrase"), "no_phrase")
+        .when(~is_count("page_size", MAX_PAGE_SIZE), "bad_page_size")
+        .when(~is_count("page_number", 10**9), "bad_page_number")
+    )
+    return requests.withColumn("fault", fault)
+
+
+def result_pages(index: SearchIndex, requests: DataFrame, fuzzy: bool = True) -> DataFrame:
+    """For valid requests, the ``films`` of the page asked for and of the next, at any depth, with totals."""
+    asked = "int(page_number)"
+    both = requests.selectExpr("phrase", "int(page_size)", f"explode(array({asked}, {asked} + 1))").toDF(*PAGE)
+    wanted = materialize(both.distinct())
+    hits = _hits(index, wanted.select("phrase").distinct(), fuzzy)
+    pages = materialize(wanted.join(_totals(hits), "phrase", "left").fillna(0, "total_hits"))
+
+    filled = pages.where("(page_number - 1L) * page_size < total_hits")
+    needs = filled.groupBy("phrase").agg(
+        F.expr("max(bigint(page_number) * page_size) AS depth"), F.collect_set("page_size").alias("sizes")
+    )
+    in_shard = F.row_number().over(Window.partitionBy("phrase", "shard").orderBy(*_by_relevance()))
+    shortlists = materialize(attach(hits, needs, "phrase").withColumn("place", in_shard).where("place <= depth"))
+    listed = (
+        number_in_groups(shortlists.drop("place"), ["phrase"], {"place": _by_relevance()})
+        .selectExpr("phrase", "place", "film_id", "explode(sizes) AS page_size")
+        .withColumn("page_number", page_of("place", "page_size").cast("int"))
+        .join(filled, PAGE, "left_semi")
+        .join(index.films, "film_id")
+        .groupBy(*PAGE)
+        .agg(F.expr("sort_array(collect_list(struct(place, struct(film_id, title, rating) AS film))).film AS films"))
+    )
+    return pages.join(listed, PAGE, "left").select(
+        *PAGE,
+        "total_hits",
+        page_of("greatest(total_hits, 1)", "page_size").alias("total_pages"),
+        F.expr("coalesce(films, array()) AS films"),
+    )
+
+
+def _hits(index: SearchIndex, phrases: DataFrame, fuzzy: bool) -> DataFrame:
+    """The ``score`` of every film that a phrase finds, partitioned by ``shard``."""
     asked = measure(count_terms(phrases, "phrase", ["phrase"], index.stemmed).toDF("phrase", "query_term", "repeats"))
     query_terms = asked.rows.selectExpr("query_term AS term").distinct()
     if fuzzy:
-        meanings = close_terms(query_terms, index.vocabulary)
+        meanings = close_terms(query_terms, index.terms.select("term").distinct())
     else:
         meanings = query_terms.selectExpr("term AS query_term", "term AS index_term", "0 AS edits")
     field_scores = [f"{boost} * sum(repeats * {field})" for field, boost in FIELD_BOOSTS.items()]
-    hits = (
-        _term_scores(index, measure(meanings.withColumnRenamed("index_term", "term")).join_side)
+    return (
+        _term_scores(index, measure(meanings.withColumnRenamed("index_term", "term").join(index.terms, "term")))
         .join(asked.join_side, "query_term")
         .groupBy("shard", "phrase", "film_id")
         .agg(F.expr(f"greatest({', '.join(field_scores)}) AS score"))
+        .withColumn("relevance", F.round("score", 6))
     )
-    in_shard, by_relevance = Window.partitionBy("phrase", "shard"), [F.desc("relevance"), "film_id"]
-    shortlists = materialize(
-        hits.withColumn("relevance", F.round("score", 6))
-        .withColumn("place", F.row_number().over(in_shard.orderBy(*by_relevance)))
-        .withColumn("hits", F.count("*").over(in_shard))
-        .where(f"place <= {count:d}")
-    )
-    totals = shortlists.where("place = 1").groupBy("phrase").agg(F.sum("hits").alias("total_hits"))
-    best = top_rows(shortlists, ["phrase"], by_relevance, count)
-    return best.join(totals, "phrase").select("phrase", "place", "film_id", "score", "total_hits")
 
 
-def _term_scores(index: SearchIndex, meanings: DataFrame) -> DataFrame:
+def _term_scores(index: SearchIndex, meanings: Measured) -> DataFrame:
     """Per query term and film, one column per field with the term's score there, partitioned by ``shard``.
 
     A term is scored once per film, however many phrases use it.
     """
     score = f"""
-        ln(1 + (film_count - doc_freq + 0.5D) / (doc_freq + 0.5D))
-        * ({K1}D + 1) * term_freq / (term_freq + {K1}D * (1 - {B}D + {B}D * field_length / mean_length))
+        ln(1 + (film_count - doc_freq + 0.5D) / (doc_freq + 0.5D)) * ({K1}D + 1) * term_freq
+        / (term_freq + {K1}D * (1 - {B}D + {B}D * field_length / (total_length / film_count)))
         * (1 - edits / length(query_term))"""
-    shards = task_count(index.postings)
+    postings, shards = index.postings, task_count(index.postings.sparkSession)
+    if meanings.size_bytes <= FEW_TERMS_BYTES:
+        postings = postings.where(F.col("term").isin(sorted({row.term for row in meanings.rows.collect()})))
     return (
-        index.postings.join(meanings, "term", "left_semi")
-        .join(meanings, "term")
+        postings.join(meanings.join_side, FIELD_TERM)
         .join(F.broadcast(index.fields), "field_name")
         .selectExpr("*", f"{score} AS score", f"int(pmod(xxhash64(film_id), {shards})) AS shard")
         .repartitionById(shards, "shard")
@@ -128,6 +192,23 @@ def _term_scores(index: SearchIndex, meanings: DataFrame) -> DataFrame:
     )
 
 
+def _by_relevance() -> list[Column | str]:
+    return [F.desc("relevance"), "film_id"]
+
+
+def _totals(hits: DataFrame) -> DataFrame:
+    return hits.groupBy("phrase").agg(F.count("*").alias("total_hits"))
+
+
+def _term_counts(postings: DataFrame) -> DataFrame:
+    return postings.groupBy(*FIELD_TERM).agg(F.count("*").alias("doc_freq"))
+
+
+def _field_totals(lengths: DataFrame) -> DataFrame:
+    totals = F.count("*").alias("film_count"), F.sum("field_length").alias("total_length")
+    return lengths.groupBy("field_name").agg(*totals)
+
+
 def _count(texts: DataFrame, words: Column, keys: list[str]) -> DataFrame:
     occurrences = texts.select(*keys, F.explode(words).alias("term"))
     return occurrences.groupBy(*keys, "term").agg(F.count("*").alias("term_freq"))

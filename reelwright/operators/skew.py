@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.operators.keyed import matching, without
@@ -41,16 +41,16 @@ class Measured:
         return F.broadcast(self.rows) if self.is_small else self.rows
 
 
-def measure(rows: DataFrame) -> Measured:
-    """Materialize and size the rows, before they are joined to something much larger.
+def measure(rows: DataFrame, joined: Sequence[str] | None = None) -> Measured:
+    """Materialize and size the rows, before they, or their columns ``joined``, meet something much larger.
 
     Left to itself, Spark learns that a computed side is small only after it has shuffled the large
     one by its hot key. And it splits a skewed join only if both sides come straight out of a
     shuffle, which a materialized side does and an aggregate on the join key does not.
     """
+    widths = [_width(name, kind) for name, kind in rows.dtypes if joined is None or name in joined]
     size = Observation()
-    as_text = F.struct(*rows.columns).cast("string")
-    stored = materialize(rows.observe(size, F.sum(F.octet_length(as_text) + ROW_OVERHEAD_BYTES).alias("bytes")))
+    stored = materialize(rows.observe(size, F.expr(f"sum({ROW_OVERHEAD_BYTES}L + {' + '.join(widths)}) AS bytes")))
     return Measured(stored, size.get["bytes"] or 0)
 
 
@@ -59,9 +59,9 @@ def max_group_rows(rows: DataFrame) -> int:
     return _setting(rows, MAX_GROUP_ROWS_SETTING)
 
 
-def task_count(rows: DataFrame) -> int:
+def task_count(spark: SparkSession) -> int:
     """Over how many tasks the session spreads a shuffle."""
-    return int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def by_group_size(rows: DataFrame, group: Sequence[str], small: Step, large: Step) -> DataFrame:
@@ -87,5 +87,14 @@ def not_yet_in(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return rows.join(known, key, "left_anti")
 
 
+def _width(column: str, kind: str) -> str:
+    """SQL for the bytes of a value. Only a nested one has to be written out to tell."""
+    if kind in ("string", "binary"):
+        return f"coalesce(octet_length(`{column}`), 0)"
+    if kind.startswith(("array", "map", "struct", "variant")):
+        return f"coalesce(octet_length(string(`{column}`)), 0)"
+    return "8"
+
+
 def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(DEFAULTS[name])))

@@ -26,7 +26,7 @@ def close_terms(query_terms: DataFrame, index_terms: DataFrame) -> DataFrame:
     """All (query_term, index_term, edits) within the query term's allowance, given two columns of ``term``."""
     queries = materialize(query_terms.selectExpr("term AS query_term"))
     # Each term yields dozens of keys, so even a small vocabulary is spread over all tasks.
-    index = materialize(index_terms.selectExpr("term AS index_term").repartition(task_count(index_terms)))
+    index = materialize(index_terms.selectExpr("term AS index_term").repartition(task_count(queries.sparkSession)))
     query_keys = _shortened(queries.where(f"length(query_term) <= {SHORT_TERM}"), "query_term").union(
         _thirds(queries.selectExpr("*", "length(query_term) AS size", "0 AS shift"), "query_term")
     )

@@ -1,11 +1,14 @@
 """Jobs over user accounts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwright.operators import accounts, statistics
 from reelwright.operators.keyed import union_all, without
 from reelwright.operators.skew import measure
-from reelwright.sources.kept_tables import current_table, overwrite_table
+from reelwright.session import in_parallel
+from reelwright.sources.kept_tables import kept_table
 from reelwright.sources.store import Store
 from reelwright.sources.tables import read_table
 
@@ -34,15 +37,17 @@ def shared_login_groups(spark: SparkSession, source_dir: str, gateway_users: int
 def demo_account_purge(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Store the accounts and their tables without the demo users, and report how many rows went."""
     store = Store(spark, target_dir)
-    tables = {name: current_table(store, source_dir, name) for name in ["accounts", *USER_TABLES]}
-    demo_users = measure(tables["accounts"].where("is_demo").select("user_id")).join_side
-    cleaned = {name: without(tables[name], demo_users, ["user_id"]) for name in USER_TABLES}
-    # The accounts go last, since they tell a repeated purge whose rows to look for.
-    store.commit(*[write for name, rows in cleaned.items() for write in overwrite_table(store, name, rows)])
-    store.commit(*overwrite_table(store, "accounts", tables["accounts"].where("NOT is_demo")))
-    before = statistics.row_counts(tables).withColumnRenamed("row_count", "rows_before")
-    after = statistics.row_counts({name: store.read(name) for name in tables})
-    return before.join(after, "table_name").selectExpr(
+    users, *owned = tables = in_parallel(spark, partial(kept_table, store, source_dir), ["accounts", *USER_TABLES])
+
+    def counts() -> DataFrame:
+        return statistics.row_counts({table.name: table.read() for table in tables})
+
+    before = counts().withColumnRenamed("row_count", "rows_before")
+    # The source still names the users of an earlier purge, whose rows may have been loaded since.
+    demo_users = measure(read_table(spark, source_dir, "accounts").where("is_demo").select("user_id")).join_side
+    store.commit(*[table.overwrite(without(table.read(), demo_users, ["user_id"])) for table in owned])
+    store.commit(users.overwrite(users.read().where("NOT is_demo")))
+    return before.join(counts(), "table_name").selectExpr(
         "table_name", "rows_before", "rows_before - row_count AS rows_removed", "row_count AS rows_after"
     )
 

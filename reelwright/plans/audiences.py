@@ -1,4 +1,4 @@
-"""Jobs that select the standard audiences and the films to offer them."""
+"""Jobs that select the standard audiences and the films to offer them. Given a store, they see its events too."""
 
 from datetime import datetime
 
@@ -6,46 +6,66 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelwright.clock import DEFAULT_AS_OF
 from reelwright.operators import audiences, dimensions, marts, recommendations
-from reelwright.sources.tables import read_table, read_tables
+from reelwright.sources.kept_tables import current_table, current_tables
+from reelwright.sources.store import Store
 
 
 def audience_winback(
-    spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, quiet_days: int = 7
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    quiet_days: int = 7,
 ) -> DataFrame:
     """Find the viewers who were active last month and have gone quiet, with their favourite genres."""
-    events, films, links = read_tables(spark, source_dir, "user_events", "films", "film_links")
+    events, films, links = _events_and_catalogue(spark, source_dir, target_dir)
     return audiences.lapsed_viewers(events, dimensions.film_dimension(films, links, as_of), as_of, quiet_days)
 
 
 def audience_segment_trend(
-    spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, threshold: int = 100
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    threshold: int = 100,
 ) -> DataFrame:
     """Find the users whose segment is flocking today to a film that they have not seen."""
-    events, accounts = read_tables(spark, source_dir, "user_events", "accounts")
+    events, accounts = current_tables(Store(spark, target_dir), source_dir, "user_events", "accounts")
     users = dimensions.user_dimension(accounts)
     return audiences.segment_trend(marts.segment_film_activity(events, users, as_of), users, events, as_of, threshold)
 
 
-def audience_weekend(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def audience_weekend(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
     """Find the users who keep watching films that are popular at weekends."""
-    events = read_table(spark, source_dir, "user_events")
+    events = current_table(Store(spark, target_dir), source_dir, "user_events")
     return audiences.weekend_regulars(marts.weekend_film_activity(events, as_of), events, as_of)
 
 
-def audience_dropoff(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def audience_dropoff(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
     """Find the new releases that most viewers abandon before minute 15, and the viewers who did."""
-    return audiences.failed_release_viewers(*read_tables(spark, source_dir, "user_events", "films"), as_of)
+    events, films = current_tables(Store(spark, target_dir), source_dir, "user_events", "films")
+    return audiences.failed_release_viewers(events, films, as_of)
 
 
 def winback_film_picks(
-    spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, count: int = 5
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF, count: int = 5
 ) -> DataFrame:
     """Choose for each lapsed viewer the best fresh, unseen films in their favourite genres."""
-    events, films, links = read_tables(spark, source_dir, "user_events", "films", "film_links")
-    return recommendations.fresh_picks(audience_winback(spark, source_dir, as_of), events, films, links, as_of, count)
+    lapsed = audience_winback(spark, source_dir, target_dir, as_of)
+    return recommendations.fresh_picks(lapsed, *_events_and_catalogue(spark, source_dir, target_dir), as_of, count)
 
 
-def dropoff_alternatives(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def dropoff_alternatives(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
     """Offer each viewer who abandoned a failed release the best unseen film of the same genre."""
-    events, films, links = read_tables(spark, source_dir, "user_events", "films", "film_links")
-    return recommendations.alternatives(audience_dropoff(spark, source_dir, as_of), events, films, links)
+    viewers = audience_dropoff(spark, source_dir, target_dir, as_of)
+    return recommendations.alternatives(viewers, *_events_and_catalogue(spark, source_dir, target_dir))
+
+
+def _events_and_catalogue(spark: SparkSession, source_dir: str, target_dir: str | None) -> list[DataFrame]:
+    return current_tables(Store(spark, target_dir), source_dir, "user_events", "films", "film_links")

@@ -1,5 +1,6 @@
 """Jobs that prepare the film catalogue for search and browsing."""
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from reelwright.clock import DEFAULT_AS_OF, parse_time
 from reelwright.operators import catalogue, logs, similarity
 from reelwright.session import materialize
 from reelwright.sources.keyed_table import KeyedTable
-from reelwright.sources.store import Store
+from reelwright.sources.store import Store, Write
 from reelwright.sources.tables import read_table, read_tables
 
 DOCUMENTS = "film_documents"
@@ -21,31 +22,43 @@ def document_table(store: Store) -> KeyedTable:
     return KeyedTable(store, DOCUMENTS, ["film_id"])
 
 
-def sync_documents(store: Store, films: DataFrame, links: DataFrame, as_of: datetime) -> None:
-    """Upsert the documents of the films changed since the saved mark; the first run loads all there was.
+def sync_changes(
+    store: Store,
+    name: str,
+    films: DataFrame,
+    links: DataFrame,
+    as_of: datetime,
+    writes_for: Callable[[DataFrame, DataFrame, int], list[Write]],
+) -> None:
+    """Commit ``writes_for(films, links, run_no)`` for what changed since the mark ``name``; at first, all there was.
 
     The end of the window is saved before the work and the mark moves with the write, so a run
     that stopped is resumed over the same window.
     """
-    state = store.mark(DOCUMENTS, NEVER_SYNCED)
+    state = store.mark(name, NEVER_SYNCED)
     if state["window_end"] is None:
         if state["mark"] and parse_time(state["mark"]) >= as_of:
             return
         state = state | {"window_end": as_of.isoformat()}
-        store.commit(marks={DOCUMENTS: state})
+        store.commit(marks={name: state})
     window_end, run_no = parse_time(state["window_end"]), state["runs"] + 1
     if state["mark"] is None:
         films, links = (rows.where(F.col("created") <= window_end) for rows in (films, links))
     else:
-        films = catalogue.changed_films(films, links, parse_time(state["mark"]), window_end)
+        films = materialize(catalogue.changed_films(films, links, parse_time(state["mark"]), window_end))
         links = links.join(films, "film_id", "left_semi")
-    documents = catalogue.strict_documents(catalogue.film_documents(films, links))
-    table = document_table(store)
-    store.commit(
-        table.upsert(documents.withColumn("loaded_by", F.lit(run_no))),
-        marks={DOCUMENTS: {"mark": state["window_end"], "window_end": None, "runs": run_no}},
-    )
-    table.compact()
+    done = {"mark": state["window_end"], "window_end": None, "runs": run_no}
+    store.commit(*writes_for(films, links, run_no), marks={name: done})
+
+
+def sync_documents(store: Store, films: DataFrame, links: DataFrame, as_of: datetime) -> None:
+    """Upsert the documents of the films that changed since the last run."""
+
+    def writes_for(changed: DataFrame, their_links: DataFrame, run_no: int) -> list[Write]:
+        documents = catalogue.strict_documents(catalogue.film_documents(changed, their_links))
+        return [document_table(store).upsert(documents.withColumn("loaded_by", F.lit(run_no)))]
+
+    sync_changes(store, DOCUMENTS, films, links, as_of, writes_for)
 
 
 def film_documents_build(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -53,7 +66,7 @@ def film_documents_build(spark: SparkSession, source_dir: str, target_dir: str |
     documents = catalogue.film_documents(*_catalogue(spark, source_dir))
     table = document_table(Store(spark, target_dir))
     checked = catalogue.strict_documents(documents).withColumn("loaded_by", F.lit(0))
-    table.store.commit(*table.overwrite(checked))
+    table.store.commit(table.overwrite(checked))
     return table.read().drop("loaded_by")
 
 

@@ -1,49 +1,95 @@
-"""Jobs that feed the dashboard straight from the source tables."""
+"""Jobs that feed the dashboard. Given a store, a chart reads its marts as last refreshed; else it derives them."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelwright.clock import DEFAULT_AS_OF
-from reelwright.operators import charts, dimensions, marts
+from reelwright.operators import charts, marts
+from reelwright.operators.keyed import union_all
 from reelwright.operators.statistics import row_counts
+from reelwright.plans.warehouse import Warehouse
+from reelwright.sources.event_tables import event_writes, sort_out
+from reelwright.sources.kept_tables import current_table
 from reelwright.sources.schemas import SCHEMAS
-from reelwright.sources.tables import read_table, read_tables
+from reelwright.sources.store import Store
+from reelwright.sources.tables import read_for_parsing, read_table
 
+CONVERSION, HOURS, SEGMENTS = "mart_rule_conversion", "mart_film_watch_hourly", "mart_segment_film_activity"
 
-def rule_funnel_stages(spark: SparkSession, source_dir: str) -> DataFrame:
+
+def rule_funnel_stages(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Give the funnel chart its two stages, sent and clicked, for every rule."""
-    history, rules, events = read_tables(spark, source_dir, "dispatch_history", "alert_rules", "user_events")
-    return charts.funnel_stages(marts.rule_conversion(dimensions.dispatch_log(history, rules), events))
+    return charts.funnel_stages(Warehouse(Store(spark, target_dir), source_dir, DEFAULT_AS_OF).read(CONVERSION))
 
 
 def hourly_activity_line(
-    spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, days: int = 30
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF, days: int = 30
 ) -> DataFrame:
     """Chart views and viewers per hour."""
-    recent = marts.recent_views(read_table(spark, source_dir, "user_events"), as_of, days)
+    store = Store(spark, target_dir)
+    if store.has(HOURS):
+        return charts.hourly_activity(store.read(HOURS), as_of, days)
+    recent = marts.recent_views(current_table(store, source_dir, "user_events"), as_of, days)
     return charts.hourly_activity(marts.film_watch_hourly(recent), as_of, days)
 
 
 def top_segments_today(
-    spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, count: int = 10
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    count: int = 10,
 ) -> DataFrame:
     """Chart the audience segments with the most viewers today."""
-    events, accounts = read_tables(spark, source_dir, "user_events", "accounts")
-    activity = marts.segment_film_activity(events, dimensions.user_dimension(accounts), as_of)
-    return charts.top_segments(activity, as_of, count)
+    return charts.top_segments(Warehouse(Store(spark, target_dir), source_dir, as_of).read(SEGMENTS), as_of, count)
 
 
 def weekend_weekday_split(
-    spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, days: int = 60
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF, days: int = 60
 ) -> DataFrame:
     """Chart how recent views divide between weekends and weekdays."""
-    return charts.day_type_split(read_table(spark, source_dir, "user_events"), as_of, days)
+    return charts.day_type_split(current_table(Store(spark, target_dir), source_dir, "user_events"), as_of, days)
 
 
-def recommendation_responders(spark: SparkSession, source_dir: str) -> DataFrame:
+def recommendation_responders(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Count the people who ever clicked a recommendation."""
-    return charts.responders(read_table(spark, source_dir, "user_events"))
+    return charts.responders(current_table(Store(spark, target_dir), source_dir, "user_events"))
+
+
+def dashboard_points(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """List the points of all four charts as (chart, label, series, value), without refreshing anything."""
+    warehouse = spark, source_dir, target_dir
+    hours = hourly_activity_line(*warehouse, as_of)
+    labelled_hours = hours.withColumn("bucket_hour", F.date_format("bucket_hour", "yyyy-MM-dd HH:mm"))
+    points = {
+        "rule_funnel_stages": rule_funnel_stages(*warehouse),
+        "hourly_activity_line": labelled_hours.unpivot("bucket_hour", None, "series", "value"),
+        "top_segments_today": top_segments_today(*warehouse, as_of).selectExpr("segment", "'viewers'", "viewers"),
+        "weekend_weekday_split": weekend_weekday_split(*warehouse, as_of).selectExpr("day_type", "'views'", "views"),
+    }
+    return union_all(
+        rows.toDF("label", "series", "value").select(F.lit(chart).alias("chart"), "*") for chart, rows in points.items()
+    )
+
+
+def event_to_dashboard(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Refresh the dashboard, load the waiting topic records, and refresh it again; return its points both times."""
+    store = Store(spark, target_dir)
+
+    def refreshed(refresh_no: int) -> DataFrame:
+        Warehouse(store, source_dir, as_of).refresh([CONVERSION, HOURS, SEGMENTS])
+        points = dashboard_points(spark, source_dir, store.folder.root, as_of)
+        return points.select(F.lit(refresh_no).alias("refresh_no"), "*")
+
+    before = refreshed(1)
+    store.commit(*event_writes(store, *sort_out(read_for_parsing(spark, source_dir, "topic_records")), F.lit(as_of)))
+    return before.union(refreshed(2))
 
 
 def table_counts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from reelwright.clock import DEFAULT_AS_OF
 from reelwright.functions.common import page_of
+from reelwright.functions.times import week_start
 from reelwright.operators import community, reviews
 from reelwright.operators.community import USER_FILM
+from reelwright.operators.keyed import union_all
 from reelwright.operators.ordering import number_in_groups
 from reelwright.operators.reviews import USER_REVIEW
 from reelwright.operators.skew import Measured, attach, measure, not_yet_in
 from reelwright.session import materialize
 from reelwright.sources.keyed_table import KeyedTable
-from reelwright.sources.store import Store, append
+from reelwright.sources.store import Store, append, partition_values
 from reelwright.sources.tables import read_table
 
 PAGE_SIZE = 20
@@ -27,17 +29,22 @@ INCREMENT = timedelta(days=1)
 
 @dataclass(frozen=True)
 class CallTable:
-    """A table that follows from calls of some kinds.
+    """A table that follows from calls of some kinds; ``derive`` gives its rows from calls.
 
-    ``derive`` gives its rows from calls. ``narrow`` takes all calls and the new ones, and gives
-    the keys that the new ones may change together with the calls that decide those keys.
+    If a key's row sums up all its past, as for ratings, a load needs only the journal from its own
+    earliest week on. Otherwise ``narrow`` takes all calls and the new ones, and gives the keys that
+    the new ones may change together with the calls that decide those keys.
     """
 
     name: str
     keys: list[str]
     kinds: tuple[str, ...]
     derive: Callable[[DataFrame], DataFrame]
-    narrow: Callable[[DataFrame, DataFrame], tuple[Measured, DataFrame]]
+    narrow: Callable[[DataFrame, DataFrame], tuple[Measured, DataFrame]] | None = None
+
+    @property
+    def journal(self) -> str:
+        return f"{self.name}_calls"
 
     def stored(self, store: Store) -> KeyedTable:
         return KeyedTable(store, self.name, self.keys)
@@ -45,31 +52,35 @@ class CallTable:
     def merge(self, store: Store, load: DataFrame) -> None:
         """Apply a load of calls to the stored table.
 
-        The calls are journaled and the keys they touch are derived anew, so a late call takes its
-        true place and a call seen before changes nothing. Invalid calls are quarantined.
+        The calls are journaled by week and the keys they touch are derived anew, so a late call takes
+        its true place and a call seen before changes nothing. Invalid calls are quarantined.
         """
-        table, journal = self.stored(store), f"{self.name}_calls"
-        new_calls = load.where(F.col("kind").isin(*self.kinds))
+        table = self.stored(store)
+        new_calls = load.where(F.col("kind").isin(*self.kinds)).withColumn("week", week_start("called_at"))
         if table.exists():
-            unseen = measure(not_yet_in(new_calls.distinct(), store.read(journal), "call_id"))
+            same_weeks = store.read(self.journal, partition_values(new_calls, "week"))
+            unseen = measure(not_yet_in(new_calls.distinct(), same_weeks, "call_id"), self.keys)
             if unseen.is_empty:
                 return
             new_calls = unseen.rows
-            scope, deciding = self.narrow(store.read(journal).unionByName(new_calls), new_calls)
+            if self.narrow:
+                scope, deciding = self.narrow(store.read(self.journal).unionByName(new_calls), new_calls)
+            else:
+                scope, deciding = unseen, self._recent_calls(store, unseen)
             rows = self.derive(materialize(deciding)).join(scope.join_side, self.keys, "left_semi")
-            change = table.upsert(rows, scope.rows)
+            change = table.upsert(rows, scope)
         else:
-            change = table.create(self.derive(new_calls))
+            change = table.overwrite(self.derive(new_calls))
             new_calls = new_calls.distinct()
-        invalid = new_calls.where(~F.coalesce(community.is_valid(*self.kinds), F.lit(False)))
-        store.commit(change, append(journal, new_calls), append(f"{self.name}_invalid_calls", invalid))
-        table.compact()
-        store.merge_appends(journal)
-
+        invalid = new_calls.where(~F.coalesce(community.is_valid(*self.kinds), F.lit(False))).drop("week")
+        store.commit(change, append(self.journal, new_calls, "week"), append(f"{self.name}_invalid_calls", invalid))
 
-def _same_user_and_film(calls: DataFrame, new_calls: DataFrame) -> tuple[Measured, DataFrame]:
-    scope = measure(new_calls.select(*USER_FILM).dropna().distinct())
-    return scope, calls.join(scope.join_side, USER_FILM, "left_semi")
+    def _recent_calls(self, store: Store, new_calls: Measured) -> DataFrame:
+        """The calls on the new ones' keys from the earliest new week on, and the stored rows for all before."""
+        first_week = min(partition_values(new_calls.rows, "week"))
+        since = store.read(self.journal, {week for week in store.partitions(self.journal) if week >= first_week})
+        stand_ins = community.as_calls(self.stored(store).lookup(new_calls), self.kinds[0])
+        return union_all([new_calls.rows, since.join(new_calls.join_side, self.keys, "left_semi"), stand_ins])
 
 
 def _rival_reviews(calls: DataFrame, named: DataFrame) -> tuple[Measured, DataFrame]:
@@ -92,8 +103,8 @@ def _about(calls: DataFrame, named: DataFrame) -> DataFrame:
     return attach(calls, named.select("review_id").distinct(), "review_id", "left_semi")
 
 
-RATINGS = CallTable("ratings", USER_FILM, ("rate", "unrate"), community.ratings, _same_user_and_film)
-BOOKMARKS = CallTable("bookmarks", USER_FILM, ("bookmark", "unbookmark"), community.bookmarks, _same_user_and_film)
+RATINGS = CallTable("ratings", USER_FILM, ("rate", "unrate"), community.ratings)
+BOOKMARKS = CallTable("bookmarks", USER_FILM, ("bookmark", "unbookmark"), community.bookmarks)
 REVIEWS = CallTable(
     "reviews",
     USER_FILM,

@@ -13,22 +13,19 @@ from reelwright.operators.keyed import union_all
 from reelwright.operators.skew import measure
 from reelwright.plans.warehouse import rebuild
 from reelwright.session import materialize, scratch_folder, side_by_side
-from reelwright.sources.event_tables import event_table, merge_events, quarantine, sort_out, topic_event_table
-from reelwright.sources.kept_tables import current_table
+from reelwright.sources.event_tables import event_writes, sort_out, topic_events
+from reelwright.sources.kept_tables import current_table, kept_table
 from reelwright.sources.store import Store, replace
 from reelwright.sources.tables import read_for_parsing, read_table, read_tables
 from reelwright.sources.topics import read_topic_files, write_topic_files
 
 
 def event_topic_load(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Load the four event topics into one wide table in which the last arrival of each key wins."""
+    """Load the four event topics into the event table, where each key's last arrival wins; return those events."""
     store = Store(spark, target_dir)
     arrived, rejected = sort_out(read_for_parsing(spark, source_dir, "topic_records"))
-    table = topic_event_table(store)
-    store.commit(table.upsert(arrived), quarantine(store).upsert(rejected))
-    table.compact()
-    quarantine(store).compact()
-    return table.read().select(*EVENT_COLUMNS)
+    store.commit(*event_writes(store, arrived, rejected, F.col("appended_at")))
+    return topic_events(store)
 
 
 def event_table_upsert(
@@ -37,11 +34,11 @@ def event_table_upsert(
     """Merge waiting topic records into the event table, and say of each event what became of it."""
     store = Store(spark, target_dir)
     before, arrived, rejected = _stored_and_waiting(store, source_dir)
-    merge_events(store, arrived, rejected, as_of)
+    store.commit(*event_writes(store, arrived, rejected, F.lit(as_of)))
     keys = measure(arrived.select(*EVENT_KEY))
     known = before.join(keys.join_side, EVENT_KEY, "left_semi").selectExpr(*EVENT_KEY, "'replaced' AS outcome")
     outcomes = measure(keys.rows.join(known, EVENT_KEY, "left").fillna({"outcome": "inserted"}))
-    after = event_table(store).read().join(outcomes.join_side, EVENT_KEY, "left")
+    after = current_table(store, source_dir, "user_events").join(outcomes.join_side, EVENT_KEY, "left")
     return after.selectExpr(*EVENT_COLUMNS, "ingestion_time", "coalesce(outcome, 'kept') AS outcome")
 
 
@@ -67,8 +64,7 @@ def event_topic_publish(spark: SparkSession, source_dir: str, target_dir: str |
     """Write the stored events as keyed JSON records, in order per user, into a folder that is not there yet."""
     target_dir = target_dir or scratch_folder(spark, "topics")
     sequenced = events.sequence_events(read_table(spark, source_dir, "user_events"))
-    # Numbering leaves a user's records in one partition, or a very long sequence in consecutive ones.
-    records = sequenced.sortWithinPartitions("topic", "user_id", "sequence_no").select(
+    records = sequenced.select(
         "topic",
         "request_id",
         F.col("user_id").alias("record_key"),
@@ -106,8 +102,9 @@ def closed_loop_conversion(
         lambda: _stored_and_waiting(store, source_dir),
         lambda: measure(logs.click_events(logs.link_clicks(logs.link_hits(current("container_logs"))))),
     )
-    newest = union_all([arrived.join(clicks.join_side, EVENT_KEY, "left_anti"), clicks.rows])
-    merge_events(store, newest, rejected, as_of)
+    unclicked = arrived.join(clicks.join_side, EVENT_KEY, "left_anti")
+    newest = union_all([unclicked, clicks.rows.withColumn("appended_at", F.lit(as_of))])
+    store.commit(*event_writes(store, newest, rejected, F.lit(as_of)))
     rebuild(store, ["mart_rule_conversion"], current, as_of)
     sent = dimensions.dispatch_log(current("dispatch_history"), current("alert_rules"))
     before = marts.rule_conversion(sent, events_before).selectExpr("rule_code", "clicked_users AS clicked_before")
@@ -124,11 +121,9 @@ def click_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _stored_and_waiting(store: Store, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The event table, which starts as the source's; the events in the topics; and the rejected records."""
-    user_events = read_table(store.spark, source_dir, "user_events")
+    """The event table, in step with the source's; the events in the topics; and the rejected records."""
     records = read_for_parsing(store.spark, source_dir, "topic_records")
-    table = event_table(store)
-    _, (arrived, rejected) = side_by_side(
-        store.spark, lambda: store.create_missing(table.create(user_events)), lambda: sort_out(records)
+    table, (arrived, rejected) = side_by_side(
+        store.spark, lambda: kept_table(store, source_dir, "user_events"), lambda: sort_out(records)
     )
-    return table.read(), arrived.select(*EVENT_COLUMNS), rejected
+    return table.read(), arrived, rejected

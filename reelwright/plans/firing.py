@@ -3,10 +3,10 @@
 import re
 import time
 from collections.abc import Callable, Mapping, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import PySparkException, UnknownException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +21,8 @@ from reelwright.sources.store import Store
 
 NO_TEMPLATE = "The rule has no active template."
 AUDIENCE = "user_id STRING, source_rows BIGINT, context STRING"
+# The SQLSTATE classes of a query's own faults: unsupported, cardinality, data, syntax, limits, raised.
+QUERY_FAULTS = ("0A", "21", "22", "42", "54", "P0")
 
 Audiences = Mapping[Rule, DataFrame | RuleError]
 
@@ -29,7 +31,8 @@ def sql_audiences(warehouse: Warehouse, rules: Sequence[Rule]) -> Audiences:
     """Run each rule's SQL to its end, so that a rule that fails does so alone.
 
     The SQL runs in a session of its own, which knows by name the events and the warehouse tables
-    that the rules mention, freshly refreshed.
+    that the rules mention, freshly refreshed. A fault of the cluster or the storage is not the
+    rule's: it is raised, which leaves the runs open for recovery.
     """
     store, as_of = warehouse.store, warehouse.as_of
     mentioned = {word for rule in rules for word in re.findall(r"\w+", rule.sql_query.lower())} & RECIPES.keys()
@@ -43,6 +46,8 @@ def sql_audiences(warehouse: Warehouse, rules: Sequence[Rule]) -> Audiences:
         except RuleError as error:
             return error
         except (PySparkException, Py4JJavaError) as error:
+            if not _is_rules_fault(error):
+                raise
             cause = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
             return RuleError(cause.strip().partition("\n")[0])
 
@@ -71,13 +76,14 @@ def fire(
     if not turns:
         return
     started = time.monotonic()
-    selected = select(list(dict.fromkeys(run.rule for run in turns.values())))
+    distinct_rules = list(dict.fromkeys(run.rule for run in turns.values()))
+    history, selected = ledger.history(), select(distinct_rules)
     audiences = {turn: selected[run.rule] for turn, run in turns.items()}
     rules = {turn: run.rule for turn, run in turns.items()}
     live = {turn: run.rule for turn, run in turns.items() if not run.is_dry_run}
 
     stacked = stack_audiences(ledger.store.spark, audiences, "turn", "INT").select("turn", "user_id", "context")
-    screened = dispatch.screen(stacked, rules, ledger.history(), as_of, daily_cap)
+    screened = dispatch.screen(stacked, rules, history, as_of, daily_cap)
     sizes = dispatch.audience_sizes(screened)
     reached, sent = {}, []
     if any(sizes[turn].unblocked for turn in live.keys() & sizes.keys()):
@@ -88,7 +94,7 @@ def fire(
 
     duration_ms = int(1000 * (time.monotonic() - started))
     records = [
-        run.record(started_at=as_of, duration_ms=duration_ms)
+        run.record(started_at=as_of, finished_at=as_of + timedelta(milliseconds=duration_ms), duration_ms=duration_ms)
         | _outcome(run, audiences[turn], sizes.get(turn, AudienceSize()), reached.get(turn, 0))
         for turn, run in turns.items()
     ]
@@ -106,4 +112,13 @@ def _outcome(run: Run, audience: DataFrame | RuleError, size: AudienceSize, reac
         "unblocked_users": size.unblocked,
         "after_cap_users": max(0, min(size.unblocked, run.rule.max_users)) if run.is_dry_run else reached,
         "dispatched_users": reached,
+        "task_id": run.task_id if reached else None,
     }
+
+
+def _is_rules_fault(error: PySparkException | Py4JJavaError) -> bool:
+    """Spark has classes of its own for most faults of a query. Of a failed job, only the SQLSTATE tells."""
+    states = re.findall(r"SQLSTATE: (\w{5})", str(error))
+    if isinstance(error, Py4JJavaError | UnknownException):
+        return bool(states) and states[0].startswith(QUERY_FAULTS)
+    return True

@@ -1,21 +1,65 @@
 """Jobs that move messages through the outbox and report on them.
 
-The stored outbox starts as the source's. A transition and its entries in ``outbox_log``, which has
-the columns of the workers' log, are one commit.
+The stored outbox and workers' log start as the source's. A transition and its log entries are one commit.
 """
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.clock import DEFAULT_AS_OF
 from reelwright.operators import outbox
-from reelwright.session import materialize
-from reelwright.sources.keyed_table import KeyedTable
-from reelwright.sources.outbox_tables import outbox_table
-from reelwright.sources.store import Store, append
-from reelwright.sources.tables import read_table, read_tables
+from reelwright.operators.skew import measure
+from reelwright.plans.mailing import all_tasks, task_fanout
+from reelwright.session import materialize, scratch_folder
+from reelwright.sources.kept_tables import current_table, kept_table, stored_copy
+from reelwright.sources.store import Store
+
+MESSAGES, LOG = "outbox_messages", "worker_log"
+CLAIM_BATCH = 200
+
+
+class Courier:
+    """The transitions of a store's outbox at one time. Each returns the messages it looked at, as they are now."""
+
+    def __init__(self, store: Store, source_dir: str, as_of: datetime):
+        self.store, self.as_of = store, as_of
+        self.table = kept_table(store, source_dir, MESSAGES)
+
+    def requeue_stuck(self) -> DataFrame:
+        requeued = outbox.requeue_stuck(self.table.read(), self.as_of)
+        return self._commit(requeued, "recovery", F.lit("recovery_requeue"), F.col("stuck_from"))
+
+    def claim(self, batch_size: int = CLAIM_BATCH) -> DataFrame:
+        claimed = outbox.claim(self.table.read(), self.as_of, batch_size)
+        return self._commit(claimed, "publisher", F.lit("claim"), F.lit(None))
+
+    def decide(self, deliveries: DataFrame) -> DataFrame:
+        decided = materialize(outbox.send_decisions(self.table.read(), deliveries))
+        death = F.when(F.col("status") == "dead", "failed:dead")
+        self._commit(decided.where("decision IN ('send', 'no_address')"), "sender", death, F.col("last_error"))
+        return decided
+
+    def being_sent(self) -> DataFrame:
+        return self.table.read().where("status = 'sending'")
+
+    def confirm(self, messages: DataFrame) -> DataFrame:
+        return self._commit(outbox.mark_sent(messages, self.as_of), "sender", F.lit("sent"), F.lit(None))
+
+    def fail(self, messages: DataFrame, error: str, max_attempts: int) -> DataFrame:
+        failed = outbox.fail(messages, F.lit(error), self.as_of, max_attempts)
+        return self._commit(failed, "sender", F.expr("'failed:' || status"), F.col("last_error"))
+
+    def _commit(self, changed: DataFrame, worker_id: str, operation: Column, note: Column) -> DataFrame:
+        """Store the changed messages, and log those whose ``operation`` is not null."""
+        load = measure(changed, self.table.keys)
+        if not load.is_empty:
+            entries = outbox.log_entries(load.rows.where(operation.isNotNull()), worker_id, operation, note, self.as_of)
+            messages = load.rows.select(*self.table.read(()).columns)
+            log = stored_copy(self.store, LOG)
+            self.store.commit(self.table.upsert(messages, load, in_place=True), log.insert(entries))
+        return load.rows
 
 
 def outbox_claim(
@@ -23,21 +67,19 @@ def outbox_claim(
     source_dir: str,
     target_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
-    batch_size: int = 200,
+    batch_size: int = CLAIM_BATCH,
 ) -> DataFrame:
     """Mark the whole due backlog as queued, in batches with the oldest first."""
-    table = _open(spark, source_dir, target_dir)
-    claimed = outbox.claim(table.read(), as_of, batch_size)
-    _commit(table, claimed, outbox.log_entries(claimed, "publisher", F.lit("claim"), F.lit(None), as_of))
+    claimed = Courier(Store(spark, target_dir), source_dir, as_of).claim(batch_size)
     return claimed.select("message_id", "batch_no", "channel", "status", "queued_at", "next_attempt_at")
 
 
-def outbox_send_decision(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+def outbox_send_decision(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
     """Decide for each message that was ever claimed whether to send it, skip it or give it up."""
-    table = _open(spark, source_dir, target_dir)
-    deliveries = read_table(spark, source_dir, "worker_log").where("operation = 'claim'")
-    decided = materialize(outbox.send_decisions(table.read(), deliveries))
-    _commit(table, decided.where("decision IN ('send', 'no_address')"))
+    courier = Courier(Store(spark, target_dir), source_dir, as_of)
+    decided = courier.decide(current_table(courier.store, source_dir, LOG).where("operation = 'claim'"))
     return decided.select("message_id", "decision", "status", "attempts")
 
 
@@ -45,9 +87,8 @@ def outbox_delivery_confirm(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Mark every message that is being sent as sent, once the relay has accepted them."""
-    table = _open(spark, source_dir, target_dir)
-    sent = outbox.mark_sent(table.read().where("status = 'sending'"), as_of)
-    _commit(table, sent, outbox.log_entries(sent, "sender", F.lit("sent"), F.lit(None), as_of))
+    courier = Courier(Store(spark, target_dir), source_dir, as_of)
+    sent = courier.confirm(courier.being_sent())
     return sent.select("message_id", "status", "attempts", "sent_at", "next_attempt_at", "last_error")
 
 
@@ -60,10 +101,8 @@ def outbox_failure_retry(
     max_attempts: int = outbox.MAX_ATTEMPTS,
 ) -> DataFrame:
     """Fail every message that is being sent: schedule its retry, or declare it dead."""
-    table = _open(spark, source_dir, target_dir)
-    failed = outbox.fail(table.read().where("status = 'sending'"), F.lit(error), as_of, max_attempts)
-    entries = outbox.log_entries(failed, "sender", F.expr("'failed:' || status"), F.col("last_error"), as_of)
-    _commit(table, failed, entries)
+    courier = Courier(Store(spark, target_dir), source_dir, as_of)
+    failed = courier.fail(courier.being_sent(), error, max_attempts)
     return failed.select("message_id", "status", "attempts", "next_attempt_at", "last_error")
 
 
@@ -71,41 +110,63 @@ def outbox_requeue_stuck(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Return the messages that have been queued or sending for too long to pending."""
-    table = _open(spark, source_dir, target_dir)
-    requeued = outbox.requeue_stuck(table.read(), as_of)
-    entries = outbox.log_entries(requeued, "recovery", F.lit("recovery_requeue"), F.col("stuck_from"), as_of)
-    _commit(table, requeued, entries)
+    requeued = Courier(Store(spark, target_dir), source_dir, as_of).requeue_stuck()
     return requeued.select("message_id", "stuck_from", "status", "attempts", "next_attempt_at", "last_error")
 
 
-def message_status_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+def outbox_delivery_cycle(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Fan out the due tasks, then requeue, claim, decide and confirm; return every message as it is afterwards.
+
+    Only what this cycle claims is decided, so a message that another sender still holds is left alone.
+    """
+    target_dir = target_dir or scratch_folder(spark, "store")
+    added = task_fanout(spark, source_dir, target_dir, as_of).selectExpr("message_id", "true AS is_new")
+    courier = Courier(Store(spark, target_dir), source_dir, as_of)
+    courier.requeue_stuck()
+    courier.confirm(courier.decide(courier.claim()).where("decision = 'send'"))
+
+    claims = current_table(courier.store, source_dir, LOG).where("operation = 'claim'").groupBy("message_id").count()
+    return (
+        courier.table.read()
+        .join(all_tasks(courier.store, source_dir).select("task_id", "task_name"), "task_id", "left")
+        .join(added, "message_id", "left")
+        .join(claims, "message_id", "left")
+        .selectExpr(
+            *outbox.MESSAGE_IDENTITY,
+            "message_id",
+            "task_name",
+            "is_new IS TRUE AS is_new",
+            "status",
+            "attempts",
+            "queued_at",
+            "sent_at",
+            "next_attempt_at",
+            "last_error",
+            "coalesce(count, 0) AS claims",
+        )
+    )
+
+
+def message_status_replay(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Rebuild the last state and the attempt counts of every message from the workers' log."""
-    return outbox.replay_log(read_table(spark, source_dir, "worker_log"))
+    return outbox.replay_log(current_table(Store(spark, target_dir), source_dir, LOG))
 
 
-def user_inbox(spark: SparkSession, source_dir: str, size: int = 50) -> DataFrame:
+def user_inbox(spark: SparkSession, source_dir: str, target_dir: str | None = None, size: int = 50) -> DataFrame:
     """Build every user's inbox of their newest messages."""
-    return outbox.inboxes(read_table(spark, source_dir, "outbox_messages"), size)
+    return outbox.inboxes(current_table(Store(spark, target_dir), source_dir, MESSAGES), size)
 
 
-def message_journal(spark: SparkSession, source_dir: str) -> DataFrame:
+def message_journal(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """List all messages for operators, with their task's name and without their bodies."""
-    return outbox.journal(*read_tables(spark, source_dir, "outbox_messages", "notify_tasks"))
+    store = Store(spark, target_dir)
+    return outbox.journal(current_table(store, source_dir, MESSAGES), all_tasks(store, source_dir))
 
 
-def delivered_genres_audit(spark: SparkSession, source_dir: str, label: str = "Your genres:") -> DataFrame:
+def delivered_genres_audit(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, label: str = "Your genres:"
+) -> DataFrame:
     """Check personalisation by pulling the list of genres back out of the rendered bodies."""
-    return outbox.labelled_lists(read_table(spark, source_dir, "outbox_messages"), label)
-
-
-def _open(spark: SparkSession, source_dir: str, target_dir: str | None) -> KeyedTable:
-    table = outbox_table(Store(spark, target_dir))
-    table.store.create_missing(table.create(read_table(spark, source_dir, "outbox_messages")))
-    return table
-
-
-def _commit(table: KeyedTable, changed: DataFrame, log: DataFrame | None = None) -> None:
-    logged = [] if log is None else [append("outbox_log", log)]
-    table.store.commit(table.upsert(changed.select(*table.read().columns)), *logged)
-    table.compact()
-    table.store.merge_appends("outbox_log")
+    return outbox.labelled_lists(current_table(Store(spark, target_dir), source_dir, MESSAGES), label)

@@ -6,47 +6,75 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.clock import DEFAULT_AS_OF, today
+from reelwright.functions.times import week_start
 from reelwright.operators import rule_admin
 from reelwright.operators.keyed import union_all
 from reelwright.session import literal_rows, materialize
-from reelwright.sources.kept_tables import current_table
-from reelwright.sources.run_ledger import HISTORY, RunLedger, history_by_week
+from reelwright.sources.kept_tables import current_table, current_tables, kept_table, stored_copy
+from reelwright.sources.run_ledger import CLOSED_RUNS, HISTORY, OPEN_RUNS, STATES, RunLedger
 from reelwright.sources.store import Store, replace, replace_partitions
-from reelwright.sources.tables import read_table, read_tables
 
 RULES = "alert_rules"
 WEEK = timedelta(days=7)
 
 
-def rule_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+def rule_validation(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Check every rule as at registration, without running its SQL."""
-    return read_table(spark, source_dir, RULES).select("rule_code", rule_admin.rule_errors().alias("errors"))
+    rules = current_table(Store(spark, target_dir), source_dir, RULES)
+    return rules.select("rule_code", rule_admin.rule_errors().alias("errors"))
 
 
-def rule_overview(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def rule_overview(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
     """Show every rule with its effective status and its sends of the last 24 hours."""
-    return rule_admin.rule_overview(*read_tables(spark, source_dir, RULES, HISTORY), as_of)
+    return rule_admin.rule_overview(*current_tables(Store(spark, target_dir), source_dir, RULES, HISTORY), as_of)
 
 
-def rule_run_history(spark: SparkSession, source_dir: str) -> DataFrame:
+def rule_run_history(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """List the runs of every rule, newest first."""
-    return rule_admin.run_history(rule_admin.rule_runs(read_table(spark, source_dir, RULES)))
+    return rule_admin.run_history(RunLedger(Store(spark, target_dir), source_dir).all_runs())
+
+
+def audit_runs(store: Store, source_dir: str, as_of: datetime) -> DataFrame:
+    """Each run of a store with its counts, task and end, beside the state of its rule. Nothing is fired."""
+    ledger = RunLedger(store, source_dir)
+    overview = rule_admin.rule_overview(ledger.rules, current_table(store, source_dir, HISTORY), as_of)
+    return (
+        ledger.own_runs()
+        .join(ledger.stored(STATES), "rule_id", "left")
+        .join(overview, "rule_code", "left")
+        .select(
+            "rule_code",
+            "run_id",
+            "status",
+            "matched_users",
+            "dispatched_users",
+            "task_id",
+            "finished_at",
+            "error_text",
+            "last_run_at",
+            "sent_last_24h",
+            "validation_errors",
+        )
+    )
 
 
-def patch_rules(store: Store, rules: DataFrame, registrations: DataFrame, edits: DataFrame) -> DataFrame:
+def patch_rules(store: Store, source_dir: str, registrations: DataFrame, edits: DataFrame) -> DataFrame:
     """Apply registrations, then edits; store the rules and the refused calls.
 
     Returns the stored rules with the ``outcome`` of their last edit, null if they had none.
     """
-    registered, registrations = rule_admin.register_rules(rules, registrations)
+    table = kept_table(store, source_dir, RULES)
+    registered, registrations = rule_admin.register_rules(table.read(), registrations)
     edited, edits = rule_admin.edit_rules(materialize(registered), edits)
     calls = union_all(
         judged.selectExpr(f"'{kind}' AS kind", "call_no", "rule_code", "outcome", "errors")
         for kind, judged in {"register": registrations, "edit": edits}.items()
     )
-    store.commit(replace(RULES, edited), replace("refused_rule_calls", calls.where("outcome = 'refused'")))
+    store.commit(table.overwrite(edited), replace("refused_rule_calls", calls.where("outcome = 'refused'")))
     outcomes = edits.groupBy("rule_code").agg(F.max_by("outcome", "call_no").alias("outcome"))
-    return store.read(RULES).join(outcomes, "rule_code", "left")
+    return table.read().join(outcomes, "rule_code", "left")
 
 
 def rule_delete_cascade(
@@ -54,14 +82,16 @@ def rule_delete_cascade(
 ) -> DataFrame:
     """Delete the rules that meet a SQL condition together with their runs and history, and report what went."""
     store = Store(spark, target_dir)
-    rules = current_table(store, source_dir, RULES)
-    ledger = RunLedger(store, rules, read_table(spark, source_dir, HISTORY))
-    runs, history = ledger.runs.read(), ledger.history()
-    doomed = rules.where(condition).select("rule_id")
+    table, ledger = kept_table(store, source_dir, RULES), RunLedger(store, source_dir)
+    rules, runs, history = table.read(), ledger.own_runs(), ledger.history()
+
+    def spared(rows: DataFrame) -> DataFrame:
+        return rows.join(rules.where(condition).select("rule_id"), "rule_id", "left_anti")
+
     store.commit(
-        replace(RULES, rules.join(doomed, "rule_id", "left_anti")),
-        *ledger.runs.overwrite(runs.join(doomed, "rule_id", "left_anti")),
-        history_by_week(history.join(doomed, "rule_id", "left_anti")),
+        table.overwrite(spared(rules)),
+        stored_copy(store, HISTORY).overwrite(spared(history)),
+        *[replace(name, spared(store.read(name))) for name in (OPEN_RUNS, CLOSED_RUNS, STATES) if store.has(name)],
     )
     tally = union_all(
         [
@@ -87,18 +117,21 @@ def dispatch_retention(
     as_of: datetime = DEFAULT_AS_OF,
     retention_days: int = 90,
 ) -> DataFrame:
-    """Drop the weeks of the dispatch history that ended before the retention period; report each week."""
-    store = Store(spark, target_dir)
-    store.create_missing(history_by_week(read_table(spark, source_dir, HISTORY)))
-    before = materialize(store.read(HISTORY).groupBy("week_start").agg(F.count("*").alias("rows_before")))
+    """Drop the weeks of the dispatch history that ended before the retention period; report each week.
+
+    Folders that an earlier run wrote leave the table but stay on disk; ``sources.expiry`` lists them.
+    """
+    store, week = Store(spark, target_dir), week_start("sent_at").alias("week_start")
+    history = kept_table(store, source_dir, HISTORY)
+    before = materialize(history.read().groupBy(week).agg(F.count("*").alias("rows_before")))
     last_expired = today(as_of) - timedelta(days=retention_days) - WEEK
-    expired = [week for week in store.partitions(HISTORY) if date.fromisoformat(week) <= last_expired]
+    expired = [monday for monday in store.partitions(HISTORY) if date.fromisoformat(monday) <= last_expired]
     if expired:
         store.commit(replace_partitions(HISTORY, expired, None))
         store.sweep()
     this_week = today(as_of) - timedelta(days=today(as_of).weekday())
     upcoming = literal_rows(spark, [{"week_start": this_week}, {"week_start": this_week + WEEK}], "week_start DATE")
-    after = store.read(HISTORY).selectExpr("week_start", "1 AS kept")
+    after = history.read().select(week, F.lit(1).alias("kept"))
     return (
         union_all([before, upcoming, after])
         .groupBy("week_start")

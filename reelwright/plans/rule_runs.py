@@ -1,5 +1,6 @@
 """Jobs that run audience rules."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
@@ -8,22 +9,25 @@ from pyspark.sql import functions as F
 
 from reelwright.clock import DEFAULT_AS_OF
 from reelwright.functions.ids import link_click_id
-from reelwright.operators import dispatch, mailing
-from reelwright.operators.dispatch import DAILY_CAP, MAX_RULES, collect_rules
+from reelwright.operators import audiences, dispatch, mailing
+from reelwright.operators.dispatch import DAILY_CAP, collect_rules
 from reelwright.operators.keyed import join_with_nulls
+from reelwright.operators.ordering import number_by_ranges
 from reelwright.operators.rule_admin import due_rules, interrupted_runs
 from reelwright.operators.rule_sql import RuleError
-from reelwright.plans.audiences import audience_winback
-from reelwright.plans.firing import fire, sql_audiences, stack_audiences
-from reelwright.plans.warehouse import Warehouse
-from reelwright.session import collect_small, literal_rows
-from reelwright.sources.outbox_tables import add_messages, outbox_table
+from reelwright.plans.firing import Audiences, fire, sql_audiences, stack_audiences
+from reelwright.plans.rule_admin import audit_runs
+from reelwright.plans.warehouse import RECIPES, Warehouse
+from reelwright.session import literal_rows
+from reelwright.sources.kept_tables import current_tables, stored_copy
+from reelwright.sources.outbox_tables import add_messages, messages_of
 from reelwright.sources.run_ledger import RUN_KEY, Run, RunLedger
 from reelwright.sources.store import Store
-from reelwright.sources.tables import read_tables
 
 WINBACK_RULE = "lapsed_viewers"
 MANUAL_RUN = "manual-1"
+# How many interrupted runs are fired together; a larger backlog is worked off in turns.
+RECOVERY_BATCH = 200
 
 
 class RuleRunner:
@@ -37,10 +41,9 @@ class RuleRunner:
     ):
         self.as_of, self.daily_cap = as_of, daily_cap
         self.warehouse = Warehouse(store, source_dir, as_of)
-        rule_table = self.warehouse.read("alert_rules")
+        self.ledger = RunLedger(store, source_dir)
         last_tick = as_of - timedelta(minutes=due_minutes)
-        self.rules = collect_rules(due_rules(rule_table, last_tick, as_of) if due_minutes else rule_table)
-        self.ledger = RunLedger(store, rule_table, self.warehouse.read("dispatch_history"))
+        self.rules = collect_rules(due_rules(self.ledger.rules, last_tick, as_of) if due_minutes else self.ledger.rules)
 
     def fire(self, runs: list[Run]) -> list[Run]:
         """Carry out runs on the audiences that their rules' SQL selects."""
@@ -61,28 +64,34 @@ class RuleRunner:
 
     def win_back(self, rule_code: str, run_id: str, dry_run: bool = False) -> list[Run]:
         """Fire a rule, if it exists, at the lapsed viewers instead of at the result of its own SQL."""
-        lapsed = partial(audience_winback, self.ledger.store.spark, self.warehouse.source_dir, self.as_of)
+
+        def lapsed(rules: Sequence[dispatch.Rule]) -> Audiences:
+            dim_films = RECIPES["dim_films"].apply(self.warehouse.read, self.as_of)
+            viewers = audiences.lapsed_viewers(self.warehouse.read("user_events"), dim_films, self.as_of)
+            return dict.fromkeys(rules, viewers)
+
         runs = [Run(rule, run_id, dry_run) for rule in self.rules if rule.rule_code == rule_code]
-        fire(self.ledger, runs, lambda rules: dict.fromkeys(rules, lapsed()), self.as_of, self.daily_cap)
+        fire(self.ledger, runs, lapsed, self.as_of, self.daily_cap)
         return runs
 
-    def interrupted(self, grace_seconds: int) -> list[Run]:
-        """The runs that a crash left running, oldest first."""
+    def recover(self, grace_seconds: int) -> DataFrame:
+        """Finish the runs that a crash left running, oldest first; return their keys with their ``run_no``."""
         by_id = {rule.rule_id: rule for rule in self.rules}
-        stale = (
-            interrupted_runs(self.ledger.runs.read(), self.as_of, grace_seconds)
-            .where(F.col("rule_id").isin(list(by_id)))
-            .orderBy("started_at", F.asc_nulls_last("run_id"), "rule_code", "entry_no")
-        )
-        found = collect_small(stale, MAX_RULES, "interrupted runs")
-        return [Run(by_id[row.rule_id], row.run_id, entry_no=row.entry_no) for row in found]
+        stale = interrupted_runs(self.ledger.all_runs().where(F.col("rule_id").isin(*by_id)), self.as_of, grace_seconds)
+        order = ["started_at", F.asc_nulls_last("run_id"), "rule_code", "entry_no"]
+        backlog = number_by_ranges(stale, [], order).selectExpr("int(place) AS run_no", *RUN_KEY)
+        for first in range(1, backlog.count() + 1, RECOVERY_BATCH):
+            batch = sorted(backlog.where(F.col("run_no").between(first, first + RECOVERY_BATCH - 1)).collect())
+            self.fire([Run(by_id[row.rule_id], row.run_id, entry_no=row.entry_no) for row in batch])
+        return backlog
 
     def write_letters(self, runs: list[Run]) -> DataFrame:
         """Render the tasks of finished runs into the store's outbox, and return those runs' messages."""
-        store, tasks = self.ledger.store, self.ledger.tasks(runs)
+        outbox, tasks = stored_copy(self.ledger.store, "outbox_messages"), self.ledger.tasks(runs)
         drafts = mailing.draft_rule_messages(self.ledger.dispatches(runs), tasks, self.warehouse.read("accounts"))
-        add_messages(store, tasks, drafts, self.as_of)
-        return outbox_table(store).read().join(tasks.select("task_id", "rule_code", "run_id"), "task_id")
+        task_runs = tasks.selectExpr("task_id", "sent_at AS run_at", "rule_code", "run_id")
+        add_messages(outbox, task_runs, drafts, self.as_of)
+        return messages_of(outbox, task_runs).join(task_runs, ["task_id", "run_at"])
 
 
 def rule_audiences(
@@ -100,10 +109,14 @@ def rule_audiences(
 
 
 def frequency_cap_blocks(
-    spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, daily_cap: int = DAILY_CAP
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    daily_cap: int = DAILY_CAP,
 ) -> DataFrame:
     """List per rule the users it may not write to now, by its own interval or by the daily cap."""
-    rules, history = read_tables(spark, source_dir, "alert_rules", "dispatch_history")
+    rules, history = current_tables(Store(spark, target_dir), source_dir, "alert_rules", "dispatch_history")
     return dispatch.cap_blocks(history, collect_rules(rules), as_of, daily_cap)
 
 
@@ -143,6 +156,24 @@ def rules_live_tick(
     return runner.ledger.dispatches(runs).select("rule_code", "user_id", "channel", "sent_at", "sends_today")
 
 
+def rule_run_audit(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    daily_cap: int = DAILY_CAP,
+    ticks: int = 2,
+) -> DataFrame:
+    """Fire the enabled rules as ``tick-1``, ``tick-2`` and so on, then audit all runs of the store.
+
+    The second tick shows what the caps leave of each audience. With ``ticks=0``, the audit is only read.
+    """
+    runner = RuleRunner(Store(spark, target_dir), source_dir, as_of, daily_cap)
+    for number in range(1, ticks + 1):
+        runner.tick(run_id=f"tick-{number}")
+    return audit_runs(runner.ledger.store, source_dir, as_of)
+
+
 def rule_letters(
     spark: SparkSession,
     source_dir: str,
@@ -169,13 +200,8 @@ def rule_run_recovery(
 ) -> DataFrame:
     """Finish the runs that a crash left running, oldest first and under their own ids."""
     runner = RuleRunner(Store(spark, target_dir), source_dir, as_of, daily_cap)
-    runs = runner.fire(runner.interrupted(grace_seconds))
-    numbers = literal_rows(
-        spark,
-        (run.record(run_no=run_no) for run_no, run in enumerate(runs, 1)),
-        "run_no INT, rule_id STRING, run_id STRING, entry_no INT, is_dry_run BOOLEAN",
-    )
-    return join_with_nulls(runner.ledger.runs.read(), numbers, RUN_KEY).select(
+    backlog = runner.recover(grace_seconds)
+    return join_with_nulls(runner.ledger.own_runs(), backlog, RUN_KEY).select(
         "run_no", "run_id", "rule_code", "status", "matched_users", "dispatched_users"
     )
 

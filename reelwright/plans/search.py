@@ -1,52 +1,86 @@
-"""Jobs that index the catalogue and answer the search phrases found in the access log."""
+"""Jobs that index the catalogue and answer the searches found in the access log.
+
+Given a store, a search reads the index there as it was last built or synced, and builds it only if there is none.
+"""
+
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelwright.clock import DEFAULT_AS_OF
 from reelwright.operators import logs, search, typos
+from reelwright.plans.catalogue import sync_changes
 from reelwright.session import materialize, side_by_side
-from reelwright.sources.store import Store, replace
+from reelwright.sources.store import Store, Write
+from reelwright.sources.stored_index import StoredIndex
 from reelwright.sources.tables import read_for_parsing, read_table
 
+ENTRY = ["field_name", "term", "film_id", "term_freq", "field_length", "doc_freq"]
 
-def save_index(store: Store, index: search.SearchIndex) -> None:
-    """Store an index sorted by term, so that a lookup reads only the row groups of its terms."""
-    by_term = index.postings.repartitionByRange("term", "film_id").sortWithinPartitions("term")
-    store.commit(
-        replace("search_postings", by_term),
-        replace("search_vocabulary", index.vocabulary),
-        replace("search_fields", index.fields),
-        marks={"search_stemmed": index.stemmed},
-    )
 
+def sync_index(stored: StoredIndex, films: DataFrame, links: DataFrame, as_of: datetime) -> None:
+    """Index anew the films that changed since the index's own mark, and bring its statistics up to date."""
+
+    def writes_for(changed: DataFrame, their_links: DataFrame, run_no: int) -> list[Write]:
+        return stored.upsert(search.build_index(changed, their_links, stored.stemmed), run_no)
+
+    sync_changes(stored.store, stored.name, films, links, as_of, writes_for)
 
-def load_index(store: Store) -> search.SearchIndex:
-    """A stored index, ready for ``operators.search.search``."""
-    tables = [store.read(f"search_{part}") for part in ("postings", "vocabulary", "fields")]
-    return search.SearchIndex(*tables, stemmed=store.mark("search_stemmed"))
+
+def serve_requests(stored: StoredIndex, requests: DataFrame) -> DataFrame:
+    """Answer any table of (phrase, page_size, page_number); those ignored go to ``ignored_search_requests``."""
+    judged = materialize(search.judge_requests(requests))
+    stored.store.save("ignored_search_requests", judged.where("fault IS NOT NULL"))
+    return search.result_pages(stored.read(), judged.where("fault IS NULL"))
 
 
 def search_index_build(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, stemmed: bool = False
 ) -> DataFrame:
     """Build and store the catalogue's inverted index with the statistics that ranking needs."""
-    store = Store(spark, target_dir)
-    save_index(store, search.build_index(*_catalogue(spark, source_dir), stemmed))
-    return load_index(store).postings
+    return _stored_index(spark, source_dir, target_dir, stemmed, rebuild=True).read().entries().select(*ENTRY)
+
 
+def search_index_sync(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    first_load_days_ago: int = 7,
+    stemmed: bool = True,
+) -> DataFrame:
+    """Carry the catalogue's changes into the stored index. An empty store is first loaded as of some days ago."""
+    stored = StoredIndex(Store(spark, target_dir), stemmed)
+    for moment in (as_of - timedelta(days=first_load_days_ago), as_of):
+        sync_index(stored, *_catalogue(spark, source_dir), moment)
+    return stored.read().entries().selectExpr(*ENTRY, "film_count AS field_films", "loaded_by")
 
-def film_search_ranked(spark: SparkSession, source_dir: str, count: int = 50) -> DataFrame:
+
+def film_search_ranked(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, count: int = 50
+) -> DataFrame:
     """Answer every logged search phrase with its most relevant films."""
-    return _answers(spark, source_dir, count)
+    return _answers(spark, source_dir, target_dir, count)
 
 
-def film_search_fuzzy(spark: SparkSession, source_dir: str, count: int = 50) -> DataFrame:
+def film_search_fuzzy(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, count: int = 50
+) -> DataFrame:
     """Answer every logged search phrase, forgiving typing slips."""
-    return _answers(spark, source_dir, count, fuzzy=True)
+    return _answers(spark, source_dir, target_dir, count, fuzzy=True)
 
 
-def film_search_stemmed(spark: SparkSession, source_dir: str, count: int = 50, fuzzy: bool = False) -> DataFrame:
+def film_search_stemmed(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, count: int = 50, fuzzy: bool = False
+) -> DataFrame:
     """Answer every logged search phrase so that inflected English and Russian forms and possessives match."""
-    return _answers(spark, source_dir, count, stemmed=True, fuzzy=fuzzy)
+    return _answers(spark, source_dir, target_dir, count, stemmed=True, fuzzy=fuzzy)
+
+
+def film_search_pages(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Serve every logged search from the stored index, stemmed and forgiving slips: its page and the next."""
+    requests = logs.search_requests(read_table(spark, source_dir, "container_logs"))
+    return serve_requests(_stored_index(spark, source_dir, target_dir, stemmed=True), requests)
 
 
 def search_term_expansion(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -57,13 +91,24 @@ def search_term_expansion(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def _answers(spark: SparkSession, source_dir: str, count: int, stemmed: bool = False, fuzzy: bool = False) -> DataFrame:
-    index, phrases = side_by_side(
-        spark,
-        lambda: search.build_index(*_catalogue(spark, source_dir), stemmed),
-        lambda: materialize(_phrases(spark, source_dir)),
-    )
-    return search.search(index, phrases, count, fuzzy)
+def _answers(
+    spark: SparkSession, source_dir: str, target_dir: str | None, count: int, stemmed: bool = False, fuzzy: bool = False
+) -> DataFrame:
+    def index() -> search.SearchIndex:
+        if target_dir is None:
+            return search.build_index(*_catalogue(spark, source_dir), stemmed)
+        return _stored_index(spark, source_dir, target_dir, stemmed).read()
+
+    return search.search(*side_by_side(spark, index, lambda: materialize(_phrases(spark, source_dir))), count, fuzzy)
+
+
+def _stored_index(
+    spark: SparkSession, source_dir: str, target_dir: str | None, stemmed: bool, rebuild: bool = False
+) -> StoredIndex:
+    stored = StoredIndex(Store(spark, target_dir), stemmed)
+    if rebuild or not stored.exists():
+        stored.store.commit(*stored.overwrite(search.build_index(*_catalogue(spark, source_dir), stemmed)))
+    return stored
 
 
 def _catalogue(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:

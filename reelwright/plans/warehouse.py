@@ -3,22 +3,22 @@
 import hashlib
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwright.clock import DEFAULT_AS_OF
+from reelwright.clock import DEFAULT_AS_OF, today
 from reelwright.functions.times import week_start
 from reelwright.operators import dimensions, marts
 from reelwright.operators.keyed import union_all
 from reelwright.operators.statistics import row_counts
 from reelwright.session import in_parallel
 from reelwright.sources.jdbc import Database
-from reelwright.sources.kept_tables import current_fingerprints, current_table
-from reelwright.sources.store import Store, replace
+from reelwright.sources.kept_tables import current_fingerprint, current_table
+from reelwright.sources.store import Store, replace, replace_partitions
 
 
 @dataclass(frozen=True)
@@ -67,8 +67,10 @@ class Warehouse:
     as_of: datetime
 
     def read(self, name: str) -> DataFrame:
-        """A warehouse table as stored, or a source table in its current state."""
-        return self.store.read(name) if name in RECIPES else current_table(self.store, self.source_dir, name)
+        """A source table in its current state, or a warehouse table as last stored; one never stored is derived."""
+        if name not in RECIPES:
+            return current_table(self.store, self.source_dir, name)
+        return self.store.read(name) if self.store.has(name) else RECIPES[name].apply(self.read, self.as_of)
 
     def refresh(self, tables: Collection[str] = tuple(RECIPES)) -> set[str]:
         """Rebuild those of the tables, and of what they read, that are out of date; return their names.
@@ -78,7 +80,7 @@ class Warehouse:
         """
         graph = _inputs_of(tables)
         sources = {name for inputs in graph.values() for name in inputs} - RECIPES.keys()
-        digests = current_fingerprints(self.store, self.source_dir, sources)
+        digests = {name: current_fingerprint(self.store, self.source_dir, name) for name in sources}
         order = TopologicalSorter({name: set(inputs) - sources for name, inputs in graph.items()})
         order.prepare()
         rebuilt: set[str] = set()
@@ -210,11 +212,20 @@ def mart_rule_conversion(spark: SparkSession, source_dir: str, target_dir: str |
 def approx_film_reach(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Store a small sketch per film and day, and estimate each film's viewers over 1, 7 and 30 days."""
-    store = Store(spark, target_dir)
-    sketches = marts.daily_film_sketches(current_table(store, source_dir, "user_events"))
-    weekly = sketches.withColumn("week_start", week_start("bucket_date"))
-    return marts.film_reach(store.save("film_day_sketches", weekly, "week_start"), as_of)
+    """Store a small sketch per film and day, and estimate each film's viewers over 1, 7 and 30 days.
+
+    The first run sketches all days. Later ones renew only the weeks that their windows reach.
+    """
+    store, table = Store(spark, target_dir), "film_day_sketches"
+    days = [today(as_of) - timedelta(days=back) for back in range(max(marts.REACH_DAYS))]
+    mondays = {day - timedelta(days=day.weekday()) for day in days}
+    events, weeks = current_table(store, source_dir, "user_events"), set(map(str, mondays))
+    if store.has(table):
+        time = F.col("client_time")
+        events = events.where((time >= min(mondays)) & (time < max(mondays) + timedelta(days=7)))
+    sketches = marts.daily_film_sketches(events).withColumn("week_start", week_start("bucket_date"))
+    store.commit(replace_partitions(table, weeks, sketches, "week_start"))
+    return marts.film_reach(store.read(table, weeks), as_of)
 
 
 def _rebuilt(

@@ -1,28 +1,19 @@
-"""How the event tables and their quarantine lie in a store, and how events get into them."""
+"""How events get into a store's one event table, whether by a batch, a stream or a link click."""
 
-from datetime import datetime
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.operators import events
-from reelwright.operators.events import ARRIVAL_ORDER, EVENT_KEY, RECORD_KEY
-from reelwright.session import materialize
+from reelwright.operators.events import EVENT_COLUMNS, RECORD_KEY
+from reelwright.session import materialize, side_by_side
+from reelwright.sources.kept_tables import as_stored_events, stored_copy
 from reelwright.sources.keyed_table import KeyedTable
-from reelwright.sources.store import Store
-
-# The server's clock can be trusted, so new events fall into the last few folders.
-EVENT_DAY = "to_date(server_time)"
-
+from reelwright.sources.store import Store, Write
 
-def event_table(store: Store) -> KeyedTable:
-    """The event table that merges go into, where the later merge wins."""
-    return KeyedTable(store, "user_events", EVENT_KEY, partition_by=EVENT_DAY)
 
-
-def topic_event_table(store: Store) -> KeyedTable:
-    """The event table that the broker alone feeds, where an old version never wins by being read late."""
-    return KeyedTable(store, "topic_events", EVENT_KEY, ARRIVAL_ORDER, EVENT_DAY)
+def topic_events(store: Store) -> DataFrame:
+    """The stored events whose current version came from a topic."""
+    return stored_copy(store, "user_events").read().where("offset_no IS NOT NULL").select(*EVENT_COLUMNS)
 
 
 def quarantine(store: Store) -> KeyedTable:
@@ -37,14 +28,8 @@ def sort_out(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return events.latest_events(parsed), events.rejected_records(parsed)
 
 
-def merge_events(store: Store, arrived: DataFrame, rejected: DataFrame, as_of: datetime) -> None:
-    """Upsert events into an existing event table and quarantine the rejects, in one commit.
-
-    Columns that the events lack become null.
-    """
-    table, rejects = event_table(store), quarantine(store)
-    no_rows = table.read(partitions=()).limit(0)
-    complete = no_rows.unionByName(arrived.withColumn("ingestion_time", F.lit(as_of)), allowMissingColumns=True)
-    store.commit(table.upsert(complete), rejects.upsert(rejected))
-    table.compact()
-    rejects.compact()
+def event_writes(store: Store, arrived: DataFrame, rejected: DataFrame, ingestion_time: Column) -> list[Write]:
+    """The writes that upsert events and quarantine the rejects. An old version never wins by being loaded late."""
+    stamped = as_stored_events(arrived.withColumn("ingestion_time", ingestion_time))
+    table = stored_copy(store, "user_events")
+    return side_by_side(store.spark, lambda: table.upsert(stamped), lambda: quarantine(store).upsert(rejected))

@@ -23,12 +23,14 @@ class Folder:
     def is_file(self, name: str) -> bool:
         return self._system.getFileStatus(self._locate(name)).isFile()
 
+    def stamp(self, name: str) -> str:
+        """A file's size and time, which change when it is rewritten."""
+        status = self._system.getFileStatus(self._locate(name))
+        return f"{status.getLen()}-{status.getModificationTime()}"
+
     def children(self, name: str) -> list[str]:
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._locate(name)))
 
-    def make(self, name: str) -> None:
-        self._system.mkdirs(self._locate(name))
-
     def move(self, name: str, new_name: str) -> None:
         """Give a file or folder a name that is not taken yet."""
         if self.exists(new_name) or not self._system.rename(self._locate(name), self._locate(new_name)):

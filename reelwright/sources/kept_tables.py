@@ -1,55 +1,91 @@
-"""The source tables that jobs change. Once a store keeps its own copy of one, that copy counts.
+"""The source tables that jobs change. A store keeps one copy of each, which follows both the jobs and the source.
 
-This is how jobs that share a store feed each other: merged events reach the marts, a rule's
+This is how jobs that share a store feed each other: loaded events reach the marts, a rule's
 dispatches reach the conversion mart, and an edited rule is the one that fires.
-"""
 
-from collections.abc import Collection
+Beside a copy lie a fingerprint of the source's files and a hash of each source row. Once the
+fingerprint differs, the rows that are new or changed in the source are merged in. All others stay
+as the jobs left them, so a purged account or a sent message does not come back as it was.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from reelwright.sources.event_tables import event_table, topic_event_table
+from reelwright.operators.events import ARRIVAL_ORDER, EVENT_KEY
+from reelwright.operators.keyed import union_all, without
+from reelwright.operators.skew import measure
+from reelwright.session import literal_rows, materialize
 from reelwright.sources.keyed_table import KeyedTable
-from reelwright.sources.outbox_tables import outbox_table
-from reelwright.sources.run_ledger import HISTORY, history_by_week
-from reelwright.sources.store import Store, Write, replace
-from reelwright.sources.tables import read_table, table_fingerprints
+from reelwright.sources.schemas import SCHEMAS
+from reelwright.sources.store import Store, replace
+from reelwright.sources.tables import read_table, table_fingerprint
 
+LAYOUTS = {
+    # The server's clock can be trusted, so new events fall into the last few folders. The source's
+    # events have no place in the arrival order, so any load wins over them.
+    "user_events": {"keys": EVENT_KEY, "partition_by": "to_date(server_time)", "newest_by": ARRIVAL_ORDER},
+    "dispatch_history": {"keys": ["dispatch_id"], "partition_by": "trunc(sent_at, 'week')"},
+    "outbox_messages": {"keys": ["message_id"], "partition_by": "trunc(run_at, 'week')"},
+    "worker_log": {"keys": ["log_id"], "partition_by": "trunc(created_at, 'week')"},
+    "community_calls": {"keys": ["call_id"], "partition_by": "trunc(called_at, 'week')"},
+    "accounts": {"keys": ["user_id"]},
+    "alert_rules": {"keys": ["rule_id"]},
+    "notify_tasks": {"keys": ["task_id"]},
+}
+# What leaves these in the source leaves the copy too. The others are histories, which keep their past.
+MIRRORED = {"accounts", "alert_rules", "notify_tasks"}
+STORED_EVENT = f"{SCHEMAS['user_events']}, appended_at TIMESTAMP, partition_no INT, offset_no BIGINT"
 
-def task_table(store: Store) -> KeyedTable:
-    """The mailing tasks."""
-    return KeyedTable(store, "notify_tasks", ["task_id"])
+
+def stored_copy(store: Store, name: str) -> KeyedTable:
+    """A store's copy of a source table as it is. That is enough to add rows; the source's follow on reading."""
+    return KeyedTable(store, name, **LAYOUTS[name])
+
+
+def kept_table(store: Store, source_dir: str, name: str) -> KeyedTable:
+    """A store's copy of a source table, made or brought in step with the source."""
+    table, hashes = stored_copy(store, name), f"{name}_source_hashes"
+    fingerprint = table_fingerprint(store.spark, source_dir, name)
+    if store.mark(hashes) == fingerprint:
+        return table
+    source = read_table(store.spark, source_dir, name)
+    hashed_values = ", ".join(f"{column}, isnull({column})" for column in source.columns)
+    source = source.withColumn("row_hash", F.expr(f"xxhash64({hashed_values})"))
+    if name == "user_events":
+        source = as_stored_events(source)
+    if store.has(hashes):
+        changed = materialize(without(source, store.read(hashes), [*table.keys, "row_hash"]).drop("row_hash"))
+        gone = [without(store.read(hashes), source, table.keys)] if name in MIRRORED else []
+        merge = table.upsert(changed, measure(union_all([changed, *gone]).select(*table.keys)))
+    elif table.exists():
+        own_keys = measure(table.read().select(*table.keys))
+        merge = table.insert(without(source, own_keys.join_side, table.keys).drop("row_hash"))
+    else:
+        merge = table.overwrite(source.drop("row_hash"))
+    store.commit(merge, replace(hashes, source.select(*table.keys, "row_hash")), marks={hashes: fingerprint})
+    return table
 
 
 def current_table(store: Store, source_dir: str, name: str) -> DataFrame:
-    """A source table as the store keeps it, or else as the source has it."""
-    keyed = _keyed(store, name)
-    if keyed and keyed.exists():
-        return keyed.read()
-    return store.read(name) if store.has(name) else read_table(store.spark, source_dir, name)
+    """A source table with all that the store's jobs have done to it. If that is nothing, it is read in place."""
+    if not (name in LAYOUTS and store.has(name)):
+        return read_table(store.spark, source_dir, name)
+    return kept_table(store, source_dir, name).read().select(*DataType.fromDDL(SCHEMAS[name]).names)
 
 
-def current_fingerprints(store: Store, source_dir: str, names: Collection[str]) -> dict[str, str]:
-    """Per table, a text that changes whenever its current content may have."""
-    kept = {}
-    for name in names:
-        keyed = _keyed(store, name)
-        parts = [keyed.name, keyed.changes] if keyed else [name]
-        if store.has(parts[0]):
-            kept[name] = " ".join(folder for part in parts for folder in store.folders(part))
-    return kept | table_fingerprints(store.spark, source_dir, [name for name in names if name not in kept])
+def current_tables(store: Store, source_dir: str, *names: str) -> list[DataFrame]:
+    """Several current tables, in the order named."""
+    return [current_table(store, source_dir, name) for name in names]
 
 
-def overwrite_table(store: Store, name: str, rows: DataFrame) -> list[Write]:
-    """The writes that make ``rows`` the store's copy of a source table."""
-    keyed = _keyed(store, name)
-    if keyed:
-        return keyed.overwrite(rows)
-    return [history_by_week(rows) if name == HISTORY else replace(name, rows)]
+def current_fingerprint(store: Store, source_dir: str, name: str) -> str:
+    """A text that changes whenever a table's current content may have."""
+    if not (name in LAYOUTS and store.has(name)):
+        return table_fingerprint(store.spark, source_dir, name)
+    return " ".join(store.folders(kept_table(store, source_dir, name).name))
 
 
-def _keyed(store: Store, name: str) -> KeyedTable | None:
-    if name == "user_events":
-        fed_by_topics = topic_event_table(store).exists() and not event_table(store).exists()
-        return topic_event_table(store) if fed_by_topics else event_table(store)
-    return {"outbox_messages": outbox_table(store), "notify_tasks": task_table(store)}.get(name)
+def as_stored_events(events: DataFrame) -> DataFrame:
+    """Events with all columns of the stored event table; those that they lack are null."""
+    return union_all([literal_rows(events.sparkSession, [], STORED_EVENT), events])

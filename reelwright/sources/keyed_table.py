@@ -1,24 +1,25 @@
-"""A stored table with a primary key, where an upsert costs as much as the change, not the table."""
+"""A stored table with a primary key. Keys are resolved when rows are written, so reading is a plain scan."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from reelwright.operators.keyed import latest, matching, union_all, without
-from reelwright.operators.skew import Step
-from reelwright.sources.store import MAX_APPENDS, Store, Write, append, partition_values, replace, replace_partitions
+from reelwright.operators.skew import Measured, measure, task_count
+from reelwright.sources.store import Store, Write, partition_values
 
-PARTITION = "period"
+BUCKET = "bucket_of_"
+# The path of a row's file ends in table, write, partition and file name.
+OWN_FOLDER = "substring_index(substring_index(_metadata.file_path, '/', -4), '/', 3)"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Rows in the table ``name``, overridden by those in ``<name>_changes`` until compaction.
+    """The later load wins a key; with ``newest_by``, the row greatest in those columns does.
 
-    The later load wins a key. With ``newest_by``, the row greatest in those columns wins
-    instead, in whichever order the loads came. ``partition_by`` is a SQL expression, usually a
-    date, by which the rows are put in folders.
+    Rows lie in folders by the SQL expression ``partition_by``, usually a date. Without one, they lie
+    in buckets of their key, as many as the session had shuffle partitions when the table was made.
     """
 
     store: Store
@@ -26,76 +27,64 @@ class KeyedTable:
     keys: Sequence[str]
     newest_by: Sequence[str] = ()
     partition_by: str | None = None
-
-    @property
-    def changes(self) -> str:
-        return f"{self.name}_changes"
-
-    @property
-    def pending_loads(self) -> int:
-        return len(self.store.folders(self.changes))
+    sort_by: Sequence[str] = ()
 
     def exists(self) -> bool:
         return self.store.has(self.name)
 
-    def create(self, rows: DataFrame) -> Write:
-        """The write that gives the table its first content."""
-        if self.partition_by is None:
-            return replace(self.name, rows)
-        return replace(self.name, self._partitioned(rows), PARTITION)
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        return self.store.read(self.name, partitions).drop(self._column)
 
-    def overwrite(self, rows: DataFrame) -> list[Write]:
-        """The writes that make ``rows`` the whole content, pending changes included."""
-        return [self.create(rows), *([replace(self.changes, None)] if self.pending_loads else [])]
+    def lookup(self, wanted: Measured) -> DataFrame:
+        """The stored rows that have a wanted key."""
+        return matching(self.read(self._partitions_of(wanted)), wanted.join_side, self.keys)
 
-    def upsert(self, rows: DataFrame, scope: DataFrame | None = None) -> Write:
-        """The write that inserts or wholly replaces ``rows``, which hold each key once.
+    def overwrite(self, rows: DataFrame) -> Write:
+        """The write that makes ``rows`` the whole content."""
+        return self._write(rows, lambda folder: True, "replace")
 
-        ``scope`` holds the keys that were looked at; those without a row are deleted.
-        """
-        if not self.exists():
-            return self.create(rows)
-        changes = rows.selectExpr("*", "true AS is_live")
-        if scope is not None:
-            tombstones = scope.selectExpr(*self.keys, "false AS is_live")
-            changes = latest(union_all([changes, tombstones]), self.keys, ["is_live"])
-        return append(self.changes, changes.selectExpr("*", f"{self.store.version + 1} AS load_no"))
+    def insert(self, rows: DataFrame) -> Write:
+        """The write that adds rows whose keys are known to be new."""
+        return self._write(rows, lambda folder: False)
 
-    def read(self, partitions: Collection[str] | None = None, only: Step = lambda rows: rows) -> DataFrame:
-        """The current rows that pass the filter ``only``. With ``partitions``, rows outside them may be left out.
+    def upsert(self, rows: DataFrame, scope: Measured | None = None, in_place: bool = False) -> Write:
+        """The write that inserts or wholly replaces rows. Only the folders that hold a replaced key are rewritten.
 
-        The filter is applied before the changes are, which spares the rest of the table that join.
+        ``scope`` holds all keys that were looked at; those without a row are deleted. ``in_place``
+        promises that no key changes its partition, so that the others need not be searched.
         """
-        settled = self.store.read(self.name, partitions).drop(PARTITION)
-        if not self.pending_loads:
-            return only(settled)
-        changes = winners = self.store.read(self.changes)
+        if not self.exists():
+            return self.overwrite(rows)
+        if scope is None:
+            scope = measure(rows, self.keys)
+            rows = scope.rows
+        searched = self.store.folders(self.name, self._partitions_of(scope, in_place))
+        if not searched:
+            return self.insert(rows)
+        located = self.store.read_folders(self.name, searched).selectExpr(*self.keys, f"{OWN_FOLDER} AS folder")
+        touched = partition_values(matching(located, scope.join_side, self.keys), "folder")
+        if not touched:
+            return self.insert(rows)
+        stored = self.store.read_folders(self.name, touched).drop(self._column)
         if self.newest_by:
-            contested = matching(settled, changes, self.keys).selectExpr("*", "true AS is_live", "0 AS load_no")
-            winners = latest(changes.unionByName(contested), self.keys, [*self.newest_by, "load_no"])
-        elif self.pending_loads > 1:
-            winners = latest(changes, self.keys, ["load_no"])
-        changed = winners.where("is_live").drop("is_live", "load_no")
-        return without(only(settled), changes, self.keys).unionByName(only(changed))
-
-    def lookup(
-        self, wanted: DataFrame, on: Sequence[str] | None = None, partitions: Collection[str] | None = None
-    ) -> DataFrame:
-        """The current rows that match a wanted row, by key or ``on`` other columns."""
-        return self.read(partitions, lambda rows: matching(rows, wanted, on or self.keys))
-
-    def compact(self, min_loads: int = MAX_APPENDS) -> None:
-        """Once ``min_loads`` loads are pending, fold them into the partitions they touch."""
-        if self.pending_loads < max(min_loads, 1):
-            return
-        if self.partition_by is None:
-            folded = self.create(self.read())
-        else:
-            changes = self.store.read(self.changes)
-            overridden = matching(self.store.read(self.name), changes, self.keys)
-            touched = partition_values(union_all([overridden, self._partitioned(changes)]), PARTITION)
-            folded = replace_partitions(self.name, touched, self._partitioned(self.read(touched)), PARTITION)
-        self.store.commit(folded, replace(self.changes, None))
-
-    def _partitioned(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"{self.partition_by} AS {PARTITION}")
+            rivals = union_all([matching(stored, scope.join_side, self.keys), rows.selectExpr("*", "true AS is_new")])
+            rows = latest(rivals, self.keys, [*self.newest_by, "is_new"]).drop("is_new")
+        return self._write(without(stored, scope.join_side, self.keys).unionByName(rows), touched.__contains__)
+
+    @property
+    def _column(self) -> str:
+        fresh = "period" if self.partition_by else f"{BUCKET}{task_count(self.store.spark)}"
+        return self.store.partition_column(self.name) or fresh
+
+    @property
+    def _partition(self) -> str:
+        return self.partition_by or f"int(pmod(xxhash64({', '.join(self.keys)}), {self._column.removeprefix(BUCKET)}))"
+
+    def _partitions_of(self, keys: Measured, in_place: bool = False) -> set[str] | None:
+        if keys.is_empty:
+            return set()
+        return partition_values(keys.rows, self._partition) if in_place or not self.partition_by else None
+
+    def _write(self, rows: DataFrame, drops: Callable[[str], bool], kind: str = "append") -> Write:
+        partitioned = rows.selectExpr("*", f"{self._partition} AS {self._column}")
+        return Write(self.name, partitioned, self._column, drops, kind, self.sort_by)

@@ -1,30 +1,34 @@
-"""How the outbox lies in a store, and how new messages get into it exactly once."""
+"""How new messages get into the stored outbox exactly once."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelwright.operators.outbox import MESSAGE_IDENTITY, pending_messages
 from reelwright.operators.skew import measure
-from reelwright.session import materialize
+from reelwright.session import collect_small, materialize
 from reelwright.sources.keyed_table import KeyedTable
-from reelwright.sources.store import Store, Write, replace
+from reelwright.sources.store import MAX_PARTITIONS, Write, replace
 
+TASK_RUN = ["task_id", "run_at"]
 
-def outbox_table(store: Store) -> KeyedTable:
-    """The outbox, by the month a message was made; only recent months still change."""
-    return KeyedTable(store, "outbox_messages", ["message_id"], partition_by="trunc(created_at, 'month')")
 
+def messages_of(outbox: KeyedTable, runs: DataFrame) -> DataFrame:
+    """The stored messages of some (task_id, run_at). Only those weeks are read, from the earliest run on."""
+    runs = measure(runs.select(*TASK_RUN))
+    starts = runs.rows.groupBy(F.expr(outbox.partition_by).cast("string")).agg(F.unix_micros(F.min("run_at")))
+    weeks = dict(collect_small(starts, MAX_PARTITIONS, "weeks"))
+    recent = outbox.read(weeks).where(F.col("run_at") >= F.timestamp_micros(F.lit(min(weeks.values(), default=0))))
+    return recent.join(runs.join_side, TASK_RUN, "left_semi")
 
-def add_messages(store: Store, tasks: DataFrame, drafts: DataFrame, as_of: datetime, *also: Write) -> DataFrame:
-    """Add the tasks' drafts that the outbox lacks and return them; ``skipped_recipients`` lists who got none."""
-    outbox = outbox_table(store)
+
+def add_messages(outbox: KeyedTable, runs: DataFrame, drafts: DataFrame, as_of: datetime, *also: Write) -> DataFrame:
+    """Add the runs' drafts that the outbox lacks and return them; ``skipped_recipients`` lists who got none."""
     if outbox.exists():
-        made = outbox.lookup(measure(tasks.select("task_id")).join_side, ["task_id"])
-        drafts = drafts.join(made, MESSAGE_IDENTITY, "left_anti")
+        drafts = drafts.join(messages_of(outbox, runs), MESSAGE_IDENTITY, "left_anti")
     drafts = materialize(drafts)
     messages = pending_messages(drafts.where("skip_reason IS NULL"), as_of)
     skipped = drafts.where("skip_reason IS NOT NULL").select(*MESSAGE_IDENTITY, "skip_reason")
-    store.commit(outbox.upsert(messages), replace("skipped_recipients", skipped), *also)
-    outbox.compact()
+    outbox.store.commit(outbox.insert(messages), replace("skipped_recipients", skipped), *also)
     return messages

@@ -1,5 +1,6 @@
 """The tables that rule runs leave behind: run records, dispatch history, tasks and their recipients."""
 
+import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
@@ -8,29 +9,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.functions.ids import derived_uuid
-from reelwright.functions.times import week_start
 from reelwright.operators.dispatch import Rule
-from reelwright.operators.keyed import without
-from reelwright.operators.rule_admin import rule_runs
+from reelwright.operators.keyed import matching, union_all, without
+from reelwright.operators.rule_admin import rule_runs, rule_states
 from reelwright.session import literal_rows
-from reelwright.sources.keyed_table import KeyedTable
+from reelwright.sources.kept_tables import current_table, kept_table, stored_copy
 from reelwright.sources.schemas import TEMPLATE
 from reelwright.sources.store import Store, Write, append, replace
 
 HISTORY = "dispatch_history"
 TASKS = "rule_tasks"
 RECIPIENTS = "rule_task_recipients"
+OPEN_RUNS, CLOSED_RUNS = "open_rule_runs", "rule_runs"
+STATES = "rule_states"
+
+RUN_KEY = ["rule_id", "run_id", "entry_no", "is_dry_run"]
+RUN_RECORD = """rule_id STRING, run_id STRING, entry_no INT, is_dry_run BOOLEAN, rule_code STRING,
+    started_at TIMESTAMP, finished_at TIMESTAMP, status STRING, duration_ms INT, matched_users BIGINT,
+    unblocked_users BIGINT, after_cap_users BIGINT, dispatched_users BIGINT, task_id STRING, error_text STRING"""
 SCHEMAS = {
     TASKS: f"""task_id STRING, idempotency_key STRING, rule_id STRING, rule_code STRING, run_id STRING,
         channel STRING, params STRING, msg_template {TEMPLATE}, sent_at TIMESTAMP""",
     RECIPIENTS: "task_id STRING, user_id STRING, context STRING, sends_today INT",
+    OPEN_RUNS: RUN_RECORD,
+    CLOSED_RUNS: RUN_RECORD,
+    STATES: "rule_id STRING, last_run_at TIMESTAMP, validation_errors ARRAY<STRING>",
 }
 
-RUN_KEY = ["rule_id", "run_id", "entry_no", "is_dry_run"]
-RUN_RECORD = """rule_id STRING, run_id STRING, entry_no INT, is_dry_run BOOLEAN, rule_code STRING,
-    started_at TIMESTAMP, status STRING, duration_ms INT, matched_users BIGINT, unblocked_users BIGINT,
-    after_cap_users BIGINT, dispatched_users BIGINT, error_text STRING"""
-
 
 @dataclass(frozen=True)
 class Run:
@@ -49,48 +54,66 @@ class Run:
     def idempotency_key(self) -> str:
         return f"alerting:{self.rule.rule_id}:{self.run_id or ''}"
 
+    @property
+    def task_id(self) -> str:
+        return str(uuid.uuid5(uuid.NAMESPACE_URL, self.idempotency_key))
+
     def record(self, **values) -> dict:
         """A row of the run table."""
         return dict(zip(RUN_KEY, self.key, strict=True), rule_code=self.rule.rule_code, **values)
 
 
-def history_by_week(history: DataFrame) -> Write:
-    """The write that stores a whole dispatch history, one folder per week."""
-    return replace(HISTORY, history.withColumn("week_start", week_start("sent_at")), "week_start")
-
-
 class RunLedger:
-    """A store's record of rule runs. A new one takes over the runs and history of the source tables."""
+    """A store's record of rule runs, on top of the runs that the rule table lists. Opening it writes nothing.
+
+    A run is in the small table of open runs until its one final record is appended to the closed ones.
+    """
 
-    def __init__(self, store: Store, rules: DataFrame, history: DataFrame):
-        self.store = store
-        self.runs = KeyedTable(store, "rule_runs", RUN_KEY)
-        self._templates = rules.select("rule_id", "msg_template")
-        imported = self._records([]).unionByName(rule_runs(rules), allowMissingColumns=True)
-        store.create_missing(self.runs.create(imported), history_by_week(history))
+    def __init__(self, store: Store, source_dir: str):
+        self.store, self.source_dir = store, source_dir
+        self.rules = current_table(store, source_dir, "alert_rules")
 
     def history(self) -> DataFrame:
-        return self.store.read(HISTORY)
+        """The stored dispatch history, which starts as the source's."""
+        return kept_table(self.store, self.source_dir, HISTORY).read()
+
+    def stored(self, table: str) -> DataFrame:
+        """One of the ledger's own tables, empty if nothing has been written to it."""
+        return self.store.read(table) if self.store.has(table) else literal_rows(self.store.spark, [], SCHEMAS[table])
+
+    def own_runs(self) -> DataFrame:
+        """The runs that were begun or taken up in this store."""
+        return self.stored(CLOSED_RUNS).unionByName(self.stored(OPEN_RUNS))
+
+    def all_runs(self) -> DataFrame:
+        """The store's own runs, and those in the rule table that it has not taken up."""
+        own = self.own_runs()
+        taken_up = own.where("entry_no > 0").withColumn("status", F.lit("running"))
+        return union_all([own, without(rule_runs(self.rules), taken_up, ["rule_id", "run_id", "is_dry_run", "status"])])
 
     def records(self, runs: Iterable[Run]) -> DataFrame:
-        """The stored records of some runs."""
-        return self.runs.lookup(self._records(run.record() for run in runs))
+        """The final records of some runs."""
+        return matching(self.stored(CLOSED_RUNS), self._records(run.record() for run in runs), RUN_KEY)
 
     def begin(self, runs: list[Run], as_of: datetime) -> list[Run]:
         """Record as running, and return, those of the runs that have not been closed before."""
-        closed = {tuple(row) for row in self.records(runs).where("status != 'running'").select(*RUN_KEY).collect()}
+        closed = set(self.records(runs).select(*RUN_KEY).collect() if self.store.has(CLOSED_RUNS) else [])
         open_runs = [run for run in runs if run.key not in closed]
         if open_runs:
             started = self._records(run.record(started_at=as_of, status="running") for run in open_runs)
-            self.store.commit(self.runs.upsert(started))
+            self.store.commit(replace(OPEN_RUNS, without(self.stored(OPEN_RUNS), started, RUN_KEY).union(started)))
         return open_runs
 
     def close(self, records: Iterable[dict], *sent: Write) -> None:
-        """Store the final records of runs in one commit with all that they sent."""
-        self.store.commit(self.runs.upsert(self._records(records)), *sent)
-        self.runs.compact()
-        for write in sent:
-            self.store.merge_appends(write.table)
+        """Store the final records of runs and the rules' states in one commit with all that the runs sent."""
+        closing = self._records(records).coalesce(1)
+        earlier = self.stored(STATES).selectExpr("rule_id", "last_run_at AS started_at", "'success' AS status")
+        self.store.commit(
+            append(CLOSED_RUNS, closing),
+            replace(OPEN_RUNS, without(self.stored(OPEN_RUNS), closing, RUN_KEY)),
+            replace(STATES, rule_states(self.rules, union_all([closing, earlier, rule_runs(self.rules)]))),
+            *sent,
+        )
 
     def send(self, sends: DataFrame, turns: Mapping[int, Run], as_of: datetime) -> list[Write]:
         """The writes that turn rows of (turn, user_id, context, sends_today) into history and a task per run.
@@ -116,7 +139,7 @@ class RunLedger:
         tasks = (
             runs.drop("turn", "entry_no")
             .distinct()
-            .join(self._templates, "rule_id")
+            .join(self.rules.select("rule_id", "msg_template"), "rule_id")
             .selectExpr(
                 "task_id",
                 "key AS idempotency_key",
@@ -130,21 +153,18 @@ class RunLedger:
             )
         )
         return [
-            append(HISTORY, history.withColumn("week_start", week_start("sent_at")), "week_start"),
-            append(TASKS, without(tasks, self._stored(TASKS), ["task_id"])),
+            stored_copy(self.store, HISTORY).insert(history),
+            append(TASKS, without(tasks, self.stored(TASKS), ["task_id"])),
             append(RECIPIENTS, recipients),
         ]
 
     def tasks(self, runs: Iterable[Run]) -> DataFrame:
         """The stored tasks of some runs."""
-        return self._stored(TASKS).where(F.col("idempotency_key").isin([run.idempotency_key for run in runs]))
+        return self.stored(TASKS).where(F.col("idempotency_key").isin([run.idempotency_key for run in runs]))
 
     def dispatches(self, runs: Iterable[Run]) -> DataFrame:
         """The stored recipients of some runs, with the columns of their task."""
-        return self._stored(RECIPIENTS).join(self.tasks(runs), "task_id")
-
-    def _stored(self, table: str) -> DataFrame:
-        return self.store.read(table) if self.store.has(table) else literal_rows(self.store.spark, [], SCHEMAS[table])
+        return self.stored(RECIPIENTS).join(self.tasks(runs), "task_id")
 
     def _records(self, records: Iterable[dict]) -> DataFrame:
         return literal_rows(self.store.spark, records, RUN_RECORD)

@@ -1,20 +1,17 @@
 """Parquet tables that change together or not at all.
 
 Spark's own overwrite deletes a folder before it fills it again, and cannot span two tables.
-Here every write goes to a new folder, and one small numbered file then names the folders that
+Here every write goes to a new folder, and one small pointer file then names the folders that
 make up each table. A job that stops before that file exists has changed nothing::
 
     <root>/commits/0000000007.json
     <root>/<table>/write=<id>/[<column>=<value>/]part-*.parquet
-
-Jobs may share a store. One that is overtaken on a table that it writes fails when it commits.
 """
 
 import json
 import threading
 import uuid
-from bisect import bisect_left
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -34,31 +31,33 @@ class ConcurrentCommitError(RuntimeError):
     """Another writer changed the same table or mark since this store was opened."""
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Write:
     """One table's part of a commit: rows to add, and which of the table's folders go."""
 
     table: str
     rows: DataFrame | None
-    partition_by: str | None = None
-    drops: Callable[[str], bool] | None = None
+    partition_by: str | None
+    drops: Callable[[str], bool]
+    kind: str = "replace"
+    sort_by: Sequence[str] = ()
 
 
 def replace(table: str, rows: DataFrame | None, partition_by: str | None = None) -> Write:
     """Make the rows the whole content of a table; ``None`` empties it."""
-    return Write(table, rows, partition_by, drops=lambda folder: True)
+    return Write(table, rows, partition_by, lambda folder: True)
 
 
 def append(table: str, rows: DataFrame, partition_by: str | None = None) -> Write:
     """Add rows to a table, which is created if need be."""
-    return Write(table, rows, partition_by)
+    return Write(table, rows, partition_by, lambda folder: False, "append")
 
 
 def replace_partitions(
     table: str, values: Collection[str], rows: DataFrame | None, partition_by: str | None = None
 ) -> Write:
     """Put the rows, or nothing, in the place of some partitions, without touching the others."""
-    return Write(table, rows, partition_by, drops=lambda folder: _partition_of(folder) in values)
+    return Write(table, rows, partition_by, lambda folder: _partition_of(folder) in values)
 
 
 def partition_values(rows: DataFrame, column: str) -> set[str]:
@@ -73,8 +72,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = configure(spark)
         self.folder = Folder(spark, root or scratch_folder(spark, "store"))
-        self.version = self._latest_version(known=0)
-        self._state = self._read_commit(self.version)
+        self.version, self._state = self._latest(known=0)
         self._own_folders: set[str] = set()
         self._lock = threading.Lock()
 
@@ -85,9 +83,13 @@ class Store:
         """A small value saved with a commit, such as how far a load has come."""
         return self._state["marks"].get(name, default)
 
-    def folders(self, table: str) -> list[str]:
-        """The folders that make up a table, relative to the root."""
-        return self._state["tables"][table]["folders"] if self.has(table) else []
+    def folders(self, table: str, partitions: Collection[str] | None = None) -> list[str]:
+        """The folders that make up a table or some of its partitions, relative to the root."""
+        folders = self._state["tables"][table]["folders"] if self.has(table) else []
+        return [folder for folder in folders if partitions is None or _partition_of(folder) in partitions]
+
+    def partition_column(self, table: str) -> str | None:
+        return self._state["tables"][table]["partition_by"] if self.has(table) else None
 
     def partitions(self, table: str) -> set[str]:
         """The partition values of a partitioned table, as text."""
@@ -95,128 +97,84 @@ class Store:
 
     def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
         """A table, or some of its partitions. Later commits do not change the DataFrame."""
-        folders = [name for name in self.folders(table) if partitions is None or _partition_of(name) in partitions]
-        return self._read_folders(table, folders)
+        return self.read_folders(table, self.folders(table, partitions))
+
+    def read_folders(self, table: str, folders: Collection[str]) -> DataFrame:
+        schema = StructType.fromJson(self._state["tables"][table]["schema"])
+        reader, paths = self.spark.read.schema(schema), map(self.folder.path, sorted(folders))
+        if not (folders and self.partition_column(table)):
+            return reader.parquet(*paths)
+        return reader.option("basePath", self.folder.path(table)).parquet(*paths).select(*schema.names)
 
     def commit(self, *writes: Write, marks: dict[str, Any] | None = None) -> None:
         """Carry out the writes, one per table, then make them and the marks visible in one step."""
-        written = in_parallel(self.spark, self._write_rows, writes)
+        written = dict(zip(writes, in_parallel(self.spark, self._write_rows, writes), strict=True))
         with self._lock:
-            tables = {
-                write.table: _entry_after(self._state["tables"].get(write.table), write, folders)
-                for write, folders in zip(writes, written, strict=True)
-            }
+            tables = {write.table: self._entry_after(write, folders) for write, folders in written.items()}
             changes = {"tables": tables, "marks": marks or {}}
-            while not self._try_to_publish(changes):
-                pass
-            self._state = _with_changes(self._state, changes)
-            self._own_folders.update(*written)
-
-    def create_missing(self, *writes: Write) -> None:
-        """Commit the writes whose tables do not exist yet."""
-        missing = [write for write in writes if not self.has(write.table)]
-        if missing:
-            self.commit(*missing)
+            version, latest = self._latest(self.version)
+            if any(latest[kind].get(name) != self._state[kind].get(name) for kind in changes for name in changes[kind]):
+                raise ConcurrentCommitError(f"Another writer has overtaken this one in {self.folder.root}.")
+            retired = [folder for write in writes for folder in self.folders(write.table) if write.drops(folder)]
+            pointer = {kind: latest[kind] | changes[kind] for kind in changes} | {"retired": retired}
+            self.folder.publish_text(_pointer_file(version + 1), json.dumps(pointer))
+            self.version, self._state = version + 1, {kind: self._state[kind] | changes[kind] for kind in changes}
+            self._own_folders.update(*written.values())
+        for write in writes:
+            self.merge_appends(write.table, write.sort_by)
 
     def save(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace one table and return it as stored."""
         self.commit(replace(table, rows, partition_by))
         return self.read(table)
 
-    def merge_appends(self, table: str, min_appends: int = MAX_APPENDS) -> None:
-        """Once a table has gathered ``min_appends`` appends, rewrite them as one. No row is rewritten twice."""
+    def merge_appends(self, table: str, sort_by: Sequence[str] = ()) -> None:
+        """Once a table has gathered ``MAX_APPENDS`` appends, rewrite them as one, which is not merged again."""
         appended = {folder for folder in self.folders(table) if "/write=append-" in folder}
-        if len({folder.split("/")[1] for folder in appended}) >= min_appends:
-            rows = self._read_folders(table, sorted(appended))
-            partition_by = self._state["tables"][table]["partition_by"]
-            self.commit(Write(table, rows.hint("rebalance"), partition_by, drops=lambda folder: folder in appended))
+        if len({folder.split("/")[1] for folder in appended}) >= MAX_APPENDS:
+            rows = self.read_folders(table, appended).hint("rebalance")
+            self.commit(Write(table, rows, self.partition_column(table), appended.__contains__, sort_by=sort_by))
 
     def sweep(self) -> None:
-        """Delete the folders that this object wrote and has since retired.
-
-        Folders of earlier runs are never deleted, since others may be reading them. Each commit
-        file lists the ones it retired, for the storage's own expiry to pick up.
-        """
-        for folder in self._own_folders - _all_folders(self._state["tables"]):
+        """Delete the folders that this object wrote and has since retired. Those of earlier runs are never deleted."""
+        for folder in self._own_folders.difference(*map(self.folders, self._state["tables"])):
             self.folder.remove(folder)
             self._own_folders.remove(folder)
 
-    def _read_folders(self, table: str, folders: list[str]) -> DataFrame:
-        entry = self._state["tables"][table]
-        schema = StructType.fromJson(entry["schema"])
-        reader = self.spark.read.schema(schema)
-        if entry["partition_by"] and folders:
-            reader = reader.option("basePath", self.folder.path(table))
-        rows = reader.parquet(*map(self.folder.path, folders))
-        return rows.select(*schema.names) if entry["partition_by"] else rows
-
     def _write_rows(self, write: Write) -> list[str]:
         if write.rows is None:
             return []
-        folder = f"{write.table}/write={'replace' if write.drops else 'append'}-{uuid.uuid4().hex}"
+        folder = f"{write.table}/write={write.kind}-{uuid.uuid4().hex}"
         if write.partition_by is None:
             write.rows.write.parquet(self.folder.path(folder))
             return [folder]
         # Rebalancing gathers a small partition in one file and spreads a large one over many tasks.
-        balanced = write.rows.hint("rebalance", write.partition_by)
-        balanced.write.partitionBy(write.partition_by).parquet(self.folder.path(folder))
+        rows = write.rows.hint("rebalance", write.partition_by).sortWithinPartitions(write.partition_by, *write.sort_by)
+        rows.write.partitionBy(write.partition_by).parquet(self.folder.path(folder))
         return [f"{folder}/{child}" for child in self.folder.children(folder) if "=" in child]
 
-    def _try_to_publish(self, changes: dict) -> bool:
-        """Put the changes on top of the latest commit; false if someone else took its number first."""
-        version = self._latest_version(self.version)
-        latest = self._read_commit(version)
-        for kind, changed in changes.items():
-            for name in changed:
-                if latest[kind].get(name) != self._state[kind].get(name):
-                    raise ConcurrentCommitError(f"Another writer has changed {name} in {self.folder.root}.")
-        state = _with_changes(latest, changes)
-        state["retired"] = sorted(_all_folders(latest["tables"]) - _all_folders(state["tables"]))
-        try:
-            self.folder.publish_text(_commit_file(version + 1), json.dumps(state))
-        except FileExistsError:
-            return False
-        self.version = version + 1
-        return True
-
-    def _read_commit(self, version: int) -> dict:
-        return json.loads(self.folder.read_text(_commit_file(version))) if version else {"tables": {}, "marks": {}}
-
-    def _latest_version(self, known: int) -> int:
-        """Commits are numbered without gaps, so the last is found by probing from the one known."""
-
-        def is_missing(ahead: int) -> bool:
-            return not self.folder.exists(_commit_file(known + ahead))
-
-        beyond = 1
-        while not is_missing(beyond):
-            beyond *= 2
-        return known + bisect_left(range(1, beyond), True, key=is_missing)
-
-
-def _commit_file(version: int) -> str:
+    def _entry_after(self, write: Write, new_folders: list[str]) -> dict:
+        entry = self._state["tables"].get(write.table)
+        kept = [folder for folder in self.folders(write.table) if not write.drops(folder)]
+        if write.rows is not None and not kept:
+            entry = {"schema": write.rows.schema.jsonValue(), "partition_by": write.partition_by}
+        elif write.rows is not None:
+            stored_types = {field.name: field.dataType.simpleString() for field in StructType.fromJson(entry["schema"])}
+            if (dict(write.rows.dtypes), write.partition_by) != (stored_types, entry["partition_by"]):
+                raise ValueError(f"The new rows do not have the columns and partitioning of table {write.table}.")
+        return entry | {"folders": kept + new_folders}
+
+    def _latest(self, known: int) -> tuple[int, dict]:
+        """Pointer files are numbered without gaps, so the last is found in shrinking strides from a known one."""
+        for stride in (4096, 64, 1):
+            while self.folder.exists(_pointer_file(known + stride)):
+                known += stride
+        return known, json.loads(self.folder.read_text(_pointer_file(known))) if known else {"tables": {}, "marks": {}}
+
+
+def _pointer_file(version: int) -> str:
     return f"commits/{version:010d}.json"
 
 
 def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
-
-
-def _with_changes(state: dict, changes: dict) -> dict:
-    return {kind: state[kind] | changed for kind, changed in changes.items()}
-
-
-def _all_folders(tables: dict) -> set[str]:
-    return {folder for entry in tables.values() for folder in entry["folders"]}
-
-
-def _entry_after(entry: dict | None, write: Write, new_folders: list[str]) -> dict:
-    kept = [folder for folder in entry["folders"] if not (write.drops and write.drops(folder))] if entry else []
-    if write.rows is None:
-        return entry | {"folders": kept}
-    if not kept:
-        return {"schema": write.rows.schema.jsonValue(), "partition_by": write.partition_by, "folders": new_folders}
-    stored_types = {field.name: field.dataType.simpleString() for field in StructType.fromJson(entry["schema"])}
-    if (dict(write.rows.dtypes), write.partition_by) != (stored_types, entry["partition_by"]):
-        raise ValueError(f"The new rows do not have the columns and partitioning of table {write.table}.")
-    return entry | {"folders": kept + new_folders}

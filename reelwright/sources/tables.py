@@ -1,16 +1,15 @@
 """The source tables: one Parquet file or folder per table, named ``<table>.parquet``."""
 
 import os
-from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from reelwright.operators.keyed import union_all
 from reelwright.session import configure
 from reelwright.sources.files import Folder
 from reelwright.sources.schemas import SCHEMAS
 
+BATCH_BYTES = 2**30
+
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read a source table with its declared schema."""
@@ -32,20 +31,31 @@ def read_tables(spark: SparkSession, source_dir: str, *names: str) -> list[DataF
     return [read_table(spark, source_dir, name) for name in names]
 
 
-def table_fingerprints(spark: SparkSession, source_dir: str, names: Collection[str]) -> dict[str, str]:
-    """Per table, a text that changes whenever one of its files is added, removed or rewritten.
+def stream_table(spark: SparkSession, source_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Stream a source table where it lies, oldest file first, in batches of ``batch_bytes`` or else one file."""
+    reader = configure(spark).readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    if not Folder(spark, source_dir).is_file(f"{name}.parquet"):
+        # By default, Spark would skip a file that is moved in a week after it was written.
+        return reader.option("maxFileAge", "36500d").parquet(_table_path(source_dir, name))
+    # A file stream takes a folder or a pattern, but not a file's own name.
+    return reader.parquet(_table_path(source_dir, f"{{{name}}}")).repartition(spark.sparkContext.defaultParallelism)
+
+
+def table_edition(spark: SparkSession, source_dir: str, name: str) -> str:
+    """For a table that is one file, a text that changes when it is rewritten. Empty for a folder, which only grows."""
+    folder = Folder(spark, source_dir)
+    return folder.stamp(f"{name}.parquet") if folder.is_file(f"{name}.parquet") else ""
+
+
+def table_fingerprint(spark: SparkSession, source_dir: str, name: str) -> str:
+    """A text that changes whenever one of a table's files is added, removed or rewritten.
 
-    Only the files' names, sizes and times are read, and in parallel.
+    Only the files' names, sizes and times are read, those of a folder in parallel.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    listings = [
-        reader.load(_table_path(source_dir, name)).selectExpr(
-            f"'{name}' AS name", "xxhash64(path, length, modificationTime) AS file"
-        )
-        for name in names
-    ]
-    digests = union_all(listings).groupBy("name").agg(F.expr("hex(bit_xor(file))")).collect() if names else []
-    return dict.fromkeys(names, "") | dict(digests)
+    if edition := table_edition(spark, source_dir, name):
+        return edition
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(_table_path(source_dir, name))
+    return str(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
 
 
 def _table_path(source_dir: str, name: str) -> str:

@@ -3,11 +3,14 @@
 The Kafka functions need Spark's ``spark-sql-kafka-0-10`` package on the class path.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelwright.session import configure
+from reelwright.functions.common import page_of
+from reelwright.operators.skew import max_group_rows
+from reelwright.session import configure, materialize
 
 PUBLISHED_RECORD = "topic STRING, request_id STRING, record_key STRING, sequence_no BIGINT, record_value STRING"
 
@@ -36,18 +39,43 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
 
 
 def write_kafka(records: DataFrame, servers: str) -> None:
-    """Send each record to its topic. Retries keep the order that the records have in their partition."""
+    """Send each record to its topic, those of a key in the order of their ``sequence_no``."""
     options = {"kafka.bootstrap.servers": servers, "kafka.acks": "all", "kafka.enable.idempotence": "true"}
-    rows = records.selectExpr("topic", "record_key AS key", "record_value AS value")
-    rows.write.format("kafka").options(**options).save()
+    for wave in sending_waves(records):
+        rows = wave.selectExpr("topic", "record_key AS key", "record_value AS value")
+        rows.write.format("kafka").options(**options).save()
+
+
+def sending_waves(records: DataFrame) -> Iterator[DataFrame]:
+    """The records in sets to send one after another. A set has each key in one task, in order.
+
+    The first set is nearly everything. A key with more records than a task should get goes on in the next.
+    """
+    stretch = _stretch(records)
+    yield _in_key_order(records.where(stretch == 1))
+    later = materialize(records.where(stretch > 1))
+    for number in range(2, (later.agg(F.max(stretch)).first()[0] or 0) + 1):
+        yield _in_key_order(later.where(stretch == number))
 
 
 def write_topic_files(records: DataFrame, folder: str) -> None:
-    """Write one subfolder of JSON lines per topic, keeping the order of the rows."""
-    records.write.partitionBy("topic").json(folder)
+    """Write one subfolder of JSON lines per topic. Read in the order of their names, its files are sorted by key.
+
+    A key lies in one file, unless it has more records than a task should get; then it runs on into the next.
+    """
+    _in_key_order(records).write.partitionBy("topic").json(folder)
 
 
 def read_topic_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read published records back."""
     records = spark.read.schema(PUBLISHED_RECORD).json(folder)
     return records.select("topic", "request_id", "record_key", "sequence_no", "record_value")
+
+
+def _stretch(records: DataFrame) -> Column:
+    return page_of("sequence_no", max_group_rows(records))
+
+
+def _in_key_order(records: DataFrame) -> DataFrame:
+    ranged = records.repartitionByRange("topic", "record_key", _stretch(records))
+    return ranged.sortWithinPartitions("topic", "record_key", "sequence_no")

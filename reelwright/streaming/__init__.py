@@ -1,5 +1,5 @@
 """Structured Streaming jobs.
 
-Each module offers functions that take a streaming DataFrame and a store and return a
-``DataStreamWriter``, ready for a trigger, and jobs that replay a stored table through them.
+Each module offers functions that take a streaming DataFrame and a store and return a ``StoreSink``,
+and jobs that take such a sink through whatever has arrived in a source table since their last run.
 """

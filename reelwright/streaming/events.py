@@ -2,39 +2,37 @@
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from reelwright.clock import DEFAULT_AS_OF
 from reelwright.operators import events
 from reelwright.plans.warehouse import Warehouse
-from reelwright.sources.event_tables import quarantine, sort_out, topic_event_table
+from reelwright.sources.event_tables import event_writes, sort_out, topic_events
 from reelwright.sources.store import Store, Write, append
-from reelwright.sources.tables import read_for_parsing
-from reelwright.streaming.replay import replay
-from reelwright.streaming.sink import store_sink
+from reelwright.sources.tables import BATCH_BYTES
+from reelwright.streaming.sink import StoreSink, catch_up
 
 ENRICHED = "enriched_events"
 REJECTION_COUNTS = "rejection_counts"
 
 
-def load_events(records: DataFrame, store: Store) -> DataStreamWriter:
+def load_events(records: DataFrame, store: Store) -> StoreSink:
     """Upsert topic records into the event table; rejected ones are quarantined and counted per batch."""
-    table, rejects = topic_event_table(store), quarantine(store)
 
     def writes_for(batch: DataFrame) -> list[Write]:
         arrived, rejected = sort_out(batch)
         counts = rejected.groupBy("topic", "rejection").count().withColumn("load_no", F.lit(store.version + 1))
-        return [table.upsert(arrived), rejects.upsert(rejected), append(REJECTION_COUNTS, counts)]
+        return [*event_writes(store, arrived, rejected, F.col("appended_at")), append(REJECTION_COUNTS, counts)]
 
-    return store_sink(records, store, "load_events", writes_for, keyed=[table, rejects], appended=[REJECTION_COUNTS])
+    return StoreSink(records, store, "load_events", writes_for)
 
 
 def enrich_events(
     user_events: DataFrame, store: Store, dimensions: Callable[[], tuple[DataFrame, DataFrame]]
-) -> DataStreamWriter:
+) -> StoreSink:
     """Append events with their film's and user's attributes. ``dimensions`` is asked anew for each batch."""
 
     def writes_for(batch: DataFrame) -> list[Write]:
@@ -43,27 +41,36 @@ def enrich_events(
         described = batch.join(dim_films, "film_id", "left").join(dim_users, "user_id", "left")
         return [append(ENRICHED, described.select(*own, "title", "is_new", "genres", "segment_code"))]
 
-    return store_sink(user_events, store, "enrich_events", writes_for, appended=[ENRICHED])
+    return StoreSink(user_events, store, "enrich_events", writes_for, tallies=[ENRICHED])
 
 
-def stream_event_load(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Stream the topic records into the event table, and return the table."""
+def stream_event_load(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Stream the new topic records into the event table, and return all its events that came from a topic."""
     store = Store(spark, target_dir)
-    records = read_for_parsing(spark, source_dir, "topic_records")
-    replay(store, {"topic_records": records}, lambda rows: load_events(rows, store))
-    return topic_event_table(store).read().select(*events.EVENT_COLUMNS)
+    catch_up(store, source_dir, ["topic_records"], load_events, batch_bytes)
+    return topic_events(store)
 
 
 def stream_event_enrichment(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    batch_bytes: int = BATCH_BYTES,
+    static_dir: str | None = None,
 ) -> DataFrame:
-    """Stream the events past the film and user dimensions, which are rebuilt whenever their sources change."""
+    """Stream the events past the film and user dimensions, which are rebuilt whenever their sources change.
+
+    Those sources are in ``static_dir`` if they are not beside the events.
+    """
     store = Store(spark, target_dir)
-    warehouse = Warehouse(store, source_dir, as_of)
+    warehouse = Warehouse(store, static_dir or source_dir, as_of)
 
     def dimensions() -> tuple[DataFrame, DataFrame]:
         warehouse.refresh(["dim_films", "dim_users"])
         return warehouse.read("dim_films"), warehouse.read("dim_users")
 
-    replay(store, {"user_events": warehouse.read("user_events")}, lambda rows: enrich_events(rows, store, dimensions))
+    catch_up(store, source_dir, ["user_events"], partial(enrich_events, dimensions=dimensions), batch_bytes)
     return store.read(ENRICHED)

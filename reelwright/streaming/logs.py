@@ -4,7 +4,6 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from reelwright.clock import DEFAULT_AS_OF
 from reelwright.operators import logs, outbox, rate_limits
@@ -13,9 +12,8 @@ from reelwright.operators.skew import measure, not_yet_in
 from reelwright.session import materialize
 from reelwright.sources.keyed_table import KeyedTable
 from reelwright.sources.store import Store, Write, append, partition_values
-from reelwright.sources.tables import read_for_parsing, read_table
-from reelwright.streaming.replay import replay
-from reelwright.streaming.sink import store_sink
+from reelwright.sources.tables import BATCH_BYTES
+from reelwright.streaming.sink import StoreSink, catch_up
 
 LOG_LINES = "log_lines"
 LIMITED_HITS = "limited_hits"
@@ -28,10 +26,10 @@ def rate_windows(store: Store) -> KeyedTable:
 
 def message_states(store: Store) -> KeyedTable:
     """The last known state of every message."""
-    return KeyedTable(store, "message_states", ["message_id"], partition_by="trunc(state_since, 'month')")
+    return KeyedTable(store, "message_states", ["message_id"])
 
 
-def ingest_logs(lines: DataFrame, store: Store) -> DataStreamWriter:
+def ingest_logs(lines: DataFrame, store: Store) -> StoreSink:
     """Parse log lines and append each one once to the folder of its own day, however late it is."""
 
     def writes_for(batch: DataFrame) -> list[Write]:
@@ -42,10 +40,10 @@ def ingest_logs(lines: DataFrame, store: Store) -> DataStreamWriter:
             new_lines = not_yet_in(new_lines, same_days, "line_id")
         return [append(LOG_LINES, new_lines, "log_date")]
 
-    return store_sink(lines, store, "ingest_logs", writes_for, appended=[LOG_LINES])
+    return StoreSink(lines, store, "ingest_logs", writes_for)
 
 
-def track_rate_limits(lines: DataFrame, store: Store, period_seconds: int = PERIOD_SECONDS) -> DataStreamWriter:
+def track_rate_limits(lines: DataFrame, store: Store, period_seconds: int = PERIOD_SECONDS) -> StoreSink:
     """Keep every client's rate-limit windows exact.
 
     A late hit can shift all of its client's later windows. So the hits are kept, and a batch
@@ -57,15 +55,15 @@ def track_rate_limits(lines: DataFrame, store: Store, period_seconds: int = PERI
         hits = materialize(rate_limits.limited_hits(batch).withColumn("log_date", F.to_date("event_time")))
         if not windows.exists():
             counts = rate_limits.window_counts(hits, period_seconds)
-            return [append(LIMITED_HITS, hits, "log_date"), windows.create(counts)]
+            return [append(LIMITED_HITS, hits, "log_date"), windows.overwrite(counts)]
         (first_day,) = hits.agg(F.to_date(F.min("event_time") - period).cast("string")).first()
         if first_day is None:
             return []
         days = {day for day in store.partitions(LIMITED_HITS) if day >= first_day}
         earliest = measure(hits.groupBy(*CLIENT).agg(F.min("event_time").alias("since")))
         is_reached = F.col("window_start") + period > F.col("since")
-        reopened = materialize(windows.read(days, lambda rows: rows.join(earliest.join_side, CLIENT).where(is_reached)))
-        restart = measure(reopened.groupBy(*CLIENT).agg(F.min("window_start").alias("since")))
+        reopened = measure(windows.read(days).join(earliest.join_side, CLIENT).where(is_reached))
+        restart = measure(reopened.rows.groupBy(*CLIENT).agg(F.min("window_start").alias("since")))
         of_clients = store.read(LIMITED_HITS, days).join(restart.join_side, CLIENT)
         old_hits = of_clients.where("event_time >= since").drop("since")
         # A copy of a stored hit lies in a reopened window, so it meets its original here.
@@ -73,43 +71,58 @@ def track_rate_limits(lines: DataFrame, store: Store, period_seconds: int = PERI
         members = materialize(both.groupBy(*hits.columns).agg(F.bool_and("is_new").alias("is_new")))
         new_hits = members.where("is_new").drop("is_new")
         counts = rate_limits.window_counts(members, period_seconds)
-        return [append(LIMITED_HITS, new_hits, "log_date"), windows.upsert(counts, reopened)]
+        return [append(LIMITED_HITS, new_hits, "log_date"), windows.upsert(counts, reopened, in_place=True)]
 
-    return store_sink(lines, store, "rate_limits", writes_for, keyed=[windows], appended=[LIMITED_HITS])
+    return StoreSink(lines, store, "rate_limits", writes_for)
 
 
-def track_messages(worker_log: DataFrame, store: Store) -> DataStreamWriter:
+def track_messages(worker_log: DataFrame, store: Store) -> StoreSink:
     """Keep the state of every message. A late row is counted, but never overrides a newer state."""
     table = message_states(store)
-    states = outbox.replay_log(worker_log)
-    return store_sink(states, store, "message_states", lambda changed: [table.upsert(changed)], keyed=[table])
 
+    def writes_for(batch: DataFrame) -> list[Write]:
+        states = outbox.combine_states(outbox.logged_states(batch))
+        if not table.exists():
+            return [table.overwrite(states)]
+        changed = measure(states, table.keys)
+        return [table.upsert(outbox.combine_states(changed.rows.unionByName(table.lookup(changed))), changed)]
+
+    return StoreSink(worker_log, store, "message_states", writes_for, tallies=[table.name])
 
-def log_ingest(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+
+def log_ingest(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Stream the container logs into daily folders, and return the main fields of the stored lines."""
     store = Store(spark, target_dir)
-    lines = read_for_parsing(spark, source_dir, "container_logs")
-    replay(store, {"log_lines": lines}, lambda rows: ingest_logs(rows, store))
+    catch_up(store, source_dir, ["container_logs"], ingest_logs, batch_bytes)
     return store.read(LOG_LINES).select(
         "line_id", "service", "line_kind", "event_time", "log_date", "log_level", "status", "body_bytes", "parse_failed"
     )
 
 
 def stream_rate_limit(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None, max_hits: int = MAX_HITS
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    max_hits: int = MAX_HITS,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Stream the container logs through the rate limit, and return the windows in which it was broken."""
     store = Store(spark, target_dir)
-    lines = read_table(spark, source_dir, "container_logs")
-    replay(store, {"access_lines": lines}, lambda rows: track_rate_limits(rows, store))
+    catch_up(store, source_dir, ["container_logs"], track_rate_limits, batch_bytes)
     return rate_windows(store).read().withColumn("violations", F.col("hits") - max_hits).where("violations > 0")
 
 
 def stream_message_state(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Stream the workers' log into the state of every message, and flag those queued for too long."""
     store = Store(spark, target_dir)
-    replay(store, {"worker_log": read_table(spark, source_dir, "worker_log")}, lambda rows: track_messages(rows, store))
+    catch_up(store, source_dir, ["worker_log"], track_messages, batch_bytes)
     states = message_states(store).read()
     return states.select("message_id", "state", "state_since", "claims", outbox.is_overdue(as_of).alias("overdue"))

@@ -1,20 +1,20 @@
 """Keeping marts current. None has a watermark, so no row is ever too late to count."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from reelwright.operators import dimensions, events, marts
 from reelwright.operators.attribution import RECIPIENT
 from reelwright.operators.events import ARRIVAL_ORDER
-from reelwright.operators.keyed import union_all
+from reelwright.operators.keyed import matching, union_all
 from reelwright.operators.skew import measure
-from reelwright.session import materialize
+from reelwright.sources.kept_tables import current_table
 from reelwright.sources.keyed_table import KeyedTable
 from reelwright.sources.store import Store, Write, partition_values, replace
-from reelwright.sources.tables import read_for_parsing, read_table
-from reelwright.streaming.replay import replay
-from reelwright.streaming.sink import store_sink
+from reelwright.sources.tables import BATCH_BYTES
+from reelwright.streaming.sink import StoreSink, catch_up
 
 FILM_HOUR = ["bucket_hour", "film_id"]
 VIEW_DAY = "to_date(bucket_hour)"
@@ -28,38 +28,41 @@ def film_hours(store: Store) -> KeyedTable:
 
 def hourly_viewers(store: Store) -> KeyedTable:
     """The live mart of views and estimated viewers per hour."""
-    return KeyedTable(store, "hourly_viewers", ["bucket_hour"])
+    return KeyedTable(store, "hourly_viewers", ["bucket_hour"], partition_by="year(bucket_hour)")
 
 
-def track_film_hours(records: DataFrame, store: Store) -> DataStreamWriter:
+def track_film_hours(records: DataFrame, store: Store) -> StoreSink:
     """Keep the hourly film mart exact from raw view records.
 
-    A batch recounts only the groups that its views enter and those that revised views leave.
+    A batch recounts only the groups that its views enter and those that revised views leave. The views
+    lie in buckets of their key, to find a revised one, and within those by day, to find a group.
     """
-    views = KeyedTable(store, "hourly_views", ["request_id"], partition_by=VIEW_DAY)
+    views = KeyedTable(store, "hourly_views", ["request_id"], sort_by=["view_day"])
     mart = film_hours(store)
     arrival = F.struct(*ARRIVAL_ORDER).alias("arrival")
 
     def writes_for(batch: DataFrame) -> list[Write]:
         arrived = events.latest_events(events.parse_records(batch.where("topic = 'views'")))
-        fresh = measure(arrived.select("request_id", "user_id", marts.bucket_hour(), "film_id", arrival))
+        arrived = arrived.select("request_id", "user_id", marts.bucket_hour(), "film_id", arrival)
+        fresh = measure(arrived.withColumn("view_day", F.expr(VIEW_DAY)), views.keys)
         if not mart.exists():
-            return [views.create(fresh.rows), mart.create(marts.views_and_viewers(fresh.rows, "bucket_hour"))]
-        stored = views.lookup(fresh.join_side).select("request_id", F.struct("arrival", *FILM_HOUR).alias("old"))
+            return [views.overwrite(fresh.rows), mart.overwrite(marts.views_and_viewers(fresh.rows, "bucket_hour"))]
+        stored = views.lookup(fresh).select("request_id", F.struct("arrival", *FILM_HOUR).alias("old"))
         newer = measure(fresh.rows.join(stored, "request_id", "left").where("old IS NULL OR arrival > old.arrival"))
         if newer.is_empty:
             return []
         entering, leaving = newer.rows.drop("old"), newer.rows.where("old IS NOT NULL").select("old.*")
         touched = measure(union_all([entering, leaving]).select(*FILM_HOUR).distinct())
-        members = views.lookup(touched.join_side, FILM_HOUR, partition_values(touched.rows, VIEW_DAY))
+        days = [F.lit(day).cast("date") for day in partition_values(touched.rows, VIEW_DAY)]
+        members = matching(views.read().where(F.col("view_day").isin(days)), touched.join_side, FILM_HOUR)
         staying = members.join(newer.join_side, "request_id", "left_anti")
         recounted = marts.views_and_viewers(staying.unionByName(entering), "bucket_hour")
-        return [views.upsert(entering), mart.upsert(recounted, touched.rows)]
+        return [views.upsert(entering, newer), mart.upsert(recounted, touched, in_place=True)]
 
-    return store_sink(records, store, "film_hours", writes_for, keyed=[views, mart])
+    return StoreSink(records, store, "film_hours", writes_for)
 
 
-def track_conversion(history: DataFrame, user_events: DataFrame, rules: DataFrame, store: Store) -> DataStreamWriter:
+def track_conversion(history: DataFrame, user_events: DataFrame, store: Store, rules: DataFrame) -> StoreSink:
     """Keep each rule's funnel exact from a stream of dispatches and one of events.
 
     Two flags per rule and user say whether a dispatch and a click were seen, in whichever order.
@@ -71,56 +74,65 @@ def track_conversion(history: DataFrame, user_events: DataFrame, rules: DataFram
 
     def writes_for(batch: DataFrame) -> list[Write]:
         seen = measure(_greatest_flags(batch.dropna().selectExpr("*", "0L AS was_sent", "0L AS was_clicked")))
-        changed, funnel = seen.rows, []
+        changed, funnel = seen, []
         if flags.exists():
-            known = flags.lookup(seen.join_side).selectExpr("*", "sent AS was_sent", "clicked AS was_clicked")
+            known = flags.lookup(seen).selectExpr("*", "sent AS was_sent", "clicked AS was_clicked")
             merged = _greatest_flags(seen.rows.unionByName(known))
-            changed = materialize(merged.where("sent > was_sent OR clicked > was_clicked"))
+            changed = measure(merged.where("sent > was_sent OR clicked > was_clicked"))
             funnel = [store.read(FUNNEL)]
-            if changed.isEmpty():
+            if changed.is_empty:
                 return []
-        gains = changed.selectExpr(
+        gains = changed.rows.selectExpr(
             "rule_code", "sent - was_sent AS sent_users", "sent * clicked - was_sent * was_clicked AS clicked_users"
         )
         totals = union_all([gains, *funnel]).groupBy("rule_code").sum().toDF(*gains.columns)
-        return [flags.upsert(changed.drop("was_sent", "was_clicked")), replace(FUNNEL, totals.where("sent_users > 0"))]
+        raised = changed.rows.drop("was_sent", "was_clicked")
+        return [flags.upsert(raised, changed), replace(FUNNEL, totals.where("sent_users > 0"))]
 
-    return store_sink(sends.unionByName(clicks), store, "conversion", writes_for, keyed=[flags])
+    return StoreSink(sends.unionByName(clicks), store, "conversion", writes_for)
 
 
-def track_hourly_viewers(user_events: DataFrame, store: Store) -> DataStreamWriter:
+def track_hourly_viewers(user_events: DataFrame, store: Store) -> StoreSink:
     """Keep views and estimated viewers per hour. Spark's state is one small sketch per hour."""
     table = hourly_viewers(store)
-    viewers = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", marts.SKETCH_PRECISION)).alias("approx_viewers")
+    viewers = F.hll_sketch_estimate(marts.viewer_sketch()).alias("approx_viewers")
     hours = marts.views(user_events).groupBy(marts.bucket_hour()).agg(F.count("*").alias("views"), viewers)
-    return store_sink(hours, store, "hourly_viewers", lambda changed: [table.upsert(changed)], keyed=[table])
+    return StoreSink(hours, store, "hourly_viewers", lambda changed: [table.upsert(changed)], tallies=[table.name])
 
 
-def stream_film_watch_hourly(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+def stream_film_watch_hourly(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Stream the view records into the hourly film mart, and return the mart."""
     store = Store(spark, target_dir)
-    records = read_for_parsing(spark, source_dir, "topic_records").where("topic = 'views'")
-    replay(store, {"view_records": records}, lambda rows: track_film_hours(rows, store))
+    catch_up(store, source_dir, ["topic_records"], track_film_hours, batch_bytes)
     return film_hours(store).read()
 
 
-def stream_rule_conversion(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Stream the dispatches and the events into the sent-to-clicked funnel, and return the funnel."""
+def stream_rule_conversion(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    static_dir: str | None = None,
+) -> DataFrame:
+    """Stream the dispatches and the events into the sent-to-clicked funnel, and return the funnel.
+
+    The rules are in ``static_dir`` if they are not beside those two.
+    """
     store = Store(spark, target_dir)
-    rules = read_table(spark, source_dir, "alert_rules")
-    tables = {
-        "dispatches": read_table(spark, source_dir, "dispatch_history"),
-        "reactions": read_table(spark, source_dir, "user_events").select("event_type", "action", *RECIPIENT),
-    }
-    replay(store, tables, lambda history, reactions: track_conversion(history, reactions, rules, store))
+    rules = current_table(store, static_dir or source_dir, "alert_rules")
+    sink_for = partial(track_conversion, rules=rules)
+    catch_up(store, source_dir, ["dispatch_history", "user_events"], sink_for, batch_bytes)
     return store.read(FUNNEL)
 
 
-def stream_hourly_viewers_approx(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+def stream_hourly_viewers_approx(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Stream the events into views and estimated viewers per hour, and return the last values."""
     store = Store(spark, target_dir)
-    activity = read_table(spark, source_dir, "user_events").select("event_type", "client_time", "user_id")
-    replay(store, {"activity": activity}, lambda rows: track_hourly_viewers(rows, store))
+    catch_up(store, source_dir, ["user_events"], track_hourly_viewers, batch_bytes)
     return hourly_viewers(store).read()
 
 

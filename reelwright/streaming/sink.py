@@ -1,40 +1,65 @@
 """Committing micro-batches to a store exactly once."""
 
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from reelwright.sources.keyed_table import KeyedTable
-from reelwright.sources.store import Store, Write
+from reelwright.session import literal_rows
+from reelwright.sources.store import Store, Write, replace
+from reelwright.sources.tables import stream_table, table_edition
 
 
-def store_sink(
-    stream: DataFrame,
-    store: Store,
-    name: str,
-    writes_for: Callable[[DataFrame], Iterable[Write]],
-    keyed: Sequence[KeyedTable] = (),
-    appended: Sequence[str] = (),
-) -> DataStreamWriter:
-    """A writer that commits ``writes_for(batch)`` together with the batch's number.
+@dataclass(frozen=True)
+class StoreSink:
+    """A stream whose batches are committed as ``writes_for(batch)``.
 
-    Spark repeats a batch whose end it did not see. Its number then shows that it is stored
-    already. The stream's position is kept in the store too, under ``checkpoints/<name>``. The
-    ``keyed`` and ``appended`` tables are compacted as small files gather.
+    ``tallies`` are those of its tables that would count a row again if it were read again.
     """
-    progress = f"batch:{name}"
-
-    def commit(batch: DataFrame, batch_no: int) -> None:
-        if batch_no <= store.mark(progress, -1):
-            # The batch must still be computed, for an aggregate to rebuild its own state.
-            batch.write.format("noop").mode("append").save()
-            return
-        store.commit(*writes_for(batch), marks={progress: batch_no})
-        for table in keyed:
-            table.compact()
-        for table_name in appended:
-            store.merge_appends(table_name)
-
-    writer = stream.writeStream.outputMode("update").foreachBatch(commit)
-    return writer.option("checkpointLocation", store.folder.path(f"checkpoints/{name}"))
+
+    stream: DataFrame
+    store: Store
+    name: str
+    writes_for: Callable[[DataFrame], Iterable[Write]]
+    tallies: Sequence[str] = ()
+
+    def writer(self, edition: str = "") -> DataStreamWriter:
+        """A writer, ready for a trigger, whose position is kept in the store under ``checkpoints/``.
+
+        Each commit holds its batch's number, so a batch that Spark repeats after a crash is not stored
+        twice. Another ``edition`` of the input than last time is read from its start, with empty tallies.
+        """
+        store, progress, edition_mark = self.store, f"batch:{self.name}", f"edition:{self.name}"
+        last_edition, attempt = store.mark(edition_mark, (None, 0))
+        if edition != last_edition:
+            attempt += 1
+            emptied = [replace(table, None) for table in self.tallies if store.has(table)]
+            store.commit(*emptied, marks={edition_mark: [edition, attempt], progress: -1})
+
+        def commit(batch: DataFrame, batch_no: int) -> None:
+            if batch_no > store.mark(progress):
+                store.commit(*self.writes_for(batch), marks={progress: batch_no})
+            else:
+                # The batch must still be computed, for an aggregate to rebuild its own state.
+                batch.write.format("noop").mode("append").save()
+
+        writer = self.stream.writeStream.outputMode("update").foreachBatch(commit)
+        return writer.option("checkpointLocation", store.folder.path(f"checkpoints/{self.name}-{attempt}"))
+
+    def drain(self, edition: str = "") -> None:
+        """Take in all that has arrived, then stop. The tables exist afterwards even if nothing has."""
+        self.writer(edition).trigger(availableNow=True).start().awaitTermination()
+        if self.store.mark(f"batch:{self.name}") < 0:
+            self.store.commit(*self.writes_for(literal_rows(self.store.spark, [], self.stream.schema.toDDL())))
+
+
+def catch_up(
+    store: Store, source_dir: str, tables: Sequence[str], sink_for: Callable[..., StoreSink], batch_bytes: int
+) -> None:
+    """Stream what is new in some source tables into ``sink_for(*streams, store)``.
+
+    A table that is a folder grows by new files. One that is a single file is read anew once it is rewritten.
+    """
+    streams = [stream_table(store.spark, source_dir, name, batch_bytes) for name in tables]
+    sink_for(*streams, store).drain(" ".join(table_edition(store.spark, source_dir, name) for name in tables))

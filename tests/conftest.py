@@ -12,6 +12,7 @@ from reelwright.operators.skew import MAX_GROUP_ROWS_SETTING
 from reelwright.session import build_session, literal_rows
 from reelwright.sources.schemas import SCHEMAS
 from tests.builders import complete
+from tests.plans import plan_of
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -86,3 +87,13 @@ def any_group_size(request, settings) -> None:
     """Run a test as usual, and with every group of over two rows split across real partitions."""
     if request.param == "hot groups":
         settings({MAX_GROUP_ROWS_SETTING: "2", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch) -> list[str]:
+    """The physical plan of everything that the test writes to Parquet or to a checkpoint."""
+    plans, frame = [], type(spark.range(0))
+    write, checkpoint = frame.write.fget, frame.checkpoint
+    monkeypatch.setattr(frame, "write", property(lambda rows: plans.append(plan_of(rows)) or write(rows)))
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    return plans

@@ -1,14 +1,19 @@
 """Jobs that share one store, run in the order in which a scheduler would."""
 
+import pytest
+
+from reelwright.jobs import result_sql
+from reelwright.plans import outbox
 from reelwright.plans.accounts import demo_account_purge
-from reelwright.plans.events import closed_loop_conversion, event_table_upsert
-from reelwright.plans.outbox import outbox_claim
-from reelwright.plans.rule_runs import rule_letters
-from reelwright.plans.warehouse import Warehouse, mart_user_activity
+from reelwright.plans.charts import dashboard_points, event_to_dashboard, hourly_activity_line
+from reelwright.plans.events import closed_loop_conversion, event_table_upsert, event_topic_load
+from reelwright.plans.mailing import task_fanout, welcome_task_registration
+from reelwright.plans.rule_runs import rule_letters, rule_run_winback
+from reelwright.plans.warehouse import Warehouse, dim_users, mart_film_watch_hourly
 from reelwright.sources.store import Store
 from reelwright.streaming.events import stream_event_load
-from tests.builders import NOW, access_line, record, some_uuid, template
-from tests.comparison import values
+from tests.builders import NOW, access_line, ago, genre, record, some_uuid, template
+from tests.comparison import assert_same_rows, connect, rows_of, values
 
 USERS = [some_uuid(number) for number in (1, 2, 3)]
 VIEWS = [record(request_id=f"r{user}", user_id=user) for user in USERS]
@@ -29,7 +34,7 @@ def test_from_topic_records_through_letters_and_clicks_to_conversion(spark, make
 
     event_table_upsert(spark, source, target_dir)
     links = dict(values(rule_letters(spark, source, target_dir), "user_id", "body"))
-    assert outbox_claim(spark, source, target_dir).count() == 3
+    assert outbox.outbox_claim(spark, source, target_dir).count() == 3
     assert conversion() == [(3, 0)]
 
     make_source(container_logs=[access_line(links[user]) for user in (USERS[0], USERS[0], USERS[2])])
@@ -42,7 +47,68 @@ def test_from_topic_records_through_letters_and_clicks_to_conversion(spark, make
     assert conversion() == [(2, 1)]
 
 
-def test_streamed_events_reach_the_marts(spark, make_source, target_dir):
-    source = make_source(topic_records=VIEWS)
-    stream_event_load(spark, source, target_dir)
-    assert values(mart_user_activity(spark, source, target_dir), "user_id") == USERS
+@pytest.mark.parametrize("first", range(3))
+def test_every_way_of_loading_adds_to_the_history(spark, make_source, target_dir, written_plans, first):
+    loads = 2 * [event_topic_load, stream_event_load, event_table_upsert]
+    history = [{"request_id": "old", "film_id": "history"}, {"request_id": "revised", "film_id": "outdated"}]
+    source = make_source(user_events=history)
+    for number, load in enumerate(loads[first : first + 3]):
+        new = record(offset_no=number, request_id=f"new{number}", film_id="loaded")
+        make_source(topic_records=[new, record(offset_no=9 - number, request_id="revised", film_id=f"version{number}")])
+        load(spark, source, target_dir)
+    expected = [("history", 1), ("loaded", 3), ("version0", 1)]
+    assert values(mart_film_watch_hourly(spark, source, target_dir), "film_id", "views") == expected
+
+    make_source(user_events=[history[1] | {"page": "/"}, {"request_id": "late", "film_id": "backfilled"}])
+    for _ in range(2):
+        written_plans.clear()
+        hours = mart_film_watch_hourly(spark, source, target_dir)
+        assert values(hours, "film_id", "views") == [("backfilled", 1), *expected]
+    (mart_plan,) = written_plans
+    assert "Join" not in mart_plan
+
+
+def test_the_source_still_reaches_the_store_after_a_purge(spark, make_source, target_dir):
+    accounts = [{"user_id": user, "is_demo": user == USERS[0]} for user in USERS]
+    source = make_source(accounts=accounts, topic_records=VIEWS, user_events=[{"user_id": USERS[0]}])
+    event_topic_load(spark, source, target_dir)
+    removed = dict(values(demo_account_purge(spark, source, target_dir), "table_name", "rows_removed"))
+    assert (removed["accounts"], removed["user_events"]) == (1, 2)
+    make_source(accounts=[accounts[0], accounts[1] | {"age": 30}, {"user_id": "newcomer"}])
+    assert values(dim_users(spark, source, target_dir), "user_id", "age") == [(USERS[1], 30), ("newcomer", None)]
+
+
+def test_a_viewer_who_has_come_back_gets_no_winback_letter(spark, make_source, target_dir):
+    source = make_source(
+        alert_rules=[{"rule_code": "lapsed_viewers"}],
+        user_events=[{"user_id": USERS[n % 2], "film_id": "f0", "client_time": ago(days=9)} for n in range(24)],
+        topic_records=VIEWS[:1],
+        films=[{}],
+        film_links=[genre("f0", "noir")],
+    )
+    event_topic_load(spark, source, target_dir)
+    assert values(rule_run_winback(spark, source, target_dir), "user_id") == [USERS[1]]
+
+
+def test_a_welcome_letter_is_sent_without_any_entry_in_the_source_log(spark, make_source, target_dir):
+    holder = {"msg_template": template("Welcome", code="first_steps"), "is_enabled": False}
+    store = spark, make_source(accounts=[{"email": "a@test.example"}], notify_tasks=[holder]), target_dir
+    welcome_task_registration(*store)
+    for job in (task_fanout, outbox.outbox_claim, outbox.outbox_send_decision, outbox.outbox_delivery_confirm):
+        job(*store)
+    assert values(outbox.user_inbox(*store), "body", "status") == [("Welcome", "sent")]
+    assert values(outbox.message_journal(*store), "task_name", "attempts") == [("event:first_steps:u0", 1)]
+    assert values(outbox.message_status_replay(*store), "state", "claims") == [("sent", 1)]
+
+
+def test_the_dashboard_moves_with_a_load_and_is_read_from_the_stored_marts(spark, source_dir, target_dir):
+    with connect(source_dir) as connection:
+        before = connection.execute(result_sql("dashboard_points")).df().to_dict("records")
+        connection.execute(f"CREATE TABLE merged AS {result_sql('event_table_upsert')}")
+        connection.execute("CREATE OR REPLACE VIEW user_events AS FROM merged")
+        after = connection.execute(result_sql("dashboard_points")).df().to_dict("records")
+    expected = [row | {"refresh_no": 1} for row in before] + [row | {"refresh_no": 2} for row in after]
+    assert_same_rows(rows_of(event_to_dashboard(spark, source_dir, target_dir)), expected)
+    assert_same_rows(rows_of(dashboard_points(spark, source_dir, target_dir)), after)
+    files = hourly_activity_line(spark, source_dir, target_dir).inputFiles()
+    assert files and all("mart_film_watch_hourly" in path for path in files)

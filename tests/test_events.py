@@ -9,7 +9,7 @@ from reelwright.plans.events import event_table_upsert, event_topic_load, event_
 from reelwright.sources.event_tables import quarantine
 from reelwright.sources.store import Store
 from reelwright.sources.tables import read_table
-from reelwright.sources.topics import from_kafka_rows
+from reelwright.sources.topics import from_kafka_rows, sending_waves
 from tests.builders import NOW, ago, record, some_uuid
 from tests.comparison import assert_same_rows, rows_of, values
 
@@ -92,7 +92,8 @@ def test_a_load_stays_paused_after_a_bad_batch(table):
     ]
 
 
-def test_published_records_load_back_and_lie_in_order(spark, make_source, tmp_path, any_group_size):
+def test_published_records_load_back_and_lie_in_order(spark, make_source, tmp_path, settings, any_group_size):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     views = [{"user_id": f"u{n % 2}", "server_time": ago(microseconds=n), "film_id": 'a"b'} for n in range(20)]
     payloads = ['{"n": [1, null]}', '{"cut', "plain é", None]
     source = make_source(user_events=views + [{"event_type": "custom", "payload": text} for text in payloads])
@@ -103,6 +104,19 @@ def test_published_records_load_back_and_lie_in_order(spark, make_source, tmp_pa
     lines = [json.loads(line) for file in files for line in file.read_text().splitlines()]
     in_order = [(user, number) for user in ("u0", "u1") for number in range(1, 11)]
     assert [(line["record_key"], line["sequence_no"]) for line in lines] == in_order
+    sent = []
+    for wave in sending_waves(published.where("topic = 'views' AND record_key = 'u0'")):
+        rows = wave.selectExpr("sequence_no", "spark_partition_id() AS task").collect()
+        assert len({row.task for row in rows}) == 1
+        sent += [row.sequence_no for row in rows]
+    assert sent == list(range(1, 11))
+
+
+def test_numbers_in_a_payload_keep_every_digit(spark, make_source):
+    payload = r'{"sum":12345678901234567.89,"at":1741975200.123456789,"far":[1e400,-0.10],"text":"\"1.50, \\"}'
+    source = make_source(user_events=[{"event_type": "custom", "payload": payload}])
+    make_source(topic_records=rows_of(event_topic_publish(spark, source).select("topic", "record_value")))
+    assert values(event_topic_load(spark, source), "payload") == [payload]
 
 
 def test_kafka_rows_become_topic_records(spark, table):

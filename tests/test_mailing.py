@@ -12,7 +12,10 @@ from reelwright.functions.cron import next_time, parse_schedule
 from reelwright.jobs import result_sql
 from reelwright.operators import tasks
 from reelwright.plans.mailing import (
+    apply_task_calls,
     message_render,
+    revise_template,
+    scheduler_pass,
     task_audience_report,
     task_fanout,
     task_schedule_advance,
@@ -21,7 +24,6 @@ from reelwright.plans.mailing import (
 )
 from reelwright.plans.rule_runs import rule_letters, winback_letters
 from reelwright.session import literal_rows
-from reelwright.sources.outbox_tables import outbox_table
 from reelwright.sources.store import Store
 from tests.builders import NOW, ago, template
 from tests.comparison import assert_same_rows, rows_of, source_rows, sql_rows, values
@@ -94,7 +96,7 @@ def test_fanout_adds_each_due_message_once(spark, source_dir, target_dir, accoun
             expected.append(letter | state | {"recipient_address": address})
     assert_same_rows(rows_of(task_fanout(spark, source_dir, target_dir).drop("message_id")), expected)
     assert task_fanout(spark, source_dir, target_dir).count() == 0
-    message_ids = values(outbox_table(Store(spark, target_dir)).read(), "message_id")
+    message_ids = values(Store(spark, target_dir).read("outbox_messages"), "message_id")
     assert len(set(message_ids)) == len(message_ids) == len(made) + len(expected)
 
 
@@ -280,3 +282,50 @@ def test_an_older_template_revision_never_replaces_a_newer_one(spark, make_sourc
     for body, time in [("new", NOW), ("old", ago(days=1)), ("undated", None)]:
         source = make_source(notify_tasks=[{"msg_template": template(body, updated_at=time)}])
         assert values(template_upsert(spark, source, target_dir), "body") == ["new"]
+
+
+def test_a_pass_takes_each_template_as_it_is_at_that_time(spark, make_source, target_dir):
+    hourly = {"cron_expression": "0 * * * *"}
+    rows = [hourly | {"msg_template": template("stale")}, hourly | {"msg_template": template(code=None)}]
+    rule = {"msg_template": template("Hi {{ user.login }}", updated_at=ago(days=-9))}
+    source = make_source(accounts=[{}], notify_tasks=rows, alert_rules=[rule])
+
+    def passed(hours: int) -> list[tuple]:
+        return values(scheduler_pass(spark, source, target_dir, ago(hours=-hours)), "task_id", "outcome", "body")
+
+    assert passed(0) == [("t0", "rescheduled", "Hi login0"), ("t1", "postponed", None)]
+    assert passed(0) == []
+    revise_template(Store(spark, target_dir), source, "news", NOW, body="Corrected")
+    assert passed(1)[0] == ("t0", "rescheduled", "Corrected")
+    revise_template(Store(spark, target_dir), source, "news", NOW, is_active=False)
+    assert passed(2)[0] == ("t0", "postponed", None)
+    store = Store(spark, target_dir)
+    assert values(store.read("outbox_messages"), "body") == ["Corrected", "Hi login0"]
+    assert values(store.read("skipped_tasks"), "obstacle") == 2 * ["inactive_template"]
+
+
+def test_calls_on_tasks_take_effect_in_order_and_reach_the_fan_out(spark, make_source, target_dir):
+    other = {"msg_template": template("Other {{ params.x }}", code="other"), "next_run_at": ago(days=-1)}
+    source = make_source(accounts=[{}], notify_tasks=[{}, {}, other])
+    calls = [
+        {"task_id": "t0", "action": "disable"},
+        {"task_id": "t0", "action": "edit", "template_code": "other", "params": '{"x": 1}'},
+        {"task_id": "t0", "action": "enable", "params": "ignored"},
+        {"task_id": "t1", "action": "edit", "start_at": ago(days=-2)},
+        {"task_id": "t2", "action": "edit", "start_at": NOW, "template_code": "unknown", "cron_expression": "often"},
+        {"task_id": "t2", "action": None},
+        {"task_id": "gone", "action": "enable"},
+    ]
+    schema = """call_no INT, called_at TIMESTAMP, task_id STRING, action STRING, template_code STRING, params STRING,
+        start_at TIMESTAMP, cron_expression STRING"""
+    numbered = [call | {"call_no": n, "called_at": ago(seconds=9 - n)} for n, call in enumerate(calls)]
+    store = Store(spark, target_dir)
+    edited = apply_task_calls(store, source, literal_rows(spark, numbered, schema))
+    assert values(edited, "task_id", "template_code", "next_run_at", "updated_at", "applied_calls", "refused_calls") == [
+        ("t0", "other", NOW, ago(seconds=7), 3, 0),
+        ("t1", "news", ago(days=-2), ago(seconds=6), 1, 0),
+        ("t2", "other", ago(days=-1), None, 0, 2),
+    ]
+    refusals = values(store.read("refused_task_calls"), "call_no", "errors")
+    assert refusals == [(4, ["cron", "template"]), (5, ["action"]), (6, ["not_found"])]
+    assert values(task_fanout(spark, source, target_dir), "task_id", "body") == [("t0", "Other 1")]

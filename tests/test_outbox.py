@@ -1,15 +1,24 @@
-from reelwright.operators.outbox import labelled_lists, replay_log
-from reelwright.plans.outbox import outbox_claim, outbox_failure_retry, outbox_requeue_stuck, outbox_send_decision
-from reelwright.sources.outbox_tables import outbox_table
-from reelwright.sources.store import Store
-from tests.builders import ago
-from tests.comparison import values
+from collections import Counter
+
+from reelwright.operators.outbox import NO_ADDRESS, labelled_lists
+from reelwright.plans.mailing import task_fanout
+from reelwright.plans.outbox import (
+    message_journal,
+    message_status_replay,
+    outbox_claim,
+    outbox_delivery_cycle,
+    outbox_failure_retry,
+    outbox_requeue_stuck,
+    outbox_send_decision,
+)
+from tests.builders import NOW, ago
+from tests.comparison import assert_same_rows, rows_of, source_rows, values
 
 
 def test_a_message_from_claim_through_failure_to_recovery(spark, make_source, target_dir):
     source = make_source(
         outbox_messages=[{}, {"channel": "email"}, {"status": "sent"}, {"next_attempt_at": ago(days=-1)}],
-        worker_log=[{"message_id": message_id} for message_id in ("m0", "m0", "m1", "m2", "gone", None)],
+        worker_log=[{"message_id": message_id} for message_id in ("m1", "m1", "m2", "gone", None)],
     )
     claimed = outbox_claim(spark, source, target_dir, batch_size=1)
     assert values(claimed, "message_id", "batch_no") == [("m0", 1), ("m1", 2)]
@@ -26,13 +35,40 @@ def test_a_message_from_claim_through_failure_to_recovery(spark, make_source, ta
     for seconds, stuck in [(361, 0), (362, 1), (362, 0)]:
         assert outbox_requeue_stuck(spark, source, target_dir, ago(seconds=-seconds)).count() == stuck
 
-    store = Store(spark, target_dir)
-    statuses = values(outbox_table(store).read(), "message_id", "status")
+    statuses = values(message_journal(spark, source, target_dir), "message_id", "status")
     assert statuses == [("m0", "pending"), ("m1", "dead"), ("m2", "sent"), ("m3", "pending")]
-    replayed = replay_log(store.read("outbox_log")).where("message_id = 'm0'")
+    replayed = message_status_replay(spark, source, target_dir).where("message_id = 'm0'")
     assert values(replayed, "state", "claims", "failures", "requeues", "last_note") == [("pending", 2, 1, 1, "x" * 255)]
 
 
+def test_a_delivery_cycle_equals_taking_each_message_through_by_hand(spark, source_dir, target_dir):
+    names = {task["task_id"]: task["task_name"] for task in source_rows(source_dir, "notify_tasks")}
+    claims = Counter(row["message_id"] for row in source_rows(source_dir, "worker_log") if row["operation"] == "claim")
+    fresh = dict.fromkeys(["queued_at", "next_attempt_at", "last_error"]) | {"is_new": True, "attempts": 0}
+    messages = [row | {"is_new": False} for row in source_rows(source_dir, "outbox_messages")]
+    messages += [row | fresh for row in rows_of(task_fanout(spark, source_dir))]
+    for message in messages:
+        message.update(task_name=names.get(message["task_id"]), claims=claims[message["message_id"]])
+        patience = {"queued": 300, "sending": 600}.get(message["status"])
+        if patience and message["queued_at"] and message["queued_at"] < ago(seconds=patience):
+            message.update(status="pending", next_attempt_at=None)
+        if message["status"] == "pending" and (message["next_attempt_at"] or NOW) <= NOW:
+            message.update(queued_at=NOW, next_attempt_at=None)
+            message.update(claims=message["claims"] + 1, attempts=message["attempts"] + 1)
+            if message["channel"] == "email" and not message["recipient_address"]:
+                message.update(status="dead", last_error=NO_ADDRESS)
+            else:
+                message.update(status="sent", sent_at=NOW, last_error=None)
+
+    result = outbox_delivery_cycle(spark, source_dir, target_dir)
+    expected = [{name: message[name] for name in result.columns} for message in messages]
+    assert_same_rows(rows_of(result), expected)
+    again = outbox_delivery_cycle(spark, source_dir, target_dir)
+    assert_same_rows(rows_of(again), [row | {"is_new": False} for row in expected])
+    replayed = dict(values(message_status_replay(spark, source_dir, target_dir), "message_id", "state"))
+    assert {replayed[row["message_id"]] for row in expected if row["is_new"]} == {"sent"}
+
+
 def test_backoff_doubles_until_a_message_is_dead(spark, make_source):
     source = make_source(outbox_messages=[{"status": "sending", "attempts": count} for count in (-2, 0, 4, 5, 9999)])
     assert values(outbox_failure_retry(spark, source), "attempts", "status", "next_attempt_at") == [

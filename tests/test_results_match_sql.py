@@ -4,19 +4,25 @@ import pytest
 
 from reelwright.jobs import all_jobs, result_sql, sql_files
 from reelwright.operators.skew import MAX_GROUP_ROWS_SETTING
+from reelwright.plans.warehouse import RECIPES, Recipe
 from tests.comparison import assert_same_rows, rows_of, sql_rows
+from tests.plans import plan_of, unwanted_in
 
 JOBS = all_jobs()
-UNWANTED_OPERATORS = ["CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"]
 
 
 @pytest.mark.parametrize("name", sorted(JOBS.keys() & sql_files().keys()))
-def test_job_matches_its_sql(spark, source_dir, capsys, name):
+def test_job_matches_its_sql(spark, source_dir, written_plans, name):
     result = JOBS[name](spark, source_dir)
     assert_same_rows(rows_of(result), sql_rows(source_dir, result_sql(name)))
-    result.explain()
-    plan = capsys.readouterr().out
-    assert [operator for operator in UNWANTED_OPERATORS if operator in plan] == []
+    assert unwanted_in([plan_of(result), *written_plans]) == []
+
+
+def test_a_cross_join_behind_a_stored_result_is_noticed(spark, make_source, written_plans, monkeypatch):
+    crossed = Recipe(lambda accounts: accounts.select("user_id").crossJoin(accounts.select("age")), ("accounts",))
+    monkeypatch.setitem(RECIPES, "dim_users", crossed)
+    JOBS["dim_users"](spark, make_source(accounts=[{}]))
+    assert unwanted_in(written_plans)
 
 
 @pytest.mark.parametrize("name", ["audience_winback", "bookmarks_merge", "film_search_ranked", "genre_browse"])

@@ -25,7 +25,7 @@ def test_registration_checks(table):
     assert dict(values(checked, "rule_id", "errors")) == {f"id{n}": errors for n, (_, errors) in enumerate(cases)}
 
 
-def test_registrations_and_edits(spark, table, target_dir):
+def test_registrations_and_edits(spark, table, make_source, target_dir):
     registrations = [
         {"rule_id": "id0", "rule_code": "rule0", "max_users": 1},
         {"rule_id": "new", "rule_code": "fresh", "max_users": 2},
@@ -42,7 +42,7 @@ def test_registrations_and_edits(spark, table, target_dir):
     store = Store(spark, target_dir)
     patched = patch_rules(
         store,
-        table("alert_rules", [{}]),
+        make_source(alert_rules=[{}]),
         table("alert_rules", registrations).selectExpr("*", "max_users AS call_no"),
         literal_rows(spark, edits, "call_no INT, rule_code STRING, max_users INT, is_enabled BOOLEAN"),
     )
@@ -77,7 +77,8 @@ def test_a_deleted_rule_takes_its_runs_and_history_along(spark, make_source, tar
         ("id1", "rule1", False, 0, 0, 1),
     ]
     store = Store(spark, target_dir)
-    assert values(store.read("alert_rules"), "rule_id") == values(store.read("rule_runs"), "rule_id") == ["id1"]
+    assert values(store.read("alert_rules"), "rule_id") == ["id1"]
+    assert values(rule_run_history(spark, source, target_dir), "run_id") == ["b"]
 
 
 def test_retention_drops_whole_weeks_once(spark, make_source, target_dir):

@@ -4,21 +4,25 @@ import json
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
+from pathlib import Path
 
 import duckdb
 import pytest
 
 from reelwright.clock import midnight
 from reelwright.jobs import result_sql
+from reelwright.operators import dispatch
 from reelwright.operators.dispatch import Rule, collect_rules
 from reelwright.operators.rule_sql import RuleError, audience_of, prepare_query, run_query
 from reelwright.plans import rule_runs
+from reelwright.plans.mailing import task_overview
+from reelwright.plans.rule_admin import rule_run_history
 from reelwright.plans.warehouse import RECIPES
 from reelwright.sources.run_ledger import HISTORY, RECIPIENTS, TASKS, RunLedger
 from reelwright.sources.store import Store
 from reelwright.sources.tables import read_table
 from tests.builders import NOW, ago, genre, template
-from tests.comparison import assert_same_rows, connect, rows_of, source_rows, values
+from tests.comparison import assert_same_rows, connect, rows_of, source_rows, sql_rows, values
 
 
 def audiences_by_duckdb(source_dir: str, rules: list[Rule]) -> dict[str, dict[str, list]]:
@@ -145,6 +149,52 @@ def test_ceilings_and_the_daily_cap_interact_as_in_turn(spark, make_source, targ
         assert stored.count() == stored.select("dispatch_id").distinct().count() == len(history) + len(expected)
 
 
+def test_the_passes_over_audiences_do_not_grow_with_the_rules(spark, make_source, monkeypatch):
+    rules = [{"sql_query": f"SELECT user_id FROM dim_users WHERE age % 8 = {n}", "max_users": 2} for n in range(8)]
+    source = make_source(alert_rules=rules, accounts=[{"age": age} for age in range(800)])
+    ranked_rows, ranked = [], dispatch._ranked
+    monkeypatch.setattr(dispatch, "_ranked", lambda rows, *rest: ranked_rows.append(rows.count()) or ranked(rows, *rest))
+    assert_same_rows(rows_of(rule_runs.rules_live_tick(spark, source)), tick_by_hand(spark, source))
+    assert ranked_rows == [800, 72, 72]
+
+
+def test_the_audit_shows_two_ticks_as_fired_by_hand(spark, source_dir, target_dir, rules, audiences):
+    history, expected = source_rows(source_dir, HISTORY), []
+    for run_id in ("tick-1", "tick-2"):
+        for rule in (rule for rule in rules if rule.is_enabled):
+            users = audiences.get(rule.rule_code)
+            reached = send(rule, users or [], history)
+            failed = users is None or (reached and not rule.has_template)
+            outcome = ("failed", None, None) if failed else ("success", len(users), len(reached))
+            expected.append((rule.rule_code, run_id, *outcome))
+    audit = rule_runs.rule_run_audit(spark, source_dir, target_dir)
+    assert values(audit, *audit.columns[:5]) == sorted(expected)
+
+    errors = {row["rule_code"]: row["errors"] for row in sql_rows(source_dir, result_sql("rule_validation"))}
+    stored = {row["rule_code"]: row for row in source_rows(source_dir, "alert_rules")}
+    recent = Counter(row["rule_id"] for row in history if row["sent_at"] > ago(hours=24))
+    tasks = values(task_overview(spark, source_dir, target_dir), "task_id")
+    for row in rows_of(audit):
+        rule = stored[row["rule_code"]]
+        starts = [run["started_at"] for run in rule["runs"] or [] if run and run["status"] == "success"]
+        starts += [NOW for code, _, status, *_ in expected if (code, status) == (row["rule_code"], "success")]
+        assert row["last_run_at"] == max(filter(None, starts), default=None)
+        assert (row["sent_last_24h"], row["validation_errors"]) == (recent[rule["rule_id"]], errors[row["rule_code"]])
+        assert row["task_id"] in tasks if row["dispatched_users"] else row["task_id"] is None
+        assert row["finished_at"] >= NOW and bool(row["error_text"]) == (row["status"] == "failed")
+    assert rule_run_history(spark, source_dir, target_dir).where("run_id LIKE 'tick-_'").count() == len(expected)
+
+
+def test_a_fault_of_the_storage_leaves_the_run_open_for_recovery(spark, make_source, target_dir):
+    source = make_source(alert_rules=[{"sql_query": "SELECT user_id FROM user_events"}])
+    Path(source, "user_events.parquet").write_text("A file that is corrupted for the test.")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        rule_runs.rules_live_tick(spark, source, target_dir)
+    make_source(user_events=[{}])
+    recovered = rule_runs.rule_run_recovery(spark, source, target_dir, ago(hours=-1))
+    assert values(recovered, "status", "dispatched_users") == [("success", 1)]
+
+
 def test_a_scheduled_tick_fires_only_what_fell_due_since_the_last(spark, make_source):
     schedules = ["0 18 * * 5", "56 17 * * *", "55 17 * * *", "1 18 * * *", "every day"]
     source = make_source(alert_rules=[{"cron_expression": text} for text in schedules], accounts=[{}])
@@ -156,7 +206,9 @@ def test_a_daily_cap_of_zero_is_off(spark, make_source):
     assert [rule_runs.frequency_cap_blocks(spark, source, daily_cap=cap).count() for cap in (0, 5, 6)] == [0, 1, 0]
 
 
-def test_recovery_finishes_interrupted_runs_once(spark, source_dir, target_dir, rules, audiences):
+@pytest.mark.parametrize("batch", [200, 3])
+def test_recovery_finishes_interrupted_runs_once(spark, source_dir, target_dir, rules, audiences, monkeypatch, batch):
+    monkeypatch.setattr(rule_runs, "RECOVERY_BATCH", batch)
     by_id = {rule.rule_id: rule for rule in rules}
     interrupted = sorted(
         (run["started_at"], run["run_id"], row["rule_id"])

@@ -1,18 +1,36 @@
 """Streams fed one hand-made batch at a time, with a stop and a restart after each."""
 
+import shutil
 from datetime import timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from reelwright.jobs import all_jobs, result_sql
 from reelwright.operators import dimensions
-from reelwright.sources.event_tables import quarantine, topic_event_table
-from reelwright.sources.keyed_table import KeyedTable
+from reelwright.sources.event_tables import quarantine, topic_events
 from reelwright.sources.schemas import SCHEMAS
 from reelwright.sources.store import Store
 from reelwright.streaming import events, logs, marts
 from tests.builders import NOW, access_line, ago, record
-from tests.comparison import rows_of, sql_rows, values
+from tests.comparison import assert_same_rows, rows_of, sql_rows, values
+
+STREAMED_TABLES = {
+    "stream_event_load": ["topic_records"],
+    "stream_event_enrichment": ["user_events"],
+    "stream_film_watch_hourly": ["topic_records"],
+    "stream_rule_conversion": ["dispatch_history", "user_events"],
+    "stream_hourly_viewers_approx": ["user_events"],
+    "stream_rate_limit": ["container_logs"],
+    "stream_message_state": ["worker_log"],
+    "log_ingest": ["container_logs"],
+}
+# A sketch of so few viewers as the smallest tables have per hour is exact.
+HOURLY_VIEWERS = """
+    SELECT date_trunc('hour', client_time) AS bucket_hour, count(*) AS views, count(DISTINCT user_id) AS approx_viewers
+    FROM user_events WHERE event_type = 'view' GROUP BY ALL"""
 
 
 @pytest.fixture
@@ -24,7 +42,7 @@ def feed(spark, table, tmp_path, target_dir):
             table(name, rows).coalesce(1).write.mode("append").parquet(str(tmp_path / name))
         store = Store(spark, target_dir)
         streams = [spark.readStream.schema(SCHEMAS[name]).parquet(str(tmp_path / name)) for name in tables]
-        writer_for(*streams, store).trigger(availableNow=True).start().awaitTermination()
+        writer_for(*streams, store).drain()
         return store
 
     return run
@@ -34,14 +52,14 @@ def test_an_older_version_read_last_does_not_win(feed):
     broken = {"offset_no": 7, "record_value": "ping"}
     feed(events.load_events, topic_records=[record(offset_no=5, film_id="new"), broken])
     store = feed(events.load_events, topic_records=[record(offset_no=4, film_id="old"), broken])
-    assert values(topic_event_table(store).read(), "film_id") == ["new"]
+    assert values(topic_events(store), "film_id") == ["new"]
     assert values(quarantine(store).read(), "offset_no") == [7]
 
 
 def test_a_batch_that_is_repeated_after_a_crash_counts_once(feed, monkeypatch):
     claim = {"message_id": "m", "operation": "claim"}
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(KeyedTable, "compact", lambda *_: 1 / 0)
+        patch.setattr(Store, "merge_appends", lambda *_: 1 / 0)
         feed(logs.track_messages, worker_log=[claim | {"log_id": 1}, claim | {"log_id": 2, "operation": "sent"}])
     late = claim | {"log_id": 3, "created_at": ago(hours=1)}
     feed(logs.track_messages, worker_log=[late])
@@ -49,18 +67,46 @@ def test_a_batch_that_is_repeated_after_a_crash_counts_once(feed, monkeypatch):
     assert values(logs.message_states(store).read(), "state", "claims") == [("sent", 2)]
 
 
-def test_an_interrupted_backfill_carries_on(spark, make_source, target_dir, monkeypatch):
+def test_an_interrupted_job_carries_on(spark, make_source, target_dir, monkeypatch):
     source = make_source(user_events=[{"user_id": f"u{n % 5}"} for n in range(30)])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(KeyedTable, "compact", lambda *_: 1 / 0)
+        patch.setattr(Store, "merge_appends", lambda *_: 1 / 0)
         marts.stream_hourly_viewers_approx(spark, source, target_dir)
     for _ in range(2):
         hours = marts.stream_hourly_viewers_approx(spark, source, target_dir)
         assert values(hours, "views", "approx_viewers") == [(30, 5)]
 
 
-def test_an_empty_backfill_leaves_empty_tables(spark, make_source):
+@pytest.mark.parametrize("name", STREAMED_TABLES)
+def test_a_job_takes_up_the_files_that_arrive_after_it_was_drained(spark, source_dir, tmp_path, target_dir, name):
+    whole, growing = Path(source_dir).with_name("sf0.001"), tmp_path / "growing"
+    for table_name in STREAMED_TABLES[name]:
+        (growing / f"{table_name}.parquet").mkdir(parents=True)
+    for table_name in SCHEMAS.keys() - STREAMED_TABLES[name]:
+        shutil.copyfile(whole / f"{table_name}.parquet", growing / f"{table_name}.parquet")
+    for parts in ([0], [1, 2]):
+        for table_name in STREAMED_TABLES[name]:
+            rows = pq.read_table(whole / f"{table_name}.parquet")
+            for part in parts:
+                pq.write_table(rows[part::3], growing / f"{table_name}.parquet" / f"{part}.parquet")
+        result = all_jobs()[name](spark, str(growing), target_dir, batch_bytes=1)
+    expected = HOURLY_VIEWERS if name == "stream_hourly_viewers_approx" else result_sql(name)
+    assert_same_rows(rows_of(result), sql_rows(str(whole), expected))
+    assert len(list(Path(target_dir).glob("checkpoints/*/commits/[0-9]"))) == 3
+
+
+def test_a_table_of_one_file_is_read_anew_once_it_is_rewritten(spark, make_source, target_dir):
+    for count in (1, 3):
+        records = [record(request_id=f"r{number}") for number in range(count)]
+        source = make_source(topic_records=records, worker_log=count * [{"message_id": "m"}])
+        assert events.stream_event_load(spark, source, target_dir).count() == count
+        assert values(logs.stream_message_state(spark, source, target_dir), "claims") == [count]
+
+
+def test_a_job_without_input_leaves_empty_tables(spark, make_source, tmp_path):
     assert events.stream_event_load(spark, make_source()).count() == 0
+    (tmp_path / "topic_records.parquet").mkdir()
+    assert events.stream_event_load(spark, str(tmp_path)).count() == 0
 
 
 def test_later_batches_see_refreshed_dimensions(feed, table):
@@ -89,14 +135,14 @@ def test_a_revised_view_leaves_its_old_group(feed):
     expected = [(earlier, None, 2, 2), (NOW, "y", 1, 1), (NOW, "z", 1, 1)]
     assert values(mart.read(), "bucket_hour", "film_id", "views", "unique_viewers") == expected
     idle = feed(marts.track_film_hours, topic_records=[record("clicks"), *second])
-    assert marts.film_hours(idle).pending_loads == mart.pending_loads
+    assert idle.folders(mart.name) == store.folders(mart.name)
 
 
 def test_a_click_counts_whether_it_comes_before_or_after_its_dispatch(feed, table):
     def funnel_after(sent: str, clicked: str) -> list[tuple]:
         click = {"event_type": "recommendation", "action": "clicked", "rule_code": "rule0"}
         store = feed(
-            lambda sends, clicks, store: marts.track_conversion(sends, clicks, table("alert_rules", [{}]), store),
+            lambda sends, clicks, store: marts.track_conversion(sends, clicks, store, table("alert_rules", [{}])),
             dispatch_history=[{"user_id": user} for user in sent],
             user_events=[click | {"user_id": user} for user in clicked],
         )

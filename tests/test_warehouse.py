@@ -99,6 +99,15 @@ def test_estimated_reach_is_close_to_the_true_one(spark, source_dir):
         assert estimate["approx_viewers"] == pytest.approx(row["viewers"], rel=0.04, abs=1)
 
 
+def test_reach_counts_an_empty_user_id_and_renews_only_its_own_weeks(spark, make_source, target_dir):
+    views = [{"film_id": "f", "user_id": ""}, {"film_id": "f", "client_time": ago(days=60)}]
+    assert values(approx_film_reach(spark, make_source(user_events=views), target_dir), "approx_viewers") == [1, 1, 1]
+    oldest = min(Store(spark, target_dir).folders("film_day_sketches"))
+    source = make_source(user_events=[*views, {"film_id": "f", "client_time": ago(days=29)}])
+    assert values(approx_film_reach(spark, source, target_dir), "approx_viewers") == [1, 1, 2]
+    assert oldest in Store(spark, target_dir).folders("film_day_sketches")
+
+
 def test_sync_from_a_database_loses_no_row_between_key_ranges(spark, table, target_dir):
     spark.sparkContext.setSystemProperty("derby.stream.error.file", os.devnull)
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
