@@ -27,7 +27,7 @@ def similar_films(films: DataFrame, links: DataFrame, count: int = 50) -> DataFr
     shortlists, reach = side_by_side(
         films.sparkSession, lambda: _shortlists(catalogue, sets, count + 1), lambda: _films_in_reach(catalogue, sets)
     )
-    askers = catalogue.select("film_id", "set_id").repartition(task_count(catalogue))
+    askers = catalogue.select("film_id", "set_id").repartition(task_count(films.sparkSession))
     others = f"slice(filter(shortlist, other -> other.film_id != film_id), 1, {count:d})"
     return (
         attach(askers, shortlists.join(reach, "set_id"), "set_id")

@@ -321,7 +321,8 @@ def test_calls_on_tasks_take_effect_in_order_and_reach_the_fan_out(spark, make_s
     numbered = [call | {"call_no": n, "called_at": ago(seconds=9 - n)} for n, call in enumerate(calls)]
     store = Store(spark, target_dir)
     edited = apply_task_calls(store, source, literal_rows(spark, numbered, schema))
-    assert values(edited, "task_id", "template_code", "next_run_at", "updated_at", "applied_calls", "refused_calls") == [
+    shown = ["task_id", "template_code", "next_run_at", "updated_at", "applied_calls", "refused_calls"]
+    assert values(edited, *shown) == [
         ("t0", "other", NOW, ago(seconds=7), 3, 0),
         ("t1", "news", ago(days=-2), ago(seconds=6), 1, 0),
         ("t2", "other", ago(days=-1), None, 0, 2),

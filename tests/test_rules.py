@@ -152,10 +152,10 @@ def test_ceilings_and_the_daily_cap_interact_as_in_turn(spark, make_source, targ
 def test_the_passes_over_audiences_do_not_grow_with_the_rules(spark, make_source, monkeypatch):
     rules = [{"sql_query": f"SELECT user_id FROM dim_users WHERE age % 8 = {n}", "max_users": 2} for n in range(8)]
     source = make_source(alert_rules=rules, accounts=[{"age": age} for age in range(800)])
-    ranked_rows, ranked = [], dispatch._ranked
-    monkeypatch.setattr(dispatch, "_ranked", lambda rows, *rest: ranked_rows.append(rows.count()) or ranked(rows, *rest))
+    sizes, ranked = [], dispatch._ranked
+    monkeypatch.setattr(dispatch, "_ranked", lambda rows, *rest: sizes.append(rows.count()) or ranked(rows, *rest))
     assert_same_rows(rows_of(rule_runs.rules_live_tick(spark, source)), tick_by_hand(spark, source))
-    assert ranked_rows == [800, 72, 72]
+    assert sizes == [800, 72, 72]
 
 
 def test_the_audit_shows_two_ticks_as_fired_by_hand(spark, source_dir, target_dir, rules, audiences):
