@@ -108,8 +108,8 @@ def _scan(text: str, notices: tuple[Notice, ...]) -> tuple[int, list[tuple]]:
     finds = []
     for start, end, edits, notice in places:
         first, last = bisect_left(spaces, start), bisect_left(spaces, end) - 1
-        similarity = 1 - edits / len(notice.text)
-        finds.append((first, last, spans[first][0], spans[last][1], notice.label, not notice.max_edits, edits, similarity))
+        fit = notice.label, not notice.max_edits, edits, 1 - edits / len(notice.text)
+        finds.append((first, last, spans[first][0], spans[last][1], *fit))
     return len(words), sorted(finds)
 
 

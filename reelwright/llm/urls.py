@@ -150,7 +150,8 @@ def _shrink(members: DataFrame) -> DataFrame:
     else:
         strength = max(MIN_STRENGTH, 1 / max(estimate, 1 / (MAX_STRENGTH + 1)) - 1)
     evidence = F.col("pages") + strength
-    return members.withColumns({"bad_share": (F.col("bad") + F.col("prior") * strength) / evidence, "evidence": evidence})
+    bad_share = (F.col("bad") + F.col("prior") * strength) / evidence
+    return members.withColumns({"bad_share": bad_share, "evidence": evidence})
 
 
 def _lower_bound(z: float) -> Column:

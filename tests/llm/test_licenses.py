@@ -15,7 +15,8 @@ NAMES = {"mit": ["mit", "license"], "apache": ["apache", "license"], "gpl": ["ge
 
 def named_places(text: str | None) -> dict:
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
-    places = [(n, label) for n in range(len(words)) for label, name in NAMES.items() if words[n : n + len(name)] == name]
+    starts = range(len(words))
+    places = [(n, label) for n in starts for label, name in NAMES.items() if words[n : n + len(name)] == name]
     return {
         "n_words": len(words),
         "n_base": len(places),

@@ -52,7 +52,8 @@ def test_large_families_are_counted_once_over_lists_and_tiles(spark, block_rows)
     family, copies = turned(units[[0] * 300], 0.995, random), units[[0] * 40 + [1] * 60]
     chain = [np.cos(angle) * units[2] + np.sin(angle) * units[3] for angle in np.arange(0, 3, 0.25)]
     vectors = random.permutation(np.vstack([units, family, copies, chain])).astype(np.float32)
-    found, links = grouped(spark, enumerate(vectors.tolist()), index=PivotIndex(block_rows=block_rows)), all_links(vectors)
+    found = grouped(spark, enumerate(vectors.tolist()), index=PivotIndex(block_rows=block_rows))
+    links = all_links(vectors)
     assert [row["n_links"] for row in found] == list(links.sum(axis=1))
     assert [row["component_id"] for row in found] == least_reachable(len(vectors), np.argwhere(links).tolist())
     assert all(row["kept"] == (row["vec_id"] == row["component_id"]) for row in found)
