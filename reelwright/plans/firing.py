@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException, UnknownException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwright.functions.common import once
 from reelwright.operators import dispatch
 from reelwright.operators.dispatch import DAILY_CAP, AudienceSize, Rule
 from reelwright.operators.keyed import union_all
@@ -56,7 +57,9 @@ def sql_audiences(warehouse: Warehouse, rules: Sequence[Rule]) -> Audiences:
 
 def stack_audiences(spark: SparkSession, labelled: Mapping, label: str, label_type: str) -> DataFrame:
     """The audiences that did not fail as one DataFrame, each with its key in the column ``label``."""
-    parts = [rows.withColumn(label, F.lit(key)) for key, rows in labelled.items() if isinstance(rows, DataFrame)]
+    selected = {key: rows for key, rows in labelled.items() if isinstance(rows, DataFrame)}
+    # Spark would fold the bare constant of a lone audience into later joins, and leave them without a key.
+    parts = [rows.withColumn(label, once(F.lit(key))) for key, rows in selected.items()]
     return union_all([literal_rows(spark, [], f"{label} {label_type}, {AUDIENCE}"), *parts])
 
 
