@@ -4,28 +4,36 @@ Equal shingle sets are linked at once, and only one of them goes on. Documents t
 bucket are compared directly. Pairing up a crowded bucket would be quadratic, and cutting it would
 lose links, so its members go through an exact filter on their rarest shingles instead (Xiao et al.,
 "Efficient Similarity Joins for Near Duplicate Detection", 2008). A passage that many documents
-share drops out there, and a large family of near copies costs a few comparisons per member.
+share drops out there, and a large family of near copies is compared with its most central members.
+The few documents that may then still link two components are settled exactly, tile by tile.
 """
 
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.llm.documents import one_row_per, text_hash, wrapped
 from reelwright.llm.runtime import staged, whole_text
-from reelwright.llm.sketching import are_similar, shingle_column, sketch_column
+from reelwright.llm.sketching import are_similar, link_matrix, shingle_column, sketch_column
+from reelwright.llm.tiles import TILE, deal_into_tiles, least_reachable, sides
 from reelwright.operators.graphs import connected_components
 from reelwright.operators.skew import attach, measure
 from reelwright.session import materialize
 
+# In a block, a document counts for this many shingles at least, which bounds the rows of a tile.
+MIN_WEIGHT = 100
+
 
 @dataclass(frozen=True)
 class Similarity:
     """Texts are linked if their sets of ``shingle_words`` words have a Jaccard similarity of ``min_percent``.
 
     With the default bands, a pair right at 75% shares no bucket about five times in a million.
-    ``max_bucket`` only chooses how a bucket is searched; none is cut.
+    ``max_bucket`` only chooses how a bucket is searched, and ``block_shingles`` how much a task
+    holds at once; nothing is cut by either.
     """
 
     shingle_words: int = 5
@@ -33,6 +41,7 @@ class Similarity:
     bands: int = 32
     band_rows: int = 4
     max_bucket: int = 8
+    block_shingles: int = 100_000
 
     def is_within_reach(self, overlap: Column, size: str, other_size: str) -> Column:
         """Whether sets of these sizes are linked if they share ``overlap`` shingles."""
@@ -57,9 +66,9 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     to_leaders = entries.selectExpr("doc_id AS node", "leader AS neighbour")
     candidates = _small_bucket_pairs(members, similarity).union(to_leaders).distinct()
     components = connected_components(copy_links.union(_verified(candidates, texts, similarity)))
-    open_pairs = measure(_pairs_across_components(entries, components, similarity))
-    if not open_pairs.is_empty:
-        late_links = measure(_verified(open_pairs.rows, texts, similarity))
+    unsettled = measure(_unsettled(entries, components))
+    if not unsettled.is_empty:
+        late_links = measure(_links_between_components(unsettled.rows, texts, similarity))
         if not late_links.is_empty:
             components = connected_components(late_links.rows.union(components))
 
@@ -111,7 +120,8 @@ def _rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each document under every shingle that could be the rarest one it shares with a linked document.
 
     ``reach`` counts the document's shingles from this one on, in the order of rarity, and so bounds
-    that overlap. A shingle's ``leader`` is its smallest document, which is not listed itself.
+    that overlap. A shingle's ``leader`` is the document that could be linked with the largest others,
+    in a family of copies the least edited. It is not listed itself.
     """
     hashes = shingle_column(texts.sparkSession, similarity.shingle_words)
     sets = materialize(texts.select("doc_id", text_hash(), hashes.alias("shingles")))
@@ -122,31 +132,58 @@ def _rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     reach = "bigint(row_number() OVER (PARTITION BY doc_id, text_hash ORDER BY count DESC, shingle)) AS reach"
     ranked = shared.selectExpr("shingle", "doc_id", "n_shingles", reach)
     entries = materialize(ranked.where(F.col("reach") * 100 >= F.col("n_shingles") * similarity.min_percent))
+    largest_partner = F.col("reach") * (100 + similarity.min_percent) / similarity.min_percent - F.col("n_shingles")
     leaders = entries.groupBy("shingle").agg(
-        F.min("n_shingles").alias("least_size"), F.min_by("doc_id", F.struct("n_shingles", "doc_id")).alias("leader")
+        F.min("n_shingles").alias("least_size"),
+        F.max(largest_partner).alias("greatest_size"),
+        F.min_by("doc_id", F.struct(-largest_partner, "doc_id")).alias("leader"),
     )
-    could_link = similarity.is_within_reach(F.col("reach"), "n_shingles", "least_size")
-    return attach(entries, leaders, "shingle").where(could_link).where("doc_id != leader")
+    could_link = (largest_partner >= F.col("least_size")) & F.expr("n_shingles <= greatest_size AND doc_id != leader")
+    return attach(entries, leaders, "shingle").where(could_link)
 
 
-def _pairs_across_components(entries: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that could still join two components. Those within a shingle's largest component are never formed."""
+def _unsettled(entries: DataFrame, components: DataFrame) -> DataFrame:
+    """The documents under shingles that several components share. A shingle's largest component is their ``host``."""
     placed = _with_component(entries, components)
     sizes = placed.groupBy("shingle", "component_id").count()
-    divided = sizes.groupBy("shingle").agg(
-        F.max_by("component_id", F.struct("count", "component_id")).alias("largest"), F.count("*").alias("parts")
+    hosts = sizes.groupBy("shingle").agg(
+        F.max_by("component_id", F.struct("count", "component_id")).alias("host"), F.count("*").alias("parts")
+    )
+    divided = attach(placed, hosts.where("parts > 1").drop("parts"), "shingle")
+    return divided.select("host", "component_id", "doc_id", "n_shingles").distinct()
+
+
+def _links_between_components(unsettled: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Compare each host's guests with it and with each other. The host's own members never face one another."""
+    is_guest, weight = F.expr("component_id != host"), F.greatest("n_shingles", F.lit(MIN_WEIGHT))
+
+    def blocks(is_counted: Column) -> Column:
+        return F.least(F.count_if(is_counted), F.ceil(F.sum(F.when(is_counted, weight)) / similarity.block_shingles))
+
+    def search_tile(tile: pa.Table) -> pa.Table:
+        left, right = sides(tile)
+        both = [tile["text"].take(rows).cast(pa.binary()).to_pylist() for rows in (left, right)]
+        rows, columns = link_matrix(*both, similarity.shingle_words, similarity.min_percent).nonzero()
+        reached = least_reachable(tile["component_id"], left[rows], right[columns])
+        links = pa.table({"node": tile["component_id"], "neighbour": reached})
+        return links.filter(pc.not_equal(tile["component_id"], reached))
+
+    counts = unsettled.groupBy("host").agg(
+        blocks(is_guest).alias("guest_blocks"), blocks(~is_guest).alias("own_blocks")
     )
-    unsettled = attach(placed, divided.where("parts > 1").drop("parts"), "shingle")
-    outsiders = unsettled.where("component_id != largest").selectExpr(
-        "shingle", "doc_id AS neighbour", "component_id AS other", "n_shingles AS other_size", "reach AS other_reach"
+    tiles = deal_into_tiles(
+        attach(unsettled, counts, "host").join(texts.select("doc_id", "text"), "doc_id"),
+        F.when(is_guest, F.expr("pmod(xxhash64(doc_id), guest_blocks)")).otherwise(
+            F.expr("guest_blocks + pmod(xxhash64(doc_id), own_blocks)")
+        ),
+        F.col("guest_blocks") + F.when(is_guest, F.col("own_blocks")).otherwise(0),
     )
-    could_link = similarity.is_within_reach(F.least("reach", "other_reach"), "n_shingles", "other_size")
-    pairs = unsettled.join(outsiders, "shingle").where("component_id = largest OR component_id < other")
-    return pairs.where(could_link).selectExpr("doc_id AS node", "neighbour").distinct()
+    returns = unsettled.selectExpr("component_id AS node", "component_id AS neighbour").schema
+    return tiles.groupBy("host", *TILE).applyInArrow(search_tile, returns)
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that are linked. ``neighbour`` may be hot, so it is joined last, where Spark sees the bytes to split."""
+    """The pairs that are linked. ``neighbour`` may be hot, so it is joined last, where Spark can split it."""
     with_one = pairs.join(texts.selectExpr("doc_id AS node", "text"), "node")
     with_both = with_one.join(texts.selectExpr("doc_id AS neighbour", "text AS other"), "neighbour")
     is_linked = are_similar(texts.sparkSession, "text", "other", similarity.shingle_words, similarity.min_percent)

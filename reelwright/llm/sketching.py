@@ -7,6 +7,7 @@ coordinates obeys the Chernoff bounds of independent MinHashes, at about one has
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ VALUE_BITS = 48
 EMPTY = np.iinfo(np.uint64).max
 # So many placements per coordinate fill nearly every sketch; the rounds they take are done at once.
 PLACEMENTS_PER_PASS = 8
+COLUMNS_PER_PRODUCT = 4096
 
 
 def sketch_column(spark: SparkSession, shingle_words: int, bands: int, band_rows: int) -> Column:
@@ -69,6 +71,25 @@ def are_similar(spark: SparkSession, left: str, right: str, shingle_words: int,
     return compare(F.col(left).cast("binary"), F.col(right).cast("binary"))
 
 
+def link_matrix(lefts: list[bytes], rights: list[bytes], width: int, min_percent: int) -> np.ndarray:
+    """Which left texts are linked with which right ones, exactly, from a product of their shingles' incidences."""
+    sets = [[shingle_set(text, width) for text in texts] for texts in (lefts, rights)]
+    columns = {shingle: number for number, shingle in enumerate(set().union(*sets[0]) & set().union(*sets[1]))}
+    held = [[np.sort([columns[shingle] for shingle in own if shingle in columns]) for own in side] for side in sets]
+
+    def incidence(side: list[np.ndarray], start: int, end: int) -> np.ndarray:
+        matrix = np.zeros((len(side), end - start), np.float32)
+        for row, numbers in zip(matrix, side, strict=True):
+            row[numbers[slice(*numbers.searchsorted([start, end]))].astype(int) - start] = 1
+        return matrix
+
+    shared = np.zeros((len(lefts), len(rights)), np.int64)
+    for start, end in pairwise([*range(0, len(columns), COLUMNS_PER_PRODUCT), len(columns)]):
+        shared += (incidence(held[0], start, end) @ incidence(held[1], start, end).T).astype(np.int64)
+    union = np.add.outer(*[[len(own) for own in side] for side in sets]) - shared
+    return (shared > 0) & (100 * shared >= min_percent * union)
+
+
 def shingle_set(text: bytes, width: int) -> set[tuple[bytes, ...]]:
     """The runs of ``width`` words, A to Z in lower case. A shorter text is one shingle, a blank one none."""
     words = text.lower().split()

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.llm.runtime import prepare_workers, staged
+from reelwright.llm.tiles import TILE, deal_into_tiles, least_reachable, sides
 from reelwright.operators.graphs import connected_components
 from reelwright.operators.skew import attach
 
@@ -73,23 +74,18 @@ def find_vector_duplicates(vectors: DataFrame, min_cosine: float = 0.9, index: P
 def _search(distinct: DataFrame, min_cosine: float, index: PivotIndex) -> DataFrame:
     """Per tile and linked vector: its links there, and the ``neighbour`` that stands for its group in the tile."""
     pivots = _nearest_pivots(distinct, _pick_pivots(distinct, min_cosine, index), index.described_by)
-    listed = distinct.withColumn("pivots", pivots).select(
-        "*", F.size("embedding").alias("length"), F.explode_outer(F.slice("pivots", 1, index.listed_under)).alias("pivot")
+    listed = distinct.withColumn("pivots", pivots).selectExpr(
+        "*", "size(embedding) AS length", f"explode_outer(slice(pivots, 1, {index.listed_under:d})) AS pivot"
     )
     lists = listed.groupBy("length", "pivot").agg(F.ceil(F.count("*") / index.block_rows).alias("blocks"))
-    tiles = (
-        attach(listed, lists, ["length", "pivot"])
-        .withColumn("block", F.pmod(F.xxhash64("key"), "blocks"))
-        .withColumn("facing", F.explode(F.expr("sequence(0, blocks - 1)")))
-        .withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
-        .drop("blocks", "facing")
-    )
+    sized = attach(listed, lists, ["length", "pivot"])
+    tiles = deal_into_tiles(sized, F.pmod(F.xxhash64("key"), "blocks"), F.col("blocks")).drop("blocks")
 
     def search_tile(tile: pa.Table) -> pa.Table:
         return _search_tile(tile, min_cosine, index)
 
     returns = distinct.selectExpr("key", "node", "node AS neighbour", "copies AS n_links").schema
-    return tiles.groupBy("length", "pivot", "low", "high").applyInArrow(search_tile, returns)
+    return tiles.groupBy("length", "pivot", *TILE).applyInArrow(search_tile, returns)
 
 
 def _pick_pivots(distinct: DataFrame, min_cosine: float, index: PivotIndex) -> np.ndarray:
@@ -132,7 +128,7 @@ def _nearest_pivots(rows: DataFrame, pivots: np.ndarray, count: int) -> Column:
 def _search_tile(tile: pa.Table, min_cosine: float, index: PivotIndex) -> pa.Table:
     length, pivot, low, high = (tile[name][0].as_py() for name in ("length", "pivot", "low", "high"))
     orders = pc.list_flatten(tile["pivots"]).to_numpy().reshape(len(tile), -1)
-    left, right = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
+    left, right = sides(tile)
 
     # A pair that meets in several lists belongs to the one with the lowest number.
     lists = orders[:, : index.listed_under]
@@ -147,12 +143,11 @@ def _search_tile(tile: pa.Table, min_cosine: float, index: PivotIndex) -> pa.Tab
     norms = np.linalg.norm(values, axis=1)
     cosines = values[left] @ values[right].T / np.outer(norms[left], norms[right])
     rows, columns = np.nonzero(is_candidate[has_right][:, has_left] & (cosines >= min_cosine))
-    ends, partners = np.concatenate([left[rows], right[columns]]), np.concatenate([right[columns], left[rows]])
+    first, second, copies = left[rows], right[columns], tile["copies"].to_numpy()
 
-    n_links = np.bincount(ends, tile["copies"].to_numpy()[partners], len(tile)).astype(np.int64)
-    by_id = pc.sort_indices(tile["node"]).to_numpy().astype(np.int64)
-    neighbours = tile["node"].take(by_id[_least_reachable(np.argsort(by_id), ends, partners)])
-    found = {"key": tile["key"], "node": tile["node"], "neighbour": neighbours, "n_links": n_links}
+    n_links = np.bincount(first, copies[second], len(tile)) + np.bincount(second, copies[first], len(tile))
+    neighbours = least_reachable(tile["node"], first, second)
+    found = {"key": tile["key"], "node": tile["node"], "neighbour": neighbours, "n_links": n_links.astype(np.int64)}
     return pa.table(found).filter(n_links > 0)
 
 
@@ -164,15 +159,6 @@ def _shared_counts(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return sum(lists[column] for column in numbers[: len(left)].T)
 
 
-def _least_reachable(ranks: np.ndarray, ends: np.ndarray, partners: np.ndarray) -> np.ndarray:
-    """For each row, the least of the ``ranks`` (a permutation) that the links lead to."""
-    ends, partners, labels = ranks[ends], ranks[partners], np.arange(len(ranks))
-    while (labels[ends] != labels[partners]).any():
-        np.minimum.at(labels, labels[ends], labels[partners])
-        labels = labels[labels]
-    return labels[ranks]
-
-
 def _scaled_rows(embeddings: pa.ListArray, length: int) -> np.ndarray:
     """A matrix of doubles, padded with zeros. Rows are scaled by powers of two, so that no square overflows."""
     values = np.zeros((len(embeddings), length))

@@ -61,7 +61,7 @@ def test_no_link_is_lost_whichever_buckets_count_as_crowded(spark, settings, max
     if max_bucket == 8:
         settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     texts = hard_corpus()
-    found = find_near_duplicates(documents(spark, texts), Similarity(max_bucket=max_bucket))
+    found = find_near_duplicates(documents(spark, texts), Similarity(max_bucket=max_bucket, block_shingles=2000))
     assert by_id(found) == compared_in_full(texts)
 
 
