@@ -81,10 +81,10 @@ def attach(rows: DataFrame, side: DataFrame, keys: str | Sequence[str], how: str
     return rows.join(measure(side).join_side, keys if isinstance(keys, str) else list(keys), how)
 
 
-def not_yet_in(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+def not_yet_in(rows: DataFrame, stored: DataFrame, *keys: str) -> DataFrame:
     """The rows whose key a much larger table lacks. That table is filtered rather than shuffled, if it can be."""
-    known = attach(stored.select(key), rows.select(key), key, "left_semi")
-    return rows.join(known, key, "left_anti")
+    known = attach(stored.select(*keys), rows.select(*keys), keys, "left_semi")
+    return rows.join(known, list(keys), "left_anti")
 
 
 def _width(column: str, kind: str) -> str:

@@ -43,15 +43,16 @@ TARGETS = {
 
 
 def load_community_csv(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Load one folder of CSV files per community table; rows that fail a check go to ``rejected_rows``."""
+    """Load one folder of CSV files per community table into ``imported_<table>``; bad rows go to ``rejected_rows``."""
     store = Store(spark, target_dir)
     checked = {name: _read_checked(spark, os.path.join(source_dir, name), target) for name, target in TARGETS.items()}
     rejected = union_all(rows.selectExpr("*", f"'{name}' AS target") for name, rows in checked.items())
+    accepted = {name: rows.where("rejection IS NULL").drop("rejection", RAW_RECORD) for name, rows in checked.items()}
     store.commit(
-        *[replace(name, checked[name].where("rejection IS NULL").drop("rejection", RAW_RECORD)) for name in TARGETS],
+        *[replace(f"imported_{name}", rows) for name, rows in accepted.items()],
         replace("rejected_rows", rejected.where("rejection IS NOT NULL")),
     )
-    loaded = union_all(store.read(name).withColumn("target", F.lit(name)) for name in TARGETS)
+    loaded = union_all(store.read(f"imported_{name}").withColumn("target", F.lit(name)) for name in TARGETS)
     return loaded.select("call_id", "target", *list(COLUMN_TYPES)[1:])
 
 

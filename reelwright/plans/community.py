@@ -17,6 +17,7 @@ from reelwright.operators.ordering import number_in_groups
 from reelwright.operators.reviews import USER_REVIEW
 from reelwright.operators.skew import Measured, attach, measure, not_yet_in
 from reelwright.session import materialize
+from reelwright.sources.kept_tables import current_table
 from reelwright.sources.keyed_table import KeyedTable
 from reelwright.sources.store import Store, append, partition_values
 from reelwright.sources.tables import read_table
@@ -199,7 +200,8 @@ def _calls(spark: SparkSession, source_dir: str) -> DataFrame:
 def _merged(
     table: CallTable, spark: SparkSession, source_dir: str, target_dir: str | None, as_of: datetime
 ) -> DataFrame:
-    store, calls = Store(spark, target_dir), _calls(spark, source_dir)
+    store = Store(spark, target_dir)
+    calls = current_table(store, source_dir, "community_calls")
     is_recent = F.col("called_at") > as_of - INCREMENT
     for load in (calls.where(~is_recent), calls.where(is_recent)):
         table.merge(store, load)

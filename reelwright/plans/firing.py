@@ -37,7 +37,7 @@ def sql_audiences(warehouse: Warehouse, rules: Sequence[Rule]) -> Audiences:
     """
     store, as_of = warehouse.store, warehouse.as_of
     mentioned = {word for rule in rules for word in re.findall(r"\w+", rule.sql_query.lower())} & RECIPES.keys()
-    warehouse.refresh(mentioned)
+    warehouse.refresh({*mentioned, "user_events"})
     session = isolated_session(store.spark, {"spark.sql.runSQLOnFiles": "false"})
     Warehouse(Store(session, store.folder.root), warehouse.source_dir, as_of).register(mentioned)
 

@@ -79,7 +79,7 @@ class Warehouse:
         table in place, and the next refresh takes up only what is left.
         """
         graph = _inputs_of(tables)
-        sources = {name for inputs in graph.values() for name in inputs} - RECIPES.keys()
+        sources = set(tables).union(*graph.values()) - RECIPES.keys()
         digests = {name: current_fingerprint(self.store, self.source_dir, name) for name in sources}
         order = TopologicalSorter({name: set(inputs) - sources for name, inputs in graph.items()})
         order.prepare()

@@ -76,6 +76,10 @@ class Store:
         self._own_folders: set[str] = set()
         self._lock = threading.Lock()
 
+    def reopen(self) -> None:
+        """See what others have committed since."""
+        self.version, self._state = self._latest(self.version)
+
     def has(self, table: str) -> bool:
         return table in self._state["tables"]
 

@@ -42,7 +42,7 @@ def stream_table(spark: SparkSession, source_dir: str, name: str, batch_bytes: i
 
 
 def table_edition(spark: SparkSession, source_dir: str, name: str) -> str:
-    """For a table that is one file, a text that changes when it is rewritten. Empty for a folder, which only grows."""
+    """For a table that is one file, a text that changes when it is rewritten. For a folder it is empty."""
     folder = Folder(spark, source_dir)
     return folder.stamp(f"{name}.parquet") if folder.is_file(f"{name}.parquet") else ""
 

@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.clock import DEFAULT_AS_OF
+from reelwright.functions.times import week_start
 from reelwright.operators import events
+from reelwright.operators.skew import not_yet_in
 from reelwright.plans.warehouse import Warehouse
+from reelwright.session import materialize
 from reelwright.sources.event_tables import event_writes, sort_out, topic_events
-from reelwright.sources.store import Store, Write, append
+from reelwright.sources.store import Store, Write, append, partition_values
 from reelwright.sources.tables import BATCH_BYTES
 from reelwright.streaming.sink import StoreSink, catch_up
 
@@ -33,15 +36,18 @@ def load_events(records: DataFrame, store: Store) -> StoreSink:
 def enrich_events(
     user_events: DataFrame, store: Store, dimensions: Callable[[], tuple[DataFrame, DataFrame]]
 ) -> StoreSink:
-    """Append events with their film's and user's attributes. ``dimensions`` is asked anew for each batch."""
+    """Append each event once, with its film's and user's attributes. ``dimensions`` is asked anew for each batch."""
+    own = [*events.EVENT_KEY, "user_id", "film_id", "client_time"]
 
     def writes_for(batch: DataFrame) -> list[Write]:
         dim_films, dim_users = dimensions()
-        own = [*events.EVENT_KEY, "user_id", "film_id", "client_time"]
-        described = batch.join(dim_films, "film_id", "left").join(dim_users, "user_id", "left")
-        return [append(ENRICHED, described.select(*own, "title", "is_new", "genres", "segment_code"))]
+        fresh = materialize(batch.select(*own, week_start("client_time").alias("week")).distinct())
+        if store.has(ENRICHED):
+            fresh = not_yet_in(fresh, store.read(ENRICHED, partition_values(fresh, "week")), *events.EVENT_KEY)
+        described = fresh.join(dim_films, "film_id", "left").join(dim_users, "user_id", "left")
+        return [append(ENRICHED, described.select(*own, "title", "is_new", "genres", "segment_code", "week"), "week")]
 
-    return StoreSink(user_events, store, "enrich_events", writes_for, tallies=[ENRICHED])
+    return StoreSink(user_events, store, "enrich_events", writes_for)
 
 
 def stream_event_load(
@@ -73,4 +79,4 @@ def stream_event_enrichment(
         return warehouse.read("dim_films"), warehouse.read("dim_users")
 
     catch_up(store, source_dir, ["user_events"], partial(enrich_events, dimensions=dimensions), batch_bytes)
-    return store.read(ENRICHED)
+    return store.read(ENRICHED).drop("week")

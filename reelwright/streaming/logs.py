@@ -13,7 +13,7 @@ from reelwright.session import materialize
 from reelwright.sources.keyed_table import KeyedTable
 from reelwright.sources.store import Store, Write, append, partition_values
 from reelwright.sources.tables import BATCH_BYTES
-from reelwright.streaming.sink import StoreSink, catch_up
+from reelwright.streaming.sink import StoreSink, catch_up, uncounted
 
 LOG_LINES = "log_lines"
 LIMITED_HITS = "limited_hits"
@@ -81,13 +81,12 @@ def track_messages(worker_log: DataFrame, store: Store) -> StoreSink:
     table = message_states(store)
 
     def writes_for(batch: DataFrame) -> list[Write]:
-        states = outbox.combine_states(outbox.logged_states(batch))
-        if not table.exists():
-            return [table.overwrite(states)]
-        changed = measure(states, table.keys)
-        return [table.upsert(outbox.combine_states(changed.rows.unionByName(table.lookup(changed))), changed)]
+        logged, counted = uncounted(store, "counted_log_ids", outbox.logged_states(batch), "log_id", "state_since")
+        changed = measure(outbox.combine_states(logged), table.keys)
+        states = changed.rows.unionByName(table.lookup(changed)) if table.exists() else changed.rows
+        return [table.upsert(outbox.combine_states(states), changed), counted]
 
-    return StoreSink(worker_log, store, "message_states", writes_for, tallies=[table.name])
+    return StoreSink(worker_log, store, "message_states", writes_for)
 
 
 def log_ingest(

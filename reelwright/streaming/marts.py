@@ -14,7 +14,7 @@ from reelwright.sources.kept_tables import current_table
 from reelwright.sources.keyed_table import KeyedTable
 from reelwright.sources.store import Store, Write, partition_values, replace
 from reelwright.sources.tables import BATCH_BYTES
-from reelwright.streaming.sink import StoreSink, catch_up
+from reelwright.streaming.sink import StoreSink, catch_up, uncounted
 
 FILM_HOUR = ["bucket_hour", "film_id"]
 VIEW_DAY = "to_date(bucket_hour)"
@@ -27,8 +27,8 @@ def film_hours(store: Store) -> KeyedTable:
 
 
 def hourly_viewers(store: Store) -> KeyedTable:
-    """The live mart of views and estimated viewers per hour."""
-    return KeyedTable(store, "hourly_viewers", ["bucket_hour"], partition_by="year(bucket_hour)")
+    """The live mart of views and sketched viewers per hour."""
+    return KeyedTable(store, "hourly_viewers", ["bucket_hour"], partition_by="trunc(bucket_hour, 'month')")
 
 
 def track_film_hours(records: DataFrame, store: Store) -> StoreSink:
@@ -93,11 +93,19 @@ def track_conversion(history: DataFrame, user_events: DataFrame, store: Store, r
 
 
 def track_hourly_viewers(user_events: DataFrame, store: Store) -> StoreSink:
-    """Keep views and estimated viewers per hour. Spark's state is one small sketch per hour."""
+    """Keep per hour its views and one small sketch of its viewers, into which each batch's sketch is merged."""
     table = hourly_viewers(store)
-    viewers = F.hll_sketch_estimate(marts.viewer_sketch()).alias("approx_viewers")
-    hours = marts.views(user_events).groupBy(marts.bucket_hour()).agg(F.count("*").alias("views"), viewers)
-    return StoreSink(hours, store, "hourly_viewers", lambda changed: [table.upsert(changed)], tallies=[table.name])
+
+    def writes_for(batch: DataFrame) -> list[Write]:
+        views = marts.views(batch).select("request_id", "user_id", marts.bucket_hour())
+        views, counted = uncounted(store, "counted_views", views, "request_id", "bucket_hour")
+        figures = F.count("*").alias("views"), marts.viewer_sketch().alias("viewers")
+        added = measure(views.groupBy("bucket_hour").agg(*figures), table.keys)
+        parts = added.rows.unionByName(table.lookup(added)) if table.exists() else added.rows
+        hours = parts.groupBy("bucket_hour").agg(F.sum("views"), F.hll_union_agg("viewers")).toDF(*parts.columns)
+        return [table.upsert(hours, added, in_place=True), counted]
+
+    return StoreSink(user_events, store, "hourly_viewers", writes_for)
 
 
 def stream_film_watch_hourly(
@@ -133,7 +141,9 @@ def stream_hourly_viewers_approx(
     """Stream the events into views and estimated viewers per hour, and return the last values."""
     store = Store(spark, target_dir)
     catch_up(store, source_dir, ["user_events"], track_hourly_viewers, batch_bytes)
-    return hourly_viewers(store).read()
+    return hourly_viewers(store).read().selectExpr(
+        "bucket_hour", "views", "hll_sketch_estimate(viewers) AS approx_viewers"
+    )
 
 
 def _greatest_flags(rows: DataFrame) -> DataFrame:

@@ -6,45 +6,40 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from reelwright.session import literal_rows
-from reelwright.sources.store import Store, Write, replace
+from reelwright.functions.times import week_start
+from reelwright.operators.skew import not_yet_in
+from reelwright.session import literal_rows, materialize
+from reelwright.sources.store import Store, Write, append, partition_values
 from reelwright.sources.tables import stream_table, table_edition
 
 
 @dataclass(frozen=True)
 class StoreSink:
-    """A stream whose batches are committed as ``writes_for(batch)``.
-
-    ``tallies`` are those of its tables that would count a row again if it were read again.
-    """
+    """A stream whose batches are committed as ``writes_for(batch)``. A row that is read again must change nothing."""
 
     stream: DataFrame
     store: Store
     name: str
     writes_for: Callable[[DataFrame], Iterable[Write]]
-    tallies: Sequence[str] = ()
 
     def writer(self, edition: str = "") -> DataStreamWriter:
         """A writer, ready for a trigger, whose position is kept in the store under ``checkpoints/``.
 
         Each commit holds its batch's number, so a batch that Spark repeats after a crash is not stored
-        twice. Another ``edition`` of the input than last time is read from its start, with empty tallies.
+        twice. Another ``edition`` of the input than last time is read from its start.
         """
         store, progress, edition_mark = self.store, f"batch:{self.name}", f"edition:{self.name}"
         last_edition, attempt = store.mark(edition_mark, (None, 0))
         if edition != last_edition:
             attempt += 1
-            emptied = [replace(table, None) for table in self.tallies if store.has(table)]
-            store.commit(*emptied, marks={edition_mark: [edition, attempt], progress: -1})
+            store.commit(marks={edition_mark: [edition, attempt], progress: -1})
 
         def commit(batch: DataFrame, batch_no: int) -> None:
+            store.reopen()
             if batch_no > store.mark(progress):
                 store.commit(*self.writes_for(batch), marks={progress: batch_no})
-            else:
-                # The batch must still be computed, for an aggregate to rebuild its own state.
-                batch.write.format("noop").mode("append").save()
 
-        writer = self.stream.writeStream.outputMode("update").foreachBatch(commit)
+        writer = self.stream.writeStream.foreachBatch(commit)
         return writer.option("checkpointLocation", store.folder.path(f"checkpoints/{self.name}-{attempt}"))
 
     def drain(self, edition: str = "") -> None:
@@ -54,12 +49,23 @@ class StoreSink:
             self.store.commit(*self.writes_for(literal_rows(self.store.spark, [], self.stream.schema.toDDL())))
 
 
+def uncounted(store: Store, table: str, rows: DataFrame, key: str, time: str) -> tuple[DataFrame, Write]:
+    """For a sink that adds rows up: those whose key is not yet in ``table``, and the write that puts it there.
+
+    Copies share their ``time``, so only the batch's own weeks are searched.
+    """
+    rows = materialize(rows.distinct().withColumn("week", week_start(time)))
+    if store.has(table):
+        rows = materialize(not_yet_in(rows, store.read(table, partition_values(rows, "week")), key))
+    return rows, append(table, rows.select(key, "week"), "week")
+
+
 def catch_up(
     store: Store, source_dir: str, tables: Sequence[str], sink_for: Callable[..., StoreSink], batch_bytes: int
 ) -> None:
     """Stream what is new in some source tables into ``sink_for(*streams, store)``.
 
-    A table that is a folder grows by new files. One that is a single file is read anew once it is rewritten.
+    Of a table that is a folder, each file is read once. One that is a single file is read anew once it is rewritten.
     """
     streams = [stream_table(store.spark, source_dir, name, batch_bytes) for name in tables]
     sink_for(*streams, store).drain(" ".join(table_edition(store.spark, source_dir, name) for name in tables))

@@ -98,9 +98,14 @@ def test_a_job_takes_up_the_files_that_arrive_after_it_was_drained(spark, source
 def test_a_table_of_one_file_is_read_anew_once_it_is_rewritten(spark, make_source, target_dir):
     for count in (1, 3):
         records = [record(request_id=f"r{number}") for number in range(count)]
-        source = make_source(topic_records=records, worker_log=count * [{"message_id": "m"}])
+        source = make_source(
+            topic_records=records, worker_log=count * [{"message_id": "m"}], user_events=count * [{"user_id": ""}]
+        )
         assert events.stream_event_load(spark, source, target_dir).count() == count
+        assert events.stream_event_enrichment(spark, source, target_dir).count() == count
         assert values(logs.stream_message_state(spark, source, target_dir), "claims") == [count]
+        hours = marts.stream_hourly_viewers_approx(spark, source, target_dir)
+        assert values(hours, "views", "approx_viewers") == [(count, 1)]
 
 
 def test_a_job_without_input_leaves_empty_tables(spark, make_source, tmp_path):
