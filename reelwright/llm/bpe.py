@@ -4,11 +4,11 @@ A tokenizer that drops white space encodes a text word by word, so each distinct
 is encoded just once. The ids are then joined back in two ways, since words are extremely skewed.
 The commonest, as many as fit a fixed size, are broadcast and joined where the text lies. Only the
 occurrences of the others are shuffled to the table, and return to their documents by position.
+Decoding joins the ids with the vocabulary, which is always small enough to broadcast.
 """
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -16,22 +16,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reelwright.llm.documents import text_hash
-from reelwright.llm.runtime import over_texts, prepare_workers, staged, whole_text
+from reelwright.llm.runtime import frugally, over_texts, prepare_workers, slices, staged, whole_text
 from reelwright.llm.words import split_words
-from reelwright.operators.keyed import join_with_nulls
-from reelwright.session import literal_rows
 
-DOCUMENT_KEY = ["doc_id", "text_hash"]
 COMMON_WORD_BYTES = 32 * 2**20
 # Words are ranked in steps of an eighth of an octave of their count, so there are at most 512 levels.
 LEVEL = "int(8 * log2(n))"
-# How many pieces a decoding task gathers before it joins them into texts.
-PIECES_PER_STEP = 200_000
+# How much compressed text is expanded into ids at once.
+ASSEMBLY_BYTES = 2**20
 
 
 def word_table(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -40,31 +36,48 @@ def word_table(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     definition = docs.sparkSession.sparkContext.broadcast(_read_definition(tokenizer_file))
 
     @F.arrow_udf("array<int>")
-    def encode_words(words: pa.Array) -> pa.Array:
-        encodings = _tokenizer(definition.value).encode_batch_fast(words.to_pylist(), add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+    def encode_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokenizer = _tokenizer(definition.value)
+        for words in frugally(batches):
+            encodings = tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
+            yield pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
 
     counts = docs.select(whole_text()).mapInArrow(_count_words, "word STRING, n BIGINT")
     return staged(counts.groupBy("word").agg(F.sum("n").alias("n")).withColumn("ids", encode_words("word")), "words")
 
 
-def encode(docs: DataFrame, tokenizer_file: str, common_word_bytes: int = COMMON_WORD_BYTES) -> DataFrame:
+def encode(
+    docs: DataFrame, tokenizer_file: str, common_word_bytes: int = COMMON_WORD_BYTES, and_decode: bool = False
+) -> DataFrame:
     """Per row of (doc_id, text): doc_id, ``ids``, and the same as little-endian 32-bit numbers in ``packed_ids``.
 
     The ids are those that the ``tokenizers`` library gives the whole text, without added special
     tokens, truncation or padding. A null or blank text has none. Ids of documents may be null or
     repeated. ``common_word_bytes`` bounds the broadcast and has no effect on the result.
+
+    ``and_decode`` gives the result of ``decode`` instead, without a second Python worker in each task.
     """
+    vocabulary = _vocabulary(docs.sparkSession, tokenizer_file) if and_decode else None
     table = word_table(docs, tokenizer_file)
     is_common = F.expr(LEVEL) >= _lowest_common_level(table, common_word_bytes)
-    common = _broadcast_table(table.where(is_common).select("word", "ids"))
+    common = _broadcast_table(docs.sparkSession, table.where(is_common).select("word", "ids").toArrow())
     rare_ids = _rare_ids(docs, table.where(~is_common).select("word", "ids"), common)
 
     # The texts cross the network once, to meet the ids of their rare words, and do so compressed.
-    texts = docs.select("doc_id", text_hash(), over_texts(docs.sparkSession, _compress, "BINARY").alias("compressed"))
-    rows = join_with_nulls(texts, rare_ids, DOCUMENT_KEY, "left").drop("text_hash")
-    returns = docs.select("doc_id").schema.toDDL() + ", ids ARRAY<INT>, packed_ids BINARY"
-    return rows.mapInArrow(lambda batches: _assemble(batches, _open_table(common)), returns)
+    texts = docs.select("doc_id", _text_key(), over_texts(docs.sparkSession, _compress, "BINARY").alias("compressed"))
+
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common_words = _open_table(common)
+        for batch in frugally(batches):
+            for part in slices(batch["compressed"], ASSEMBLY_BYTES):
+                yield _assemble(batch[: len(part)], common_words)
+                batch = batch[len(part) :]
+
+    rows, id_type = texts.join(rare_ids, "text_key", "left").drop("text_key"), docs.select("doc_id").schema.toDDL()
+    if and_decode:
+        returns = f"{id_type}, packed_ids BINARY, decoded STRING"
+        return rows.mapInArrow(lambda batches: _join_pieces(assemble(batches), vocabulary), returns)
+    return rows.mapInArrow(assemble, f"{id_type}, ids ARRAY<INT>, packed_ids BINARY")
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -73,22 +86,30 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     That is how the ``tokenizers`` library decodes with a file that names no decoder. Ids that are
     null or unknown are skipped, and a null or empty list gives the empty text.
     """
-    spark = encoded.sparkSession
-    prepare_workers(spark)
+    prepare_workers(encoded.sparkSession)
+    vocabulary, rows = _vocabulary(encoded.sparkSession, tokenizer_file), encoded.drop("decoded")
+    returns = rows.drop("ids").withColumn("decoded", F.lit(None).cast("string")).schema
+    return rows.mapInArrow(lambda batches: _join_pieces(batches, vocabulary), returns)
+
+
+def _vocabulary(spark: SparkSession, tokenizer_file: str) -> Broadcast:
+    """The table of (id, piece)."""
     tokenizer = _tokenizer(_read_definition(tokenizer_file))
     if tokenizer.decoder is not None:
         raise ValueError(f"{tokenizer_file} has a decoder of its own, which joining pieces would not reproduce.")
-    pieces = [{"id": number, "piece": piece} for piece, number in tokenizer.get_vocab().items()]
-    vocabulary = literal_rows(spark, pieces, "id INT, piece STRING")
+    ids = tokenizer.get_vocab()
+    return _broadcast_table(spark, pa.table({"id": pa.array(ids.values(), pa.int32()), "piece": list(ids)}))
 
-    # The vocabulary is broadcast, so a document's tokens stay together and in order, and need no
-    # shuffle to be gathered again. Its other columns ride on its first token.
-    others = encoded.drop("ids", "decoded").columns
-    rows = encoded.select(F.struct(*(f"`{name}`" for name in others), F.lit(True).alias("decoded")).alias("row"), "ids")
-    tokens = rows.select("row", F.posexplode_outer("ids").alias("position", "id"))
-    joined = tokens.join(F.broadcast(vocabulary), "id", "left").selectExpr("if(position > 0, NULL, row) AS row", "piece")
-    texts = joined.mapInArrow(_gather_pieces, joined.schema)
-    return texts.select(F.col("row").withField("decoded", F.col("piece")).alias("row")).select("row.*")
+
+def _join_pieces(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast) -> Iterator[pa.RecordBatch]:
+    """A broadcast hash join of all tokens with the vocabulary. They never leave their document, so none is shuffled."""
+    table = _open_table(vocabulary)
+    for batch in batches:
+        matches = pc.index_in(batch["ids"].flatten(), table["id"])
+        bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(batch["ids"]).fill_null(0))])
+        matched_bounds = bounds - np.searchsorted(np.flatnonzero(matches.is_null()), bounds)
+        pieces = pa.ListArray.from_arrays(matched_bounds, table["piece"].chunk(0).take(matches.drop_null()))
+        yield batch.append_column("decoded", pc.binary_join(pieces, " ")).drop_columns("ids")
 
 
 def _read_definition(tokenizer_file: str) -> str:
@@ -100,7 +121,6 @@ def _read_definition(tokenizer_file: str) -> str:
     return definition
 
 
-@lru_cache(maxsize=2)
 def _tokenizer(definition: str) -> Tokenizer:
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -111,7 +131,7 @@ def _tokenizer(definition: str) -> Tokenizer:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in frugally(batches):
         words, _ = split_words(batch.column(0))
         yield pa.record_batch(words.value_counts().flatten(), ["word", "n"])
 
@@ -126,11 +146,11 @@ def _lowest_common_level(table: DataFrame, max_bytes: int) -> int:
     return 0
 
 
-def _broadcast_table(rows: DataFrame) -> Broadcast:
-    table, stream = rows.toArrow().combine_chunks(), pa.BufferOutputStream()
+def _broadcast_table(spark: SparkSession, table: pa.Table) -> Broadcast:
+    stream = pa.BufferOutputStream()
     with pa.ipc.new_stream(stream, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-        writer.write_table(table)
-    return rows.sparkSession.sparkContext.broadcast(stream.getvalue().to_pybytes())
+        writer.write_table(table.combine_chunks())
+    return spark.sparkContext.broadcast(stream.getvalue().to_pybytes())
 
 
 def _open_table(shared: Broadcast) -> pa.Table:
@@ -152,57 +172,38 @@ def _rare_ids(docs: DataFrame, rare_words: DataFrame, common: Broadcast) -> Data
     @F.arrow_udf("array<string>")
     def rare_in(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = _open_table(common)
-        for texts in batches:
+        for texts in frugally(batches):
             words, bounds = split_words(texts)
             rare = np.flatnonzero(_rows_in(table, words) < 0)
             yield pa.ListArray.from_arrays(np.searchsorted(rare, bounds), words.take(rare))
 
-    listed = docs.select("doc_id", text_hash(), rare_in(whole_text()).alias("words"))
-    occurrences = listed.select(*DOCUMENT_KEY, F.posexplode_outer("words").alias("position", "word"))
+    listed = docs.select(_text_key(), rare_in(whole_text()).alias("words"))
+    occurrences = listed.select("text_key", F.posexplode_outer("words").alias("position", "word"))
     # A set, so that repeated rows give each position once.
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
-    found = occurrences.join(rare_words, "word").drop("word").repartition(*DOCUMENT_KEY)
-    return staged(found.groupBy(*DOCUMENT_KEY).agg(in_order.alias("rare_ids")), "rare-ids")
+    found = occurrences.join(rare_words, "word").drop("word").repartition("text_key")
+    return staged(found.groupBy("text_key").agg(in_order.alias("rare_ids")), "rare-ids")
 
 
 def _compress(texts: pa.Array) -> Iterator[bytes]:
     return map(zstandard.ZstdCompressor().compress, texts.cast(pa.binary()).to_pylist())
 
 
-def _assemble(batches: Iterator[pa.RecordBatch], common: pa.Table) -> Iterator[pa.RecordBatch]:
+def _assemble(batch: pa.RecordBatch, common: pa.Table) -> pa.RecordBatch:
     """Put each word's ids at its position, from the common table or else from the document's own rare ids."""
-    decompress = zstandard.ZstdDecompressor().decompress
-    for batch in batches:
-        words, bounds = split_words(pa.array(map(decompress, batch["compressed"].to_pylist()), pa.string()))
-        rows, rare_ids = _rows_in(common, words), batch["rare_ids"].flatten().cast(common["ids"].type)
-        if np.count_nonzero(rows < 0) != len(rare_ids):
-            raise RuntimeError("The documents changed while they were being encoded.")
-        rows[rows < 0] = len(common) + np.arange(len(rare_ids))
-        by_word = pa.concat_arrays([*common["ids"].chunks, rare_ids]).take(rows)
-        ids, offsets = by_word.values.to_numpy().astype("<i4", copy=False), by_word.offsets.to_numpy()[bounds]
-        packed = pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(4 * offsets), pa.py_buffer(ids)])
-        yield pa.record_batch(
-            {"doc_id": batch["doc_id"], "ids": pa.ListArray.from_arrays(offsets, ids), "packed_ids": packed}
-        )
-
-
-def _gather_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per document from one row per token. A document is complete once the next one starts."""
-    waiting, size = [], 0
-    for batch in batches:
-        size += len(batch)
-        if size >= PIECES_PER_STEP and batch["row"].null_count < len(batch):
-            last_start = pc.indices_nonzero(batch["row"].is_valid())[-1].as_py()
-            yield _join_pieces([*waiting, batch[:last_start]])
-            waiting, size, batch = [], 0, batch[last_start:]
-        waiting.append(batch)
-    if waiting:
-        yield _join_pieces(waiting)
-
-
-def _join_pieces(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-    tokens = pa.Table.from_batches(batches)
-    bounds = np.append(np.flatnonzero(tokens["row"].is_valid()), len(tokens))
-    known_bounds = bounds - np.searchsorted(np.flatnonzero(tokens["piece"].is_null()), bounds)
-    pieces = pa.ListArray.from_arrays(known_bounds, tokens["piece"].drop_null().combine_chunks())
-    return pa.record_batch({"row": tokens["row"].drop_null().combine_chunks(), "piece": pc.binary_join(pieces, " ")})
+    texts = pa.array(map(zstandard.ZstdDecompressor().decompress, batch["compressed"].to_pylist()), pa.string())
+    words, bounds = split_words(texts)
+    rows, rare_ids = _rows_in(common, words), batch["rare_ids"].flatten().cast(common["ids"].type)
+    if np.count_nonzero(rows < 0) != len(rare_ids):
+        raise RuntimeError("The documents changed while they were being encoded.")
+    rows[rows < 0] = len(common) + np.arange(len(rare_ids))
+    by_word = pa.concat_arrays([*common["ids"].chunks, rare_ids]).take(rows)
+    ids, offsets = by_word.values.to_numpy().astype("<i4", copy=False), by_word.offsets.to_numpy()[bounds]
+    packed = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(4 * offsets), pa.py_buffer(ids)])
+    lists = pa.ListArray.from_arrays(offsets, ids)
+    return pa.record_batch({"doc_id": batch["doc_id"], "ids": lists, "packed_ids": packed})
+
+
+def _text_key() -> Column:
+    """A document's id and its text's hash as one value that is never null, so rows may share an id or lack one."""
+    return F.expr("unhex(lpad(hex(xxhash64(text)), 16, '0')) || binary(coalesce(string(doc_id), '')) AS text_key")

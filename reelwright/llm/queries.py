@@ -103,11 +103,13 @@ def license_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, source_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Per document, its number of tokens and digests of its ids and of the text that they decode to."""
-    tokenizer_file = tokenizer_file or default_tokenizer()
-    encoded = bpe.encode(read_corpus(spark, source_dir), tokenizer_file).selectExpr(
-        "doc_id", "bigint(size(ids)) AS n_tokens", "sha2(packed_ids, 256) AS ids_sha256", "ids"
+    coded = bpe.encode(read_corpus(spark, source_dir), tokenizer_file or default_tokenizer(), and_decode=True)
+    return coded.selectExpr(
+        "doc_id",
+        "length(packed_ids) DIV 4 AS n_tokens",
+        "sha2(packed_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
-    return bpe.decode(encoded, tokenizer_file).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 def language_predictions(spark: SparkSession, source_dir: str) -> DataFrame:

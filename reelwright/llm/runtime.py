@@ -62,6 +62,13 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
         yield texts[start:end]
 
 
+def frugally(batches: Iterable) -> Iterator:
+    """A task's batches. Before and after them, the memory that Arrow would keep for later goes back to the system."""
+    pa.default_memory_pool().release_unused()
+    yield from batches
+    pa.default_memory_pool().release_unused()
+
+
 def staged(rows: DataFrame, label: str) -> DataFrame:
     """Write the rows to the shared checkpoint folder and read them back, so that they outlive any executor.
 
