@@ -45,6 +45,7 @@ def remove_boilerplate(docs: DataFrame, spread: Spread = Spread(), site: str = "
     Lines end at line feeds and are compared without the white space around them. Blank lines always
     stay. A null text stays null and has no lines. Rows without a site are one site together, so
     repeated rows add nothing to a line's spread. Ids may be null or repeated.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     return _cleaned(docs.select("doc_id", "text", site), spread, site).selectExpr(
         "doc_id", "cleaned AS text", "n_lines", "bigint(size(removed_lines)) AS n_removed", "removed_lines"

@@ -98,6 +98,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if the model
     has learned nothing. A tie goes to the first language by code point. Ids may be null or repeated.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     return docs.select("doc_id", _prediction(docs.sparkSession, model).alias("found")).select("doc_id", "found.*")
 

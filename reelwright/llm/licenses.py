@@ -86,6 +86,7 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataF
     overlap, the one with the most intact characters stays; ties go to the earlier, then by label.
 
     A null text counts as empty. Rows are scanned one by one, so ids may be null or repeated.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     normalised = tuple(notice._replace(text=b" ".join(_words(notice.text)).decode()) for notice in notices)
     if not normalised or any(len(notice.text) <= notice.max_edits for notice in normalised):

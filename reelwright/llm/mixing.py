@@ -53,6 +53,7 @@ def mix_sources(
 
     A null source is a source, and a null id an id, like any other. A null or blank text has size 0
     and is never taken. Repeated rows each count. Ties are settled by id and text, so reruns agree.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     sized = docs.select("doc_id", "source", text_hash(), word_count(F.col("text")).alias("size"))
     sized = materialize(sized.withColumn("row_no", F.monotonically_increasing_id()))

@@ -54,7 +54,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     ``component_id`` is the smallest id that links lead to, and the document that has it is ``kept``.
     A text of fewer words than a shingle is one shingle. A null or blank text has none and is linked
     with nothing. Nor is a row without an id, whose component is null and which is kept. Rows that
-    share an id are one document, with the links of all their texts.
+    share an id are one document, with the links of all their texts. A pair right at the threshold is linked.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     sketch = sketch_column(docs.sparkSession, similarity.shingle_words, similarity.bands, similarity.band_rows)
     sketches = staged(docs.select("doc_id", sketch.alias("sketch")).select("doc_id", "sketch.*"), "sketches")

@@ -112,6 +112,7 @@ def find_personal_data(docs: DataFrame, redact: bool = False) -> DataFrame:
 
     With ``redact``, ``text`` follows, with ``[EMAIL]`` and the like in the place of the spans. A null
     text counts as empty. Rows are judged one by one, so ids may be null or repeated.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
 
     def search(texts: pa.Array) -> Iterator[tuple]:

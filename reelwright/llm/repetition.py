@@ -51,6 +51,7 @@ def judge_repetition(docs: DataFrame, limits: RepetitionLimits = RepetitionLimit
 
     A null or blank text measures 0 throughout and fails the base rule. A value right at a limit
     passes. Rows are judged one by one, so ids may be null or repeated.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     measures = over_texts(docs.sparkSession, lambda texts: _measure(texts, limits), MEASURES)
     words = F.col("n_words")

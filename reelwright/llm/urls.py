@@ -47,6 +47,7 @@ def judge_urls(
 
     The host runs from the first ``://`` to the next ``/``, ``?`` or ``#``, with A to Z in lower case.
     A url that is null or lacks ``://`` has an empty host and path, and is judged as that host.
+    Ids may be null or repeated, other columns are ignored, and no rows give no rows.
     """
     addresses = pages.select("page_id", _host("url").alias("host"), _url_part("url", 2).alias("path"))
     reputation = host_reputation(addresses.select("host"), outcomes, z).select("host", "bad_share", "bad_share_bound")

@@ -52,6 +52,7 @@ def find_vector_duplicates(vectors: DataFrame, min_cosine: float = 0.9, index: P
     A vector that is null, empty or zero, or holds a null or non-finite number, is linked with
     nothing. Nor is a row without an id, whose component is null and which is kept. Vectors of
     different lengths are never linked. Repeated rows count as links of each other.
+    A pair right at the threshold is a link. Other columns are ignored, and no rows give no rows.
     """
     prepare_workers(vectors.sparkSession)
     key = F.when(F.expr(IS_COMPARABLE), F.unhex(F.md5(F.col("embedding").cast("string"))))
