@@ -23,11 +23,12 @@ class Measured:
     """Materialized rows whose size is known."""
 
     rows: DataFrame
+    count: int
     size_bytes: int
 
     @property
     def is_empty(self) -> bool:
-        return self.size_bytes == 0
+        return self.count == 0
 
     @property
     def is_small(self) -> bool:
@@ -49,9 +50,9 @@ def measure(rows: DataFrame, joined: Sequence[str] | None = None) -> Measured:
     shuffle, which a materialized side does and an aggregate on the join key does not.
     """
     widths = [_width(name, kind) for name, kind in rows.dtypes if joined is None or name in joined]
-    size = Observation()
-    stored = materialize(rows.observe(size, F.expr(f"sum({ROW_OVERHEAD_BYTES}L + {' + '.join(widths)}) AS bytes")))
-    return Measured(stored, size.get["bytes"] or 0)
+    size, total = Observation(), F.expr(f"sum({ROW_OVERHEAD_BYTES}L + {' + '.join(widths)})")
+    stored = materialize(rows.observe(size, F.count("*").alias("rows"), total.alias("bytes")))
+    return Measured(stored, size.get["rows"], size.get["bytes"] or 0)
 
 
 def max_group_rows(rows: DataFrame) -> int:

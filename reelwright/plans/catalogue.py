@@ -14,6 +14,7 @@ from reelwright.sources.store import Store, Write
 from reelwright.sources.tables import read_table, read_tables
 
 DOCUMENTS = "film_documents"
+SAVED_SEARCH = ("movie", "Everyday Tale", "SKA")
 NEVER_SYNCED = {"mark": None, "window_end": None, "runs": 0}
 
 
@@ -105,12 +106,13 @@ def catalog_page(
 def catalog_admin_search(
     spark: SparkSession,
     source_dir: str,
-    film_type: str | None = "movie",
-    genre: str | None = "Everyday Tale",
-    text: str | None = "SKA",
+    film_type: str | None = None,
+    genre: str | None = None,
+    text: str | None = None,
 ) -> DataFrame:
-    """Filter the catalogue by type, genre and a piece of text in any case; an empty filter is off."""
-    return catalogue.filter_films(*_catalogue(spark, source_dir), film_type or None, genre or None, text or None)
+    """Filter the catalogue by any of type, genre and a piece of text in any case; by none, run the saved search."""
+    filters = SAVED_SEARCH if film_type is genre is text is None else (film_type, genre, text)
+    return catalogue.filter_films(*_catalogue(spark, source_dir), *filters)
 
 
 def film_detail_lookup(spark: SparkSession, source_dir: str) -> DataFrame:

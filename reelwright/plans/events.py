@@ -17,7 +17,7 @@ from reelwright.sources.event_tables import event_writes, sort_out, topic_events
 from reelwright.sources.kept_tables import current_table, kept_table
 from reelwright.sources.store import Store, replace
 from reelwright.sources.tables import read_for_parsing, read_table, read_tables
-from reelwright.sources.topics import read_topic_files, write_topic_files
+from reelwright.sources.topics import read_topic_files, write_kafka, write_topic_files
 
 
 def event_topic_load(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -60,8 +60,13 @@ def event_load_error_budget(
     return events.error_budget(read_for_parsing(spark, source_dir, "topic_records"), batch_size, max_errors)
 
 
-def event_topic_publish(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Write the stored events as keyed JSON records, in order per user, into a folder that is not there yet."""
+def event_topic_publish(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, servers: str | None = None
+) -> DataFrame:
+    """Write the stored events as keyed JSON records, in order per user, into a folder that is not there yet.
+
+    With ``servers``, the records are then also sent to that Kafka cluster.
+    """
     target_dir = target_dir or scratch_folder(spark, "topics")
     sequenced = events.sequence_events(read_table(spark, source_dir, "user_events"))
     records = sequenced.select(
@@ -72,7 +77,10 @@ def event_topic_publish(spark: SparkSession, source_dir: str, target_dir: str |
         events.event_json(sequenced).alias("record_value"),
     )
     write_topic_files(records, target_dir)
-    return read_topic_files(spark, target_dir)
+    published = read_topic_files(spark, target_dir)
+    if servers:
+        write_kafka(published, servers)
+    return published
 
 
 def email_click_capture(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:

@@ -83,7 +83,9 @@ class KeyedTable:
     def _partitions_of(self, keys: Measured, in_place: bool = False) -> set[str] | None:
         if keys.is_empty:
             return set()
-        return partition_values(keys.rows, self._partition) if in_place or not self.partition_by else None
+        fills_buckets = keys.count > 10 * len(self.store.partitions(self.name))
+        can_prune = in_place if self.partition_by else not fills_buckets
+        return partition_values(keys.rows, self._partition) if can_prune else None
 
     def _write(self, rows: DataFrame, drops: Callable[[str], bool], kind: str = "append") -> Write:
         partitioned = rows.selectExpr("*", f"{self._partition} AS {self._column}")

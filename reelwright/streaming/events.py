@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from reelwright.clock import DEFAULT_AS_OF
 from reelwright.functions.times import week_start
@@ -16,13 +17,14 @@ from reelwright.session import materialize
 from reelwright.sources.event_tables import event_writes, sort_out, topic_events
 from reelwright.sources.store import Store, Write, append, partition_values
 from reelwright.sources.tables import BATCH_BYTES
+from reelwright.sources.topics import kafka_stream
 from reelwright.streaming.sink import StoreSink, catch_up
 
 ENRICHED = "enriched_events"
 REJECTION_COUNTS = "rejection_counts"
 
 
-def load_events(records: DataFrame, store: Store) -> StoreSink:
+def load_events(records: DataFrame, store: Store, name: str = "load_events") -> StoreSink:
     """Upsert topic records into the event table; rejected ones are quarantined and counted per batch."""
 
     def writes_for(batch: DataFrame) -> list[Write]:
@@ -30,7 +32,7 @@ def load_events(records: DataFrame, store: Store) -> StoreSink:
         counts = rejected.groupBy("topic", "rejection").count().withColumn("load_no", F.lit(store.version + 1))
         return [*event_writes(store, arrived, rejected, F.col("appended_at")), append(REJECTION_COUNTS, counts)]
 
-    return StoreSink(records, store, "load_events", writes_for)
+    return StoreSink(records, store, name, writes_for)
 
 
 def enrich_events(
@@ -50,6 +52,12 @@ def enrich_events(
     return StoreSink(user_events, store, "enrich_events", writes_for)
 
 
+def follow_topics(spark: SparkSession, servers: str, target_dir: str, every_seconds: int = 20) -> StreamingQuery:
+    """Start loading the event topics of a Kafka cluster, from the store's last position, until stopped."""
+    sink = load_events(kafka_stream(spark, servers, events.TOPICS), Store(spark, target_dir), "follow_topics")
+    return sink.writer().trigger(processingTime=f"{every_seconds} seconds").start()
+
+
 def stream_event_load(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from reelwright.jobs import all_jobs, result_sql
 from reelwright.operators import dimensions
+from reelwright.plans.warehouse import mart_film_watch_hourly
 from reelwright.sources.event_tables import quarantine, topic_events
 from reelwright.sources.schemas import SCHEMAS
 from reelwright.sources.store import Store
@@ -108,6 +109,23 @@ def test_a_table_of_one_file_is_read_anew_once_it_is_rewritten(spark, make_sourc
         assert values(hours, "views", "approx_viewers") == [(count, 1)]
 
 
+def test_a_running_stream_shares_its_store_with_a_mart_refresh(spark, table, make_source, target_dir, monkeypatch):
+    source = make_source(user_events=[{"request_id": "history"}])
+    # A folder stands in for the broker.
+    broker = Path(source, "broker")
+    broker.mkdir()
+    records = spark.readStream.schema(SCHEMAS["topic_records"]).parquet(str(broker))
+    monkeypatch.setattr(events, "kafka_stream", lambda *_: records)
+    query = events.follow_topics(spark, "unused", target_dir, every_seconds=0)
+    try:
+        for number in (1, 2):
+            table("topic_records", [record(request_id=f"r{number}")]).write.mode("append").parquet(str(broker))
+            query.processAllAvailable()
+            assert values(mart_film_watch_hourly(spark, source, target_dir), "views") == [1 + number]
+    finally:
+        query.stop()
+
+
 def test_a_job_without_input_leaves_empty_tables(spark, make_source, tmp_path):
     assert events.stream_event_load(spark, make_source()).count() == 0
     (tmp_path / "topic_records.parquet").mkdir()
