@@ -23,6 +23,8 @@ from reelwright.session import collect_small
 UNDETERMINED = "und"
 # With the default buckets, the model takes 256 kB per language. More languages are refused, not cut.
 MAX_LANGUAGES = 256
+# A score weighs as much evidence as this many average characters of the text, so a mixed text scores low.
+EVIDENCE_CHARS = 10
 # Knuth's multiplier for hashing 32-bit keys.
 HASH_MULTIPLIER = np.uint32(2654435761)
 
@@ -66,8 +68,9 @@ class LanguageModel:
         # The texts are a sparse matrix in compressed rows, all of whose entries are 1.
         columns, row_starts = np.concatenate(rows, dtype=np.intp), (np.cumsum(sizes) - sizes)[scored]
         sums = [np.add.reduceat(weights.take(columns), row_starts, dtype=float) for weights in self.log_probabilities]
-        # Every character is counted once per order, which would overstate the certainty.
-        evidence = (np.column_stack(sums) + self.log_priors) / self.features.max_order
+        # Every character is counted once per order, which would overstate the certainty, and so would sheer length.
+        temperatures = np.maximum(self.features.max_order, sizes[scored] / EVIDENCE_CHARS)
+        evidence = (np.column_stack(sums) + self.log_priors) / temperatures[:, None]
         posteriors = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
         for index, best, posterior in zip(scored, evidence.argmax(axis=1), posteriors, strict=True):
             predictions[index] = self.languages[best], posterior

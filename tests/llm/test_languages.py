@@ -64,6 +64,13 @@ def test_odd_rows_and_whole_texts(spark, model):
     assert all(0 <= row["score"] <= 1 for row in found)
 
 
+def test_a_text_in_two_languages_scores_low_however_long(spark):
+    model = train_language_model(documents(spark, [{"lang": "a", "text": "abc"}, {"lang": "x", "text": "xyz"}]))
+    pure, mixed = by_id(identify_languages(documents(spark, ["abc " * 1000, "abc " * 510 + "xyz " * 490]), model))
+    assert pure["lang_pred"] == mixed["lang_pred"] == "a"
+    assert pure["score"] > 0.99 and mixed["score"] < 0.65
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     docs = documents(spark, [{"lang": lang, "text": "same"} for lang in "ba"])
     assert values(identify_languages(docs, train_language_model(docs)), "lang_pred", "score") == [("a", 0.5)] * 2
