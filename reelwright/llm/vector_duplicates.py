@@ -2,9 +2,9 @@
 
 A vector is described by its nearest pivots, in order, and entered in the inverted lists of the first
 few. Two vectors that meet in a list and share enough pivots are verified by their exact cosine (after
-Tellez, Chávez and Navarro, "Succinct Nearest Neighbor Search", 2011). A long list is cut into blocks
-and searched tile by tile. A tile reports one row per vector, never its pairs, so a large family of
-near copies takes bounded memory in every task.
+Tellez, Chávez and Navarro, "Succinct Nearest Neighbor Search", 2011). A very long list is divided by a
+second shared pivot, and any list is cut into blocks and searched tile by tile. A tile reports one row
+per vector, never its pairs, so a large family of near copies takes bounded memory in every task.
 """
 
 import math
@@ -27,6 +27,8 @@ IS_COMPARABLE = (
 )
 # The most numbers in the sample from which the pivots are picked, and so in their broadcast.
 MAX_PIVOT_VALUES = 2**24
+# An inverted list; ``second`` is -1 unless the list had to be divided.
+LIST = ["length", "pivot", "second"]
 
 
 @dataclass(frozen=True)
@@ -75,18 +77,30 @@ def find_vector_duplicates(vectors: DataFrame, min_cosine: float = 0.9, index: P
 def _search(distinct: DataFrame, min_cosine: float, index: PivotIndex) -> DataFrame:
     """Per tile and linked vector: its links there, and the ``neighbour`` that stands for its group in the tile."""
     pivots = _nearest_pivots(distinct, _pick_pivots(distinct, min_cosine, index), index.described_by)
-    listed = distinct.withColumn("pivots", pivots).selectExpr(
-        "*", "size(embedding) AS length", f"explode_outer(slice(pivots, 1, {index.listed_under:d})) AS pivot"
+    listed = staged(distinct.withColumn("pivots", pivots), "pivot-orders").selectExpr(
+        "*", "size(embedding) AS length", f"explode(slice(pivots, 1, {index.listed_under:d})) AS pivot"
     )
-    lists = listed.groupBy("length", "pivot").agg(F.ceil(F.count("*") / index.block_rows).alias("blocks"))
-    sized = attach(listed, lists, ["length", "pivot"])
+    listed = _divide_long_lists(listed, index)
+    lists = listed.groupBy(*LIST).agg(F.ceil(F.count("*") / index.block_rows).alias("blocks")).where("blocks > 1")
+    sized = attach(listed, lists, LIST, "left").fillna(1, "blocks")
     tiles = deal_into_tiles(sized, F.pmod(F.xxhash64("key"), "blocks"), F.col("blocks")).drop("blocks")
 
     def search_tile(tile: pa.Table) -> pa.Table:
         return _search_tile(tile, min_cosine, index)
 
     returns = distinct.selectExpr("key", "node", "node AS neighbour", "copies AS n_links").schema
-    return tiles.groupBy("length", "pivot", *TILE).applyInArrow(search_tile, returns)
+    return tiles.groupBy(*LIST, *TILE).applyInArrow(search_tile, returns)
+
+
+def _divide_long_lists(listed: DataFrame, index: PivotIndex) -> DataFrame:
+    """Where tiles would copy a vector more often than it has pivots, list it under each of its other pivots too.
+
+    A pair has to share more than one pivot anyway, so none is lost.
+    """
+    sizes = listed.where(F.least(F.size("pivots"), F.lit(index.min_shared)) > 1).groupBy("length", "pivot").count()
+    long = sizes.where(F.col("count") > index.described_by * index.block_rows)
+    seconds = F.expr("nvl2(count, array_remove(pivots, pivot), array(-1))")
+    return attach(listed, long, ["length", "pivot"], "left").withColumn("second", F.explode(seconds)).drop("count")
 
 
 def _pick_pivots(distinct: DataFrame, min_cosine: float, index: PivotIndex) -> np.ndarray:
@@ -127,13 +141,16 @@ def _nearest_pivots(rows: DataFrame, pivots: np.ndarray, count: int) -> Column:
 
 
 def _search_tile(tile: pa.Table, min_cosine: float, index: PivotIndex) -> pa.Table:
-    length, pivot, low, high = (tile[name][0].as_py() for name in ("length", "pivot", "low", "high"))
+    length, pivot, second_pivot, low, high = (tile[name][0].as_py() for name in LIST + TILE)
     orders = pc.list_flatten(tile["pivots"]).to_numpy().reshape(len(tile), -1)
     left, right = sides(tile)
 
     # A pair that meets in several lists belongs to the one with the lowest number.
     lists = orders[:, : index.listed_under]
     is_candidate = _shared_counts(np.where(lists[left] < pivot, lists[left], -1), lists[right]) == 0
+    if second_pivot >= 0:
+        lower = np.where((orders[left] < second_pivot) & (orders[left] != pivot), orders[left], -1)
+        is_candidate &= _shared_counts(lower, orders[right]) == 0
     is_candidate &= _shared_counts(orders[left], orders[right]) >= min(index.min_shared, orders.shape[1])
     if low == high:
         is_candidate &= left[:, None] < right

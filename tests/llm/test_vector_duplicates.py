@@ -45,14 +45,18 @@ def test_recall_right_at_the_threshold_with_no_link_below_it(spark):
     assert found.sum() / expected.sum() >= 0.97
 
 
-@pytest.mark.parametrize("block_rows", [1024, 50])
-def test_large_families_are_counted_once_over_lists_and_tiles(spark, block_rows):
+@pytest.mark.parametrize(
+    "index",
+    [PivotIndex(), PivotIndex(block_rows=50), PivotIndex(described_by=6, min_shared=2, block_rows=50)],
+    ids=["whole lists", "tiles", "divided lists"],
+)
+def test_large_families_are_counted_once_over_lists_and_tiles(spark, index):
     random = np.random.default_rng(1)
     units = unit(random.normal(size=(600, 32)))
     family, copies = turned(units[[0] * 300], 0.995, random), units[[0] * 40 + [1] * 60]
     chain = [np.cos(angle) * units[2] + np.sin(angle) * units[3] for angle in np.arange(0, 3, 0.25)]
     vectors = random.permutation(np.vstack([units, family, copies, chain])).astype(np.float32)
-    found = grouped(spark, enumerate(vectors.tolist()), index=PivotIndex(block_rows=block_rows))
+    found = grouped(spark, enumerate(vectors.tolist()), index=index)
     links = all_links(vectors)
     assert [row["n_links"] for row in found] == list(links.sum(axis=1))
     assert [row["component_id"] for row in found] == least_reachable(len(vectors), np.argwhere(links).tolist())
