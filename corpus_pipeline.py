@@ -16,9 +16,9 @@ from reelwright.llm.runtime import staged
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are clearly in none of the languages that the labelled ones teach.
+    """Drop the documents that are not clearly in one of the languages that the labelled ones teach.
 
-    Null texts and those without a letter go. A document needs no label or id of its own to stay.
+    Mixed texts go, as do null ones and those without a letter. A document needs no label or id of its own to stay.
     """
     return keep_languages(docs, train_language_model(docs))
 
