@@ -101,8 +101,7 @@ def statistics_after(index: SearchIndex, removed: DataFrame, added: SearchIndex)
 def search(index: SearchIndex, phrases: DataFrame, count: int = 50, fuzzy: bool = False) -> DataFrame:
     """The most relevant films for each ``phrase``, with the number of all its hits."""
     hits = _hits(index, phrases, fuzzy)
-    shortlists = top_rows(hits, ["phrase", "shard"], _by_relevance(), count)
-    best = top_rows(shortlists, ["phrase"], _by_relevance(), count)
+    best = top_rows(hits, ["phrase"], _by_relevance(), count)
     return best.join(_totals(hits), "phrase").select("phrase", "place", "film_id", "score", "total_hits")
 
 

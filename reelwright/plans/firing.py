@@ -16,7 +16,7 @@ from reelwright.operators.dispatch import DAILY_CAP, AudienceSize, Rule
 from reelwright.operators.keyed import union_all
 from reelwright.operators.rule_sql import RuleError, audience_of, run_query
 from reelwright.plans.warehouse import RECIPES, Warehouse
-from reelwright.session import in_parallel, isolated_session, literal_rows, materialize
+from reelwright.session import in_parallel, isolated_session, literal_rows, materialize, side_by_side
 from reelwright.sources.run_ledger import Run, RunLedger
 from reelwright.sources.store import Store
 
@@ -80,7 +80,7 @@ def fire(
         return
     started = time.monotonic()
     distinct_rules = list(dict.fromkeys(run.rule for run in turns.values()))
-    history, selected = ledger.history(), select(distinct_rules)
+    history, selected = side_by_side(ledger.store.spark, ledger.history, lambda: select(distinct_rules))
     audiences = {turn: selected[run.rule] for turn, run in turns.items()}
     rules = {turn: run.rule for turn, run in turns.items()}
     live = {turn: run.rule for turn, run in turns.items() if not run.is_dry_run}

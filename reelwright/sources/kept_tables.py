@@ -18,7 +18,7 @@ from reelwright.operators.skew import measure
 from reelwright.session import literal_rows, materialize
 from reelwright.sources.keyed_table import KeyedTable
 from reelwright.sources.schemas import SCHEMAS
-from reelwright.sources.store import Store, replace
+from reelwright.sources.store import Store, Write, replace
 from reelwright.sources.tables import read_table, table_fingerprint
 
 LAYOUTS = {
@@ -45,25 +45,10 @@ def stored_copy(store: Store, name: str) -> KeyedTable:
 
 def kept_table(store: Store, source_dir: str, name: str) -> KeyedTable:
     """A store's copy of a source table, made or brought in step with the source."""
-    table, hashes = stored_copy(store, name), f"{name}_source_hashes"
-    fingerprint = table_fingerprint(store.spark, source_dir, name)
-    if store.mark(hashes) == fingerprint:
-        return table
-    source = read_table(store.spark, source_dir, name)
-    hashed_values = ", ".join(f"{column}, isnull({column})" for column in source.columns)
-    source = source.withColumn("row_hash", F.expr(f"xxhash64({hashed_values})"))
-    if name == "user_events":
-        source = as_stored_events(source)
-    if store.has(hashes):
-        changed = materialize(without(source, store.read(hashes), [*table.keys, "row_hash"]).drop("row_hash"))
-        gone = [without(store.read(hashes), source, table.keys)] if name in MIRRORED else []
-        merge = table.upsert(changed, measure(union_all([changed, *gone]).select(*table.keys)))
-    elif table.exists():
-        own_keys = measure(table.read().select(*table.keys))
-        merge = table.insert(without(source, own_keys.join_side, table.keys).drop("row_hash"))
-    else:
-        merge = table.overwrite(source.drop("row_hash"))
-    store.commit(merge, replace(hashes, source.select(*table.keys, "row_hash")), marks={hashes: fingerprint})
+    table, fingerprint = stored_copy(store, name), table_fingerprint(store.spark, source_dir, name)
+    with store.lock(name):
+        if store.mark(f"source:{name}") != fingerprint:
+            store.commit(*_source_changes(table, source_dir), marks={f"source:{name}": fingerprint})
     return table
 
 
@@ -89,3 +74,23 @@ def current_fingerprint(store: Store, source_dir: str, name: str) -> str:
 def as_stored_events(events: DataFrame) -> DataFrame:
     """Events with all columns of the stored event table; those that they lack are null."""
     return union_all([literal_rows(events.sparkSession, [], STORED_EVENT), events])
+
+
+def _source_changes(table: KeyedTable, source_dir: str) -> list[Write]:
+    """The writes that merge in what has changed in the source, and note how it is now."""
+    store, name, hashes = table.store, table.name, f"{table.name}_source_hashes"
+    source = read_table(store.spark, source_dir, name)
+    hashed_values = ", ".join(f"{column}, isnull({column})" for column in source.columns)
+    source = source.withColumn("row_hash", F.expr(f"xxhash64({hashed_values})"))
+    if name == "user_events":
+        source = as_stored_events(source)
+    if store.has(hashes):
+        changed = materialize(without(source, store.read(hashes), [*table.keys, "row_hash"]).drop("row_hash"))
+        gone = [without(store.read(hashes), source, table.keys)] if name in MIRRORED else []
+        merge = table.upsert(changed, measure(union_all([changed, *gone]).select(*table.keys)))
+    elif table.exists():
+        own_keys = measure(table.read().select(*table.keys))
+        merge = table.insert(without(source, own_keys.join_side, table.keys).drop("row_hash"))
+    else:
+        merge = table.overwrite(source.drop("row_hash"))
+    return [merge, replace(hashes, source.select(*table.keys, "row_hash"))]

@@ -74,12 +74,16 @@ class Store:
         self.folder = Folder(spark, root or scratch_folder(spark, "store"))
         self.version, self._state = self._latest(known=0)
         self._own_folders: set[str] = set()
-        self._lock = threading.Lock()
+        self._locks: dict[str, threading.Lock] = {}
 
     def reopen(self) -> None:
         """See what others have committed since."""
         self.version, self._state = self._latest(self.version)
 
+    def lock(self, name: str) -> threading.Lock:
+        """What keeps this object's threads from doing the same piece of work at once."""
+        return self._locks.setdefault(name, threading.Lock())
+
     def has(self, table: str) -> bool:
         return table in self._state["tables"]
 
@@ -113,7 +117,7 @@ class Store:
     def commit(self, *writes: Write, marks: dict[str, Any] | None = None) -> None:
         """Carry out the writes, one per table, then make them and the marks visible in one step."""
         written = dict(zip(writes, in_parallel(self.spark, self._write_rows, writes), strict=True))
-        with self._lock:
+        with self.lock("commits"):
             tables = {write.table: self._entry_after(write, folders) for write, folders in written.items()}
             changes = {"tables": tables, "marks": marks or {}}
             version, latest = self._latest(self.version)
