@@ -12,7 +12,7 @@ from fractions import Fraction
 from itertools import accumulate, cycle, islice
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.llm.documents import one_row_per, text_hash, unwrapped, wrapped
@@ -153,6 +153,6 @@ def _cut_into_blocks(planned: DataFrame, block_words: int, seed: int) -> DataFra
     )
 
 
-def _key():
+def _key() -> Column:
     """The document key as one value, in which nulls are equal, so that a grouping's partitions serve a join too."""
     return F.struct(*DOCUMENT_KEY).alias("key")

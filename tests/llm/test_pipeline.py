@@ -6,7 +6,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from reelwright.llm.queries import default_tokenizer
 from reelwright.llm.runtime import staged
-from tests.comparison import rows_of
+from tests.comparison import rows_of, values
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 
@@ -39,6 +39,23 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize(
+    ("name", "staying"),
+    [
+        ("language_id", [None, 2, 3, 3]),
+        ("line_dedup", [None, None, 0, 1, 2, 3, 3]),
+        ("near_dedup", [None, None, 0, 1, 2, 3]),
+        ("source_mix", [None, 2, 3, 3]),
+        ("bpe_encode", [None, None, 0, 1, 2, 3, 3]),
+    ],
+)
+def test_each_stage_takes_odd_rows_by_itself(spark, tmp_path, name, staying):
+    repeated = {"doc_id": 3, "text": "twice over", "lang": "en"}
+    rows = [None, "", "long " * 50_000, repeated, repeated, {"doc_id": None, "text": "nameless"}]
+    docs = documents(spark, [*rows, {"doc_id": None, "n_chars": None}])
+    assert values(dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path)), "doc_id") == staying
+
+
 @pytest.mark.parametrize("rows", [[], [{"text": "the only text", "lang": "en"}]])
 def test_the_whole_pipeline_on_the_smallest_corpora(spark, tmp_path, rows):
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
