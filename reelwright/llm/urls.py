@@ -21,6 +21,7 @@ from reelwright.session import materialize
 LEVELS = ["suffix", "domain", "site"]
 # The least and the most pages that a prior may count for.
 MIN_STRENGTH, MAX_STRENGTH = 2.0, 1000.0
+FULL_WEIGHT_PAGES = 50
 # Labels that form a public suffix together with a two-letter country code, as in co.uk.
 COUNTRY_SECOND_LEVELS = ["ac", "co", "com", "edu", "go", "gov", "ne", "net", "or", "org"]
 # Words in an address that are typical of gambling, pornography and junk advertising.
@@ -141,10 +142,12 @@ def _shrink(members: DataFrame) -> DataFrame:
     """Update each member's ``prior`` share with its own pages, into ``bad_share`` and the pages it rests on.
 
     The prior's strength comes from the method of moments: the squared residuals exceed those of a
-    binomial by the correlation of pages within a member. Members count alike, however large.
+    binomial by the correlation of pages within a member. Members count by their pages up to a limit,
+    so that neither a tiny one's luck nor a huge one's size decides.
     """
-    squared_residual = F.expr("pow(bad - pages * prior, 2) / (pages * prior * (1 - prior))")
-    correlation = F.sum((squared_residual - 1) / F.col("pages")) / F.sum(1 - 1 / F.col("pages"))
+    weight, variance = f"least(pages - 1, {FULL_WEIGHT_PAGES})", "prior * (1 - prior)"
+    excess = F.expr(f"{weight} * (pow(bad / pages - prior, 2) - {variance} / pages)")
+    correlation = F.try_divide(F.sum(excess), F.sum(F.expr(f"{weight} * {variance} * (1 - 1 / pages)")))
     (estimate,) = members.where("pages > 1").agg(correlation).first()
     if estimate is None:
         strength = MIN_STRENGTH
