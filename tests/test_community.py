@@ -104,6 +104,18 @@ def test_loads_may_come_late_and_twice(spark, table, target_dir, merged):
     assert 0 < len(invalid) == len(set(invalid))
 
 
+@pytest.mark.parametrize("merged", [community.RATINGS, community.BOOKMARKS], ids=lambda table: table.name)
+def test_a_recent_load_reads_only_the_recent_weeks_of_the_journal(spark, table, target_dir, monkeypatch, merged):
+    calls, store, opened = tangled_calls(), Store(spark, target_dir), set()
+    late = [call for call in calls if call["called_at"] > ago(days=11) and call["call_id"] % 2]
+    merged.merge(store, table("community_calls", [call for call in calls if call not in late]))
+    read_folders = store.read_folders
+    monkeypatch.setattr(store, "read_folders", lambda name, parts: opened.update(parts) or read_folders(name, parts))
+    merged.merge(store, table("community_calls", late))
+    assert_same_rows(rows_of(merged.stored(store).read()), getattr(Service.after(calls), merged.name).values())
+    assert min(folder.rpartition("=")[2] for folder in opened if folder.startswith(merged.journal)) == "2025-03-03"
+
+
 def test_one_live_review_per_user_and_film(table, any_group_size):
     calls = tangled_calls()
     live = reviews.live_reviews(table("community_calls", calls))
