@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,25 +28,47 @@ REVIEW_KINDS = ("review", "edit_review", "delete_review")
 INCREMENT = timedelta(days=1)
 
 
+@dataclass(frozen=True)
+class ReviewHistory:
+    """``attempts`` has the ids and week of each call that writes a review; ``since``, all calls from a week on."""
+
+    attempts: DataFrame
+    since: Callable[[str], DataFrame]
+
+    def rivals(self, named: DataFrame) -> tuple[Measured, DataFrame]:
+        """The authors and films of the named reviews, and the calls on all reviews of those authors on those films.
+
+        No call counts before its review was written, so the weeks before the oldest of them are not read.
+        """
+        scope = measure(_about(self.attempts, named).select(*USER_FILM).dropna().distinct())
+        ids = measure(self.attempts.join(scope.join_side, USER_FILM, "left_semi").select("review_id").distinct())
+        weeks = partition_values(self.attempts.join(ids.join_side, "review_id", "left_semi"), "week")
+        return scope, self.since(min(weeks, default=str(date.max))).join(ids.join_side, "review_id", "left_semi")
+
+
 @dataclass(frozen=True)
 class CallTable:
     """A table that follows from calls of some kinds; ``derive`` gives its rows from calls.
 
     If a key's row sums up all its past, as for ratings, a load needs only the journal from its own
-    earliest week on. Otherwise ``narrow`` takes all calls and the new ones, and gives the keys that
-    the new ones may change together with the calls that decide those keys.
+    earliest week on. Otherwise ``narrow`` takes the reviews' history and the new calls, and gives the
+    keys that those may change together with the calls that decide those keys.
     """
 
     name: str
     keys: list[str]
     kinds: tuple[str, ...]
     derive: Callable[[DataFrame], DataFrame]
-    narrow: Callable[[DataFrame, DataFrame], tuple[Measured, DataFrame]] | None = None
+    narrow: Callable[[ReviewHistory, DataFrame], tuple[Measured, DataFrame]] | None = None
 
     @property
     def journal(self) -> str:
         return f"{self.name}_calls"
 
+    @property
+    def attempts(self) -> str:
+        return f"{self.name}_attempts"
+
     def stored(self, store: Store) -> KeyedTable:
         return KeyedTable(store, self.name, self.keys)
 
@@ -65,7 +87,7 @@ class CallTable:
                 return
             new_calls = unseen.rows
             if self.narrow:
-                scope, deciding = self.narrow(store.read(self.journal).unionByName(new_calls), new_calls)
+                scope, deciding = self.narrow(self._review_history(store, new_calls), new_calls)
             else:
                 scope, deciding = unseen, self._recent_calls(store, unseen)
             rows = self.derive(materialize(deciding)).join(scope.join_side, self.keys, "left_semi")
@@ -74,30 +96,37 @@ class CallTable:
             change = table.overwrite(self.derive(new_calls))
             new_calls = new_calls.distinct()
         invalid = new_calls.where(~F.coalesce(community.is_valid(*self.kinds), F.lit(False))).drop("week")
-        store.commit(change, append(self.journal, new_calls, "week"), append(f"{self.name}_invalid_calls", invalid))
+        writes = [change, append(self.journal, new_calls, "week"), append(f"{self.name}_invalid_calls", invalid)]
+        if self.narrow:
+            writes.append(append(self.attempts, _attempts(new_calls)))
+        store.commit(*writes)
+
+    def _journal_since(self, store: Store, first_week: str) -> DataFrame:
+        return store.read(self.journal, {week for week in store.partitions(self.journal) if week >= first_week})
 
     def _recent_calls(self, store: Store, new_calls: Measured) -> DataFrame:
         """The calls on the new ones' keys from the earliest new week on, and the stored rows for all before."""
-        first_week = min(partition_values(new_calls.rows, "week"))
-        since = store.read(self.journal, {week for week in store.partitions(self.journal) if week >= first_week})
+        since = self._journal_since(store, min(partition_values(new_calls.rows, "week")))
         stand_ins = community.as_calls(self.stored(store).lookup(new_calls), self.kinds[0])
         return union_all([new_calls.rows, since.join(new_calls.join_side, self.keys, "left_semi"), stand_ins])
 
+    def _review_history(self, store: Store, new_calls: DataFrame) -> ReviewHistory:
+        attempts = store.read(self.attempts).unionByName(_attempts(new_calls))
+        return ReviewHistory(attempts, lambda week: self._journal_since(store, week).unionByName(new_calls))
+
 
-def _rival_reviews(calls: DataFrame, named: DataFrame) -> tuple[Measured, DataFrame]:
-    """The authors and films of the named reviews, and the calls on all reviews of those authors on those films."""
-    attempts = calls.where("kind = 'review'")
-    scope = measure(_about(attempts, named).select(*USER_FILM).dropna().distinct())
-    return scope, _about(calls, attempts.join(scope.join_side, USER_FILM, "left_semi"))
+def _attempts(calls: DataFrame) -> DataFrame:
+    return calls.where("kind = 'review' AND review_id IS NOT NULL").select("review_id", *USER_FILM, "week")
 
 
-def _shaken_votes(calls: DataFrame, new_calls: DataFrame) -> tuple[Measured, DataFrame]:
+def _shaken_votes(history: ReviewHistory, new_calls: DataFrame) -> tuple[Measured, DataFrame]:
     """New votes, and all votes on a review whose fate may have changed."""
     is_vote = F.col("kind").isin("vote", "unvote")
-    _, shaken = _rival_reviews(calls, new_calls.where(~is_vote))
+    _, shaken = history.rivals(new_calls.where(~is_vote))
     scope = measure(shaken.unionByName(new_calls).where(is_vote).select(*USER_REVIEW).dropna().distinct())
-    _, review_calls = _rival_reviews(calls.where(~is_vote), scope.rows)
-    return scope, review_calls.unionByName(calls.where(is_vote).join(scope.join_side, USER_REVIEW, "left_semi"))
+    _, calls = history.rivals(scope.rows)
+    votes = calls.where(is_vote).join(scope.join_side, USER_REVIEW, "left_semi")
+    return scope, calls.where(~is_vote).unionByName(votes)
 
 
 def _about(calls: DataFrame, named: DataFrame) -> DataFrame:
@@ -111,7 +140,7 @@ REVIEWS = CallTable(
     USER_FILM,
     REVIEW_KINDS,
     lambda calls: reviews.reviews(calls, reviews.live_reviews(calls)),
-    _rival_reviews,
+    ReviewHistory.rivals,
 )
 VOTES = CallTable(
     "review_votes",
