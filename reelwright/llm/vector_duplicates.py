@@ -5,6 +5,9 @@ few. Two vectors that meet in a list and share enough pivots are verified by the
 Tellez, Chávez and Navarro, "Succinct Nearest Neighbor Search", 2011). A very long list is divided by a
 second shared pivot, and any list is cut into blocks and searched tile by tile. A tile reports one row
 per vector, never its pairs, so a large family of near copies takes bounded memory in every task.
+
+The lists hold a vector rounded to a byte per number, which rules out most candidates with certainty.
+Only the vectors that still have one travel in full, to the tiles in which they have it.
 """
 
 import math
@@ -27,6 +30,8 @@ IS_COMPARABLE = (
 )
 # The most numbers in the sample from which the pivots are picked, and so in their broadcast.
 MAX_PIVOT_VALUES = 2**24
+# Pivots are numbered in two bytes.
+MAX_PIVOTS = 2**15
 # An inverted list; ``second`` is -1 unless the list had to be divided.
 LIST = ["length", "pivot", "second"]
 
@@ -76,20 +81,23 @@ def find_vector_duplicates(vectors: DataFrame, min_cosine: float = 0.9, index: P
 
 def _search(distinct: DataFrame, min_cosine: float, index: PivotIndex) -> DataFrame:
     """Per tile and linked vector: its links there, and the ``neighbour`` that stands for its group in the tile."""
-    pivots = _nearest_pivots(distinct, _pick_pivots(distinct, min_cosine, index), index.described_by)
-    listed = staged(distinct.withColumn("pivots", pivots), "pivot-orders").selectExpr(
-        "*", "size(embedding) AS length", f"explode(slice(pivots, 1, {index.listed_under:d})) AS pivot"
+    described = staged(_described(distinct, _pick_pivots(distinct, min_cosine, index), index), "pivot-orders")
+    tiles = _tiles(described, index)
+    candidates = tiles.groupBy(*LIST, *TILE).applyInArrow(
+        lambda tile: _retrieve(tile, min_cosine, index), tiles.drop("rounded").schema
     )
+    in_full = attach(distinct, staged(candidates, "vector-candidates"), "key")
+    returns = distinct.selectExpr("key", "node", "node AS neighbour", "copies AS n_links").schema
+    return in_full.groupBy(*LIST, *TILE).applyInArrow(lambda tile: _verify(tile, min_cosine, index), returns)
+
+
+def _tiles(described: DataFrame, index: PivotIndex) -> DataFrame:
+    """Each vector in every tile of every list that it is searched in."""
+    listed = described.withColumn("pivot", F.explode(F.slice("pivots", 1, index.listed_under)))
     listed = _divide_long_lists(listed, index)
     lists = listed.groupBy(*LIST).agg(F.ceil(F.count("*") / index.block_rows).alias("blocks")).where("blocks > 1")
     sized = attach(listed, lists, LIST, "left").fillna(1, "blocks")
-    tiles = deal_into_tiles(sized, F.pmod(F.xxhash64("key"), "blocks"), F.col("blocks")).drop("blocks")
-
-    def search_tile(tile: pa.Table) -> pa.Table:
-        return _search_tile(tile, min_cosine, index)
-
-    returns = distinct.selectExpr("key", "node", "node AS neighbour", "copies AS n_links").schema
-    return tiles.groupBy(*LIST, *TILE).applyInArrow(search_tile, returns)
+    return deal_into_tiles(sized, F.pmod(F.xxhash64("key"), "blocks"), F.col("blocks")).drop("blocks")
 
 
 def _divide_long_lists(listed: DataFrame, index: PivotIndex) -> DataFrame:
@@ -111,7 +119,7 @@ def _pick_pivots(distinct: DataFrame, min_cosine: float, index: PivotIndex) -> n
     count, length = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()
     if not count:
         return np.ones((1, 1), np.float32)
-    wanted = max(1, min(index.max_pivots, MAX_PIVOT_VALUES // length, 4 * math.isqrt(count)))
+    wanted = max(1, min(index.max_pivots, MAX_PIVOTS, MAX_PIVOT_VALUES // length, 4 * math.isqrt(count)))
     shortlist = distinct.where(F.pmod(F.xxhash64("key"), F.lit(count)) < 2 * wanted + 50)
     sample = shortlist.orderBy("key").limit(wanted).select("embedding").toArrow()["embedding"].combine_chunks()
     pivots, picked = _unit_rows(sample, length).astype(np.float32), 0
@@ -122,26 +130,56 @@ def _pick_pivots(distinct: DataFrame, min_cosine: float, index: PivotIndex) -> n
     return pivots[:picked]
 
 
-def _nearest_pivots(rows: DataFrame, pivots: np.ndarray, count: int) -> Column:
-    """The numbers of the pivots nearest to ``embedding``, the nearest first."""
-    shared = rows.sparkSession.sparkContext.broadcast(pivots)
-    count, length, step = min(count, len(pivots)), pivots.shape[1], max(1, 2**21 // max(pivots.shape))
-
-    @F.arrow_udf("array<int>")
+def _described(distinct: DataFrame, pivots: np.ndarray, index: PivotIndex) -> DataFrame:
+    """Each key with its vector's length, its nearest ``pivots`` in order, and its numbers ``rounded`` to bytes."""
+    shared = distinct.sparkSession.sparkContext.broadcast(pivots)
+    count, length, step = min(index.described_by, len(pivots)), pivots.shape[1], max(1, 2**21 // max(pivots.shape))
+
+    def describe_some(embeddings: pa.Array) -> pa.Array:
+        units = _unit_rows(embeddings, length)
+        distances = -units @ shared.value.T
+        nearest = np.argpartition(distances, count - 1, axis=1)[:, :count]
+        orders = np.take_along_axis(nearest, np.argsort(np.take_along_axis(distances, nearest, 1), axis=1), 1)
+        rounded = np.rint(127 * units / np.abs(units).max(axis=1, keepdims=True)).astype(np.int8)
+        sizes = pc.list_value_length(embeddings).to_pylist()
+        fields = {
+            "pivots": pa.FixedSizeListArray.from_arrays(orders.ravel(), count).cast(pa.list_(pa.int16())),
+            "rounded": pa.array([row[:size].tobytes() for row, size in zip(rounded, sizes, strict=True)]),
+        }
+        return pa.record_batch(fields).to_struct_array()
+
+    @F.arrow_udf("pivots ARRAY<SMALLINT>, rounded BINARY")
     def describe(embeddings: pa.Array) -> pa.Array:
-        orders = np.empty((len(embeddings), count), np.int32)
-        for start in range(0, len(embeddings), step):
-            distances = -_unit_rows(embeddings[start : start + step], length) @ shared.value.T
-            nearest = np.argpartition(distances, count - 1, axis=1)[:, :count]
-            by_distance = np.argsort(np.take_along_axis(distances, nearest, 1), axis=1)
-            orders[start : start + step] = np.take_along_axis(nearest, by_distance, 1)
-        return pa.FixedSizeListArray.from_arrays(orders.ravel(), count).cast(pa.list_(pa.int32()))
+        return pa.concat_arrays([describe_some(embeddings[at : at + step]) for at in range(0, len(embeddings), step)])
+
+    described = distinct.select("key", F.size("embedding").alias("length"), describe("embedding").alias("description"))
+    return described.select("key", "length", "description.*")
 
-    return describe("embedding")
 
+def _retrieve(tile: pa.Table, min_cosine: float, index: PivotIndex) -> pa.Table:
+    """The rows of a tile that have a candidate which the rounded vectors cannot rule out."""
+    rounded = np.frombuffer(b"".join(tile["rounded"].to_pylist()), np.int8).reshape(len(tile), -1).astype(float)
+    # Rounding moves each number by a half at most, and so turns a vector by this angle at most.
+    errors = np.arcsin(np.minimum(math.sqrt(rounded.shape[1]) / 2 / np.linalg.norm(rounded, axis=1), 1))
+    first, second, cosines = _candidates(tile, rounded, index)
+    may_link = np.arccos(cosines.clip(-1, 1)) - errors[first] - errors[second] <= math.acos(min_cosine)
+    return tile.drop_columns("rounded").take(np.union1d(first[may_link], second[may_link]))
 
-def _search_tile(tile: pa.Table, min_cosine: float, index: PivotIndex) -> pa.Table:
-    length, pivot, second_pivot, low, high = (tile[name][0].as_py() for name in LIST + TILE)
+
+def _verify(tile: pa.Table, min_cosine: float, index: PivotIndex) -> pa.Table:
+    """The rows of a tile that are linked in it, judged on the vectors themselves."""
+    values = _scaled_rows(tile["embedding"].combine_chunks(), tile["length"][0].as_py())
+    first, second, cosines = _candidates(tile, values, index)
+    first, second, copies = first[cosines >= min_cosine], second[cosines >= min_cosine], tile["copies"].to_numpy()
+    n_links = np.bincount(first, copies[second], len(tile)) + np.bincount(second, copies[first], len(tile))
+    neighbours = least_reachable(tile["node"], first, second)
+    found = {"key": tile["key"], "node": tile["node"], "neighbour": neighbours, "n_links": n_links.astype(np.int64)}
+    return pa.table(found).filter(n_links > 0)
+
+
+def _candidates(tile: pa.Table, values: np.ndarray, index: PivotIndex) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The two row numbers of each pair that is this tile's and shares enough pivots, and the cosine of its values."""
+    _, pivot, second_pivot, low, high = (tile[name][0].as_py() for name in LIST + TILE)
     orders = pc.list_flatten(tile["pivots"]).to_numpy().reshape(len(tile), -1)
     left, right = sides(tile)
 
@@ -157,16 +195,9 @@ def _search_tile(tile: pa.Table, min_cosine: float, index: PivotIndex) -> pa.Tab
     has_right, has_left = is_candidate.any(axis=1), is_candidate.any(axis=0)
     left, right = left[has_right], right[has_left]
 
-    values = _scaled_rows(tile["embedding"].combine_chunks(), length)
-    norms = np.linalg.norm(values, axis=1)
-    cosines = values[left] @ values[right].T / np.outer(norms[left], norms[right])
-    rows, columns = np.nonzero(is_candidate[has_right][:, has_left] & (cosines >= min_cosine))
-    first, second, copies = left[rows], right[columns], tile["copies"].to_numpy()
-
-    n_links = np.bincount(first, copies[second], len(tile)) + np.bincount(second, copies[first], len(tile))
-    neighbours = least_reachable(tile["node"], first, second)
-    found = {"key": tile["key"], "node": tile["node"], "neighbour": neighbours, "n_links": n_links.astype(np.int64)}
-    return pa.table(found).filter(n_links > 0)
+    rows, columns = np.nonzero(is_candidate[has_right][:, has_left])
+    first, second, norms = left[rows], right[columns], np.linalg.norm(values, axis=1)
+    return first, second, (values[left] @ values[right].T)[rows, columns] / (norms[first] * norms[second])
 
 
 def _shared_counts(left: np.ndarray, right: np.ndarray) -> np.ndarray:

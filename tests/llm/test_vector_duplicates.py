@@ -63,6 +63,13 @@ def test_large_families_are_counted_once_over_lists_and_tiles(spark, index):
     assert all(row["kept"] == (row["vec_id"] == row["component_id"]) for row in found)
 
 
+def test_a_link_that_rests_on_numbers_too_small_for_a_byte_is_found(spark):
+    faint = [0.0039] * 8000
+    vectors = np.array([[1, 0.24, *faint], [1, -0.24, *faint]])
+    assert all_links(vectors).any() and not all_links(np.rint(127 * vectors)).any()
+    assert [row["n_links"] for row in grouped(spark, enumerate(vectors.tolist()))] == [1, 1]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [np.inf, 1.0], [-np.inf, 1.0]] * 2
     rows = [*enumerate(unusable), (20, [1e300, 2e300]), (21, [1e-300, 2e-300]), (22, [1.0, 2.0, 0.0])]
