@@ -116,6 +116,26 @@ def test_a_recent_load_reads_only_the_recent_weeks_of_the_journal(spark, table,
     assert min(folder.rpartition("=")[2] for folder in opened if folder.startswith(merged.journal)) == "2025-03-03"
 
 
+@pytest.mark.parametrize("merged", [community.REVIEWS, community.VOTES], ids=lambda table: table.name)
+def test_a_load_reads_the_journal_only_from_its_oldest_review_on(spark, table, target_dir, monkeypatch, merged):
+    def call(kind: str, days: int, review_id: str, film_id: str | None = None) -> dict:
+        ids = {"user_id": "u", "review_id": review_id, "film_id": film_id}
+        return ids | {"kind": kind, "called_at": ago(days=days), "title": "", "review_text": f"day {days}", "score": 1}
+
+    past = [call("review", 60, "old", "a"), call("vote", 50, "old"), call("vote", 40, "new")]
+    past += [call("review", 10, "new", "b"), call("vote", 9, "new")]
+    recent = [call("edit_review", 1, "new"), call("vote", 1, "new"), call("review", 1, "rival", "b")]
+    unknown = [call("edit_review", 1, "unknown"), call("vote", 1, "unknown")]
+    calls, store, opened = complete("community_calls", past + recent + unknown), Store(spark, target_dir), set()
+    merged.merge(store, table("community_calls", calls[:5]))
+    read_folders = store.read_folders
+    monkeypatch.setattr(store, "read_folders", lambda name, parts: opened.update(parts) or read_folders(name, parts))
+    for load in (calls[5:8], calls[8:]):
+        merged.merge(store, table("community_calls", load))
+    assert_same_rows(rows_of(merged.stored(store).read()), getattr(Service.after(calls), merged.name).values())
+    assert min(folder.rpartition("=")[2] for folder in opened if folder.startswith(merged.journal)) == "2025-03-03"
+
+
 def test_one_live_review_per_user_and_film(table, any_group_size):
     calls = tangled_calls()
     live = reviews.live_reviews(table("community_calls", calls))
