@@ -9,6 +9,7 @@ Everything here is a Spark SQL expression; no Python runs on the executors.
 """
 
 import string
+from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -37,7 +38,12 @@ class Rule(NamedTuple):
 
 
 def judge_urls(
-    pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule] = (), max_bad_share: float = 0.5, z: float = 1.645
+    pages: DataFrame,
+    outcomes: DataFrame,
+    rules: Sequence[Rule] = (),
+    max_bad_share: float = 0.5,
+    z: float = 1.645,
+    public_suffixes: Sequence[str] = (),
 ) -> DataFrame:
     """Per row of (page_id, url): page_id, host, path, rule, verdict, bad_share and bad_share_bound.
 
@@ -45,13 +51,14 @@ def judge_urls(
     blocked if even the lower bound of its host's posterior share of bad pages, ``z`` standard scores
     down, is over ``max_bad_share``. ``outcomes`` holds labelled pages as (url, is_bad); a null label
     counts for nothing, and repeated rows each count. Without any label, nothing is blocked.
+    ``public_suffixes`` is as in ``host_reputation``.
 
     The host runs from the first ``://`` to the next ``/``, ``?`` or ``#``, with A to Z in lower case.
     A url that is null or lacks ``://`` has an empty host and path, and is judged as that host.
     Ids may be null or repeated, other columns are ignored, and no rows give no rows.
     """
     addresses = pages.select("page_id", _host("url").alias("host"), _url_part("url", 2).alias("path"))
-    reputation = host_reputation(addresses.select("host"), outcomes, z).select("host", "bad_share", "bad_share_bound")
+    reputation = host_reputation(addresses.select("host"), outcomes, z, public_suffixes).drop(*LEVELS)
     by_reputation = F.when(F.col("bad_share_bound") > max_bad_share, "block").otherwise("allow")
     return (
         attach(addresses, reputation, "host")
@@ -61,15 +68,22 @@ def judge_urls(
     )
 
 
-def host_reputation(hosts: DataFrame, outcomes: DataFrame, z: float = 1.645) -> DataFrame:
-    """Per distinct ``host`` of either input: its levels, its posterior ``bad_share`` and that share's lower bound."""
+def host_reputation(
+    hosts: DataFrame, outcomes: DataFrame, z: float = 1.645, public_suffixes: Sequence[str] = ()
+) -> DataFrame:
+    """Per distinct ``host`` of either input: its levels, its posterior ``bad_share`` and that share's lower bound.
+
+    A suffix is the last label, or a form like ``co.uk``. ``public_suffixes`` adds entries in the
+    notation of the public suffix list, such as ``github.io``, ``*.ck`` or ``!www.ck``, so that the
+    tenants of a hosting service are domains of their own.
+    """
     labelled = outcomes.select(_host("url").alias("host"), F.col("is_bad").cast("boolean"))
     counts = (
         labelled.unionByName(hosts.select("host"), allowMissingColumns=True)
         .groupBy("host")
         .agg(F.count("is_bad").alias("pages"), F.count_if("is_bad").alias("bad"))
     )
-    counts = materialize(_with_levels(counts))
+    counts = materialize(_with_levels(counts, public_suffixes))
     pages, bad = counts.agg(F.sum("pages"), F.sum("bad")).first()
 
     posterior = None
@@ -81,10 +95,30 @@ def host_reputation(hosts: DataFrame, outcomes: DataFrame, z: float = 1.645) ->
             parents = LEVELS[: depth - 1]
             members = attach(members, posterior.select(*parents, F.col("bad_share").alias("prior")), parents)
         posterior = _shrink(materialize(members))
-    bounded = posterior.select(*LEVELS, "bad_share", _lower_bound(z).alias("bad_share_bound"))
+    bounded = with_beta_bound(posterior, z).select(*LEVELS, "bad_share", "bad_share_bound")
     return attach(counts.select("host", *LEVELS), bounded, LEVELS)
 
 
+def with_beta_bound(posteriors: DataFrame, z: float) -> DataFrame:
+    """Add ``bad_share_bound``: the quantile of each beta posterior that lies ``z`` standard scores down.
+
+    A posterior is given by its mean ``bad_share`` and the sum of its two shapes, ``evidence``. Spark
+    SQL has no beta quantile, so this is Paulson's approximation (1942), which takes the cube roots of
+    the gamma variables behind the odds as normal and is off by less than 0.02. It fails for a shape
+    near 0, so a host counts as having half a good page at least, which can only lower its bound.
+    """
+    bad, good = F.expr("bad_share * evidence"), F.expr("greatest((1 - bad_share) * evidence, 0.5D)")
+    p, q = F.col("bad_variance"), F.col("good_variance")
+    spread = z * F.sqrt(q * (1 - p) ** 2 + p * (1 - q) ** 2 - z**2 * p * q)
+    root = F.when(1 - p > z * F.sqrt(p), ((1 - p) ** 2 - z**2 * p) / ((1 - p) * (1 - q) + spread)).otherwise(0)
+    return (
+        posteriors.withColumns({"bad_variance": 1 / (9 * bad), "good_variance": 1 / (9 * good)})
+        .withColumn("odds", bad / good * root**3)
+        .withColumn("bad_share_bound", F.expr("odds / (1 + odds)"))
+        .drop("bad_variance", "good_variance", "odds")
+    )
+
+
 def page_outcomes(
     pages: DataFrame, min_chars: int = 200, max_symbol_share: float = 0.05, spam_terms: Sequence[str] = SPAM_TERMS
 ) -> DataFrame:
@@ -123,21 +157,41 @@ def _longest_fitting(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*tried, F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
-def _with_levels(hosts: DataFrame) -> DataFrame:
+def _with_levels(hosts: DataFrame, public_suffixes: Sequence[str]) -> DataFrame:
     """Add ``site``, the host without user, port and final dot, and its registered domain and suffix.
 
     A numeric address is its own domain and has an empty suffix.
     """
-    suffix = rf"(?:{'|'.join(COUNTRY_SECOND_LEVELS)})\.[a-z]{{2}}|[^.]*"
     is_numeric = F.col("site").rlike(r"^[0-9.]+$|^\[")
-    domain = F.regexp_extract("site", rf"(?:^|\.)((?:[^.]+\.)?(?:{suffix}))\z", 1)
+    domain, suffix = F.expr("substring_index(site, '.', -labels - 1)"), F.expr("substring_index(site, '.', -labels)")
     return (
         hosts.withColumn("site", F.regexp_replace(F.substring_index("host", "@", -1), r"\.?(:[0-9]*)?\z", ""))
+        .withColumn("labels", _suffix_labels(public_suffixes))
         .withColumn("domain", F.when(is_numeric, F.col("site")).otherwise(domain))
-        .withColumn("suffix", F.when(is_numeric, "").otherwise(F.regexp_extract("domain", rf"(?:^|\.)({suffix})\z", 1)))
+        .withColumn("suffix", F.when(is_numeric, "").otherwise(suffix))
+        .drop("labels")
     )
 
 
+def _suffix_labels(entries: Sequence[str]) -> Column:
+    """How many labels of ``site`` are its suffix. An exception goes before all else, then the longest entry."""
+
+    def fitting(mark: str, label_shift: int) -> list[Column]:
+        by_labels = defaultdict(list)
+        for entry in entries:
+            name = entry.lstrip("!*.")
+            if entry == mark + name:
+                by_labels[name.count(".") + 1].append(name)
+        return [
+            F.when(F.substring_index("site", ".", -labels).isin(names), labels + label_shift)
+            for labels, names in by_labels.items()
+        ]
+
+    under_country = F.col("site").rlike(rf"(?:^|\.)(?:{'|'.join(COUNTRY_SECOND_LEVELS)})\.[a-z]{{2}}\z")
+    longest = F.greatest(F.lit(1), F.when(under_country, 2), *fitting("", 0), *fitting("*.", 1))
+    return F.coalesce(*fitting("!", -1), longest)
+
+
 def _shrink(members: DataFrame) -> DataFrame:
     """Update each member's ``prior`` share with its own pages, into ``bad_share`` and the pages it rests on.
 
@@ -156,9 +210,3 @@ def _shrink(members: DataFrame) -> DataFrame:
     evidence = F.col("pages") + strength
     bad_share = (F.col("bad") + F.col("prior") * strength) / evidence
     return members.withColumns({"bad_share": bad_share, "evidence": evidence})
-
-
-def _lower_bound(z: float) -> Column:
-    """Wilson's score bound, as a closed form for the lower quantile of the beta posterior."""
-    share, spread = F.col("bad_share"), z**2 / F.col("evidence")
-    return (share + spread / 2 - F.sqrt(spread * share * (1 - share) + spread**2 / 4)) / (1 + spread)
