@@ -172,13 +172,8 @@ def _links_between_components(unsettled: DataFrame, texts: DataFrame, similarity
     counts = unsettled.groupBy("host").agg(
         blocks(is_guest).alias("guest_blocks"), blocks(~is_guest).alias("own_blocks")
     )
-    tiles = deal_into_tiles(
-        attach(unsettled, counts, "host").join(texts.select("doc_id", "text"), "doc_id"),
-        F.when(is_guest, F.expr("pmod(xxhash64(doc_id), guest_blocks)")).otherwise(
-            F.expr("guest_blocks + pmod(xxhash64(doc_id), own_blocks)")
-        ),
-        F.col("guest_blocks") + F.when(is_guest, F.col("own_blocks")).otherwise(0),
-    )
+    with_texts = attach(unsettled, counts, "host").join(texts.select("doc_id", "text"), "doc_id")
+    tiles = deal_into_tiles(with_texts, "doc_id", is_guest)
     returns = unsettled.selectExpr("component_id AS node", "component_id AS neighbour").schema
     return tiles.groupBy("host", *TILE).applyInArrow(search_tile, returns)
 

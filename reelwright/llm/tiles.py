@@ -9,13 +9,20 @@ from pyspark.sql import functions as F
 TILE = ["low", "high"]
 
 
-def deal_into_tiles(rows: DataFrame, block: Column, faces: Column) -> DataFrame:
-    """Put each row in its ``block``, and copy it into that block's tiles with the first ``faces`` blocks."""
+def deal_into_tiles(rows: DataFrame, key: str, is_guest: Column) -> DataFrame:
+    """Put each row in a ``block`` by its key, and copy it into that block's tiles.
+
+    A row tells how many ``guest_blocks`` (one at least) and ``own_blocks`` its group has. Guests face
+    every block. The others are known to belong together, and face only the guests.
+    """
+    lot, guest_blocks, own_blocks = F.xxhash64(key), F.col("guest_blocks"), F.col("own_blocks")
+    block = F.when(is_guest, F.pmod(lot, guest_blocks)).otherwise(guest_blocks + F.pmod(lot, own_blocks))
+    faces = guest_blocks + F.when(is_guest, own_blocks).otherwise(0)
     return (
         rows.withColumn("block", block)
         .withColumn("facing", F.explode(F.sequence(F.lit(0), faces - 1)))
         .withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
-        .drop("facing")
+        .drop("facing", "guest_blocks", "own_blocks")
     )
 
 

@@ -8,6 +8,10 @@ per vector, never its pairs, so a large family of near copies takes bounded memo
 
 The lists hold a vector rounded to a byte per number, which rules out most candidates with certainty.
 Only the vectors that still have one travel in full, to the tiles in which they have it.
+
+The vectors within half the linking angle of their nearest pivot are its ``core``. By the triangle
+inequality, any two of them are linked. So they are counted and never compared with each other, and
+a tight family of near copies costs work in proportion to its size rather than to its pairs.
 """
 
 import math
@@ -32,6 +36,8 @@ IS_COMPARABLE = (
 MAX_PIVOT_VALUES = 2**24
 # Pivots are numbered in two bytes.
 MAX_PIVOTS = 2**15
+# How far inside a core a vector's cosine must lie, given that pivots have single precision.
+CORE_MARGIN = 1e-5
 # An inverted list; ``second`` is -1 unless the list had to be divided.
 LIST = ["length", "pivot", "second"]
 
@@ -54,7 +60,7 @@ class PivotIndex:
 def find_vector_duplicates(vectors: DataFrame, min_cosine: float = 0.9, index: PivotIndex = PivotIndex()) -> DataFrame:
     """Per row of (vec_id, embedding): vec_id, n_links, component_id and kept.
 
-    Every link is verified in double precision; the index may miss a few near the threshold.
+    Every link is proven in double precision; the index may miss a few near the threshold.
     ``component_id`` is the smallest id that links lead to, and the vector that has it is ``kept``.
     A vector that is null, empty or zero, or holds a null or non-finite number, is linked with
     nothing. Nor is a row without an id, whose component is null and which is kept. Vectors of
@@ -80,41 +86,65 @@ def find_vector_duplicates(vectors: DataFrame, min_cosine: float = 0.9, index: P
 
 
 def _search(distinct: DataFrame, min_cosine: float, index: PivotIndex) -> DataFrame:
-    """Per tile and linked vector: its links there, and the ``neighbour`` that stands for its group in the tile."""
-    described = staged(_described(distinct, _pick_pivots(distinct, min_cosine, index), index), "pivot-orders")
-    tiles = _tiles(described, index)
+    """Per linked vector and tile or core: its links there, and the ``neighbour`` that stands for its group there."""
+    described = staged(_described(distinct, min_cosine, index), "pivot-orders")
+    tiles = _tiles(described.drop("node", "copies"), index)
     candidates = tiles.groupBy(*LIST, *TILE).applyInArrow(
         lambda tile: _retrieve(tile, min_cosine, index), tiles.drop("rounded").schema
     )
-    in_full = attach(distinct, staged(candidates, "vector-candidates"), "key")
-    returns = distinct.selectExpr("key", "node", "node AS neighbour", "copies AS n_links").schema
-    return in_full.groupBy(*LIST, *TILE).applyInArrow(lambda tile: _verify(tile, min_cosine, index), returns)
+    in_full = attach(distinct, staged(candidates, "vector-candidates"), "key").groupBy(*LIST, *TILE)
+    in_cores = _core_links(described)
+    return in_cores.union(in_full.applyInArrow(lambda tile: _verify(tile, min_cosine, index), in_cores.schema))
+
+
+def _core_links(described: DataFrame) -> DataFrame:
+    members = described.where("core IS NOT NULL")
+    cores = members.groupBy("length", "core").agg(
+        F.min("node").alias("neighbour"), F.sum("copies").alias("total"), F.count("*").alias("members")
+    )
+    linked = attach(members, cores.where("members > 1"), ["length", "core"])
+    return linked.selectExpr("key", "node", "neighbour", "total - copies AS n_links")
 
 
 def _tiles(described: DataFrame, index: PivotIndex) -> DataFrame:
-    """Each vector in every tile of every list that it is searched in."""
+    """Each vector in every tile of every list that it is searched in. The blocks of a host never face one another."""
     listed = described.withColumn("pivot", F.explode(F.slice("pivots", 1, index.listed_under)))
-    listed = _divide_long_lists(listed, index)
-    lists = listed.groupBy(*LIST).agg(F.ceil(F.count("*") / index.block_rows).alias("blocks")).where("blocks > 1")
-    sized = attach(listed, lists, LIST, "left").fillna(1, "blocks")
-    return deal_into_tiles(sized, F.pmod(F.xxhash64("key"), "blocks"), F.col("blocks")).drop("blocks")
+    listed, is_guest = _divide_long_lists(listed, index), F.col("is_guest")
+    counts = listed.groupBy(*LIST).agg(
+        F.ceil(F.count_if(is_guest) / index.block_rows).alias("guest_blocks"),
+        F.ceil(F.count_if(~is_guest) / index.block_rows).alias("own_blocks"),
+    )
+    sized = attach(listed, counts.where("guest_blocks > 1 OR own_blocks > 0"), LIST, "left")
+    sized = sized.fillna({"guest_blocks": 1, "own_blocks": 0}).where("guest_blocks > 0")
+    return deal_into_tiles(sized, "key", is_guest).drop("is_guest")
 
 
 def _divide_long_lists(listed: DataFrame, index: PivotIndex) -> DataFrame:
-    """Where tiles would copy a vector more often than it has pivots, list it under each of its other pivots too.
+    """Add ``is_guest`` and ``second``. A list's largest core is its host if it fills a block; all others are guests.
 
-    A pair has to share more than one pivot anyway, so none is lost.
+    Where the guests' tiles would copy a vector more often than it has pivots, it is listed under each
+    of its other pivots too. A pair has to share more than one pivot anyway, so none is lost.
     """
-    sizes = listed.where(F.least(F.size("pivots"), F.lit(index.min_shared)) > 1).groupBy("length", "pivot").count()
-    long = sizes.where(F.col("count") > index.described_by * index.block_rows)
-    seconds = F.expr("nvl2(count, array_remove(pivots, pivot), array(-1))")
-    return attach(listed, long, ["length", "pivot"], "left").withColumn("second", F.explode(seconds)).drop("count")
+    can_host = f"FILTER (WHERE core IS NOT NULL AND count > {index.block_rows:d})"
+    lists = listed.groupBy("length", "pivot", "core").count().groupBy("length", "pivot").agg(
+        F.expr(f"max_by(core, struct(count, core)) {can_host} AS host"),
+        F.expr(f"sum(count) - coalesce(max(count) {can_host}, 0) AS guests"),
+    )
+    is_long = F.col("guests") > index.described_by * index.block_rows
+    is_divided = is_long & (F.least(F.size("pivots"), F.lit(index.min_shared)) > 1)
+    seconds = F.when(is_divided, F.expr("array_remove(pivots, pivot)")).otherwise(F.expr("array(-1)"))
+    return (
+        attach(listed, lists.where(is_long | F.col("host").isNotNull()), ["length", "pivot"], "left")
+        .withColumns({"is_guest": F.expr("coalesce(core != host, true)"), "second": F.explode(seconds)})
+        .drop("host", "guests")
+    )
 
 
 def _pick_pivots(distinct: DataFrame, min_cosine: float, index: PivotIndex) -> np.ndarray:
     """Unit vectors from a hash sample, over twice the linking angle apart.
 
-    Several pivots within one family of near copies would describe its members differently.
+    Several pivots within one family of near copies would describe its members differently. So a
+    family gets one, which is moved to the mean of the sampled members in order to have them in its core.
     """
     count, length = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()
     if not count:
@@ -123,15 +153,20 @@ def _pick_pivots(distinct: DataFrame, min_cosine: float, index: PivotIndex) -> n
     shortlist = distinct.where(F.pmod(F.xxhash64("key"), F.lit(count)) < 2 * wanted + 50)
     sample = shortlist.orderBy("key").limit(wanted).select("embedding").toArrow()["embedding"].combine_chunks()
     pivots, picked = _unit_rows(sample, length).astype(np.float32), 0
+    sums = np.zeros_like(pivots)
     for candidate in pivots:
-        if not picked or (pivots[:picked] @ candidate).max() < 2 * min_cosine**2 - 1:
-            pivots[picked] = candidate
+        cosines = pivots[:picked] @ candidate
+        if not picked or cosines.max() < 2 * min_cosine**2 - 1:
+            pivots[picked] = sums[picked] = candidate
             picked += 1
-    return pivots[:picked]
+        elif cosines.max() > max(min_cosine, 0):
+            sums[cosines.argmax()] += candidate
+    return sums[:picked] / np.linalg.norm(sums[:picked], axis=1, keepdims=True)
 
 
-def _described(distinct: DataFrame, pivots: np.ndarray, index: PivotIndex) -> DataFrame:
-    """Each key with its vector's length, its nearest ``pivots`` in order, and its numbers ``rounded`` to bytes."""
+def _described(distinct: DataFrame, min_cosine: float, index: PivotIndex) -> DataFrame:
+    """Replace each embedding by its length, its nearest ``pivots`` in order, any ``core``, and itself ``rounded``."""
+    pivots, core_cosine = _pick_pivots(distinct, min_cosine, index), math.cos(math.acos(min_cosine) / 2) + CORE_MARGIN
     shared = distinct.sparkSession.sparkContext.broadcast(pivots)
     count, length, step = min(index.described_by, len(pivots)), pivots.shape[1], max(1, 2**21 // max(pivots.shape))
 
@@ -144,16 +179,17 @@ def _described(distinct: DataFrame, pivots: np.ndarray, index: PivotIndex) -> Da
         sizes = pc.list_value_length(embeddings).to_pylist()
         fields = {
             "pivots": pa.FixedSizeListArray.from_arrays(orders.ravel(), count).cast(pa.list_(pa.int16())),
+            "core": pa.array(orders[:, 0], pa.int16(), mask=-distances.min(axis=1) < core_cosine),
             "rounded": pa.array([row[:size].tobytes() for row, size in zip(rounded, sizes, strict=True)]),
         }
         return pa.record_batch(fields).to_struct_array()
 
-    @F.arrow_udf("pivots ARRAY<SMALLINT>, rounded BINARY")
+    @F.arrow_udf("pivots ARRAY<SMALLINT>, core SMALLINT, rounded BINARY")
     def describe(embeddings: pa.Array) -> pa.Array:
         return pa.concat_arrays([describe_some(embeddings[at : at + step]) for at in range(0, len(embeddings), step)])
 
-    described = distinct.select("key", F.size("embedding").alias("length"), describe("embedding").alias("description"))
-    return described.select("key", "length", "description.*")
+    described = distinct.withColumns({"length": F.size("embedding"), "description": describe("embedding")})
+    return described.select("key", "node", "copies", "length", "description.*")
 
 
 def _retrieve(tile: pa.Table, min_cosine: float, index: PivotIndex) -> pa.Table:
@@ -190,6 +226,9 @@ def _candidates(tile: pa.Table, values: np.ndarray, index: PivotIndex) -> tuple[
         lower = np.where((orders[left] < second_pivot) & (orders[left] != pivot), orders[left], -1)
         is_candidate &= _shared_counts(lower, orders[right]) == 0
     is_candidate &= _shared_counts(orders[left], orders[right]) >= min(index.min_shared, orders.shape[1])
+    # Rows in no core have NaN here, which differs from everything.
+    cores = tile["core"].cast(pa.float64()).fill_null(math.nan).to_numpy()
+    is_candidate &= cores[left, None] != cores[right]
     if low == high:
         is_candidate &= left[:, None] < right
     has_right, has_left = is_candidate.any(axis=1), is_candidate.any(axis=0)

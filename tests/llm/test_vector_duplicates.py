@@ -1,6 +1,8 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from reelwright.llm import vector_duplicates
 from reelwright.llm.queries import embedding_groups
 from reelwright.llm.vector_duplicates import PivotIndex, find_vector_duplicates
 from reelwright.session import literal_rows
@@ -63,11 +65,35 @@ def test_large_families_are_counted_once_over_lists_and_tiles(spark, index):
     assert all(row["kept"] == (row["vec_id"] == row["component_id"]) for row in found)
 
 
+@pytest.mark.parametrize("fringe", [0, 60])
+def test_a_tight_family_is_not_compared_with_itself(spark, monkeypatch, fringe):
+    random, tiles, deal = np.random.default_rng(2), [], vector_duplicates.deal_into_tiles
+    monkeypatch.setattr(vector_duplicates, "deal_into_tiles", lambda *given: tiles.append(deal(*given)) or tiles[-1])
+    units = unit(random.normal(size=(100, 64)))
+    family, around = turned(units[[0] * 2000], 0.98, random), turned(units[[0] * fringe], 0.92, random)
+    vectors = np.vstack([units, family, family[:30], around]).astype(np.float32)
+    found = grouped(spark, enumerate(vectors.tolist()), index=PivotIndex(block_rows=100))
+    assert [row["n_links"] for row in found] == list(all_links(vectors).sum(axis=1))
+    assert [row["component_id"] for row in found] == [*range(100), *[0] * (len(vectors) - 100)]
+    cores = tiles[0].where("core IS NOT NULL").groupBy("pivot", "low", "high", "core")
+    faces_itself = "count(*) > 1 AND min(block) = low AND max(block) = high"
+    assert cores.agg(F.expr(faces_itself).alias("faces_itself")).where("faces_itself").isEmpty()
+    # In each of 6 lists, the family and two blocks of other vectors face each other. All tiles would be 120 a vector.
+    assert tiles[0].count() < 6 * 2 * 2 * len(vectors)
+
+
+def test_vectors_on_either_side_of_a_family_are_linked_only_if_near_enough(spark):
+    half = np.arccos(0.9) / 2
+    angles = [0, *(sign * (half + step) for step in (-1e-3, -1e-7, 2e-7, 2e-3) for sign in (1, -1))]
+    vectors = np.column_stack([np.cos(angles), np.sin(angles)])
+    found = grouped(spark, enumerate(vectors.tolist()), "DOUBLE")
+    assert [row["n_links"] for row in found] == list(all_links(vectors).sum(axis=1))
+
+
 def test_a_link_that_rests_on_numbers_too_small_for_a_byte_is_found(spark):
-    faint = [0.0039] * 8000
-    vectors = np.array([[1, 0.24, *faint], [1, -0.24, *faint]])
-    assert all_links(vectors).any() and not all_links(np.rint(127 * vectors)).any()
-    assert [row["n_links"] for row in grouped(spark, enumerate(vectors.tolist()))] == [1, 1]
+    vectors = np.array([[1, second, *[0.0039] * 8000] for second in (-0.24, 0.24, 0.2401, 0.2402)])
+    assert all_links(vectors)[0, 1:].all() and not all_links(np.rint(127 * vectors))[0].any()
+    assert [row["n_links"] for row in grouped(spark, enumerate(vectors.tolist()))] == [3] * 4
 
 
 def test_odd_vectors_link_with_nothing(spark):
