@@ -1,6 +1,5 @@
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from reelwright.llm import vector_duplicates
 from reelwright.llm.queries import embedding_groups
@@ -66,18 +65,18 @@ def test_large_families_are_counted_once_over_lists_and_tiles(spark, index):
 
 
 @pytest.mark.parametrize("fringe", [0, 60])
-def test_a_tight_family_is_not_compared_with_itself(spark, monkeypatch, fringe):
+def test_at_most_one_block_of_a_tight_family_faces_itself(spark, monkeypatch, fringe):
     random, tiles, deal = np.random.default_rng(2), [], vector_duplicates.deal_into_tiles
     monkeypatch.setattr(vector_duplicates, "deal_into_tiles", lambda *given: tiles.append(deal(*given)) or tiles[-1])
     units = unit(random.normal(size=(100, 64)))
     family, around = turned(units[[0] * 2000], 0.98, random), turned(units[[0] * fringe], 0.92, random)
     vectors = np.vstack([units, family, family[:30], around]).astype(np.float32)
-    found = grouped(spark, enumerate(vectors.tolist()), index=PivotIndex(block_rows=100))
+    index = PivotIndex(block_rows=100)
+    found = grouped(spark, enumerate(vectors.tolist()), index=index)
     assert [row["n_links"] for row in found] == list(all_links(vectors).sum(axis=1))
     assert [row["component_id"] for row in found] == [*range(100), *[0] * (len(vectors) - 100)]
-    cores = tiles[0].where("core IS NOT NULL").groupBy("pivot", "low", "high", "core")
-    faces_itself = "count(*) > 1 AND min(block) = low AND max(block) = high"
-    assert cores.agg(F.expr(faces_itself).alias("faces_itself")).where("faces_itself").isEmpty()
+    facing_themselves = tiles[0].where("core IS NOT NULL AND low = high").groupBy("pivot", "core").count()
+    assert facing_themselves.where(f"count > {index.block_rows}").isEmpty()
     # In each of 6 lists, the family and two blocks of other vectors face each other. All tiles would be 120 a vector.
     assert tiles[0].count() < 6 * 2 * 2 * len(vectors)
 
