@@ -2,8 +2,9 @@
 
 A host's share of bad pages is shrunk towards that of its registered domain, the domain's towards
 its suffix's, and the suffix's towards that of all pages. Each step is a beta-binomial update whose
-prior strength is estimated from how much the members of that level really differ. So two bad pages
-do not condemn a host, while a new host under a bad domain starts out suspect.
+prior strength is estimated from how much the members of that level really differ. A member's prior
+leaves its own pages out, so that each page counts once. So two bad pages do not condemn a host, even
+the only one of its domain, while a new host under a bad domain starts out suspect.
 
 Everything here is a Spark SQL expression; no Python runs on the executors.
 """
@@ -11,6 +12,7 @@ Everything here is a Spark SQL expression; no Python runs on the executors.
 import string
 from collections import defaultdict
 from collections.abc import Sequence
+from statistics import NormalDist
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +25,8 @@ LEVELS = ["suffix", "domain", "site"]
 # The least and the most pages that a prior may count for.
 MIN_STRENGTH, MAX_STRENGTH = 2.0, 1000.0
 FULL_WEIGHT_PAGES = 50
+# The least value of the gamma function over the positive numbers.
+LEAST_GAMMA = 0.8856
 # Labels that form a public suffix together with a two-letter country code, as in co.uk.
 COUNTRY_SECOND_LEVELS = ["ac", "co", "com", "edu", "go", "gov", "ne", "net", "or", "org"]
 # Words in an address that are typical of gambling, pornography and junk advertising.
@@ -86,15 +90,17 @@ def host_reputation(
     counts = materialize(_with_levels(counts, public_suffixes))
     pages, bad = counts.agg(F.sum("pages"), F.sum("bad")).first()
 
+    # All pages together start from the uniform prior.
+    root = {"pages": pages or 0, "bad": bad or 0, "prior": 0.5, "strength": 2.0}
     posterior = None
     for depth in range(1, len(LEVELS) + 1):
         members = counts.groupBy(*LEVELS[:depth]).agg(F.sum("pages").alias("pages"), F.sum("bad").alias("bad"))
         if posterior is None:
-            members = members.withColumn("prior", F.lit(((bad or 0) + 1) / ((pages or 0) + 2)))
+            members = members.withColumn("parent", F.struct(*[F.lit(root[name]).alias(name) for name in root]))
         else:
             parents = LEVELS[: depth - 1]
-            members = attach(members, posterior.select(*parents, F.col("bad_share").alias("prior")), parents)
-        posterior = _shrink(materialize(members))
+            members = attach(members, posterior.select(*parents, F.struct(*root).alias("parent")), parents)
+        posterior = _shrink(materialize(_with_prior(members)))
     bounded = with_beta_bound(posterior, z).select(*LEVELS, "bad_share", "bad_share_bound")
     return attach(counts.select("host", *LEVELS), bounded, LEVELS)
 
@@ -105,15 +111,17 @@ def with_beta_bound(posteriors: DataFrame, z: float) -> DataFrame:
     A posterior is given by its mean ``bad_share`` and the sum of its two shapes, ``evidence``. Spark
     SQL has no beta quantile, so this is Paulson's approximation (1942), which takes the cube roots of
     the gamma variables behind the odds as normal and is off by less than 0.02. It fails for a shape
-    near 0, so a host counts as having half a good page at least, which can only lower its bound.
+    near 0. So a host counts as having half a good page at least, which can only lower its bound,
+    and with less than one bad page, the power law of the lower tail gives the bound a floor.
     """
     bad, good = F.expr("bad_share * evidence"), F.expr("greatest((1 - bad_share) * evidence, 0.5D)")
     p, q = F.col("bad_variance"), F.col("good_variance")
     spread = z * F.sqrt(q * (1 - p) ** 2 + p * (1 - q) ** 2 - z**2 * p * q)
     root = F.when(1 - p > z * F.sqrt(p), ((1 - p) ** 2 - z**2 * p) / ((1 - p) * (1 - q) + spread)).otherwise(0)
+    tail_odds = F.when(bad < 1, (LEAST_GAMMA * NormalDist().cdf(-z)) ** (1 / bad) / good)
     return (
         posteriors.withColumns({"bad_variance": 1 / (9 * bad), "good_variance": 1 / (9 * good)})
-        .withColumn("odds", bad / good * root**3)
+        .withColumn("odds", F.greatest(bad / good * root**3, tail_odds))
         .withColumn("bad_share_bound", F.expr("odds / (1 + odds)"))
         .drop("bad_variance", "good_variance", "odds")
     )
@@ -192,21 +200,30 @@ def _suffix_labels(entries: Sequence[str]) -> Column:
     return F.coalesce(*fitting("!", -1), longest)
 
 
+def _with_prior(members: DataFrame) -> DataFrame:
+    """Put ``prior`` in the place of ``parent``: its share without the member's pages, resting on ``support`` pages."""
+    return (
+        members.withColumn("support", F.expr("parent.pages - pages + parent.strength"))
+        .withColumn("prior", F.expr("(parent.bad - bad + parent.prior * parent.strength) / support"))
+        .drop("parent")
+    )
+
+
 def _shrink(members: DataFrame) -> DataFrame:
     """Update each member's ``prior`` share with its own pages, into ``bad_share`` and the pages it rests on.
 
     The prior's strength comes from the method of moments: the squared residuals exceed those of a
-    binomial by the correlation of pages within a member. Members count by their pages up to a limit,
-    so that neither a tiny one's luck nor a huge one's size decides.
+    binomial by the doubt about the prior itself, and by the correlation of pages within a member.
+    Members count by their pages up to a limit, so that neither a tiny one's luck nor a huge one's size decides.
     """
-    weight, variance = f"least(pages - 1, {FULL_WEIGHT_PAGES})", "prior * (1 - prior)"
-    excess = F.expr(f"{weight} * (pow(bad / pages - prior, 2) - {variance} / pages)")
-    correlation = F.try_divide(F.sum(excess), F.sum(F.expr(f"{weight} * {variance} * (1 - 1 / pages)")))
-    (estimate,) = members.where("pages > 1").agg(correlation).first()
-    if estimate is None:
-        strength = MIN_STRENGTH
-    else:
-        strength = max(MIN_STRENGTH, 1 / max(estimate, 1 / (MAX_STRENGTH + 1)) - 1)
-    evidence = F.col("pages") + strength
-    bad_share = (F.col("bad") + F.col("prior") * strength) / evidence
-    return members.withColumns({"bad_share": bad_share, "evidence": evidence})
+    weight, variance = F.expr(f"least(pages - 1, {FULL_WEIGHT_PAGES})"), F.expr("prior * (1 - prior)")
+    doubt, beyond_chance = F.expr("1 / (support + 1)"), variance * F.expr("1 - 1 / pages")
+    excess = F.expr("pow(bad / pages - prior, 2)") - variance / F.col("pages") - beyond_chance * doubt
+    moments = F.try_divide(F.sum(weight * excess), F.sum(weight * beyond_chance * (1 - doubt)))
+    (estimate,) = members.where("pages > 1").agg(moments).first()
+    correlation = 1.0 if estimate is None else max(estimate, 1 / (MAX_STRENGTH + 1))
+    return (
+        members.withColumn("strength", F.greatest(1 / (doubt + (1 - doubt) * correlation) - 1, F.lit(MIN_STRENGTH)))
+        .withColumn("evidence", F.expr("pages + strength"))
+        .withColumn("bad_share", F.expr("(bad + prior * strength) / evidence"))
+    )
