@@ -1,4 +1,4 @@
-"""Jobs over user accounts."""
+"""Jobs over user accounts. Given a store, they no longer see the accounts that were purged from it."""
 
 from functools import partial
 
@@ -7,35 +7,45 @@ from pyspark.sql import DataFrame, SparkSession
 from reelwright.operators import accounts, statistics
 from reelwright.operators.keyed import union_all, without
 from reelwright.operators.skew import measure
+from reelwright.plans.community import CALL_TABLES
 from reelwright.session import in_parallel
-from reelwright.sources.kept_tables import kept_table
-from reelwright.sources.store import Store
+from reelwright.sources.kept_tables import current_table, kept_table
+from reelwright.sources.store import Store, replace
 from reelwright.sources.tables import read_table
 
 # The tables whose rows belong to a user.
 USER_TABLES = ["user_events", "dispatch_history", "outbox_messages", "community_calls"]
+LOGIN_HISTORY = "login_history"
 
 
-def user_permissions(spark: SparkSession, source_dir: str) -> DataFrame:
+def user_permissions(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """List every user's roles and whether they have full access."""
-    return accounts.permissions(read_table(spark, source_dir, "accounts"))
+    return accounts.permissions(current_table(Store(spark, target_dir), source_dir, "accounts"))
 
 
 def login_history_pages(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, page_size: int = 20
 ) -> DataFrame:
     """Store the sign-in history with one folder per year, and page it per user, newest first."""
-    sign_ins = accounts.sign_ins(read_table(spark, source_dir, "accounts"))
-    return accounts.sign_in_pages(Store(spark, target_dir).save("login_history", sign_ins, "login_year"), page_size)
+    store = Store(spark, target_dir)
+    sign_ins = accounts.sign_ins(current_table(store, source_dir, "accounts"))
+    return accounts.sign_in_pages(store.save(LOGIN_HISTORY, sign_ins, "login_year"), page_size)
 
 
-def shared_login_groups(spark: SparkSession, source_dir: str, gateway_users: int = 20) -> DataFrame:
+def shared_login_groups(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, gateway_users: int = 20
+) -> DataFrame:
     """Group the accounts that sign in from the same addresses, to find households and shared access."""
-    return accounts.shared_address_groups(read_table(spark, source_dir, "accounts"), gateway_users)
+    users = current_table(Store(spark, target_dir), source_dir, "accounts")
+    return accounts.shared_address_groups(users, gateway_users)
 
 
 def demo_account_purge(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Store the accounts and their tables without the demo users, and report how many rows went."""
+    """Store the accounts and their tables without the demo users, and report how many rows went.
+
+    Their ratings, bookmarks, reviews, votes and sign-ins go too, where the store holds those. The
+    warehouse follows at its next refresh.
+    """
     store = Store(spark, target_dir)
     users, *owned = tables = in_parallel(spark, partial(kept_table, store, source_dir), ["accounts", *USER_TABLES])
 
@@ -45,17 +55,24 @@ def demo_account_purge(spark: SparkSession, source_dir: str, target_dir: str | N
     before = counts().withColumnRenamed("row_count", "rows_before")
     # The source still names the users of an earlier purge, whose rows may have been loaded since.
     demo_users = measure(read_table(spark, source_dir, "accounts").where("is_demo").select("user_id")).join_side
-    store.commit(*[table.overwrite(without(table.read(), demo_users, ["user_id"])) for table in owned])
+    writes = [table.overwrite(without(table.read(), demo_users, ["user_id"])) for table in owned]
+    writes += [write for table in CALL_TABLES for write in table.forget(store, demo_users)]
+    if store.has(LOGIN_HISTORY):
+        writes.append(replace(LOGIN_HISTORY, without(store.read(LOGIN_HISTORY), demo_users, ["user_id"]), "login_year"))
+    store.commit(*writes)
     store.commit(users.overwrite(users.read().where("NOT is_demo")))
     return before.join(counts(), "table_name").selectExpr(
         "table_name", "rows_before", "rows_before - row_count AS rows_removed", "row_count AS rows_after"
     )
 
 
-def random_id_sample(spark: SparkSession, source_dir: str, size: int = 500, seed: int = 0) -> DataFrame:
+def random_id_sample(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, size: int = 500, seed: int = 0
+) -> DataFrame:
     """Draw a repeatable uniform sample of user ids and of film ids for spot checks."""
+    store = Store(spark, target_dir)
     return union_all(
-        statistics.sample_ids(read_table(spark, source_dir, table), f"{kind}_id", size, seed).selectExpr(
+        statistics.sample_ids(current_table(store, source_dir, table), f"{kind}_id", size, seed).selectExpr(
             f"'{kind}' AS kind", "*"
         )
         for kind, table in {"user": "accounts", "film": "films"}.items()

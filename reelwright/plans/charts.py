@@ -14,7 +14,7 @@ from reelwright.sources.event_tables import event_writes, sort_out
 from reelwright.sources.kept_tables import current_table
 from reelwright.sources.schemas import SCHEMAS
 from reelwright.sources.store import Store
-from reelwright.sources.tables import read_for_parsing, read_table
+from reelwright.sources.tables import read_for_parsing
 
 CONVERSION, HOURS, SEGMENTS = "mart_rule_conversion", "mart_film_watch_hourly", "mart_segment_film_activity"
 
@@ -92,6 +92,7 @@ def event_to_dashboard(
     return before.union(refreshed(2))
 
 
-def table_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count the rows of every source table, to confirm that a load is complete."""
-    return row_counts({name: read_table(spark, source_dir, name) for name in SCHEMAS})
+def table_counts(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Count the rows of every source table, with all that a store's jobs did to it, to confirm a load."""
+    store = Store(spark, target_dir)
+    return row_counts({name: current_table(store, source_dir, name) for name in SCHEMAS})

@@ -1,4 +1,4 @@
-"""Jobs over ratings, bookmarks, reviews and votes."""
+"""Jobs over ratings, bookmarks, reviews and votes. Given a store, the reports leave out the users purged from it."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -12,14 +12,14 @@ from reelwright.functions.common import page_of
 from reelwright.functions.times import week_start
 from reelwright.operators import community, reviews
 from reelwright.operators.community import USER_FILM
-from reelwright.operators.keyed import union_all
+from reelwright.operators.keyed import union_all, without
 from reelwright.operators.ordering import number_in_groups
 from reelwright.operators.reviews import USER_REVIEW
 from reelwright.operators.skew import Measured, attach, measure, not_yet_in
 from reelwright.session import materialize
 from reelwright.sources.kept_tables import current_table
 from reelwright.sources.keyed_table import KeyedTable
-from reelwright.sources.store import Store, append, partition_values
+from reelwright.sources.store import Store, Write, append, partition_values, replace
 from reelwright.sources.tables import read_table
 
 PAGE_SIZE = 20
@@ -69,6 +69,10 @@ class CallTable:
     def attempts(self) -> str:
         return f"{self.name}_attempts"
 
+    @property
+    def quarantine(self) -> str:
+        return f"{self.name}_invalid_calls"
+
     def stored(self, store: Store) -> KeyedTable:
         return KeyedTable(store, self.name, self.keys)
 
@@ -96,11 +100,21 @@ class CallTable:
             change = table.overwrite(self.derive(new_calls))
             new_calls = new_calls.distinct()
         invalid = new_calls.where(~F.coalesce(community.is_valid(*self.kinds), F.lit(False))).drop("week")
-        writes = [change, append(self.journal, new_calls, "week"), append(f"{self.name}_invalid_calls", invalid)]
+        writes = [change, append(self.journal, new_calls, "week"), append(self.quarantine, invalid)]
         if self.narrow:
             writes.append(append(self.attempts, _attempts(new_calls)))
         store.commit(*writes)
 
+    def forget(self, store: Store, users: DataFrame) -> list[Write]:
+        """The writes after which the stored table and its journal are as if these users had never called."""
+        table = self.stored(store)
+        if not table.exists():
+            return []
+        names = filter(store.has, [self.journal, self.attempts, self.quarantine])
+        staying = {name: without(store.read(name), users, ["user_id"]) for name in names}
+        writes = [replace(name, rows, store.partition_column(name)) for name, rows in staying.items()]
+        return [table.overwrite(self.derive(staying[self.journal])), *writes]
+
     def _journal_since(self, store: Store, first_week: str) -> DataFrame:
         return store.read(self.journal, {week for week in store.partitions(self.journal) if week >= first_week})
 
@@ -149,6 +163,7 @@ VOTES = CallTable(
     lambda calls: reviews.votes(calls, reviews.live_reviews(calls)),
     _shaken_votes,
 )
+CALL_TABLES = (RATINGS, BOOKMARKS, REVIEWS, VOTES)
 
 
 def ratings_merge(
@@ -192,38 +207,46 @@ def review_votes_merge(
     return _merged(VOTES, spark, source_dir, target_dir, as_of)
 
 
-def film_rating_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+def film_rating_stats(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Compute the number of ratings, the mean score, the likes and the dislikes of every film."""
-    current = community.last_scores(_calls(spark, source_dir))
+    current = community.last_scores(_calls(spark, source_dir, target_dir))
     return community.rating_statistics(current, read_table(spark, source_dir, "films"))
 
 
-def user_ratings_in_range(spark: SparkSession, source_dir: str, low: int = 8, high: int = 10) -> DataFrame:
+def user_ratings_in_range(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, low: int = 8, high: int = 10
+) -> DataFrame:
     """List for every user the films that they currently rate within a range of scores."""
-    return community.ratings_in_range(community.last_scores(_calls(spark, source_dir)), low, high)
+    return community.ratings_in_range(community.last_scores(_calls(spark, source_dir, target_dir)), low, high)
 
 
 def review_pages(
-    spark: SparkSession, source_dir: str, page_size: int = PAGE_SIZE, descending: bool = True
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    page_size: int = PAGE_SIZE,
+    descending: bool = True,
 ) -> DataFrame:
     """Total the votes of every review, and page each film's reviews by date, likes and net rating."""
-    calls = _calls(spark, source_dir)
+    calls = _calls(spark, source_dir, target_dir)
     live = reviews.live_reviews(calls)
     return reviews.review_pages(live, reviews.votes(calls, live), page_size, descending)
 
 
-def community_integrity_check(spark: SparkSession, source_dir: str) -> DataFrame:
+def community_integrity_check(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Audit the raw calls for repeated keys, scores out of range and orphaned votes."""
-    return community.integrity_report(_calls(spark, source_dir))
+    return community.integrity_report(_calls(spark, source_dir, target_dir))
 
 
-def rating_delta_check(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def rating_delta_check(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
     """Compare each film's totals before and after the last day's rating calls."""
-    return community.rating_deltas(_calls(spark, source_dir), as_of - INCREMENT)
+    return community.rating_deltas(_calls(spark, source_dir, target_dir), as_of - INCREMENT)
 
 
-def _calls(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_table(spark, source_dir, "community_calls")
+def _calls(spark: SparkSession, source_dir: str, target_dir: str | None) -> DataFrame:
+    return current_table(Store(spark, target_dir), source_dir, "community_calls")
 
 
 def _merged(

@@ -14,9 +14,9 @@ from reelwright.operators.skew import measure
 from reelwright.plans.warehouse import rebuild
 from reelwright.session import materialize, scratch_folder, side_by_side
 from reelwright.sources.event_tables import event_writes, sort_out, topic_events
-from reelwright.sources.kept_tables import current_table, kept_table
+from reelwright.sources.kept_tables import current_table, current_tables, kept_table
 from reelwright.sources.store import Store, replace
-from reelwright.sources.tables import read_for_parsing, read_table, read_tables
+from reelwright.sources.tables import read_for_parsing, read_table
 from reelwright.sources.topics import read_topic_files, write_kafka, write_topic_files
 
 
@@ -61,14 +61,18 @@ def event_load_error_budget(
 
 
 def event_topic_publish(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None, servers: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    topics_dir: str | None = None,
+    servers: str | None = None,
 ) -> DataFrame:
-    """Write the stored events as keyed JSON records, in order per user, into a folder that is not there yet.
+    """Write the stored events as keyed JSON records, in order per user, into the new folder ``topics_dir``.
 
     With ``servers``, the records are then also sent to that Kafka cluster.
     """
-    target_dir = target_dir or scratch_folder(spark, "topics")
-    sequenced = events.sequence_events(read_table(spark, source_dir, "user_events"))
+    topics_dir = topics_dir or scratch_folder(spark, "topics")
+    sequenced = events.sequence_events(current_table(Store(spark, target_dir), source_dir, "user_events"))
     records = sequenced.select(
         "topic",
         "request_id",
@@ -76,8 +80,8 @@ def event_topic_publish(
         "sequence_no",
         events.event_json(sequenced).alias("record_value"),
     )
-    write_topic_files(records, target_dir)
-    published = read_topic_files(spark, target_dir)
+    write_topic_files(records, topics_dir)
+    published = read_topic_files(spark, topics_dir)
     if servers:
         write_kafka(published, servers)
     return published
@@ -122,9 +126,10 @@ def closed_loop_conversion(
     )
 
 
-def click_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+def click_attribution(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Tie each recommendation click to the dispatch before it and measure the time to click."""
-    user_events, history, rules = read_tables(spark, source_dir, "user_events", "dispatch_history", "alert_rules")
+    store = Store(spark, target_dir)
+    user_events, history, rules = current_tables(store, source_dir, "user_events", "dispatch_history", "alert_rules")
     return attribution.attribute_clicks(user_events, dimensions.dispatch_log(history, rules))
 
 

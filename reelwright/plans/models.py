@@ -1,4 +1,7 @@
-"""Jobs that learn from behaviour. Each stores its model, and its quality on data it has not seen."""
+"""Jobs that learn from behaviour. Each stores its model, and its quality on data it has not seen.
+
+They learn from the tables as their store has them, with its loaded events and without its purged users.
+"""
 
 from datetime import datetime, timedelta
 
@@ -10,15 +13,16 @@ from reelwright.operators import community, dimensions, propensity, rating_model
 from reelwright.operators.propensity import CLICK_WINDOW
 from reelwright.operators.skew import measure
 from reelwright.session import literal_rows, materialize
+from reelwright.sources.kept_tables import current_tables
 from reelwright.sources.store import Store, replace
-from reelwright.sources.tables import read_tables
 
 
 def taste_segments(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, count: int = 6, seed: int = 0
 ) -> DataFrame:
     """Group the viewers by the genres they watch, and store each segment's centre."""
-    profiles, genre_ids = tastes.genre_profiles(*read_tables(spark, source_dir, "user_events", "film_links"))
+    store = Store(spark, target_dir)
+    profiles, genre_ids = tastes.genre_profiles(*current_tables(store, source_dir, "user_events", "film_links"))
     segments, centres = tastes.segment_profiles(profiles, count, seed)
     shares = [
         {"segment_no": segment_no, "genre_id": genre_id, "share": share}
@@ -26,7 +30,7 @@ def taste_segments(
         for genre_id, share in zip(genre_ids, centre, strict=True)
     ]
     centre_rows = literal_rows(spark, shares, "segment_no INT, genre_id STRING, share DOUBLE")
-    Store(spark, target_dir).save("taste_centres", centre_rows)
+    store.save("taste_centres", centre_rows)
     return segments.select("user_id", "genre_views", "segment_no", "distance")
 
 
@@ -38,13 +42,14 @@ def rating_prediction(
     held_out_days: int = 7,
 ) -> DataFrame:
     """Learn from the older ratings, and predict those of the last days."""
-    calls, films = read_tables(spark, source_dir, "community_calls", "films")
+    store = Store(spark, target_dir)
+    calls, films = current_tables(store, source_dir, "community_calls", "films")
     ratings = materialize(community.last_scores(calls))
     films = measure(films.select("film_id", "rating")).join_side
     is_held_out = F.col("updated_at") > as_of - timedelta(days=held_out_days)
     model = rating_model.train(ratings.where(~is_held_out), films)
     predictions = materialize(model.predict(ratings.where(is_held_out), films))
-    Store(spark, target_dir).commit(
+    store.commit(
         *[replace(f"rating_model_{part}", rows) for part, rows in vars(model).items()],
         replace("rating_model_errors", rating_model.errors(predictions)),
     )
@@ -63,8 +68,9 @@ def click_propensity(
     Training ends one click window before the held-out dispatches begin, so that no training
     label rests on anything that happened after one of them was sent.
     """
-    history, rules, events, accounts = read_tables(
-        spark, source_dir, "dispatch_history", "alert_rules", "user_events", "accounts"
+    store = Store(spark, target_dir)
+    history, rules, events, accounts = current_tables(
+        store, source_dir, "dispatch_history", "alert_rules", "user_events", "accounts"
     )
     sent = dimensions.dispatch_log(history, rules)
     labelled = materialize(propensity.labelled_dispatches(sent, events, as_of))
@@ -73,7 +79,7 @@ def click_propensity(
     model = propensity.train(examples.where(F.col("sent_at") <= held_out_after - CLICK_WINDOW))
     predictions = model.predict(examples.where(F.col("sent_at") > held_out_after))
     weights = [{"feature": name, "weight": weight} for name, weight in model.weights.items()]
-    Store(spark, target_dir).commit(
+    store.commit(
         replace("propensity_weights", literal_rows(spark, weights, "feature STRING, weight DOUBLE")),
         replace("propensity_rule_lifts", model.rule_lifts),
         replace("propensity_quality", propensity.quality(predictions)),

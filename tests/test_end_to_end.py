@@ -3,11 +3,18 @@
 import pytest
 
 from reelwright.jobs import result_sql
-from reelwright.plans import outbox
-from reelwright.plans.accounts import demo_account_purge
-from reelwright.plans.charts import dashboard_points, event_to_dashboard, hourly_activity_line
-from reelwright.plans.events import closed_loop_conversion, event_table_upsert, event_topic_load
+from reelwright.plans import community, outbox
+from reelwright.plans.accounts import demo_account_purge, login_history_pages, random_id_sample, user_permissions
+from reelwright.plans.charts import dashboard_points, event_to_dashboard, hourly_activity_line, table_counts
+from reelwright.plans.events import (
+    click_attribution,
+    closed_loop_conversion,
+    event_table_upsert,
+    event_topic_load,
+    event_topic_publish,
+)
 from reelwright.plans.mailing import task_fanout, welcome_task_registration
+from reelwright.plans.models import taste_segments
 from reelwright.plans.rule_runs import rule_letters, rule_run_winback
 from reelwright.plans.warehouse import Warehouse, dim_users, mart_film_watch_hourly
 from reelwright.sources.store import Store
@@ -78,6 +85,47 @@ def test_the_source_still_reaches_the_store_after_a_purge(spark, make_source, ta
     assert values(dim_users(spark, source, target_dir), "user_id", "age") == [(USERS[1], 30), ("newcomer", None)]
 
 
+def test_a_purge_reaches_the_merged_tables_and_the_reports(spark, make_source, target_dir):
+    accounts = [{"user_id": user, "is_demo": user == "demo", "logins": [{"created_at": NOW}]} for user in ("demo", "u")]
+    calls = [
+        {"kind": "rate", "user_id": "demo", "film_id": "f0", "score": 10},
+        {"kind": "rate", "user_id": "demo", "film_id": "f0", "score": 11},
+        {"kind": "rate", "user_id": "u", "film_id": "f0", "score": 4},
+        {"kind": "review", "user_id": "demo", "film_id": "f0", "review_id": "gone", "review_text": "Fine."},
+        {"kind": "vote", "user_id": "u", "review_id": "gone", "score": 1},
+    ]
+    store = spark, make_source(accounts=accounts, community_calls=calls), target_dir
+    for job in (community.ratings_merge, community.review_votes_merge, login_history_pages, demo_account_purge):
+        job(*store)
+    read = Store(spark, target_dir).read
+    for name in ("ratings", "ratings_calls", "review_votes_calls", "login_history"):
+        assert values(read(name), "user_id") == ["u"]
+    assert all(read(name).isEmpty() for name in ("ratings_invalid_calls", "review_votes", "review_votes_attempts"))
+    assert values(community.film_rating_stats(*store), "total_ratings", "average_score") == [(1, 4)]
+    assert values(user_permissions(*store), "user_id") == values(random_id_sample(*store), "drawn_id") == ["u"]
+    assert values(login_history_pages(*store), "user_id") == ["u"]
+
+    make_source(community_calls=[*calls, calls[2] | {"score": 6}])
+    assert values(community.ratings_merge(*store), "user_id", "score") == [("u", 6)]
+
+
+def test_loaded_events_are_counted_published_attributed_and_learned_from(spark, make_source, target_dir):
+    click = record("recommendations", rule_code="rule0", action="clicked")
+    source = make_source(
+        user_events=[{"film_id": "f0"}] * 5,
+        topic_records=[click, *[record(request_id=some_uuid(number), film_id="f1") for number in range(5)]],
+        film_links=[genre("f0", "noir"), genre("f1", "farce")],
+        alert_rules=[{}],
+        dispatch_history=[{"rule_id": "id0", "user_id": USERS[1], "sent_at": ago(seconds=90)}],
+    )
+    store = spark, source, target_dir
+    event_topic_load(*store)
+    assert dict(values(table_counts(*store), "table_name", "row_count"))["user_events"] == 11
+    assert event_topic_publish(*store).count() == 11
+    assert values(click_attribution(*store), "user_id", "delay_seconds") == [(USERS[1], 90)]
+    assert values(taste_segments(*store, count=2), "user_id") == [USERS[1], "u0"]
+
+
 def test_a_viewer_who_has_come_back_gets_no_winback_letter(spark, make_source, target_dir):
     source = make_source(
         alert_rules=[{"rule_code": "lapsed_viewers"}],

@@ -97,7 +97,7 @@ def test_published_records_load_back_and_lie_in_order(spark, make_source, tmp_pa
     views = [{"user_id": f"u{n % 2}", "server_time": ago(microseconds=n), "film_id": 'a"b'} for n in range(20)]
     payloads = ['{"n": [1, null]}', '{"cut', "plain é", None]
     source = make_source(user_events=views + [{"event_type": "custom", "payload": text} for text in payloads])
-    published = event_topic_publish(spark, source, str(tmp_path / "topics"))
+    published = event_topic_publish(spark, source, topics_dir=str(tmp_path / "topics"))
     loaded = events.parse_records(published.select("topic", "record_value")).select(*events.EVENT_COLUMNS)
     assert_same_rows(rows_of(loaded), rows_of(read_table(spark, source, "user_events").drop("ingestion_time")))
     files = sorted(Path(tmp_path, "topics", "topic=views").glob("*.json"))
