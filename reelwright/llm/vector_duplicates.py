@@ -3,8 +3,10 @@
 A vector is described by its nearest pivots, in order, and entered in the inverted lists of the first
 few. Two vectors that meet in a list and share enough pivots are verified by their exact cosine (after
 Tellez, Chávez and Navarro, "Succinct Nearest Neighbor Search", 2011). A very long list is divided by a
-second shared pivot, and any list is cut into blocks and searched tile by tile. A tile reports one row
-per vector, never its pairs, so a large family of near copies takes bounded memory in every task.
+second shared pivot, and any list is cut into blocks and searched tile by tile. Every further block of a
+list copies its vectors once more, so blocks are as large as a task can hold, and the task walks them in
+strips. A tile reports one row per vector, never its pairs, so a large family of near copies takes
+bounded memory in every task.
 
 The lists hold a vector rounded to a byte per number, which rules out most candidates with certainty.
 Only the vectors that still have one travel in full, to the tiles in which they have it.
@@ -15,7 +17,9 @@ a tight family of near copies costs work in proportion to its size rather than t
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +40,10 @@ IS_COMPARABLE = (
 MAX_PIVOT_VALUES = 2**24
 # Pivots are numbered in two bytes.
 MAX_PIVOTS = 2**15
+# The most numbers in a block, which makes the blocks of long vectors shorter.
+MAX_BLOCK_VALUES = 2**22
+# From about here on, the tiles of a whole list cost more time than dividing it does.
+MAX_UNDIVIDED_BLOCKS = 4
 # How far inside a core a vector's cosine must lie, given that pivots have single precision.
 CORE_MARGIN = 1e-5
 # An inverted list; ``second`` is -1 unless the list had to be divided.
@@ -47,14 +55,20 @@ class PivotIndex:
     """How the index is built. Only its pivots come from a sample, of at most ``max_pivots`` vectors.
 
     A vector is described by ``described_by`` pivots and listed under the nearest ``listed_under``.
-    A pair is verified if it shares ``min_shared``. A tile holds about twice ``block_rows`` vectors.
+    A pair is verified if it shares ``min_shared``. A tile holds about twice ``block_rows`` vectors,
+    of which ``strip_rows`` face as many at once. Neither of these two has any effect on the result.
     """
 
     max_pivots: int = 16_384
     described_by: int = 16
     listed_under: int = 6
     min_shared: int = 4
-    block_rows: int = 1024
+    block_rows: int = 16_384
+    strip_rows: int = 1024
+
+    def blocks_for(self, rows: Column) -> Column:
+        """How many blocks so many vectors of some ``length`` fill."""
+        return F.ceil(rows / F.least(F.lit(self.block_rows), F.ceil(MAX_BLOCK_VALUES / F.col("length"))))
 
 
 def find_vector_duplicates(vectors: DataFrame, min_cosine: float = 0.9, index: PivotIndex = PivotIndex()) -> DataFrame:
@@ -111,8 +125,8 @@ def _tiles(described: DataFrame, index: PivotIndex) -> DataFrame:
     listed = described.withColumn("pivot", F.explode(F.slice("pivots", 1, index.listed_under)))
     listed, is_guest = _divide_long_lists(listed, index), F.col("is_guest")
     counts = listed.groupBy(*LIST).agg(
-        F.ceil(F.count_if(is_guest) / index.block_rows).alias("guest_blocks"),
-        F.ceil(F.count_if(~is_guest) / index.block_rows).alias("own_blocks"),
+        index.blocks_for(F.count_if(is_guest)).alias("guest_blocks"),
+        index.blocks_for(F.count_if(~is_guest)).alias("own_blocks"),
     )
     sized = attach(listed, counts.where("guest_blocks > 1 OR own_blocks > 0"), LIST, "left")
     sized = sized.fillna({"guest_blocks": 1, "own_blocks": 0}).where("guest_blocks > 0")
@@ -120,17 +134,17 @@ def _tiles(described: DataFrame, index: PivotIndex) -> DataFrame:
 
 
 def _divide_long_lists(listed: DataFrame, index: PivotIndex) -> DataFrame:
-    """Add ``is_guest`` and ``second``. A list's largest core is its host if it fills a block; all others are guests.
+    """Add ``is_guest`` and ``second``. A list's largest core is its host if it fills a strip; all others are guests.
 
-    Where the guests' tiles would copy a vector more often than it has pivots, it is listed under each
-    of its other pivots too. A pair has to share more than one pivot anyway, so none is lost.
+    Where the guests fill too many blocks, a vector is listed under each of its other pivots too.
+    A pair has to share more than one pivot anyway, so none is lost.
     """
-    can_host = f"FILTER (WHERE core IS NOT NULL AND count > {index.block_rows:d})"
+    can_host = f"FILTER (WHERE core IS NOT NULL AND count > {min(index.strip_rows, index.block_rows):d})"
     lists = listed.groupBy("length", "pivot", "core").count().groupBy("length", "pivot").agg(
         F.expr(f"max_by(core, struct(count, core)) {can_host} AS host"),
         F.expr(f"sum(count) - coalesce(max(count) {can_host}, 0) AS guests"),
     )
-    is_long = F.col("guests") > index.described_by * index.block_rows
+    is_long = index.blocks_for(F.col("guests")) > MAX_UNDIVIDED_BLOCKS
     is_divided = is_long & (F.least(F.size("pivots"), F.lit(index.min_shared)) > 1)
     seconds = F.when(is_divided, F.expr("array_remove(pivots, pivot)")).otherwise(F.expr("array(-1)"))
     return (
@@ -197,46 +211,52 @@ def _retrieve(tile: pa.Table, min_cosine: float, index: PivotIndex) -> pa.Table:
     rounded = np.frombuffer(b"".join(tile["rounded"].to_pylist()), np.int8).reshape(len(tile), -1).astype(float)
     # Rounding moves each number by a half at most, and so turns a vector by this angle at most.
     errors = np.arcsin(np.minimum(math.sqrt(rounded.shape[1]) / 2 / np.linalg.norm(rounded, axis=1), 1))
-    first, second, cosines = _candidates(tile, rounded, index)
-    may_link = np.arccos(cosines.clip(-1, 1)) - errors[first] - errors[second] <= math.acos(min_cosine)
-    return tile.drop_columns("rounded").take(np.union1d(first[may_link], second[may_link]))
+    has_candidate = np.zeros(len(tile), bool)
+    for first, second, cosines in _candidates(tile, rounded, index):
+        may_link = np.arccos(cosines.clip(-1, 1)) - errors[first] - errors[second] <= math.acos(min_cosine)
+        has_candidate[first[may_link]] = has_candidate[second[may_link]] = True
+    return tile.drop_columns("rounded").filter(has_candidate)
 
 
 def _verify(tile: pa.Table, min_cosine: float, index: PivotIndex) -> pa.Table:
     """The rows of a tile that are linked in it, judged on the vectors themselves."""
     values = _scaled_rows(tile["embedding"].combine_chunks(), tile["length"][0].as_py())
-    first, second, cosines = _candidates(tile, values, index)
-    first, second, copies = first[cosines >= min_cosine], second[cosines >= min_cosine], tile["copies"].to_numpy()
-    n_links = np.bincount(first, copies[second], len(tile)) + np.bincount(second, copies[first], len(tile))
-    neighbours = least_reachable(tile["node"], first, second)
+    copies, n_links = tile["copies"].to_numpy(), np.zeros(len(tile))
+    rows = groups = np.arange(len(tile))
+    for first, second, cosines in _candidates(tile, values, index):
+        first, second = first[cosines >= min_cosine], second[cosines >= min_cosine]
+        n_links += np.bincount(first, copies[second], len(tile)) + np.bincount(second, copies[first], len(tile))
+        groups = least_reachable(pa.chunked_array([rows]), groups[first], groups[second]).to_numpy()[groups]
+    neighbours = least_reachable(tile["node"], rows, groups)
     found = {"key": tile["key"], "node": tile["node"], "neighbour": neighbours, "n_links": n_links.astype(np.int64)}
     return pa.table(found).filter(n_links > 0)
 
 
-def _candidates(tile: pa.Table, values: np.ndarray, index: PivotIndex) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The two row numbers of each pair that is this tile's and shares enough pivots, and the cosine of its values."""
+def _candidates(tile: pa.Table, values: np.ndarray, index: PivotIndex) -> Iterator[tuple[np.ndarray, ...]]:
+    """Strip by strip: the two row numbers of each pair that is this tile's and shares enough pivots, and its cosine."""
     _, pivot, second_pivot, low, high = (tile[name][0].as_py() for name in LIST + TILE)
     orders = pc.list_flatten(tile["pivots"]).to_numpy().reshape(len(tile), -1)
-    left, right = sides(tile)
-
-    # A pair that meets in several lists belongs to the one with the lowest number.
-    lists = orders[:, : index.listed_under]
-    is_candidate = _shared_counts(np.where(lists[left] < pivot, lists[left], -1), lists[right]) == 0
-    if second_pivot >= 0:
-        lower = np.where((orders[left] < second_pivot) & (orders[left] != pivot), orders[left], -1)
-        is_candidate &= _shared_counts(lower, orders[right]) == 0
-    is_candidate &= _shared_counts(orders[left], orders[right]) >= min(index.min_shared, orders.shape[1])
+    lists, norms = orders[:, : index.listed_under], np.linalg.norm(values, axis=1)
     # Rows in no core have NaN here, which differs from everything.
     cores = tile["core"].cast(pa.float64()).fill_null(math.nan).to_numpy()
-    is_candidate &= cores[left, None] != cores[right]
-    if low == high:
-        is_candidate &= left[:, None] < right
-    has_right, has_left = is_candidate.any(axis=1), is_candidate.any(axis=0)
-    left, right = left[has_right], right[has_left]
-
-    rows, columns = np.nonzero(is_candidate[has_right][:, has_left])
-    first, second, norms = left[rows], right[columns], np.linalg.norm(values, axis=1)
-    return first, second, (values[left] @ values[right].T)[rows, columns] / (norms[first] * norms[second])
+    lefts, rights = (np.split(side, range(index.strip_rows, len(side), index.strip_rows)) for side in sides(tile))
+
+    for left, right in combinations_with_replacement(lefts, 2) if low == high else product(lefts, rights):
+        # A pair that meets in several lists belongs to the one with the lowest number.
+        is_candidate = _shared_counts(np.where(lists[left] < pivot, lists[left], -1), lists[right]) == 0
+        if second_pivot >= 0:
+            lower = np.where((orders[left] < second_pivot) & (orders[left] != pivot), orders[left], -1)
+            is_candidate &= _shared_counts(lower, orders[right]) == 0
+        is_candidate &= _shared_counts(orders[left], orders[right]) >= min(index.min_shared, orders.shape[1])
+        is_candidate &= cores[left, None] != cores[right]
+        if low == high:
+            is_candidate &= left[:, None] < right
+        has_right, has_left = is_candidate.any(axis=1), is_candidate.any(axis=0)
+        left, right = left[has_right], right[has_left]
+
+        rows, columns = np.nonzero(is_candidate[has_right][:, has_left])
+        first, second = left[rows], right[columns]
+        yield first, second, (values[left] @ values[right].T)[rows, columns] / (norms[first] * norms[second])
 
 
 def _shared_counts(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -1,11 +1,12 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reelwright.llm import vector_duplicates
 from reelwright.llm.queries import embedding_groups
 from reelwright.llm.vector_duplicates import PivotIndex, find_vector_duplicates
 from reelwright.session import literal_rows
-from tests.comparison import source_rows
+from tests.comparison import source_rows, values
 from tests.llm.corpus import by_id, least_reachable, with_clashing_columns
 
 
@@ -30,6 +31,14 @@ def turned(units: np.ndarray, cosine: float, random: np.random.Generator) -> np.
     return cosine * units + (1 - cosine**2) ** 0.5 * sideways
 
 
+@pytest.fixture
+def tiles(monkeypatch) -> list:
+    """What the test's searches deal into tiles."""
+    dealt, deal = [], vector_duplicates.deal_into_tiles
+    monkeypatch.setattr(vector_duplicates, "deal_into_tiles", lambda *given: dealt.append(deal(*given)) or dealt[-1])
+    return dealt
+
+
 def test_the_stored_embeddings_have_the_links_of_a_full_comparison(spark, source_dir):
     rows = sorted(source_rows(source_dir, "embeddings"), key=lambda row: row["vec_id"])
     links = all_links(np.array([row["embedding"] or [np.nan] * 64 for row in rows], float))
@@ -64,10 +73,29 @@ def test_large_families_are_counted_once_over_lists_and_tiles(spark, index):
     assert all(row["kept"] == (row["vec_id"] == row["component_id"]) for row in found)
 
 
+@pytest.mark.parametrize(
+    ("block_rows", "is_tiled", "is_divided"), [(1000, False, False), (150, True, False), (70, True, True)]
+)
+def test_a_loose_family_has_all_its_links_however_its_list_is_cut(spark, tiles, block_rows, is_tiled, is_divided):
+    random = np.random.default_rng(3)
+    units = unit(random.normal(size=(200, 64)))
+    vectors = random.permutation(np.vstack([units, turned(units[[0] * 200], 0.93, random)])[1:]).astype(np.float32)
+    # Every vector is under every pivot, so the index misses nothing.
+    index = PivotIndex(max_pivots=6, block_rows=block_rows, strip_rows=40)
+    found, links = grouped(spark, enumerate(vectors.tolist()), index=index), all_links(vectors)
+    assert [row["n_links"] for row in found] == list(links.sum(axis=1))
+    assert [row["component_id"] for row in found] == least_reachable(len(vectors), np.argwhere(links).tolist())
+    assert tiles[0].selectExpr("max(high) > 0", "max(second) >= 0").first() == (is_tiled, is_divided)
+
+
+def test_blocks_of_long_vectors_are_shorter(spark):
+    lists = literal_rows(spark, [{"length": length} for length in (64, 1024, 2**23)], "length INT")
+    assert values(lists.select(PivotIndex().blocks_for(F.lit(16_384)).alias("blocks")), "blocks") == [1, 4, 16_384]
+
+
 @pytest.mark.parametrize("fringe", [0, 60])
-def test_at_most_one_block_of_a_tight_family_faces_itself(spark, monkeypatch, fringe):
-    random, tiles, deal = np.random.default_rng(2), [], vector_duplicates.deal_into_tiles
-    monkeypatch.setattr(vector_duplicates, "deal_into_tiles", lambda *given: tiles.append(deal(*given)) or tiles[-1])
+def test_at_most_one_block_of_a_tight_family_faces_itself(spark, tiles, fringe):
+    random = np.random.default_rng(2)
     units = unit(random.normal(size=(100, 64)))
     family, around = turned(units[[0] * 2000], 0.98, random), turned(units[[0] * fringe], 0.92, random)
     vectors = np.vstack([units, family, family[:30], around]).astype(np.float32)
