@@ -1,10 +1,11 @@
 """Finding e-mail addresses, IP addresses, card numbers and phone numbers, even in disguise.
 
 Each text is searched as it stands, and again after a chain of transducers has undone look-alike
-letters, invisible characters, spelled digits and "at" and "dot" disguises. Every transducer keeps
-a record of its edits, through which a find is traced back to the characters of the source.
+letters, HTML character references, invisible characters, spelled digits and "at" and "dot" disguises.
+Every transducer keeps a record of its edits, through which a find is traced back to the source.
 """
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
@@ -35,6 +36,8 @@ LOOK_ALIKES = {
 }
 # The soft hyphen, the zero-width characters and the direction marks.
 INVISIBLE = "\u00ad\u200b\u200c\u200d\u200e\u200f\u2060\ufeff"
+# What is drawn on the character before it: accents and strokes, variation selectors and the keycap.
+MARKS = "\u0300-\u036f\ufe00-\ufe0f\u20e3"
 # The digits from 0 to 9 in English, German, Spanish and French.
 DIGIT_NAMES = [
     "zero one two three four five six seven eight nine",
@@ -43,10 +46,18 @@ DIGIT_NAMES = [
     "zéro un deux trois quatre cinq six sept huit neuf",
 ]
 DIGIT_OF = {name: str(digit) for names in DIGIT_NAMES for digit, name in enumerate(names.split())}
-
-_NAME = "|".join(name for name in DIGIT_OF if name != "un")
-_DOT = r"(?: ?[\[({<] ?(?:dot|punkt|punto|point|\.) ?[\])}>] ?| dot )"
-_AT = r"(?: ?[\[({<] ?(?:at|arroba|arobase|@) ?[\])}>] ?| @ |&#64;|%40)"
+# Ordinary words, which name a digit only where they follow a spelled one.
+DOUBTFUL_DIGITS = {"un": "1", "oh": "0"}
+REPEATS = {"double": 2, "triple": 3}
+
+_NAME = "|".join(name for name in DIGIT_OF if name not in DOUBTFUL_DIGITS)
+_DOUBTFUL = "|".join(DOUBTFUL_DIGITS)
+_DOT = (
+    r"(?: ?[\[({<] ?(?:dot|punkt|punto|point|\.) ?[\])}>] ?| dot | [_-]dot[_-] "
+    # A dot between spaces also ends the sentences of tokenized prose.
+    r"| \. (?:(?<=[0-9]...)(?=[0-9])|(?=(?:com|edu|gov|net|org)\b)))"
+)
+_AT = r"(?: ?[\[({<] ?(?:at|arroba|arobase|@) ?[\])}>] ?| @ | [_-]at[_-] |%40)"
 _LABEL = "[a-z0-9-]{1,63}+"
 
 
@@ -85,11 +96,23 @@ class Transducer(NamedTuple):
 
 
 TRANSDUCERS = [
-    Transducer(re.compile(f"[{INVISIBLE}]+"), lambda match: ""),
+    Transducer(
+        re.compile("&(?:#[0-9]{1,7}|#x[0-9a-f]{1,6}|[a-z]{2,8});"),
+        lambda match: html.unescape(match[0]).translate(_folding()),
+    ),
+    Transducer(re.compile(f"[{INVISIBLE}{MARKS}]+"), lambda match: ""),
+    Transducer(
+        re.compile(rf"({'|'.join(REPEATS)})[ -]({_NAME}|{_DOUBTFUL})\b"),
+        lambda match: " ".join([match[2]] * REPEATS[match[1]]),
+    ),
     # Spelled digits close up, so that "one nine two" is one part of an address.
-    Transducer(re.compile(rf"\b({_NAME})\b(?:[ ,-]{{1,2}}(?=(?:{_NAME}|un)\b))?"), lambda match: DIGIT_OF[match[1]]),
-    # "un" is an article, unless it was closed up with a spelled digit.
-    Transducer(re.compile(r"un(?<=[0-9]un)(?: un)*\b(?: (?=[0-9]))?"), lambda match: "1" * match[0].count("un")),
+    Transducer(
+        re.compile(rf"\b({_NAME})\b(?:[ ,-]{{1,2}}(?=(?:{_NAME}|{_DOUBTFUL})\b))?"), lambda match: DIGIT_OF[match[1]]
+    ),
+    Transducer(
+        re.compile(rf"(?:{_DOUBTFUL})(?<=[0-9]..)(?:[ -](?:{_DOUBTFUL}))*\b(?: (?=[0-9]))?"),
+        lambda match: "".join(DOUBTFUL_DIGITS[name] for name in re.findall(_DOUBTFUL, match[0])),
+    ),
     Transducer(re.compile(r"plus(?<!\wplus) ?(?=[0-9])"), lambda match: "+"),
     # A bare "at" is ordinary English, unless a domain with a disguised dot follows and ends the address.
     Transducer(

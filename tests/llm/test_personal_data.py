@@ -62,6 +62,14 @@ def test_plain_spans_equal_those_of_the_plain_patterns_on_random_texts():
         ("email", "jane(at)example.com"),
         ("email", "jаne＠exаmple．cоm"),
         ("email", "ja\N{ZERO WIDTH SPACE}ne@\N{SOFT HYPHEN}example.com"),
+        ("email", "&#106;ane&commat;ex&#x41;mple&period;co&#1052;"),
+        ("email", "j\N{COMBINING LOW LINE}ane\N{COMBINING ACUTE ACCENT}@example.com"),
+        ("email", "jane -at- example _dot_ com"),
+        ("email", "jane @ example . org"),
+        ("ip", "192 . 0 . 2 . 17"),
+        ("ip", "two oh three dot zero dot double one three dot seven"),
+        ("phone", "plus one triple five double five five-oh one double oh"),
+        ("phone", "+1\N{VARIATION SELECTOR-16}\N{COMBINING ENCLOSING KEYCAP} 555&nbsp;555&nbsp;0100"),
         ("ip", "192[.]0[.]2[.]17"),
         ("ip", "one nine two dot zero dot two dot one seven"),
         ("card", "four one one one 1111 1111 one-one-one-one"),
@@ -79,13 +87,22 @@ def test_a_disguise_is_traced_to_exactly_its_characters(kind, disguise):
 
 
 @pytest.mark.parametrize(
-    "text", ["Look at example.com at noon.", "One, two, three, go.", "At six on the dot we left.", "Un jour, plus 5."]
+    "text",
+    [
+        "Look at example.com at noon.",
+        "One, two, three, go.",
+        "At six on the dot we left.",
+        "Un jour, plus 5.",
+        "We met at noon . Oh , one-at-a-time.html was created_at_utc.year &#1114112; &nothing; .",
+    ],
 )
 def test_ordinary_prose_has_no_spans(text):
     assert spans_in(text) == []
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "a@", "1 ", " ", "+1", "one ", " at a", "a dot ", "0"])
+@pytest.mark.parametrize(
+    "unit", ["a", "1", "1.", "a@", "1 ", " ", "+1", "one ", " at a", "a dot ", "0", "&#49;", "1oh oh ", "1 . "]
+)
 def test_long_runs_take_linear_time(unit):
     began = time.process_time()
     spans_in("1.1.1." + unit * 100_000 + "@")
