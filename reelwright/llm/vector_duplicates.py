@@ -44,6 +44,8 @@ MAX_PIVOTS = 2**15
 MAX_BLOCK_VALUES = 2**22
 # From about here on, the tiles of a whole list cost more time than dividing it does.
 MAX_UNDIVIDED_BLOCKS = 4
+# A smaller core is not worth tiles of its own.
+MIN_HOST_ROWS = 256
 # How far inside a core a vector's cosine must lie, given that pivots have single precision.
 CORE_MARGIN = 1e-5
 # An inverted list; ``second`` is -1 unless the list had to be divided.
@@ -121,12 +123,17 @@ def _core_links(described: DataFrame) -> DataFrame:
 
 
 def _tiles(described: DataFrame, index: PivotIndex) -> DataFrame:
-    """Each vector in every tile of every list that it is searched in. The blocks of a host never face one another."""
+    """Each vector in every tile of every list that it is searched in.
+
+    The blocks of a host never face one another, so they can be as small as its guests are few. That
+    spreads a large family over many tasks, and adds no more copies of the guests than it has members.
+    """
     listed = described.withColumn("pivot", F.explode(F.slice("pivots", 1, index.listed_under)))
     listed, is_guest = _divide_long_lists(listed, index), F.col("is_guest")
+    guests, own = F.count_if(is_guest), F.count_if(~is_guest)
     counts = listed.groupBy(*LIST).agg(
-        index.blocks_for(F.count_if(is_guest)).alias("guest_blocks"),
-        index.blocks_for(F.count_if(~is_guest)).alias("own_blocks"),
+        index.blocks_for(guests).alias("guest_blocks"),
+        F.greatest(index.blocks_for(own), F.ceil(own / F.greatest(guests, F.lit(MIN_HOST_ROWS)))).alias("own_blocks"),
     )
     sized = attach(listed, counts.where("guest_blocks > 1 OR own_blocks > 0"), LIST, "left")
     sized = sized.fillna({"guest_blocks": 1, "own_blocks": 0}).where("guest_blocks > 0")
@@ -134,12 +141,12 @@ def _tiles(described: DataFrame, index: PivotIndex) -> DataFrame:
 
 
 def _divide_long_lists(listed: DataFrame, index: PivotIndex) -> DataFrame:
-    """Add ``is_guest`` and ``second``. A list's largest core is its host if it fills a strip; all others are guests.
+    """Add ``is_guest`` and ``second``. A list's largest core is its host unless it is small; all others are guests.
 
     Where the guests fill too many blocks, a vector is listed under each of its other pivots too.
     A pair has to share more than one pivot anyway, so none is lost.
     """
-    can_host = f"FILTER (WHERE core IS NOT NULL AND count > {min(index.strip_rows, index.block_rows):d})"
+    can_host = f"FILTER (WHERE core IS NOT NULL AND count > {min(MIN_HOST_ROWS, index.block_rows):d})"
     lists = listed.groupBy("length", "pivot", "core").count().groupBy("length", "pivot").agg(
         F.expr(f"max_by(core, struct(count, core)) {can_host} AS host"),
         F.expr(f"sum(count) - coalesce(max(count) {can_host}, 0) AS guests"),
