@@ -30,3 +30,8 @@ def one_row_per(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def text_hash() -> Column:
     """What tells apart the texts of rows that share an id, or have none."""
     return F.xxhash64("text").alias("text_hash")
+
+
+def text_key() -> Column:
+    """A document's id and its text's hash as one value that is never null, so rows may share an id or lack one."""
+    return F.expr("unhex(lpad(hex(xxhash64(text)), 16, '0')) || binary(coalesce(string(doc_id), '')) AS text_key")

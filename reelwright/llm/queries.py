@@ -6,13 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.llm import bpe
+from reelwright.llm.alignment import align_tokens, score_links
 from reelwright.llm.boilerplate import remove_boilerplate
+from reelwright.llm.divergence import audit_sources
 from reelwright.llm.languages import identify_languages, train_language_model
 from reelwright.llm.licenses import scan_licenses
 from reelwright.llm.mixing import mix_sources
 from reelwright.llm.near_duplicates import find_near_duplicates
 from reelwright.llm.personal_data import KINDS, find_personal_data
 from reelwright.llm.repetition import judge_repetition
+from reelwright.llm.substrings import remove_repeated_substrings
 from reelwright.llm.urls import Rule, judge_urls, page_outcomes
 from reelwright.llm.vector_duplicates import find_vector_duplicates
 from reelwright.session import configure
@@ -123,3 +126,30 @@ def language_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
 def cleaned_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document without the lines that stand in ten or more sources, and which lines those were."""
     return remove_boilerplate(read_corpus(spark, source_dir))
+
+
+def repeated_substring_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, how much of it lies in 400-byte strings that the corpus repeats, and a digest of the rest."""
+    return remove_repeated_substrings(read_corpus(spark, source_dir)).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def token_alignment_report(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document, how its tokens in two vocabularies line up, and how usual those links are in the corpus."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    files = [os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    digest = F.expr("if(n_groups = 0, '', sha2(groups, 256))")
+    aligned = align_tokens(read_corpus(spark, source_dir), *files).withColumn("groups_sha256", digest)
+    return score_links(aligned.drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def source_divergence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per language and source, its distance from each other source and the ten terms that it most overuses."""
+    return audit_sources(read_corpus(spark, source_dir))

@@ -3,7 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import islice, pairwise
 from pathlib import Path
 from weakref import WeakSet
 
@@ -21,6 +21,7 @@ from reelwright.sources.files import Folder
 # How much Spark hands to a Python worker at once, and how much text the worker expands at once.
 BATCH_BYTES = 4 * 2**20
 SLICE_BYTES = 2**19
+ROWS_PER_BATCH = 10_000
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _contexts_with_library = WeakSet()
@@ -69,6 +70,25 @@ def frugally(batches: Iterable) -> Iterator:
     pa.default_memory_pool().release_unused()
 
 
+def rows_in(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """The rows of a batch as tuples."""
+    return zip(*(column.to_pylist() for column in batch.columns), strict=True)
+
+
+def flat_map_rows(rows: DataFrame, expand: Callable[..., Iterable[tuple]], returns: str) -> DataFrame:
+    """The tuples that ``expand`` makes of each row's values, for work that takes a whole text at a time."""
+    prepare_workers(rows.sparkSession)
+    row_type = to_arrow_type(DataType.fromDDL(returns))
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in frugally(batches):
+            made = (row for values in rows_in(batch) for row in expand(*values))
+            while part := list(islice(made, ROWS_PER_BATCH)):
+                yield pa.RecordBatch.from_struct_array(pa.array(part, row_type))
+
+    return rows.mapInArrow(in_batches, returns)
+
+
 def staged(rows: DataFrame, label: str) -> DataFrame:
     """Write the rows to the shared checkpoint folder and read them back, so that they outlive any executor.
 
