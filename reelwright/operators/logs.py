@@ -98,6 +98,11 @@ def structure_lines(logs: DataFrame) -> DataFrame:
 
 def link_hits(logs: DataFrame) -> DataFrame:
     """Each hit on a message link once, with its parameters and a ``rejection``, null if it counts."""
+    return link_requests(logs).drop("read_at").distinct()
+
+
+def link_requests(logs: DataFrame) -> DataFrame:
+    """As ``link_hits``, with ``read_at``. Copies are still in."""
     hits = requests(logs, LINK_PATH).where((F.col("method") == "GET") & (F.col("path") == LINK_PATH))
     rejection = F.expr(r"""
         CASE WHEN coalesce(rule_code, '') = '' THEN 'missing_rule'
@@ -107,8 +112,8 @@ def link_hits(logs: DataFrame) -> DataFrame:
         "run_id": F.coalesce(url_parameter("uri", "run"), F.lit("")),
         "user_id": url_parameter("uri", "user"),
     }
-    each_once = hits.select("line_id", "event_time", "uri").distinct()
-    return each_once.withColumns(parameters).withColumn("rejection", rejection)
+    described = hits.select("line_id", "read_at", "event_time", "uri").withColumns(parameters)
+    return described.withColumn("rejection", rejection)
 
 
 def link_clicks(hits: DataFrame) -> DataFrame:

@@ -18,6 +18,9 @@ from reelwright.operators.skew import measure
 # 2^14 registers per sketch: at most 8 KB stored, and a standard error of 0.8%.
 SKETCH_PRECISION = 14
 REACH_DAYS = (1, 7, 30)
+# How many days the marts of users, of segments and of weekends look back.
+ACTIVITY_DAYS, SEGMENT_DAYS, WEEKEND_DAYS = 30, 1, 60
+ACTIVE_VIEWS = 12
 
 
 def views(events: DataFrame) -> DataFrame:
@@ -45,10 +48,10 @@ def bucket_date() -> Column:
     return F.to_date("client_time").alias("bucket_date")
 
 
-def user_activity(events: DataFrame, as_of: datetime, active_views: int = 12) -> DataFrame:
+def user_activity(events: DataFrame, as_of: datetime, active_views: int = ACTIVE_VIEWS) -> DataFrame:
     """Each user's views of the last 30 days, whether that makes them active, and their last view."""
     return (
-        recent_views(events, as_of, 30)
+        recent_views(events, as_of, ACTIVITY_DAYS)
         .groupBy("user_id")
         .agg(
             F.count("*").alias("watches_last_30d"),
@@ -75,8 +78,12 @@ def genre_views(view_events: DataFrame, film_genres: DataFrame) -> DataFrame:
 
 
 def user_top_genres(events: DataFrame, dim_films: DataFrame, as_of: datetime, count: int = 3) -> DataFrame:
-    """Each user's most watched genres of the last 30 days; ties go to the smaller name."""
-    per_genre = genre_views(recent_views(events, as_of, 30), dim_films)
+    """Each user's most watched genres of the last 30 days."""
+    return top_genres(genre_views(recent_views(events, as_of, ACTIVITY_DAYS), dim_films), count)
+
+
+def top_genres(per_genre: DataFrame, count: int = 3) -> DataFrame:
+    """Each user's genres with the most ``views``; ties go to the smaller name."""
     return (
         top_rows(per_genre, ["user_id"], [F.desc("views"), "genre"], count)
         .groupBy("user_id")
@@ -87,7 +94,7 @@ def user_top_genres(events: DataFrame, dim_films: DataFrame, as_of: datetime, co
 def segment_film_activity(events: DataFrame, dim_users: DataFrame, as_of: datetime) -> DataFrame:
     """Views and viewers of the last 24 hours per date, segment and film."""
     return (
-        recent_views(events, as_of, 1)
+        recent_views(events, as_of, SEGMENT_DAYS)
         .groupBy(bucket_date(), "film_id", "user_id")
         .count()
         .join(dim_users.selectExpr("user_id", "segment_code AS segment"), "user_id")
@@ -103,7 +110,7 @@ def film_watch_hourly(events: DataFrame) -> DataFrame:
 
 def weekend_film_activity(events: DataFrame, as_of: datetime) -> DataFrame:
     """Views and viewers per film on each Saturday and Sunday of the last 60 days."""
-    return views_and_viewers(recent_views(events, as_of, 60).where(is_weekend("client_time")), bucket_date())
+    return views_and_viewers(recent_views(events, as_of, WEEKEND_DAYS).where(is_weekend("client_time")), bucket_date())
 
 
 def rule_conversion(dispatch_log: DataFrame, events: DataFrame) -> DataFrame:
@@ -115,10 +122,15 @@ def rule_conversion(dispatch_log: DataFrame, events: DataFrame) -> DataFrame:
         .join(clicked, ["rule_code", "user_id"], "left")
         .groupBy("rule_code")
         .agg(F.count("*").alias("sent_users"), F.count("clicked").alias("clicked_users"))
-        .withColumn("click_pct", half_up_ratio("100 * clicked_users", "sent_users", 1))
+        .select("*", click_percent())
     )
 
 
+def click_percent() -> Column:
+    """The share of a rule's recipients who clicked."""
+    return half_up_ratio("100 * clicked_users", "sent_users", 1).alias("click_pct")
+
+
 def viewer_sketch() -> Column:
     """A HyperLogLog sketch of a group's users. They are hashed first, since a sketch ignores an empty text."""
     return F.hll_sketch_agg(F.xxhash64("user_id"), SKETCH_PRECISION)

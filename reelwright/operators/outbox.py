@@ -55,8 +55,13 @@ def claim(messages: DataFrame, as_of: datetime, batch_size: int = 200) -> DataFr
     )
 
 
-def send_decisions(messages: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The ``decision`` on each message id handed to a sender, however often it was handed over."""
+def handed_over(messages: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Each message whose id was handed to a sender, however often. An unknown one has nothing but that id."""
+    return deliveries.select("message_id").dropna().distinct().join(messages, "message_id", "left")
+
+
+def send_decisions(messages: DataFrame) -> DataFrame:
+    """A sender's ``decision`` on each message."""
     decision = F.expr("""
         CASE WHEN status IS NULL THEN 'not_found'
              WHEN status IN ('sent', 'dead') THEN 'skip_' || status
@@ -67,8 +72,7 @@ def send_decisions(messages: DataFrame, deliveries: DataFrame) -> DataFrame:
         "attempts": F.expr("attempts + int(decision IN ('send', 'no_address'))"),
         "last_error": F.expr(f"if(decision = 'no_address', '{NO_ADDRESS}', last_error)"),
     }
-    handed = deliveries.select("message_id").dropna().distinct()
-    return handed.join(messages, "message_id", "left").withColumn("decision", decision).withColumns(afterwards)
+    return messages.withColumn("decision", decision).withColumns(afterwards)
 
 
 def mark_sent(messages: DataFrame, as_of: datetime) -> DataFrame:
@@ -97,11 +101,16 @@ def fail(messages: DataFrame, error: Column, as_of: datetime, max_attempts: int
 
 
 def requeue_stuck(messages: DataFrame, as_of: datetime) -> DataFrame:
-    """Return to pending the messages that a worker has held too long; ``stuck_from`` is their old status."""
+    """Return to pending the messages that a worker has held too long."""
     stuck = F.lit(False)
     for status, patience in PATIENCE.items():
         stuck |= (F.col("status") == status) & (F.col("queued_at") < as_of - patience)
-    return messages.where(stuck).withColumns(
+    return requeue(messages.where(stuck))
+
+
+def requeue(messages: DataFrame) -> DataFrame:
+    """Return messages to pending; ``stuck_from`` is their old status."""
+    return messages.withColumns(
         {
             "stuck_from": F.col("status"),
             "status": F.lit("pending"),
@@ -111,14 +120,14 @@ def requeue_stuck(messages: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def log_entries(messages: DataFrame, worker_id: str, operation: Column, note: Column, as_of: datetime) -> DataFrame:
+def log_entries(messages: DataFrame, worker_id: str, operation: Column, note: Column, time: Column) -> DataFrame:
     """One row of the workers' log per message. Ids repeat with the row, and sort an instant's rows by their stage."""
     entries = messages.select(
         F.lit(worker_id).alias("worker_id"),
         operation.alias("operation"),
         "message_id",
         F.substring(note.cast("string"), 1, MAX_NOTE_LENGTH).alias("note"),
-        F.lit(as_of).alias("created_at"),
+        time.alias("created_at"),
     )
     stage = F.array_position(F.lit(list(STATE_AFTER)), F.col("operation"))
     log_id = F.shiftleft(stage, 60) + F.shiftrightunsigned(F.xxhash64("message_id", "created_at"), 4)

@@ -28,10 +28,15 @@ WINDOW = [*CLIENT, "window_start"]
 IN_ORDER = "sort_array(collect_list(struct(block, crossings))) AS tables"
 
 
+def limited_requests(logs: DataFrame, paths: Sequence[str] = LIMITED_PATHS) -> DataFrame:
+    """The requests to limited paths. Copies are still in."""
+    hits = requests(logs, commonprefix(paths)).where(F.col("path").isin(*paths))
+    return hits.select("line_id", *CLIENT, "event_time", "read_at")
+
+
 def limited_hits(logs: DataFrame, paths: Sequence[str] = LIMITED_PATHS) -> DataFrame:
     """Each request to a limited path once."""
-    hits = requests(logs, commonprefix(paths)).where(F.col("path").isin(*paths))
-    return hits.select("line_id", *CLIENT, "event_time").distinct()
+    return limited_requests(logs, paths).drop("read_at").distinct()
 
 
 def assign_windows(hits: DataFrame, period_seconds: int = PERIOD_SECONDS) -> DataFrame:

@@ -5,13 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwright.operators import accounts, statistics
-from reelwright.operators.keyed import union_all, without
+from reelwright.operators.keyed import union_all
 from reelwright.operators.skew import measure
 from reelwright.plans.community import CALL_TABLES
+from reelwright.plans.viewing_marts import REFRESHED_AT
 from reelwright.session import in_parallel
 from reelwright.sources.kept_tables import current_table, kept_table
-from reelwright.sources.store import Store, replace
-from reelwright.sources.tables import read_table
+from reelwright.sources.purges import purge_writes
+from reelwright.sources.store import Store
 
 # The tables whose rows belong to a user.
 USER_TABLES = ["user_events", "dispatch_history", "outbox_messages", "community_calls"]
@@ -43,24 +44,20 @@ def shared_login_groups(
 def demo_account_purge(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Store the accounts and their tables without the demo users, and report how many rows went.
 
-    Their ratings, bookmarks, reviews, votes and sign-ins go too, where the store holds those. The
-    warehouse follows at its next refresh.
+    They leave every other table of the store too, as do the votes on their reviews, and no later
+    load brings them back. Totals in the warehouse follow at its next refresh.
     """
     store = Store(spark, target_dir)
-    users, *owned = tables = in_parallel(spark, partial(kept_table, store, source_dir), ["accounts", *USER_TABLES])
+    users, *_ = tables = in_parallel(spark, partial(kept_table, store, source_dir), ["accounts", *USER_TABLES])
 
     def counts() -> DataFrame:
         return statistics.row_counts({table.name: table.read() for table in tables})
 
     before = counts().withColumnRenamed("row_count", "rows_before")
-    # The source still names the users of an earlier purge, whose rows may have been loaded since.
-    demo_users = measure(read_table(spark, source_dir, "accounts").where("is_demo").select("user_id")).join_side
-    writes = [table.overwrite(without(table.read(), demo_users, ["user_id"])) for table in owned]
-    writes += [write for table in CALL_TABLES for write in table.forget(store, demo_users)]
-    if store.has(LOGIN_HISTORY):
-        writes.append(replace(LOGIN_HISTORY, without(store.read(LOGIN_HISTORY), demo_users, ["user_id"]), "login_year"))
-    store.commit(*writes)
-    store.commit(users.overwrite(users.read().where("NOT is_demo")))
+    demo_users = measure(users.read().where("is_demo").select("user_id")).join_side
+    derived = [write for table in CALL_TABLES for write in table.forget(store, demo_users)]
+    others = store.tables() - {write.table for write in derived}
+    store.commit(*derived, *purge_writes(store, others, demo_users), marks={REFRESHED_AT: None})
     return before.join(counts(), "table_name").selectExpr(
         "table_name", "rows_before", "rows_before - row_count AS rows_removed", "row_count AS rows_after"
     )

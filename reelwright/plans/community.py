@@ -17,8 +17,10 @@ from reelwright.operators.ordering import number_in_groups
 from reelwright.operators.reviews import USER_REVIEW
 from reelwright.operators.skew import Measured, attach, measure, not_yet_in
 from reelwright.session import materialize
+from reelwright.sources.arrivals import new_files
 from reelwright.sources.kept_tables import current_table
 from reelwright.sources.keyed_table import KeyedTable
+from reelwright.sources.purges import without_purged
 from reelwright.sources.store import Store, Write, append, partition_values, replace
 from reelwright.sources.tables import read_table
 
@@ -252,9 +254,11 @@ def _calls(spark: SparkSession, source_dir: str, target_dir: str | None) -> Data
 def _merged(
     table: CallTable, spark: SparkSession, source_dir: str, target_dir: str | None, as_of: datetime
 ) -> DataFrame:
+    """Merge the calls in the files that are new to the table. They are noted last, since a repeat does no harm."""
     store = Store(spark, target_dir)
-    calls = current_table(store, source_dir, "community_calls")
-    is_recent = F.col("called_at") > as_of - INCREMENT
-    for load in (calls.where(~is_recent), calls.where(is_recent)):
-        table.merge(store, load)
+    if arrival := new_files(store, source_dir, "community_calls", table.name):
+        calls, is_recent = without_purged(store, arrival.rows), F.col("called_at") > as_of - INCREMENT
+        for load in (calls.where(~is_recent), calls.where(is_recent)):
+            table.merge(store, load)
+        store.commit(*arrival.writes, marks=arrival.marks)
     return table.stored(store).read()

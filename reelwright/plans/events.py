@@ -15,6 +15,7 @@ from reelwright.plans.warehouse import rebuild
 from reelwright.session import materialize, scratch_folder, side_by_side
 from reelwright.sources.event_tables import event_writes, sort_out, topic_events
 from reelwright.sources.kept_tables import current_table, current_tables, kept_table
+from reelwright.sources.purges import without_purged
 from reelwright.sources.store import Store, replace
 from reelwright.sources.tables import read_for_parsing, read_table
 from reelwright.sources.topics import read_topic_files, write_kafka, write_topic_files
@@ -45,7 +46,7 @@ def event_table_upsert(
 def event_validation(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Sort raw records by the intake rules into valid and quarantined ones; return the latter's reasons."""
     store = Store(spark, target_dir)
-    checked = materialize(events.check_records(read_table(spark, source_dir, "topic_records")))
+    checked = materialize(events.check_records(without_purged(store, read_table(spark, source_dir, "topic_records"))))
     store.commit(
         replace("valid_records", events.valid_records(checked)),
         replace("invalid_records", events.invalid_records(checked)),
@@ -89,7 +90,8 @@ def event_topic_publish(
 
 def email_click_capture(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Turn hits on message links into recommendation records; repeated hits on a link count once."""
-    hits = materialize(logs.link_hits(read_table(spark, source_dir, "container_logs")))
+    store = Store(spark, target_dir)
+    hits = materialize(without_purged(store, logs.link_hits(read_table(spark, source_dir, "container_logs"))))
     clicks = logs.link_clicks(hits)
     click_events = logs.click_events(clicks)
     records = click_events.select(
@@ -97,7 +99,7 @@ def email_click_capture(spark: SparkSession, source_dir: str, target_dir: str |
         F.col("user_id").alias("record_key"),
         events.event_json(click_events).alias("record_value"),
     )
-    Store(spark, target_dir).commit(
+    store.commit(
         replace("link_click_records", records), replace("rejected_link_hits", hits.where("rejection IS NOT NULL"))
     )
     return clicks

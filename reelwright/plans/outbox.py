@@ -1,6 +1,7 @@
 """Jobs that move messages through the outbox and report on them.
 
 The stored outbox and workers' log start as the source's. A transition and its log entries are one commit.
+It reads and rewrites only the open messages; one that is sent or dead joins its week and stays there.
 """
 
 from datetime import datetime
@@ -13,7 +14,8 @@ from reelwright.operators import outbox
 from reelwright.operators.skew import measure
 from reelwright.plans.mailing import all_tasks, task_fanout
 from reelwright.session import materialize, scratch_folder
-from reelwright.sources.kept_tables import current_table, kept_table, stored_copy
+from reelwright.sources.kept_tables import current_table, kept_table
+from reelwright.sources.outbox_tables import open_messages, transition_writes
 from reelwright.sources.store import Store
 
 MESSAGES, LOG = "outbox_messages", "worker_log"
@@ -28,21 +30,21 @@ class Courier:
         self.table = kept_table(store, source_dir, MESSAGES)
 
     def requeue_stuck(self) -> DataFrame:
-        requeued = outbox.requeue_stuck(self.table.read(), self.as_of)
+        requeued = outbox.requeue_stuck(open_messages(self.table), self.as_of)
         return self._commit(requeued, "recovery", F.lit("recovery_requeue"), F.col("stuck_from"))
 
     def claim(self, batch_size: int = CLAIM_BATCH) -> DataFrame:
-        claimed = outbox.claim(self.table.read(), self.as_of, batch_size)
+        claimed = outbox.claim(open_messages(self.table), self.as_of, batch_size)
         return self._commit(claimed, "publisher", F.lit("claim"), F.lit(None))
 
-    def decide(self, deliveries: DataFrame) -> DataFrame:
-        decided = materialize(outbox.send_decisions(self.table.read(), deliveries))
+    def decide(self, messages: DataFrame) -> DataFrame:
+        decided = materialize(outbox.send_decisions(messages))
         death = F.when(F.col("status") == "dead", "failed:dead")
         self._commit(decided.where("decision IN ('send', 'no_address')"), "sender", death, F.col("last_error"))
         return decided
 
     def being_sent(self) -> DataFrame:
-        return self.table.read().where("status = 'sending'")
+        return open_messages(self.table).where("status = 'sending'")
 
     def confirm(self, messages: DataFrame) -> DataFrame:
         return self._commit(outbox.mark_sent(messages, self.as_of), "sender", F.lit("sent"), F.lit(None))
@@ -52,13 +54,9 @@ class Courier:
         return self._commit(failed, "sender", F.expr("'failed:' || status"), F.col("last_error"))
 
     def _commit(self, changed: DataFrame, worker_id: str, operation: Column, note: Column) -> DataFrame:
-        """Store the changed messages, and log those whose ``operation`` is not null."""
         load = measure(changed, self.table.keys)
-        if not load.is_empty:
-            entries = outbox.log_entries(load.rows.where(operation.isNotNull()), worker_id, operation, note, self.as_of)
-            messages = load.rows.select(*self.table.read(()).columns)
-            log = stored_copy(self.store, LOG)
-            self.store.commit(self.table.upsert(messages, load, in_place=True), log.insert(entries))
+        if writes := transition_writes(self.table, load, worker_id, operation, note, F.lit(self.as_of)):
+            self.store.commit(*writes)
         return load.rows
 
 
@@ -79,7 +77,8 @@ def outbox_send_decision(
 ) -> DataFrame:
     """Decide for each message that was ever claimed whether to send it, skip it or give it up."""
     courier = Courier(Store(spark, target_dir), source_dir, as_of)
-    decided = courier.decide(current_table(courier.store, source_dir, LOG).where("operation = 'claim'"))
+    claims = current_table(courier.store, source_dir, LOG).where("operation = 'claim'")
+    decided = courier.decide(outbox.handed_over(courier.table.read(), claims))
     return decided.select("message_id", "decision", "status", "attempts")
 
 

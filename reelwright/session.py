@@ -1,18 +1,25 @@
 """Session settings, the shared scratch folder, and running independent Spark actions side by side."""
 
+import io
 import os
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+import zipfile
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from pathlib import Path
 from typing import Any, TypeVar
+from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
+from reelwright.sources.files import Folder
+
 # What the jobs rely on, applied to whichever session they are given.
 REQUIRED_SETTINGS = {
     # Days, hours and weeks are UTC throughout.
@@ -43,6 +50,8 @@ MAX_PARALLEL_ACTIONS = 8
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_contexts_with_library = WeakSet()
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs. Without ``master``, the one given to spark-submit is used."""
@@ -71,6 +80,37 @@ def isolated_session(spark: SparkSession, settings: dict[str, str]) -> SparkSess
     return configure(session)
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply SQL settings, and afterwards put back what the session had."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this library without having it installed."""
+    if spark.sparkContext in _contexts_with_library:
+        return
+    package, content = Path(__file__).parent, io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for path in package.rglob("*.py"):
+            archive.writestr(path.relative_to(package.parent).as_posix(), path.read_bytes())
+    folder = Folder(spark, scratch_folder(spark, "library"))
+    folder.write_bytes("reelwright-workers.zip", content.getvalue())
+    folder.remove_at_exit("")
+    spark.sparkContext.addPyFile(folder.path("reelwright-workers.zip"))
+    _contexts_with_library.add(spark.sparkContext)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext
@@ -93,6 +133,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def in_parts(rows: DataFrame, number: Column) -> Iterator[DataFrame]:
+    """The rows of each whole ``number`` in turn. They are written once, so that a part reads only its own."""
+    folder = Folder(rows.sparkSession, scratch_folder(rows.sparkSession, "parts"))
+    rows.withColumn("part_no", number).write.partitionBy("part_no").parquet(folder.root)
+    folder.remove_at_exit("")
+    for part_no in sorted(int(name.partition("=")[2]) for name in folder.children("") if "=" in name):
+        yield rows.sparkSession.read.schema(rows.schema).parquet(folder.path(f"part_no={part_no}"))
+
+
 def collect_small(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch rows that are few by nature, such as rules or dates; fail if there are more than ``limit``."""
     fetched = rows.limit(limit + 1).collect()

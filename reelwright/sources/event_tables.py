@@ -1,5 +1,7 @@
 """How events get into a store's one event table, whether by a batch, a stream or a link click."""
 
+import dataclasses
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from reelwright.operators.events import EVENT_COLUMNS, RECORD_KEY
 from reelwright.session import materialize, side_by_side
 from reelwright.sources.kept_tables import as_stored_events, stored_copy
 from reelwright.sources.keyed_table import KeyedTable
+from reelwright.sources.purges import without_purged
 from reelwright.sources.store import Store, Write
 
 
@@ -30,6 +33,13 @@ def sort_out(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def event_writes(store: Store, arrived: DataFrame, rejected: DataFrame, ingestion_time: Column) -> list[Write]:
     """The writes that upsert events and quarantine the rejects. An old version never wins by being loaded late."""
-    stamped = as_stored_events(arrived.withColumn("ingestion_time", ingestion_time))
+    stamped = as_stored_events(without_purged(store, arrived).withColumn("ingestion_time", ingestion_time))
     table = stored_copy(store, "user_events")
     return side_by_side(store.spark, lambda: table.upsert(stamped), lambda: quarantine(store).upsert(rejected))
+
+
+def click_write(store: Store, clicks: DataFrame) -> Write:
+    """The write that puts the events of link clicks in the place of whatever has their keys."""
+    stamps = dict.fromkeys(["appended_at", "ingestion_time"], F.col("server_time"))
+    table = dataclasses.replace(stored_copy(store, "user_events"), newest_by=())
+    return table.upsert(as_stored_events(clicks.withColumns(stamps)))

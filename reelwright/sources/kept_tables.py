@@ -3,30 +3,46 @@
 This is how jobs that share a store feed each other: loaded events reach the marts, a rule's
 dispatches reach the conversion mart, and an edited rule is the one that fires.
 
-Beside a copy lie a fingerprint of the source's files and a hash of each source row. Once the
-fingerprint differs, the rows that are new or changed in the source are merged in. All others stay
-as the jobs left them, so a purged account or a sent message does not come back as it was.
+Of a history, only the source's new files are read. Beside a copy lie hashes of the source's rows, and
+only what the source has changed is merged in. All else stays as the jobs left it, so a sent message
+does not come back as pending, nor a disabled task as enabled. Jobs that write do that merge; a
+report lays the same changes over the copy as it reads, and commits nothing.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from reelwright.operators.events import ARRIVAL_ORDER, EVENT_KEY
-from reelwright.operators.keyed import union_all, without
-from reelwright.operators.skew import measure
+from reelwright.operators.keyed import latest, union_all, without
+from reelwright.operators.skew import Measured, attach, measure
 from reelwright.session import literal_rows, materialize
+from reelwright.sources.arrivals import new_files
 from reelwright.sources.keyed_table import KeyedTable
+from reelwright.sources.purges import without_purged
 from reelwright.sources.schemas import SCHEMAS
-from reelwright.sources.store import Store, Write, replace
+from reelwright.sources.store import ConcurrentCommitError, Store, Write, append, partition_values, replace
 from reelwright.sources.tables import read_table, table_fingerprint
 
+# The messages that may still change lie together. The others lie by the week of their run.
+OPEN_MESSAGES = "open"
+RUN_WEEK = "string(trunc(run_at, 'week'))"
 LAYOUTS = {
     # The server's clock can be trusted, so new events fall into the last few folders. The source's
     # events have no place in the arrival order, so any load wins over them.
-    "user_events": {"keys": EVENT_KEY, "partition_by": "to_date(server_time)", "newest_by": ARRIVAL_ORDER},
+    "user_events": {
+        "keys": EVENT_KEY,
+        "partition_by": "to_date(server_time)",
+        "newest_by": ARRIVAL_ORDER,
+        "indexed": True,
+    },
     "dispatch_history": {"keys": ["dispatch_id"], "partition_by": "trunc(sent_at, 'week')"},
-    "outbox_messages": {"keys": ["message_id"], "partition_by": "trunc(run_at, 'week')"},
+    "outbox_messages": {
+        "keys": ["message_id"],
+        "partition_by": f"if(status IN ('sent', 'dead'), {RUN_WEEK}, '{OPEN_MESSAGES}')",
+    },
     "worker_log": {"keys": ["log_id"], "partition_by": "trunc(created_at, 'week')"},
     "community_calls": {"keys": ["call_id"], "partition_by": "trunc(called_at, 'week')"},
     "accounts": {"keys": ["user_id"]},
@@ -38,6 +54,15 @@ MIRRORED = {"accounts", "alert_rules", "notify_tasks"}
 STORED_EVENT = f"{SCHEMAS['user_events']}, appended_at TIMESTAMP, partition_no INT, offset_no BIGINT"
 
 
+@dataclass(frozen=True)
+class _SourceChange:
+    """Rows to put in the place of the keys in ``scope``, or without one to add; and the write that notes them."""
+
+    rows: DataFrame
+    scope: Measured | None
+    hashes: Write
+
+
 def stored_copy(store: Store, name: str) -> KeyedTable:
     """A store's copy of a source table as it is. That is enough to add rows; the source's follow on reading."""
     return KeyedTable(store, name, **LAYOUTS[name])
@@ -45,10 +70,13 @@ def stored_copy(store: Store, name: str) -> KeyedTable:
 
 def kept_table(store: Store, source_dir: str, name: str) -> KeyedTable:
     """A store's copy of a source table, made or brought in step with the source."""
-    table, fingerprint = stored_copy(store, name), table_fingerprint(store.spark, source_dir, name)
+    table = stored_copy(store, name)
     with store.lock(name):
-        if store.mark(f"source:{name}") != fingerprint:
-            store.commit(*_source_changes(table, source_dir), marks={f"source:{name}": fingerprint})
+        try:
+            _take_in_source(table, source_dir)
+        except ConcurrentCommitError:
+            store.reopen()
+            _take_in_source(table, source_dir)
     return table
 
 
@@ -56,7 +84,20 @@ def current_table(store: Store, source_dir: str, name: str) -> DataFrame:
     """A source table with all that the store's jobs have done to it. If that is nothing, it is read in place."""
     if not (name in LAYOUTS and store.has(name)):
         return read_table(store.spark, source_dir, name)
-    return kept_table(store, source_dir, name).read().select(*DataType.fromDDL(SCHEMAS[name]).names)
+    table = stored_copy(store, name)
+    with store.lock(name):
+        rows = table.read()
+        if arrival := new_files(store, source_dir, name, name):
+            change = _source_change(table, source_dir, arrival.rows)
+            rows = table.merged(rows, change.rows, change.scope) if change.scope else rows.unionByName(change.rows)
+    return rows.select(*DataType.fromDDL(SCHEMAS[name]).names)
+
+
+def settled_table(store: Store, source_dir: str, name: str) -> DataFrame:
+    """The current table for a job that writes anyway: a copy takes in the source's changes first."""
+    if name in LAYOUTS and store.has(name):
+        kept_table(store, source_dir, name)
+    return current_table(store, source_dir, name)
 
 
 def current_tables(store: Store, source_dir: str, *names: str) -> list[DataFrame]:
@@ -76,21 +117,58 @@ def as_stored_events(events: DataFrame) -> DataFrame:
     return union_all([literal_rows(events.sparkSession, [], STORED_EVENT), events])
 
 
-def _source_changes(table: KeyedTable, source_dir: str) -> list[Write]:
-    """The writes that merge in what has changed in the source, and note how it is now."""
+def _take_in_source(table: KeyedTable, source_dir: str) -> None:
+    if arrival := new_files(table.store, source_dir, table.name, table.name):
+        change = _source_change(table, source_dir, arrival.rows)
+        if change.scope:
+            merge = table.upsert(change.rows, change.scope)
+        else:
+            merge = table.insert(change.rows) if table.exists() else table.overwrite(change.rows)
+        table.store.commit(merge, change.hashes, *arrival.writes, marks=arrival.marks)
+
+
+def _source_change(table: KeyedTable, source_dir: str, arrived: DataFrame) -> _SourceChange:
     store, name, hashes = table.store, table.name, f"{table.name}_source_hashes"
-    source = read_table(store.spark, source_dir, name)
-    hashed_values = ", ".join(f"{column}, isnull({column})" for column in source.columns)
-    source = source.withColumn("row_hash", F.expr(f"xxhash64({hashed_values})"))
+    source = without_purged(store, read_table(store.spark, source_dir, name) if name in MIRRORED else arrived)
+    by_column = F.array(*[F.xxhash64(column, F.isnull(column)) for column in source.columns])
     if name == "user_events":
         source = as_stored_events(source)
-    if store.has(hashes):
-        changed = materialize(without(source, store.read(hashes), [*table.keys, "row_hash"]).drop("row_hash"))
-        gone = [without(store.read(hashes), source, table.keys)] if name in MIRRORED else []
-        merge = table.upsert(changed, measure(union_all([changed, *gone]).select(*table.keys)))
-    elif table.exists():
-        own_keys = measure(table.read().select(*table.keys))
-        merge = table.insert(without(source, own_keys.join_side, table.keys).drop("row_hash"))
+    if name in MIRRORED:
+        notes = {"row_hash": by_column}
     else:
-        merge = table.overwrite(source.drop("row_hash"))
-    return [merge, replace(hashes, source.select(*table.keys, "row_hash"))]
+        period = F.expr(table.partition_by).cast("string")
+        notes = {"row_hash": F.xxhash64(by_column), "period": period, "load_no": F.lit(store.version)}
+    hashed = source.withColumns(notes)
+    all_hashes = replace(hashes, hashed.select(*table.keys, *notes))
+
+    if not store.has(hashes):
+        if table.exists():
+            source = without(source, measure(table.read().select(*table.keys)).join_side, table.keys)
+        return _SourceChange(source, None, all_hashes)
+    if name in MIRRORED:
+        changed = materialize(_edited_rows(table, hashed, store.read(hashes)))
+        scope = union_all([changed, without(store.read(hashes), source, table.keys)]).select(*table.keys)
+        return _SourceChange(changed, measure(scope), all_hashes)
+    unseen = measure(_unseen_rows(table, hashed, store.read(hashes)), table.keys)
+    return _SourceChange(unseen.rows.drop(*notes), unseen, append(hashes, unseen.rows.select(*table.keys, *notes)))
+
+
+def _edited_rows(table: KeyedTable, hashed: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows that the source has changed, with the stored values in the columns that it has not."""
+    merged = [
+        f"if(stored IS NOT NULL AND known[{number}] = row_hash[{number}], stored.{column}, {column}) AS {column}"
+        for number, column in enumerate(hashed.drop("row_hash").columns)
+    ]
+    return (
+        hashed.join(known.withColumnRenamed("row_hash", "known"), list(table.keys), "left")
+        .where("NOT known <=> row_hash")
+        .join(table.read().select(*table.keys, F.struct("*").alias("stored")), list(table.keys), "left")
+        .selectExpr(*merged)
+    )
+
+
+def _unseen_rows(table: KeyedTable, hashed: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows that the source has not delivered just so before. An equal row would lie in the same period."""
+    same_periods = known.where(F.col("period").isin(*partition_values(hashed, "period")))
+    same_keys = attach(same_periods, hashed.select(*table.keys), table.keys, "left_semi")
+    return without(hashed, latest(same_keys, table.keys, ["load_no"]), [*table.keys, "row_hash"])

@@ -20,6 +20,9 @@ class KeyedTable:
 
     Rows lie in folders by the SQL expression ``partition_by``, usually a date. Without one, they lie
     in buckets of their key, as many as the session had shuffle partitions when the table was made.
+
+    A key does not tell its row's date. So an ``indexed`` table keeps a second one of just each key's
+    hash and date, and searches only the dates that this names. Outdated entries cost time, never a row.
     """
 
     store: Store
@@ -28,6 +31,7 @@ class KeyedTable:
     newest_by: Sequence[str] = ()
     partition_by: str | None = None
     sort_by: Sequence[str] = ()
+    indexed: bool = False
 
     def exists(self) -> bool:
         return self.store.has(self.name)
@@ -41,35 +45,44 @@ class KeyedTable:
 
     def overwrite(self, rows: DataFrame) -> Write:
         """The write that makes ``rows`` the whole content."""
-        return self._write(rows, lambda folder: True, "replace")
+        index_writes = [self._index.overwrite(self._entries(rows))] if self.indexed else []
+        return self._write(rows, lambda folder: True, "replace", index_writes)
 
     def insert(self, rows: DataFrame) -> Write:
         """The write that adds rows whose keys are known to be new."""
-        return self._write(rows, lambda folder: False)
+        return self._write(rows, lambda folder: False, "append", self._index_writes(rows))
 
-    def upsert(self, rows: DataFrame, scope: Measured | None = None, in_place: bool = False) -> Write:
+    def upsert(self, rows: DataFrame, scope: Measured | None = None, within: Collection[str] | None = None) -> Write:
         """The write that inserts or wholly replaces rows. Only the folders that hold a replaced key are rewritten.
 
-        ``scope`` holds all keys that were looked at; those without a row are deleted. ``in_place``
-        promises that no key changes its partition, so that the others need not be searched.
+        ``scope`` holds all keys that were looked at; those without a row are deleted. ``within``
+        names partitions outside which none of them is stored, so that the others need not be searched.
         """
         if not self.exists():
             return self.overwrite(rows)
         if scope is None:
             scope = measure(rows, self.keys)
             rows = scope.rows
-        searched = self.store.folders(self.name, self._partitions_of(scope, in_place))
+        searched = self.store.folders(self.name, self._partitions_of(scope) if within is None else within)
         if not searched:
             return self.insert(rows)
         located = self.store.read_folders(self.name, searched).selectExpr(*self.keys, f"{OWN_FOLDER} AS folder")
         touched = partition_values(matching(located, scope.join_side, self.keys), "folder")
         if not touched:
             return self.insert(rows)
-        stored = self.store.read_folders(self.name, touched).drop(self._column)
+        merged = self.merged(self.store.read_folders(self.name, touched).drop(self._column), rows, scope)
+        return self._write(merged, touched.__contains__, "append", self._index_writes(rows))
+
+    def upsert_in_place(self, rows: DataFrame, scope: Measured) -> Write:
+        """An upsert whose keys tell their partitions, so that only those are searched."""
+        return self.upsert(rows, scope, partition_values(scope.rows, self._partition))
+
+    def merged(self, stored: DataFrame, rows: DataFrame, scope: Measured) -> DataFrame:
+        """Some stored rows as an upsert leaves them."""
         if self.newest_by:
             rivals = union_all([matching(stored, scope.join_side, self.keys), rows.selectExpr("*", "true AS is_new")])
             rows = latest(rivals, self.keys, [*self.newest_by, "is_new"]).drop("is_new")
-        return self._write(without(stored, scope.join_side, self.keys).unionByName(rows), touched.__contains__)
+        return without(stored, scope.join_side, self.keys).unionByName(rows)
 
     @property
     def _column(self) -> str:
@@ -78,15 +91,34 @@ class KeyedTable:
 
     @property
     def _partition(self) -> str:
-        return self.partition_by or f"int(pmod(xxhash64({', '.join(self.keys)}), {self._column.removeprefix(BUCKET)}))"
+        return self.partition_by or f"int(pmod({self._key_hash}, {self._column.removeprefix(BUCKET)}))"
+
+    @property
+    def _key_hash(self) -> str:
+        return f"xxhash64({', '.join(self.keys)})"
+
+    @property
+    def _index(self) -> "KeyedTable":
+        return KeyedTable(self.store, f"{self.name}_keys", ["key_hash"])
+
+    def _entries(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(f"{self._key_hash} AS key_hash", f"{self._partition} AS stored_in")
+
+    def _index_writes(self, rows: DataFrame) -> list[Write]:
+        """An index must cover its whole table, so a table that was stored without one gets none."""
+        is_whole = self.indexed and (self._index.exists() or not self.exists())
+        return [self._index.insert(self._entries(rows))] if is_whole else []
 
-    def _partitions_of(self, keys: Measured, in_place: bool = False) -> set[str] | None:
+    def _partitions_of(self, keys: Measured) -> set[str] | None:
+        """The partitions that may hold some keys; None stands for all."""
         if keys.is_empty:
             return set()
+        if self.indexed and self._index.exists():
+            hashes = Measured(keys.rows.selectExpr(f"{self._key_hash} AS key_hash"), keys.count, keys.size_bytes)
+            return partition_values(self._index.lookup(hashes), "stored_in")
         fills_buckets = keys.count > 10 * len(self.store.partitions(self.name))
-        can_prune = in_place if self.partition_by else not fills_buckets
-        return partition_values(keys.rows, self._partition) if can_prune else None
+        return None if self.partition_by or fills_buckets else partition_values(keys.rows, self._partition)
 
-    def _write(self, rows: DataFrame, drops: Callable[[str], bool], kind: str = "append") -> Write:
+    def _write(self, rows: DataFrame, drops: Callable[[str], bool], kind: str, also: Sequence[Write]) -> Write:
         partitioned = rows.selectExpr("*", f"{self._partition} AS {self._column}")
-        return Write(self.name, partitioned, self._column, drops, kind, self.sort_by)
+        return Write(self.name, partitioned, self._column, drops, kind, self.sort_by, also)

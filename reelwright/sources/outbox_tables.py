@@ -1,25 +1,43 @@
-"""How new messages get into the stored outbox exactly once."""
+"""How new messages get into the stored outbox exactly once, and how they move on from there."""
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.operators.outbox import MESSAGE_IDENTITY, pending_messages
-from reelwright.operators.skew import measure
+from reelwright.operators.outbox import MESSAGE_IDENTITY, log_entries, pending_messages
+from reelwright.operators.skew import Measured, measure
 from reelwright.session import collect_small, materialize
+from reelwright.sources.kept_tables import OPEN_MESSAGES, RUN_WEEK, stored_copy
 from reelwright.sources.keyed_table import KeyedTable
 from reelwright.sources.store import MAX_PARTITIONS, Write, replace
 
 TASK_RUN = ["task_id", "run_at"]
 
 
+def open_messages(outbox: KeyedTable) -> DataFrame:
+    """The messages that are neither sent nor dead. The others are not read."""
+    return outbox.read({OPEN_MESSAGES})
+
+
+def transition_writes(
+    outbox: KeyedTable, changed: Measured, worker_id: str, operation: Column, note: Column, time: Column
+) -> list[Write]:
+    """The writes that store open messages in their new state, and log those whose ``operation`` is not null."""
+    if changed.is_empty:
+        return []
+    messages = changed.rows.select(*outbox.read(()).columns)
+    entries = log_entries(changed.rows.where(operation.isNotNull()), worker_id, operation, note, time)
+    return [outbox.upsert(messages, changed, {OPEN_MESSAGES}), stored_copy(outbox.store, "worker_log").insert(entries)]
+
+
 def messages_of(outbox: KeyedTable, runs: DataFrame) -> DataFrame:
-    """The stored messages of some (task_id, run_at). Only those weeks are read, from the earliest run on."""
+    """The stored messages of some (task_id, run_at). Of the closed ones, only those runs' weeks are read."""
     runs = measure(runs.select(*TASK_RUN))
-    starts = runs.rows.groupBy(F.expr(outbox.partition_by).cast("string")).agg(F.unix_micros(F.min("run_at")))
+    starts = runs.rows.groupBy(F.expr(RUN_WEEK)).agg(F.unix_micros(F.min("run_at")))
     weeks = dict(collect_small(starts, MAX_PARTITIONS, "weeks"))
-    recent = outbox.read(weeks).where(F.col("run_at") >= F.timestamp_micros(F.lit(min(weeks.values(), default=0))))
+    earliest = F.timestamp_micros(F.lit(min(weeks.values(), default=0)))
+    recent = outbox.read({*weeks, OPEN_MESSAGES}).where(F.col("run_at") >= earliest)
     return recent.join(runs.join_side, TASK_RUN, "left_semi")
 
 

@@ -3,11 +3,12 @@
 import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelwright.clock import today
 from reelwright.functions.ids import derived_uuid
 from reelwright.operators.dispatch import Rule
 from reelwright.operators.keyed import matching, union_all, without
@@ -30,7 +31,7 @@ RUN_RECORD = """rule_id STRING, run_id STRING, entry_no INT, is_dry_run BOOLEAN,
 SCHEMAS = {
     TASKS: f"""task_id STRING, idempotency_key STRING, rule_id STRING, rule_code STRING, run_id STRING,
         channel STRING, params STRING, msg_template {TEMPLATE}, sent_at TIMESTAMP""",
-    RECIPIENTS: "task_id STRING, user_id STRING, context STRING, sends_today INT",
+    RECIPIENTS: "task_id STRING, user_id STRING, context STRING, sends_today INT, sent_on DATE",
     OPEN_RUNS: RUN_RECORD,
     CLOSED_RUNS: RUN_RECORD,
     STATES: "rule_id STRING, last_run_at TIMESTAMP, validation_errors ARRAY<STRING>",
@@ -69,17 +70,19 @@ class RunLedger:
     A run is in the small table of open runs until its one final record is appended to the closed ones.
     """
 
-    def __init__(self, store: Store, source_dir: str):
+    def __init__(self, store: Store, source_dir: str, rules: DataFrame | None = None):
         self.store, self.source_dir = store, source_dir
-        self.rules = current_table(store, source_dir, "alert_rules")
+        self.rules = current_table(store, source_dir, "alert_rules") if rules is None else rules
 
     def history(self) -> DataFrame:
         """The stored dispatch history, which starts as the source's."""
         return kept_table(self.store, self.source_dir, HISTORY).read()
 
-    def stored(self, table: str) -> DataFrame:
-        """One of the ledger's own tables, empty if nothing has been written to it."""
-        return self.store.read(table) if self.store.has(table) else literal_rows(self.store.spark, [], SCHEMAS[table])
+    def stored(self, table: str, since: str | None = None) -> DataFrame:
+        """One of the ledger's own tables, or its days from one on; empty if nothing has been written to it."""
+        if not self.store.has(table):
+            return literal_rows(self.store.spark, [], SCHEMAS[table])
+        return self.store.read(table, since and {day for day in self.store.partitions(table) if day >= since})
 
     def own_runs(self) -> DataFrame:
         """The runs that were begun or taken up in this store."""
@@ -155,7 +158,7 @@ class RunLedger:
         return [
             stored_copy(self.store, HISTORY).insert(history),
             append(TASKS, without(tasks, self.stored(TASKS), ["task_id"])),
-            append(RECIPIENTS, recipients),
+            append(RECIPIENTS, recipients.withColumn("sent_on", F.lit(today(as_of))), "sent_on"),
         ]
 
     def tasks(self, runs: Iterable[Run]) -> DataFrame:
@@ -163,8 +166,11 @@ class RunLedger:
         return self.stored(TASKS).where(F.col("idempotency_key").isin([run.idempotency_key for run in runs]))
 
     def dispatches(self, runs: Iterable[Run]) -> DataFrame:
-        """The stored recipients of some runs, with the columns of their task."""
-        return self.stored(RECIPIENTS).join(self.tasks(runs), "task_id")
+        """The stored recipients of some runs, with the columns of their task. Earlier days' are not read."""
+        tasks = self.tasks(runs)
+        first_day = tasks.selectExpr("to_date(min(sent_at))").first()[0]
+        recipients = self.stored(RECIPIENTS, since=str(first_day or date.max))
+        return recipients.drop("sent_on").join(tasks, "task_id")
 
     def _records(self, records: Iterable[dict]) -> DataFrame:
         return literal_rows(self.store.spark, records, RUN_RECORD)

@@ -25,6 +25,7 @@ MAX_PARTITIONS = 1_000_000
 # How many small appends a table may gather before they are merged.
 MAX_APPENDS = 32
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_locks: dict[tuple[str, str], threading.Lock] = {}
 
 
 class ConcurrentCommitError(RuntimeError):
@@ -33,7 +34,7 @@ class ConcurrentCommitError(RuntimeError):
 
 @dataclass(frozen=True, eq=False)
 class Write:
-    """One table's part of a commit: rows to add, and which of the table's folders go."""
+    """One table's part of a commit: rows to add, which of the table's folders go, and what must ``also`` happen."""
 
     table: str
     rows: DataFrame | None
@@ -41,6 +42,7 @@ class Write:
     drops: Callable[[str], bool]
     kind: str = "replace"
     sort_by: Sequence[str] = ()
+    also: Sequence["Write"] = ()
 
 
 def replace(table: str, rows: DataFrame | None, partition_by: str | None = None) -> Write:
@@ -74,15 +76,17 @@ class Store:
         self.folder = Folder(spark, root or scratch_folder(spark, "store"))
         self.version, self._state = self._latest(known=0)
         self._own_folders: set[str] = set()
-        self._locks: dict[str, threading.Lock] = {}
 
     def reopen(self) -> None:
         """See what others have committed since."""
         self.version, self._state = self._latest(self.version)
 
     def lock(self, name: str) -> threading.Lock:
-        """What keeps this object's threads from doing the same piece of work at once."""
-        return self._locks.setdefault(name, threading.Lock())
+        """What keeps this process's threads from doing the same piece of work on the store at once."""
+        return _locks.setdefault((self.folder.root, name), threading.Lock())
+
+    def tables(self) -> set[str]:
+        return set(self._state["tables"])
 
     def has(self, table: str) -> bool:
         return table in self._state["tables"]
@@ -116,6 +120,7 @@ class Store:
 
     def commit(self, *writes: Write, marks: dict[str, Any] | None = None) -> None:
         """Carry out the writes, one per table, then make them and the marks visible in one step."""
+        writes = [part for write in writes for part in (write, *write.also)]
         written = dict(zip(writes, in_parallel(self.spark, self._write_rows, writes), strict=True))
         with self.lock("commits"):
             tables = {write.table: self._entry_after(write, folders) for write, folders in written.items()}

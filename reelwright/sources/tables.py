@@ -1,6 +1,7 @@
 """The source tables: one Parquet file or folder per table, named ``<table>.parquet``."""
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,12 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return configure(spark).read.schema(SCHEMAS[name]).parquet(_table_path(source_dir, name))
 
 
+def read_files(spark: SparkSession, source_dir: str, name: str, paths: Sequence[str]) -> DataFrame:
+    """Read some files of a source table that is a folder."""
+    options = {"basePath": _table_path(source_dir, name)} if paths else {}
+    return configure(spark).read.schema(SCHEMAS[name]).options(**options).parquet(*paths)
+
+
 def read_for_parsing(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read a source table whose rows are costly to parse.
 
@@ -47,15 +54,17 @@ def table_edition(spark: SparkSession, source_dir: str, name: str) -> str:
     return folder.stamp(f"{name}.parquet") if folder.is_file(f"{name}.parquet") else ""
 
 
-def table_fingerprint(spark: SparkSession, source_dir: str, name: str) -> str:
-    """A text that changes whenever one of a table's files is added, removed or rewritten.
+def table_files(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """The ``path``, size and time of each of a table's files. They are listed in parallel, and none is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(_table_path(source_dir, name))
+    return files.select("path", "length", "modificationTime")
 
-    Only the files' names, sizes and times are read, those of a folder in parallel.
-    """
+
+def table_fingerprint(spark: SparkSession, source_dir: str, name: str) -> str:
+    """A text that changes whenever one of a table's files is added, removed or rewritten."""
     if edition := table_edition(spark, source_dir, name):
         return edition
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(_table_path(source_dir, name))
-    return str(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
+    return str(table_files(spark, source_dir, name).selectExpr("bit_xor(xxhash64(*))").first()[0])
 
 
 def _table_path(source_dir: str, name: str) -> str:

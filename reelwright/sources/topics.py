@@ -6,11 +6,10 @@ The Kafka functions need Spark's ``spark-sql-kafka-0-10`` package on the class p
 from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelwright.functions.common import page_of
 from reelwright.operators.skew import max_group_rows
-from reelwright.session import configure, materialize
+from reelwright.session import configure, in_parts
 
 PUBLISHED_RECORD = "topic STRING, request_id STRING, record_key STRING, sequence_no BIGINT, record_value STRING"
 
@@ -53,9 +52,7 @@ def sending_waves(records: DataFrame) -> Iterator[DataFrame]:
     """
     stretch = _stretch(records)
     yield _in_key_order(records.where(stretch == 1))
-    later = materialize(records.where(stretch > 1))
-    for number in range(2, (later.agg(F.max(stretch)).first()[0] or 0) + 1):
-        yield _in_key_order(later.where(stretch == number))
+    yield from map(_in_key_order, in_parts(records.where(stretch > 1), stretch))
 
 
 def write_topic_files(records: DataFrame, folder: str) -> None:

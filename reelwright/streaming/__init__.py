@@ -1,5 +1,6 @@
 """Structured Streaming jobs.
 
-Each module offers functions that take a streaming DataFrame and a store and return a ``StoreSink``,
-and jobs that take such a sink through whatever has arrived in a source table since their last run.
+Each module offers functions that take a streaming DataFrame and a store and return a sink, and jobs
+that take such a sink through whatever has arrived since their last run. A ``sink.StoreSink`` counts a
+row however late it comes. A ``timeline.TimedSink`` gives final answers as its watermark passes.
 """

@@ -55,7 +55,7 @@ def enrich_events(
 def follow_topics(spark: SparkSession, servers: str, target_dir: str, every_seconds: int = 20) -> StreamingQuery:
     """Start loading the event topics of a Kafka cluster, from the store's last position, until stopped."""
     sink = load_events(kafka_stream(spark, servers, events.TOPICS), Store(spark, target_dir), "follow_topics")
-    return sink.writer().trigger(processingTime=f"{every_seconds} seconds").start()
+    return sink.start(processingTime=f"{every_seconds} seconds")
 
 
 def stream_event_load(

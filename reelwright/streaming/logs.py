@@ -71,7 +71,7 @@ def track_rate_limits(lines: DataFrame, store: Store, period_seconds: int = PERI
         members = materialize(both.groupBy(*hits.columns).agg(F.bool_and("is_new").alias("is_new")))
         new_hits = members.where("is_new").drop("is_new")
         counts = rate_limits.window_counts(members, period_seconds)
-        return [append(LIMITED_HITS, new_hits, "log_date"), windows.upsert(counts, reopened, in_place=True)]
+        return [append(LIMITED_HITS, new_hits, "log_date"), windows.upsert_in_place(counts, reopened)]
 
     return StoreSink(lines, store, "rate_limits", writes_for)
 

@@ -1,5 +1,6 @@
 """Keeping marts current. None has a watermark, so no row is ever too late to count."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +13,19 @@ from reelwright.operators.keyed import matching, union_all
 from reelwright.operators.skew import measure
 from reelwright.sources.kept_tables import current_table
 from reelwright.sources.keyed_table import KeyedTable
+from reelwright.sources.purges import without_purged
 from reelwright.sources.store import Store, Write, partition_values, replace
 from reelwright.sources.tables import BATCH_BYTES
-from reelwright.streaming.sink import StoreSink, catch_up, uncounted
+from reelwright.streaming.sink import StoreSink, catch_up, last_batch, uncounted
 
 FILM_HOUR = ["bucket_hour", "film_id"]
 VIEW_DAY = "to_date(bucket_hour)"
 FUNNEL = "rule_funnel"
+# What one user adds to a rule's figures, from their sends and clicks in a batch and in all.
+FUNNEL_GAINS = {
+    "sent_users": "int(all_sends > 0) - int(all_sends > sends)",
+    "clicked_users": "int(all_sends > 0 AND all_clicks > 0) - int(all_sends > sends AND all_clicks > clicks)",
+}
 
 
 def film_hours(store: Store) -> KeyedTable:
@@ -35,16 +42,16 @@ def track_film_hours(records: DataFrame, store: Store) -> StoreSink:
     """Keep the hourly film mart exact from raw view records.
 
     A batch recounts only the groups that its views enter and those that revised views leave. The views
-    lie in buckets of their key, to find a revised one, and within those by day, to find a group.
+    lie by day, to find a group, with an index of their keys to find a revised one.
     """
-    views = KeyedTable(store, "hourly_views", ["request_id"], sort_by=["view_day"])
+    views = KeyedTable(store, "hourly_views", ["request_id"], partition_by=VIEW_DAY, indexed=True)
     mart = film_hours(store)
     arrival = F.struct(*ARRIVAL_ORDER).alias("arrival")
 
     def writes_for(batch: DataFrame) -> list[Write]:
         arrived = events.latest_events(events.parse_records(batch.where("topic = 'views'")))
         arrived = arrived.select("request_id", "user_id", marts.bucket_hour(), "film_id", arrival)
-        fresh = measure(arrived.withColumn("view_day", F.expr(VIEW_DAY)), views.keys)
+        fresh = measure(without_purged(store, arrived), views.keys)
         if not mart.exists():
             return [views.overwrite(fresh.rows), mart.overwrite(marts.views_and_viewers(fresh.rows, "bucket_hour"))]
         stored = views.lookup(fresh).select("request_id", F.struct("arrival", *FILM_HOUR).alias("old"))
@@ -53,43 +60,45 @@ def track_film_hours(records: DataFrame, store: Store) -> StoreSink:
             return []
         entering, leaving = newer.rows.drop("old"), newer.rows.where("old IS NOT NULL").select("old.*")
         touched = measure(union_all([entering, leaving]).select(*FILM_HOUR).distinct())
-        days = [F.lit(day).cast("date") for day in partition_values(touched.rows, VIEW_DAY)]
-        members = matching(views.read().where(F.col("view_day").isin(days)), touched.join_side, FILM_HOUR)
+        days = partition_values(touched.rows, VIEW_DAY)
+        members = matching(views.read(days), touched.join_side, FILM_HOUR)
         staying = members.join(newer.join_side, "request_id", "left_anti")
         recounted = marts.views_and_viewers(staying.unionByName(entering), "bucket_hour")
-        return [views.upsert(entering, newer), mart.upsert(recounted, touched, in_place=True)]
+        return [views.upsert(entering, newer, days), mart.upsert(recounted, touched, days)]
 
     return StoreSink(records, store, "film_hours", writes_for)
 
 
 def track_conversion(history: DataFrame, user_events: DataFrame, store: Store, rules: DataFrame) -> StoreSink:
-    """Keep each rule's funnel exact from a stream of dispatches and one of events.
+    """Keep each rule's funnel exact from a stream of dispatches and one of events, in whichever order they come."""
+    sends = dimensions.dispatch_log(history, rules).selectExpr(*RECIPIENT, "1L AS sends", "0L AS clicks")
+    clicks = marts.recommendation_clicks(user_events).selectExpr(*RECIPIENT, "0L AS sends", "1L AS clicks")
+    return count_funnel(sends.union(clicks.dropna()), store, FUNNEL, FUNNEL_GAINS)
 
-    Two flags per rule and user say whether a dispatch and a click were seen, in whichever order.
-    A batch adds to the funnel what it changed about those flags.
+
+def count_funnel(changes: DataFrame, store: Store, table: str, gains: Mapping[str, str]) -> StoreSink:
+    """Add up a table of figures per rule from a stream of ``sends`` and ``clicks`` per rule and user.
+
+    Each user's totals lie in Spark's keyed state, so a batch touches only its own users. Their new
+    totals meet the batch's own rows, which tells what they were before and so what the funnel ``gains``.
     """
-    flags = KeyedTable(store, "funnel_flags", RECIPIENT)
-    sends = dimensions.dispatch_log(history, rules).selectExpr(*RECIPIENT, "1L AS sent", "0L AS clicked")
-    clicks = marts.recommendation_clicks(user_events).selectExpr(*RECIPIENT, "0L AS sent", "1L AS clicked")
+    pair = changes.drop("sends", "clicks").columns
+    totals = changes.groupBy(*pair).agg(F.sum("sends").alias("all_sends"), F.sum("clicks").alias("all_clicks"))
+
+    def summed(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in rows.drop(*keys).columns])
+
+    def per_rule(rows: DataFrame) -> DataFrame:
+        return summed(rows, "rule_code").where(" OR ".join(f"{name} != 0" for name in gains))
 
     def writes_for(batch: DataFrame) -> list[Write]:
-        seen = measure(_greatest_flags(batch.dropna().selectExpr("*", "0L AS was_sent", "0L AS was_clicked")))
-        changed, funnel = seen, []
-        if flags.exists():
-            known = flags.lookup(seen).selectExpr("*", "sent AS was_sent", "clicked AS was_clicked")
-            merged = _greatest_flags(seen.rows.unionByName(known))
-            changed = measure(merged.where("sent > was_sent OR clicked > was_clicked"))
-            funnel = [store.read(FUNNEL)]
-            if changed.is_empty:
-                return []
-        gains = changed.rows.selectExpr(
-            "rule_code", "sent - was_sent AS sent_users", "sent * clicked - was_sent * was_clicked AS clicked_users"
-        )
-        totals = union_all([gains, *funnel]).groupBy("rule_code").sum().toDF(*gains.columns)
-        raised = changed.rows.drop("was_sent", "was_clicked")
-        return [flags.upsert(raised, changed), replace(FUNNEL, totals.where("sent_users > 0"))]
-
-    return StoreSink(sends.unionByName(clicks), store, "conversion", writes_for)
+        by_user = summed(batch, *pair).selectExpr("rule_code", *[f"{gain} AS {name}" for name, gain in gains.items()])
+        gained = measure(per_rule(by_user))
+        if last_batch(store, table) < 0:
+            return [replace(table, gained.rows)]
+        return [] if gained.is_empty else [replace(table, per_rule(store.read(table).unionByName(gained.rows)))]
+
+    return StoreSink(union_all([totals, changes]), store, table, writes_for, "update")
 
 
 def track_hourly_viewers(user_events: DataFrame, store: Store) -> StoreSink:
@@ -103,7 +112,7 @@ def track_hourly_viewers(user_events: DataFrame, store: Store) -> StoreSink:
         added = measure(views.groupBy("bucket_hour").agg(*figures), table.keys)
         parts = added.rows.unionByName(table.lookup(added)) if table.exists() else added.rows
         hours = parts.groupBy("bucket_hour").agg(F.sum("views"), F.hll_union_agg("viewers")).toDF(*parts.columns)
-        return [table.upsert(hours, added, in_place=True), counted]
+        return [table.upsert_in_place(hours, added), counted]
 
     return StoreSink(user_events, store, "hourly_viewers", writes_for)
 

@@ -1,17 +1,30 @@
 """Committing micro-batches to a store exactly once."""
 
+import threading
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from reelwright.functions.times import week_start
 from reelwright.operators.skew import not_yet_in
-from reelwright.session import literal_rows, materialize
+from reelwright.session import literal_rows, materialize, temporary_settings
+from reelwright.sources.feeds import stream_added
+from reelwright.sources.kept_tables import LAYOUTS
+from reelwright.sources.purges import without_purged
 from reelwright.sources.store import Store, Write, append, partition_values
 from reelwright.sources.tables import stream_table, table_edition
 
+# Keyed state lies on the executors' disks, and a batch adds only what it changed to the checkpoint.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StoreSink:
@@ -21,32 +34,55 @@ class StoreSink:
     store: Store
     name: str
     writes_for: Callable[[DataFrame], Iterable[Write]]
+    output_mode: str = "append"
 
-    def writer(self, edition: str = "") -> DataStreamWriter:
-        """A writer, ready for a trigger, whose position is kept in the store under ``checkpoints/``.
+    def start(self, edition: str = "", **trigger: str | bool) -> StreamingQuery:
+        """Run the stream from its position, which is kept in the store under ``checkpoints/`` along with any state.
 
         Each commit holds its batch's number, so a batch that Spark repeats after a crash is not stored
         twice. Another ``edition`` of the input than last time is read from its start.
         """
-        store, progress, edition_mark = self.store, f"batch:{self.name}", f"edition:{self.name}"
-        last_edition, attempt = store.mark(edition_mark, (None, 0))
+        last_edition, attempt = self.store.mark(f"edition:{self.name}", (None, 0))
         if edition != last_edition:
-            attempt += 1
-            store.commit(marks={edition_mark: [edition, attempt], progress: -1})
-
-        def commit(batch: DataFrame, batch_no: int) -> None:
-            store.reopen()
-            if batch_no > store.mark(progress):
-                store.commit(*self.writes_for(batch), marks={progress: batch_no})
-
-        writer = self.stream.writeStream.foreachBatch(commit)
-        return writer.option("checkpointLocation", store.folder.path(f"checkpoints/{self.name}-{attempt}"))
+            self._begin(edition, attempt + 1)
+        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self._commit)
+        writer = writer.option("checkpointLocation", self.store.folder.path(self._checkpoint))
+        # A query takes its copy of the settings as it starts.
+        with _starting, temporary_settings(self.stream.sparkSession, STATE_SETTINGS):
+            return writer.trigger(**trigger or {"processingTime": "0 seconds"}).start()
 
     def drain(self, edition: str = "") -> None:
         """Take in all that has arrived, then stop. The tables exist afterwards even if nothing has."""
-        self.writer(edition).trigger(availableNow=True).start().awaitTermination()
-        if self.store.mark(f"batch:{self.name}") < 0:
-            self.store.commit(*self.writes_for(literal_rows(self.store.spark, [], self.stream.schema.toDDL())))
+        self.start(edition, availableNow=True).awaitTermination()
+        self._create_tables()
+
+    @property
+    def _checkpoint(self) -> str:
+        _, attempt = self.store.mark(f"edition:{self.name}")
+        return f"checkpoints/{self.name}-{attempt}"
+
+    def _begin(self, edition: str, attempt: int) -> None:
+        self.store.commit(marks={f"edition:{self.name}": [edition, attempt], f"batch:{self.name}": -1})
+
+    def _commit(self, batch: DataFrame, batch_no: int) -> None:
+        self.store.reopen()
+        if batch_no > last_batch(self.store, self.name):
+            self.store.commit(*self._writes(batch, batch_no), marks={f"batch:{self.name}": batch_no})
+        else:
+            # Spark saves a batch's state only as its rows are read.
+            batch.write.format("noop").mode("append").save()
+
+    def _writes(self, batch: DataFrame, batch_no: int) -> Iterable[Write]:
+        return self.writes_for(batch)
+
+    def _create_tables(self) -> None:
+        if last_batch(self.store, self.name) < 0:
+            self.store.commit(*self._writes(literal_rows(self.store.spark, [], self.stream.schema.toDDL()), 0))
+
+
+def last_batch(store: Store, name: str) -> int:
+    """The number of the last batch that a stream has committed of this edition of its input, or -1."""
+    return store.mark(f"batch:{name}")
 
 
 def uncounted(store: Store, table: str, rows: DataFrame, key: str, time: str) -> tuple[DataFrame, Write]:
@@ -60,12 +96,23 @@ def uncounted(store: Store, table: str, rows: DataFrame, key: str, time: str) ->
     return rows, append(table, rows.select(key, "week"), "week")
 
 
+def source_streams(
+    store: Store, source_dir: str, tables: Sequence[str], batch_bytes: int
+) -> tuple[list[DataFrame], str]:
+    """The streams of some source tables, without the store's purged users, and their edition.
+
+    Of a table that is a folder, each file is read once. One that is a single file has a new edition once rewritten.
+    """
+    streams = [without_purged(store, stream_table(store.spark, source_dir, name, batch_bytes)) for name in tables]
+    return streams, " ".join(table_edition(store.spark, source_dir, name) for name in tables)
+
+
 def catch_up(
     store: Store, source_dir: str, tables: Sequence[str], sink_for: Callable[..., StoreSink], batch_bytes: int
 ) -> None:
-    """Stream what is new in some source tables into ``sink_for(*streams, store)``.
-
-    Of a table that is a folder, each file is read once. One that is a single file is read anew once it is rewritten.
-    """
-    streams = [stream_table(store.spark, source_dir, name, batch_bytes) for name in tables]
-    sink_for(*streams, store).drain(" ".join(table_edition(store.spark, source_dir, name) for name in tables))
+    """Stream into ``sink_for(*streams, store)`` what is new in some tables, from the source or the store's own jobs."""
+    streams, edition = source_streams(store, source_dir, tables, batch_bytes)
+    for number, name in enumerate(tables):
+        if name in LAYOUTS:
+            streams[number] = streams[number].union(without_purged(store, stream_added(store, name)))
+    sink_for(*streams, store).drain(edition)

@@ -21,9 +21,9 @@ def template(body: str = "Hello", subject: str = "News", **fields) -> dict:
     return {"code": "news", "subject": subject, "body": body, "body_format": "text", "is_active": True} | fields
 
 
-def complete(table: str, rows: list[dict]) -> list[dict]:
+def complete(table: str, rows: list[dict], first_number: int = 0) -> list[dict]:
     """Fill in the keys and the never-null columns that the rows leave out."""
-    return [_defaults(number)[table] | row for number, row in enumerate(rows)]
+    return [_defaults(number)[table] | row for number, row in enumerate(rows, first_number)]
 
 
 def record(topic: str = "views", offset_no: int | None = None, **fields) -> dict:

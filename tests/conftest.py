@@ -1,5 +1,7 @@
 import os
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,6 +13,7 @@ from pyspark.sql.types import DataType
 from reelwright.operators.skew import MAX_GROUP_ROWS_SETTING
 from reelwright.session import build_session, literal_rows
 from reelwright.sources.schemas import SCHEMAS
+from reelwright.sources.store import Store
 from tests.builders import complete
 from tests.plans import plan_of
 
@@ -54,16 +57,49 @@ def make_source(spark, tmp_path) -> Callable[..., str]:
     folder.mkdir()
 
     def write(**tables: list[dict]) -> str:
-        for name, schema in SCHEMAS.items():
+        for name in SCHEMAS:
             path = folder / f"{name}.parquet"
             if name in tables or not path.exists():
-                rows = complete(name, tables.get(name, []))
-                pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(DataType.fromDDL(schema))), path)
+                write_rows(name, complete(name, tables.get(name, [])), path)
         return str(folder)
 
     return write
 
 
+@pytest.fixture
+def deliver(spark, tmp_path) -> Callable[..., str]:
+    """Add a file of partial rows to some tables of a source whose tables are folders, and return that source."""
+    folder, delivered = tmp_path / "growing", Counter()
+    for name in SCHEMAS:
+        (folder / f"{name}.parquet").mkdir(parents=True)
+
+    def add(**tables: list[dict]) -> str:
+        for name, rows in tables.items():
+            path = folder / f"{name}.parquet" / f"from-{delivered[name]}.parquet"
+            write_rows(name, complete(name, rows, delivered[name]), path)
+            delivered[name] += len(rows)
+        return str(folder)
+
+    return add
+
+
+def write_rows(name: str, rows: list[dict], path: Path) -> None:
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(DataType.fromDDL(SCHEMAS[name]))), path)
+
+
+@pytest.fixture
+def opened(monkeypatch) -> dict[str, set[str]]:
+    """Per stored table, the partitions that the test has read."""
+    partitions, read_folders = defaultdict(set), Store.read_folders
+
+    def noting(store: Store, table: str, folders: list[str]) -> DataFrame:
+        partitions[table].update(folder.rpartition("=")[2] for folder in folders)
+        return read_folders(store, table, folders)
+
+    monkeypatch.setattr(Store, "read_folders", noting)
+    return partitions
+
+
 @pytest.fixture
 def settings(spark) -> Iterator[Callable[[dict], None]]:
     """Change session settings for one test."""
@@ -82,6 +118,12 @@ def settings(spark) -> Iterator[Callable[[dict], None]]:
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def few_tasks(settings) -> None:
+    """Every task of a stream keeps state of its own, which is slow for a handful of rows."""
+    settings({"spark.sql.shuffle.partitions": "2"})
+
+
 @pytest.fixture(params=["small groups", "hot groups"])
 def any_group_size(request, settings) -> None:
     """Run a test as usual, and with every group of over two rows split across real partitions."""
