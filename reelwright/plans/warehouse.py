@@ -15,10 +15,15 @@ from reelwright.functions.times import week_start
 from reelwright.operators import dimensions, marts
 from reelwright.operators.keyed import union_all
 from reelwright.operators.statistics import row_counts
-from reelwright.session import in_parallel
+from reelwright.operators.view_changes import changed_rows
+from reelwright.plans.viewing_marts import MART_KEYS, refresh_viewing_marts
+from reelwright.session import in_parallel, side_by_side
+from reelwright.sources.changes import Changes
+from reelwright.sources.event_tables import event_writes, sort_out
 from reelwright.sources.jdbc import Database
-from reelwright.sources.kept_tables import current_fingerprint, current_table
+from reelwright.sources.kept_tables import current_fingerprint, current_table, kept_table, settled_table
 from reelwright.sources.store import Store, replace, replace_partitions
+from reelwright.sources.tables import read_for_parsing
 
 
 @dataclass(frozen=True)
@@ -70,15 +75,20 @@ class Warehouse:
         """A source table in its current state, or a warehouse table as last stored; one never stored is derived."""
         if name not in RECIPES:
             return current_table(self.store, self.source_dir, name)
-        return self.store.read(name) if self.store.has(name) else RECIPES[name].apply(self.read, self.as_of)
+        if not self.store.has(name):
+            return RECIPES[name].apply(self.read, self.as_of)
+        rows, layout = self.store.read(name), self.store.partition_column(name)
+        return rows.drop(layout) if layout else rows
 
     def refresh(self, tables: Collection[str] = tuple(RECIPES)) -> set[str]:
         """Rebuild those of the tables, and of what they read, that are out of date; return their names.
 
         Each table is committed alone, with a digest of its inputs. So a failure leaves the old
-        table in place, and the next refresh takes up only what is left.
+        table in place, and the next refresh takes up only what is left. Once the store has an
+        event table of its own, the viewing marts are instead updated together, from what changed.
         """
-        graph = _inputs_of(tables)
+        updated = MART_KEYS.keys() if self.store.has("user_events") and MART_KEYS.keys() & tables else set()
+        graph = _inputs_of({*tables, *updated})
         sources = set(tables).union(*graph.values()) - RECIPES.keys()
         digests = {name: current_fingerprint(self.store, self.source_dir, name) for name in sources}
         order = TopologicalSorter({name: set(inputs) - sources for name, inputs in graph.items()})
@@ -87,10 +97,12 @@ class Warehouse:
         while order.is_active():
             ready = order.get_ready()
             digests |= {name: RECIPES[name].digest(digests, self.as_of) for name in ready}
-            stale = [name for name in ready if self.store.mark(f"inputs:{name}") != digests[name]]
-            in_parallel(self.store.spark, lambda name: self._rebuild(name, digests[name]), stale)
+            stale = {name for name in ready if self.store.mark(f"inputs:{name}") != digests[name]}
+            in_parallel(self.store.spark, lambda name: self._rebuild(name, digests[name]), stale - updated)
             rebuilt.update(stale)
             order.done(*ready)
+        if rebuilt & updated:
+            refresh_viewing_marts(self.store, self.as_of, {f"inputs:{name}": digests[name] for name in updated})
         return rebuilt
 
     def register(self, tables: Collection[str] = tuple(RECIPES)) -> None:
@@ -144,6 +156,38 @@ def warehouse_refresh(
     return union_all(reports)
 
 
+def marts_incremental_refresh(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    later_minutes: int = 60,
+) -> DataFrame:
+    """Refresh the viewing marts, load the waiting records, and update the marts later on; list the changed rows.
+
+    Only the days and users that the load or the passing of time has changed are reworked.
+    """
+    store = Store(spark, target_dir)
+
+    def refresh(time: datetime) -> None:
+        kept_table(store, source_dir, "user_events")
+        Warehouse(store, source_dir, time).refresh(MART_KEYS)
+
+    records = read_for_parsing(spark, source_dir, "topic_records")
+    _, (arrived, rejected) = side_by_side(spark, lambda: refresh(as_of), lambda: sort_out(records))
+    before = {name: store.folders(name) for name in MART_KEYS}
+    store.commit(*event_writes(store, arrived, rejected, F.lit(as_of)))
+    refresh(as_of + timedelta(minutes=later_minutes))
+
+    def changed(name: str) -> DataFrame:
+        changes = Changes(store, name, before[name])
+        return changed_rows(changes.lost(), changes.gained(), MART_KEYS[name]).withColumn("mart", F.lit(name))
+
+    listed = union_all(map(changed, MART_KEYS))
+    leading = ["mart", "user_id", "bucket_date", "bucket_hour", "segment", "film_id", "change"]
+    return listed.select(*leading, *listed.drop(*leading).columns)
+
+
 def dim_films(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -232,7 +276,7 @@ def _rebuilt(
     name: str, spark: SparkSession, source_dir: str, target_dir: str | None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     store = Store(spark, target_dir)
-    rebuild(store, [name], partial(current_table, store, source_dir), as_of)
+    rebuild(store, [name], partial(settled_table, store, source_dir), as_of)
     return store.read(name)
 
 
