@@ -65,6 +65,18 @@ def number_in_groups(
     return by_group_size(rows, group, small=lambda part: part.withColumns(columns), large=by_ranges)
 
 
+def previous_in_groups(rows: DataFrame, group: Sequence[str], order: Order, value: str, name: str) -> DataFrame:
+    """Put in ``name`` the ``value`` of the group's row before this one, or null, for groups that are mostly small."""
+
+    def by_ranges(part: DataFrame) -> DataFrame:
+        numbered = number_by_ranges(part, group, order)
+        shifted = numbered.select(*group, (F.col("place") + 1).alias("place"), F.col(value).alias(name))
+        return join_with_nulls(numbered, shifted, [*group, "place"], "left").drop("place")
+
+    previous = F.lag(value).over(Window.partitionBy(*group).orderBy(*order))
+    return by_group_size(rows, group, small=lambda part: part.withColumn(name, previous), large=by_ranges)
+
+
 def running_by_ranges(
     rows: DataFrame, group: Sequence[str], order: Order, how: Running, value: str, name: str
 ) -> DataFrame:

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from reelwright.clock import DEFAULT_AS_OF
 from reelwright.functions.ids import link_click_id
 from reelwright.operators import audiences, dispatch, mailing
+from reelwright.operators.cap_audit import broken_caps
 from reelwright.operators.dispatch import DAILY_CAP, collect_rules
 from reelwright.operators.keyed import join_with_nulls
 from reelwright.operators.ordering import number_by_ranges
 from reelwright.operators.rule_admin import due_rules, interrupted_runs
 from reelwright.operators.rule_sql import RuleError
 from reelwright.plans.firing import Audiences, fire, sql_audiences, stack_audiences
+from reelwright.plans.mailing import rules_with_templates_in_force
 from reelwright.plans.rule_admin import audit_runs
 from reelwright.plans.warehouse import RECIPES, Warehouse
 from reelwright.session import literal_rows
@@ -34,14 +36,21 @@ class RuleRunner:
     """The rules of a store at one time, with the warehouse that they read and the ledger that they write.
 
     With ``due_minutes``, it knows only the rules that were scheduled within that many minutes.
+    ``rules`` stands in for the store's rule table.
     """
 
     def __init__(
-        self, store: Store, source_dir: str, as_of: datetime, daily_cap: int = DAILY_CAP, due_minutes: int = 0
+        self,
+        store: Store,
+        source_dir: str,
+        as_of: datetime,
+        daily_cap: int = DAILY_CAP,
+        due_minutes: int = 0,
+        rules: DataFrame | None = None,
     ):
         self.as_of, self.daily_cap = as_of, daily_cap
         self.warehouse = Warehouse(store, source_dir, as_of)
-        self.ledger = RunLedger(store, source_dir)
+        self.ledger = RunLedger(store, source_dir, rules)
         last_tick = as_of - timedelta(minutes=due_minutes)
         self.rules = collect_rules(due_rules(self.ledger.rules, last_tick, as_of) if due_minutes else self.ledger.rules)
 
@@ -120,6 +129,14 @@ def frequency_cap_blocks(
     return dispatch.cap_blocks(history, collect_rules(rules), as_of, daily_cap)
 
 
+def dispatch_cap_audit(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, daily_cap: int = DAILY_CAP
+) -> DataFrame:
+    """Find every past send that broke its rule's interval or its user's daily cap."""
+    rules, history = current_tables(Store(spark, target_dir), source_dir, "alert_rules", "dispatch_history")
+    return broken_caps(history, collect_rules(rules), daily_cap)
+
+
 def rules_dry_run(
     spark: SparkSession,
     source_dir: str,
@@ -184,8 +201,14 @@ def rule_letters(
     run_id: str | None = None,
     due_minutes: int = 0,
 ) -> DataFrame:
-    """Fire the rules as a live tick does, and put a personal letter per dispatch in the outbox."""
-    runner = RuleRunner(Store(spark, target_dir), source_dir, as_of, daily_cap, due_minutes)
+    """Fire the rules as a live tick does, and put a personal letter per dispatch in the outbox.
+
+    Where the store keeps templates, a rule uses the one in force: a corrected one changes its letters,
+    and a deactivated one fails its run.
+    """
+    store = Store(spark, target_dir)
+    rules = rules_with_templates_in_force(store, source_dir)
+    runner = RuleRunner(store, source_dir, as_of, daily_cap, due_minutes, rules)
     letters = runner.write_letters(runner.tick(rule_code, run_id))
     return letters.select("rule_code", "user_id", "channel", "recipient_address", "subject", "body")
 

@@ -13,12 +13,14 @@ from reelwright.plans.events import (
     event_topic_load,
     event_topic_publish,
 )
-from reelwright.plans.mailing import task_fanout, welcome_task_registration
+from reelwright.plans.mailing import revise_template, task_fanout, task_schedule_advance, welcome_task_registration
 from reelwright.plans.models import taste_segments
-from reelwright.plans.rule_runs import rule_letters, rule_run_winback
+from reelwright.plans.rule_runs import rule_letters, rule_run_winback, rules_live_tick
 from reelwright.plans.warehouse import Warehouse, dim_users, mart_film_watch_hourly
+from reelwright.sources.kept_tables import current_table
 from reelwright.sources.store import Store
-from reelwright.streaming.events import stream_event_load
+from reelwright.streaming.events import stream_event_enrichment, stream_event_load
+from reelwright.streaming.marts import stream_rule_conversion
 from tests.builders import NOW, access_line, ago, genre, record, some_uuid, template
 from tests.comparison import assert_same_rows, connect, rows_of, values
 
@@ -109,6 +111,53 @@ def test_a_purge_reaches_the_merged_tables_and_the_reports(spark, make_source, t
     assert values(community.ratings_merge(*store), "user_id", "score") == [("u", 6)]
 
 
+def test_no_table_holds_a_purged_user_even_after_further_loads(spark, make_source, target_dir):
+    accounts = [{"user_id": user, "is_demo": user == USERS[0]} for user in USERS]
+    rules = [{"sql_query": "SELECT user_id FROM mart_user_activity"}]
+    store = spark, make_source(accounts=accounts, topic_records=VIEWS, alert_rules=rules), target_dir
+
+    def holders() -> set[str]:
+        stored = Store(spark, target_dir)
+        return {name for name in stored.tables() if USERS[0] in str(stored.read(name).collect())}
+
+    for job in (event_table_upsert, stream_event_enrichment, rule_letters):
+        job(*store)
+    assert holders() >= {"user_events", "enriched_events", "rule_task_recipients", "view_journal", "outbox_messages"}
+    demo_account_purge(*store)
+    make_source(accounts=[account | {"age": 30} for account in accounts], user_events=[{"user_id": USERS[0]}])
+    for job in (event_table_upsert, stream_event_enrichment):
+        job(*store)
+    assert values(rules_live_tick(*store, ago(hours=-1)), "user_id") == USERS[1:]
+    assert holders() == set()
+
+
+def test_a_source_edit_changes_only_the_columns_that_it_touches(spark, make_source, target_dir):
+    store = spark, make_source(accounts=[{}], notify_tasks=[{}, {"cron_expression": "0 9 * * *"}]), target_dir
+    task_schedule_advance(*store)
+    make_source(notify_tasks=[{"task_name": "renamed"}, {"cron_expression": "0 9 * * *", "next_run_at": ago(hours=1)}])
+    assert values(task_fanout(*store), "task_id") == ["t1"]
+    task_schedule_advance(*store)
+    tasks = current_table(Store(spark, target_dir), store[1], "notify_tasks")
+    assert values(tasks, "task_name", "is_enabled") == [("renamed", False), ("task", True)]
+
+
+def test_rule_letters_follow_the_stored_template(spark, make_source, target_dir):
+    source = make_source(accounts=[{}], alert_rules=[{}])
+    revise_template(Store(spark, target_dir), source, "news", NOW, body="Corrected")
+    assert values(rule_letters(spark, source, target_dir, run_id="first"), "body") == ["Corrected"]
+    revise_template(Store(spark, target_dir), source, "news", NOW, is_active=False)
+    assert rule_letters(spark, source, target_dir, run_id="second").isEmpty()
+    assert Store(spark, target_dir).read("dispatch_history").count() == 1
+
+
+def test_a_tick_and_a_loaded_click_move_the_streamed_funnel(spark, make_source, target_dir, few_tasks):
+    click = record("recommendations", user_id="u0", rule_code="rule0", action="clicked")
+    store = spark, make_source(accounts=[{}, {}], alert_rules=[{}], topic_records=[click]), target_dir
+    for job, clicked in {rules_live_tick: 0, event_topic_load: 1}.items():
+        job(*store)
+        assert values(stream_rule_conversion(*store), "sent_users", "clicked_users") == [(2, clicked)]
+
+
 def test_loaded_events_are_counted_published_attributed_and_learned_from(spark, make_source, target_dir):
     click = record("recommendations", rule_code="rule0", action="clicked")
     source = make_source(

@@ -25,7 +25,9 @@ def test_a_cross_join_behind_a_stored_result_is_noticed(spark, make_source, writ
     assert unwanted_in(written_plans)
 
 
-@pytest.mark.parametrize("name", ["audience_winback", "bookmarks_merge", "film_search_ranked", "genre_browse"])
+@pytest.mark.parametrize(
+    "name", ["audience_winback", "bookmarks_merge", "dispatch_cap_audit", "film_search_ranked", "genre_browse"]
+)
 def test_job_matches_its_sql_when_nothing_is_small(spark, source_dir, settings, name):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", MAX_GROUP_ROWS_SETTING: "2"})
     assert_same_rows(rows_of(JOBS[name](spark, source_dir)), sql_rows(source_dir, result_sql(name)))
