@@ -9,7 +9,7 @@ from reelwright.clock import parse_time
 from reelwright.jobs import all_jobs
 from reelwright.session import build_session
 
-OPTION_TYPES = {int: int, float: float, datetime: parse_time}
+OPTION_TYPES = {int: int, float: float, datetime: parse_time, datetime | None: parse_time}
 
 
 def build_parser() -> argparse.ArgumentParser:
