@@ -9,7 +9,7 @@ import re
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import accumulate, pairwise
+from itertools import accumulate, pairwise, product
 from typing import NamedTuple
 
 import ahocorasick
@@ -29,19 +29,43 @@ FINDS = (
 
 
 class Notice(NamedTuple):
-    """Words that point to a license. Without ``max_edits``, they are its name, which must stand exactly."""
+    """Words that point to a license. No edit may touch their ``intact`` part, which tells them from look-alikes."""
 
     label: str
     text: str
     max_edits: int = 0
+    intact: str = ""
+    is_name: bool = False
+
+
+# The Creative Commons licenses, and the ways in which their terms are written out.
+COMMONS_CODES = ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd")
+COMMONS_TERMS = {
+    "by": ["Attribution"],
+    "nc": ["NonCommercial"],
+    "nd": ["NoDerivs", "NoDerivatives"],
+    "sa": ["ShareAlike"],
+}
+# The other labels with which an identifier of the SPDX license list begins.
+SPDX_LABELS = ("agpl", "apache", "bsd", "cc0", "epl", "gfdl", "gpl", "isc", "lgpl", "mit", "mpl", "unlicense")
+
+
+def _commons_notices(code: str) -> Iterator[Notice]:
+    label = f"cc-{code}"
+    yield Notice(label, f"under {label}", 1, label)
+    yield Notice(label, f"SPDX-License-Identifier: {label}")
+    # Plain "cc by" is everyday English, so it needs a version.
+    yield Notice(label, f"{label} 4.0", 1, label) if code == "by" else Notice(label, label)
+    for terms in product(*map(COMMONS_TERMS.get, code.split("-"))):
+        yield Notice(label, f"Creative Commons {'-'.join(terms)}", 1 + len(terms))
 
 
 # Licenses by name, then the usual wording of their notices.
 NOTICES = (
-    Notice("mit", "MIT License"),
-    Notice("apache", "Apache License"),
-    Notice("gpl", "General Public License"),
-    Notice("mit", "under the MIT License", 1),
+    Notice("mit", "MIT License", is_name=True),
+    Notice("apache", "Apache License", is_name=True),
+    Notice("gpl", "General Public License", is_name=True),
+    Notice("mit", "under the MIT License", 1, "MIT"),
     Notice("mit", "Permission is hereby granted, free of charge, to any person", 4),
     Notice("apache", "under the Apache License", 2),
     Notice("apache", "Apache License, Version 2.0", 2),
@@ -51,20 +75,15 @@ NOTICES = (
     Notice("gfdl", "GNU Free Documentation License", 3),
     Notice("mpl", "Mozilla Public License", 2),
     Notice("epl", "Eclipse Public License", 2),
-    Notice("bsd", "under the BSD License", 1),
+    Notice("bsd", "under the BSD License", 1, "BSD"),
     Notice("bsd", "Redistribution and use in source and binary forms", 4),
     Notice("isc", "Permission to use, copy, modify, and/or distribute this software", 4),
     Notice("unlicense", "free and unencumbered software released into the public domain", 4),
-    Notice("cc0", "CC0 1.0 Universal", 1),
-    Notice("cc-by", "under CC BY", 1),
-    Notice("cc-by", "Creative Commons Attribution", 2),
-    Notice("cc-by-sa", "under CC BY-SA", 1),
-    Notice("cc-by-sa", "Creative Commons Attribution-ShareAlike", 3),
-    Notice("cc-by-nd", "under CC BY-ND", 1),
-    Notice("cc-by-nd", "Creative Commons Attribution-NoDerivatives", 3),
-    Notice("cc-by-nc", "under CC BY-NC", 1),
-    Notice("cc-by-nc", "Creative Commons Attribution-NonCommercial", 3),
-    Notice("proprietary", "All rights reserved", 2),
+    Notice("cc0", "CC0 1.0 Universal", 1, "CC0"),
+    Notice("busl", "Business Source License", 2),
+    Notice("proprietary", "All rights reserved", 2, "rights"),
+    *(Notice(label, f"SPDX-License-Identifier: {label}") for label in SPDX_LABELS),
+    *(notice for code in COMMONS_CODES for notice in _commons_notices(code)),
 )
 
 
@@ -88,7 +107,7 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataF
     A null text counts as empty. Rows are scanned one by one, so ids may be null or repeated.
     Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
-    normalised = tuple(notice._replace(text=b" ".join(_words(notice.text)).decode()) for notice in notices)
+    normalised = tuple(notice._replace(text=_plain(notice.text), intact=_plain(notice.intact)) for notice in notices)
     if not normalised or any(len(notice.text) <= notice.max_edits for notice in normalised):
         raise ValueError("Give at least one notice, each with more characters than edits.")
     found = over_texts(docs.sparkSession, lambda texts: [_scan(text, normalised) for text in texts.to_pylist()], FINDS)
@@ -99,6 +118,10 @@ def _words(text: str) -> list[bytes]:
     return text.encode().translate(_TO_WORDS).split()
 
 
+def _plain(text: str) -> str:
+    return b" ".join(_words(text)).decode()
+
+
 def _scan(text: str, notices: tuple[Notice, ...]) -> tuple[int, list[tuple]]:
     words = _words(text)
     places = _without_overlaps(set(_places(f" {b' '.join(words).decode()} ", notices)))
@@ -109,7 +132,7 @@ def _scan(text: str, notices: tuple[Notice, ...]) -> tuple[int, list[tuple]]:
     finds = []
     for start, end, edits, notice in places:
         first, last = bisect_left(spaces, start), bisect_left(spaces, end) - 1
-        fit = notice.label, not notice.max_edits, edits, 1 - edits / len(notice.text)
+        fit = notice.label, notice.is_name, edits, 1 - edits / len(notice.text)
         finds.append((first, last, spans[first][0], spans[last][1], *fit))
     return len(words), sorted(finds)
 
@@ -122,7 +145,8 @@ def _places(text: str, notices: tuple[Notice, ...]) -> Iterator[_Place]:
         offset = max(start - margin, 0)
         window = text[offset : start + len(notice.text) + margin]
         for edits in range(notice.max_edits + 1):
-            if match := _pattern(notice.text, edits).search(window):
+            match = _pattern(notice.text, edits).search(window)
+            if match and notice.intact in match.group():
                 yield _Place(offset + match.start(), offset + match.end() - 1, edits, notice)
                 break
 
@@ -130,7 +154,7 @@ def _places(text: str, notices: tuple[Notice, ...]) -> Iterator[_Place]:
 def _without_overlaps(places: set[_Place]) -> list[_Place]:
     staying, taken = [], set()
     for place in sorted(places, key=lambda place: (place.edits - len(place.notice.text), place)):
-        if not place.notice.max_edits:
+        if place.notice.is_name:
             staying.append(place)
         elif taken.isdisjoint(range(place.start, place.end)):
             staying.append(place)

@@ -74,6 +74,25 @@ def test_damaged_notices_are_reported_with_their_spans(spark):
         assert row["notices"][0]["first_word"] == 2
 
 
+def test_look_alikes_are_told_apart(spark):
+    cases = {
+        "Released under the BSL License": [],
+        "Released under the MIX License": [],
+        "Released under the BSD Licence": ["bsd"],
+        "Creative Commons Attribution-NoDerivs 3.0": ["cc-by-nd"],
+        "Creative Commons Attribution Non-Commercial Share Alike": ["cc-by-nc-sa"],
+        "under CC BY-NC-ND 4.0": ["cc-by-nc-nd"],
+        "License: CC BY-NC 4.0": ["cc-by-nc"],
+        "License: CC BY 3.0": ["cc-by"],
+        "Send me a cc by mail": [],
+        "SPDX-License-Identifier: MIT": ["mit"],
+        "SPDX-License-Identifier: AGPL-3.0-only": ["agpl"],
+        "We have all flights reserved": [],
+    }
+    found = by_id(scan_licenses(documents(spark, list(cases))))
+    assert [[find["label"] for find in row["notices"]] for row in found] == list(cases.values())
+
+
 def test_seeds_lose_no_notice_that_a_full_comparison_finds(spark):
     notice, texts = Notice("made-up", "free to share alike", 3), []
     for seed in range(1500):
