@@ -20,6 +20,8 @@ from reelwright.llm.runtime import over_texts
 from reelwright.llm.words import split_words
 
 SYMBOLS = b"#*$%&|<>"
+# How many words are compared at once, beyond one for each pair of suffixes.
+MAX_COMPARISONS = 2**18
 MEASURES = (
     "n_words BIGINT, word_chars BIGINT, n_symbols BIGINT, n_dup_lines BIGINT, n_repeat_words BIGINT,"
     " covered_chars BIGINT, longest_repeat BIGINT, repeats ARRAY<STRUCT<first_word: BIGINT, n_words: BIGINT>>"
@@ -51,7 +53,8 @@ def judge_repetition(docs: DataFrame, limits: RepetitionLimits = RepetitionLimit
 
     A null or blank text measures 0 throughout and fails the base rule. A value right at a limit
     passes. Rows are judged one by one, so ids may be null or repeated.
-    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
+    Texts of any length are read whole, in under 100 bytes a word however they repeat themselves.
+    Other columns are ignored, and no rows give no rows.
     """
     measures = over_texts(docs.sparkSession, lambda texts: _measure(texts, limits), MEASURES)
     words = F.col("n_words")
@@ -68,40 +71,55 @@ def judge_repetition(docs: DataFrame, limits: RepetitionLimits = RepetitionLimit
 
 
 def suffix_array(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The suffixes in order, and how many symbols each shares with the one before it.
+    """The suffixes in order, and how many symbols each shares with the one before it, in linear memory."""
+    order = _sorted_suffixes(symbols)
+    return order, _common_prefixes(symbols, order)[order]
 
-    Prefix doubling sorts only the suffixes that are still tied. The ranks of each pass, which compare
-    prefixes of 1, 2, 4 and so on symbols, then give the common prefixes bit by bit.
-    """
-    size = len(symbols)
-    order, tied = np.argsort(symbols), np.arange(size)
-    keys, ranks, passes = symbols[order], np.full(size + 1, -1, np.int32), []
+
+def longest_repeats(symbols: np.ndarray) -> np.ndarray:
+    """Per position, the length of the longest run from there that also occurs elsewhere."""
+    order, common = suffix_array(symbols)
+    lengths = np.empty_like(common)
+    lengths[order] = np.maximum(common, np.roll(common, -1))
+    return lengths
+
+
+def _sorted_suffixes(symbols: np.ndarray) -> np.ndarray:
+    """Prefix doubling, which in each pass sorts only the suffixes that are still tied."""
+    size, depth = len(symbols), 1
+    order, tied = np.argsort(symbols).astype(np.int32), np.arange(size, dtype=np.int32)
+    keys, ranks = symbols[order], np.full(size + 1, -1, np.int32)
     while len(tied):
         opens_group = np.concatenate([[True], keys[1:] != keys[:-1], [True]])
         ranks[order[tied]] = np.maximum.accumulate(tied * opens_group[:-1])
         tied = tied[~(opens_group[:-1] & opens_group[1:])]
         suffixes = order[tied]
-        keys = ranks[suffixes] * np.int64(size + 1) + ranks[np.minimum(suffixes + 2 ** len(passes), size)]
-        by_key = np.argsort(keys)
-        order[tied], keys = suffixes[by_key], keys[by_key]
-        passes.append(ranks.copy())
+        keys = ranks[suffixes] * np.int64(size + 1)
+        keys += ranks.take(suffixes + depth, mode="clip")
+        order[tied], depth = suffixes[np.argsort(keys)], 2 * depth
+        keys.sort()
+    return order
 
-    places = np.flatnonzero(np.diff(symbols[order]) == 0) + 1
-    previous, current = order[places - 1], order[places]
-    for power, ranks in reversed(list(enumerate(passes))):
-        step = (ranks[previous] == ranks[current]) * 2**power
-        previous, current = previous + step, current + step
-    common = np.zeros(size, np.int64)
-    common[places] = current - order[places]
-    return order, common
 
+def _common_prefixes(symbols: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Per position, how many symbols its suffix shares with the next smaller one.
 
-def longest_repeats(symbols: np.ndarray) -> np.ndarray:
-    """Per position, the length of the longest run from there that also occurs elsewhere."""
-    order, common = suffix_array(symbols)
-    lengths = np.empty_like(common)
-    lengths[order] = np.maximum(common, np.roll(common, -1))
-    return lengths
+    If the same symbol precedes both, their match ends where that of the position before does. Only the
+    other pairs are compared, in doubling strides (Kärkkäinen, Manzini and Puglisi, 2009).
+    """
+    size, padded = len(symbols), np.append(symbols, symbols.min(initial=0) - 1)
+    partners, ends = np.full(size, size, np.int32), np.arange(size, dtype=np.int32)
+    partners[order[1:]] = order[:-1]
+    compared, stride = np.flatnonzero((padded[ends - 1] != padded[partners - 1]) & (partners < size)), 1
+    while len(compared):
+        own = ends[compared, None] + np.arange(stride, dtype=np.int32)
+        others = own + (partners[compared] - compared)[:, None]
+        agrees = padded.take(own, mode="clip") == padded.take(others, mode="clip")
+        goes_on = agrees.all(axis=1)
+        ends[compared] += np.where(goes_on, stride, agrees.argmin(axis=1))
+        compared = compared[goes_on]
+        stride = min(2 * stride, 1 + MAX_COMPARISONS // (len(compared) + 1))
+    return np.maximum.accumulate(ends) - np.arange(size, dtype=np.int32)
 
 
 def _measure(texts: pa.Array, limits: RepetitionLimits) -> Iterator[tuple]:

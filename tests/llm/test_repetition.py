@@ -1,5 +1,6 @@
 import os
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -73,3 +74,14 @@ def test_the_suffix_array_equals_a_plain_sort(alphabet):
         assert suffix_array(symbols)[0].tolist() == sorted(range(size), key=suffixes.__getitem__)
         shared = [[len(os.path.commonprefix([a, b])) for b in suffixes if b is not a] for a in suffixes]
         assert longest_repeats(symbols).tolist() == [max(lengths, default=0) for lengths in shared]
+
+
+@pytest.mark.parametrize("period", [1, 7, 100_000])
+def test_a_long_repeat_takes_memory_in_proportion_to_its_words(period):
+    symbols = np.arange(400_000) % period
+    tracemalloc.start()
+    longest = longest_repeats(symbols).max()
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert longest == len(symbols) - period
+    assert peak < 48 * len(symbols)
