@@ -138,7 +138,7 @@ def in_parts(rows: DataFrame, number: Column) -> Iterator[DataFrame]:
     folder = Folder(rows.sparkSession, scratch_folder(rows.sparkSession, "parts"))
     rows.withColumn("part_no", number).write.partitionBy("part_no").parquet(folder.root)
     folder.remove_at_exit("")
-    for part_no in sorted(int(name.partition("=")[2]) for name in folder.children("") if "=" in name):
+    for part_no in sorted(int(name.partition("=")[2]) for name in folder.partitions("")):
         yield rows.sparkSession.read.schema(rows.schema).parquet(folder.path(f"part_no={part_no}"))
 
 

@@ -31,6 +31,10 @@ class Folder:
     def children(self, name: str) -> list[str]:
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._locate(name)))
 
+    def partitions(self, name: str) -> list[str]:
+        """The folders named ``<column>=<value>`` that a partitioned write left right under a folder."""
+        return [os.path.join(name, child) for child in self.children(name) if "=" in child]
+
     def move(self, name: str, new_name: str) -> None:
         """Give a file or folder a name that is not taken yet."""
         if self.exists(new_name) or not self._system.rename(self._locate(name), self._locate(new_name)):

@@ -10,8 +10,8 @@ from reelwright.operators.skew import Measured, measure, task_count
 from reelwright.sources.store import Store, Write, partition_values
 
 BUCKET = "bucket_of_"
-# The path of a row's file ends in table, write, partition and file name.
-OWN_FOLDER = "substring_index(substring_index(_metadata.file_path, '/', -4), '/', 3)"
+# The path of a row's file ends in table, write, group of tasks, partition and file name.
+OWN_FOLDER = "substring_index(substring_index(_metadata.file_path, '/', -5), '/', 4)"
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ Here every write goes to a new folder, and one small pointer file then names the
 make up each table. A job that stops before that file exists has changed nothing::
 
     <root>/commits/0000000007.json
-    <root>/<table>/write=<id>/[<column>=<value>/]part-*.parquet
+    <root>/<table>/write=<id>/[tasks=<n>/<column>=<value>/]part-*.parquet
 """
 
 import json
@@ -22,8 +22,8 @@ from reelwright.session import collect_small, configure, in_parallel, scratch_fo
 from reelwright.sources.files import Folder
 
 MAX_PARTITIONS = 1_000_000
-# How many small appends a table may gather before they are merged.
-MAX_APPENDS = 32
+# How many small appends a table may gather before they are merged, and how many tasks may fill one folder.
+MAX_APPENDS, TASKS_PER_FOLDER = 32, 64
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _locks: dict[tuple[str, str], threading.Lock] = {}
 
@@ -162,9 +162,10 @@ class Store:
             write.rows.write.parquet(self.folder.path(folder))
             return [folder]
         # Rebalancing gathers a small partition in one file and spreads a large one over many tasks.
-        rows = write.rows.hint("rebalance", write.partition_by).sortWithinPartitions(write.partition_by, *write.sort_by)
-        rows.write.partitionBy(write.partition_by).parquet(self.folder.path(folder))
-        return [f"{folder}/{child}" for child in self.folder.children(folder) if "=" in child]
+        rows, layout = write.rows.hint("rebalance", write.partition_by), ["tasks", write.partition_by]
+        rows = rows.selectExpr("*", f"spark_partition_id() DIV {TASKS_PER_FOLDER} AS tasks")
+        rows.sortWithinPartitions(*layout, *write.sort_by).write.partitionBy(*layout).parquet(self.folder.path(folder))
+        return [part for group in self.folder.partitions(folder) for part in self.folder.partitions(group)]
 
     def _entry_after(self, write: Write, new_folders: list[str]) -> dict:
         entry = self._state["tables"].get(write.table)
