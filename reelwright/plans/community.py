@@ -55,6 +55,8 @@ class CallTable:
     If a key's row sums up all its past, as for ratings, a load needs only the journal from its own
     earliest week on. Otherwise ``narrow`` takes the reviews' history and the new calls, and gives the
     keys that those may change together with the calls that decide those keys.
+
+    People mostly change what they wrote lately, so the rows lie by the week in which they last changed.
     """
 
     name: str
@@ -62,6 +64,7 @@ class CallTable:
     kinds: tuple[str, ...]
     derive: Callable[[DataFrame], DataFrame]
     narrow: Callable[[ReviewHistory, DataFrame], tuple[Measured, DataFrame]] | None = None
+    changed_at: str = "updated_at"
 
     @property
     def journal(self) -> str:
@@ -76,7 +79,7 @@ class CallTable:
         return f"{self.name}_invalid_calls"
 
     def stored(self, store: Store) -> KeyedTable:
-        return KeyedTable(store, self.name, self.keys)
+        return KeyedTable(store, self.name, self.keys, partition_by=f"trunc({self.changed_at}, 'week')", indexed=True)
 
     def merge(self, store: Store, load: DataFrame) -> None:
         """Apply a load of calls to the stored table.
@@ -150,7 +153,7 @@ def _about(calls: DataFrame, named: DataFrame) -> DataFrame:
 
 
 RATINGS = CallTable("ratings", USER_FILM, ("rate", "unrate"), community.ratings)
-BOOKMARKS = CallTable("bookmarks", USER_FILM, ("bookmark", "unbookmark"), community.bookmarks)
+BOOKMARKS = CallTable("bookmarks", USER_FILM, ("bookmark", "unbookmark"), community.bookmarks, changed_at="created_at")
 REVIEWS = CallTable(
     "reviews",
     USER_FILM,

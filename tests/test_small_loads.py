@@ -57,16 +57,19 @@ def test_a_copy_takes_only_the_sources_new_files(spark, deliver, target_dir):
     assert films_after({"request_id": "r0", "film_id": "a"}) == [("r0", "a"), ("r1", None)]
 
 
-def test_a_merge_takes_only_the_new_calls(spark, deliver, target_dir):
-    rate = {"kind": "rate", "film_id": "f0"}
-    source = deliver(community_calls=[rate | {"score": 1}, rate | {"score": 2, "user_id": "u1"}])
+def test_a_merge_takes_only_the_new_calls_and_rewrites_only_their_weeks(spark, deliver, target_dir):
+    rates = [{"kind": "rate", "film_id": f"f{n}", "score": 1, "called_at": ago(days=n + 2)} for n in range(100)]
+    source = deliver(community_calls=rates)
     ratings_merge(spark, source, target_dir)
+    before = Store(spark, target_dir).folders("ratings")
     spoil_files(source, "community_calls")
-    deliver(community_calls=[rate | {"score": 3}])
-    assert values(ratings_merge(spark, source, target_dir), "score") == [2, 3]
-    version = Store(spark, target_dir).version
-    assert values(ratings_merge(spark, source, target_dir), "score") == [2, 3]
-    assert Store(spark, target_dir).version == version
+    again = [rate | {"score": 2, "called_at": NOW} for rate in rates]
+    deliver(community_calls=again[:10] + [rate | {"user_id": "newcomer"} for rate in again])
+    assert values(ratings_merge(spark, source, target_dir), "score") == [1] * 90 + [2] * 110
+    store = Store(spark, target_dir)
+    assert {folder[-10:] for folder in set(before) - set(store.folders("ratings"))} == {"2025-03-03", "2025-03-10"}
+    assert ratings_merge(spark, source, target_dir).count() == 200
+    assert Store(spark, target_dir).version == store.version
 
 
 @pytest.mark.parametrize("load", [event_topic_load, event_table_upsert])
