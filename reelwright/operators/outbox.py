@@ -44,15 +44,17 @@ def pending_messages(drafts: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def claim(messages: DataFrame, as_of: datetime, batch_size: int = 200) -> DataFrame:
-    """Queue every due message, giving it a ``batch_no`` by how long it has been waiting."""
+def claim(messages: DataFrame, as_of: datetime) -> DataFrame:
+    """Queue every due message, noting since when it was ``waiting``."""
     due = messages.where((F.col("status") == "pending") & F.coalesce(F.col("next_attempt_at") <= as_of, F.lit(True)))
-    return (
-        number_by_ranges(due, [], [F.coalesce("next_attempt_at", "created_at"), "message_id"])
-        .withColumns({"status": F.lit("queued"), "queued_at": F.lit(as_of), "next_attempt_at": _no_time()})
-        .withColumn("batch_no", page_of("place", batch_size))
-        .drop("place")
-    )
+    queued = {"status": F.lit("queued"), "queued_at": F.lit(as_of), "next_attempt_at": _no_time()}
+    return due.withColumns({"waiting": F.coalesce("next_attempt_at", "created_at")} | queued)
+
+
+def claim_batches(claimed: DataFrame, batch_size: int) -> DataFrame:
+    """Give claimed messages a ``batch_no`` by how long they were waiting. Their texts stay out of the sort."""
+    numbered = number_by_ranges(claimed.drop("subject", "body", "last_error"), [], ["waiting", "message_id"])
+    return numbered.withColumn("batch_no", page_of("place", batch_size))
 
 
 def handed_over(messages: DataFrame, deliveries: DataFrame) -> DataFrame:

@@ -33,8 +33,8 @@ class Courier:
         requeued = outbox.requeue_stuck(open_messages(self.table), self.as_of)
         return self._commit(requeued, "recovery", F.lit("recovery_requeue"), F.col("stuck_from"))
 
-    def claim(self, batch_size: int = CLAIM_BATCH) -> DataFrame:
-        claimed = outbox.claim(open_messages(self.table), self.as_of, batch_size)
+    def claim(self) -> DataFrame:
+        claimed = outbox.claim(open_messages(self.table), self.as_of)
         return self._commit(claimed, "publisher", F.lit("claim"), F.lit(None))
 
     def decide(self, messages: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def outbox_claim(
     batch_size: int = CLAIM_BATCH,
 ) -> DataFrame:
     """Mark the whole due backlog as queued, in batches with the oldest first."""
-    claimed = Courier(Store(spark, target_dir), source_dir, as_of).claim(batch_size)
+    claimed = outbox.claim_batches(Courier(Store(spark, target_dir), source_dir, as_of).claim(), batch_size)
     return claimed.select("message_id", "batch_no", "channel", "status", "queued_at", "next_attempt_at")
 
 
