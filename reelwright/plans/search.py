@@ -49,10 +49,16 @@ def search_index_sync(
     first_load_days_ago: int = 7,
     stemmed: bool = True,
 ) -> DataFrame:
-    """Carry the catalogue's changes into the stored index. An empty store is first loaded as of some days ago."""
-    stored = StoredIndex(Store(spark, target_dir), stemmed)
+    """Carry the catalogue's changes into the stored index. An empty store is first loaded as of some days ago.
+
+    If the store also has the index with the other analysis, that one follows too.
+    """
+    store = Store(spark, target_dir)
+    stored, other = StoredIndex(store, stemmed), StoredIndex(store, not stemmed)
     for moment in (as_of - timedelta(days=first_load_days_ago), as_of):
         sync_index(stored, *_catalogue(spark, source_dir), moment)
+    if other.exists():
+        sync_index(other, *_catalogue(spark, source_dir), as_of)
     return stored.read().entries().selectExpr(*ENTRY, "film_count AS field_films", "loaded_by")
 
 
