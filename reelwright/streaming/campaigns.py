@@ -13,7 +13,7 @@ from reelwright.operators import logs, marts
 from reelwright.operators.dispatch import MAX_RULES
 from reelwright.operators.keyed import union_all
 from reelwright.plans.rule_runs import RuleRunner
-from reelwright.session import collect_small, in_parallel, literal_rows, scratch_folder
+from reelwright.session import collect_small, in_parallel, literal_rows
 from reelwright.sources.changes import read_marks, unread
 from reelwright.sources.event_tables import click_write
 from reelwright.sources.feeds import Feed
@@ -26,6 +26,7 @@ from reelwright.streaming.events import load_events
 from reelwright.streaming.marts import FUNNEL_GAINS, count_funnel
 from reelwright.streaming.sink import catch_up
 from reelwright.streaming.timeline import TimedSink, Timeline
+from reelwright.streaming.timers import REFRESH_SECONDS, repeat
 
 FUNNEL, REJECTED_HITS = "campaign_funnel", "quarantined_link_hits"
 HISTORY, EVENTS = "dispatch_history", "user_events"
@@ -58,10 +59,10 @@ class LiveFunnel:
     an expired dispatch is taken back. A stream adds those up per rule and user in Spark's state.
     """
 
-    def __init__(self, store: Store, source_dir: str, every_seconds: int = 10):
+    def __init__(self, store: Store, source_dir: str, every_seconds: int = REFRESH_SECONDS):
         self.source_dir, self.every_seconds = source_dir, every_seconds
         self._feed = Feed(Store(store.spark, store.folder.root), FUNNEL, CHANGES)
-        self._turn = threading.Lock()
+        self._turn, self._is_open = threading.Lock(), False
 
     def __enter__(self) -> Self:
         store = self._feed.store
@@ -69,16 +70,16 @@ class LiveFunnel:
         gains = FUNNEL_GAINS | {"click_events": "clicks"}
         sink = count_funnel(self._feed.stream(), Store(store.spark, store.folder.root), FUNNEL, gains)
         self.counter = sink.start(processingTime="500 milliseconds")
-        beats = store.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-        timer = beats.writeStream.foreachBatch(lambda *_: self._pass_on_changes())
-        timer = timer.option("checkpointLocation", scratch_folder(store.spark, "timer"))
-        self.timer = timer.trigger(processingTime=f"{self.every_seconds} seconds").start()
+        self._is_open = True
+        self.timer = repeat(store.spark, self._pass_on_changes, self.every_seconds)
         return self
 
     def __exit__(self, *_) -> None:
-        self.timer.stop()
+        # A turn that is under way ends first, and no other begins.
         with self._turn:
-            self.counter.stop()
+            self._is_open = False
+        self.timer.stop()
+        self.counter.stop()
 
     def read(self) -> DataFrame:
         """The funnel as stored, for the rules that have a dispatch."""
@@ -93,6 +94,8 @@ class LiveFunnel:
 
     def _pass_on_changes(self) -> None:
         with self._turn:
+            if not self._is_open:
+                return
             store = self._feed.store
             store.reopen()
             position = read_marks(store, FUNNEL, HISTORY, EVENTS)

@@ -1,4 +1,5 @@
 import random
+import time
 from datetime import datetime, timedelta
 
 import pytest
@@ -9,8 +10,9 @@ from reelwright.plans.viewing_marts import HOURS, JOURNAL, MART_KEYS, SEGMENTS,
 from reelwright.plans.warehouse import Warehouse, mart_user_activity, marts_incremental_refresh
 from reelwright.sources.files import Folder
 from reelwright.sources.store import Store
+from reelwright.streaming.timers import follow_marts
 from tests.builders import NOW, ago, genre, record
-from tests.comparison import assert_same_rows, connect, rows_of
+from tests.comparison import assert_same_rows, connect, rows_of, values
 
 pytestmark = pytest.mark.usefixtures("few_tasks")
 
@@ -105,3 +107,21 @@ def test_one_late_view_reworks_only_its_own_day(spark, make_source, target_dir,
         assert {folder[-10:] for folder in set(store.folders(name)) ^ set(before.folders(name))} == {day}
     assert_equals_a_rebuild(spark, source, target_dir, later)
     assert Store(spark, target_dir).version == store.version
+
+
+def test_a_timer_takes_up_each_load_by_itself(spark, make_source, target_dir):
+    store, source = Store(spark, target_dir), make_source(user_events=[{}], topic_records=[record()])
+
+    def wait_for(views: int) -> None:
+        give_up = time.monotonic() + 120
+        while not (store.has(HOURS) and values(store.read(HOURS), "views") == [views]):
+            assert not timer.awaitTermination(0.5) and time.monotonic() < give_up
+            store.reopen()
+
+    timer = follow_marts(store, source, lambda: NOW, every_seconds=1)
+    try:
+        wait_for(1)
+        event_table_upsert(spark, source, target_dir)
+        wait_for(2)
+    finally:
+        timer.stop()
