@@ -8,6 +8,9 @@ list copies its vectors once more, so blocks are as large as a task can hold, an
 strips. A tile reports one row per vector, never its pairs, so a large family of near copies takes
 bounded memory in every task.
 
+Many models give all their vectors one common direction. It is taken out before pivots are chosen and
+ranked. Links then stand out less from chance, so the lists are widened until trial links are found.
+
 The lists hold a vector rounded to a byte per number, which rules out most candidates with certainty.
 Only the vectors that still have one travel in full, to the tiles in which they have it.
 
@@ -18,7 +21,7 @@ a tight family of near copies costs work in proportion to its size rather than t
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations_with_replacement, product
 
 import numpy as np
@@ -48,6 +51,8 @@ MAX_UNDIVIDED_BLOCKS = 4
 MIN_HOST_ROWS = 256
 # How far inside a core a vector's cosine must lie, given that pivots have single precision.
 CORE_MARGIN = 1e-5
+# How many vectors of the sample serve to find the common direction, and to try the index.
+TRIAL_ROWS = 512
 # An inverted list; ``second`` is -1 unless the list had to be divided.
 LIST = ["length", "pivot", "second"]
 
@@ -57,14 +62,16 @@ class PivotIndex:
     """How the index is built. Only its pivots come from a sample, of at most ``max_pivots`` vectors.
 
     A vector is described by ``described_by`` pivots and listed under the nearest ``listed_under``.
-    A pair is verified if it shares ``min_shared``. A tile holds about twice ``block_rows`` vectors,
-    of which ``strip_rows`` face as many at once. Neither of these two has any effect on the result.
+    A pair is verified if it shares ``min_shared``. The first two grow until ``min_recall`` of the trial
+    links right at the threshold pass. A tile holds about twice ``block_rows`` vectors, of which
+    ``strip_rows`` face as many at once. Neither of these two has any effect on the result.
     """
 
     max_pivots: int = 16_384
     described_by: int = 16
     listed_under: int = 6
     min_shared: int = 4
+    min_recall: float = 0.94
     block_rows: int = 16_384
     strip_rows: int = 1024
 
@@ -73,6 +80,22 @@ class PivotIndex:
         return F.ceil(rows / F.least(F.lit(self.block_rows), F.ceil(MAX_BLOCK_VALUES / F.col("length"))))
 
 
+@dataclass(frozen=True)
+class Pivots:
+    """The pivots as ``units``, and the ``centre`` that all vectors have in common."""
+
+    units: np.ndarray
+    centre: np.ndarray
+
+    def nearness(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per unit vector and pivot: their cosine, and a score that sorts as their cosine about the centre does."""
+        cosines, to_centre, own = units @ self.units.T, self.units @ self.centre, self.centre @ self.centre
+        scores = cosines - to_centre
+        scores -= (units @ self.centre - own)[:, None]
+        scores /= np.sqrt(1 - 2 * to_centre + own)
+        return cosines, scores
+
+
 def find_vector_duplicates(vectors: DataFrame, min_cosine: float = 0.9, index: PivotIndex = PivotIndex()) -> DataFrame:
     """Per row of (vec_id, embedding): vec_id, n_links, component_id and kept.
 
@@ -103,7 +126,9 @@ def find_vector_duplicates(vectors: DataFrame, min_cosine: float = 0.9, index: P
 
 def _search(distinct: DataFrame, min_cosine: float, index: PivotIndex) -> DataFrame:
     """Per linked vector and tile or core: its links there, and the ``neighbour`` that stands for its group there."""
-    described = staged(_described(distinct, min_cosine, index), "pivot-orders")
+    pivots = _pick_pivots(distinct, min_cosine, index)
+    index = _widened(index, pivots, min_cosine)
+    described = staged(_described(distinct, pivots, min_cosine, index), "pivot-orders")
     tiles = _tiles(described.drop("node", "copies"), index)
     candidates = tiles.groupBy(*LIST, *TILE).applyInArrow(
         lambda tile: _retrieve(tile, min_cosine, index), tiles.drop("rounded").schema
@@ -161,46 +186,80 @@ def _divide_long_lists(listed: DataFrame, index: PivotIndex) -> DataFrame:
     )
 
 
-def _pick_pivots(distinct: DataFrame, min_cosine: float, index: PivotIndex) -> np.ndarray:
-    """Unit vectors from a hash sample, over twice the linking angle apart.
+def _pick_pivots(distinct: DataFrame, min_cosine: float, index: PivotIndex) -> Pivots:
+    """Unit vectors from a hash sample that are, seen from the centre, over twice the linking angle apart.
 
     Several pivots within one family of near copies would describe its members differently. So a
     family gets one, which is moved to the mean of the sampled members in order to have them in its core.
     """
     count, length = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()
     if not count:
-        return np.ones((1, 1), np.float32)
+        return Pivots(np.ones((1, 1), np.float32), np.zeros(1, np.float32))
     wanted = max(1, min(index.max_pivots, MAX_PIVOTS, MAX_PIVOT_VALUES // length, 4 * math.isqrt(count)))
     shortlist = distinct.where(F.pmod(F.xxhash64("key"), F.lit(count)) < 2 * wanted + 50)
     sample = shortlist.orderBy("key").limit(wanted).select("embedding").toArrow()["embedding"].combine_chunks()
-    pivots, picked = _unit_rows(sample, length).astype(np.float32), 0
-    sums = np.zeros_like(pivots)
-    for candidate in pivots:
-        cosines = pivots[:picked] @ candidate
-        if not picked or cosines.max() < 2 * min_cosine**2 - 1:
-            pivots[picked] = sums[picked] = candidate
-            picked += 1
-        elif cosines.max() > max(min_cosine, 0):
+    units, picked = _unit_rows(sample, length).astype(np.float32), 0
+    centre, sums = _centre(units[:TRIAL_ROWS], min_cosine), np.zeros_like(units)
+    bearings = _normalised(units - centre)
+    for candidate, bearing in zip(units, bearings, strict=True):
+        cosines = units[:picked] @ candidate
+        if picked and cosines.max() > max(min_cosine, 0):
             sums[cosines.argmax()] += candidate
-    return sums[:picked] / np.linalg.norm(sums[:picked], axis=1, keepdims=True)
+        elif not picked or (bearings[:picked] @ bearing).max() < 2 * min_cosine**2 - 1:
+            units[picked], sums[picked], bearings[picked] = candidate, candidate, bearing
+            picked += 1
+    return Pivots(_normalised(sums[:picked]), centre)
+
+
+def _centre(units: np.ndarray, min_cosine: float) -> np.ndarray:
+    """What unrelated vectors share: their mean direction, so long that its square is their mean cosine."""
+    unrelated = units[~np.triu(units @ units.T >= min_cosine - CORE_MARGIN, 1).any(axis=0)]
+    total, count = unrelated.sum(axis=0), len(unrelated)
+    common = (total @ total - count) / (count * (count - 1)) if count > 1 else 0
+    return total * math.sqrt(common / (total @ total)) if common > 0 else np.zeros_like(total)
+
 
+def _widened(index: PivotIndex, pivots: Pivots, min_cosine: float) -> PivotIndex:
+    """The index with as many pivots to a vector as its recall takes.
 
-def _described(distinct: DataFrame, min_cosine: float, index: PivotIndex) -> DataFrame:
+    A trial link joins a pivot to itself turned towards another by the linking angle. Neither is ranked for it.
+    """
+    count = len(pivots.units)
+    if count - 2 <= index.listed_under:
+        return replace(index, listed_under=max(index.listed_under, count), described_by=max(index.described_by, count))
+    trials = np.arange(TRIAL_ROWS)
+    own, other = trials % count, (trials + 1 + trials // count % (count - 1)) % count
+    first, towards = pivots.units[own], pivots.units[other]
+    sideways = _normalised(towards - first * (first * towards).sum(axis=1, keepdims=True))
+    ranks = []
+    for units in (first, min_cosine * first + math.sqrt(1 - min_cosine**2) * sideways):
+        _, scores = pivots.nearness(units)
+        scores[trials, own] = scores[trials, other] = -np.inf
+        ranks.append([np.argsort(np.argsort(-row)).astype(np.int16) for row in scores])
+    # Per trial, from how many nearest pivots on its two vectors share one, two and so on.
+    depths = 1 + np.sort(np.maximum(*ranks), axis=1)[:, : index.min_shared]
+    needed = np.maximum(depths[:, 0] / index.listed_under, depths[:, -1] / index.described_by)
+    scale = max(np.quantile(needed, index.min_recall), 1)
+    widths = {name: math.ceil(scale * getattr(index, name)) for name in ("listed_under", "described_by")}
+    return replace(index, **widths)
+
+
+def _described(distinct: DataFrame, pivots: Pivots, min_cosine: float, index: PivotIndex) -> DataFrame:
     """Replace each embedding by its length, its nearest ``pivots`` in order, any ``core``, and itself ``rounded``."""
-    pivots, core_cosine = _pick_pivots(distinct, min_cosine, index), math.cos(math.acos(min_cosine) / 2) + CORE_MARGIN
+    core_cosine, shape = math.cos(math.acos(min_cosine) / 2) + CORE_MARGIN, pivots.units.shape
     shared = distinct.sparkSession.sparkContext.broadcast(pivots)
-    count, length, step = min(index.described_by, len(pivots)), pivots.shape[1], max(1, 2**21 // max(pivots.shape))
+    count, length, step = min(index.described_by, shape[0]), shape[1], max(1, 2**21 // max(shape))
 
     def describe_some(embeddings: pa.Array) -> pa.Array:
         units = _unit_rows(embeddings, length)
-        distances = -units @ shared.value.T
-        nearest = np.argpartition(distances, count - 1, axis=1)[:, :count]
-        orders = np.take_along_axis(nearest, np.argsort(np.take_along_axis(distances, nearest, 1), axis=1), 1)
+        cosines, scores = shared.value.nearness(units)
+        nearest = np.argpartition(-scores, count - 1, axis=1)[:, :count]
+        orders = np.take_along_axis(nearest, np.argsort(-np.take_along_axis(scores, nearest, 1), axis=1), 1)
         rounded = np.rint(127 * units / np.abs(units).max(axis=1, keepdims=True)).astype(np.int8)
         sizes = pc.list_value_length(embeddings).to_pylist()
         fields = {
             "pivots": pa.FixedSizeListArray.from_arrays(orders.ravel(), count).cast(pa.list_(pa.int16())),
-            "core": pa.array(orders[:, 0], pa.int16(), mask=-distances.min(axis=1) < core_cosine),
+            "core": pa.array(cosines.argmax(axis=1), pa.int16(), mask=cosines.max(axis=1) < core_cosine),
             "rounded": pa.array([row[:size].tobytes() for row, size in zip(rounded, sizes, strict=True)]),
         }
         return pa.record_batch(fields).to_struct_array()
@@ -269,7 +328,7 @@ def _candidates(tile: pa.Table, values: np.ndarray, index: PivotIndex) -> Iterat
 def _shared_counts(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """How many pivots each left row shares with each right row, from the inverted lists of the right rows."""
     pivots, numbers = np.unique(np.concatenate([left, right]), return_inverse=True)
-    lists = np.zeros((len(pivots), len(right)), np.uint8)
+    lists = np.zeros((len(pivots), len(right)), np.min_scalar_type(left.shape[1]))
     lists[numbers[len(left) :], np.arange(len(right))[:, None]] = 1
     return sum(lists[column] for column in numbers[: len(left)].T)
 
@@ -282,5 +341,8 @@ def _scaled_rows(embeddings: pa.ListArray, length: int) -> np.ndarray:
 
 
 def _unit_rows(embeddings: pa.ListArray, length: int) -> np.ndarray:
-    values = _scaled_rows(embeddings, length)
-    return values / np.linalg.norm(values, axis=1, keepdims=True)
+    return _normalised(_scaled_rows(embeddings, length))
+
+
+def _normalised(rows: np.ndarray) -> np.ndarray:
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True).clip(np.finfo(rows.dtype).tiny)

@@ -55,6 +55,19 @@ def test_recall_right_at_the_threshold_with_no_link_below_it(spark):
     assert found.sum() / expected.sum() >= 0.97
 
 
+def test_vectors_with_a_common_direction_stay_on_the_index(spark, tiles):
+    random, copies = np.random.default_rng(4), []
+    for count in (1500, 3000):
+        own = unit(random.normal(size=(count, 63)))
+        own = np.vstack([own, turned(own[: count // 3], 0.601, random)])
+        vectors = np.column_stack([np.full(len(own), 0.75**0.5), own / 2])
+        found = grouped(spark, enumerate(vectors.tolist()), index=PivotIndex(block_rows=500))
+        assert sum(row["n_links"] for row in found) >= 0.9 * all_links(vectors).sum()
+        assert tiles[-1].select("pivot").distinct().count() >= 0.95 * 4 * len(vectors) ** 0.5
+        copies.append(tiles[-1].count() / len(vectors))
+    assert copies[1] < 1.3 * copies[0] < 25
+
+
 @pytest.mark.parametrize(
     "index",
     [PivotIndex(), PivotIndex(block_rows=50), PivotIndex(described_by=6, min_shared=2, block_rows=50)],
