@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.operators.skew import attach
-from reelwright.session import materialize
+from reelwright.session import literal_rows, materialize
 
 LEVELS = ["suffix", "domain", "site"]
 # The least and the most pages that a prior may count for.
@@ -29,7 +29,7 @@ FULL_WEIGHT_PAGES = 50
 LEAST_GAMMA = 0.8856
 # Labels that form a public suffix together with a two-letter country code, as in co.uk.
 COUNTRY_SECOND_LEVELS = ["ac", "co", "com", "edu", "go", "gov", "ne", "net", "or", "org"]
-# Words in an address that are typical of gambling, pornography and junk advertising.
+# Words that are typical of gambling, pornography and junk advertising.
 SPAM_TERMS = ["adult", "bets", "betting", "casino", "escort", "pills", "poker", "porn", "spam", "viagra", "xxx"]
 
 
@@ -44,14 +44,15 @@ class Rule(NamedTuple):
 def judge_urls(
     pages: DataFrame,
     outcomes: DataFrame,
-    rules: Sequence[Rule] = (),
+    rules: Sequence[Rule] | DataFrame = (),
     max_bad_share: float = 0.5,
     z: float = 1.645,
     public_suffixes: Sequence[str] = (),
 ) -> DataFrame:
     """Per row of (page_id, url): page_id, host, path, rule, verdict, bad_share and bad_share_bound.
 
-    The longest fitting rule decides, and of equally long ones the first. Without one, a page is
+    ``rules`` may be a table of any size with the columns of a ``Rule``. The longest fitting one
+    decides, and of equally long ones a block goes first. Without one, a page is
     blocked if even the lower bound of its host's posterior share of bad pages, ``z`` standard scores
     down, is over ``max_bad_share``. ``outcomes`` holds labelled pages as (url, is_bad); a null label
     counts for nothing, and repeated rows each count. Without any label, nothing is blocked.
@@ -64,9 +65,11 @@ def judge_urls(
     addresses = pages.select("page_id", _host("url").alias("host"), _url_part("url", 2).alias("path"))
     reputation = host_reputation(addresses.select("host"), outcomes, z, public_suffixes).drop(*LEVELS)
     by_reputation = F.when(F.col("bad_share_bound") > max_bad_share, "block").otherwise("allow")
+    if not isinstance(rules, DataFrame):
+        rules = literal_rows(pages.sparkSession, map(Rule._asdict, rules), "verdict STRING, host STRING, path STRING")
+    ruled = attach(addresses, _longest_fitting(addresses, rules), ["host", "path"], "left")
     return (
-        attach(addresses, reputation, "host")
-        .withColumn("fitting", _longest_fitting(rules))
+        attach(ruled, reputation, "host")
         .withColumn("verdict", F.coalesce("fitting.verdict", by_reputation))
         .select("page_id", "host", "path", "fitting.rule", "verdict", "bad_share", "bad_share_bound")
     )
@@ -128,12 +131,16 @@ def with_beta_bound(posteriors: DataFrame, z: float) -> DataFrame:
 
 
 def page_outcomes(
-    pages: DataFrame, min_chars: int = 200, max_symbol_share: float = 0.05, spam_terms: Sequence[str] = SPAM_TERMS
+    pages: DataFrame,
+    min_chars: int = 200,
+    max_symbol_share: float = 0.05,
+    spam_terms: Sequence[str] = SPAM_TERMS,
+    min_spam_terms: int = 3,
 ) -> DataFrame:
     """Weak labels (url, is_bad) for a crawl of (url, html) that nobody has rated.
 
-    A page is bad if its visible text is thin or full of symbols, or its address has a spam term as
-    a word. Otherwise, a page without html has no label.
+    A page is bad if its visible text is thin, is full of symbols, or has ``min_spam_terms`` different spam
+    terms as words. Its address plays no part, so no host is judged by its name. A page without html has no label.
     """
     # A hidden element that is never closed runs to the end, so that no part of the page is scanned twice.
     markup = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>|&#?\w{1,8};"
@@ -141,7 +148,7 @@ def page_outcomes(
     symbols = F.regexp_count("visible", F.lit("[#*$%&|<>!]"))
     is_junk = (F.length("visible") < min_chars) | (symbols > max_symbol_share * F.length("visible"))
     terms = F.array(*map(F.lit, spam_terms)).cast("array<string>")
-    is_spam = F.arrays_overlap(F.split(F.lower(F.coalesce("url", F.lit(""))), "[^a-z]+"), terms)
+    is_spam = F.size(F.array_intersect(F.split(F.lower("visible"), r"\P{L}+"), terms)) >= min_spam_terms
     return visible.select("url", (is_junk | is_spam).alias("is_bad"))
 
 
@@ -153,16 +160,20 @@ def _host(url: str) -> Column:
     return F.translate(_url_part(url, 1), string.ascii_uppercase, string.ascii_lowercase)
 
 
-def _longest_fitting(rules: Sequence[Rule]) -> Column:
-    dotted_host = F.concat(F.lit("."), "host")
-    tried = [
-        F.when(
-            dotted_host.endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
-        )
-        for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
-    ]
-    return F.coalesce(*tried, F.lit(None).cast("struct<rule: string, verdict: string>"))
+def _longest_fitting(addresses: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each distinct (host, path) that any rule fits, with the ``fitting`` rule and its verdict.
+
+    Both joins are on equal keys. The ends of a host's name find the lengths of path at which they have
+    rules, and the path's beginnings of those lengths find the rules themselves.
+    """
+    rules = rules.selectExpr("host AS rule_host", "path AS rule_path", "verdict")
+    lengths = rules.selectExpr("rule_host", "length(rule_path) AS reach").distinct()
+    most_labels = rules.selectExpr("max(size(split(rule_host, '[.]')))").first()[0] or 1
+    endings = f"array_distinct(transform(sequence(1, {most_labels}), n -> substring_index(host, '.', -n)))"
+    tried = attach(addresses.selectExpr("host", "path", f"explode({endings}) AS rule_host"), lengths, "rule_host")
+    found = attach(tried.withColumn("rule_path", F.left("path", "reach")), rules, ["rule_host", "rule_path"])
+    precedence = "struct(length(rule_host || rule_path), verdict, rule_host || rule_path AS rule)"
+    return found.groupBy("host", "path").agg(F.expr(f"max({precedence}) AS fitting"))
 
 
 def _with_levels(hosts: DataFrame, public_suffixes: Sequence[str]) -> DataFrame:
