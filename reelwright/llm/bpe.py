@@ -8,7 +8,8 @@ Decoding joins the ids with the vocabulary, which is always small enough to broa
 """
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -16,18 +17,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reelwright.llm.runtime import frugally, over_texts, prepare_workers, slices, staged, whole_text
+from reelwright.llm.documents import text_key
+from reelwright.llm.runtime import bounded_runs, frugally, over_texts, prepare_workers, staged, whole_text
 from reelwright.llm.words import split_words
 
 COMMON_WORD_BYTES = 32 * 2**20
 # Words are ranked in steps of an eighth of an octave of their count, so there are at most 512 levels.
 LEVEL = "int(8 * log2(n))"
-# How much compressed text is expanded into ids at once.
-ASSEMBLY_BYTES = 2**20
+# How much text is looked up among the common words at once, and how many of its tokens are handed on at once.
+LOOKUP_BYTES = 2**21
+BATCH_TOKENS = 2**17
 
 
 def word_table(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -47,14 +50,19 @@ def word_table(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
 
 def encode(
-    docs: DataFrame, tokenizer_file: str, common_word_bytes: int = COMMON_WORD_BYTES, and_decode: bool = False
+    docs: DataFrame,
+    tokenizer_file: str,
+    common_word_bytes: int = COMMON_WORD_BYTES,
+    and_decode: bool = False,
+    keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
-    """Per row of (doc_id, text): doc_id, ``ids``, and the same as little-endian 32-bit numbers in ``packed_ids``.
+    """Per row of (doc_id, text): the columns to ``keep``, ``ids``, and those as little-endian 32-bit ``packed_ids``.
 
     The ids are those that the ``tokenizers`` library gives the whole text, without added special
     tokens, truncation or padding. A null or blank text has none. Ids of documents may be null or
     repeated. ``common_word_bytes`` bounds the broadcast and has no effect on the result.
-    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
+    Texts of any length are read whole; however well they compress, a worker expands only ``LOOKUP_BYTES``
+    of them plus one at a time. Other columns are ignored, and no rows give no rows.
 
     ``and_decode`` gives the result of ``decode`` instead, without a second Python worker in each task.
     """
@@ -65,20 +73,41 @@ def encode(
     rare_ids = _rare_ids(docs, table.where(~is_common).select("word", "ids"), common)
 
     # The texts cross the network once, to meet the ids of their rare words, and do so compressed.
-    texts = docs.select("doc_id", _text_key(), over_texts(docs.sparkSession, _compress, "BINARY").alias("compressed"))
+    texts = docs.select(
+        F.struct(*keep).alias("row"),
+        text_key(),
+        F.expr("coalesce(octet_length(text), 0) AS n_bytes"),
+        over_texts(docs.sparkSession, _compress, "BINARY").alias("compressed"),
+    )
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common_words = _open_table(common)
         for batch in frugally(batches):
-            for part in slices(batch["compressed"], ASSEMBLY_BYTES):
-                yield _assemble(batch[: len(part)], common_words)
-                batch = batch[len(part) :]
+            yield from assemble_ids(batch, common_words)
 
-    rows, id_type = texts.join(rare_ids, "text_key", "left").drop("text_key"), docs.select("doc_id").schema.toDDL()
+    # A broadcast would put both Python steps in one task, and so double the executors' workers for good.
+    rows = texts.join(rare_ids.hint("merge"), "text_key", "left").drop("text_key")
+    row_type = texts.select("row").schema.toDDL()
     if and_decode:
-        returns = f"{id_type}, packed_ids BINARY, decoded STRING"
-        return rows.mapInArrow(lambda batches: _join_pieces(assemble(batches), vocabulary), returns)
-    return rows.mapInArrow(assemble, f"{id_type}, ids ARRAY<INT>, packed_ids BINARY")
+        returns = f"{row_type}, packed_ids BINARY, decoded STRING"
+        coded = rows.mapInArrow(lambda batches: _join_pieces(assemble(batches), vocabulary), returns)
+    else:
+        coded = rows.mapInArrow(assemble, f"{row_type}, ids ARRAY<INT>, packed_ids BINARY")
+    return coded.select("row.*", *coded.columns[1:])
+
+
+def assemble_ids(batch: pa.RecordBatch, common: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Turn (row, n_bytes, compressed, rare_ids) into (row, ids, packed_ids), in parts of a bounded size."""
+    for texts in (batch[run] for run in bounded_runs(batch["n_bytes"], LOOKUP_BYTES)):
+        word_ids, words, bounds = _look_up_words(texts, common)
+        ends = np.append(0, np.cumsum(word_ids.value_lengths().to_numpy()[words]))[bounds]
+        for run in bounded_runs(pa.array(np.diff(ends)), BATCH_TOKENS):
+            ids = word_ids.take(words[bounds[run.start] : bounds[run.stop]]).values.to_numpy().astype("<i4", copy=False)
+            offsets = (ends[run.start : run.stop + 1] - ends[run.start]).astype(np.int32)
+            buffers = [None, pa.py_buffer(4 * offsets), pa.py_buffer(ids)]
+            packed = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+            lists = pa.ListArray.from_arrays(offsets, ids)
+            yield pa.record_batch({"row": texts["row"][run], "ids": lists, "packed_ids": packed})
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -122,7 +151,9 @@ def _read_definition(tokenizer_file: str) -> str:
     return definition
 
 
+@lru_cache(maxsize=1)
 def _tokenizer(definition: str) -> Tokenizer:
+    """One for all of a worker's tasks, since the library never frees the word cache of a tokenizer that is dropped."""
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
@@ -159,12 +190,11 @@ def _open_table(shared: Broadcast) -> pa.Table:
 
 
 def _rows_in(table: pa.Table, words: pa.Array) -> np.ndarray:
-    """Each word's row in the table, or -1: a hash join that is built on the smaller side, the batch."""
-    encoded = words.dictionary_encode()
-    matches = pc.index_in(table["word"], encoded.dictionary).fill_null(-1).to_numpy()
-    rows = np.full(len(encoded.dictionary), -1, np.int32)
-    rows[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
-    return rows[encoded.indices.to_numpy()]
+    """Each distinct word's row in the table, or -1: a hash join that is built on the smaller side, the batch."""
+    matches = pc.index_in(table["word"], words).combine_chunks()
+    rows = np.full(len(words), -1, np.int32)
+    rows[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
+    return rows
 
 
 def _rare_ids(docs: DataFrame, rare_words: DataFrame, common: Broadcast) -> DataFrame:
@@ -175,10 +205,11 @@ def _rare_ids(docs: DataFrame, rare_words: DataFrame, common: Broadcast) -> Data
         table = _open_table(common)
         for texts in frugally(batches):
             words, bounds = split_words(texts)
-            rare = np.flatnonzero(_rows_in(table, words) < 0)
+            encoded = words.dictionary_encode()
+            rare = np.flatnonzero((_rows_in(table, encoded.dictionary) < 0)[encoded.indices.to_numpy()])
             yield pa.ListArray.from_arrays(np.searchsorted(rare, bounds), words.take(rare))
 
-    listed = docs.select(_text_key(), rare_in(whole_text()).alias("words"))
+    listed = docs.select(text_key(), rare_in(whole_text()).alias("words"))
     occurrences = listed.select("text_key", F.posexplode_outer("words").alias("position", "word"))
     # A set, so that repeated rows give each position once.
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
@@ -190,21 +221,15 @@ def _compress(texts: pa.Array) -> Iterator[bytes]:
     return map(zstandard.ZstdCompressor().compress, texts.cast(pa.binary()).to_pylist())
 
 
-def _assemble(batch: pa.RecordBatch, common: pa.Table) -> pa.RecordBatch:
-    """Put each word's ids at its position, from the common table or else from the document's own rare ids."""
+def _look_up_words(batch: pa.RecordBatch, common: pa.Table) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
+    """Lists of ids, from the common table or the documents' own rare ids; each word's list; and each text's words."""
     texts = pa.array(map(zstandard.ZstdDecompressor().decompress, batch["compressed"].to_pylist()), pa.string())
     words, bounds = split_words(texts)
-    rows, rare_ids = _rows_in(common, words), batch["rare_ids"].flatten().cast(common["ids"].type)
-    if np.count_nonzero(rows < 0) != len(rare_ids):
+    encoded, rare_ids = words.dictionary_encode(), batch["rare_ids"].flatten().cast(common["ids"].type)
+    rows = _rows_in(common, encoded.dictionary)
+    common_ids = common["ids"].take(rows[rows >= 0])
+    lists = np.where(rows >= 0, np.cumsum(rows >= 0, dtype=np.int32) - 1, -1)[encoded.indices.to_numpy()]
+    if np.count_nonzero(lists < 0) != len(rare_ids):
         raise RuntimeError("The documents changed while they were being encoded.")
-    rows[rows < 0] = len(common) + np.arange(len(rare_ids))
-    by_word = pa.concat_arrays([*common["ids"].chunks, rare_ids]).take(rows)
-    ids, offsets = by_word.values.to_numpy().astype("<i4", copy=False), by_word.offsets.to_numpy()[bounds]
-    packed = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(4 * offsets), pa.py_buffer(ids)])
-    lists = pa.ListArray.from_arrays(offsets, ids)
-    return pa.record_batch({"doc_id": batch["doc_id"], "ids": lists, "packed_ids": packed})
-
-
-def _text_key() -> Column:
-    """A document's id and its text's hash as one value that is never null, so rows may share an id or lack one."""
-    return F.expr("unhex(lpad(hex(xxhash64(text)), 16, '0')) || binary(coalesce(string(doc_id), '')) AS text_key")
+    lists[lists < 0] = len(common_ids) + np.arange(len(rare_ids))
+    return pa.concat_arrays([*common_ids.chunks, rare_ids]), lists, bounds

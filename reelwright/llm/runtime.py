@@ -1,11 +1,7 @@
 """What the corpus operators share: Python on the executors, bounded batches and staged tables."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice, pairwise
-from pathlib import Path
-from weakref import WeakSet
+from itertools import islice, pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from reelwright.session import configure, scratch_folder
+from reelwright.session import configure, scratch_folder, ship_library, temporary_settings
 from reelwright.sources.files import Folder
 
 # How much Spark hands to a Python worker at once, and how much text the worker expands at once.
@@ -24,18 +20,11 @@ SLICE_BYTES = 2**19
 ROWS_PER_BATCH = 10_000
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_contexts_with_library = WeakSet()
-
 
 def prepare_workers(spark: SparkSession) -> None:
     """Bound the batches of the session's Python workers by size, and let them import this library."""
     configure(spark).conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
-    if spark.sparkContext not in _contexts_with_library:
-        folder = Folder(spark, scratch_folder(spark, "library"))
-        folder.write_bytes("reelwright-workers.zip", _zipped_library())
-        folder.remove_at_exit("")
-        spark.sparkContext.addPyFile(folder.path("reelwright-workers.zip"))
-        _contexts_with_library.add(spark.sparkContext)
+    ship_library(spark)
 
 
 def whole_text(column: str = "text") -> Column:
@@ -58,16 +47,20 @@ def over_texts(spark: SparkSession, work: Callable[[pa.Array], Iterable], return
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts, each of at most ``size`` bytes plus one text."""
-    slice_of = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // size
-    for start, end in pairwise([0, *np.flatnonzero(np.diff(slice_of)) + 1, len(texts)]):
-        yield texts[start:end]
+    return (texts[run] for run in bounded_runs(pc.binary_length(texts), size))
+
+
+def bounded_runs(sizes: pa.Array, limit: int) -> Iterator[slice]:
+    """Consecutive runs of rows whose sizes, but for the first one's, add up to at most ``limit``."""
+    run_of = np.cumsum(sizes.to_numpy(), dtype=np.int64) // limit
+    return starmap(slice, pairwise([0, *np.flatnonzero(np.diff(run_of)) + 1, len(sizes)]))
 
 
 def frugally(batches: Iterable) -> Iterator:
-    """A task's batches. Before and after them, the memory that Arrow would keep for later goes back to the system."""
-    pa.default_memory_pool().release_unused()
+    """A task's batches. Before and after them, the memory that the worker has freed goes back to the system."""
+    _release_unused_memory()
     yield from batches
-    pa.default_memory_pool().release_unused()
+    _release_unused_memory()
 
 
 def rows_in(batch: pa.RecordBatch) -> Iterator[tuple]:
@@ -97,20 +90,13 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
-    cleanup_before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with temporary_settings(spark, {SHUFFLE_CLEANUP: "true"}):
         rows.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, cleanup_before)
     Folder(spark, path).remove_at_exit("")
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def _zipped_library() -> bytes:
-    package = Path(__file__).parents[1]
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for path in package.rglob("*.py"):
-            archive.writestr(path.relative_to(package.parent).as_posix(), path.read_bytes())
-    return content.getvalue()
+def _release_unused_memory() -> None:
+    """Arrow has a pool of its own. The system's is the C heap, where NumPy and the tokenizers allocate."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

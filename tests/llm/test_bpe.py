@@ -3,7 +3,9 @@ import os
 import random
 import struct
 
+import pyarrow as pa
 import pytest
+import zstandard
 from tokenizers import Tokenizer
 
 from reelwright.llm import bpe
@@ -46,6 +48,16 @@ def test_odd_texts_are_coded_as_by_the_library_however_many_words_are_broadcast(
     assert_same_rows(rows_of(bpe.decode(encoded, default_tokenizer())), expected)
 
 
+def test_texts_that_compress_well_are_expanded_a_few_at_a_time():
+    text, common = b"la " * 100_000, pa.table({"word": ["la"], "ids": pa.array([[7]], pa.list_(pa.int32()))})
+    row = {"row": 0, "n_bytes": len(text), "compressed": zstandard.compress(text), "rare_ids": []}
+    before, tokens = pa.total_allocated_bytes(), 0
+    for part in bpe.assemble_ids(pa.RecordBatch.from_pylist([row] * 200), common):
+        tokens += len(part["ids"].flatten())
+        assert pa.total_allocated_bytes() - before < 4 * bpe.LOOKUP_BYTES
+    assert tokens == 200 * 100_000
+
+
 def test_each_distinct_word_is_in_the_table_once(spark, tokenizer):
     table = bpe.word_table(documents(spark, ["to be\nor", "or to be,", None]), default_tokenizer())
     counts = {"be": 1, "be,": 1, "or": 2, "to": 2}
