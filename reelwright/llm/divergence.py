@@ -58,7 +58,7 @@ def audit_sources(docs: DataFrame, min_docs: int = 10, top_terms: int = 10, tile
 
 
 def kept_term_counts(texts: DataFrame, min_docs: int) -> DataFrame:
-    """Per group and kept term in it: its ``count``, that ``in_lang``, its ``term_id`` and the language's ``n_terms``."""
+    """Per group and kept term: its ``count``, that ``in_lang``, its ``term_id`` and the language's ``n_terms``."""
     counted = texts.mapInArrow(_count_terms, "lang STRING, source STRING, term STRING, count BIGINT, n_docs BIGINT")
     counts = counted.groupBy(*GROUP, "term").agg(F.sum("count").alias("count"), F.sum("n_docs").alias("n_docs"))
     # By now even the commonest term has just one row per source.
@@ -82,7 +82,7 @@ def count_bitmaps(counts: DataFrame) -> DataFrame:
 
 
 def _groups(texts: DataFrame, counts: DataFrame, tile_sources: int) -> DataFrame:
-    """Every group with its ``total`` of kept terms and its ``tile``, and its language's total, n_terms and last tile."""
+    """Every group with its ``total`` of kept terms and its ``tile``, and its language's total, n_terms and tiles."""
     present = texts.selectExpr(*GROUP, "0L AS count", "0L AS n_terms").union(counts.select(*GROUP, "count", "n_terms"))
     totals = present.groupBy(*GROUP).agg(F.sum("count").alias("total"), F.max("n_terms").alias("n_terms"))
     described = totals.selectExpr(

@@ -31,10 +31,10 @@ Weights = Mapping[str | None, float] | Sequence[float]
 
 @dataclass(frozen=True)
 class Mix:
-    """``documents`` has, per input row: doc_id, size, source_size, target, taken and source.
+    """``documents`` has, per input row: doc_id, size, source_size, target, taken, source and any first_slot.
 
-    ``pieces`` is the schedule. Read in the order of ``slot`` (whose numbers have gaps) and ``offset``,
-    each row stands for ``n_words`` words of a document from ``first_word`` on, in some ``epoch``.
+    ``pieces`` is the schedule. Read in the order of ``position``, which counts words and has gaps, each
+    row stands for ``n_words`` words of a document from ``first_word`` on, in some ``epoch`` and ``slot``.
     """
 
     documents: DataFrame
@@ -62,27 +62,30 @@ def mix_sources(
 
     slots = schedule(docs.sparkSession, [-(-source["quota"] // block_words) for source in plan])
     pieces = _cut_into_blocks(planned, block_words, seed).join(slots, ["source_no", "block"])
-    taken = pieces.groupBy("row_no").agg(F.sum("n_words").alias("taken"))
+    taken = pieces.groupBy("row_no").agg(F.sum("n_words").alias("taken"), F.min("slot").alias("first_slot"))
+    position = (F.col("slot") * block_words + F.col("offset")).alias("position")
     documents = planned.join(taken, "row_no", "left").fillna(0, "taken")
     return Mix(
-        documents.select("doc_id", "size", "source_size", "target", "taken", "source"),
-        pieces.select("slot", "offset", *DOCUMENT_KEY, "row_no", "epoch", "first_word", "n_words", "size"),
+        documents.select("doc_id", "size", "source_size", "target", "taken", "source", "first_slot"),
+        pieces.select("slot", position, *DOCUMENT_KEY, "row_no", "epoch", "first_word", "n_words", "size"),
     )
 
 
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The rows of ``docs`` as a mix takes them, with all their columns, in the order of its schedule.
+    """The rows of ``docs`` as a mix takes them, with all their columns and their ``mix_position``.
 
+    Sorting by that column gives the schedule; no texts are sorted here, since any later shuffle would undo it.
     A document comes once per epoch that takes it, with its text cut where only a part is taken.
-    Of rows equal in id, source and text, one stands in for all.
+    Of rows equal in id, source and text, one stands in for all. An earlier ``mix_position`` is replaced.
     """
     takes = mix.pieces.groupBy(*DOCUMENT_KEY, "row_no", "epoch", "size").agg(
-        F.min("slot").alias("slot"), F.min_by("offset", "slot").alias("offset"), F.sum("n_words").alias("n_words")
+        F.min("position").alias("position"), F.sum("n_words").alias("n_words")
     )
     rows = one_row_per(wrapped(docs, "doc_id", "source", text_hash()).select(_key(), "row"), ["key"])
-    taken = rows.join(takes.select(_key(), "slot", "offset", "n_words", "size"), "key").orderBy("slot", "offset")
+    taken = rows.join(takes.select(_key(), "position", "n_words", "size"), "key")
+    placed = taken.withColumn("row", F.col("row").withField("mix_position", F.col("position")))
     text = F.col("row.text")
-    return unwrapped(taken, F.when(F.expr("n_words < size"), first_words(text, F.col("n_words"))).otherwise(text))
+    return unwrapped(placed, F.when(F.expr("n_words < size"), first_words(text, F.col("n_words"))).otherwise(text))
 
 
 def capped_targets(weights: Sequence[float], caps: Sequence[int], total: float) -> list[Fraction]:

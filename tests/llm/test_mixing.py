@@ -36,6 +36,7 @@ def assert_meets_targets(found: list[dict], rows: list[dict]) -> None:
         own = [row for row in found if row["source"] == source]
         assert all(row["source_size"] == size and row["target"] == pytest.approx(target) for row in own)
         assert abs(sum(row["taken"] for row in own) - target) <= 0.5
+        assert all((row["first_slot"] is None) == (row["taken"] == 0) for row in own)
         full_epochs = int(target // size) if size else 0
         assert all(full_epochs * row["size"] <= row["taken"] <= min(full_epochs + 1, 3) * row["size"] for row in own)
 
@@ -65,7 +66,8 @@ def test_odd_rows_and_a_hot_source_are_mixed_alike_on_any_partitioning(spark, se
     assert max(Counter(source for (_, source), words in blocks.items() if words < 16).values()) == 1
 
     mixed = mixed_documents(docs, mix)
-    assert mixed.columns == docs.columns
+    assert mixed.columns == [*docs.columns, "mix_position"]
+    assert mixed.select("mix_position").distinct().count() == mixed.count()
     taken = Counter()
     for row in rows_of(mixed):
         taken[row["doc_id"]] += size_of(row["text"])
