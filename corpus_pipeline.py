@@ -1,7 +1,8 @@
 """From raw documents to token ids for training: filter, clean, deduplicate, mix and encode.
 
 Each stage takes all that the one before it kept. All but the last return the columns they were
-given, whatever extra ones those include, and an empty table stays empty.
+given, whatever extra ones those include, and the mix adds each row's place in the training order.
+Every stage reads texts of any length whole, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,10 +25,10 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share, and the documents that had no others.
+    """Remove the lines that many sources share, and the documents that were mostly such lines.
 
-    The smallest id keeps such a line, so that a text that was copied everywhere survives once.
-    Null and blank texts pass unchanged.
+    The smallest id keeps such a line, so that a text that was copied everywhere survives once, and
+    its near copies leave no fragments behind. Null and blank texts pass unchanged.
     """
     return without_boilerplate(docs, Spread(keep_first=True))
 
@@ -41,13 +42,15 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their weights: a document comes up to three times, under its own id, or not at all.
 
     The last one taken of a source may be cut. Null is a source too; texts without words are never taken.
+    In the order of ``mix_position``, every stretch of the result is near the weights.
     """
     return mixed_documents(docs, mix_sources(docs, SOURCE_WEIGHTS))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of doc_id, n_tokens and ids for each row, repeated ones too. A null text has no tokens."""
-    return bpe.encode(docs, default_tokenizer()).selectExpr("doc_id", "bigint(size(ids)) AS n_tokens", "ids")
+    """For each row, repeated ones too: doc_id, any mix_position, n_tokens and ids. A null text has no tokens."""
+    keep = [name for name in ("doc_id", "mix_position") if name in docs.columns]
+    return bpe.encode(docs, default_tokenizer(), keep=keep).selectExpr(*keep, "bigint(size(ids)) AS n_tokens", "ids")
 
 
 STAGES = [
