@@ -26,11 +26,15 @@ DOCUMENT_KEY = ["doc_id", "text_hash"]
 class Spread:
     """A line on ``min_sites`` or more sites is boilerplate. With ``keep_first``, the smallest id keeps it.
 
+    So do all rows that share that id. A document that loses over ``max_lost_fraction`` of its characters,
+    and ``min_lost_chars`` at least, was a copy of the shared text rather than a text with a banner.
     Sketches have 2 ** ``sketch_bits`` registers, and are trusted from ``standard_errors`` off the threshold.
     """
 
     min_sites: int = 10
     keep_first: bool = False
+    max_lost_fraction: float = 0.5
+    min_lost_chars: int = 500
     sketch_bits: int = 10
     standard_errors: float = 6.0
 
@@ -53,9 +57,11 @@ def remove_boilerplate(docs: DataFrame, spread: Spread = Spread(), site: str = "
 
 
 def without_boilerplate(docs: DataFrame, spread: Spread = Spread(), site: str = "source") -> DataFrame:
-    """The rows with all their columns and their texts cleaned. Those that were nothing but boilerplate go."""
+    """The rows with all their columns and their texts cleaned. Those of which only a stub is left go."""
+    lost = F.length("row.text") - F.length("cleaned")
+    is_stub = (lost >= spread.min_lost_chars) & (lost > spread.max_lost_fraction * F.length("row.text"))
     has_words = F.col("cleaned").rlike(f"[^{WHITE_SPACE}]")
-    staying = _cleaned(docs, spread, site).where((F.size("removed_lines") == 0) | has_words)
+    staying = _cleaned(docs, spread, site).where((F.size("removed_lines") == 0) | (has_words & ~is_stub))
     return unwrapped(staying, F.col("cleaned"))
 
 

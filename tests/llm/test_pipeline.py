@@ -19,7 +19,7 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     docs, results = documents(spark, rows), {}
     columns = docs.dtypes
     for name, stage in corpus_pipeline.STAGES:
-        assert docs.dtypes == columns
+        assert docs.drop("mix_position").dtypes == columns
         docs = staged(stage(spark, docs, str(tmp_path)), name)
         results[name] = rows_of(docs)
 
@@ -60,5 +60,24 @@ def test_each_stage_takes_odd_rows_by_itself(spark, tmp_path, name, staying):
 def test_the_whole_pipeline_on_the_smallest_corpora(spark, tmp_path, rows):
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
-    assert result.columns == ["doc_id", "n_tokens", "ids"]
+    assert result.columns == ["doc_id", "mix_position", "n_tokens", "ids"]
     assert [row["n_tokens"] for row in rows_of(result)] == [3] * len(rows)
+
+
+def test_the_positions_restore_the_schedule_after_any_shuffle(spark, tmp_path, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = documents(spark, [{"source": "abc"[n % 3], "text": " ".join(prose(n, 512))} for n in range(384)])
+    for stage in (corpus_pipeline.mix, corpus_pipeline.tokenize):
+        docs = staged(stage(spark, docs, str(tmp_path)), "stage")
+    sources = [doc_id % 3 for _, doc_id in values(docs, "mix_position", "doc_id")]
+    for start in range(len(sources) - 96):
+        assert [sources[start : start + 96].count(n) for n in range(3)] == pytest.approx([60, 24, 12], abs=8)
+
+
+def test_near_copies_on_many_sources_leave_one_document(spark, tmp_path):
+    lines = [" ".join(prose(seed, 30)) for seed in range(20)]
+    copies = ["\n".join([*lines[:n], f"{lines[n]} edited", *lines[n + 1 :]]) for n in range(15)]
+    docs = documents(spark, [{"source": f"site{n}", "text": text} for n, text in enumerate(copies)])
+    for stage in (corpus_pipeline.remove_shared_lines, corpus_pipeline.deduplicate):
+        docs = stage(spark, docs, str(tmp_path))
+    assert values(docs, "text") == copies[:1]
