@@ -91,6 +91,12 @@ def latest_events(parsed: DataFrame) -> DataFrame:
     return latest(parsed.where("rejection IS NULL").select(*EVENT_COLUMNS, *ARRIVAL_ORDER), EVENT_KEY, ARRIVAL_ORDER)
 
 
+def last_ingested(user_events: DataFrame, *columns: str) -> DataFrame:
+    """The key and some columns of each event, in the version that was loaded last."""
+    versions = user_events.select(*EVENT_KEY, *columns, "ingestion_time")
+    return latest(versions, EVENT_KEY, ["ingestion_time"]).drop("ingestion_time")
+
+
 def rejected_records(parsed: DataFrame) -> DataFrame:
     """Each rejected record once, with its raw value."""
     return parsed.where("rejection IS NOT NULL").select(*RECORD_KEY, "record_value", "rejection").distinct()

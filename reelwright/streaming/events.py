@@ -39,15 +39,16 @@ def enrich_events(
     user_events: DataFrame, store: Store, dimensions: Callable[[], tuple[DataFrame, DataFrame]]
 ) -> StoreSink:
     """Append each event once, with its film's and user's attributes. ``dimensions`` is asked anew for each batch."""
-    own = [*events.EVENT_KEY, "user_id", "film_id", "client_time"]
+    own = ["user_id", "film_id", "client_time"]
 
     def writes_for(batch: DataFrame) -> list[Write]:
         dim_films, dim_users = dimensions()
-        fresh = materialize(batch.select(*own, week_start("client_time").alias("week")).distinct())
+        fresh = materialize(events.last_ingested(batch, *own).withColumn("week", week_start("client_time")))
         if store.has(ENRICHED):
             fresh = not_yet_in(fresh, store.read(ENRICHED, partition_values(fresh, "week")), *events.EVENT_KEY)
         described = fresh.join(dim_films, "film_id", "left").join(dim_users, "user_id", "left")
-        return [append(ENRICHED, described.select(*own, "title", "is_new", "genres", "segment_code", "week"), "week")]
+        columns = [*events.EVENT_KEY, *own, "title", "is_new", "genres", "segment_code", "week"]
+        return [append(ENRICHED, described.select(*columns), "week")]
 
     return StoreSink(user_events, store, "enrich_events", writes_for)
 

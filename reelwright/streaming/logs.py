@@ -81,7 +81,8 @@ def track_messages(worker_log: DataFrame, store: Store) -> StoreSink:
     table = message_states(store)
 
     def writes_for(batch: DataFrame) -> list[Write]:
-        logged, counted = uncounted(store, "counted_log_ids", outbox.logged_states(batch), "log_id", "state_since")
+        logged = outbox.logged_states(batch).distinct()
+        logged, counted = uncounted(store, "counted_log_ids", logged, "log_id", "state_since")
         changed = measure(outbox.combine_states(logged), table.keys)
         states = changed.rows.unionByName(table.lookup(changed)) if table.exists() else changed.rows
         return [table.upsert(outbox.combine_states(states), changed), counted]

@@ -106,7 +106,8 @@ def track_hourly_viewers(user_events: DataFrame, store: Store) -> StoreSink:
     table = hourly_viewers(store)
 
     def writes_for(batch: DataFrame) -> list[Write]:
-        views = marts.views(batch).select("request_id", "user_id", marts.bucket_hour())
+        views = events.last_ingested(marts.views(batch), "user_id", "client_time")
+        views = views.select("request_id", "user_id", marts.bucket_hour())
         views, counted = uncounted(store, "counted_views", views, "request_id", "bucket_hour")
         figures = F.count("*").alias("views"), marts.viewer_sketch().alias("viewers")
         added = measure(views.groupBy("bucket_hour").agg(*figures), table.keys)

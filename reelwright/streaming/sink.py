@@ -86,11 +86,11 @@ def last_batch(store: Store, name: str) -> int:
 
 
 def uncounted(store: Store, table: str, rows: DataFrame, key: str, time: str) -> tuple[DataFrame, Write]:
-    """For a sink that adds rows up: those whose key is not yet in ``table``, and the write that puts it there.
+    """For a sink that adds distinct rows up: those whose key is not yet in ``table``, and the write that adds it.
 
     Copies share their ``time``, so only the batch's own weeks are searched.
     """
-    rows = materialize(rows.distinct().withColumn("week", week_start(time)))
+    rows = materialize(rows.withColumn("week", week_start(time)))
     if store.has(table):
         rows = materialize(not_yet_in(rows, store.read(table, partition_values(rows, "week")), key))
     return rows, append(table, rows.select(key, "week"), "week")
