@@ -2,13 +2,13 @@
 
 That is what it takes to carry labels, losses or logits from one vocabulary to the other. Neither
 kind of tokenizer lets a token run from a visible character on into a space. So a task cuts its texts
-there, encodes each distinct word of a batch once, aligns the words end to end along ``diagonals``,
-and puts each text together from them.
+there, encodes each word that it has not met lately, aligns those words end to end along ``diagonals``,
+and puts each text together from its words.
 """
 
 import os
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -26,7 +26,10 @@ from reelwright.llm.runtime import frugally, prepare_workers, staged, whole_text
 # One distinct link of a text: its id pair, with A's id in the upper half, and how often it occurs there.
 LINK = np.dtype([("pair", "<i8"), ("times", "<u4")])
 ALIGNED = "n_a BIGINT, n_b BIGINT, n_groups BIGINT, n_links BIGINT, groups STRING, links BINARY"
+COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 WORDS_PER_LANE = 32
+# How much a worker remembers of the words that it has aligned.
+KNOWN_WORD_BYTES = 48 * 2**20
 # At 17 bytes a pair, this many take 34 MB in each worker.
 MAX_BROADCAST_PAIRS = 2_000_000
 # The bytes that a byte-level vocabulary writes as themselves; the others take the code points from 256 on.
@@ -50,9 +53,9 @@ def align_tokens(docs: DataFrame, byte_bpe_file: str, piece_model_file: str) ->
     shared = docs.sparkSession.sparkContext.broadcast(files)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sides = _ByteSide(shared.value[0]), _PieceSide(shared.value[1])
+        aligner = _aligner(*shared.value)
         for batch in frugally(batches):
-            yield pa.record_batch({"doc_id": batch["doc_id"]} | _align_texts(batch["spaced"], *sides))
+            yield pa.record_batch({"doc_id": batch["doc_id"]} | _align_texts(batch["spaced"], aligner))
 
     spaced = F.concat(F.when(F.col("text") != "", " ").otherwise(""), whole_text()).alias("spaced")
     return docs.select("doc_id", spaced).mapInArrow(align, f"{docs.select('doc_id').schema.toDDL()}, {ALIGNED}")
@@ -138,16 +141,36 @@ class _PieceSide:
         return bytes.fromhex(piece[3:5]) if self.model.is_byte(number) else piece.replace(PIECE_SPACE, " ").encode()
 
 
-def _align_texts(texts: pa.Array, side_a: _ByteSide, side_b: _PieceSide) -> dict[str, pa.Array]:
+class _WordAligner:
+    """Aligns words, and remembers them up to a fixed size. Beyond it, only those that have just come again stay."""
+
+    def __init__(self, *sides: _ByteSide | _PieceSide):
+        self.sides, self.known = sides, _align_words(pa.array([], pa.string()), *sides)
+
+    def align(self, words: pa.Array) -> pa.RecordBatch:
+        rows = pc.index_in(words, self.known["word"]).fill_null(-1).to_numpy()
+        is_new = rows < 0
+        both = pa.concat_batches([self.known, _align_words(words.filter(is_new), *self.sides)])
+        aligned = both.take(np.where(is_new, len(self.known) + np.cumsum(is_new) - 1, rows))
+        self.known = both if both.nbytes <= KNOWN_WORD_BYTES else aligned.filter(~is_new)
+        return aligned
+
+
+@lru_cache(maxsize=1)
+def _aligner(definition: str, model: bytes) -> _WordAligner:
+    """One for all of a worker's tasks, since the word cache of a tokenizer that is dropped is never freed."""
+    return _WordAligner(_ByteSide(definition), _PieceSide(model))
+
+
+def _align_texts(texts: pa.Array, aligner: _WordAligner) -> dict[str, pa.Array]:
     words, bounds = _spaced_words(texts)
-    figures, groups, links = _align_words(words.dictionary, side_a, side_b)
-    used = words.indices.to_numpy()
-    is_spelled = np.diff(_offsets(figures["n_groups"][used] == 0)[bounds]) == 0
+    aligned, used = aligner.align(words.dictionary), words.indices.to_numpy()
+    is_spelled = np.diff(_offsets(aligned["n_groups"].to_numpy()[used] == 0)[bounds]) == 0
     used, bounds = used[np.repeat(is_spelled, np.diff(bounds))], _offsets(np.diff(bounds) * is_spelled)
-    columns = {name: np.diff(_offsets(values[used])[bounds]) for name, values in figures.items()}
+    columns = {name: np.diff(_offsets(aligned[name].to_numpy()[used])[bounds]) for name in COUNTS}
     return columns | {
-        "groups": pc.binary_join(pa.ListArray.from_arrays(bounds, groups.take(used)), ";"),
-        "links": _packed(links, used, columns["n_links"]),
+        "groups": pc.binary_join(pa.ListArray.from_arrays(bounds, aligned["groups"].take(used)), ";"),
+        "links": _packed(aligned["links"], used, columns["n_links"]),
     }
 
 
@@ -164,7 +187,7 @@ def _spaced_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return _cut_bytes(content, cuts, pa.string()).dictionary_encode(), np.searchsorted(cuts, text_bounds)
 
 
-def _align_words(words: pa.Array, *sides: _ByteSide | _PieceSide) -> tuple[dict, pa.Array, pa.ListArray]:
+def _align_words(words: pa.Array, *sides: _ByteSide | _PieceSide) -> pa.RecordBatch:
     """Per word: its four counts, its written groups and its links' id pairs. One that a side misspells has none."""
     encoded, is_spelled = [], np.ones(len(words), bool)
     for side in sides:
@@ -185,11 +208,14 @@ def _align_words(words: pa.Array, *sides: _ByteSide | _PieceSide) -> tuple[dict,
 
     group_words, link_words = _offsets(a_closes)[a_words], np.searchsorted(on_a, a_words)
     groups = pc.binary_join_element_wise(_written(a, a_closes), _written(b, b_closes), "|")
-    bounds = {"n_a": a_words, "n_b": b_words, "n_groups": group_words, "n_links": link_words}
-    return (
-        {name: np.diff(offsets) for name, offsets in bounds.items()},
-        pc.binary_join(pa.ListArray.from_arrays(group_words, groups), ";"),
-        pa.ListArray.from_arrays(link_words, a[on_a].astype(np.int64) << 32 | b[on_b]),
+    bounds = a_words, b_words, group_words, link_words
+    return pa.record_batch(
+        {
+            "word": words,
+            **{name: np.diff(offsets).astype(np.int32) for name, offsets in zip(COUNTS, bounds, strict=True)},
+            "groups": pc.binary_join(pa.ListArray.from_arrays(group_words, groups), ";"),
+            "links": pa.ListArray.from_arrays(link_words, a[on_a].astype(np.int64) << 32 | b[on_b]),
+        }
     )
 
 
@@ -200,12 +226,12 @@ def _written(ids: np.ndarray, closes: np.ndarray) -> pa.Array:
 
 def _packed(word_links: pa.ListArray, used: np.ndarray, n_links: np.ndarray) -> pa.Array:
     """Each text's distinct links, from the ``used`` words of all texts and how many links each text has."""
-    pairs, codes = np.unique(word_links.values.to_numpy(), return_inverse=True)
+    pairs = word_links.values.dictionary_encode()
     held = np.repeat(np.arange(len(n_links)) << 32, n_links)
-    held |= pa.ListArray.from_arrays(word_links.offsets, codes.astype(np.int32)).take(used).values.to_numpy()
+    held |= pa.ListArray.from_arrays(word_links.offsets, pairs.indices).take(used).values.to_numpy()
     held, times = np.unique(held, return_counts=True)
     links = np.empty(len(held), LINK)
-    links["pair"], links["times"] = pairs[held & (2**32 - 1)], times
+    links["pair"], links["times"] = pairs.dictionary.to_numpy()[held & (2**32 - 1)], times
     bounds = np.searchsorted(held, np.arange(len(n_links) + 1) << 32)
     return _cut_bytes(links.tobytes(), bounds * LINK.itemsize, pa.binary())
 

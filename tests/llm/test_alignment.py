@@ -3,12 +3,15 @@ import os
 import random
 from collections import Counter
 from itertools import accumulate, pairwise
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from reelwright.llm import alignment
 from reelwright.llm.alignment import MAX_BROADCAST_PAIRS, align_tokens, link_table, parsed_groups, score_links
 from reelwright.llm.diagonals import diagonal_runs, group_ends
 from reelwright.llm.queries import token_alignment_report
@@ -70,6 +73,15 @@ def test_odd_rows_are_aligned_alike_with_and_without_a_broadcast(spark, files, m
     assert_same_rows(rows_of(scored), by_whole_texts(rows, files))
 
 
+def test_a_worker_remembers_a_bounded_number_of_words_to_no_other_effect(files, monkeypatch):
+    monkeypatch.setattr(alignment, "KNOWN_WORD_BYTES", 50_000)
+    aligner = alignment._aligner(Path(files[0]).read_text("utf-8"), Path(files[1]).read_bytes())
+    for seed in (0, 0, 1, 2, 3, 4, 5, 0):
+        words = pa.array(sorted({f" {word}" for word in (*prose(seed, 400, vocabulary=2000), "▁")}))
+        assert aligner.align(words) == alignment._align_words(words, *aligner.sides)
+        assert 0 < aligner.known.nbytes <= 50_000
+
+
 def test_groups_and_links_can_be_read_as_ids(spark, files):
     aligned = align_tokens(documents(spark, ["the 12", "the", None]), *files)
     the, twelve = {"a": [262], "b": [272]}, {"a": [1105], "b": [28705, 28740, 28750]}
