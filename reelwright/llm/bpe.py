@@ -68,7 +68,8 @@ def encode(
     """
     vocabulary = _vocabulary(docs.sparkSession, tokenizer_file) if and_decode else None
     table = word_table(docs, tokenizer_file)
-    is_common = F.expr(LEVEL) >= _lowest_common_level(table, common_word_bytes)
+    # A word that occurs once is needed in one place, so it is never broadcast.
+    is_common = (F.col("n") > 1) & (F.expr(LEVEL) >= _lowest_common_level(table, common_word_bytes))
     common = _broadcast_table(docs.sparkSession, table.where(is_common).select("word", "ids").toArrow())
     rare_ids = _rare_ids(docs, table.where(~is_common).select("word", "ids"), common)
 
