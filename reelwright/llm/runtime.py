@@ -18,12 +18,13 @@ from reelwright.sources.files import Folder
 BATCH_BYTES = 4 * 2**20
 SLICE_BYTES = 2**19
 ROWS_PER_BATCH = 10_000
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Bound the batches of the session's Python workers by size, and let them import this library."""
-    configure(spark).conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    """Let the session's Python workers import this library, and bound their batches unless the session has."""
+    configure(spark).conf.set(BATCH_LIMIT, spark.conf.get(BATCH_LIMIT, str(BATCH_BYTES)))
     ship_library(spark)
 
 
