@@ -10,6 +10,8 @@ from reelwright.operators.skew import Measured, measure, task_count
 from reelwright.sources.store import Store, Write, partition_values
 
 BUCKET = "bucket_of_"
+# Up to this many values, Spark lets Parquet skip to the pages of each one.
+MAX_PUSHED_KEYS = 10
 # The path of a row's file ends in table, write, group of tasks, partition and file name.
 OWN_FOLDER = "substring_index(substring_index(_metadata.file_path, '/', -5), '/', 4)"
 
@@ -45,12 +47,11 @@ class KeyedTable:
 
     def overwrite(self, rows: DataFrame) -> Write:
         """The write that makes ``rows`` the whole content."""
-        index_writes = [self._index.overwrite(self._entries(rows))] if self.indexed else []
-        return self._write(rows, lambda folder: True, "replace", index_writes)
+        return self._write(rows, lambda folder: True, "replace", rows)
 
     def insert(self, rows: DataFrame) -> Write:
         """The write that adds rows whose keys are known to be new."""
-        return self._write(rows, lambda folder: False, "append", self._index_writes(rows))
+        return self._write(rows, lambda folder: False, "append", rows)
 
     def upsert(self, rows: DataFrame, scope: Measured | None = None, within: Collection[str] | None = None) -> Write:
         """The write that inserts or wholly replaces rows. Only the folders that hold a replaced key are rewritten.
@@ -71,7 +72,7 @@ class KeyedTable:
         if not touched:
             return self.insert(rows)
         merged = self.merged(self.store.read_folders(self.name, touched).drop(self._column), rows, scope)
-        return self._write(merged, touched.__contains__, "append", self._index_writes(rows))
+        return self._write(merged, touched.__contains__, "append", rows)
 
     def upsert_in_place(self, rows: DataFrame, scope: Measured) -> Write:
         """An upsert whose keys tell their partitions, so that only those are searched."""
@@ -98,27 +99,29 @@ class KeyedTable:
         return f"xxhash64({', '.join(self.keys)})"
 
     @property
-    def _index(self) -> "KeyedTable":
-        return KeyedTable(self.store, f"{self.name}_keys", ["key_hash"])
-
-    def _entries(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(f"{self._key_hash} AS key_hash", f"{self._partition} AS stored_in")
-
-    def _index_writes(self, rows: DataFrame) -> list[Write]:
-        """An index must cover its whole table, so a table that was stored without one gets none."""
-        is_whole = self.indexed and (self._index.exists() or not self.exists())
-        return [self._index.insert(self._entries(rows))] if is_whole else []
+    def _index(self) -> str:
+        return f"{self.name}_keys"
 
     def _partitions_of(self, keys: Measured) -> set[str] | None:
         """The partitions that may hold some keys; None stands for all."""
         if keys.is_empty:
             return set()
-        if self.indexed and self._index.exists():
-            hashes = Measured(keys.rows.selectExpr(f"{self._key_hash} AS key_hash"), keys.count, keys.size_bytes)
-            return partition_values(self._index.lookup(hashes), "stored_in")
+        if self.indexed and self.store.has(self._index):
+            return partition_values(self._index_entries(keys), "stored_in")
         fills_buckets = keys.count > 10 * len(self.store.partitions(self.name))
         return None if self.partition_by or fills_buckets else partition_values(keys.rows, self._partition)
 
-    def _write(self, rows: DataFrame, drops: Callable[[str], bool], kind: str, also: Sequence[Write]) -> Write:
+    def _index_entries(self, keys: Measured) -> DataFrame:
+        index, hashes = self.store.read(self._index), keys.rows.selectExpr(f"{self._key_hash} AS key_hash")
+        if keys.count <= MAX_PUSHED_KEYS:
+            return index.where(index.key_hash.isin([row.key_hash for row in hashes.collect()]))
+        return index.join(Measured(hashes, keys.count, keys.size_bytes).join_side, "key_hash", "left_semi")
+
+    def _write(self, rows: DataFrame, drops: Callable[[str], bool], kind: str, new_rows: DataFrame) -> Write:
+        """An index must cover its whole table, so it is begun only along with that."""
+        index_writes, is_whole = [], kind == "replace" or not self.exists()
+        if self.indexed and (is_whole or self.store.has(self._index)):
+            entries = new_rows.selectExpr(f"{self._key_hash} AS key_hash", f"{self._partition} AS stored_in")
+            index_writes = [Write(self._index, entries.hint("rebalance"), None, lambda _: is_whole, kind, ["key_hash"])]
         partitioned = rows.selectExpr("*", f"{self._partition} AS {self._column}")
-        return Write(self.name, partitioned, self._column, drops, kind, self.sort_by, also)
+        return Write(self.name, partitioned, self._column, drops, kind, self.sort_by, index_writes)

@@ -159,7 +159,8 @@ class Store:
             return []
         folder = f"{write.table}/write={write.kind}-{uuid.uuid4().hex}"
         if write.partition_by is None:
-            write.rows.write.parquet(self.folder.path(folder))
+            rows = write.rows.sortWithinPartitions(*write.sort_by) if write.sort_by else write.rows
+            rows.write.parquet(self.folder.path(folder))
             return [folder]
         # Rebalancing gathers a small partition in one file and spreads a large one over many tasks.
         rows, layout = write.rows.hint("rebalance", write.partition_by), ["tasks", write.partition_by]
