@@ -8,7 +8,7 @@ input is passed along beside the results, so that the sink gets exactly the rows
 import json
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -22,7 +22,7 @@ from reelwright.sources.feeds import stream_stored
 from reelwright.sources.kept_tables import kept_table
 from reelwright.sources.purges import without_purged
 from reelwright.sources.store import Store, Write, append
-from reelwright.streaming.sink import StoreSink, source_streams
+from reelwright.streaming.sink import StoreSink, last_batch, source_streams
 
 # A row's time, cut down to the millisecond as watermarks are.
 STREAM_TIME = "stream_time"
@@ -43,11 +43,13 @@ class Timeline:
 
     def timed(self, rows: DataFrame, time: str) -> DataFrame:
         """The rows with their ``STREAM_TIME``, whose watermark follows both the column ``time`` and the ticks."""
-        ticks = rows.sparkSession.readStream.schema("tick TIMESTAMP").json(self.store.folder.path(self._tick_file("*")))
+        # Spark plans a batch of ticks alone for their columns, so those must be neither constant nor never null.
+        reader = rows.sparkSession.readStream.schema(rows.withColumn("tick", F.col(time)).schema)
+        ticks, tick = reader.json(self.store.folder.path(self._tick_file("*"))), F.col("tick")
         # A join would drop a tick that lacks keys before the watermark has seen it.
-        blanks = {name: F.lit("") for name, kind in rows.dtypes if kind == "string"}
+        blanks = {name: F.when(tick.isNotNull(), "") for name, kind in rows.dtypes if kind == "string"}
         return (
-            union_all([rows, ticks.withColumns(blanks | {time: F.col("tick")})])
+            union_all([rows, ticks.withColumns(blanks | {time: tick})])
             .withColumn(STREAM_TIME, F.date_trunc("millisecond", time))
             .withWatermark(STREAM_TIME, f"{self.lateness // timedelta(milliseconds=1)} milliseconds")
             # A filter that names the watermark's column is not moved before it.
@@ -57,9 +59,14 @@ class Timeline:
 
     def advance(self, time: datetime) -> None:
         """Declare that all rows up to a time have arrived. Those that come after all are late."""
-        name = self._tick_file(round(1000 * time.timestamp()))
-        if not self.store.folder.exists(name):
-            self.store.folder.publish_text(name, json.dumps({"tick": (time + self.lateness).isoformat()}))
+        self._tick(f"at-{round(1000 * time.timestamp())}", time + self.lateness)
+
+    def wake(self) -> None:
+        """Make sure of one more batch, without moving time.
+
+        Spark acts on a new watermark in the batch after. If it stops just before that one, it waits for new rows.
+        """
+        self._tick(f"after-{last_batch(self.store, self.name)}", datetime.fromtimestamp(0, UTC))
 
     def sink(
         self,
@@ -79,8 +86,12 @@ class Timeline:
 
         return TimedSink(union_all(tagged), self.store, self.name, writes_for_both, timeline=self)
 
-    def _tick_file(self, number: int | str) -> str:
-        return f"ticks/{self.name}/{number}.json"
+    def _tick(self, label: str, time: datetime) -> None:
+        if not self.store.folder.exists(self._tick_file(label)):
+            self.store.folder.publish_text(self._tick_file(label), json.dumps({"tick": time.isoformat()}))
+
+    def _tick_file(self, label: str) -> str:
+        return f"ticks/{self.name}/{label}.json"
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -91,6 +102,7 @@ class TimedSink(StoreSink):
 
     def drain(self, edition: str = "", until: datetime | None = None) -> None:
         """Take in all that has arrived, only then let time move on ``until`` some instant, and stop."""
+        self.timeline.wake()
         query = self.start(edition)
         try:
             query.processAllAvailable()

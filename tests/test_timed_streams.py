@@ -136,6 +136,13 @@ def test_an_hour_closes_once_and_only_by_the_servers_clock(spark, deliver, targe
     assert Store(spark, target_dir).folders(closed_hours.CLOSED) == published
 
 
+def test_a_stop_just_before_the_closing_batch_is_made_up_for(spark, deliver, target_dir, settings):
+    source = deliver(user_events=[{}, {"client_time": at(7200), "server_time": at(7200)}])
+    settings({"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
+    assert stream_closed_hours(spark, source, target_dir).isEmpty()
+    assert values(stream_closed_hours(spark, source, target_dir), "bucket_hour", "views") == [(NOW, 1)]
+
+
 def test_final_results_are_never_made_twice_from_a_rewritten_file(spark, make_source, target_dir):
     assert stream_closed_hours(spark, make_source(), target_dir).isEmpty()
     with pytest.raises(ValueError, match="was replaced"):
