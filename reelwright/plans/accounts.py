@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelwright.operators import accounts, statistics
 from reelwright.operators.keyed import union_all
 from reelwright.operators.skew import measure
+from reelwright.plans.campaign_marts import CONTACTS_COUNTED
 from reelwright.plans.community import CALL_TABLES
 from reelwright.plans.viewing_marts import REFRESHED_AT
 from reelwright.session import in_parallel
@@ -57,7 +58,8 @@ def demo_account_purge(spark: SparkSession, source_dir: str, target_dir: str | N
     demo_users = measure(users.read().where("is_demo").select("user_id")).join_side
     derived = [write for table in CALL_TABLES for write in table.forget(store, demo_users)]
     others = store.tables() - {write.table for write in derived}
-    store.commit(*derived, *purge_writes(store, others, demo_users), marks={REFRESHED_AT: None})
+    afresh = dict.fromkeys([REFRESHED_AT, CONTACTS_COUNTED])
+    store.commit(*derived, *purge_writes(store, others, demo_users), marks=afresh)
     return before.join(counts(), "table_name").selectExpr(
         "table_name", "rows_before", "rows_before - row_count AS rows_removed", "row_count AS rows_after"
     )

@@ -11,8 +11,10 @@ from reelwright.operators import attribution, dimensions, events, logs, marts
 from reelwright.operators.events import EVENT_COLUMNS, EVENT_KEY
 from reelwright.operators.keyed import union_all
 from reelwright.operators.skew import measure
-from reelwright.plans.warehouse import rebuild
-from reelwright.session import materialize, scratch_folder, side_by_side
+from reelwright.plans.campaign_marts import CONVERSION, EVENTS, HISTORY
+from reelwright.plans.rule_admin import dispatch_retention
+from reelwright.plans.warehouse import Warehouse, rebuild
+from reelwright.session import in_parallel, materialize, scratch_folder, side_by_side
 from reelwright.sources.event_tables import event_writes, sort_out, topic_events
 from reelwright.sources.kept_tables import current_table, current_tables, kept_table
 from reelwright.sources.purges import without_purged
@@ -128,6 +130,34 @@ def closed_loop_conversion(
     )
 
 
+def conversion_incremental_refresh(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    retention_days: int = 90,
+) -> DataFrame:
+    """Show the conversion mart three times: at first, after the waiting records load, and after old sends expire.
+
+    The later refreshes rework only the users whose clicks or sends have changed.
+    """
+    store = Store(spark, target_dir)
+    warehouse = Warehouse(store, source_dir, as_of)
+
+    def refreshed(refresh_no: int) -> DataFrame:
+        warehouse.refresh([CONVERSION])
+        return warehouse.read(CONVERSION).select(F.lit(refresh_no).alias("refresh_no"), "*")
+
+    in_parallel(spark, partial(kept_table, store, source_dir), [HISTORY, EVENTS])
+    records = read_for_parsing(spark, source_dir, "topic_records")
+    first, (arrived, rejected) = side_by_side(spark, lambda: refreshed(1), lambda: sort_out(records))
+    store.commit(*event_writes(store, arrived, rejected, F.lit(as_of)))
+    loaded = refreshed(2)
+    dispatch_retention(spark, source_dir, store.folder.root, as_of, retention_days)
+    store.reopen()
+    return union_all([first, loaded, refreshed(3)])
+
+
 def click_attribution(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Tie each recommendation click to the dispatch before it and measure the time to click."""
     store = Store(spark, target_dir)

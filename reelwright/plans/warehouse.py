@@ -16,13 +16,14 @@ from reelwright.operators import dimensions, marts
 from reelwright.operators.keyed import union_all
 from reelwright.operators.statistics import row_counts
 from reelwright.operators.view_changes import changed_rows
+from reelwright.plans.campaign_marts import refresh_conversion, refresh_dispatch_log
 from reelwright.plans.viewing_marts import MART_KEYS, refresh_viewing_marts
 from reelwright.session import in_parallel, side_by_side
 from reelwright.sources.changes import Changes
 from reelwright.sources.event_tables import event_writes, sort_out
 from reelwright.sources.jdbc import Database
 from reelwright.sources.kept_tables import current_fingerprint, current_table, kept_table, settled_table
-from reelwright.sources.store import Store, replace, replace_partitions
+from reelwright.sources.store import NULL_PARTITION, Store, replace, replace_partitions
 from reelwright.sources.tables import read_for_parsing
 
 
@@ -85,7 +86,8 @@ class Warehouse:
 
         Each table is committed alone, with a digest of its inputs. So a failure leaves the old
         table in place, and the next refresh takes up only what is left. Once the store has an
-        event table of its own, the viewing marts are instead updated together, from what changed.
+        event table of its own, the marts are instead updated from what changed, the viewing ones
+        together. So is the dispatch log, once the store has a history of its own.
         """
         updated = MART_KEYS.keys() if self.store.has("user_events") and MART_KEYS.keys() & tables else set()
         graph = _inputs_of({*tables, *updated})
@@ -111,7 +113,19 @@ class Warehouse:
             self.read(name).createOrReplaceTempView(name)
 
     def _rebuild(self, name: str, digest: str) -> None:
-        self.store.commit(replace(name, RECIPES[name].apply(self.read, self.as_of)), marks={f"inputs:{name}": digest})
+        store, marks = self.store, {f"inputs:{name}": digest}
+        if name == "dispatch_log" and store.has("dispatch_history"):
+            refresh_dispatch_log(store, self.read("alert_rules"), marks)
+        elif name == "mart_rule_conversion" and store.has("user_events"):
+            refresh_conversion(store, marks)
+        else:
+            read = self._outer_days if name == "dim_date" and store.has("user_events") else self.read
+            store.commit(replace(name, RECIPES[name].apply(read, self.as_of)), marks=marks)
+
+    def _outer_days(self, name: str) -> DataFrame:
+        """The first and the last day of a table that is stored by day. A year may have any number of digits."""
+        days = sorted(self.store.partitions(name) - {NULL_PARTITION}, key=lambda day: (int(day[:-6]), day))
+        return self.store.read(name, days[:1] + days[-1:])
 
 
 def rebuild(store: Store, tables: Collection[str], read_source: Callable[[str], DataFrame], as_of: datetime) -> None:

@@ -10,7 +10,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.sources.store import Store
+from reelwright.sources.store import Store, partition_of
 
 
 class Changes:
@@ -19,17 +19,21 @@ class Changes:
     def __init__(self, store: Store, table: str, earlier: Collection[str]):
         self.store, self.table = store, table
         now = set(store.folders(table))
-        self._gained, self._lost = now.difference(earlier), set(earlier) - now
+        self.gained_folders, self._lost = now.difference(earlier), set(earlier) - now
 
     def __bool__(self) -> bool:
-        return bool(self._gained or self._lost)
+        return bool(self.gained_folders or self._lost)
 
     def is_readable(self) -> bool:
         """Whether the retired folders are still there."""
         return all(map(self.store.folder.exists, self._lost))
 
+    def lost_partitions(self) -> set[str]:
+        """The partitions that have changed otherwise than by added rows."""
+        return set(map(partition_of, self._lost))
+
     def gained(self) -> DataFrame:
-        return self._read(self._gained)
+        return self._read(self.gained_folders)
 
     def lost(self) -> DataFrame:
         return self._read(self._lost)

@@ -59,7 +59,7 @@ def replace_partitions(
     table: str, values: Collection[str], rows: DataFrame | None, partition_by: str | None = None
 ) -> Write:
     """Put the rows, or nothing, in the place of some partitions, without touching the others."""
-    return Write(table, rows, partition_by, lambda folder: _partition_of(folder) in values)
+    return Write(table, rows, partition_by, lambda folder: partition_of(folder) in values)
 
 
 def partition_values(rows: DataFrame, column: str) -> set[str]:
@@ -98,14 +98,14 @@ class Store:
     def folders(self, table: str, partitions: Collection[str] | None = None) -> list[str]:
         """The folders that make up a table or some of its partitions, relative to the root."""
         folders = self._state["tables"][table]["folders"] if self.has(table) else []
-        return [folder for folder in folders if partitions is None or _partition_of(folder) in partitions]
+        return [folder for folder in folders if partitions is None or partition_of(folder) in partitions]
 
     def partition_column(self, table: str) -> str | None:
         return self._state["tables"][table]["partition_by"] if self.has(table) else None
 
     def partitions(self, table: str) -> set[str]:
         """The partition values of a partitioned table, as text."""
-        return {_partition_of(folder) for folder in self.folders(table)}
+        return {partition_of(folder) for folder in self.folders(table)}
 
     def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
         """A table, or some of its partitions. Later commits do not change the DataFrame."""
@@ -191,5 +191,5 @@ def _pointer_file(version: int) -> str:
     return f"commits/{version:010d}.json"
 
 
-def _partition_of(folder: str) -> str:
+def partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
