@@ -2,7 +2,7 @@
 
 A stored folder never changes, so only those that the table has gained or lost need to be read. A row
 that was merely carried over is in one of each, and cancels out. So a reader must have its turn before
-the retired folders expire.
+the retired folders expire. Rows that were superseded in a folder that stays are lost too.
 """
 
 from collections.abc import Collection
@@ -10,40 +10,52 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.sources.store import Store, partition_of
+from reelwright.sources.store import ROW_ADDRESS, Store, partition_of, partition_values, superseded
 
 
 class Changes:
-    """The difference between a table as it is and as some earlier folders made it up. False if there is none."""
+    """The difference between a table as it is and as it was at an earlier position. False if there is none."""
 
     def __init__(self, store: Store, table: str, earlier: Collection[str]):
         self.store, self.table = store, table
-        now = set(store.folders(table))
-        self.gained_folders, self._lost = now.difference(earlier), set(earlier) - now
+        self._superseded_before = {folder for folder in earlier if folder.startswith(f"{superseded(table)}/")}
+        self._superseded_since = set(store.folders(superseded(table))) - self._superseded_before
+        now, before = set(store.folders(table)), set(earlier) - self._superseded_before
+        self.gained_folders, self._lost, self._staying = now - before, before - now, now & before
 
     def __bool__(self) -> bool:
-        return bool(self.gained_folders or self._lost)
+        return bool(self.gained_folders or self._lost or self._superseded_since)
 
     def is_readable(self) -> bool:
         """Whether the retired folders are still there."""
-        return all(map(self.store.folder.exists, self._lost))
+        return all(map(self.store.folder.exists, self._lost | self._superseded_before))
 
     def lost_partitions(self) -> set[str]:
         """The partitions that have changed otherwise than by added rows."""
-        return set(map(partition_of, self._lost))
+        thinned = partition_values(self._newly_superseded(), "folder") if self._superseded_since else set()
+        return set(map(partition_of, self._lost | thinned))
 
     def gained(self) -> DataFrame:
-        return self._read(self.gained_folders)
+        return self._plain(self.store.read_live(self.table, self.gained_folders))
 
     def lost(self) -> DataFrame:
-        return self._read(self._lost)
+        rows = self._plain(self.store.read_live(self.table, self._lost, self._superseded_before))
+        return rows.union(self._newly_superseded().select(*rows.columns)) if self._superseded_since else rows
 
     def signed(self) -> DataFrame:
         """The gained rows with a ``sign`` of 1, and the lost ones with -1."""
         return self.gained().withColumn("sign", F.lit(1)).union(self.lost().withColumn("sign", F.lit(-1)))
 
-    def _read(self, folders: Collection[str]) -> DataFrame:
-        rows, layout = self.store.read_folders(self.table, folders), self.store.partition_column(self.table)
+    def _newly_superseded(self) -> DataFrame:
+        """The rows that the staying folders have lost. A rewritten list repeats some that were lost before."""
+        listed = superseded(self.table)
+        rows = self.store.read_folders(listed, self._superseded_since).where(F.col("folder").isin(*self._staying))
+        if rewritten := self._superseded_before.difference(self.store.folders(listed)):
+            return rows.join(self.store.read_folders(listed, rewritten), ROW_ADDRESS, "left_anti")
+        return rows
+
+    def _plain(self, rows: DataFrame) -> DataFrame:
+        layout = self.store.partition_column(self.table)
         return rows.drop(layout) if layout else rows
 
 
@@ -54,4 +66,4 @@ def unread(store: Store, reader: str, table: str) -> Changes:
 
 def read_marks(store: Store, reader: str, *tables: str) -> dict[str, list[str]]:
     """The marks that note some tables as read to their present state."""
-    return {f"read:{reader}:{table}": store.folders(table) for table in tables}
+    return {f"read:{reader}:{table}": store.position(table) for table in tables}
