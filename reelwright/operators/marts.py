@@ -1,6 +1,7 @@
 """The marts that audience rules and charts read.
 
-Look-back windows go by the device's clock, exclude their start and have no end.
+Look-back windows go by the device's clock, exclude their start and have no end. Where a mart takes
+a ``weight``, that is SQL for what a row counts, so that a row with -1 takes an equal one back.
 """
 
 from collections.abc import Sequence
@@ -91,26 +92,25 @@ def top_genres(per_genre: DataFrame, count: int = 3) -> DataFrame:
     )
 
 
-def segment_film_activity(events: DataFrame, dim_users: DataFrame, as_of: datetime) -> DataFrame:
+def segment_film_activity(events: DataFrame, dim_users: DataFrame, as_of: datetime, weight: str = "1") -> DataFrame:
     """Views and viewers of the last 24 hours per date, segment and film."""
     return (
-        recent_views(events, as_of, SEGMENT_DAYS)
-        .groupBy(bucket_date(), "film_id", "user_id")
-        .count()
+        _per_viewer(recent_views(events, as_of, SEGMENT_DAYS), bucket_date(), weight)
         .join(dim_users.selectExpr("user_id", "segment_code AS segment"), "user_id")
         .groupBy("bucket_date", "segment", "film_id")
         .agg(F.sum("count").alias("views_24h"), F.count("*").alias("viewer_count_24h"))
     )
 
 
-def film_watch_hourly(events: DataFrame) -> DataFrame:
+def film_watch_hourly(events: DataFrame, weight: str = "1") -> DataFrame:
     """Views and viewers per hour and film, over all time."""
-    return views_and_viewers(views(events), bucket_hour())
+    return views_and_viewers(views(events), bucket_hour(), weight)
 
 
-def weekend_film_activity(events: DataFrame, as_of: datetime) -> DataFrame:
+def weekend_film_activity(events: DataFrame, as_of: datetime, weight: str = "1") -> DataFrame:
     """Views and viewers per film on each Saturday and Sunday of the last 60 days."""
-    return views_and_viewers(recent_views(events, as_of, WEEKEND_DAYS).where(is_weekend("client_time")), bucket_date())
+    on_weekends = recent_views(events, as_of, WEEKEND_DAYS).where(is_weekend("client_time"))
+    return views_and_viewers(on_weekends, bucket_date(), weight)
 
 
 def rule_conversion(dispatch_log: DataFrame, events: DataFrame) -> DataFrame:
@@ -158,7 +158,12 @@ def film_reach(sketches: DataFrame, as_of: datetime, windows: Sequence[int] = RE
     )
 
 
-def views_and_viewers(view_events: DataFrame, bucket: Column | str) -> DataFrame:
+def views_and_viewers(view_events: DataFrame, bucket: Column | str, weight: str = "1") -> DataFrame:
     """Views and distinct viewers per time bucket and film."""
-    counts = F.count("*").alias("views"), F.count_distinct("user_id").alias("unique_viewers")
-    return view_events.groupBy(bucket, "film_id").agg(*counts)
+    viewers = _per_viewer(view_events, bucket, weight)
+    counts = F.sum("count").alias("views"), F.count("user_id").alias("unique_viewers")
+    return viewers.groupBy(*viewers.drop("user_id", "count").columns).agg(*counts)
+
+
+def _per_viewer(view_events: DataFrame, bucket: Column | str, weight: str) -> DataFrame:
+    return view_events.groupBy(bucket, "film_id", "user_id").agg(F.expr(f"sum({weight}) AS count")).where("count != 0")

@@ -12,6 +12,7 @@ The journal, the marts and the position in the event table change in one commit.
 from collections.abc import Collection
 from datetime import date, datetime, timedelta
 from functools import partial
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -19,13 +20,13 @@ from pyspark.sql import functions as F
 
 from reelwright.clock import parse_time, today
 from reelwright.operators import marts, view_changes
-from reelwright.operators.keyed import union_all
-from reelwright.operators.skew import measure
+from reelwright.operators.keyed import matching, union_all, without
+from reelwright.operators.skew import ROW_OVERHEAD_BYTES, max_broadcast_bytes, measure
 from reelwright.operators.view_changes import VIEW, negated, net
-from reelwright.session import materialize, side_by_side
+from reelwright.session import collect_small, materialize, side_by_side
 from reelwright.sources.changes import read_marks, unread
 from reelwright.sources.keyed_table import KeyedTable
-from reelwright.sources.store import Store, Write, append, partition_values, replace, replace_partitions
+from reelwright.sources.store import MAX_PARTITIONS, Store, Write, append, replace, replace_partitions
 
 ACTIVITY, TOP_GENRES = "mart_user_activity", "mart_user_top_genres"
 SEGMENTS, HOURS, WEEKENDS = "mart_segment_film_activity", "mart_film_watch_hourly", "mart_weekend_film_activity"
@@ -40,6 +41,8 @@ MART_KEYS = {
 DATED = (SEGMENTS, HOURS, WEEKENDS)
 JOURNAL, GENRE_VIEWS, COUNTED_GENRES = "view_journal", "user_genre_views", "counted_film_genres"
 READER = "viewing_marts"
+# What an hour and a film's UUID take in a broadcast.
+FILM_HOUR_BYTES = ROW_OVERHEAD_BYTES + 8 + 36
 # Without this mark, the next refresh starts afresh.
 REFRESHED_AT = "viewing_marts_as_of"
 
@@ -63,7 +66,9 @@ class _Update:
     def __init__(self, store: Store, signed_events: DataFrame, last_time: datetime, as_of: datetime):
         self.store, self.last_time, self.as_of = store, last_time, as_of
         self.changes = materialize(net(marts.views(signed_events)))
-        self.changed_days = partition_values(self.changes, _day("client_time"))
+        per_day = self.changes.groupBy(F.expr(_day("client_time")).cast("string")).count()
+        self.changes_per_day = dict(collect_small(per_day, MAX_PARTITIONS, "days"))
+        self.changed_days = set(self.changes_per_day)
         self.days = store.partitions(JOURNAL) | self.changed_days
 
     def writes(self) -> list[Write]:
@@ -74,9 +79,10 @@ class _Update:
         writes = [write for step in steps for write in step]
         for name, days in self._stale_days().items():
             if days:
-                rows = _dated_mart(store, name, net(self._journal(days)), self.as_of)
+                rows = _dated_mart(store, name, self._journal(days), self.as_of)
                 writes.append(replace_partitions(name, days, rows, "period"))
         if self.changed_days:
+            writes.append(self._hours())
             writes.append(append(JOURNAL, _by_day(self.changes, "client_time"), "period"))
         return writes
 
@@ -88,10 +94,20 @@ class _Update:
         weekends = within(marts.WEEKEND_DAYS, self.changed_days)
         return {
             SEGMENTS: within(marts.SEGMENT_DAYS, self.days if has_new_segments else self.changed_days),
-            HOURS: self.changed_days,
             WEEKENDS: {day for day in weekends if date.fromisoformat(day).weekday() >= 5},
         }
 
+    def _hours(self) -> Write:
+        """Busy days are recounted whole. Of quiet ones, whose changes fit a broadcast, only the touched rows are."""
+        store, keys, sizes = self.store, MART_KEYS[HOURS], self.changes_per_day
+        days, room = sorted(sizes, key=sizes.get), max_broadcast_bytes(self.changes) // FILM_HOUR_BYTES
+        quiet = {day for day, total in zip(days, accumulate(map(sizes.get, days)), strict=True) if total <= room}
+        touched = measure(self._new_views(quiet).select(marts.bucket_hour(), "film_id").distinct()).join_side
+        views = matching(self._journal(quiet).select("*", marts.bucket_hour()), touched, keys).drop("bucket_hour")
+        recounted = _dated_mart(store, HOURS, views.unionByName(self._journal(self.changed_days - quiet)), self.as_of)
+        rows = recounted.hint("rebalance", "period").unionByName(without(store.read(HOURS, quiet), touched, keys))
+        return replace_partitions(HOURS, self.changed_days, rows, "period").unshuffled()
+
     def _activity(self, moved: DataFrame) -> list[Write]:
         mart, users = _by_user(self.store, ACTIVITY), measure(moved.select("user_id").distinct())
         if users.is_empty:
@@ -125,8 +141,10 @@ class _Update:
 
     def _journal(self, days: Collection[str]) -> DataFrame:
         """The signed views of some days, the new ones included."""
-        new = self.changes.where(F.expr(_day("client_time")).cast("string").isin(*days))
-        return self.store.read(JOURNAL, days).drop("period").unionByName(new)
+        return self.store.read(JOURNAL, days).drop("period").unionByName(self._new_views(days))
+
+    def _new_views(self, days: Collection[str]) -> DataFrame:
+        return self.changes.where(F.expr(_day("client_time")).cast("string").isin(*days))
 
     def _recent_views(self) -> DataFrame:
         """The whole window of the users' marts, for the rare change that its sums cannot follow."""
@@ -145,7 +163,7 @@ def _first_writes(store: Store, as_of: datetime) -> list[Write]:
     views, dim_films = marts.views(store.read("user_events")).selectExpr(*VIEW, "1L AS sign"), store.read("dim_films")
     genre_views = materialize(marts.genre_views(marts.recent_views(views, as_of, marts.ACTIVITY_DAYS), dim_films))
     return [
-        replace(JOURNAL, _by_day(views, "client_time"), "period"),
+        replace(JOURNAL, _by_day(views, "client_time"), "period").unshuffled(),
         *[replace(name, _dated_mart(store, name, views, as_of), "period") for name in DATED],
         _by_user(store, ACTIVITY).overwrite(marts.user_activity(views, as_of)),
         _by_user(store, GENRE_VIEWS).overwrite(genre_views),
@@ -156,9 +174,11 @@ def _first_writes(store: Store, as_of: datetime) -> list[Write]:
 
 def _dated_mart(store: Store, name: str, views: DataFrame, as_of: datetime) -> DataFrame:
     if name == SEGMENTS:
-        rows = marts.segment_film_activity(views, store.read("dim_users"), as_of)
+        rows = marts.segment_film_activity(views, store.read("dim_users"), as_of, "sign")
+    elif name == HOURS:
+        rows = marts.film_watch_hourly(views, "sign")
     else:
-        rows = marts.film_watch_hourly(views) if name == HOURS else marts.weekend_film_activity(views, as_of)
+        rows = marts.weekend_film_activity(views, as_of, "sign")
     return _by_day(rows, MART_KEYS[name][0])
 
 

@@ -5,8 +5,11 @@ from collections import Counter
 
 import pytest
 
+from reelwright.operators import marts
 from reelwright.operators.skew import MAX_BROADCAST_BYTES_SETTING
 from reelwright.plans import events
+from reelwright.plans.viewing_marts import FILM_HOUR_BYTES, HOURS
+from reelwright.plans.warehouse import marts_incremental_refresh
 from reelwright.session import literal_rows
 from reelwright.sources.changes import Changes
 from reelwright.sources.kept_tables import kept_table
@@ -63,3 +66,22 @@ def test_readers_follow_listed_rewritten_and_merged_folders(spark, target_dir, s
             assert lost <= then and then - lost + gained == now
         earlier.append((store.position("a"), now))
     assert 0 < store.read(superseded("a")).count() <= 8
+
+
+def test_signed_views_are_recounted_without_their_ids(spark):
+    signs = [("f", "stays", 1), ("f", "stays", 1), ("f", "moves", 1), ("f", "moves", -1), ("g", "moves", 1)]
+    signs += [("gone", "moves", 1), ("gone", "moves", -1), (None, None, 1)]
+    rows = [{"film_id": film, "user_id": user, "sign": sign} for film, user, sign in signs]
+    views = literal_rows(spark, rows, "film_id STRING, user_id STRING, sign INT, client_time TIMESTAMP")
+    hours = marts.film_watch_hourly(views.selectExpr("*", "'view' AS event_type"), "sign")
+    assert values(hours, "film_id", "views", "unique_viewers") == [(None, 1, 0), ("f", 2, 1), ("g", 1, 1)]
+
+
+@pytest.mark.parametrize("room", [3, 1000])
+def test_the_hourly_mart_follows_quiet_and_busy_days(spark, deliver, target_dir, settings, room):
+    settings({MAX_BROADCAST_BYTES_SETTING: str(room * FILM_HOUR_BYTES)})
+    stored = [{"client_time": ago(days=1 + n % 2), "film_id": [None, "f", "g"][n % 3]} for n in range(9)]
+    records = [record("views", offset, request_id=name) for offset, name in enumerate(["r0", "r5", "a", "b"])]
+    marts_incremental_refresh(spark, deliver(user_events=stored, topic_records=records), target_dir)
+    store, columns = Store(spark, target_dir), ("bucket_hour", "film_id", "views", "unique_viewers")
+    assert values(store.read(HOURS), *columns) == values(marts.film_watch_hourly(store.read("user_events")), *columns)
