@@ -3,44 +3,29 @@
 How long a claim may last depends on whether the message has gone from queued to sending, which the
 workers do not log. So a claim sets a timer for either status. When one fires with nothing logged in
 between, the outbox as it is then tells whether that was the timeout that counts.
+
+A timer is a session window, which a claim holds open for its wait and any row within it joins.
+So a wait has passed in silence just if its claim is the last row of a closed session.
 """
 
-from collections.abc import Iterable, Iterator
 from datetime import datetime, timedelta
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reelwright.clock import DEFAULT_AS_OF
 from reelwright.operators.outbox import PATIENCE, logged_states, requeue
 from reelwright.operators.skew import measure
-from reelwright.session import materialize, ship_library
+from reelwright.session import materialize
 from reelwright.sources.kept_tables import kept_table
 from reelwright.sources.keyed_table import KeyedTable
 from reelwright.sources.outbox_tables import open_messages, transition_writes
 from reelwright.sources.store import Store, Write
 from reelwright.sources.tables import BATCH_BYTES
-from reelwright.streaming.timeline import (
-    LATENESS,
-    STREAM_TIME,
-    TimedSink,
-    Timeline,
-    append_by_week,
-    gather,
-    ordered_streams,
-)
+from reelwright.streaming.timeline import LATENESS, STREAM_TIME, TimedSink, Timeline, append_by_week, ordered_streams
 
 TIMEOUTS, LATE = "claim_timeouts", "late_log_rows"
 WORKER_ID = "timeout-watch"
-# A logged row in a message's state, in the order of the log. Times are in microseconds.
-LOGGED = ["time", "log_id", "is_claim"]
-STATUSES = np.array(list(PATIENCE))
-WAITS = np.array([patience // timedelta(microseconds=1) for patience in PATIENCE.values()])
-SILENCE = "message_id STRING, log_id BIGINT, stuck_from STRING, time BIGINT, due BIGINT"
-STATE = "reported_until BIGINT, rows BINARY"
 
 
 def watch_claims(worker_log: DataFrame, outbox: KeyedTable, lateness: timedelta = LATENESS) -> TimedSink:
@@ -49,15 +34,8 @@ def watch_claims(worker_log: DataFrame, outbox: KeyedTable, lateness: timedelta
     The timeout, the message's return to pending and its entry in the log are one commit. A row that
     comes more than ``lateness`` out of order cancels nothing and goes to ``late_log_rows``.
     """
-    ship_library(outbox.store.spark)
     timeline, logged = Timeline(outbox.store, TIMEOUTS, lateness), logged_states(worker_log)
-    silences = (
-        timeline.timed(logged, "state_since")
-        .selectExpr("message_id", STREAM_TIME, "unix_micros(state_since) AS time", "log_id", "claims AS is_claim")
-        .groupBy("message_id")
-        .applyInPandasWithState(_watch, SILENCE, STATE, "append", GroupStateTimeout.EventTimeTimeout)
-        .withColumns({"queued_at": F.timestamp_micros("time"), "due_at": F.timestamp_micros("due")})
-    )
+    silences = _silences(timeline.timed(logged, "state_since"))
 
     def writes_for(silent: DataFrame, late: DataFrame) -> list[Write]:
         held = open_messages(outbox).where(F.col("status").isin(*PATIENCE))
@@ -97,23 +75,23 @@ def stream_requeue_timeouts(
     return timeouts.where(F.col("due_at") < as_of) if as_of else timeouts
 
 
-def _watch(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Report the waits after a message's claims that have now passed in silence, and set the next timer."""
-    reported_until, packed = state.getOption or (0, b"")
-    rows, now = gather(packed, batches, LOGGED), 1000 * state.getCurrentWatermarkMs()
-    times, log_ids, is_claim = rows.T
-    dues = times[:, None] + WAITS
-    is_silent = (is_claim > 0)[:, None] & (dues < np.append(times[1:], np.iinfo(np.int64).max)[:, None])
-    is_running = is_silent & (dues >= now)
-
-    # A recent row stays too, since it may cancel a claim that is still on its way.
-    staying = rows[is_running.any(axis=1) | (times >= now)]
-    if len(staying):
-        state.update((now, staying.tobytes()))
-        state.setTimeoutTimestamp(int(dues[is_running].min() if is_running.any() else times[-1]) // 1000)
-    else:
-        state.remove()
-    claims, waits = np.nonzero(is_silent & ~is_running & (dues >= reported_until))
-    if len(claims):
-        claimed = {"message_id": key[0], "log_id": log_ids[claims], "time": times[claims]}
-        yield pd.DataFrame(claimed | {"stuck_from": STATUSES[waits], "due": dues[claims, waits]})
+def _silences(timed: DataFrame) -> DataFrame:
+    """Each wait after a claim, once it has passed without a later row of the message."""
+    # A session would still take a late claim, although the row that cancels it may be forgotten. This drops it.
+    on_time = timed.select("message_id", "state_since", "log_id", "claims", STREAM_TIME).dropDuplicates()
+    # The exact time takes over the watermark, which is noted in a column's metadata.
+    instant = F.col("state_since").alias("instant", metadata=timed.schema[STREAM_TIME].metadata)
+    waits = ", ".join(f"'{status}', {wait // timedelta(seconds=1)}" for status, wait in PATIENCE.items())
+    gap = F.expr("make_interval(0, 0, 0, 0, 0, 0, if(claims = 1, seconds, 0.000001))")
+    silent = (
+        on_time.select("message_id", "state_since", "log_id", "claims", instant)
+        .selectExpr("*", f"explode(map({waits})) AS (stuck_from, seconds)")
+        .groupBy("message_id", "stuck_from", "seconds", F.session_window("instant", gap))
+        .agg(F.expr("max(struct(state_since AS queued_at, log_id, claims)) AS last"))
+        .where("last.claims = 1")
+        .selectExpr("*", "last.*", "timestampadd(SECOND, seconds, last.queued_at) AS due_at")
+    )
+    # A session closes as time reaches its end, but a wait is over only once time is past it, a millisecond on.
+    until_past = F.window(F.window_time("session_window"), "1 millisecond", startTime="999 microseconds")
+    columns = ["message_id", "log_id", "stuck_from", "queued_at", "due_at"]
+    return silent.groupBy(*columns, until_past).count().select(*columns)

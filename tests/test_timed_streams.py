@@ -9,7 +9,9 @@ from pyspark.errors import StreamingQueryException
 from reelwright.plans.events import event_topic_load
 from reelwright.plans.outbox import message_status_replay, outbox_claim
 from reelwright.plans.rule_runs import rules_live_tick
+from reelwright.sources.kept_tables import stored_copy
 from reelwright.sources.store import Store
+from reelwright.sources.tables import stream_table
 from reelwright.streaming import closed_hours, outcomes, rate_limiter, timeouts
 from reelwright.streaming.closed_hours import stream_closed_hours
 from reelwright.streaming.outcomes import stream_dispatch_outcomes
@@ -177,3 +179,28 @@ def test_the_stores_own_dispatch_meets_its_loaded_click(spark, deliver, target_d
     rules_live_tick(*store)
     event_topic_load(*store)
     assert values(stream_dispatch_outcomes(*store, as_of=None, from_store=True), "outcome") == ["clicked"]
+
+
+def test_timeouts_equal_a_plain_watch_without_python_per_message(spark, deliver, target_dir, state_of, capsys):
+    chance, store = random.Random(4), Store(spark, target_dir)
+    times = [at(300 * chance.randrange(8)) + chance.choice([0, 1]) * INSTANT for _ in range(200)]
+    log = sorted((time, n, f"m{n % 30}", chance.choice(["claim", "sent"])) for n, time in enumerate(times))
+    columns = "created_at", "log_id", "message_id", "operation"
+    source = deliver(worker_log=[dict(zip(columns, row, strict=True)) for row in log + log[:20]])
+    watch = timeouts.watch_claims(stream_table(spark, source, "worker_log"), stored_copy(store, "outbox_messages"))
+    watch.stream.explain()
+    assert "Pandas" not in capsys.readouterr().out
+
+    wait = timedelta(seconds=300)
+    expected = [
+        (time + wait, log_id)
+        for place, (time, log_id, message, operation) in enumerate(log, 1)
+        if operation == "claim" and not any(row[2] == message and row[0] <= time + wait for row in log[place:])
+    ]
+    stream_requeue_timeouts(spark, source, target_dir, at(2400))
+    stored = Store(spark, target_dir).read(timeouts.TIMEOUTS)
+    assert values(stored, "due_at", "log_id") == [timeout for timeout in expected if timeout[0] < at(2400)]
+    deliver(worker_log=[{"message_id": "late claim", "created_at": at(2399)}])
+    assert values(stream_requeue_timeouts(spark, source, target_dir, at(4000)), "due_at", "log_id") == expected
+    assert values(Store(spark, target_dir).read(timeouts.LATE), "message_id") == ["late claim"]
+    assert all(state_of(timeouts.TIMEOUTS, operatorId=number).isEmpty() for number in range(3))
