@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelwright.operators import marts
 from reelwright.operators.skew import MAX_BROADCAST_BYTES_SETTING
@@ -16,6 +17,7 @@ from reelwright.sources.kept_tables import kept_table
 from reelwright.sources.keyed_table import KeyedTable
 from reelwright.sources.purges import purge_writes
 from reelwright.sources.store import ADDRESS_BYTES, Store, superseded
+from reelwright.streaming.topic_load import load_topics
 from tests.builders import ago, record
 from tests.comparison import values
 
@@ -85,3 +87,11 @@ def test_the_hourly_mart_follows_quiet_and_busy_days(spark, deliver, target_dir,
     marts_incremental_refresh(spark, deliver(user_events=stored, topic_records=records), target_dir)
     store, columns = Store(spark, target_dir), ("bucket_hour", "film_id", "views", "unique_viewers")
     assert values(store.read(HOURS), *columns) == values(marts.film_watch_hourly(store.read("user_events")), *columns)
+
+
+def test_a_load_broadcasts_hashes_but_no_keys(spark, revised, target_dir, monkeypatch):
+    kept_table(Store(spark, target_dir), revised, "user_events")
+    columns, broadcast = set(), F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda rows: columns.update(rows.columns) or broadcast(rows))
+    assert values(load_topics(Store(spark, target_dir), revised, {"views": 0}), "stored_events") == [3]
+    assert "key_hash" in columns and "request_id" not in columns
