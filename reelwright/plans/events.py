@@ -16,7 +16,7 @@ from reelwright.plans.rule_admin import dispatch_retention
 from reelwright.plans.warehouse import Warehouse, rebuild
 from reelwright.session import in_parallel, materialize, scratch_folder, side_by_side
 from reelwright.sources.event_tables import event_writes, sort_out, topic_events
-from reelwright.sources.kept_tables import current_table, current_tables, kept_table
+from reelwright.sources.kept_tables import current_table, current_tables, kept_table, stored_copy
 from reelwright.sources.purges import without_purged
 from reelwright.sources.store import Store, replace
 from reelwright.sources.tables import read_for_parsing, read_table
@@ -36,12 +36,14 @@ def event_table_upsert(
 ) -> DataFrame:
     """Merge waiting topic records into the event table, and say of each event what became of it."""
     store = Store(spark, target_dir)
-    before, arrived, rejected = _stored_and_waiting(store, source_dir)
+    _, arrived, rejected = _stored_and_waiting(store, source_dir)
+    table, keys = stored_copy(store, EVENTS), measure(arrived.select(*EVENT_KEY))
+    known = table.lookup(keys).selectExpr(*EVENT_KEY, "'replaced' AS outcome")
     store.commit(*event_writes(store, arrived, rejected, F.lit(as_of)))
-    keys = measure(arrived.select(*EVENT_KEY))
-    known = before.join(keys.join_side, EVENT_KEY, "left_semi").selectExpr(*EVENT_KEY, "'replaced' AS outcome")
     outcomes = measure(keys.rows.join(known, EVENT_KEY, "left").fillna({"outcome": "inserted"}))
-    after = current_table(store, source_dir, "user_events").join(outcomes.join_side, EVENT_KEY, "left")
+    # A row that is still the source's own was kept, so the history need not go through the join.
+    stored, was_loaded = table.read(), F.col("appended_at").isNotNull() | F.col("ingestion_time").eqNullSafe(as_of)
+    after = union_all([stored.where(was_loaded).join(outcomes.join_side, EVENT_KEY, "left"), stored.where(~was_loaded)])
     return after.selectExpr(*EVENT_COLUMNS, "ingestion_time", "coalesce(outcome, 'kept') AS outcome")
 
 

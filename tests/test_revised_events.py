@@ -20,6 +20,7 @@ from reelwright.sources.store import ADDRESS_BYTES, Store, superseded
 from reelwright.streaming.topic_load import load_topics
 from tests.builders import ago, record
 from tests.comparison import values
+from tests.plans import shuffled_rows
 
 pytestmark = pytest.mark.usefixtures("few_tasks")
 
@@ -95,3 +96,10 @@ def test_a_load_broadcasts_hashes_but_no_keys(spark, revised, target_dir, monkey
     monkeypatch.setattr(F, "broadcast", lambda rows: columns.update(rows.columns) or broadcast(rows))
     assert values(load_topics(Store(spark, target_dir), revised, {"views": 0}), "stored_events") == [3]
     assert "key_hash" in columns and "request_id" not in columns
+
+
+def test_kept_events_get_their_outcome_without_a_shuffle(spark, revised, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1b", MAX_BROADCAST_BYTES_SETTING: str(2 * ADDRESS_BYTES)})
+    merged = events.event_table_upsert(spark, revised)
+    assert Counter(values(merged, "outcome")) == {"kept": 38, "replaced": 2, "inserted": 1}
+    assert shuffled_rows(merged) <= 6
