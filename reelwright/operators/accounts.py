@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelwright.functions.common import page_of
 from reelwright.operators.graphs import connected_components
 from reelwright.operators.ordering import number_in_groups
-from reelwright.operators.skew import attach
+from reelwright.operators.skew import attach_shuffled
 
 ADMIN_ROLE = "admin"
 
@@ -48,10 +48,10 @@ def shared_address_groups(accounts: DataFrame, gateway_users: int = 20) -> DataF
     addresses = accounts.selectExpr("user_id", "explode(array_distinct(logins.ip_address)) AS address")
     uses = addresses.where("address != ''")
     homes = uses.groupBy("address").agg(F.count("*").alias("users"), F.min("user_id").alias("neighbour"))
-    edges = attach(uses, homes.where(F.col("users").between(2, gateway_users)), "address")
+    edges = attach_shuffled(uses, homes.where(F.col("users").between(2, gateway_users)), "address")
     roots = connected_components(edges.selectExpr("user_id AS node", "neighbour"))
     sizes = roots.groupBy("root").agg((F.count("*") + 1).alias("size"))
-    members = attach(roots, sizes, "root").unionByName(sizes.withColumn("node", F.col("root")))
-    return accounts.join(members.withColumnRenamed("node", "user_id"), "user_id", "left").selectExpr(
+    members = attach_shuffled(roots, sizes, "root").unionByName(sizes.withColumn("node", F.col("root")))
+    return accounts.join(members.withColumnRenamed("node", "user_id").hint("merge"), "user_id", "left").selectExpr(
         "user_id", "coalesce(root, user_id) AS group_id", "coalesce(size, 1) AS group_size"
     )

@@ -94,3 +94,9 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
 def test_chains_are_followed_to_their_ends(spark):
     links = spark.range(40).selectExpr("id AS node", "if(id < 38, id + 2, NULL) AS successor")
     assert values(chain_ends(links), "node", "last") == [(node, 38 + node % 2) for node in range(40)]
+
+
+def test_no_pass_over_a_graph_broadcasts_its_nodes(spark, written_plans):
+    roots = connected_components(spark.range(4).selectExpr("id AS node", "id + 1 AS neighbour"))
+    assert values(roots, "node", "root") == [(node, 0) for node in range(1, 5)]
+    assert written_plans and not any("Broadcast" in plan for plan in written_plans)
