@@ -13,7 +13,7 @@ from reelwright.plans.viewing_marts import FILM_HOUR_BYTES, HOURS
 from reelwright.plans.warehouse import marts_incremental_refresh
 from reelwright.session import literal_rows
 from reelwright.sources.changes import Changes
-from reelwright.sources.kept_tables import kept_table
+from reelwright.sources.kept_tables import current_table, kept_table
 from reelwright.sources.keyed_table import KeyedTable
 from reelwright.sources.purges import purge_writes
 from reelwright.sources.store import ADDRESS_BYTES, Store, superseded
@@ -103,3 +103,12 @@ def test_kept_events_get_their_outcome_without_a_shuffle(spark, revised, setting
     merged = events.event_table_upsert(spark, revised)
     assert Counter(values(merged, "outcome")) == {"kept": 38, "replaced": 2, "inserted": 1}
     assert shuffled_rows(merged) <= 6
+
+
+def test_the_source_meets_an_earlier_load_without_a_shuffle(spark, revised, deliver, target_dir, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1b", MAX_BROADCAST_BYTES_SETTING: "200"})
+    deliver(topic_records=[record("views", 10 + n, request_id=f"new {n}") for n in range(10)])
+    events.event_topic_load(spark, revised, target_dir)
+    merged = current_table(Store(spark, target_dir), revised, "user_events")
+    assert merged.count() == 51
+    assert shuffled_rows(merged) == 0
