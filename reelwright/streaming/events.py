@@ -46,9 +46,10 @@ def enrich_events(
         fresh = materialize(events.last_ingested(batch, *own).withColumn("week", week_start("client_time")))
         if store.has(ENRICHED):
             fresh = not_yet_in(fresh, store.read(ENRICHED, partition_values(fresh, "week")), *events.EVENT_KEY)
-        described = fresh.join(dim_films, "film_id", "left").join(dim_users, "user_id", "left")
+        # A film's attributes are the wider ones, so they come last and are written without another shuffle.
+        described = fresh.join(dim_users, "user_id", "left").join(dim_films, "film_id", "left")
         columns = [*events.EVENT_KEY, *own, "title", "is_new", "genres", "segment_code", "week"]
-        return [append(ENRICHED, described.select(*columns), "week")]
+        return [append(ENRICHED, described.select(*columns), "week").unshuffled()]
 
     return StoreSink(user_events, store, "enrich_events", writes_for)
 

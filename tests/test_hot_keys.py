@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from reelwright.operators.graphs import chain_ends, connected_components
 from reelwright.operators.keyed import top_rows
 from reelwright.operators.ordering import number_by_ranges, number_in_groups, running_in_groups
-from reelwright.operators.skew import MAX_BROADCAST_BYTES_SETTING, attach, measure
+from reelwright.operators.skew import MAX_BROADCAST_BYTES_SETTING, attach, measure, not_yet_in
 from reelwright.session import literal_rows
 from tests.comparison import values
+from tests.plans import shuffled_rows
 
 
 @pytest.fixture
@@ -100,3 +101,11 @@ def test_no_pass_over_a_graph_broadcasts_its_nodes(spark, written_plans):
     roots = connected_components(spark.range(4).selectExpr("id AS node", "id + 1 AS neighbour"))
     assert values(roots, "node", "root") == [(node, 0) for node in range(1, 5)]
     assert written_plans and not any("Broadcast" in plan for plan in written_plans)
+
+
+@pytest.mark.parametrize("known", [0, 3])
+def test_a_large_batch_loses_its_known_keys_without_a_shuffle(spark, settings, known):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1b", MAX_BROADCAST_BYTES_SETTING: "1000"})
+    fresh = not_yet_in(spark.range(1000 - known, 1100), spark.range(1000), "id")
+    assert values(fresh, "id") == list(range(1000, 1100))
+    assert shuffled_rows(fresh) == 0
