@@ -62,6 +62,15 @@ def test_odd_rows_and_repeats_at_the_threshold(spark):
     assert_same_rows(rows_of(remove_repeated_substrings(documents(spark, rows))), by_counting_every_window(rows, 400))
 
 
+def test_a_passage_with_nearly_equal_hashes_is_found_in_texts_of_any_length(spark):
+    # Made up for the test: with these endings, the two least hashes differ only in their lowest 17 bits.
+    lead = "to and fro a " * 7
+    passage = f"{lead}51n3rykjh2 {lead}jdpo5pxepy {lead * 3}"[:400]
+    assert substrings._rolling_hashes(passage.encode(), 101)[[0, 102]].tolist() == [115_519, 4022]
+    rows = numbered([passage, " ".join([passage, *prose(5, 15_000)])])
+    assert_same_rows(rows_of(remove_repeated_substrings(documents(spark, rows))), by_counting_every_window(rows, 400))
+
+
 def test_crowded_anchors_are_divided_without_losing_a_window(spark):
     quote = " ".join(prose(0, 16))
     texts = [" ".join([*prose(seed, 12, 4), quote[seed % 7 :], *prose(-seed, 12, 4)]) for seed in range(1, 200)]
